@@ -91,11 +91,12 @@ def split_ranges(valid: DataFrame) -> DataFrame:
     zero length.
     """
     block_minutes = F.col("block_days").cast("long") * MINUTES_PER_DAY
+    is_last = F.col("block_no") == F.col("n_blocks") - 1
     return (
         with_block_count(valid)
         .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("block_begin", add_minutes("begin_ts", F.col("block_no") * block_minutes))
-        .withColumn("block_end", F.least(add_minutes("block_begin", block_minutes), "end_ts"))
+        .withColumn("block_end", F.when(is_last, F.col("end_ts")).otherwise(add_minutes("block_begin", block_minutes)))
     )
 
 

@@ -1,11 +1,30 @@
 """Jobs about how high the water stood: merged gauge levels, floods, surges and datums."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tideway.functions.times import timestamp
 from tideway.operators import boxes, epoch_datums, floods, levels, series, surges
 from tideway.operators.series import OBSERVED_LEVELS, counted_values
+from tideway.plans.defaults import FIRST_LOAD_UNTIL
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
+from tideway.stores.readings import VerifiedLevels
+
+
+def upsert_verified_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, first_load_until: str = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Store the water levels delivered before ``first_load_until``, then merge in the rest.
+
+    Verified values replace preliminary ones, and never the other way. Keeps ``levels``.
+    """
+    readings = Inputs(spark, data_dir).readings
+    store = VerifiedLevels(Output(spark, output))
+    early = F.col("loaded_at") < timestamp(first_load_until)
+    store.load(readings.where(early))
+    store.load(readings.where(~early))
+    return store.read()
 
 
 def gauge_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
