@@ -4,5 +4,26 @@ import sys
 
 from pyspark import cloudpickle
 
+from tideway.client import Client
+from tideway.errors import InvalidRequestError, ServiceError
+from tideway.operators.download import Download
+from tideway.session import local_session
+from tideway.sources.endpoints import Endpoints
+from tideway.sources.live import HttpTransport
+from tideway.sources.output import Output
+from tideway.sources.transport import ReplayTransport
+
+__all__ = [
+    "Client",
+    "Download",
+    "Endpoints",
+    "HttpTransport",
+    "InvalidRequestError",
+    "Output",
+    "ReplayTransport",
+    "ServiceError",
+    "local_session",
+]
+
 # The few Python functions that run inside tasks travel with them, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

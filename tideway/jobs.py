@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tideway.plans import downloads, inventory, levels, logs, models, quality, requests, search, series, stations, weather
+from tideway.plans import (
+    downloads,
+    inventory,
+    levels,
+    logs,
+    models,
+    quality,
+    requests,
+    search,
+    series,
+    stations,
+    weather,
+)
 from tideway.streaming import jobs as streams
 
 _MODULES = (requests, downloads, logs, search, stations, inventory, series, quality, levels, weather, models, streams)

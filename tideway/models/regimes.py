@@ -25,9 +25,9 @@ Centres = list[list[float]]
 
 def main_amplitudes(documents: DataFrame) -> DataFrame:
     """The stations that list all four main constituents, with their amplitudes in metres."""
-    section = F.col("tidal_constituents")
-    names, amplitudes = section["HarmonicConstituents"]["name"], section["HarmonicConstituents"]["amplitude"]
-    found = (to_metres(first_match(names, amplitudes, name.upper()), section["units"]).alias(name) for name in AMPLITUDES)
+    listed, units = F.col("tidal_constituents.HarmonicConstituents"), F.col("tidal_constituents.units")
+    names, amplitudes = listed["name"], listed["amplitude"]
+    found = (to_metres(first_match(names, amplitudes, name.upper()), units).alias(name) for name in AMPLITUDES)
     return documents.select("station_id", *found).dropna()
 
 

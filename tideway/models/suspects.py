@@ -12,7 +12,7 @@ from tideway.functions.measures import LEVEL_DECIMALS, to_metres
 from tideway.functions.text import is_flagged
 from tideway.models import is_held_out
 from tideway.operators.series import SERIES, SLOT, deliveries
-from tideway.patterns.slices import slice_window, with_margins
+from tideway.patterns.slices import is_own, slice_window, with_margins
 
 # A verification that moves a level by more than this many metres is a correction.
 CORRECTION_M = 0.1
@@ -42,7 +42,7 @@ def preliminary_examples(readings: DataFrame) -> DataFrame:
     return (
         with_margins(slots, look_back=_NEIGHBORHOOD, look_ahead=_NEIGHBORHOOD)
         .withColumns(_features())
-        .where("own")
+        .where(is_own())
         .select("reading_id", (change > CORRECTION_M).alias("corrected"), is_held_out().alias("held_out"), *FEATURES)
     )
 

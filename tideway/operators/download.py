@@ -44,7 +44,7 @@ class Download:
     @cached_property
     def wide_series(self) -> DataFrame:
         """One row per request and time, with a typed column per field. This form suits one product."""
-        return dedup_first(coerce_numeric(self.records.select("request_id", "t", *ARRIVAL, "fields")))
+        return dedup_first(coerce_numeric(self.records.select("request_id", "station_id", "t", *ARRIVAL, "fields")))
 
     @property
     def untimed_records(self) -> DataFrame:

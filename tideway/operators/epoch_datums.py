@@ -8,7 +8,7 @@ their difference and ranges by their ratio (Marmer, "Tidal Datum Planes", 1951).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.operators.levels import gauge_levels, gauge_lookup
+from tideway.operators.levels import GAUGE_FIELDS, gauge_levels, gauge_lookup
 from tideway.operators.networks import control_stations
 from tideway.operators.tides import tidal_days, tidal_means
 from tideway.patterns.lookup import Lookup
@@ -23,7 +23,7 @@ def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int
     ``control_without_datums`` or ``no_simultaneous_days``. ``n_days`` and ``msl_std_error``, which
     comes from the scatter of the daily differences, tell how far to trust a result.
     """
-    documents = checkpoint(documents.select("station_id", "kind", "state", "datums", "flood_levels"))
+    documents = checkpoint(documents.select(*GAUGE_FIELDS, "kind"))
     gauges = gauge_lookup(documents, "datums.epoch")
     pairs = Lookup(control_stations(documents).where(F.isnotnull("control_id")), "station_id")
 

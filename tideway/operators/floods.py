@@ -19,8 +19,8 @@ def peak_key(value: str) -> Column:
 def flood_events(readings: DataFrame, gauges: Lookup, max_gap: int = 60) -> DataFrame:
     """Each stretch at or above the minor threshold. A lower level or ``max_gap`` silent minutes end it."""
     levels = with_slice(gauge_levels(readings, gauges, *FLOOD_THRESHOLDS).where(F.isnotnull("nos_minor")))
-    flooded = F.col("level") >= F.col("nos_minor")
-    runs = find_runs(levels, ["station_id", *FLOOD_THRESHOLDS], flooded, max_gap=max_gap, peak=(F.min, peak_key("level")))
+    gauge, flooded = ["station_id", *FLOOD_THRESHOLDS], F.col("level") >= F.col("nos_minor")
+    runs = find_runs(levels, gauge, flooded, max_gap=max_gap, peak=(F.min, peak_key("level")))
     peak = -F.col("peak.negated")
     severity = F.when(peak >= F.col("nos_major"), "major").when(peak >= F.col("nos_moderate"), "moderate")
     return runs.where("label").select(

@@ -13,6 +13,9 @@ from tideway.patterns.staging import checkpoint
 # The flood thresholds that analyses use, from lowest to highest.
 FLOOD_THRESHOLDS = ("nos_minor", "nos_moderate", "nos_major")
 
+# The document fields that gauge_lookup reads.
+GAUGE_FIELDS = ("station_id", "state", "datums", "flood_levels")
+
 
 def gauge_lookup(documents: DataFrame, *more_columns: str) -> Lookup:
     """Per station its ``state``, and in metres the ``heights`` of its datums and its flood thresholds."""

@@ -135,7 +135,7 @@ def tide_table_years(requests: DataFrame, documents: DataFrame, arguments: DataF
 def tide_tables(years: DataFrame) -> DataFrame:
     """The high and low waters on the six-minute curves of :func:`tide_table_years`, to three decimals."""
     return (
-        with_turns(_curve(years).withColumn("v", F.round("v", 3)), ["request_id"])
+        with_turns(_curve(years).withColumn("v", F.round("v", 3)), ["request_id", "begin_ts", "end_ts"])
         .where(F.isnotnull("turn") & F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
         .select("request_id", "t", "v", F.col("turn").alias("ty"))
     )

@@ -1,6 +1,6 @@
 """Finding and mending what is wrong with stored series: outages, repeats, spikes and stuck sensors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import to_metres
@@ -8,42 +8,58 @@ from tideway.functions.text import is_flagged
 from tideway.functions.times import add_minutes, from_epoch_minutes, month_of
 from tideway.operators.series import SERIES, SLOT, deliveries
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.ordered import find_runs
-from tideway.patterns.slices import slice_window, with_margins, with_slice
+from tideway.patterns.slices import is_own, slice_window, with_margins, with_slice
 from tideway.patterns.staging import checkpoint
 
 
-def series_gaps(values: DataFrame) -> DataFrame:
-    """Every pair of successive values that lie further apart than their series' most frequent step.
+def _regular_stretches(values: DataFrame) -> DataFrame:
+    """Each series as stretches from minute ``begin`` to minute ``end`` in equal steps of ``gap_minutes``.
 
-    Stretches of equal steps are first reduced to one row each, so the readings are read only once.
+    A healthy slice shrinks to its two ends, so the result is small and can be read repeatedly.
     """
-    minute, step = F.col("minute"), F.col("gap_minutes")
-    stretches = checkpoint(
-        find_runs(with_slice(values), SERIES, minute - F.lag(minute).over(slice_window(SERIES)))
-        # The first value of a slice has no step yet, which makes it a run of its own.
-        .withColumn("gap_minutes", F.coalesce("label", F.col("first") - F.col("previous.last")))
-        .where(step.isNotNull())
-        .select(F.struct(*SERIES).alias("series"), "gap_minutes", "first", "last", "n_rows")
+    minutes = F.col("minutes")
+
+    def corner(minute: Column, place: Column) -> Column:
+        step = minute - F.get(minutes, place - 1)
+        keeps_pace = (F.get(minutes, place + 1) - minute == step).eqNullSafe(True)
+        return F.when(~keeps_pace, F.struct(minute.alias("end"), step.alias("gap_minutes")))
+
+    slices = checkpoint(
+        with_slice(values)
+        .groupBy(*SERIES, "slice")
+        .agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
+        .select(F.struct(*SERIES).alias("series"), F.array_compact(F.transform(minutes, corner)).alias("corners"))
+    )
+    within = slices.select("*", F.posexplode("corners").alias("place", "corner")).select(
+        "series", F.get("corners", F.col("place") - 1)["end"].alias("begin"), "corner.*"
     )
+    first, last = F.array_min("corners.end"), F.array_max("corners.end")
+    between = slices.select("series", F.lag(last).over(Window.partitionBy("series").orderBy(first)), first)
+    between = between.toDF("series", "begin", "end").withColumn("gap_minutes", F.col("end") - F.col("begin"))
+    return within.unionByName(between).where(F.isnotnull("begin"))
+
+
+def series_gaps(values: DataFrame) -> DataFrame:
+    """Every pair of successive values that lie further apart than their series' most frequent step."""
+    stretches, gap = _regular_stretches(values), F.col("gap_minutes")
     usual_steps = (
-        stretches.groupBy("series", "gap_minutes")
-        .agg(F.sum("n_rows").alias("frequency"))
+        stretches.groupBy("series", gap)
+        .agg(F.sum((F.col("end") - F.col("begin")) / gap).alias("frequency"))
         .groupBy("series")
-        .agg(F.min_by(step, F.struct(-F.col("frequency"), step)).alias("step_minutes"))
+        .agg(F.min_by(gap, F.struct(-F.col("frequency"), gap)).alias("step_minutes"))
     )
     return (
         Lookup(usual_steps, "series")
-        .join(stretches, spread_by="first")
-        .where(step > F.col("step_minutes"))
-        .withColumn("minute", F.explode(F.sequence("first", "last", step)))
+        .join(stretches, spread_by="begin")
+        .where(gap > F.col("step_minutes"))
+        .withColumn("minute", F.explode(F.sequence("begin", F.col("end") - gap, gap)))
         .select(
             "series.*",
-            from_epoch_minutes(minute - step).alias("gap_begin"),
-            from_epoch_minutes(minute).alias("gap_end"),
+            from_epoch_minutes("minute").alias("gap_begin"),
+            from_epoch_minutes(F.col("minute") + gap).alias("gap_end"),
             "gap_minutes",
             "step_minutes",
-            (F.ceil(step / F.col("step_minutes")) - 1).alias("n_missing"),
+            (F.ceil(gap / F.col("step_minutes")) - 1).alias("n_missing"),
         )
     )
 
@@ -59,7 +75,7 @@ def fill_short_gaps(values: DataFrame, max_gap: int = 30, grid: int = 6) -> Data
     return (
         with_margins(values, look_back=max_gap)
         .withColumns({"start": F.lag(minute).over(window), "start_v": F.lag("v").over(window)})
-        .where("own")
+        .where(is_own())
         .withColumn("point", F.explode(F.concat(F.coalesce(missing, F.array()), F.array(minute))))
         .select(
             *SERIES,
@@ -89,14 +105,13 @@ def screen_levels(values: DataFrame, spike_m: float = 0.3, flat_length: int = 6,
         .withColumns({"before": before, "after": after})
         .withColumn("completes_chain", completes_chain)
         .withColumn("fault", F.when(in_chain, "flat").when(deviation > spike_m, "spike"))
-        .where("own")
+        .where(is_own())
         .select(*values.columns, "fault")
     )
 
 
 def quality_flag_report(readings: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per station, product and month: how many slots (series and time) there are, and what ails them."""
-
     first_row_is = {
         "empty": F.isnull("v"),
         "flagged": is_flagged("f"),

@@ -68,5 +68,5 @@ class LevelRequests:
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
         without_rows = self.requests.join(answers.select("request_id").distinct(), "request_id", "anti")
-        reason = F.coalesce("reason", F.lit("no_stored_levels"))
+        reason = F.coalesce("reason", F.lit("no_stored_data"))
         return without_rows.select("request_id", "station_id", "product", reason.alias("reason"))

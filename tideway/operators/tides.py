@@ -1,35 +1,59 @@
 """High and low waters, and the tidal statistics and tables that follow from them."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import from_metres
-from tideway.functions.times import add_minutes, day_of, month_of
+from tideway.functions.times import add_minutes, day_of, from_epoch_minutes, month_of
 from tideway.operators.series import SERIES, counted_values
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.slices import slice_window, with_margins
+from tideway.patterns.slices import is_own, with_margins
+from tideway.patterns.staging import evaluate_once
 
 # A quarter of a semidiurnal tide: wide enough to ignore ripples, too narrow to hide the next tide.
 RADIUS_MINUTES = 180
 
 
-def with_turns(values: DataFrame, keys: Sequence[str], radius: int = RADIUS_MINUTES) -> DataFrame:
-    """Add ``turn``: ``H`` at a high water, ``L`` at a low water, else null.
+def with_turns(values: DataFrame, keys: Sequence[str], *carried: str, radius: int = RADIUS_MINUTES) -> DataFrame:
+    """``keys``, ``t``, ``v`` and ``carried``, with ``turn``: ``H`` at a high water, ``L`` at a low one, else null.
 
     A high is above all values up to ``radius`` minutes before it and not below any up to ``radius``
     after it, with at least one on each side. So a plateau counts at its start. Lows mirror this.
+
+    A sliding window would visit every neighbor of every value, 360 of them in one-minute data. In
+    a slice's sorted array the search works outward instead, and for most values ends at once.
     """
-    before, after = slice_window(keys).rangeBetween(-radius, -1), slice_window(keys).rangeBetween(1, radius)
-    v = F.col("v")
-    high = (v > F.max(v).over(before)) & (v >= F.max(v).over(after))
-    low = (v < F.min(v).over(before)) & (v <= F.min(v).over(after))
-    return (
+    minutes, heights = F.col("minutes"), F.col("heights")
+
+    def turn(v: Column, place: Column) -> Column:
+        def is_near(other: Column) -> Column:
+            return F.abs(F.get(minutes, other) - F.get(minutes, place)) <= radius
+
+        def is_extreme(beats: Callable[[Column, Column], Column]) -> Column:
+            def rules_out(offset: Column) -> Column:
+                earlier, later = place - offset, place + offset
+                matched_earlier = ~beats(v, F.get(heights, earlier)) & is_near(earlier)
+                return matched_earlier | (beats(F.get(heights, later), v) & is_near(later))
+
+            return ~F.exists("offsets", rules_out).eqNullSafe(True) & is_near(place - 1) & is_near(place + 1)
+
+        on_slope = (v - F.get(heights, place - 1)) * (F.get(heights, place + 1) - v) > 0
+        return F.when(on_slope, None).when(is_extreme(operator.gt), "H").when(is_extreme(operator.lt), "L")
+
+    shortest_step = F.array_min(F.transform(minutes, lambda minute, place: minute - F.get(minutes, place - 1)))
+    slices = (
         with_margins(values, look_back=radius, look_ahead=radius)
-        .withColumn("turn", F.when(high, "H").when(low, "L"))
-        .where("own")
+        .groupBy(*keys, "slice")
+        .agg(F.sort_array(F.collect_list(F.struct("minute", "v", *carried))).alias("points"))
+        .transform(evaluate_once, minutes=F.col("points.minute"), heights=F.col("points.v"))
+        .transform(evaluate_once, offsets=F.sequence(F.lit(1), F.ceil(radius / shortest_step).cast("int")))
     )
+    judged = slices.select(*keys, "slice", F.inline(F.arrays_zip("points", F.transform(heights, turn).alias("turn"))))
+    own = judged.select(*keys, "slice", "points.*", "turn").where(is_own())
+    return own.withColumn("t", from_epoch_minutes("minute")).drop("minute")
 
 
 def high_low(values: DataFrame, keys: Sequence[str] = tuple(SERIES), radius: int = RADIUS_MINUTES) -> DataFrame:
@@ -38,7 +62,7 @@ def high_low(values: DataFrame, keys: Sequence[str] = tuple(SERIES), radius: int
     most_extreme_first = F.when(turn == "H", -F.col("v")).otherwise(F.col("v"))
     day = Window.partitionBy(*keys, "slice", day_of("t"), turn).orderBy(most_extreme_first, "t")
     ty = F.when(F.row_number().over(day) == 1, F.concat(turn, turn)).otherwise(turn)
-    return with_turns(values, keys, radius).where(turn.isNotNull()).select(*values.columns, ty.alias("ty"))
+    return with_turns(values, keys, radius=radius).where(turn.isNotNull()).select(*keys, "t", "v", ty.alias("ty"))
 
 
 def tidal_days(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,7 +128,8 @@ def subordinate_tide_tables(readings: DataFrame, offset_stations: DataFrame) ->
     offsets = ["offset_mode", "high_minutes", "low_minutes", "high_height", "low_height"]
     by_reference = offset_stations.select("reference_id", "station_id", *offsets)
     stations = Lookup(by_reference.toDF("station_id", "subordinate_id", *offsets), "station_id")
-    turns = with_turns(counted_values(stations.prefilter(readings), "predictions"), SERIES).where(F.isnotnull("turn"))
+    predicted = counted_values(stations.prefilter(readings), "predictions")
+    turns = with_turns(predicted, SERIES, "reading_id").where(F.isnotnull("turn"))
 
     minutes, height = (
         F.when(F.col("turn") == "H", F.col(f"high_{offset}")).otherwise(F.col(f"low_{offset}"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideway.functions.measures import east_north, to_metres_per_second
 from tideway.functions.times import day_of, month_of
 from tideway.operators.series import SERIES, counted_readings
-from tideway.patterns.slices import with_margins
+from tideway.patterns.slices import is_own, with_margins
 
 # The products whose values are plain numbers that can be averaged, unlike wind with its direction.
 SCALAR_WEATHER = (
@@ -50,7 +50,7 @@ def levels_with_weather(readings: DataFrame, max_age: int = 60) -> DataFrame:
     return (
         with_margins(timeline, look_back=max_age)
         .withColumns({"last_pressure": latest("air_pressure", "v"), "last_wind": latest("wind", speed, "d")})
-        .where(F.col("own") & is_level)
+        .where(is_own() & is_level)
         .select(
             *("reading_id", *SERIES, "t", "v"),
             pressure["t"].alias("pressure_t"),

@@ -39,16 +39,17 @@ def with_margins(rows: DataFrame, *, look_back: int = 0, look_ahead: int = 0) ->
     """Like :func:`with_slice`, but rows near a border are also lent to the slice beyond it.
 
     A window over a slice then sees, for each of the slice's own rows, everything up to
-    ``look_back`` minutes before and ``look_ahead`` minutes after it. Keep the rows with ``own``
-    true afterwards.
+    ``look_back`` minutes before and ``look_ahead`` minutes after it. Filter by :func:`is_own`
+    afterwards.
     """
     minute = F.col("minute")
     borrowers = F.sequence(_slice_at(minute - look_ahead), _slice_at(minute + look_back))
-    return (
-        rows.withColumn("minute", epoch_minutes("t"))
-        .withColumn("slice", F.explode(borrowers))
-        .withColumn("own", F.col("slice") == _slice_at(minute))
-    )
+    return rows.withColumn("minute", epoch_minutes("t")).withColumn("slice", F.explode(borrowers))
+
+
+def is_own() -> Column:
+    """Whether a row is in its own slice, and not a copy lent to it."""
+    return F.col("slice") == _slice_at("minute")
 
 
 def slice_window(keys: Sequence[str]) -> WindowSpec:

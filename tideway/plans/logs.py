@@ -20,7 +20,8 @@ def classify_responses(spark: SparkSession, data_dir: str, output: str | None =
     classified = answers.classify_answers(_logged_answers(Inputs(spark, data_dir)))
     labels = [*ATTEMPT, "status", "outcome", "message", "suggest_other_product", "n_records"]
     # Good bodies are nearly all of the log, and are dropped before the shuffle that removes repeats.
-    labelled = checkpoint(classified.select(*labels, "reason", F.when(~is_ok(), F.col("body")).alias("body")).distinct())
+    failed_body = F.when(~is_ok(), F.col("body")).alias("body")
+    labelled = checkpoint(classified.select(*labels, "reason", failed_body).distinct())
     Output(spark, output).write("failed_answers", labelled.where(~is_ok()))
     return labelled.select(*labels)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tideway.operators import levels, quality, series, surges
 from tideway.operators.networks import neighbor_links
 from tideway.operators.series import counted_values
+from tideway.patterns.staging import checkpoint
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
 
@@ -32,15 +33,17 @@ def sensor_faults(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     values = counted_values(Inputs(spark, data_dir).readings, "water_level", "one_minute_water_level")
     verdict = F.when(F.isnull("fault"), "screened").otherwise("quarantined")
-    judged = Output(spark, output).write("levels", quality.screen_levels(values).withColumn("verdict", verdict), "verdict")
-    return judged.where(F.col("verdict") == "quarantined").select("reading_id", "station_id", "t", "v", "fault")
+    judged = quality.screen_levels(values).withColumn("verdict", verdict)
+    written = Output(spark, output).write("levels", judged, "verdict")
+    return written.where(F.col("verdict") == "quarantined").select("reading_id", "station_id", "t", "v", "fault")
 
 
 def neighbor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each gauge's levels with its listed neighbors', to spot gauges that disagree."""
     inputs = Inputs(spark, data_dir)
-    gauges = levels.gauge_lookup(inputs.documents)
-    return levels.neighbor_agreement(levels.gauge_levels(inputs.readings, gauges), neighbor_links(inputs.documents))
+    documents = checkpoint(inputs.documents.select(*levels.GAUGE_FIELDS, "nearby_stations"))
+    merged = levels.gauge_levels(inputs.readings, levels.gauge_lookup(documents))
+    return levels.neighbor_agreement(merged, neighbor_links(documents))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:

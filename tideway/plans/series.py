@@ -52,7 +52,8 @@ def convert_units(spark: SparkSession, data_dir: str, target: str = "metric") ->
 def convert_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored readings in their station's standard time and wall-clock time."""
     inputs = Inputs(spark, data_dir)
-    local = conversions.convert_time_zone(counted_readings(inputs.readings), inputs.documents, inputs.table("zone_names"))
+    counted = counted_readings(inputs.readings)
+    local = conversions.convert_time_zone(counted, inputs.documents, inputs.table("zone_names"))
     return local.select("reading_id", "station_id", "t_gmt", "t_lst", "t_lst_ldt", "v", "error_code")
 
 
@@ -74,8 +75,7 @@ def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the high and low waters of all observed and predicted levels, marking each day's most extreme."""
-    values = counted_values(Inputs(spark, data_dir).readings, *OBSERVED_LEVELS, "predictions")
-    return tides.high_low(values.select(*SLOT, "v"))
+    return tides.high_low(counted_values(Inputs(spark, data_dir).readings, *OBSERVED_LEVELS, "predictions"))
 
 
 def max_slack(spark: SparkSession, data_dir: str) -> DataFrame:

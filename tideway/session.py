@@ -4,19 +4,23 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
-    """A local session sized for its cores. The library works in any session and changes no setting.
+    """A local session sized for its cores. The jobs work in any session, and change none of its settings.
 
     ``settings`` are further Spark settings by their full names.
     """
     defaults = {
+        "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Readings and answers compress about tenfold, so the default minimum sizes leave cores idle.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
-    spark = SparkSession.builder.master(f"local[{cores}]").appName("tideway").config(map=defaults | settings).getOrCreate()
+    spark = SparkSession.builder.appName("tideway").config(map=defaults | settings).getOrCreate()
     if "spark.sql.shuffle.partitions" not in settings:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark

@@ -19,10 +19,9 @@ class _NewestGoodAnswers:
     def __init__(self, output: Output, name: str, key: str, key_type: str, content: str):
         self.key = key
         answer = f"{key} {key_type}, {_ANSWER}"
+        failure = f"{answer}, reason string, body string"
         self.good = KeyedTable(output.spark, output.path(name), f"{answer}, {content}", [key])
-        self.failed = KeyedTable(
-            output.spark, output.path(f"{name}_quarantine"), f"{answer}, reason string, body string", [key, "response_id"]
-        )
+        self.failed = KeyedTable(output.spark, output.path(f"{name}_quarantine"), failure, [key, "response_id"])
 
     def load(self, parsed: DataFrame) -> None:
         concurrently(

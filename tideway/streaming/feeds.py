@@ -24,8 +24,8 @@ def follow(
     once it has caught up. Progress is kept in ``output``, so a new query goes on where the last
     one stopped, repeating at most the batch that was under way.
     """
-    stream = output.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: load(batch))
+    reader = output.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(folder).writeStream.foreachBatch(lambda batch, _: load(batch))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", output.path(f"{table}_progress")).start()
 
