@@ -110,6 +110,25 @@ def test_a_keyed_table_can_return_to_an_earlier_value(spark, output):
         assert rows_of(table.read()) == [(None, value)]
 
 
+def test_files_left_by_a_killed_load_are_not_stored_twice(spark, tmp_path):
+    schema = "key string, value int"
+    rows = frame(spark, schema, [{"key": "a", "value": 1}])
+    leftover = tmp_path / "table/_temporary/0/task_202401010000_0001_m_000000"
+    rows.withColumn("revision", F.lit(0)).write.parquet(str(leftover))
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"])
+    table.insert(rows)
+    assert rows_of(table.read()) == [("a", 1)]
+
+
+def test_a_compacted_table_holds_only_current_rows(spark, output):
+    schema = "key string, value int"
+    table = KeyedTable(spark, output.path("table"), schema, ["key"], partition_by=["key"])
+    for value in (1, 2):
+        table.upsert(frame(spark, schema, [{"key": "a", "value": value}]))
+    table.compact_into(output.path("compacted"))
+    assert rows_of(spark.read.parquet(output.path("compacted")), "key", "value", "revision") == [("a", 2, 0)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

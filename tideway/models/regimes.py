@@ -8,12 +8,11 @@ that plain split.
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import first_match, to_metres
 from tideway.patterns.ordered import range_slices
-from tideway.patterns.staging import evaluate_once
 
 AMPLITUDES = ["m2", "s2", "k1", "o1"]
 
@@ -32,7 +31,7 @@ def main_amplitudes(documents: DataFrame) -> DataFrame:
 
 
 def cluster_regimes(amplitudes: DataFrame, k: int = 4) -> DataFrame:
-    """Add ``cluster_no``. Only the ``k`` centres travel between the executors and the Spark driver."""
+    """Add ``cluster_no``. Each pass is one aggregation, from which only the ``k`` centres are collected."""
     points = range_slices(amplitudes, "m2", "station_id")
     assigned = _equal_groups(points, k)
     centres: Centres = []
@@ -70,16 +69,14 @@ def _means(assigned: DataFrame) -> Centres:
 
 
 def _assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add the ``cluster_no`` of the nearest centre and the ``squared_distance`` to it."""
-
-    def squared_distance(centre: Column) -> Column:
-        return sum((F.col(name) - centre[place]) ** 2 for place, name in enumerate(AMPLITUDES))
-
-    measured = evaluate_once(points, distances=F.transform(F.lit(centres), squared_distance))
-    least = F.array_min("distances")
-    return measured.withColumns(
-        {"cluster_no": (F.array_position("distances", least) - 1).cast("int"), "squared_distance": least}
-    )
+    """Add the ``cluster_no`` of the nearest centre and the ``squared_distance`` to it.
+
+    The centres enter as one array, so every pass reuses the same generated code.
+    """
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    squares = " + ".join(f"pow({name} - centre[{place}], 2)" for place, name in enumerate(AMPLITUDES))
+    options = f"transform(array({listed}), (centre, cluster_no) -> struct({squares}, cluster_no))"
+    return points.selectExpr("*", f"inline(array(array_min({options}))) AS (squared_distance, cluster_no)")
 
 
 def _refill(points: DataFrame, centres: Centres, k: int) -> Centres:

@@ -11,6 +11,9 @@ from tideway.patterns.lookup import Lookup
 # The fields that carry a unit. A direction does not.
 _MEASURED_FIELDS = ("v", "s", "g")
 
+# The columns of station_clocks from which local times follow.
+CLOCK = ("timezone_corr", "observe_dst", "iana_name")
+
 
 def datum_problem(height: Column) -> Column:
     """Why a row with ``datum`` and its station's ``heights`` has no ``height``, or null."""
@@ -34,15 +37,16 @@ def convert_datum(series: DataFrame, documents: DataFrame, target: str) -> DataF
     )
 
 
-def convert_units(series: DataFrame, factors: DataFrame, target: str) -> DataFrame:
+def convert_units(series: DataFrame, factors: DataFrame, target: str | Column) -> DataFrame:
     """Bring the measured fields into the unit system ``target``; the old one stays as ``from_units``.
 
     ``factors`` says per product and field that english = metric * factor + shift. Fields without a
-    factor are the same in both systems.
+    factor are the same in both systems. A column as ``target`` gives each row its own.
     """
-    if target not in UNIT_SYSTEMS:
+    if isinstance(target, str) and target not in UNIT_SYSTEMS:
         raise ValueError(f"The target units must be one of {', '.join(UNIT_SYSTEMS)}, not {target!r}.")
-    (other,) = set(UNIT_SYSTEMS) - {target}
+    target, source = F.lit(target), F.col("from_units")
+    differs = source.isin(*UNIT_SYSTEMS) & (source != target)
     fields = [name for name in _MEASURED_FIELDS if name in series.columns]
     rule = F.struct("factor", "shift")
     by_product = factors.groupBy("product").agg(
@@ -51,14 +55,14 @@ def convert_units(series: DataFrame, factors: DataFrame, target: str) -> DataFra
 
     def converted(name: str) -> Column:
         value, factor, shift = F.col(name), F.col(f"rules.{name}.factor"), F.col(f"rules.{name}.shift")
-        result = value * factor + shift if target == "english" else (value - shift) / factor
-        return F.when((F.col("from_units") == other) & factor.isNotNull(), result).otherwise(value)
+        result = F.when(target == "english", value * factor + shift).otherwise((value - shift) / factor)
+        return F.when(differs & factor.isNotNull(), result).otherwise(value)
 
     return (
         series.withColumn("from_units", F.col("units"))
         .join(F.broadcast(by_product), "product", "left")
         .withColumns({name: converted(name) for name in fields})
-        .replace(other, target, "units")
+        .withColumn("units", F.when(differs, target).otherwise(source))
         .drop("rules")
     )
 
@@ -81,8 +85,7 @@ def local_daylight_time() -> Column:
 
 def convert_time_zone(series: DataFrame, documents: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``t_lst``, ``t_lst_ldt`` and ``error_code``. GMT stays as ``t_gmt``, since local time can repeat."""
-    clock = ["timezone_corr", "observe_dst", "iana_name"]
-    clocks = station_clocks(documents, zones).select("station_id", *clock, F.lit(True).alias("documented"))
+    clocks = station_clocks(documents, zones).select("station_id", *CLOCK, F.lit(True).alias("documented"))
     error_code = (
         F.when(F.isnull("documented"), "no_document")
         .when(F.isnull("t_lst"), "no_offset")
@@ -94,5 +97,5 @@ def convert_time_zone(series: DataFrame, documents: DataFrame, zones: DataFrame)
         .withColumns({"t_lst": local_standard_time(), "t_lst_ldt": local_daylight_time()})
         .withColumn("error_code", error_code)
         .withColumnRenamed("t", "t_gmt")
-        .drop(*clock, "documented")
+        .drop(*CLOCK, "documented")
     )

@@ -10,7 +10,7 @@ from tideway.functions.text import is_integer, is_number, non_empty
 from tideway.operators.records import dedup_first, field_values
 from tideway.patterns.lookup import Lookup
 
-# Field names become column names on the Spark driver. More than this is a broken feed, not a schema.
+# Field names are collected to become column names. More than this is a broken feed, not a schema.
 MAX_COLUMNS = 10_000
 
 

@@ -14,6 +14,9 @@ SLOT = [*SERIES, "t"]
 
 OBSERVED_LEVELS = ("water_level", "hourly_height", "one_minute_water_level")
 
+# The sketches that all tasks make of one busy product and year are first merged in this many groups.
+_MERGE_TASKS = 256
+
 
 def deliveries(readings: DataFrame, *products: str) -> DataFrame:
     """The rows of some products (default: all), with the datum in upper case so that series compare."""
@@ -112,7 +115,7 @@ def distinct_counts(readings: DataFrame) -> DataFrame:
     }
     yearly = (
         deliveries(readings)
-        .groupBy("product", F.year("t").alias("obs_year"))
+        .groupBy("product", F.year("t").alias("obs_year"), F.spark_partition_id() % _MERGE_TASKS)
         .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(key, 15).alias(name) for name, key in identities.items()))
     )
 

@@ -1,72 +1,107 @@
-"""Answering level requests from stored readings, in the datum, units and time zone of each."""
+"""Answering requests from stored readings, in the datum, units, interval and time zone of each."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import from_metres
 from tideway.functions.times import MINUTES_PER_DAY, add_minutes
-from tideway.operators.conversions import local_daylight_time, local_standard_time, station_clocks
+from tideway.operators.conversions import CLOCK, convert_units, local_daylight_time, local_standard_time, station_clocks
 from tideway.operators.levels import gauge_levels, gauge_lookup, height_of
 from tideway.operators.requests import effective_arguments
-from tideway.operators.series import on_grid
+from tideway.operators.series import counted_readings, on_grid
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import first_row
 from tideway.patterns.slices import slice_of, slices_between
 from tideway.patterns.staging import checkpoint
 
-# The products that can be served, and the minutes between their values.
-STEP_MINUTES = {"water_level": 6, "hourly_height": 60}
-
-_CLOCK = ("timezone_corr", "observe_dst", "iana_name")
 
+class _StoredRequests:
+    """Valid requests with their station's clock, their ``step`` in minutes, and any ``reason`` to refuse them."""
 
-class LevelRequests:
-    """Holds the valid requests together with what their stations' documents say about serving them."""
-
-    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
-        self.gauges = gauge_lookup(station_clocks(documents, zones), *_CLOCK)
+    def __init__(self, valid: DataFrame, stations: Lookup, step: Column, obstacles: Mapping[str, Column], *own: Column):
         zone = F.col("time_zone")
         uses_region = (zone == "lst_ldt") & F.col("observe_dst").eqNullSafe(True)
-        reason = (
-            F.when(~F.col("product").isin(*STEP_MINUTES), "product_not_served")
-            .when(F.isnull("heights"), "no_document")
-            .when(F.isnull("height"), "no_height")
-            .when(uses_region & F.isnull("iana_name"), "unknown_zone")
-            .when(~uses_region & (zone != "gmt") & F.isnull("timezone_corr"), "no_offset")
-        )
+        obstacles = {
+            **obstacles,
+            "unknown_zone": uses_region & F.isnull("iana_name"),
+            "no_offset": ~uses_region & (zone != "gmt") & F.isnull("timezone_corr"),
+        }
         self.requests = checkpoint(
-            self.gauges.join(effective_arguments(valid), "left", spread_by="request_id")
-            .withColumn("height", height_of(F.col("datum")))
-            .select(
-                *("request_id", "station_id", "product", "begin_ts", "end_ts", "units", "time_zone", "height"),
-                *_CLOCK,
-                reason.alias("reason"),
+            stations.join(effective_arguments(valid), "left", spread_by="request_id").select(
+                *("request_id", "station_id", "product", "begin_ts", "end_ts", "time_zone", *CLOCK, *own),
+                F.col("units").alias("wanted_units"),
+                step.alias("step"),
+                F.coalesce(*(F.when(applies, reason) for reason, applies in obstacles.items())).alias("reason"),
             )
         )
 
-    def answers(self, readings: DataFrame) -> DataFrame:
-        """One row per request and level, at its GMT time ``t_gmt`` and at ``t`` in the request's zone.
+    def unanswered(self, answers: DataFrame) -> DataFrame:
+        """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
+        without_rows = self.requests.join(answers.select("request_id").distinct(), "request_id", "anti")
+        reason = F.coalesce("reason", F.lit("no_stored_data"))
+        return without_rows.select("request_id", "station_id", "product", reason.alias("reason"))
 
-        Bounds are local, so a request looks at the GMT slices that any clock could map into them.
-        """
+    def _wanted(self, *keys: str) -> Lookup:
+        """The requests by ``keys`` and slice. Bounds are local, so slices reach as far as a clock can be off."""
         leeway = F.greatest(F.abs("timezone_corr") * 60, F.lit(MINUTES_PER_DAY))
         slices = slices_between(add_minutes("begin_ts", -leeway), add_minutes("end_ts", leeway))
-        wanted = Lookup(self.requests.where(F.isnull("reason")).withColumn("slice", slices), "station_id", "slice")
-        candidates = readings.where(on_grid(min(STEP_MINUTES.values()))).withColumn("slice", slice_of("t"))
-        levels = gauge_levels(wanted.prefilter(candidates), self.gauges, "slice")
+        return Lookup(self.requests.where(F.isnull("reason")).withColumn("slice", slices), *keys, "slice")
 
+    @staticmethod
+    def _match(wanted: Lookup, stored: DataFrame) -> DataFrame:
+        """Pair requests with the rows on their grid and in their period. ``t`` turns local, and GMT is ``t_gmt``."""
         zone = F.col("time_zone")
         local = F.when(zone == "lst", local_standard_time()).when(zone == "lst_ldt", local_daylight_time())
-        step = F.coalesce(*(F.when(F.col("product") == name, minutes) for name, minutes in STEP_MINUTES.items()))
         return (
-            wanted.join(levels, spread_by="t")
-            .where(on_grid(step))
+            wanted.join(stored, spread_by="t")
+            .where(on_grid(F.col("step")))
             .withColumns({"t_gmt": F.col("t"), "t": local.otherwise(F.col("t"))})
             .where(F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
-            .select("request_id", "t_gmt", "t", from_metres(F.col("level") - F.col("height"), "units").alias("v"))
         )
 
-    def unanswered(self, answers: DataFrame) -> DataFrame:
-        """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
-        without_rows = self.requests.join(answers.select("request_id").distinct(), "request_id", "anti")
-        reason = F.coalesce("reason", F.lit("no_stored_data"))
-        return without_rows.select("request_id", "station_id", "product", reason.alias("reason"))
+
+class LevelRequests(_StoredRequests):
+    """Serves six-minute and hourly levels from all of a gauge's level products, in any datum that it knows."""
+
+    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
+        self.gauges = gauge_lookup(station_clocks(documents, zones), *CLOCK)
+        step = F.when(F.col("product") == "water_level", 6).when(F.col("product") == "hourly_height", 60)
+        height = height_of(F.col("datum"))
+        obstacles = {
+            "product_not_served": step.isNull(),
+            "no_document": F.isnull("heights"),
+            "no_height": height.isNull(),
+        }
+        super().__init__(valid, self.gauges, step, obstacles, height.alias("height"))
+
+    def answers(self, readings: DataFrame) -> DataFrame:
+        """One row per request and time, with the level ``v``."""
+        wanted = self._wanted("station_id")
+        candidates = wanted.prefilter(readings.where(on_grid(6)).withColumn("slice", slice_of("t")))
+        matched = self._match(wanted, gauge_levels(candidates, self.gauges, "slice"))
+        v = from_metres(F.col("level") - F.col("height"), "wanted_units")
+        return matched.select("request_id", "t_gmt", "t", v.alias("v"))
+
+
+class MeasurementRequests(_StoredRequests):
+    """Serves the products that have no datum, such as weather and currents, from either stored unit system."""
+
+    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame, factors: DataFrame):
+        self.factors = factors
+        clocks = Lookup(station_clocks(documents, zones).select("station_id", *CLOCK), "station_id")
+        interval = F.col("interval_code")
+        step = F.when(interval.isNull(), 1).when(interval == "h", 60)
+        step = step.when(interval.rlike(r"\A[1-9]\d{0,3}\z"), interval.try_cast("int"))
+        obstacles = {"product_not_served": F.col("needs_datum"), "interval_not_served": step.isNull()}
+        super().__init__(valid, clocks, step, obstacles, F.col("bin_num").alias("wanted_bin"))
+
+    def answers(self, readings: DataFrame) -> DataFrame:
+        """One row per request and time, with the fields of the first reading delivered for it."""
+        wanted = self._wanted("station_id", "product")
+        candidates = counted_readings(wanted.prefilter(readings.withColumn("slice", slice_of("t"))))
+        in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))
+        chosen = first_row(self._match(wanted, candidates).where(in_bin), ["request_id", "t_gmt"], ["reading_id"])
+        converted = convert_units(chosen, self.factors, F.col("wanted_units"))
+        return converted.select("request_id", "t_gmt", "t", "v", "s", "d", "g")

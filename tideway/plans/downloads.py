@@ -61,7 +61,7 @@ def bbox_water_levels(
     Nothing is fetched for other stations. Writes ``water_levels`` and ``missing_blocks``.
     """
     inside = inside_box(lat_coords, lon_coords)
-    inputs = Inputs(spark, data_dir, transport)
+    inputs = Inputs(spark, data_dir, transport or ReplayTransport(spark, data_dir, selective=True))
     found = inputs.catalog.where(inside & F.isnotnull("station_id"))
     names = Lookup(latest_documents(inputs.service.metadata(found)).select("station_id", "name"), "station_id")
     wanted = names.join(inputs.valid_requests.where(F.col("product") == "water_level"), spread_by="request_id")

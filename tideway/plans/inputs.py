@@ -1,6 +1,7 @@
 """The tables of a data folder, and the views of them that most jobs start from."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,31 +24,31 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    @property
+    @cached_property
     def service(self) -> Transport:
         return self.transport or ReplayTransport(self.spark, self.data_dir)
 
-    @property
+    @cached_property
     def readings(self) -> DataFrame:
         return self.table("readings")
 
-    @property
+    @cached_property
     def checked_requests(self) -> DataFrame:
         return validate_requests(self.table("data_requests"), self.table("product_rules"))
 
-    @property
+    @cached_property
     def valid_requests(self) -> DataFrame:
         return self.checked_requests.where("is_valid")
 
-    @property
+    @cached_property
     def answers(self) -> DataFrame:
         """The classified deciding answer to every block of the valid requests."""
         return fetch_answers(self.valid_requests, self.service)
 
-    @property
+    @cached_property
     def documents(self) -> DataFrame:
         return latest_documents(self.table("metadata_responses"))
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         return station_catalog(current_listings(self.service.catalog()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tideway.operators import conversions, currents, predictions, series, stations, tides
 from tideway.operators.requests import rejected_requests
 from tideway.operators.series import OBSERVED_LEVELS, SLOT, counted_readings, counted_values
-from tideway.operators.serving import LevelRequests
+from tideway.operators.serving import LevelRequests, MeasurementRequests
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
 
@@ -27,11 +27,25 @@ def serve_from_archive(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes ``answers``, ``unanswered_requests`` and ``rejected_requests``.
     """
-    inputs, out = Inputs(spark, data_dir), Output(spark, output)
-    checked = inputs.checked_requests
-    requests = LevelRequests(checked.where("is_valid"), inputs.documents, inputs.table("zone_names"))
+    inputs = Inputs(spark, data_dir)
+    return _serve(LevelRequests(inputs.valid_requests, inputs.documents, inputs.table("zone_names")), inputs, output)
+
+
+def serve_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer weather and current requests from stored readings, each in its own units, interval and time zone.
+
+    Writes ``answers``, ``unanswered_requests`` and ``rejected_requests``.
+    """
+    inputs = Inputs(spark, data_dir)
+    zones, factors = inputs.table("zone_names"), inputs.table("unit_factors")
+    return _serve(MeasurementRequests(inputs.valid_requests, inputs.documents, zones, factors), inputs, output)
+
+
+def _serve(requests: LevelRequests | MeasurementRequests, inputs: Inputs, output: str | None) -> DataFrame:
+    out = Output(inputs.spark, output)
     answers = out.write("answers", requests.answers(inputs.readings))
-    out.write_all(unanswered_requests=requests.unanswered(answers), rejected_requests=rejected_requests(checked))
+    rejected = rejected_requests(inputs.checked_requests)
+    out.write_all(unanswered_requests=requests.unanswered(answers), rejected_requests=rejected)
     return answers
 
 

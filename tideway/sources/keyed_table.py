@@ -82,10 +82,15 @@ class KeyedTable:
         """Make ``rows``, which has one row per key, the current rows of their keys."""
         self.recompute(rows, lambda _: rows)
 
+    def compact_into(self, path: str) -> None:
+        """Copy only the current rows to a new folder, which plain readers can use or later loads continue."""
+        self._write(self.read().withColumn(REVISION, F.lit(0)), path, "errorifexists")
+
     def _revisions(self) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(REVISION, IntegerType())])
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not exists(self.spark, self.path):
+            return self.spark.range(0).select().limit(0).to(schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _revisions_near(self, rows: DataFrame) -> DataFrame:
         """The stored revisions that share a key with ``rows``, or all of it but the time of day."""
@@ -125,11 +130,16 @@ class KeyedTable:
             )
         )
         changes = combined.where((F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old")))
-        changes = changes.select(*self.keys, *(f"_new.{name}" for name in self.values), REVISION)
+        self._write(changes.select(*self.keys, "_new.*", REVISION), self.path, "append")
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         if self.partition_by:
             # Adaptive execution splits a hot partition and merges small ones into few files.
-            changes = changes.hint("rebalance", *self.partition_by)
-        changes.write.parquet(self.path, mode="append", partitionBy=self.partition_by or None)
+            rows = rows.hint("rebalance", *self.partition_by)
+        # Each task publishes its own files. The default holds them back for the end of the job, and
+        # if that never comes, publishes them with the rerun's, which would store those rows twice.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.parquet(path, mode=mode, partitionBy=self.partition_by or None)
 
     def _comparable(self, struct: str) -> Column:
         """The values in a form that can be tested for equality, which maps cannot."""

@@ -1,5 +1,6 @@
 """How jobs reach the service: the interface, the retry policy, and a replay of logged calls."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,22 @@ class Transport(Protocol):
         """Answers listing the data periods of each distinct ``station_id``, with ``response_id``."""
 
 
+@dataclass(frozen=True)
 class ReplayTransport:
     """Answers from the call logs in ``data_dir``, to reprocess a download without any network.
 
-    With ``until``, series answers logged at that time or later have not arrived yet.
+    With ``until``, series answers logged at that time or later have not arrived yet. ``selective``
+    pays when few of the logged blocks are asked for: the others are then dropped before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, until: str | None = None):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.until = until
+    spark: SparkSession
+    data_dir: str
+    until: str | None = None
+    selective: bool = False
 
     def series(self, blocks: DataFrame) -> DataFrame:
-        answers = deciding_answers(self._log("series_responses"))
+        log = self._log("series_responses")
+        answers = deciding_answers(Lookup(blocks.select(*BLOCK), *BLOCK).prefilter(log) if self.selective else log)
         if self.until:
             answers = answers.where(F.col("fetched_at") < timestamp(self.until))
         # Bodies compress so well that their size on disk would pass for a safe broadcast.
