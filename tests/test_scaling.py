@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows_of
+from tests.builders import checked, frame, reading, request, rows_of
 from tideway.jobs import all_jobs
+from tideway.operators.series import select_series
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import find_runs, range_slices, with_preceding
 from tideway.patterns.staging import shared_folder
@@ -100,6 +101,16 @@ def test_an_archive_is_read_by_partition_and_without_a_shuffle(spark, small_data
     assert "LeftAnti" in plan and "hashpartitioning" not in plan
 
 
+def test_a_few_requests_read_only_their_part_of_an_archive(spark, output, plan_of):
+    archive = ReadingArchive(output)
+    archive.load(frame(spark, "readings", [reading(0, 1.0), reading(-2_000_000, 2.0), reading(0, 3.0, product="wind")]))
+    selected = select_series(archive.read(), checked(spark, request(begin_date="20240301", end_date="20240401")))
+    plan = plan_of(selected)
+    assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2024.*product#\d+ >= water_level", plan)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(t,.*GreaterThanOrEqual\(station_id,", plan)
+    assert rows_of(selected, "v") == [(1.0,)]
+
+
 def test_a_keyed_table_can_return_to_an_earlier_value(spark, output):
     schema = "key string, value int"
     table = KeyedTable(spark, output.path("table"), schema, ["key"])

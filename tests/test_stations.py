@@ -96,7 +96,11 @@ def test_an_inventory_failure_never_removes_a_station(spark, tmp_path, output):
         *[("ineligible", 0, 0)] * 3,
     ]
     failures = spark.read.parquet(output.path("inventory_failures"))
-    assert rows_of(failures, "outcome", "fault") == [("fault", "unknown"), ("malformed", None)]
+    assert rows_of(failures, "outcome", "fault") == [
+        ("fault", "unknown"),
+        ("malformed", None),
+        ("transport_error", None),
+    ]
     undocumented = spark.read.parquet(output.path("stations_without_document"))
     assert rows_of(undocumented, "station_id", "status") == [("0000006", 404)]
 

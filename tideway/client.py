@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tideway.errors import ServiceError
 from tideway.operators.boxes import inside_box
 from tideway.operators.catalog import current_listings, station_catalog
-from tideway.operators.documents import failed_answers
 from tideway.operators.download import Download
+from tideway.operators.responses import failed_answers
 from tideway.operators.stations import open_stations
 from tideway.patterns.staging import checkpoint
 from tideway.sources.products import standard_rules

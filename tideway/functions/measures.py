@@ -59,6 +59,11 @@ def datum_heights(datums: ColumnOrName) -> Column:
     return F.map_filter(F.map_from_arrays(F.lit(list(DATUMS)), heights), lambda _, height: height.isNotNull())
 
 
+def peak_key(value: ColumnOrName) -> Column:
+    """A struct of ``negated`` and ``t`` whose minimum marks the highest ``value`` at its earliest time."""
+    return F.struct((-as_column(value)).alias("negated"), "t")
+
+
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: the Pearson correlation, null instead of an error if either side is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

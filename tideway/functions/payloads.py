@@ -48,9 +48,3 @@ def length_at(path: str) -> Column:
 def quote_numbers(json: ColumnOrName) -> Column:
     """Put every number of a JSON text in quotes, so that ``2.50`` is not read back as ``2.5``."""
     return F.regexp_replace(as_column(json), _NEXT_NUMBER, '$1"$2"')
-
-
-def call_outcome(body_outcome: Column) -> Column:
-    """Judge a call by its ``status`` first, and by ``body_outcome`` only if that is 200."""
-    status = F.col("status")
-    return F.when(status.isNull(), "transport_error").when(status != 200, "http_error").otherwise(body_outcome)

@@ -4,7 +4,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,9 +81,11 @@ def train(examples: DataFrame) -> PipelineModel:
 
 
 def score(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each example with ``score``, the probability of a correction."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select("reading_id", "corrected", "held_out", probability.alias("score"))
+    """Each example with ``score``, the probability of a correction. Plain arithmetic saves making vectors."""
+    regression = model.stages[-1]
+    evidence = (F.col(name) * float(weight) for name, weight in zip(FEATURES, regression.coefficients))
+    probability = 1 / (1 + F.exp(-regression.intercept - sum(evidence)))
+    return examples.select("reading_id", "corrected", "held_out", probability.alias("score"))
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.payloads import PAYLOAD, call_outcome, keys_at, length_at, value_at, with_payload
+from tideway.functions.payloads import PAYLOAD, keys_at, length_at, value_at, with_payload
 from tideway.functions.times import bound_text, day_of, iso_text
 from tideway.operators.requests import ARGUMENTS, AS_TYPED, split_ranges
+from tideway.operators.responses import call_outcome, is_ok
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import evaluate_once
 from tideway.sources.transport import BLOCK, RETRY_STATUSES, Transport
@@ -50,11 +51,6 @@ def classify_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def is_ok() -> Column:
-    """Whether a classified answer of any endpoint is usable."""
-    return F.col("outcome") == "ok"
-
-
 def fetch_answers(valid: DataFrame, transport: Transport) -> DataFrame:
     """One classified answer for every block of the valid requests."""
     return classify_answers(transport.series(split_ranges(valid)))

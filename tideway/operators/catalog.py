@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.payloads import call_outcome, value_at, with_payload
-from tideway.operators.answers import is_ok
-from tideway.operators.documents import RESPONSE, best_answers
+from tideway.functions.payloads import value_at, with_payload
+from tideway.operators.responses import RESPONSE, best_answers, call_outcome, is_ok
 from tideway.patterns.ordered import range_slices, with_preceding
 from tideway.patterns.staging import checkpoint, evaluate_once
 

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.payloads import call_outcome, keys_at, value_sql, with_payload
-from tideway.operators.answers import is_ok
+from tideway.functions.payloads import keys_at, value_sql, with_payload
+from tideway.operators.responses import RESPONSE, call_outcome, is_ok
 from tideway.patterns.ordered import find_runs, first_row, range_slices, with_preceding
 from tideway.patterns.staging import checkpoint, evaluate_once
 
-RESPONSE = ["response_id", "fetched_at", "status", "reason", "body"]
-
 # The flood thresholds that a document can hold, in the units of its datums.
 THRESHOLDS = ("nos_minor", "nos_moderate", "nos_major", "nws_minor", "nws_moderate", "nws_major", "action")
 
@@ -132,21 +130,11 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def best_answers(parsed: DataFrame, key: str) -> DataFrame:
-    """For each ``key`` the newest usable answer, or the newest failure if none is usable."""
-    return first_row(parsed, [key], [is_ok().desc(), F.desc("response_id")])
-
-
 def latest_documents(responses: DataFrame) -> DataFrame:
     """The newest good document of each station that has one. A failed refresh does not hide it."""
     return first_row(parse_documents(responses).where(is_ok()), ["station_id"], [F.desc("response_id")])
 
 
-def failed_answers(parsed: DataFrame, key: str) -> DataFrame:
-    """The unusable ones among parsed answers, with their reason and body, for quarantine."""
-    return parsed.where(~is_ok()).select(key, *RESPONSE, "outcome")
-
-
 def document_report(documents: DataFrame, failures: DataFrame) -> DataFrame:
     """One row per station: which answer stands for it, how many failed, and whether it is ``stale``."""
     answer = F.struct("response_id", "fetched_at", "status", "outcome")

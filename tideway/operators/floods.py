@@ -1,8 +1,9 @@
 """When and how often gauges stood above their flood thresholds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideway.functions.measures import peak_key
 from tideway.functions.text import non_empty
 from tideway.functions.times import day_of, from_epoch_minutes
 from tideway.operators.levels import FLOOD_THRESHOLDS, gauge_levels, height_of
@@ -11,11 +12,6 @@ from tideway.patterns.ordered import find_runs, top_rows
 from tideway.patterns.slices import with_slice
 
 
-def peak_key(value: str) -> Column:
-    """A struct whose minimum marks the highest ``value`` at its earliest ``t``."""
-    return F.struct((-F.col(value)).alias("negated"), "t")
-
-
 def flood_events(readings: DataFrame, gauges: Lookup, max_gap: int = 60) -> DataFrame:
     """Each stretch at or above the minor threshold. A lower level or ``max_gap`` silent minutes end it."""
     levels = with_slice(gauge_levels(readings, gauges, *FLOOD_THRESHOLDS).where(F.isnotnull("nos_minor")))

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.payloads import call_outcome
 from tideway.functions.times import minutes_between, parse_minute
-from tideway.operators.answers import is_ok
-from tideway.operators.documents import RESPONSE
+from tideway.operators.responses import RESPONSE, call_outcome, failed_answers
 from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import evaluate_once
 
@@ -54,7 +52,7 @@ def latest_inventories(responses: DataFrame) -> DataFrame:
 
 def inventory_failures(inventories: DataFrame) -> DataFrame:
     """The stations whose newest answer is a fault, an error or unreadable."""
-    return inventories.where(~is_ok()).drop("segments")
+    return failed_answers(inventories, "station_id", "fault")
 
 
 def inventory_segments(inventories: DataFrame) -> DataFrame:

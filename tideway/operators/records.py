@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tideway.functions.text import non_empty, to_number
 from tideway.functions.times import month_of, parse_minute
-from tideway.operators.answers import by_record_key, is_ok
+from tideway.operators.answers import by_record_key
+from tideway.operators.responses import is_ok
 from tideway.patterns.ordered import first_row, with_preceding
 from tideway.patterns.staging import checkpoint
 from tideway.sources.transport import BLOCK

@@ -13,7 +13,7 @@ from tideway.operators.requests import effective_arguments
 from tideway.operators.series import counted_readings, on_grid
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
-from tideway.patterns.slices import slice_of, slices_between
+from tideway.patterns.slices import in_wanted_slices, slices_between
 from tideway.patterns.staging import checkpoint
 
 
@@ -79,7 +79,7 @@ class LevelRequests(_StoredRequests):
     def answers(self, readings: DataFrame) -> DataFrame:
         """One row per request and time, with the level ``v``."""
         wanted = self._wanted("station_id")
-        candidates = wanted.prefilter(readings.where(on_grid(6)).withColumn("slice", slice_of("t")))
+        candidates = in_wanted_slices(readings.where(on_grid(6)), wanted)
         matched = self._match(wanted, gauge_levels(candidates, self.gauges, "slice"))
         v = from_metres(F.col("level") - F.col("height"), "wanted_units")
         return matched.select("request_id", "t_gmt", "t", v.alias("v"))
@@ -100,7 +100,7 @@ class MeasurementRequests(_StoredRequests):
     def answers(self, readings: DataFrame) -> DataFrame:
         """One row per request and time, with the fields of the first reading delivered for it."""
         wanted = self._wanted("station_id", "product")
-        candidates = counted_readings(wanted.prefilter(readings.withColumn("slice", slice_of("t"))))
+        candidates = counted_readings(in_wanted_slices(readings, wanted))
         in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))
         chosen = first_row(self._match(wanted, candidates).where(in_bin), ["request_id", "t_gmt"], ["reading_id"])
         converted = convert_units(chosen, self.factors, F.col("wanted_units"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.operators import inventory
-from tideway.operators.answers import is_ok
-from tideway.operators.documents import best_answers, failed_answers, parse_documents
-from tideway.patterns.staging import checkpoint, concurrently
+from tideway.operators.documents import parse_documents
+from tideway.operators.responses import best_answers, failed_answers, is_ok, with_unanswered
+from tideway.patterns.staging import checkpoint
 from tideway.sources.transport import Transport
 
 _COMMON = ["station_id", "name", "affiliations", "ports_code", "tide_type"]
@@ -137,18 +137,12 @@ class OpenedStations:
 
 
 def open_stations(stations: DataFrame, transport: Transport) -> OpenedStations:
-    """Fetch the document of every ``station_id``, and the inventory of those that can have one."""
-
-    def read_documents() -> DataFrame:
-        return checkpoint(best_answers(parse_documents(transport.metadata(stations)), "station_id"))
-
-    def read_inventories() -> DataFrame:
-        return checkpoint(inventory.latest_inventories(transport.inventory(inventory.inventory_eligible(stations))))
-
-    answers, inventories = concurrently(stations.sparkSession, [read_documents, read_inventories])
-    outcomes = stations.select("station_id").distinct().join(answers, "station_id", "left")
+    """Fetch the document of every ``station_id``, then the inventory of the documented ones that can have one."""
+    answers = checkpoint(best_answers(parse_documents(transport.metadata(stations)), "station_id"))
+    eligible = inventory.inventory_eligible(answers.where(is_ok()))
+    inventories = checkpoint(inventory.latest_inventories(transport.inventory(eligible)))
     return OpenedStations(
         profiles=station_profile(answers.where(is_ok()), inventories),
-        without_document=failed_answers(outcomes.fillna({"outcome": "transport_error"}), "station_id"),
-        inventory_failures=inventory.inventory_failures(inventories),
+        without_document=failed_answers(with_unanswered(answers, stations, "station_id"), "station_id"),
+        inventory_failures=inventory.inventory_failures(with_unanswered(inventories, eligible, "station_id")),
     )

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.measures import LEVEL_DECIMALS, correlation, to_metres
+from tideway.functions.measures import LEVEL_DECIMALS, correlation, peak_key, to_metres
 from tideway.functions.times import from_epoch_minutes
-from tideway.operators.floods import peak_key
 from tideway.operators.series import SERIES, counted_values, deliveries, first_delivery
 from tideway.patterns.ordered import find_runs
 from tideway.patterns.slices import with_slice

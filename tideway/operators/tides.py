@@ -43,7 +43,8 @@ def with_turns(values: DataFrame, keys: Sequence[str], *carried: str, radius: in
         on_slope = (v - F.get(heights, place - 1)) * (F.get(heights, place + 1) - v) > 0
         return F.when(on_slope, None).when(is_extreme(operator.gt), "H").when(is_extreme(operator.lt), "L")
 
-    shortest_step = F.array_min(F.transform(minutes, lambda minute, place: minute - F.get(minutes, place - 1)))
+    steps = F.transform(minutes, lambda minute, place: minute - F.get(minutes, place - 1))
+    shortest_step = F.greatest(F.array_min(steps), F.lit(1))
     slices = (
         with_margins(values, look_back=radius, look_ahead=radius)
         .groupBy(*keys, "slice")

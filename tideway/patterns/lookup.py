@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tideway.patterns.staging import checkpoint
 
@@ -30,7 +31,10 @@ class Lookup:
     def __init__(self, table: DataFrame, *on: str):
         self.on = list(on)
         self.table = checkpoint(table)
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        plain_keys = [key for key in on if isinstance(self.table.schema[key].dataType, StringType | IntegralType)]
+        extremes = (F.array(F.min(key), F.max(key)) for key in plain_keys)
+        size, *ranges = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), *extremes).first()
+        self.key_ranges = dict(zip(plain_keys, ranges))
         self.is_empty = size is None
         self.is_small = (size or 0) <= _broadcast_limit(table.sparkSession)
 
@@ -48,5 +52,10 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop rows without a partner ahead of costly work, if that needs no shuffle of its own."""
+        """Drop rows without a partner ahead of costly work, as far as that needs no shuffle of its own.
+
+        The range of each key becomes a plain filter, with which a scan skips files and row groups.
+        """
+        for key, (lowest, highest) in self.key_ranges.items():
+            rows = rows.where(F.col(key).between(lowest, highest))
         return rows.join(F.broadcast(self.table), self.on, "semi") if self.is_small else rows

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideway.functions import ColumnOrName, as_column
-from tideway.functions.times import MINUTES_PER_DAY, epoch_minutes
+from tideway.functions.times import MINUTES_PER_DAY, day_of, epoch_minutes, from_epoch_minutes
+from tideway.patterns.lookup import Lookup
 
 # Whole days, so that a calendar day never straddles two slices.
 SLICE_MINUTES = 8 * MINUTES_PER_DAY
@@ -22,7 +23,7 @@ def _slice_at(minute: ColumnOrName) -> Column:
 
 def slice_of(t: ColumnOrName) -> Column:
     """The number of the slice that holds ``t``."""
-    return _slice_at(epoch_minutes(t))
+    return _slice_at(F.unix_date(day_of(t)).cast("long") * MINUTES_PER_DAY)
 
 
 def slices_between(begin: ColumnOrName, end: ColumnOrName) -> Column:
@@ -30,6 +31,20 @@ def slices_between(begin: ColumnOrName, end: ColumnOrName) -> Column:
     return F.explode(F.sequence(slice_of(begin), slice_of(end)))
 
 
+def in_wanted_slices(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """Add ``slice``, and prefilter ``rows`` by a lookup that has it among its keys.
+
+    A scan cannot skip anything by a computed slice, so its range is also applied to ``t``, and to
+    ``year`` if the rows come from an archive that is divided by it.
+    """
+    first, last = (F.lit(number).cast("long") for number in wanted.key_ranges["slice"])
+    begin, end = from_epoch_minutes(first * SLICE_MINUTES), from_epoch_minutes((last + 1) * SLICE_MINUTES)
+    rows = rows.where(F.col("t").between(begin, end))
+    if "year" in rows.columns:
+        rows = rows.where(F.col("year").between(F.year(begin), F.year(end)))
+    return wanted.prefilter(rows.withColumn("slice", slice_of("t")))
+
+
 def with_slice(rows: DataFrame) -> DataFrame:
     """Add ``minute``, which is ``t`` as an integer, and its ``slice``."""
     return rows.withColumn("minute", epoch_minutes("t")).withColumn("slice", _slice_at("minute"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.operators import answers, records
-from tideway.operators.answers import ATTEMPT, is_ok
+from tideway.operators.answers import ATTEMPT
+from tideway.operators.responses import is_ok
 from tideway.patterns.staging import checkpoint
 from tideway.plans.inputs import Inputs
 from tideway.sources.answer_files import read_answers, save_answers

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.operators import boxes, catalog, nearest
-from tideway.operators.documents import failed_answers
+from tideway.operators.responses import failed_answers
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import LAT_COORDS, LON_COORDS

@@ -14,6 +14,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
         # Readings and answers compress about tenfold, so the default minimum sizes leave cores idle.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.operators.answers import classify_answers, is_ok
+from tideway.operators.answers import classify_answers
 from tideway.operators.records import ARRIVAL, all_records, number_field, text_field
 from tideway.operators.requests import effective_arguments, split_ranges
+from tideway.operators.responses import is_ok
 from tideway.operators.series import SLOT
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.operators import catalog, documents
-from tideway.operators.answers import is_ok
+from tideway.operators.responses import failed_answers, is_ok
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
@@ -28,7 +28,7 @@ class _NewestGoodAnswers:
             parsed.sparkSession,
             [
                 lambda: self.good.keep_first(parsed.where(is_ok()), F.bitwise_not("response_id")),
-                lambda: self.failed.insert(documents.failed_answers(parsed, self.key)),
+                lambda: self.failed.insert(failed_answers(parsed, self.key)),
             ],
         )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.operators.answers import ATTEMPT, classify_answers, is_ok
+from tideway.operators.answers import ATTEMPT, classify_answers
 from tideway.operators.records import all_records, decode_bodies, untimed_records
 from tideway.operators.requests import with_block_count
+from tideway.operators.responses import is_ok
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
