@@ -1,6 +1,7 @@
 """Estimates and fitted models, against exact answers, known truths and held-out data."""
 
 import math
+import random
 from datetime import datetime
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.builders import datums, documents, frame, metadata, reading, rows_of
+from tests.builders import data_folder, datums, documents, frame, metadata, reading, rows_of
 from tests.compare import defined_result, run_sql
 from tideway.models import harmonics, regimes, surge_weather, suspects
 from tideway.operators.epoch_datums import epoch_tidal_datums
@@ -20,6 +21,51 @@ from tideway.plans import levels, models
 from tideway.sources.tables import read_table
 
 
+def odd_deliveries(rng: random.Random, row: dict) -> list[dict]:
+    """A reading as it may arrive: empty, copied, or followed by a wild redelivery with its datum in lower case."""
+    if rng.random() < 0.02:
+        row |= {"v": None, "g": None}
+    rows = [row] * rng.choice([1, 1, 1, 2])
+    if rng.random() < 0.05:
+        rows.append(row | {"reading_id": row["reading_id"] + 10**9, "v": 99.0, "g": 99.0, "datum": "mllw"})
+    return rows
+
+
+def made_up_gauge(rng: random.Random, days: int, years: int, **series) -> list[dict]:
+    """Tides with a surge that follows the weather, spikes that verification removes, and monthly maxima."""
+    rows, verified = [], []
+    for minute in range(0, days * 1440, 30):
+        tide, pressure = math.sin(minute / 118.6), 1010 + 20 * math.sin(minute / 1700)
+        speed, direction = rng.uniform(0, 12), rng.uniform(0, 360)
+        level = tide - (pressure - 1010) / 100 + speed * math.sin(math.radians(direction)) / 200
+        rows += [
+            reading(minute, level + (3 if rng.random() < 0.06 else 0) * (minute % 120 == 0), q="p", **series),
+            reading(minute, level, product="hourly_height", **series),
+            reading(minute, tide, product="predictions", **series),
+            reading(minute - 7, pressure, product="air_pressure", **series),
+            reading(minute, speed, d=direction, product="wind", **series),
+        ]
+        verified.append(reading(minute, rng.choice([level] * 9 + [None]), q="v", **series))
+    for month in range(12 * years):
+        t, highest = datetime(2000 + month // 12, month % 12 + 1, 1), 400 - 0.1 * math.log(-math.log(rng.random()))
+        rows.append(reading(0, 399.0, t=t, g=highest, product="monthly_mean", **series))
+    return [delivery for row in rows for delivery in odd_deliveries(rng, row)] + verified
+
+
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def tables(request, spark, data_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return data_dir
+    rng = random.Random(8)
+    rows = made_up_gauge(rng, 31, 14, station_id="long") + made_up_gauge(rng, 2, 9, station_id="too short")
+    rows += made_up_gauge(rng, 30, 11, station_id="in feet", units="english")
+    for month in range(144):
+        t = datetime(2000 + month // 12, month % 12 + 1, 1)
+        rows.append(reading(0, 1.0, t=t, g=2.0, product="monthly_mean", station_id="constant"))
+    rows += [reading(0, 1.0, station_id="single", q="p"), reading(0, None, station_id="empty", q="p")]
+    return data_folder(spark, tmp_path_factory.mktemp("made_up"), readings=rows)
+
+
 def stored_series(data_dir: str, *products: str) -> dict[tuple, pd.DataFrame]:
     counted = defined_result(data_dir, "counted_readings").to_pandas()
     chosen = counted[counted["product"].isin(products)]
@@ -30,9 +76,9 @@ def series_of(row) -> tuple:
     return row.station_id, row.product, row.datum, row.units
 
 
-def test_percentiles_are_values_close_to_the_right_rank(spark, data_dir):
-    series = stored_series(data_dir, *OBSERVED_LEVELS)
-    rows = levels.level_percentiles(spark, data_dir).collect()
+def test_percentiles_are_values_close_to_the_right_rank(spark, tables):
+    series = stored_series(tables, *OBSERVED_LEVELS)
+    rows = levels.level_percentiles(spark, tables).collect()
     assert len(rows) == sum(stored["v"].notna().any() for stored in series.values())
     for row in rows:
         ordered = np.sort(series[series_of(row)]["v"].dropna())
@@ -42,14 +88,14 @@ def test_percentiles_are_values_close_to_the_right_rank(spark, data_dir):
             assert np.abs(ranks - percent / 100 * len(ordered)).min() <= 0.002 * len(ordered) + 1
 
 
-def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
+def test_distinct_counts_are_close_and_ignore_repeats(spark, tables):
     exact = run_sql(
-        data_dir,
+        tables,
         """SELECT product, year(t), count(*), count(DISTINCT station_id), count(DISTINCT (station_id, t::DATE)),
                   count(DISTINCT (station_id, product, bin_num, upper(datum), units, t))
            FROM readings GROUP BY ROLLUP (product, year(t)) ORDER BY 1 NULLS FIRST, 2 NULLS FIRST""",
     )
-    readings = read_table(spark, data_dir, "readings")
+    readings = read_table(spark, tables, "readings")
     estimates = rows_of(distinct_counts(readings))
     for estimate, truth in zip(estimates, (tuple(row.values()) for row in exact.to_pylist()), strict=True):
         assert estimate[:3] == truth[:3]
@@ -58,10 +104,10 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark, data_dir):
     assert [row[3:] for row in repeated] == [row[3:] for row in estimates]
 
 
-def test_fitted_constituents_equal_a_direct_fit(spark, data_dir):
-    fitted = {(*series_of(row), row.constituent): row for row in models.fit_constituents(spark, data_dir).collect()}
+def test_fitted_constituents_equal_a_direct_fit(spark, tables):
+    fitted = {(*series_of(row), row.constituent): row for row in models.fit_constituents(spark, tables).collect()}
     n_series = 0
-    for key, stored in stored_series(data_dir, "hourly_height").items():
+    for key, stored in stored_series(tables, "hourly_height").items():
         stored = stored.dropna(subset="v")
         if len(stored) < 500 or (stored["t"].max() - stored["t"].min()).days < 29:
             continue
@@ -84,10 +130,10 @@ def test_a_fit_stays_exact_when_daily_values_cannot_show_one_constituent(spark):
     assert (fitted["M2"].amplitude, fitted["M2"].rmse) == pytest.approx((2, 0), abs=1e-8)
 
 
-def test_return_levels_maximize_the_likelihood(spark, data_dir):
-    fitted = {series_of(row): row for row in models.flood_return_levels(spark, data_dir).collect()}
+def test_return_levels_maximize_the_likelihood(spark, tables):
+    fitted = {series_of(row): row for row in models.flood_return_levels(spark, tables).collect()}
     assert fitted
-    for key, stored in stored_series(data_dir, "monthly_mean").items():
+    for key, stored in stored_series(tables, "monthly_mean").items():
         stored = stored.dropna(subset="g")
         years = [rows for _, rows in stored.groupby(stored["t"].dt.year) if rows["t"].dt.month.nunique() >= 10]
         maxima = np.array([rows["g"].max() for rows in years])
@@ -109,11 +155,11 @@ def test_clipping_goes_on_until_nothing_is_removed(spark):
     ]
 
 
-def test_the_surge_model_beats_the_mean_without_seeing_held_out_surges(spark, data_dir, output):
-    predicted = models.surge_weather_model(spark, data_dir, output.folder).toPandas().set_index("reading_id")
+def test_the_surge_model_beats_the_mean_without_seeing_held_out_surges(spark, tables, output):
+    predicted = models.surge_weather_model(spark, tables, output.folder).toPandas().set_index("reading_id")
 
-    weather = defined_result(data_dir, "levels_with_weather").to_pandas().dropna()
-    pairs = defined_result(data_dir, "predicted_levels").to_pandas().dropna(subset=["v", "predicted"])
+    weather = defined_result(tables, "levels_with_weather").to_pandas().dropna()
+    pairs = defined_result(tables, "predicted_levels").to_pandas().dropna(subset=["v", "predicted"])
     examples = pairs[pairs["reading_id"].isin(weather["reading_id"])].set_index("reading_id")
     examples = examples.assign(surge=(examples["v"] - examples["predicted"]) * examples["unit_m"])
     evening = examples["t"].dt.hour >= 18
@@ -126,7 +172,7 @@ def test_the_surge_model_beats_the_mean_without_seeing_held_out_surges(spark, da
     report = spark.read.parquet(output.path("held_out_error")).toPandas()
     assert np.average(report["model_error"], weights=report["n_held_out"]) == pytest.approx(error)
 
-    tampered = read_table(spark, data_dir, "readings").withColumn(
+    tampered = read_table(spark, tables, "readings").withColumn(
         "v", F.expr("if(product = 'water_level' AND hour(t) >= 18, v + 5, v)")
     )
     tampered = checkpoint(surge_weather.surge_examples(tampered))
@@ -134,10 +180,10 @@ def test_the_surge_model_beats_the_mean_without_seeing_held_out_surges(spark, da
     assert dict(again) == pytest.approx(predicted["predicted_surge"].to_dict())
 
 
-def test_suspect_scores_find_corrections_without_seeing_held_out_labels(spark, data_dir, output):
-    scores = models.suspect_reading_scores(spark, data_dir, output.folder).toPandas().sort_values("reading_id")
+def test_suspect_scores_find_corrections_without_seeing_held_out_labels(spark, tables, output):
+    scores = models.suspect_reading_scores(spark, tables, output.folder).toPandas().sort_values("reading_id")
     labels = run_sql(
-        data_dir,
+        tables,
         """SELECT p.reading_id, round(abs(p.v - w.v) * if(units = 'english', 0.3048, 1), 7) > 0.1, hour(t) >= 18
            FROM (SELECT units, t, arg_min(r, reading_id) FILTER (q = 'p') AS p,
                         arg_max(r, reading_id) FILTER (q = 'v') AS w
@@ -153,7 +199,7 @@ def test_suspect_scores_find_corrections_without_seeing_held_out_labels(spark, d
     assert area >= 0.85
     assert spark.read.parquet(output.path("held_out_quality")).first().area_under_roc == pytest.approx(area, abs=0.01)
 
-    examples = checkpoint(suspects.preliminary_examples(read_table(spark, data_dir, "readings")))
+    examples = checkpoint(suspects.preliminary_examples(read_table(spark, tables, "readings")))
     flipped = examples.withColumn("corrected", F.col("corrected") != F.col("held_out"))
     for model in (PipelineModel.load(output.path("suspect_model")), suspects.train(flipped)):
         again = rows_of(suspects.score(examples, model), "reading_id", "score")
@@ -196,6 +242,14 @@ def test_every_regime_is_used_if_there_are_enough_distinct_gauges(spark, amplitu
     assert_good_clusters(regimes.cluster_regimes(gauges).toPandas(), n_clusters)
 
 
+def test_derived_datums_are_ordered_and_close_to_the_published_ones(spark, data_dir):
+    derived = levels.epoch_tidal_datums(spark, data_dir).where("status = 'ok'").toPandas().set_index("station_id")
+    assert derived.eval("mhhw >= mhw > mtl > mlw >= mllw").all()
+    published = defined_result(data_dir, "datum_heights").to_pandas().pivot(index="station_id", columns="datum")
+    for name in ("mhhw", "mhw", "msl", "mlw", "mllw"):
+        assert (derived[name] - published["height", name.upper()]).abs().median() < 0.1
+
+
 def test_comparison_with_a_control_removes_what_was_special_about_the_period(spark):
     """In these made-up days the sea stands 0.3 m high and tides are a fifth stronger, at both gauges."""
     rows = [

@@ -14,14 +14,17 @@ from tideway.operators.tides import tidal_days, tidal_means
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 
+# Below this mean range, as on lakes, highs and lows are noise and a ratio of ranges means nothing.
+MIN_RANGE_M = 0.03
+
 
 def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int = 22) -> DataFrame:
     """One row per gauge that names a control, with its datums in metres above its own station zero.
 
     A day is compared if both stations have a high, a low, and levels in at least ``min_hours`` of
     its hours. ``status`` is ``ok``, or says why the datums are null: ``control_unknown``,
-    ``control_without_datums`` or ``no_simultaneous_days``. ``n_days`` and ``msl_std_error``, which
-    comes from the scatter of the daily differences, tell how far to trust a result.
+    ``control_without_datums``, ``no_simultaneous_days`` or ``no_measurable_tide``. ``n_days`` and
+    ``msl_std_error``, from the scatter of the daily differences, tell how far to trust a result.
     """
     documents = checkpoint(documents.select(*GAUGE_FIELDS, "kind"))
     gauges = gauge_lookup(documents, "datums.epoch")
@@ -36,7 +39,8 @@ def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int
     status = (
         F.when(F.isnull("heights"), "control_unknown")
         .when(sum(_accepted().values()).isNull(), "control_without_datums")
-        .when(sum(datums.values()).isNull(), "no_simultaneous_days")
+        .when(F.isnull("n_days"), "no_simultaneous_days")
+        .when(F.least("own.mn", "control.mn", _accepted()["mn"]) < MIN_RANGE_M, "no_measurable_tide")
         .otherwise("ok")
     )
     datums["msl_std_error"] = F.col("msl_std_error")
@@ -79,17 +83,12 @@ def _accepted() -> dict[str, Column]:
 
 
 def _transfer() -> dict[str, Column]:
+    """The gauge's 19-year levels and ranges."""
     accepted, own, control = _accepted(), F.col("own"), F.col("control")
     msl, mtl, dtl = (accepted[name] + own[name] - control[name] for name in ("msl", "mtl", "dtl"))
     mn, gt = (accepted[name] * F.try_divide(own[name], control[name]) for name in ("mn", "gt"))
-    return {
-        "mhhw": dtl + gt / 2,
-        "mhw": mtl + mn / 2,
-        "msl": msl,
-        "mtl": mtl,
-        "dtl": dtl,
-        "mlw": mtl - mn / 2,
-        "mllw": dtl - gt / 2,
-        "mn": mn,
-        "gt": gt,
-    }
+    mhw, mlw = mtl + mn / 2, mtl - mn / 2
+    # The two ranges are transferred separately, so from a few days they could come out in the wrong order.
+    mhhw, mllw = F.greatest(dtl + gt / 2, mhw), F.least(dtl - gt / 2, mlw)
+    levels = {"mhhw": mhhw, "mhw": mhw, "msl": msl, "mtl": mtl, "dtl": (mhhw + mllw) / 2, "mlw": mlw, "mllw": mllw}
+    return levels | {"mn": mn, "gt": mhhw - mllw}

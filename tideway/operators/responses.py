@@ -29,6 +29,7 @@ def failed_answers(parsed: DataFrame, key: str, *details: str) -> DataFrame:
     return parsed.where(~is_ok()).select(key, *RESPONSE, "outcome", *details)
 
 
-def with_unanswered(answers: DataFrame, asked: DataFrame, key: str) -> DataFrame:
-    """Add a ``transport_error`` for each ``key`` that was ``asked`` about and has no answer at all."""
-    return asked.select(key).distinct().join(answers, key, "left").fillna({"outcome": "transport_error"})
+def with_unanswered(failures: DataFrame, asked: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """Add to ``failures`` a ``transport_error`` for each ``key`` that was asked about and has no answer at all."""
+    unanswered = asked.select(key).distinct().join(answers.select(key), key, "anti")
+    return failures.unionByName(unanswered.withColumn("outcome", F.lit("transport_error")), allowMissingColumns=True)

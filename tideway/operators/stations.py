@@ -141,8 +141,9 @@ def open_stations(stations: DataFrame, transport: Transport) -> OpenedStations:
     answers = checkpoint(best_answers(parse_documents(transport.metadata(stations)), "station_id"))
     eligible = inventory.inventory_eligible(answers.where(is_ok()))
     inventories = checkpoint(inventory.latest_inventories(transport.inventory(eligible)))
+    failed_inventories = inventory.inventory_failures(inventories)
     return OpenedStations(
         profiles=station_profile(answers.where(is_ok()), inventories),
-        without_document=failed_answers(with_unanswered(answers, stations, "station_id"), "station_id"),
-        inventory_failures=inventory.inventory_failures(with_unanswered(inventories, eligible, "station_id")),
+        without_document=with_unanswered(failed_answers(answers, "station_id"), stations, answers, "station_id"),
+        inventory_failures=with_unanswered(failed_inventories, eligible, inventories, "station_id"),
     )
