@@ -156,7 +156,7 @@ def test_a_resumed_download_fetches_only_what_is_unfinished(spark, tmp_path, out
         report = download.report(download.load(valid, later, commits))
         assert rows_of(report, "blocks_reused", "blocks_fetched", "blocks_missing", "n_rows") == [counts]
         assert rows_of(download.read(), "t", "fields.v") == [(time(BORDER), "late"), (time(MARCH), "b")]
-        assert spark.read.parquet(output.path("series")).count() == 3
+        assert [spark.read.parquet(output.path(table)).count() for table in ("series", "answers")] == [3, 2]
 
 
 def test_the_archive_keeps_stored_rows_and_takes_no_local_times(spark, tmp_path, output):

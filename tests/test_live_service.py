@@ -1,5 +1,6 @@
 """The live transport and the client, against scripted sessions."""
 
+import io
 import uuid
 from datetime import UTC, datetime, timedelta
 from email.utils import format_datetime
@@ -43,6 +44,27 @@ def test_a_wait_can_be_given_as_a_date():
     assert 50 <= HttpTransport(Endpoints(), sleep=lambda _: None).call(session, "address")["wait_seconds"] <= 60
 
 
+def test_a_real_session_gets_the_timeouts_and_its_errors_become_answers():
+    requests = pytest.importorskip("requests")
+    sent = []
+
+    class FlakyAdapter(requests.adapters.BaseAdapter):
+        def send(self, request, timeout, **_):
+            sent.append((request.method, request.body, timeout))
+            if len(sent) == 1:
+                raise requests.ReadTimeout()
+            response = requests.Response()
+            response.status_code, response.raw, response.request = 200, io.BytesIO("Møller".encode()), request
+            return response
+
+    transport = HttpTransport(Endpoints(), sleep=lambda _: None)
+    session = transport.new_session()
+    session.mount("https://", FlakyAdapter())
+    answer = transport.call(session, transport.endpoints.inventory, "<message/>")
+    assert (answer["attempt"], answer["body"]) == (2, "Møller")
+    assert sent == [("POST", b"<message/>", (5.0, 30.0))] * 2
+
+
 def test_station_calls_are_well_formed(spark):
     stations, endpoints = frame(spark, "station_id string", [{"station_id": STATION}]), Endpoints()
     url, message = stations.select(endpoints.metadata_url("english"), endpoints.inventory_message()).first()

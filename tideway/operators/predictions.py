@@ -19,6 +19,7 @@ DEFAULT_STEP_MINUTES = 6
 
 # A long request is cut into pieces of this many points, which are spread over the cluster.
 _POINTS_PER_PIECE = 2048
+_PIECES_PER_TASK = 4096
 
 
 def prediction_years(
@@ -109,7 +110,7 @@ def _curve(years: DataFrame) -> DataFrame:
         "terms", "mean_level", lambda total, it: total + it["amplitude"] * F.cos(it["speed"] * elapsed + it["phase"])
     )
     return (
-        fan_out(pieces)
+        fan_out(pieces, _PIECES_PER_TASK)
         .withColumn("point", F.explode(F.sequence(piece, F.least(piece + _POINTS_PER_PIECE - 1, last_point))))
         .withColumn("minute", origin + F.col("point") * step)
         .select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import first_row
 from tideway.patterns.slices import in_wanted_slices, slices_between
 
 SERIES = ["station_id", "product", "bin_num", "datum", "units"]
@@ -38,6 +39,11 @@ def counted_readings(readings: DataFrame, *products: str) -> DataFrame:
     )
 
 
+def counted_rows(readings: DataFrame, *products: str) -> DataFrame:
+    """The same rows as :func:`counted_readings`, found by sorting, which is faster if text columns are kept."""
+    return first_row(deliveries(readings, *products), SLOT, ["reading_id"])
+
+
 def counted_values(readings: DataFrame, *products: str) -> DataFrame:
     """The :func:`counted_readings` that have a value. A later delivery does not fill an empty one."""
     return counted_readings(readings, *products).where(F.isnotnull("v"))

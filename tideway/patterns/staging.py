@@ -47,9 +47,9 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread small rows that each stand for much work, which adaptive execution would coalesce."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def fan_out(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Spread small rows that each stand for much work over all cores. Going by bytes, Spark would not."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -19,7 +19,7 @@ from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import FIRST_LOAD_UNTIL, LAT_COORDS, LON_COORDS
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output
+from tideway.sources.output import Output, in_few_files
 from tideway.sources.transport import BLOCK, ReplayTransport, Transport
 from tideway.stores.downloads import ResumableDownload, SeriesArchive
 
@@ -40,10 +40,10 @@ def get_data(
     download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, strict)
     written = Output(spark, output).write_all(
         series=download.series,
-        missing_blocks=download.missing_blocks,
+        missing_blocks=in_few_files(download.missing_blocks),
         request_status=download.status,
         rejected_requests=download.rejected_requests,
-        untimed_records=download.untimed_records,
+        untimed_records=in_few_files(download.untimed_records),
     )
     return written["series"]
 
@@ -118,7 +118,7 @@ def resume_get_data(
 ) -> DataFrame:
     """Replay a download up to ``stop_at``, resume it from storage, and report what the second run did.
 
-    Keeps ``blocks`` and ``series``; see :class:`ResumableDownload`.
+    Keeps ``answers`` and ``series``; see :class:`ResumableDownload`.
     """
     inputs, out = Inputs(spark, data_dir), Output(spark, output)
     valid = checkpoint(inputs.valid_requests)

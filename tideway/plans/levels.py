@@ -8,7 +8,7 @@ from tideway.operators import boxes, epoch_datums, floods, levels, series, surge
 from tideway.operators.series import OBSERVED_LEVELS, counted_values
 from tideway.plans.defaults import FIRST_LOAD_UNTIL
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output
+from tideway.sources.output import Output, in_few_files
 from tideway.stores.readings import VerifiedLevels
 
 
@@ -36,7 +36,7 @@ def gauge_levels(spark: SparkSession, data_dir: str, output: str | None = None)
     gauges = levels.gauge_lookup(inputs.documents)
     written = Output(spark, output).write_all(
         gauge_levels=levels.gauge_levels(inputs.readings, gauges),
-        unconvertible_readings=levels.unconvertible_levels(inputs.readings, gauges),
+        unconvertible_readings=in_few_files(levels.unconvertible_levels(inputs.readings, gauges)),
     )
     return written["gauge_levels"]
 

@@ -9,7 +9,7 @@ from tideway.operators.responses import is_ok
 from tideway.patterns.staging import checkpoint
 from tideway.plans.inputs import Inputs
 from tideway.sources.answer_files import read_answers, save_answers
-from tideway.sources.output import Output
+from tideway.sources.output import Output, in_few_files
 
 
 def _logged_answers(inputs: Inputs) -> DataFrame:
@@ -38,7 +38,7 @@ def decode_observations(spark: SparkSession, data_dir: str, output: str | None =
     fields = records.field_values(records.all_records(saved))
     written = out.write_all(
         records=fields.select(*ATTEMPT, "pos", "field_name", "t", "field_value"),
-        unreadable_answers=saved.where(~is_ok()).select(*ATTEMPT, "status", "outcome", "body"),
+        unreadable_answers=in_few_files(saved.where(~is_ok()).select(*ATTEMPT, "status", "outcome", "body")),
     )
     return written["records"]
 

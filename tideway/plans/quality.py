@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tideway.operators import levels, quality, series, surges
 from tideway.operators.networks import neighbor_links
-from tideway.operators.series import counted_values
+from tideway.operators.series import counted_rows, counted_values
 from tideway.patterns.staging import checkpoint
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
@@ -31,9 +31,9 @@ def sensor_faults(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Writes ``levels`` in one pass as two tables: ``verdict=screened`` and ``verdict=quarantined``.
     """
-    values = counted_values(Inputs(spark, data_dir).readings, "water_level", "one_minute_water_level")
+    counted = counted_rows(Inputs(spark, data_dir).readings, "water_level", "one_minute_water_level")
     verdict = F.when(F.isnull("fault"), "screened").otherwise("quarantined")
-    judged = quality.screen_levels(values).withColumn("verdict", verdict)
+    judged = quality.screen_levels(counted.where(F.isnotnull("v"))).withColumn("verdict", verdict)
     written = Output(spark, output).write("levels", judged, "verdict")
     return written.where(F.col("verdict") == "quarantined").select("reading_id", "station_id", "t", "v", "fault")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideway.operators import conversions, currents, predictions, series, stations, tides
 from tideway.operators.requests import rejected_requests
-from tideway.operators.series import OBSERVED_LEVELS, SLOT, counted_readings, counted_values
+from tideway.operators.series import OBSERVED_LEVELS, SLOT, counted_readings, counted_rows, counted_values
 from tideway.operators.serving import LevelRequests, MeasurementRequests
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
@@ -73,7 +73,7 @@ def convert_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_interval(spark: SparkSession, data_dir: str, interval: str | int = "h") -> DataFrame:
     """Thin all series to a coarser interval, the way hourly heights are taken from six-minute levels."""
-    sampled = series.sample_interval(counted_readings(Inputs(spark, data_dir).readings), interval)
+    sampled = series.sample_interval(counted_rows(Inputs(spark, data_dir).readings), interval)
     return sampled.select(*SLOT, "reading_id", "v", "s", "f", "q")
 
 

@@ -28,6 +28,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def in_few_files(report: DataFrame) -> DataFrame:
+    """Gather the few rows that were filtered out of a huge table, instead of writing a file per input split."""
+    return report.hint("rebalance")
+
+
 class Output:
     """Named tables below one folder, or below a scratch folder if none is given.
 

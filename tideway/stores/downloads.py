@@ -18,16 +18,16 @@ from tideway.stores.readings import ARCHIVE_PARTITIONS, SLOT_SCHEMA, with_year
 class ResumableDownload:
     """A bulk download that can be stopped at any moment and started again from its folder alone.
 
-    A block is marked as finished only after its records are in the series, and the series takes
-    the same records any number of times, so no stop can lose or repeat a row.
+    A block is finished once a good answer to it is stored. That happens only after its records are
+    in the series, which takes the same records any number of times, so no stop can lose or repeat a row.
     """
 
     def __init__(self, output: Output):
-        self.blocks = KeyedTable(
+        self.answers = KeyedTable(
             output.spark,
-            output.path("blocks"),
-            "request_id bigint, block_no int, outcome string, status int, body string",
-            BLOCK,
+            output.path("answers"),
+            "request_id bigint, block_no int, fetched_at timestamp_ntz, outcome string, status int, body string",
+            [*BLOCK, "fetched_at", "outcome"],
         )
         self.series = KeyedTable(
             output.spark,
@@ -41,13 +41,12 @@ class ResumableDownload:
 
         The work is stored in ``commits`` parts, one after another; a stop loses one part at most.
         """
-        finished = self.blocks.read().where(is_ok()).select(*BLOCK, F.lit(True).alias("reused"))
-        plan = checkpoint(split_ranges(valid).join(finished, BLOCK, "left").fillna({"reused": False}))
+        plan = checkpoint(self._flag_finished(split_ranges(valid), "reused"))
         pending = plan.where(~F.col("reused"))
         for part in pending.randomSplit([1.0] * commits, seed=0) if commits > 1 else [pending]:
-            answers = checkpoint(classify_answers(transport.series(part)))
+            answers = checkpoint(classify_answers(transport.series(part).where(F.isnotnull("fetched_at"))))
             self.series.keep_first(all_records(answers).where(F.isnotnull("t")), *ARRIVAL)
-            self.blocks.upsert(answers)
+            self.answers.insert(answers)
         return plan
 
     def read(self) -> DataFrame:
@@ -57,17 +56,21 @@ class ResumableDownload:
     def report(self, plan: DataFrame) -> DataFrame:
         """Per request of the load that returned ``plan``: what it reused and fetched, and what is stored now."""
         blocks = (
-            plan.join(self.blocks.read().select(*BLOCK, "outcome"), BLOCK)
+            self._flag_finished(plan, "finished")
             .groupBy("request_id")
             .agg(
                 F.count_if("reused").cast("int").alias("blocks_reused"),
                 F.count_if(~F.col("reused")).cast("int").alias("blocks_fetched"),
-                F.count_if(~is_ok()).cast("int").alias("blocks_missing"),
+                F.count_if(~F.col("finished")).cast("int").alias("blocks_missing"),
             )
         )
         extent = F.count("*").alias("n_rows"), F.min("t").alias("first_t"), F.max("t").alias("last_t")
         return blocks.join(self.read().groupBy("request_id").agg(*extent), "request_id", "left").fillna({"n_rows": 0})
 
+    def _flag_finished(self, blocks: DataFrame, flag: str) -> DataFrame:
+        finished = self.answers.read().where(is_ok()).select(*BLOCK, F.lit(True).alias(flag))
+        return blocks.join(finished, BLOCK, "left").fillna({flag: False})
+
 
 class SeriesArchive:
     """Fetched series by station, product, bin, datum, units and time. A stored row is never replaced.
