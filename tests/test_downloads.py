@@ -117,6 +117,16 @@ def test_strict_mode_raises_or_warns(spark, tmp_path, changes, log, expectation)
         downloads.get_data(spark, folder, strict=True)
 
 
+def test_strict_mode_keeps_what_it_fetched_and_a_used_folder_is_refused_unfetched(spark, tmp_path, output):
+    log = [attempt(0, {"t": JANUARY, "v": "1"})]
+    folder = data_folder(spark, tmp_path, data_requests=[request(1), request(2)], series_responses=log)
+    with pytest.raises(ServiceError, match="1 failed, 1 partial"):
+        downloads.get_data(spark, folder, output.folder, strict=True)
+    assert rows_of(spark.read.parquet(output.path("series")), "request_id", "num_value") == [(1, 1.0)]
+    with pytest.raises(FileExistsError):
+        downloads.get_data(spark, folder, output.folder, ReplayTransport(spark, "no such folder"))
+
+
 def test_columns_get_the_narrowest_type_that_holds_every_value(spark):
     rows = [
         {"pos": 0, "fields": {"b": "1", "v": "1", "V": "2", "f": "0", "pos": "", "a.b": "x"}},

@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows, defined_result
 from tideway.jobs import all_jobs
 from tideway.operators import conversions, predictions, quality, tides
 from tideway.operators.currents import max_slack
-from tideway.operators.series import counted_readings, counted_values, sample_interval
+from tideway.operators.series import counted_readings, counted_values, sample_interval, select_series
 from tideway.patterns.slices import SLICE_MINUTES
 from tideway.sources.tables import read_table
 
@@ -99,6 +99,20 @@ def test_only_short_gaps_are_filled(spark):
     assert rows_of(filled, "t", "v") == [(at(-6), 2.0), (at(0), 8.0), (at(6), 14.0)]
 
 
+def test_selection_includes_both_bounds_and_takes_open_ended_periods(spark):
+    times = [datetime(1850, 1, 1), at(-1), at(0), at(1), datetime(2200, 1, 1)]
+    stored = frame(spark, "readings", [reading(0, 1.0, t=t) for t in times])
+    periods = {
+        ("00010101", "20240310"): times[:3],
+        ("20240310", "99991231"): times[2:],
+        ("20240309 23:59", "20240310"): times[1:3],
+        ("21000101", "21500101"): [],
+    }
+    for (begin, end), expected in periods.items():
+        selected = select_series(stored, checked(spark, request(begin_date=begin, end_date=end)))
+        assert rows_of(selected, "t") == [(t,) for t in expected]
+
+
 def test_sampling_counts_minutes_from_midnight(spark):
     series = values(spark, dict.fromkeys([0, 7, 60, 420, 1440, 1442], 1.0))
     assert rows_of(sample_interval(series, "h"), "t") == [(at(minute),) for minute in (0, 60, 420, 1440)]

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import STATION, attempt, data_folder, datums, metadata, reading, request, rows_of
+from tests.builders import STATION, attempt, data_folder, datums, frame, metadata, reading, request, rows_of
 from tests.compare import assert_same_rows, defined_result
 from tideway.operators.records import number_field
 from tideway.plans.inputs import Inputs
@@ -96,6 +96,20 @@ def test_ingestion_survives_disorder_and_a_crash(spark, contested_dir, output, t
     assert rows_of(store.untimed.read().select("t_text").distinct()) == [("never",)]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, output, tmp_path):
+    landing, board = str(tmp_path / "landing"), LatestConditions(output)
+    frame(spark, "readings", [reading(0, 1.0)]).write.parquet(landing)
+    query = follow(landing, "readings", board.load, output, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(board.read(), "v", "trend") == [(1.0, None)]
+        frame(spark, "readings", [reading(6, 0.5)]).write.parquet(landing, mode="append")
+        query.processAllAvailable()
+        assert rows_of(board.read(), "v", "trend") == [(0.5, "falling")]
+    finally:
+        query.stop()
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, small_data_dir, output, tmp_path):
     readings, sizes = Inputs(spark, small_data_dir).readings, []
     readings.repartition(6).write.parquet(table_path(str(tmp_path), "readings"))

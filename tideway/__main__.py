@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tideway.errors import InvalidRequestError, ServiceError
 from tideway.jobs import all_jobs
 from tideway.session import local_session
 from tideway.sources.endpoints import Endpoints
@@ -20,7 +21,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "transport":
             parser.add_argument("--endpoints", type=Path, help="JSON file with the addresses of a live service")
-            parser.add_argument("--max-in-flight", type=int, default=HttpTransport.max_in_flight)
+            parser.add_argument("--max-in-flight", type=int, default=HttpTransport.max_in_flight, help="calls at once")
         elif parameter.name == "output":
             parser.add_argument(option, help="folder for the tables that the job writes")
         elif isinstance(default, bool):
@@ -35,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideway", description="Tide, current and coastal weather jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
@@ -52,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if endpoints:
         arguments["transport"] = HttpTransport(Endpoints(**json.loads(endpoints.read_text())), max_in_flight)
 
-    result = job(local_session(cores) if cores else SparkSession.builder.getOrCreate(), **arguments)
+    try:
+        result = job(local_session(cores) if cores else SparkSession.builder.getOrCreate(), **arguments)
+    except (InvalidRequestError, ServiceError, FileExistsError) as error:
+        raise SystemExit(f"tideway: {error}") from None
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -73,7 +73,10 @@ class Client:
             F.lit(bin_num).cast("int").alias("bin_num"),
             *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
         )
-        return Download(requests, standard_rules(self.spark), self.transport, self.strict)
+        download = Download(requests, standard_rules(self.spark), self.transport, self.strict)
+        if self.strict:
+            download.raise_for_status()
+        return download
 
     def _ids(self, stations: Stations) -> DataFrame:
         if isinstance(stations, str | int):

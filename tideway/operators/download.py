@@ -19,8 +19,7 @@ class Download:
     """Validates requests, fetches every block of the valid ones once, and offers the results.
 
     A failed block costs only its own period. With ``strict``, an invalid request raises
-    :class:`InvalidRequestError` before anything is fetched, a request that failed or came back
-    empty raises :class:`ServiceError`, and one with gaps gives a ``RuntimeWarning``.
+    :class:`InvalidRequestError` before anything is fetched, instead of being set aside.
     """
 
     def __init__(self, requests: DataFrame, rules: DataFrame, transport: Transport, strict: bool = False):
@@ -28,8 +27,6 @@ class Download:
         if strict:
             self._refuse_invalid()
         self.answers = checkpoint(decode_bodies(fetch_answers(self.checked.where("is_valid"), transport)))
-        if strict:
-            self._refuse_incomplete()
 
     @cached_property
     def records(self) -> DataFrame:
@@ -66,12 +63,8 @@ class Download:
         """How each request fared."""
         return request_status(self.checked, self.answers)
 
-    def _refuse_invalid(self) -> None:
-        count, first = self.rejected_requests.agg(F.count("*"), F.min(F.struct("request_id", "error_code"))).first()
-        if count:
-            raise InvalidRequestError(f"{count} invalid request(s); request {first.request_id}: {first.error_code}")
-
-    def _refuse_incomplete(self) -> None:
+    def raise_for_status(self) -> None:
+        """Raise :class:`ServiceError` if a request failed or came back empty, and warn if one has gaps."""
         counts = dict(self.status.groupBy("status").count().collect())
         if counts.keys() <= {"ok"}:
             return
@@ -82,3 +75,8 @@ class Download:
         if "failed" in counts or "empty" in counts:
             raise ServiceError(problem)
         warnings.warn(problem, RuntimeWarning, stacklevel=3)
+
+    def _refuse_invalid(self) -> None:
+        count, first = self.rejected_requests.agg(F.count("*"), F.min(F.struct("request_id", "error_code"))).first()
+        if count:
+            raise InvalidRequestError(f"{count} invalid request(s); request {first.request_id}: {first.error_code}")

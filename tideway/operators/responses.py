@@ -9,13 +9,13 @@ RESPONSE = ["response_id", "fetched_at", "status", "reason", "body"]
 
 
 def call_outcome(body_outcome: Column) -> Column:
-    """Judge a call by its ``status`` first, and by ``body_outcome`` only if that is 200."""
+    """Classify a call by its ``status`` first, and by ``body_outcome`` only if that is 200."""
     status = F.col("status")
     return F.when(status.isNull(), "transport_error").when(status != 200, "http_error").otherwise(body_outcome)
 
 
 def is_ok() -> Column:
-    """Whether a judged answer is usable."""
+    """Whether a classified answer is usable."""
     return F.col("outcome") == "ok"
 
 

@@ -26,35 +26,41 @@ def with_turns(values: DataFrame, keys: Sequence[str], *carried: str, radius: in
     A sliding window would visit every neighbor of every value, 360 of them in one-minute data. In
     a slice's sorted array the search works outward instead, and for most values ends at once.
     """
-    minutes, heights = F.col("minutes"), F.col("heights")
-
-    def turn(v: Column, place: Column) -> Column:
-        def is_near(other: Column) -> Column:
-            return F.abs(F.get(minutes, other) - F.get(minutes, place)) <= radius
-
-        def is_extreme(beats: Callable[[Column, Column], Column]) -> Column:
-            def rules_out(offset: Column) -> Column:
-                earlier, later = place - offset, place + offset
-                matched_earlier = ~beats(v, F.get(heights, earlier)) & is_near(earlier)
-                return matched_earlier | (beats(F.get(heights, later), v) & is_near(later))
-
-            return ~F.exists("offsets", rules_out).eqNullSafe(True) & is_near(place - 1) & is_near(place + 1)
-
-        on_slope = (v - F.get(heights, place - 1)) * (F.get(heights, place + 1) - v) > 0
-        return F.when(on_slope, None).when(is_extreme(operator.gt), "H").when(is_extreme(operator.lt), "L")
-
-    steps = F.transform(minutes, lambda minute, place: minute - F.get(minutes, place - 1))
-    shortest_step = F.greatest(F.array_min(steps), F.lit(1))
-    slices = (
+    steps = F.transform("minutes", lambda minute, place: minute - F.get("minutes", place - 1))
+    most_neighbors = F.ceil(radius / F.greatest(F.array_min(steps), F.lit(1))).cast("int")
+    turns = F.transform("heights", lambda v, place: _turn(v, place, radius))
+    return (
         with_margins(values, look_back=radius, look_ahead=radius)
         .groupBy(*keys, "slice")
         .agg(F.sort_array(F.collect_list(F.struct("minute", "v", *carried))).alias("points"))
         .transform(evaluate_once, minutes=F.col("points.minute"), heights=F.col("points.v"))
-        .transform(evaluate_once, offsets=F.sequence(F.lit(1), F.ceil(radius / shortest_step).cast("int")))
+        .transform(evaluate_once, offsets=F.sequence(F.lit(1), most_neighbors))
+        .select(*keys, "slice", F.inline(F.arrays_zip("points", turns.alias("turn"))))
+        .select(*keys, "slice", "points.*", "turn")
+        .where(is_own())
+        .withColumn("t", from_epoch_minutes("minute"))
+        .drop("minute")
     )
-    judged = slices.select(*keys, "slice", F.inline(F.arrays_zip("points", F.transform(heights, turn).alias("turn"))))
-    own = judged.select(*keys, "slice", "points.*", "turn").where(is_own())
-    return own.withColumn("t", from_epoch_minutes("minute")).drop("minute")
+
+
+def _turn(v: Column, place: Column, radius: int) -> Column:
+    """Classify the value at ``place`` of the arrays ``heights`` and ``minutes`` by those ``offsets`` away."""
+
+    def is_near(other: Column) -> Column:
+        return F.abs(F.get("minutes", other) - F.get("minutes", place)) <= radius
+
+    def is_extreme(beats: Callable[[Column, Column], Column]) -> Column:
+        def has_rival(offset: Column) -> Column:
+            earlier, later = place - offset, place + offset
+            reached_earlier = ~beats(v, F.get("heights", earlier)) & is_near(earlier)
+            beaten_later = beats(F.get("heights", later), v) & is_near(later)
+            return reached_earlier | beaten_later
+
+        unrivalled = ~F.coalesce(F.exists("offsets", has_rival), F.lit(False))
+        return unrivalled & is_near(place - 1) & is_near(place + 1)
+
+    on_slope = (v - F.get("heights", place - 1)) * (F.get("heights", place + 1) - v) > 0
+    return F.when(on_slope, None).when(is_extreme(operator.gt), "H").when(is_extreme(operator.lt), "L")
 
 
 def high_low(values: DataFrame, keys: Sequence[str] = tuple(SERIES), radius: int = RADIUS_MINUTES) -> DataFrame:

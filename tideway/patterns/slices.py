@@ -4,7 +4,8 @@ Readings fall on whole minutes, so a slice of a deduplicated series has at most
 rows, however long or busy the series is.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from tideway.patterns.lookup import Lookup
 # Whole days, so that a calendar day never straddles two slices.
 SLICE_MINUTES = 8 * MINUTES_PER_DAY
 
+# In range joins, all times before about 1900 share one slice, and so do all after about 2050. An
+# open-ended request, typed as ending in the year 9999, then does not become a third of a million rows.
+_EARLIEST_SLICE, _LATEST_SLICE = ((year - 1970) * 365 * MINUTES_PER_DAY // SLICE_MINUTES for year in (1900, 2050))
+
 
 def _slice_at(minute: ColumnOrName) -> Column:
     return F.floor(as_column(minute) / SLICE_MINUTES)
@@ -26,23 +31,33 @@ def slice_of(t: ColumnOrName) -> Column:
     return _slice_at(F.unix_date(day_of(t)).cast("long") * MINUTES_PER_DAY)
 
 
+def _join_slice(t: ColumnOrName) -> Column:
+    return F.least(F.greatest(slice_of(t), F.lit(_EARLIEST_SLICE)), F.lit(_LATEST_SLICE))
+
+
 def slices_between(begin: ColumnOrName, end: ColumnOrName) -> Column:
     """Generator: every slice that a period touches. It turns a range join into an equi-join."""
-    return F.explode(F.sequence(slice_of(begin), slice_of(end)))
+    return F.explode(F.sequence(_join_slice(begin), _join_slice(end)))
 
 
 def in_wanted_slices(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """Add ``slice``, and prefilter ``rows`` by a lookup that has it among its keys.
+    """Add ``slice``, and prefilter ``rows`` by a lookup whose keys include :func:`slices_between`.
 
     A scan cannot skip anything by a computed slice, so its range is also applied to ``t``, and to
     ``year`` if the rows come from an archive that is divided by it.
     """
-    first, last = (F.lit(number).cast("long") for number in wanted.key_ranges["slice"])
-    begin, end = from_epoch_minutes(first * SLICE_MINUTES), from_epoch_minutes((last + 1) * SLICE_MINUTES)
-    rows = rows.where(F.col("t").between(begin, end))
-    if "year" in rows.columns:
-        rows = rows.where(F.col("year").between(F.year(begin), F.year(end)))
-    return wanted.prefilter(rows.withColumn("slice", slice_of("t")))
+    first, last = wanted.key_ranges["slice"]
+    if not wanted.is_empty and first > _EARLIEST_SLICE:
+        rows = _bounded(rows, operator.ge, first)
+    if not wanted.is_empty and last < _LATEST_SLICE:
+        rows = _bounded(rows, operator.le, last + 1)
+    return wanted.prefilter(rows.withColumn("slice", _join_slice("t")))
+
+
+def _bounded(rows: DataFrame, compare: Callable[[Column, Column], Column], slice_no: int) -> DataFrame:
+    border = from_epoch_minutes(F.lit(slice_no * SLICE_MINUTES))
+    rows = rows.where(compare(F.col("t"), border))
+    return rows.where(compare(F.col("year"), F.year(border))) if "year" in rows.columns else rows
 
 
 def with_slice(rows: DataFrame) -> DataFrame:

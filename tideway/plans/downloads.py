@@ -34,17 +34,20 @@ def get_data(
     """Turn all requests into typed series, one row per request, time and field, keeping what good blocks hold.
 
     Writes ``series``, ``missing_blocks``, ``request_status``, ``rejected_requests`` and
-    ``untimed_records``. See :class:`Download` for ``strict``.
+    ``untimed_records``. With ``strict``, an invalid request stops the job before it fetches; a failed
+    or empty one stops it after the tables are written, and one with gaps gives a warning.
     """
-    inputs = Inputs(spark, data_dir, transport)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
     download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, strict)
-    written = Output(spark, output).write_all(
+    written = out.write_all(
         series=download.series,
         missing_blocks=in_few_files(download.missing_blocks),
         request_status=download.status,
         rejected_requests=download.rejected_requests,
         untimed_records=in_few_files(download.untimed_records),
     )
+    if strict:
+        download.raise_for_status()
     return written["series"]
 
 
@@ -60,7 +63,7 @@ def bbox_water_levels(
 
     Nothing is fetched for other stations. Writes ``water_levels`` and ``missing_blocks``.
     """
-    inside = inside_box(lat_coords, lon_coords)
+    inside, out = inside_box(lat_coords, lon_coords), Output(spark, output).without("water_levels")
     inputs = Inputs(spark, data_dir, transport or ReplayTransport(spark, data_dir, selective=True))
     found = inputs.catalog.where(inside & F.isnotnull("station_id"))
     names = Lookup(latest_documents(inputs.service.metadata(found)).select("station_id", "name"), "station_id")
@@ -72,7 +75,7 @@ def bbox_water_levels(
         *map(records.text_field, ("f", "q")),
         *records.ARRIVAL,
     )
-    written = Output(spark, output).write_all(
+    written = out.write_all(
         water_levels=records.dedup_first(levels).drop(*records.ARRIVAL), missing_blocks=answers.missing_blocks(fetched)
     )
     return written["water_levels"]
@@ -82,10 +85,10 @@ def fetch_responses(
     spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Fetch every block under the retry policy, a failure being a row like any other. Writes ``answers``."""
-    inputs = Inputs(spark, data_dir, transport)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("answers")
     fetched = inputs.service.series(split_ranges(inputs.valid_requests))
     columns = [*answers.ATTEMPT, "status", "reason", "body", "wait_seconds"]
-    return Output(spark, output).write("answers", fetched.select(*columns, "fetched_at")).select(*columns)
+    return out.write("answers", fetched.select(*columns, "fetched_at")).select(*columns)
 
 
 def missing_blocks(
@@ -95,17 +98,16 @@ def missing_blocks(
 
     Writes ``missing_blocks``.
     """
-    gaps = answers.missing_blocks(Inputs(spark, data_dir, transport).answers)
-    return Output(spark, output).write("missing_blocks", gaps)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("missing_blocks")
+    return out.write("missing_blocks", answers.missing_blocks(inputs.answers))
 
 
 def request_status(
     spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
     """Tell whether each request was invalid, failed, empty, partial or ok. Writes ``request_status``."""
-    inputs = Inputs(spark, data_dir, transport)
-    status = answers.request_status(inputs.checked_requests, inputs.answers)
-    return Output(spark, output).write("request_status", status)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("request_status")
+    return out.write("request_status", answers.request_status(inputs.checked_requests, inputs.answers))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tideway.sources.transport import BLOCK
 
 
 def validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge every request by the first rule it breaks. Writes ``valid_requests`` and ``rejected_requests``."""
+    """Name the first rule that each request breaks. Writes ``valid_requests`` and ``rejected_requests``."""
     checked = Inputs(spark, data_dir).checked_requests
     Output(spark, output).write_all(
         valid_requests=checked.where("is_valid").select(*requests.AS_TYPED, "submitted_at"),

@@ -37,9 +37,9 @@ def station_profile(
 
     Writes ``profiles``, ``stations_without_document`` and ``inventory_failures``.
     """
-    inputs = Inputs(spark, data_dir, transport)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("profiles")
     opened = stations.open_stations(inputs.table("metadata_responses").select("station_id"), inputs.service)
-    written = Output(spark, output).write_all(
+    written = out.write_all(
         profiles=opened.profiles,
         stations_without_document=opened.without_document,
         inventory_failures=opened.inventory_failures,

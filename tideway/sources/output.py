@@ -2,6 +2,7 @@
 
 import uuid
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,12 @@ class Output:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}"
 
+    def without(self, name: str) -> Self:
+        """This output, if it does not hold the table ``name`` yet. Jobs check that before they fetch anything."""
+        if exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} already exists; choose a new output folder.")
+        return self
+
     def write(self, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
         """Write a Parquet table and return it as read back, so its lineage ends at the files."""
         table.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
