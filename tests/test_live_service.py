@@ -87,9 +87,9 @@ def test_search_open_and_download(spark):
     service = client(spark, script)
 
     profiles = service.open_stations(service.stations_in_bbox([11, 10], [20, 21]))
-    assert rows_of(profiles, "name", "kind", "inventory_status", "inventory.label") == [
-        ("Møller Pier", "water_level", "ok", ["Wind"]),
-        ("Narrows", "currents", "ineligible", []),
+    assert rows_of(profiles, "name", "kind", "inventory_status", "inventory.label", "coverage.Wind.end_date") == [
+        ("Møller Pier", "water_level", "ok", ["Wind"], "b"),
+        ("Narrows", "currents", "ineligible", [], None),
     ]
     with pytest.warns(RuntimeWarning, match="2015-02-01T00:00:00 to 2015-03-04T00:00:00"):
         download = service.get_data(int(STATION), "20150101", "04/01/2015", "water_level", datum="mllw")

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pytest
@@ -6,7 +7,9 @@ from tests.builders import STATION, data_folder, documents, envelope, frame, inv
 from tideway.operators import inventory as inventories
 from tideway.operators import sections, stations
 from tideway.operators.catalog import catalog_changes
+from tideway.operators.documents import latest_documents
 from tideway.plans.stations import station_profile
+from tideway.sources.answer_files import read_bodies
 from tideway.stores.stations import CatalogStore, DocumentStore, HistoryStore
 
 
@@ -59,6 +62,16 @@ def test_long_texts_survive_whole(spark):
     assert rows_of(sections.station_bins_deployments(parsed), "field_value") == [(text,)]
 
 
+def test_bodies_saved_as_files_read_like_a_log(spark, tmp_path):
+    for folder, name, modified in (("b", "Old", 60), ("a", "New", 120)):
+        file = tmp_path / folder / "0100001.json"
+        file.parent.mkdir()
+        file.write_text(metadata(name=name)["body"].replace(" ", "\n"))
+        os.utime(file, (modified, modified))
+    newest = latest_documents(read_bodies(spark, str(tmp_path)))
+    assert rows_of(newest, "station_id", "name", "fetched_at") == [("0100001", "New", datetime(1970, 1, 1, 0, 2))]
+
+
 def test_coverage_goes_by_position_and_holes_by_time(spark):
     answer = inventory(
         'name="Wind &amp; gusts" first="2010-01-01 00:00" last="2012-01-01 00:00"',

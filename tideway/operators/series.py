@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
-from tideway.patterns.slices import in_wanted_slices, slices_between
+from tideway.patterns.slices import in_wanted_slices, slices_between, with_join_slice
 
 SERIES = ["station_id", "product", "bin_num", "datum", "units"]
 SLOT = [*SERIES, "t"]
@@ -74,7 +74,7 @@ def select_series(readings: DataFrame, valid: DataFrame) -> DataFrame:
         "product",
         "slice",
     )
-    candidates = counted_readings(in_wanted_slices(readings, wanted))
+    candidates = with_join_slice(counted_readings(in_wanted_slices(readings, wanted)))
     in_period = F.col("t").between(F.col("begin_ts"), F.col("end_ts"))
     in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))
     return wanted.join(candidates, spread_by="t").where(in_period & in_bin).select("request_id", *readings.columns)

@@ -1,6 +1,8 @@
 """Answering requests from stored readings, in the datum, units, interval and time zone of each."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,14 @@ from tideway.operators.conversions import CLOCK, convert_units, local_daylight_t
 from tideway.operators.levels import gauge_levels, gauge_lookup, height_of
 from tideway.operators.requests import effective_arguments
 from tideway.operators.series import counted_readings, on_grid
+from tideway.operators.tides import RADIUS_MINUTES, high_low
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
-from tideway.patterns.slices import in_wanted_slices, slices_between
+from tideway.patterns.slices import in_wanted_slices, slices_between, with_join_slice
 from tideway.patterns.staging import checkpoint
 
 
-class _StoredRequests:
+class StoredRequests(ABC):
     """Valid requests with their station's clock, their ``step`` in minutes, and any ``reason`` to refuse them."""
 
     def __init__(self, valid: DataFrame, stations: Lookup, step: Column, obstacles: Mapping[str, Column], *own: Column):
@@ -37,15 +40,19 @@ class _StoredRequests:
             )
         )
 
+    @abstractmethod
+    def answers(self, readings: DataFrame) -> DataFrame:
+        """One row per request and value, at ``t_gmt`` and at ``t`` in the request's time zone."""
+
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
         without_rows = self.requests.join(answers.select("request_id").distinct(), "request_id", "anti")
         reason = F.coalesce("reason", F.lit("no_stored_data"))
         return without_rows.select("request_id", "station_id", "product", reason.alias("reason"))
 
-    def _wanted(self, *keys: str) -> Lookup:
+    def _wanted(self, *keys: str, margin: int = 0) -> Lookup:
         """The requests by ``keys`` and slice. Bounds are local, so slices reach as far as a clock can be off."""
-        leeway = F.greatest(F.abs("timezone_corr") * 60, F.lit(MINUTES_PER_DAY))
+        leeway = F.greatest(F.abs("timezone_corr") * 60, F.lit(MINUTES_PER_DAY)) + margin
         slices = slices_between(add_minutes("begin_ts", -leeway), add_minutes("end_ts", leeway))
         return Lookup(self.requests.where(F.isnull("reason")).withColumn("slice", slices), *keys, "slice")
 
@@ -55,19 +62,22 @@ class _StoredRequests:
         zone = F.col("time_zone")
         local = F.when(zone == "lst", local_standard_time()).when(zone == "lst_ldt", local_daylight_time())
         return (
-            wanted.join(stored, spread_by="t")
+            wanted.join(with_join_slice(stored), spread_by="t")
             .where(on_grid(F.col("step")))
             .withColumns({"t_gmt": F.col("t"), "t": local.otherwise(F.col("t"))})
             .where(F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
         )
 
 
-class LevelRequests(_StoredRequests):
-    """Serves six-minute and hourly levels from all of a gauge's level products, in any datum that it knows."""
+class _GaugeRequests(StoredRequests):
+    """Requests that are served from all of a gauge's level products, in any datum whose height it knows."""
+
+    # The products served, and the minutes between their values.
+    STEPS: ClassVar[dict[str, int]]
 
     def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
         self.gauges = gauge_lookup(station_clocks(documents, zones), *CLOCK)
-        step = F.when(F.col("product") == "water_level", 6).when(F.col("product") == "hourly_height", 60)
+        step = F.coalesce(*(F.when(F.col("product") == product, minutes) for product, minutes in self.STEPS.items()))
         height = height_of(F.col("datum"))
         obstacles = {
             "product_not_served": step.isNull(),
@@ -76,17 +86,38 @@ class LevelRequests(_StoredRequests):
         }
         super().__init__(valid, self.gauges, step, obstacles, height.alias("height"))
 
+    @staticmethod
+    def _as_asked(level: str) -> Column:
+        return from_metres(F.col(level) - F.col("height"), "wanted_units").alias("v")
+
+
+class LevelRequests(_GaugeRequests):
+    """Serves six-minute and hourly levels."""
+
+    STEPS = {"water_level": 6, "hourly_height": 60}
+
     def answers(self, readings: DataFrame) -> DataFrame:
-        """One row per request and time, with the level ``v``."""
         wanted = self._wanted("station_id")
-        candidates = in_wanted_slices(readings.where(on_grid(6)), wanted)
-        matched = self._match(wanted, gauge_levels(candidates, self.gauges, "slice"))
-        v = from_metres(F.col("level") - F.col("height"), "wanted_units")
-        return matched.select("request_id", "t_gmt", "t", v.alias("v"))
+        candidates = in_wanted_slices(readings.where(on_grid(min(self.STEPS.values()))), wanted)
+        matched = self._match(wanted, gauge_levels(candidates, self.gauges))
+        return matched.select("request_id", "t_gmt", "t", self._as_asked("level"))
+
+
+class HighLowRequests(_GaugeRequests):
+    """Serves observed high and low waters."""
+
+    STEPS = {"high_low": 1}
+
+    def answers(self, readings: DataFrame) -> DataFrame:
+        # Whether a tide is its day's highest depends on the whole day, and on the hours around that.
+        wanted = self._wanted("station_id", margin=MINUTES_PER_DAY + RADIUS_MINUTES)
+        levels = gauge_levels(in_wanted_slices(readings, wanted), self.gauges).withColumnRenamed("level", "v")
+        matched = self._match(wanted, high_low(levels, ["station_id"]))
+        return matched.select("request_id", "t_gmt", "t", self._as_asked("v"), "ty")
 
 
-class MeasurementRequests(_StoredRequests):
-    """Serves the products that have no datum, such as weather and currents, from either stored unit system."""
+class MeasurementRequests(StoredRequests):
+    """Serves the products that have no datum, such as weather and currents, by the first delivery in any units."""
 
     def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame, factors: DataFrame):
         self.factors = factors
@@ -98,7 +129,6 @@ class MeasurementRequests(_StoredRequests):
         super().__init__(valid, clocks, step, obstacles, F.col("bin_num").alias("wanted_bin"))
 
     def answers(self, readings: DataFrame) -> DataFrame:
-        """One row per request and time, with the fields of the first reading delivered for it."""
         wanted = self._wanted("station_id", "product")
         candidates = counted_readings(in_wanted_slices(readings, wanted))
         in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))

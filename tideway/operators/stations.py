@@ -99,9 +99,9 @@ def station_profile(documents: DataFrame, inventories: DataFrame) -> DataFrame:
     """Each documented station with its inventory, which is best effort and never removes a station.
 
     The fields of a station's kind are in the struct named after that kind, ``raw_json`` has the
-    whole document, and ``inventory`` lists the coverage of each label.
+    whole document, ``inventory`` lists the dates of each label, and ``coverage`` maps labels to them.
     """
-    coverage = (
+    listed = (
         inventory.inventory_coverage(inventory.inventory_segments(inventories))
         .groupBy("station_id")
         .agg(
@@ -112,7 +112,8 @@ def station_profile(documents: DataFrame, inventories: DataFrame) -> DataFrame:
     read = inventories.where(is_ok()).select("station_id", F.lit("ok").alias("inventory_status"))
     otherwise = F.when(inventory.is_eligible(), "failed").otherwise("ineligible")
     own_fields = (F.when(F.col("kind") == kind, F.struct(*fields)).alias(kind) for kind, fields in KIND_FIELDS.items())
-    return documents.join(read.join(coverage, "station_id", "left"), "station_id", "left").select(
+    labelled = F.filter(F.coalesce("inventory", F.array()), lambda entry: entry["label"].isNotNull())
+    return documents.join(read.join(listed, "station_id", "left"), "station_id", "left").select(
         *_COMMON,
         *_position(),
         "kind",
@@ -120,6 +121,7 @@ def station_profile(documents: DataFrame, inventories: DataFrame) -> DataFrame:
         F.coalesce("n_segments", F.lit(0)).alias("n_segments"),
         _length("inventory").alias("n_labels"),
         F.coalesce("inventory", F.array()).alias("inventory"),
+        F.map_from_arrays(labelled["label"], labelled).alias("coverage"),
         "details",
         *_PUBLICATIONS,
         *own_fields,

@@ -40,8 +40,13 @@ def slices_between(begin: ColumnOrName, end: ColumnOrName) -> Column:
     return F.explode(F.sequence(_join_slice(begin), _join_slice(end)))
 
 
+def with_join_slice(rows: DataFrame) -> DataFrame:
+    """Add the ``slice`` on which ``t`` meets the periods of :func:`slices_between`."""
+    return rows.withColumn("slice", _join_slice("t"))
+
+
 def in_wanted_slices(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """Add ``slice``, and prefilter ``rows`` by a lookup whose keys include :func:`slices_between`.
+    """Prefilter ``rows`` by a lookup whose keys include :func:`slices_between`.
 
     A scan cannot skip anything by a computed slice, so its range is also applied to ``t``, and to
     ``year`` if the rows come from an archive that is divided by it.
@@ -51,7 +56,7 @@ def in_wanted_slices(rows: DataFrame, wanted: Lookup) -> DataFrame:
         rows = _bounded(rows, operator.ge, first)
     if not wanted.is_empty and last < _LATEST_SLICE:
         rows = _bounded(rows, operator.le, last + 1)
-    return wanted.prefilter(rows.withColumn("slice", _join_slice("t")))
+    return wanted.prefilter(with_join_slice(rows)).drop("slice")
 
 
 def _bounded(rows: DataFrame, compare: Callable[[Column, Column], Column], slice_no: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tideway.operators import conversions, currents, predictions, series, stations, tides
 from tideway.operators.requests import rejected_requests
 from tideway.operators.series import OBSERVED_LEVELS, SLOT, counted_readings, counted_rows, counted_values
-from tideway.operators.serving import LevelRequests, MeasurementRequests
+from tideway.operators.serving import HighLowRequests, LevelRequests, MeasurementRequests, StoredRequests
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
 
@@ -31,6 +31,15 @@ def serve_from_archive(spark: SparkSession, data_dir: str, output: str | None =
     return _serve(LevelRequests(inputs.valid_requests, inputs.documents, inputs.table("zone_names")), inputs, output)
 
 
+def serve_high_low(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer requests for high and low waters from stored levels, each in its own datum, units and time zone.
+
+    Writes ``answers``, ``unanswered_requests`` and ``rejected_requests``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return _serve(HighLowRequests(inputs.valid_requests, inputs.documents, inputs.table("zone_names")), inputs, output)
+
+
 def serve_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer weather and current requests from stored readings, each in its own units, interval and time zone.
 
@@ -41,7 +50,7 @@ def serve_measurements(spark: SparkSession, data_dir: str, output: str | None =
     return _serve(MeasurementRequests(inputs.valid_requests, inputs.documents, zones, factors), inputs, output)
 
 
-def _serve(requests: LevelRequests | MeasurementRequests, inputs: Inputs, output: str | None) -> DataFrame:
+def _serve(requests: StoredRequests, inputs: Inputs, output: str | None) -> DataFrame:
     out = Output(inputs.spark, output)
     answers = out.write("answers", requests.answers(inputs.readings))
     rejected = rejected_requests(inputs.checked_requests)

@@ -1,17 +1,37 @@
-"""Answers as JSON files, one answer per line, for exchange with tools that do not read Parquet."""
+"""Answers as plain files, for exchange with tools that do not read Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tideway.functions.times import from_epoch_minutes
+
 # The body stays text, so that a broken one survives and no product's fields need declaring.
 _SCHEMA = "request_id bigint, block_no int, attempt int, product string, status int, reason string, body string"
 
 
 def save_answers(answers: DataFrame, folder: str) -> None:
-    """Write answers into a new folder."""
+    """Write series answers into a new folder, as JSON with one answer per line."""
     answers.select(*StructType.fromDDL(_SCHEMA).names).write.json(folder)
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of saved answers. A damaged line is an error, unlike a damaged body within one."""
     return spark.read.json(folder, _SCHEMA, mode="FAILFAST")
+
+
+def read_bodies(spark: SparkSession, folder: str, key: str = "station_id") -> DataFrame:
+    """Read raw metadata, inventory or catalog bodies, one per file, as a log of successful calls.
+
+    A file's name without its extension is its ``key``, and of equal names in different subfolders
+    the one modified last is the newest answer.
+    """
+    modified = F.col("_metadata.file_modification_time")
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "").alias(key),
+        F.unix_micros(modified).alias("response_id"),
+        from_epoch_minutes(F.floor(F.unix_seconds(modified) / 60)).alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.lit("OK").alias("reason"),
+        F.col("value").alias("body"),
+    )
