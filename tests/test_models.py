@@ -235,7 +235,10 @@ def test_regimes_have_converged_and_beat_a_split_by_m2(spark, data_dir, output):
     assert spark.read.parquet(output.path("regime_centres")).count() == 4
 
 
-@pytest.mark.parametrize(("amplitudes", "n_clusters"), [([0.1] * 20 + [1, 2, 3], 4), ([0.1] * 6 + [1], 2), ([1], 1)])
+@pytest.mark.parametrize(
+    ("amplitudes", "n_clusters"),
+    [([0.1] * 20 + [1, 2, 3], 4), ([0] * 20 + [1e-5, 2e-5, 3e-5], 4), ([0.1] * 6 + [1], 2), ([1], 1)],
+)
 def test_every_regime_is_used_if_there_are_enough_distinct_gauges(spark, amplitudes, n_clusters):
     rows = [{"station_id": str(n), "m2": m2, "s2": 0.3, "k1": 0.0, "o1": 0.0} for n, m2 in enumerate(amplitudes)]
     gauges = frame(spark, "station_id string, m2 double, s2 double, k1 double, o1 double", rows)

@@ -51,6 +51,15 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(spark, plan_of):
         assert rows_of(lookup.join(facts, how, spread_by="id")) == rows_of(facts.join(lookup.table, "key", how))
 
 
+@pytest.mark.usefixtures("salted_joins", "many_partitions")
+def test_copies_of_one_row_are_spread_too(spark):
+    copies = spark.range(0, 32_000, numPartitions=32).select(F.lit(0).alias("id"), F.lit(0).cast("long").alias("key"))
+    joined = even_keys(spark).join(copies, spread_by="id", has_copies=True)
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 32_000
+    assert max(per_task) <= 16_000
+
+
 @pytest.mark.parametrize("slice_length", [1, 7, 1000])
 def test_runs_do_not_depend_on_the_slices(spark, slice_length):
     rng, rows, expected = random.Random(7), [], []

@@ -36,10 +36,9 @@ def cluster_regimes(amplitudes: DataFrame, k: int = 4) -> DataFrame:
     assigned = _equal_groups(points, k)
     centres: Centres = []
     while means := _means(assigned):
-        means = _refill(points, means, k)
         if len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE_M:
             break
-        centres = means
+        centres = _refill(points, means, k)
         assigned = _assign(points, centres)
     return assigned.select(*amplitudes.columns, "cluster_no")
 

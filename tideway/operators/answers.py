@@ -26,7 +26,8 @@ def by_record_key(predictions: Column, data: Column) -> Column:
 
 def with_product(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the ``product`` of each logged answer's request, null if the request is unknown."""
-    return Lookup(requests.select("request_id", "product"), "request_id").join(log, "left", spread_by=ATTEMPT)
+    products = Lookup(requests.select("request_id", "product"), "request_id")
+    return products.join(log, "left", spread_by=ATTEMPT, has_copies=True)
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def height_of(datum: Column | str) -> Column:
 
 
 def _observed(readings: DataFrame, gauges: Lookup, how: str) -> DataFrame:
-    return gauges.join(deliveries(readings, *OBSERVED_LEVELS).where(F.isnotnull("v")), how, spread_by="reading_id")
+    observed = deliveries(readings, *OBSERVED_LEVELS).where(F.isnotnull("v"))
+    return gauges.join(observed, how, spread_by="reading_id", has_copies=True)
 
 
 def level_deliveries(readings: DataFrame, gauges: Lookup) -> DataFrame:

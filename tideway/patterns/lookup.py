@@ -1,5 +1,7 @@
 """Joining a huge, skewed table to a smaller one whose size is not known in advance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
@@ -38,18 +40,25 @@ class Lookup:
         self.is_empty = size is None
         self.is_small = (size or 0) <= _broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: str | list[str]) -> DataFrame:
-        """Join ``rows`` (the left side) to the table.
+    def join(
+        self, rows: DataFrame, how: str = "inner", *, spread_by: str | Sequence[str] | None, has_copies: bool = False
+    ) -> DataFrame:
+        """Join ``rows`` (the left side) to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
-        ``spread_by`` names columns of ``rows`` that vary within a key; they provide the salt.
-        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+        ``spread_by`` names columns of ``rows`` that vary within a key and so provide the salt, or is
+        None if no key repeats. If ``rows`` ``has_copies``, which no column tells apart, they are
+        also spread by the partition that they come from, which is the same when a task is rerun.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
-        spread_by = [spread_by] if isinstance(spread_by, str) else spread_by
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        if spread_by is None:
+            return rows.join(self.table.hint("merge"), self.on, how)
+        varying = [spread_by] if isinstance(spread_by, str) else [*spread_by]
+        if has_copies:
+            varying.append(F.spark_partition_id())
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*varying), F.lit(SALTS)).cast("int"))
+        replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(replicas.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop rows without a partner ahead of costly work, as far as that needs no shuffle of its own.

@@ -4,15 +4,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, MapType, StructField, StructType
 
 from tideway.functions import ColumnOrName
-from tideway.functions.times import day_of, timestamp
+from tideway.functions.times import MINUTES_PER_DAY, day_of, from_epoch_minutes
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
 from tideway.sources.output import exists
 
 REVISION = "revision"
+TIME = "t"
 
 
 class KeyedTable:
@@ -23,7 +24,8 @@ class KeyedTable:
     and not the table's, a repeated load adds nothing, and a load that dies halfway leaves a valid
     table that its rerun completes. There may be one writer at a time.
 
-    ``partition_by`` names key columns with few values, such as product and year.
+    ``partition_by`` names key columns with few values, such as product and year. They must not be
+    null, nor may the time ``t`` if it is a key.
     """
 
     def __init__(
@@ -40,7 +42,6 @@ class KeyedTable:
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
         self.partition_by = list(partition_by)
-        self._time_keys = [key for key in keys if isinstance(self.schema[key].dataType, TimestampNTZType)]
 
     def read(self) -> DataFrame:
         """The current rows. While few were ever replaced, this needs no shuffle."""
@@ -48,7 +49,7 @@ class KeyedTable:
         revision = F.col(REVISION)
         replaced = Lookup(rows.where(revision > 0).select("_key", (revision - 1).alias(REVISION)), "_key", REVISION)
         if not replaced.is_empty:
-            rows = replaced.join(rows, "anti", spread_by="_key")
+            rows = replaced.join(rows, "anti", spread_by=None)
         return rows.select(*self.schema.names)
 
     def insert(self, rows: DataFrame, *order: ColumnOrName) -> None:
@@ -93,31 +94,24 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _revisions_near(self, rows: DataFrame) -> DataFrame:
-        """The stored revisions that share a key with ``rows``, or all of it but the time of day."""
+        """The stored revisions that share a key with ``rows``, or all of it but the time of day.
+
+        Partitions and row groups outside the range of ``rows`` are not even read.
+        """
         stored = self._revisions()
         if not exists(self.spark, self.path):
             return stored
-        scope = F.struct(*(day_of(key).alias(key) if key in self._time_keys else key for key in self.keys))
-        touched = Lookup(rows.select(scope.alias("_scope")).distinct(), "_scope")
-        if touched.is_empty:
-            return stored.limit(0)
-        stored = self._skip_files(stored, touched.table.select("_scope.*"))
-        return touched.prefilter(stored.withColumn("_scope", scope)).drop("_scope")
-
-    def _skip_files(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
-        """Add the filters with which Parquet skips untouched partitions and row groups."""
-        partitions = [F.collect_set(key).alias(key) for key in self.partition_by]
-        days = [F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in self._time_keys]
-        if not partitions and not days:
-            return stored
-        bounds = touched.agg(*partitions, *days).first()
-        for key in self.partition_by:
-            stored = stored.where(F.col(key).isin(bounds[key]) | F.col(key).isNull())
-        for key in self._time_keys:
-            first, last = bounds[key]
-            inside = F.col(key).between(timestamp(first), timestamp(f"{last} 23:59:59.999999"))
-            stored = stored.where(inside | F.col(key).isNull()) if first else stored
-        return stored
+        # Keys that may be null travel in a struct, where nulls are equal.
+        scope = {"_scope": F.struct(*(key for key in self.keys if key != TIME))}
+        if TIME in self.keys:
+            scope["_day"] = F.unix_date(day_of(TIME))
+        on = [*self.partition_by, *scope]
+        touched = Lookup(rows.withColumns(scope).select(*on).distinct(), *on)
+        if TIME in self.keys and not touched.is_empty:
+            first, last = touched.key_ranges["_day"]
+            midnights = (from_epoch_minutes(F.lit(day * MINUTES_PER_DAY)) for day in (first, last + 1))
+            stored = stored.where(F.col(TIME).between(*midnights))
+        return touched.prefilter(stored.withColumns(scope)).select(*stored.columns)
 
     def _append_changes(self, revisions: DataFrame, rows: DataFrame, combine: Column) -> None:
         combined = (
@@ -135,7 +129,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         if self.partition_by:
             # Adaptive execution splits a hot partition and merges small ones into few files.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.keys)
         # Each task publishes its own files. The default holds them back for the end of the job, and
         # if that never comes, publishes them with the rerun's, which would store those rows twice.
         writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)

@@ -38,7 +38,7 @@ class IngestedSeries:
 
     def load(self, responses: DataFrame) -> None:
         planned = F.col("block_no").between(0, F.col("n_blocks") - 1)
-        classified = classify_answers(self.plan.join(responses, "left", spread_by=ATTEMPT))
+        classified = classify_answers(self.plan.join(responses, "left", spread_by=ATTEMPT, has_copies=True))
         judged = classified.withColumn("outcome", F.when(planned, F.col("outcome")).otherwise("unplanned"))
         answers = checkpoint(decode_bodies(judged.withColumn("failed_body", F.when(~is_ok(), F.col("body")))))
         records = all_records(answers)
