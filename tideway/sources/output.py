@@ -20,6 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, on any file system that Spark can read."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one; it goes away when the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/tideway-{uuid.uuid4().hex}"
@@ -63,3 +76,12 @@ class Output:
         """:meth:`write` several independent tables at the same time."""
         written = concurrently(self.spark, (partial(self.write, name, table) for name, table in tables.items()))
         return dict(zip(tables, written))
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` now and keep them as Parquet in the shared folder until the application ends.
+
+    Like a checkpoint this survives the loss of executors. Unlike one, it is compressed, tells Spark
+    its real size, and lets each reader skip the columns and rows that it does not need.
+    """
+    return Output(rows.sparkSession).write("staged", rows, *partition_by)
