@@ -52,11 +52,11 @@ def test_no_close_fingerprints_are_missed(spark, distance, block_size):
     assert smallest_reachable(len(prints), links) == smallest_reachable(len(prints), close_pairs(prints, distance))
 
 
-def test_long_chains_and_large_stars_are_resolved_across_partitions(spark, many_partitions):
+def test_long_chains_and_large_stars_are_resolved_across_tasks(spark):
     order = random.Random(0).sample(range(1500), 1500)
     pairs = [*zip(order[:80], order[1:81]), *((order[100], other) for other in order[101:1400])]
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "high long, low long")
-    named = with_component_ids(spark.range(1500).selectExpr("id AS node", "id AS first_id"), links)
+    named = with_component_ids(spark.range(1500).selectExpr("id AS node", "id AS first_id"), links, links_per_task=200)
     assert tuples(named, "node", "component_id") == list(enumerate(smallest_reachable(1500, pairs)))
 
 

@@ -12,7 +12,7 @@ from tideway.sources.output import stage
 
 LINKS = "high long, low long"
 
-_LINKS_IN_MEMORY = 1 << 20
+LINKS_PER_TASK = 1 << 20
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -28,27 +28,30 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"high": nodes[linked], "low": nodes[root[linked]]})
 
 
-def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_component_ids(nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Add ``component_id``, the smallest ``first_id`` among the ``nodes`` that ``links`` connect with each.
 
     The added ``root`` is their smallest ``node``, which tells components apart even if ids repeat.
     ``nodes`` has a unique ``node`` and should be staged. In ``links``, ``high`` exceeds ``low``.
     """
-    stars = _stars(links).toDF("node", "root")
+    stars = _stars(links, links_per_task).toDF("node", "root")
     rooted = stage(nodes.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node")))
     names = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_rows")))
     return salted_join(rooted, names.drop("n_rows"), ["root"], spread_by=["node"], sizes=names)
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame, links_per_task: int) -> DataFrame:
     """Link every node straight to the smallest node of its component.
 
-    Each task first contracts the links that it holds. The large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), do the rest in a number
-    of passes that is polylogarithmic in the size of the largest component.
+    Each pass deals the links out to tasks of about ``links_per_task`` and contracts them there: the
+    more a task holds, the more of them meet. The large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), then join what lay in different tasks.
+    The number of passes is polylogarithmic in the size of the largest component.
     """
     while True:
-        links = stage(links.distinct().mapInArrow(_contract, LINKS))
+        links = stage(links)
+        dealt = links.repartition(links.count() // links_per_task + 1)
+        links = stage(dealt.mapInArrow(_contract, LINKS).distinct())
         ends = links.toDF("node", "lower").union(links.select("low", F.lit(None).cast("long")))
         nodes = stage(ends.groupBy("node").agg(F.min("lower").alias("lowest"), F.count("*").alias("n_rows")))
         if nodes.where("lowest IS NOT NULL AND n_rows > 1").isEmpty():
@@ -66,15 +69,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def spanning(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return spanning_links(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
-
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.num_rows
-        if size >= _LINKS_IN_MEMORY:
-            yield spanning(held)
-            held, size = [], 0
-    if held:
-        yield spanning(held)
+    if held := list(batches):
+        yield spanning_links(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
