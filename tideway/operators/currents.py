@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tideway.functions.measures import east_north, first_match
 from tideway.functions.text import non_empty
 from tideway.functions.times import add_minutes, parse_second
-from tideway.operators.series import SERIES, counted_values
+from tideway.operators.series import SERIES, counted_values, deliveries
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import find_runs
 from tideway.patterns.slices import with_slice
@@ -45,7 +45,8 @@ def subordinate_current_tables(readings: DataFrame, predicted_stations: DataFram
     offsets = ["reference_bin", "flood_minutes", "ebb_minutes", "slack_minutes", "flood_ratio", "ebb_ratio"]
     by_reference = predicted_stations.select("reference_id", "station_id", *offsets)
     stations = Lookup(by_reference.toDF("station_id", "subordinate_id", *offsets), "station_id")
-    events = max_slack(counted_values(stations.prefilter(readings), "currents_predictions"))
+    predicted = stations.restrict(deliveries(readings, "currents_predictions"), spread_by="reading_id")
+    events = max_slack(counted_values(predicted))
 
     def by_event(flood: Column, ebb: Column, slack: Column) -> Column:
         return F.when(F.col("event") == "flood", flood).when(F.col("event") == "ebb", ebb).otherwise(slack)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from tideway.patterns.skew import salted_join
 from tideway.patterns.staging import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.tideway.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-SALTS = 16
-
 
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -25,9 +24,8 @@ class Lookup:
 
     Tables of stations or requests grow with the data, and Spark's estimate of one that was parsed
     out of JSON or exploded says little. So the table is checkpointed and its real size decides:
-    up to ``spark.tideway.broadcastBytes`` it is broadcast, and beyond that (or in a session that
-    has broadcasts switched off) the join is salted, so a hot key never lands in a single task.
-    Adaptive execution can split a salted partition further, as both sides are freshly shuffled.
+    up to ``spark.tideway.broadcastBytes`` it is broadcast. Beyond that (or in a session that has
+    broadcasts switched off) both sides are shuffled, and the hot keys, and only they, are salted.
     """
 
     def __init__(self, table: DataFrame, *on: str):
@@ -41,30 +39,39 @@ class Lookup:
         self.is_small = (size or 0) <= _broadcast_limit(table.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "inner", *, spread_by: str | Sequence[str] | None, has_copies: bool = False
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        *,
+        spread_by: str | Sequence[str] | None,
+        skewed_like: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` (the left side) to the table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
         ``spread_by`` names columns of ``rows`` that vary within a key and so provide the salt, or is
-        None if no key repeats. If ``rows`` ``has_copies``, which no column tells apart, they are
-        also spread by the partition that they come from, which is the same when a task is rerun.
+        None if no key can be hot. Finding the hot keys takes a pass over the key columns of ``rows``,
+        or of ``skewed_like``, a table that is cheaper to read.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self.on, how)
-        varying = [spread_by] if isinstance(spread_by, str) else [*spread_by]
-        if has_copies:
-            varying.append(F.spark_partition_id())
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*varying), F.lit(SALTS)).cast("int"))
-        replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(replicas.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        sizes = (rows if skewed_like is None else skewed_like).groupBy(*self.on).agg(F.count("*").alias("n_rows"))
+        varying = [spread_by] if isinstance(spread_by, str) else spread_by
+        return salted_join(rows, self.table, self.on, how, spread_by=varying, sizes=sizes, never_broadcast=True)
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop rows without a partner ahead of costly work, as far as that needs no shuffle of its own.
 
         The range of each key becomes a plain filter, with which a scan skips files and row groups.
         """
+        return self.restrict(rows, spread_by=None) if self.is_small else self._in_range(rows)
+
+    def restrict(self, rows: DataFrame, *, spread_by: str | Sequence[str] | None) -> DataFrame:
+        """Drop all rows without a partner, by a shuffle if need be, for work that must not grow with the others."""
+        return self.join(self._in_range(rows), "semi", spread_by=spread_by)
+
+    def _in_range(self, rows: DataFrame) -> DataFrame:
         for key, (lowest, highest) in self.key_ranges.items():
             rows = rows.where(F.col(key).between(lowest, highest))
-        return rows.join(F.broadcast(self.table), self.on, "semi") if self.is_small else rows
+        return rows

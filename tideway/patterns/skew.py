@@ -18,6 +18,7 @@ def salted_join(
     *,
     spread_by: Sequence[str | Column],
     sizes: DataFrame | None = None,
+    never_broadcast: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -25,24 +26,26 @@ def salted_join(
     many of ``rows`` have it. It only steers the work: wrong or missing sizes give the same result.
     A hot key gets salts in proportion to its size, and only its rows of ``table`` are copied. Rows
     take their salt from ``spread_by`` and from their partition, which parts identical copies and is
-    the same when a task is rerun.
+    the same when a task is rerun. ``never_broadcast`` is for a table whose size Spark may underrate.
     """
     on = list(on)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
     hot = F.broadcast(
         (table if sizes is None else sizes)
         .where(F.col("n_rows") > ROWS_PER_SALT)
         .orderBy(F.desc("n_rows"), *on)
         .limit(MAX_HOT_KEYS)
-        .groupBy(F.xxhash64(*on).alias("_hot"))
-        .agg(F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(partitions)).alias("_salts"))
+        .agg(F.collect_list(F.struct(key.alias("_hot"), "n_rows")).alias("keys"), F.sum("n_rows").alias("total"))
+        .select(F.inline("keys"), F.greatest(F.col("total") / partitions, F.lit(ROWS_PER_SALT)).alias("share"))
+        .groupBy("_hot")
+        .agg(F.ceil(F.max(F.col("n_rows") / F.col("share"))).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
-    key = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge") if never_broadcast else copied, [*on, "_salt"], how).drop("_salt")
