@@ -23,6 +23,9 @@ STATION = "1000001"
 START = datetime(2024, 3, 10)
 assert (START - datetime(1970, 1, 1)) % timedelta(minutes=SLICE_MINUTES) == timedelta(0)
 
+# Deliberately broken endings for a JSON body, each of which could continue or close something around it.
+TAILS = ("}", "]", ',"x":1', "}]]<html>", '},{"a":1', ', "error": {"message":"no"}', ',"x"', ',"x"]<html>')
+
 _ids = count(1)
 
 

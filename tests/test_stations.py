@@ -3,10 +3,21 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.builders import STATION, data_folder, documents, envelope, frame, inventory, listing, metadata, rows_of
+from tests.builders import (
+    STATION,
+    TAILS,
+    data_folder,
+    documents,
+    envelope,
+    frame,
+    inventory,
+    listing,
+    metadata,
+    rows_of,
+)
 from tideway.operators import inventory as inventories
 from tideway.operators import sections, stations
-from tideway.operators.catalog import catalog_changes
+from tideway.operators.catalog import catalog_changes, current_listings, station_catalog
 from tideway.operators.documents import latest_documents
 from tideway.plans.stations import station_profile
 from tideway.sources.answer_files import read_bodies
@@ -88,6 +99,32 @@ def test_coverage_goes_by_position_and_holes_by_time(spark):
     assert rows_of(inventories.inventory_holes(segments), "hole_end", "hole_minutes") == [(datetime(2010, 1, 1), 1)]
 
 
+def test_text_after_the_json_spoils_a_description_or_a_listing(spark):
+    def with_tails(make) -> list[dict]:
+        return [make("Good"), *((answer := make("Broken")) | {"body": answer["body"] + tail} for tail in TAILS)]
+
+    assert rows_of(documents(spark, *with_tails(lambda name: metadata(name=name))), "name") == [("Good",)]
+    listings = frame(spark, "catalog_responses", with_tails(lambda name: listing({"name": name})))
+    assert rows_of(station_catalog(current_listings(listings)), "name") == [("Good",)]
+
+
+def test_an_inventory_is_one_whole_xml_document(spark):
+    good = inventory('name="a"')["body"]
+    # Made-up bodies, some deliberately broken.
+    outcomes = {
+        f'<?xml version="1.0"?>\n<!-- a -->{good}\n<?done now?><!-- b - c --> ': "ok",
+        good.replace("<metadata/>", "<!--</soapenv:Envelope>--><m><![CDATA[</soapenv:Envelope>]]></m>"): "ok",
+        inventory(*['name="a"'] * 20_000)["body"]: "ok",
+        good + good: "malformed",
+        f"{good}text<!-- a -->": "malformed",
+        f"{good}<!-- a --><more/><!-- b -->": "malformed",
+        f'{good}<?xml version="1.0"?>': "malformed",
+    }
+    answers = [inventory(station_id=f"{number:07d}") | {"body": body} for number, body in enumerate(outcomes)]
+    latest = inventories.latest_inventories(frame(spark, "inventory_responses", answers))
+    assert [outcome for _, outcome in rows_of(latest, "station_id", "outcome")] == list(outcomes.values())
+
+
 def test_an_inventory_failure_never_removes_a_station(spark, tmp_path, output):
     fault = envelope("<soapenv:Fault><faultstring>unknown</faultstring></soapenv:Fault>")
     answers = [

@@ -4,6 +4,8 @@
 Both matter here, so a body is parsed once into a variant and values are drawn from that by path.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from tideway.patterns.staging import evaluate_once
 
 PAYLOAD = "payload"
 
-# The parser stops after the first value, so the body is nested to make trailing text an error.
-_OPEN, _CLOSE, _ROOT = '[[{"body":', "}]]", "$[0][0].body"
+# The parser stops after the first value and would overlook trailing text. So the body is put into an array,
+# before a word that no body can know. Only if the body is exactly one value does that word come second.
+_SENTINEL, _ROOT = uuid.uuid4().hex, "$[0]"
 
 # Everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
@@ -21,8 +24,10 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 def with_payload(responses: DataFrame) -> DataFrame:
     """Add ``payload``: the parsed ``body``, null unless ``status`` is 200 and all of it is JSON."""
-    nested = F.concat(F.lit(_OPEN), F.col("body"), F.lit(_CLOSE))
-    return evaluate_once(responses, **{PAYLOAD: F.when(F.col("status") == 200, F.try_parse_json(nested))})
+    nested = F.concat(F.lit("["), F.col("body"), F.lit(f',"{_SENTINEL}"]'))
+    parsed = evaluate_once(responses, _parsed=F.when(F.col("status") == 200, F.try_parse_json(nested)))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == _SENTINEL
+    return evaluate_once(parsed, **{PAYLOAD: F.when(is_whole, F.col("_parsed"))}).drop("_parsed")
 
 
 def value_sql(path: str, data_type: str) -> str:

@@ -15,8 +15,13 @@ _ENVELOPE = """
     _corrupt_record string"""
 _XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 
-# The parser stops at the end of the root element and would overlook anything after it.
-_ENDS_WITH_ENVELOPE = r"(?s)Envelope\s*>\s*(?:<!--.*?-->\s*)*\z"
+# The parser stops at the end of the root element and would overlook anything after it. This pattern finds the
+# root's first end tag outside comments and CDATA, and lets only space, comments and instructions follow.
+_ASIDE = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?])[^\s?].*?\?>)"
+_ONE_ENVELOPE = (
+    rf"(?s)\A﻿?(?:<\?xml\s.*?\?>)?+(?:{_ASIDE}|<!DOCTYPE[^>]*+>)*+<((?:[^\s:>]++:)?Envelope)[\s>]"
+    rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!/\1\s*>))*+</\1\s*>{_ASIDE}*+\z"
+)
 
 
 def is_eligible() -> Column:
@@ -36,7 +41,7 @@ def latest_inventories(responses: DataFrame) -> DataFrame:
     answers are parsed.
     """
     newest = first_row(inventory_eligible(responses), ["station_id"], [F.desc("response_id")])
-    readable = (F.col("status") == 200) & F.col("body").rlike(_ENDS_WITH_ENVELOPE)
+    readable = (F.col("status") == 200) & F.col("body").rlike(_ONE_ENVELOPE)
     parsed = evaluate_once(newest, envelope=F.when(readable, F.from_xml("body", _ENVELOPE, _XML_OPTIONS)))
     content = F.when(F.isnull("envelope._corrupt_record"), F.col("envelope.Body"))
     inventory, fault = content["DataInventory"], content["Fault"]
