@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import checked, frame, reading, request, rows_of
 from tideway.jobs import all_jobs
+from tideway.operators import answers
 from tideway.operators.series import select_series
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import find_runs, range_slices, with_preceding
 from tideway.patterns.staging import shared_folder
+from tideway.plans.inputs import Inputs
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.tables import read_table
 from tideway.stores.readings import ReadingArchive
@@ -45,16 +47,29 @@ def test_a_small_lookup_is_broadcast(spark, plan_of):
 def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(spark, plan_of):
     lookup, facts = even_keys(spark), hot_facts(spark)
     joined = lookup.join(facts, spread_by="id")
-    assert "Broadcast" not in plan_of(joined)
+    assert "SortMergeJoin Inner" in plan_of(joined)
+    assert set(re.findall(r"BroadcastExchange\nInput \[2\]: \[(\w+)#\w+, (\w+)#", plan_of(joined))) == {("_hot", "_salts")}
     assert re.search(r"hashpartitioning\(key#\d+L, _salt", plan_of(joined))
     for how in ("inner", "left", "semi", "anti"):
         assert rows_of(lookup.join(facts, how, spread_by="id")) == rows_of(facts.join(lookup.table, "key", how))
 
 
+@pytest.mark.usefixtures("salted_joins")
+def test_a_large_lookup_still_restricts_rows_to_its_keys(spark):
+    assert even_keys(spark).restrict(hot_facts(spark), spread_by="id").count() == 20_000
+
+
+@pytest.mark.parametrize("report", [answers.missing_blocks, answers.refetch_plan])
+def test_reports_shuffle_no_bodies(spark, small_data_dir, plan_of, report):
+    shuffled = re.findall(r"Exchange\nInput.*", plan_of(report(Inputs(spark, small_data_dir).outcomes)))
+    assert shuffled and "body" not in str(shuffled)
+    assert "body" not in str(re.findall("partial_min_by.*", plan_of(Inputs(spark, small_data_dir).outcomes)))
+
+
 @pytest.mark.usefixtures("salted_joins", "many_partitions")
 def test_copies_of_one_row_are_spread_too(spark):
     copies = spark.range(0, 32_000, numPartitions=32).select(F.lit(0).alias("id"), F.lit(0).cast("long").alias("key"))
-    joined = even_keys(spark).join(copies, spread_by="id", has_copies=True)
+    joined = even_keys(spark).join(copies, spread_by="id")
     per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 32_000
     assert max(per_task) <= 16_000
@@ -107,7 +122,7 @@ def test_an_archive_is_read_by_partition_and_without_a_shuffle(spark, small_data
     archive.load(readings)
     plan = plan_of(archive.read().where("product = 'water_level' AND year = 2023"))
     assert re.search(r"PartitionFilters: \[.*product.*year", plan)
-    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_a_few_requests_read_only_their_part_of_an_archive(spark, output, plan_of):
@@ -134,7 +149,8 @@ def test_files_left_by_a_killed_load_are_not_stored_twice(spark, tmp_path):
     schema = "key string, value int"
     rows = frame(spark, schema, [{"key": "a", "value": 1}])
     leftover = tmp_path / "table/_temporary/0/task_202401010000_0001_m_000000"
-    rows.withColumn("revision", F.lit(0)).write.parquet(str(leftover))
+    written = rows.selectExpr("*", "0 AS revision", "pmod(hash(key), 16) AS bucket", "'1_0' AS load")
+    written.write.partitionBy("bucket", "load").parquet(str(leftover))
     table = KeyedTable(spark, str(tmp_path / "table"), schema, ["key"])
     table.insert(rows)
     assert rows_of(table.read()) == [("a", 1)]

@@ -1,31 +1,38 @@
 """Upserts on plain Parquet that are safe to repeat and safe to interrupt."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import date
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StructField, StructType
 
 from tideway.functions import ColumnOrName
-from tideway.functions.times import MINUTES_PER_DAY, day_of, from_epoch_minutes
+from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
+from tideway.sources.loads import Load, Loads
 from tideway.sources.output import exists
 
 REVISION = "revision"
-TIME = "t"
+
+BUCKETS = 16
+LOADS_PER_MERGE = 8
 
 
 class KeyedTable:
     """A Parquet table with one current row per key, nulls being equal.
 
     A load appends only what changes the table: a new key gets ``revision`` 0, and a changed row
-    the next revision of its key. No file is rewritten, so the cost of a load follows its own size
-    and not the table's, a repeated load adds nothing, and a load that dies halfway leaves a valid
-    table that its rerun completes. There may be one writer at a time.
-
-    ``partition_by`` names key columns with few values, such as product and year. They must not be
-    null, nor may the time ``t`` if it is a key.
+    the next revision of its key. A repeated load adds nothing, and one that dies halfway does not
+    show. There may be one writer at a time.
+
+    The table is divided by the key columns in ``partition_by``, which must have few values, and
+    then by the year of the key column ``time``, or without one into buckets of the first key. A load
+    reads only the partitions that it touches, and in those only the days and the range of first
+    keys that it touches. Whenever a partition has gathered ``LOADS_PER_MERGE`` loads of one level,
+    they are merged, which drops replaced rows. So a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -35,21 +42,33 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        time: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
-        self.partition_by = list(partition_by)
-
-    def read(self) -> DataFrame:
-        """The current rows. While few were ever replaced, this needs no shuffle."""
-        rows = self._revisions().withColumn("_key", F.struct(*self.keys))
-        revision = F.col(REVISION)
-        replaced = Lookup(rows.where(revision > 0).select("_key", (revision - 1).alias(REVISION)), "_key", REVISION)
-        if not replaced.is_empty:
-            rows = replaced.join(rows, "anti", spread_by=None)
+        self.time = time
+        bucket = F.pmod(F.hash(F.col(keys[0]).cast(self.schema[keys[0]].dataType)), F.lit(BUCKETS))
+        self._division = {"year": F.year(time)} if time else {"bucket": bucket}
+        self.loads = Loads(spark, path, [*partition_by, *self._division])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. While few were replaced since the last merge, this needs no shuffle.
+
+        ``near`` limits them to those that agree with one of its rows in all the key columns that it
+        has, times counting by their day. These must include the first key and what divides the table.
+        """
+        if near is not None:
+            return self._newest(self._revisions_near(near)[0]).select(*self.schema.names)
+        partitions = self.loads.current()
+        rows = self._revisions(chain(*partitions))
+        if later := [load for loads in partitions for load in loads[1:]]:
+            key, revision = F.struct(*self.keys).alias("_key"), F.col(REVISION)
+            revised = self._revisions(later).where(revision > 0).groupBy(key).agg(F.max(revision).alias("_newest"))
+            marked = Lookup(revised, "_key").join(rows.select("*", key), "left", spread_by=None)
+            rows = marked.where(revision >= F.coalesce("_newest", F.lit(0)))
         return rows.select(*self.schema.names)
 
     def insert(self, rows: DataFrame, *order: ColumnOrName) -> None:
@@ -66,52 +85,75 @@ class KeyedTable:
         ``combine`` aggregates a key's new and stored rows into a struct of the value columns.
         Like a minimum, it must not mind seeing a row twice or seeing its own earlier results.
         """
-        self._append_changes(self._revisions_near(rows), rows, combine)
+        revisions, partitions = self._revisions_near(rows)
+        self._append_changes(revisions, rows, combine)
+        self._merge_full_levels(partitions)
 
     def recompute(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace rows by ``update(stored)``, for changes that are not a single aggregate.
 
-        ``stored`` holds the current rows of at least the keys in ``touched``, and ``update`` may
+        ``stored`` holds the current rows near ``touched``, as in :meth:`read`, and ``update`` may
         return rows for the keys of either.
         """
-        revisions = self._revisions_near(touched)
-        stored = first_row(revisions, self.keys, [F.desc(REVISION)]).drop(REVISION)
+        revisions, partitions = self._revisions_near(touched)
+        stored = self._newest(revisions).select(*self.schema.names)
         newest = F.struct(F.col(REVISION).isNull(), REVISION)
         self._append_changes(revisions, update(stored), F.max_by(F.struct(*self.values), newest))
+        self._merge_full_levels(partitions)
 
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows``, which has one row per key, the current rows of their keys."""
         self.recompute(rows, lambda _: rows)
 
+    def compact(self) -> None:
+        """Merge all loads of every partition now, after which :meth:`read` is a plain scan."""
+        if loads := [load for loads in self.loads.current() if len(loads) > 1 for load in loads]:
+            self._merge_loads(loads, max(load.level for load in loads) + 1)
+
     def compact_into(self, path: str) -> None:
         """Copy only the current rows to a new folder, which plain readers can use or later loads continue."""
-        self._write(self.read().withColumn(REVISION, F.lit(0)), path, "errorifexists")
-
-    def _revisions(self) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(REVISION, IntegerType())])
-        if not exists(self.spark, self.path):
+        if exists(self.spark, path):
+            raise FileExistsError(f"{path} already exists; choose a new folder.")
+        copy = self._arranged(self.read().withColumn(REVISION, F.lit(0)))
+        Loads(self.spark, path, self.loads.partition_by).publish(*copy)
+
+    def _revisions(self, loads: Iterable[Load]) -> DataFrame:
+        added = [StructField(name, IntegerType()) for name in (REVISION, *self._division) if name not in self.keys]
+        schema = StructType([*self.schema.fields, *added])
+        if not (folders := [load.folder for load in loads]):
             return self.spark.range(0).select().limit(0).to(schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("load")
 
-    def _revisions_near(self, rows: DataFrame) -> DataFrame:
-        """The stored revisions that share a key with ``rows``, or all of it but the time of day.
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        return first_row(revisions, self.keys, [F.desc(REVISION)])
 
-        Partitions and row groups outside the range of ``rows`` are not even read.
-        """
-        stored = self._revisions()
+    def _revisions_near(self, rows: DataFrame) -> tuple[DataFrame, list[tuple]]:
+        """The stored revisions near ``rows``, and the values of the partitions in which they can lie."""
         if not exists(self.spark, self.path):
-            return stored
-        # Keys that may be null travel in a struct, where nulls are equal.
-        scope = {"_scope": F.struct(*(key for key in self.keys if key != TIME))}
-        if TIME in self.keys:
-            scope["_day"] = F.unix_date(day_of(TIME))
-        on = [*self.partition_by, *scope]
-        touched = Lookup(rows.withColumns(scope).select(*on).distinct(), *on)
-        if TIME in self.keys and not touched.is_empty:
-            first, last = touched.key_ranges["_day"]
-            midnights = (from_epoch_minutes(F.lit(day * MINUTES_PER_DAY)) for day in (first, last + 1))
-            stored = stored.where(F.col(TIME).between(*midnights))
-        return touched.prefilter(stored.withColumns(scope)).select(*stored.columns)
+            return self._revisions([]), []
+        # Keys may be null, so they are matched in a struct, where nulls are equal.
+        scope = {"_scope": F.struct(*(key for key in self.keys if key != self.time and key in rows.columns))}
+        scope["_day"] = day_of(self.time) if self.time else F.lit(True)
+        partition_by, leading = self.loads.partition_by, F.col("_scope")[self.keys[0]]
+        touched = Lookup(rows.withColumns(scope | self._division).select(*partition_by, *scope).distinct(), *scope)
+        extremes = (F.min(leading), F.max(leading), F.min("_day"), F.max("_day"))
+        extents = touched.table.groupBy(F.struct(*partition_by)).agg(*extremes).collect()
+        partitions = [tuple(extent[0]) for extent in extents]
+
+        # These filters repeat what the join does in a form by which Parquet skips row groups.
+        stored, first_key = self._revisions(chain(*self.loads.current(partitions))), F.col(self.keys[0])
+        if bounds := [bound for extent in extents for bound in extent[1:3] if bound is not None]:
+            stored = stored.where(first_key.isNull() | first_key.between(min(bounds), max(bounds)))
+        if self.time and extents:
+            stored = stored.where(self._on_days([day for extent in extents for day in extent[3:]]))
+        return touched.join(stored.withColumns(scope), "semi", spread_by=None).select(*stored.columns), partitions
+
+    def _on_days(self, days: list[date]) -> Column:
+        """Whether the time lies between the first and the last of those ``days`` that are in its year."""
+        kind = self.schema[self.time].dataType.simpleString()
+        years = (list(of_year) for _, of_year in groupby(sorted(days), lambda day: day.year))
+        spans = ((f"'{year[0]}'::{kind}", f"'{year[-1]} 23:59:59.999999'::{kind}") for year in years)
+        return F.expr(" OR ".join(f"{self.time} >= {first} AND {self.time} <= {last}" for first, last in spans))
 
     def _append_changes(self, revisions: DataFrame, rows: DataFrame, combine: Column) -> None:
         combined = (
@@ -124,16 +166,29 @@ class KeyedTable:
             )
         )
         changes = combined.where((F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old")))
-        self._write(changes.select(*self.keys, "_new.*", REVISION), self.path, "append")
-
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        if self.partition_by:
-            # Adaptive execution splits a hot partition and merges small ones into few files.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.keys)
-        # Each task publishes its own files. The default holds them back for the end of the job, and
-        # if that never comes, publishes them with the rerun's, which would store those rows twice.
-        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.parquet(path, mode=mode, partitionBy=self.partition_by or None)
+        self.loads.publish(*self._arranged(changes.select(*self.keys, "_new.*", REVISION)))
+
+    def _merge_full_levels(self, partitions: Collection[tuple]) -> None:
+        """Merge, lowest level first, wherever enough loads have gathered. A stop only puts that off."""
+        while True:
+            full = [
+                (older.level, loads)
+                for loads in self.loads.current(partitions)
+                for older, newer in zip(loads, loads[LOADS_PER_MERGE - 1 :])
+                if older.level == newer.level
+            ]
+            if not full:
+                return
+            lowest = min(level for level, _ in full)
+            merged = {load for level, loads in full if level == lowest for load in loads if load.level <= lowest}
+            self._merge_loads(merged, lowest + 1)
+
+    def _merge_loads(self, loads: Iterable[Load], level: int) -> None:
+        self.loads.publish(*self._arranged(self._newest(self._revisions(loads))), level)
+
+    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, list[ColumnOrName]]:
+        """The rows with their partition columns, and their order in a file, which lets both times and keys prune."""
+        return rows.withColumns(self._division), [F.month(self.time), *self.keys] if self.time else self.keys
 
     def _comparable(self, struct: str) -> Column:
         """The values in a form that can be tested for equality, which maps cannot."""

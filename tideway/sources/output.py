@@ -1,16 +1,19 @@
 """The folder in which a job keeps the tables that it writes."""
 
+import math
 import uuid
+from collections.abc import Iterator
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideway.patterns.staging import concurrently, shared_folder
+from tideway.patterns.staging import checkpoint, concurrently, shared_folder
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on any file system that Spark can read."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    # As one text, the paths cross from the JVM in a single call.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
+    return joined.split("\0") if joined else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -85,3 +97,17 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     its real size, and lets each reader skip the columns and rows that it does not need.
     """
     return Output(rows.sparkSession).write("staged", rows, *partition_by)
+
+
+def in_waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Deal ``rows`` out once into equal parts of about ``size`` at most. No rows make one empty part."""
+    rows = checkpoint(rows)
+    waves = math.ceil(rows.count() / size)
+    if waves <= 1:
+        yield rows
+        return
+    # Each partition deals its rows in turn, starting from a wave of its own.
+    wave = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(waves))
+    dealt = stage(checkpoint(rows.withColumn("_wave", wave)).repartition("_wave"), "_wave")
+    for number in range(waves):
+        yield dealt.where(F.col("_wave") == number).drop("_wave")

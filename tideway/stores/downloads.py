@@ -7,12 +7,11 @@ from tideway.operators.answers import classify_answers
 from tideway.operators.records import ARRIVAL, all_records, number_field, text_field
 from tideway.operators.requests import effective_arguments, split_ranges
 from tideway.operators.responses import is_ok
-from tideway.operators.series import SLOT
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
-from tideway.sources.output import Output
+from tideway.sources.output import Output, in_waves
 from tideway.sources.transport import BLOCK, Transport
-from tideway.stores.readings import ARCHIVE_PARTITIONS, SLOT_SCHEMA, with_year
+from tideway.stores.readings import SLOT_SCHEMA, archive_table, with_year
 
 
 class ResumableDownload:
@@ -34,17 +33,17 @@ class ResumableDownload:
             output.path("series"),
             "request_id bigint, t timestamp_ntz, block_no int, pos int, fields map<string,string>",
             ["request_id", "t"],
+            time="t",
         )
 
-    def load(self, valid: DataFrame, transport: Transport, commits: int = 1) -> DataFrame:
+    def load(self, valid: DataFrame, transport: Transport) -> DataFrame:
         """Fetch the failed and unstarted blocks, and return all blocks with a flag for the ``reused`` ones.
 
-        The work is stored in ``commits`` parts, one after another; a stop loses one part at most.
+        Each of the transport's waves of calls is stored before the next goes out, so a stop loses one at most.
         """
         plan = checkpoint(self._flag_finished(split_ranges(valid), "reused"))
-        pending = plan.where(~F.col("reused"))
-        for part in pending.randomSplit([1.0] * commits, seed=0) if commits > 1 else [pending]:
-            answers = checkpoint(classify_answers(transport.series(part).where(F.isnotnull("fetched_at"))))
+        for wave in in_waves(plan.where(~F.col("reused")), transport.calls_per_wave):
+            answers = checkpoint(classify_answers(transport.series(wave).where(F.isnotnull("fetched_at"))))
             self.series.keep_first(all_records(answers).where(F.isnotnull("t")), *ARRIVAL)
             self.answers.insert(answers)
         return plan
@@ -79,13 +78,10 @@ class SeriesArchive:
     """
 
     def __init__(self, output: Output):
-        record = f"{SLOT_SCHEMA}, request_id bigint, v double, f string, q string, fields map<string,string>"
-        self.archive = KeyedTable(
-            output.spark, output.path("archive"), f"{record}, year int", [*SLOT, "year"], ARCHIVE_PARTITIONS
-        )
-        self.local = KeyedTable(
-            output.spark, output.path("local_time_series"), f"{record}, time_zone string", ["request_id", "t"]
-        )
+        record = "request_id bigint, v double, f string, q string, fields map<string,string>"
+        self.archive = archive_table(output, record)
+        schema = f"{SLOT_SCHEMA}, {record}, time_zone string"
+        self.local = KeyedTable(output.spark, output.path("local_time_series"), schema, ["request_id", "t"], time="t")
 
     def load(self, records: DataFrame) -> None:
         """Add the keys that are new. Among overlapping requests the one submitted first wins."""

@@ -10,7 +10,11 @@ from tideway.sources.output import Output
 SERIES_SCHEMA = "station_id string, product string, bin_num int, datum string, units string"
 SLOT_SCHEMA = f"{SERIES_SCHEMA}, t timestamp_ntz"
 
-ARCHIVE_PARTITIONS = ["product", "year"]
+
+def archive_table(output: Output, columns: str) -> KeyedTable:
+    """The table ``archive``, with a row per series and time, divided by product and year."""
+    schema = f"{SLOT_SCHEMA}, {columns}, year int"
+    return KeyedTable(output.spark, output.path("archive"), schema, [*SLOT, "year"], ["product"], time="t")
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -22,9 +26,8 @@ class ReadingArchive:
     """The first delivery of every series and time. One that turns up late takes the stored one's place."""
 
     def __init__(self, output: Output):
-        schema = f"""{SLOT_SCHEMA}, reading_id bigint, v double, s double, d double, g double, f string, q string,
-            loaded_at timestamp_ntz, year int"""
-        self.table = KeyedTable(output.spark, output.path("archive"), schema, [*SLOT, "year"], ARCHIVE_PARTITIONS)
+        values = "v double, s double, d double, g double, f string, q string"
+        self.table = archive_table(output, f"reading_id bigint, {values}, loaded_at timestamp_ntz")
 
     def load(self, readings: DataFrame) -> None:
         self.table.keep_first(with_year(deliveries(readings)), "reading_id")
@@ -37,9 +40,8 @@ class VerifiedLevels:
     """The best known water levels: the latest verified delivery, even an empty one, or else the first of all."""
 
     def __init__(self, output: Output):
-        schema = f"""{SLOT_SCHEMA}, reading_id bigint, v double, f string, q string, first_id bigint,
-            first_v double, year int"""
-        self.table = KeyedTable(output.spark, output.path("levels"), schema, [*SLOT, "year"], ["year"])
+        schema = f"{SLOT_SCHEMA}, reading_id bigint, v double, f string, q string, first_id bigint, first_v double"
+        self.table = KeyedTable(output.spark, output.path("levels"), schema, SLOT, time="t")
 
     def load(self, readings: DataFrame) -> None:
         reading_id, verified = F.col("reading_id"), F.col("q").eqNullSafe("v")
@@ -47,7 +49,7 @@ class VerifiedLevels:
         columns = ["reading_id", "v", "f", "q"]
         best = F.max_by(F.struct(*columns), precedence)
         self.table.merge(
-            with_year(deliveries(readings, "water_level")).withColumns({"first_id": reading_id, "first_v": F.col("v")}),
+            deliveries(readings, "water_level").withColumns({"first_id": reading_id, "first_v": F.col("v")}),
             F.struct(
                 *(best[name].alias(name) for name in columns),
                 F.min("first_id").alias("first_id"),
@@ -58,4 +60,4 @@ class VerifiedLevels:
     def read(self) -> DataFrame:
         """The levels, with the value first delivered and whether it has been ``revised``."""
         revised = ~F.col("v").eqNullSafe(F.col("first_v"))
-        return self.table.read().withColumn("revised", revised).drop("first_id", "year")
+        return self.table.read().withColumn("revised", revised).drop("first_id")

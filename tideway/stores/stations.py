@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tideway.operators import catalog, documents
 from tideway.operators.responses import failed_answers, is_ok
-from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output
@@ -93,8 +92,7 @@ class HistoryStore:
         """Rebuild the versions of the refreshed stations, and store those that are new or changed."""
         fresh = checkpoint(documents.parse_documents(responses).where(is_ok()).select(*self.sightings.schema.names))
         self.sightings.insert(fresh)
-        refreshed = Lookup(fresh.select("station_id").distinct(), "station_id")
-        self.versions.upsert(documents.station_versions(refreshed.prefilter(self.sightings.read())))
+        self.versions.upsert(documents.station_versions(self.sightings.read(near=fresh.select("station_id"))))
 
     def read(self) -> DataFrame:
         return self.versions.read()

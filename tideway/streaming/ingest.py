@@ -25,7 +25,9 @@ class IngestedSeries:
     def __init__(self, output: Output, valid: DataFrame):
         self.plan = Lookup(with_block_count(valid).select("request_id", "product", "n_blocks"), "request_id")
         record = f"{_ATTEMPT_SCHEMA}, pos int, fields map<string,string>"
-        self.series = KeyedTable(output.spark, output.path("series"), f"{record}, t timestamp_ntz", ["request_id", "t"])
+        self.series = KeyedTable(
+            output.spark, output.path("series"), f"{record}, t timestamp_ntz", ["request_id", "t"], time="t"
+        )
         self.untimed = KeyedTable(
             output.spark, output.path("untimed_records"), f"{record}, t_text string", [*ATTEMPT, "pos"]
         )
@@ -38,7 +40,7 @@ class IngestedSeries:
 
     def load(self, responses: DataFrame) -> None:
         planned = F.col("block_no").between(0, F.col("n_blocks") - 1)
-        classified = classify_answers(self.plan.join(responses, "left", spread_by=ATTEMPT, has_copies=True))
+        classified = classify_answers(self.plan.join(responses, "left", spread_by=ATTEMPT))
         judged = classified.withColumn("outcome", F.when(planned, F.col("outcome")).otherwise("unplanned"))
         answers = checkpoint(decode_bodies(judged.withColumn("failed_body", F.when(~is_ok(), F.col("body")))))
         records = all_records(answers)

@@ -10,7 +10,7 @@ from tideway.operators.surges import PAIRED_SERIES
 from tideway.patterns.ordered import top_rows
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output
-from tideway.stores.readings import SERIES_SCHEMA, SLOT_SCHEMA, with_year
+from tideway.stores.readings import SERIES_SCHEMA, SLOT_SCHEMA
 
 # The products that the service computes instead of measuring.
 COMPUTED_PRODUCTS = ("predictions", "currents_predictions", "ofs_water_level")
@@ -28,7 +28,8 @@ class HourlySummary:
     def __init__(self, output: Output):
         schema = f"""{SERIES_SCHEMA}, hour_start timestamp_ntz, n_readings bigint, n_values bigint, mean_v double,
             min_v double, max_v double, readings array<struct<t timestamp_ntz, reading_id bigint, v double>>"""
-        self.table = KeyedTable(output.spark, output.path("hourly_summary"), schema, [*SERIES, "hour_start"])
+        keys = [*SERIES, "hour_start"]
+        self.table = KeyedTable(output.spark, output.path("hourly_summary"), schema, keys, time="hour_start")
 
     def load(self, readings: DataFrame) -> None:
         fresh = deliveries(readings).select(*_READING)
@@ -97,6 +98,7 @@ class FloodAlerts:
             """station_id string, alert_date date, threshold string, first_t timestamp_ntz, last_t timestamp_ntz,
                 peak_level double""",
             ["station_id", "alert_date", "threshold"],
+            time="alert_date",
         )
 
     def load(self, readings: DataFrame) -> None:
@@ -122,11 +124,11 @@ class SurgeResiduals:
 
     def __init__(self, output: Output):
         schema = """station_id string, bin_num int, datum string, units string, t timestamp_ntz, observed double,
-            predicted double, residual double, observed_id bigint, predicted_id bigint, year int"""
-        self.table = KeyedTable(output.spark, output.path("residuals"), schema, [*PAIRED_SERIES, "t", "year"], ["year"])
+            predicted double, residual double, observed_id bigint, predicted_id bigint"""
+        self.table = KeyedTable(output.spark, output.path("residuals"), schema, [*PAIRED_SERIES, "t"], time="t")
 
     def load(self, readings: DataFrame) -> None:
-        rows = with_year(deliveries(readings, *self._SIDES.values()))
+        rows = deliveries(readings, *self._SIDES.values())
         for side, product in self._SIDES.items():
             reading_id = F.when(F.col("product") == product, F.col("reading_id"))
             rows = rows.withColumns({side: F.col("v"), f"{side}_id": reading_id})
@@ -144,4 +146,4 @@ class SurgeResiduals:
     def read(self) -> DataFrame:
         """The rows of which both sides have arrived."""
         ids = [f"{side}_id" for side in self._SIDES]
-        return self.table.read().dropna(subset=ids).drop(*ids, "year")
+        return self.table.read().dropna(subset=ids).drop(*ids)
