@@ -1,6 +1,10 @@
 """Stores give the same result however rows are batched, and across a crash in the middle of a stream."""
 
+import os
 import random
+import shutil
+import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import STATION, attempt, data_folder, datums, frame, metadata, reading, request, rows_of
 from tests.compare import assert_same_rows, defined_result
+from tideway.jobs import all_jobs
 from tideway.operators.records import number_field
+from tideway.patterns.staging import concurrently
 from tideway.plans.inputs import Inputs
 from tideway.sources.tables import table_path
 from tideway.stores.readings import ReadingArchive, VerifiedLevels
+from tideway.streaming import feeds
 from tideway.streaming.feeds import backfill, follow
 from tideway.streaming.ingest import IngestedSeries
 from tideway.streaming.monitors import FloodAlerts, HourlySummary, LatestConditions, SurgeResiduals
@@ -72,8 +79,8 @@ def stream_with_crash(data_dir: str, table: str, load, output, landing) -> None:
             raise RuntimeError("made-up crash")
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        follow(str(landing), table, load_and_die_once, output, files_per_batch=1).awaitTermination()
-    follow(str(landing), table, load_and_die_once, output, files_per_batch=1).awaitTermination()
+        follow(str(landing), table, load_and_die_once, output, bytes_per_batch=1).awaitTermination()
+    follow(str(landing), table, load_and_die_once, output, bytes_per_batch=1).awaitTermination()
     _, before_crash, after_replay, _ = loads
     assert after_replay == before_crash
 
@@ -110,10 +117,43 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, output, tmp_path):
         query.stop()
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, small_data_dir, output, tmp_path):
+@pytest.mark.parametrize(("files", "bytes_per_batch", "batches"), [(1, 1 << 30, 2), (6, 1 << 30, 2), (3, 1, 6)])
+def test_a_table_is_streamed_in_place_once_and_in_bounded_batches(
+    spark, small_data_dir, output, tmp_path, files, bytes_per_batch, batches
+):
     readings, sizes = Inputs(spark, small_data_dir).readings, []
-    readings.repartition(6).write.parquet(table_path(str(tmp_path), "readings"))
+    readings.repartition(files).write.parquet(table_path(str(tmp_path), "readings"))
     for _ in range(2):
-        backfill(str(tmp_path), "readings", lambda batch: sizes.append(batch.count()), output)
-    assert (len(sizes), sum(sizes)) == (3, readings.count())
+        backfill(str(tmp_path), "readings", lambda batch: sizes.append(batch.count()), output, bytes_per_batch)
+    assert (len(sizes), sum(sizes)) == (batches, readings.count()) and min(sizes) > 0
     assert not list((tmp_path / "output").rglob("*.parquet"))
+
+
+def test_files_of_ordinary_size_go_whole_to_one_batch(spark, small_data_dir, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_SMALL_FILE_BYTES", 1)
+    readings, seen = Inputs(spark, small_data_dir).readings, []
+    readings.coalesce(1).write.partitionBy("product").parquet(table_path(str(tmp_path), "readings"))
+    backfill(str(tmp_path), "readings", lambda batch: seen.extend(rows_of(batch.groupBy("product").count())), output)
+    assert sorted(seen) == rows_of(readings.groupBy("product").count())
+
+
+def test_every_stream_job_keeps_up_with_a_growing_table(spark, contested_dir, tmp_path):
+    """The table grows from one file to two, three and five. Each new file is dated a year before the last."""
+    growing, whole = tmp_path / "growing", tmp_path / "whole"
+    streamed = {name: pq.read_table(table_path(contested_dir, name)) for name in ("readings", "series_responses")}
+    shutil.copytree(contested_dir, whole)
+    shutil.copytree(contested_dir, growing, ignore=shutil.ignore_patterns(*(f"{name}.parquet" for name in streamed)))
+    jobs = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+
+    def rerun(name: str) -> None:
+        assert_same_rows(jobs[name](spark, str(growing), str(tmp_path / name)), defined_result(str(whole), name))
+
+    for number in range(5):
+        for name, rows in streamed.items():
+            size, file = len(rows) // 5, growing / f"{name}.parquet" / f"{number}.parquet"
+            file.parent.mkdir(exist_ok=True)
+            pq.write_table(rows.slice(number * size, size), file)
+            os.utime(file, (0, time.time() - number * 365 * 86_400))
+            pq.write_table(rows.slice(0, (number + 1) * size), table_path(str(whole), name))
+        if number != 3:
+            concurrently(spark, (partial(rerun, name) for name in jobs))

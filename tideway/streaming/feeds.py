@@ -1,46 +1,65 @@
-"""Running a store's ``load`` over a folder of Parquet files, batch by batch."""
+"""Running a store's ``load`` over Parquet files, batch by batch. Files are always read where they lie."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tideway.sources.output import Output, exists
+from tideway.sources.output import Output
 from tideway.sources.tables import SCHEMAS, read_table, table_path
 
+BYTES_PER_BATCH = 64 << 30
+
+_PASSES = 2
+_SMALL_FILE_BYTES = 32 << 20
+
+Load = Callable[[DataFrame], None]
+
 
 def follow(
-    folder: str,
-    table: str,
-    load: Callable[[DataFrame], None],
-    output: Output,
-    files_per_batch: int = 1000,
-    every: str | None = None,
+    folder: str, table: str, load: Load, output: Output, bytes_per_batch: int = BYTES_PER_BATCH, every: str | None = None
 ) -> StreamingQuery:
     """Start feeding the files of ``folder``, which hold rows of the input table ``table``, to ``load``.
 
-    With ``every``, such as ``"1 minute"``, the query keeps looking for new files; without, it ends
-    once it has caught up. Progress is kept in ``output``, so a new query goes on where the last
-    one stopped, repeating at most the batch that was under way.
+    A batch has files of at most ``bytes_per_batch`` together, or one larger file. With ``every``,
+    such as ``"1 minute"``, the query keeps looking for new files; without, it ends once it has
+    caught up. Progress is kept by file in ``output``, so a new query goes on where the last one
+    stopped, repeating at most the batch that was under way.
     """
-    reader = output.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(folder).writeStream.foreachBatch(lambda batch, _: load(batch))
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", output.path(f"{table}_progress")).start()
+    rows = _reader(table, output, bytes_per_batch).parquet(folder)
+    return _start(rows, load, output.path(f"{table}_progress"), every)
 
 
-def backfill(data_dir: str, table: str, load: Callable[[DataFrame], None], output: Output, batches: int = 3) -> None:
-    """Stream all of a stored input table to ``load`` in about ``batches`` batches, and wait for the end.
+def backfill(data_dir: str, table: str, load: Load, output: Output, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
+    """Stream the files of an input table that ``output`` has not seen yet to ``load``, and wait for the end.
 
-    The table is read in place. Only one with too few files to divide is first copied into more.
+    Two passes share the table, each with its own progress by file, so that even one file takes
+    several batches. A file's own name and size decide how it is shared: a small or oversized one
+    by its rows, while any other goes whole to one pass and is not opened by the other.
     """
-    spark, folder = output.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = output.path(f"{table}_feed")
-        if not exists(spark, f"{folder}/_SUCCESS"):
-            per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="append")
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    follow(folder, table, load, output, max(1, math.ceil(n_files / batches))).awaitTermination()
+    # A stream would take a table that does not exist for an empty one.
+    read_table(output.spark, data_dir, table)
+    # As a pattern, the path may name a single file as well as a folder.
+    pattern = table_path(data_dir, f"{{{table}}}")
+    file = F.col("_metadata")
+    is_whole = file["file_size"].between(_SMALL_FILE_BYTES, bytes_per_batch)
+    # Stretches that double in length keep neighbors together, whatever the number of rows.
+    stretch = F.floor(F.log2(file["row_index"] + 1))
+    for number in range(_PASSES):
+        rows = _reader(table, output, bytes_per_batch).option("basePath", data_dir).parquet(pattern)
+        own_files = rows.where(~is_whole | (F.pmod(F.xxhash64(file["file_path"]), F.lit(_PASSES)) == number))
+        own_rows = own_files.where(is_whole | (stretch % _PASSES == number))
+        _start(own_rows, load, output.path(f"{table}_progress_{number}")).awaitTermination()
+
+
+def _reader(table: str, output: Output, bytes_per_batch: int) -> DataStreamReader:
+    # By default a stream skips files dated a week before the newest, as those copied from elsewhere can be.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    return output.spark.readStream.schema(SCHEMAS[table]).options(**options)
+
+
+def _start(rows: DataFrame, load: Load, progress: str, every: str | None = None) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(lambda batch, _: load(batch))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", progress).start()
