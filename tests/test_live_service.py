@@ -1,16 +1,32 @@
 """The live transport and the client, against scripted sessions."""
 
 import io
+import time
 import uuid
 from datetime import UTC, datetime, timedelta
 from email.utils import format_datetime
 from xml.etree import ElementTree
 
 import pytest
-
-from tests.builders import STATION, attempt, datums, frame, inventory, listing, metadata, rows_of
+from pyspark.sql import functions as F
+
+from tests.builders import (
+    STATION,
+    attempt,
+    checked,
+    data_folder,
+    datums,
+    frame,
+    inventory,
+    listing,
+    metadata,
+    request,
+    rows_of,
+)
 from tests.fake_service import ScriptedSession, reply
 from tideway import Client, Endpoints, HttpTransport, InvalidRequestError, ServiceError
+from tideway.operators.requests import split_ranges
+from tideway.plans.downloads import resume_get_data
 
 
 def client(spark, script: dict[str, list], strict: bool = True) -> Client:
@@ -114,6 +130,60 @@ def test_every_block_is_fetched_once_by_a_limited_number_of_sessions(spark, tmp_
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def recording_transport(folder, fail_after: int | None = None) -> HttpTransport:
+    """Three calls at once and twenty to a wave. Each call leaves a file with its address, start and end."""
+    body = attempt(0, {"t": "2015-01-15 00:00", "v": "1"})["body"]
+
+    class TimedSession(ScriptedSession):
+        def get(self, url: str, timeout: tuple):
+            if fail_after is not None and len(list(folder.iterdir())) >= fail_after:
+                raise RuntimeError("made-up crash")
+            start = time.monotonic()
+            time.sleep(0.02)
+            (folder / uuid.uuid4().hex).write_text(f"{url} {start} {time.monotonic()}")
+            return reply(body=body)
+
+    folder.mkdir(exist_ok=True)
+    return HttpTransport(Endpoints(), max_in_flight=3, calls_per_wave=20, new_session=lambda: TimedSession({}))
+
+
+def test_few_calls_are_in_flight_but_many_tasks_decode(spark, tmp_path):
+    blocks = split_ranges(checked(spark, request(end_date="20200101")))
+    answers = recording_transport(tmp_path).series(blocks)
+    spans = [tuple(map(float, call.read_text().split()[1:])) for call in tmp_path.iterdir()]
+    assert answers.count() == len(spans) == 59
+    assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 3
+    assert answers.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_a_live_download_that_dies_halfway_repeats_one_wave_at_most(spark, tmp_path, output):
+    folder, calls = data_folder(spark, tmp_path, data_requests=[request(end_date="20200101")]), tmp_path / "calls"
+    with pytest.raises(Exception, match="made-up crash"):
+        resume_get_data(spark, folder, output.folder, recording_transport(calls, fail_after=45))
+    report = resume_get_data(spark, folder, output.folder, recording_transport(calls)).first()
+    assert report.blocks_reused >= 39 and (report.blocks_reused + report.blocks_fetched, report.blocks_missing) == (59, 0)
+    urls = [text.split()[0] for call in calls.iterdir() if (text := call.read_text())]
+    assert len(set(urls)) == 59 and len(urls) <= 59 + 20
+
+
+def test_reports_and_errors_name_the_station(spark):
+    script = {"station=0000002": [reply(404)], "": [reply(body=attempt(0, {"t": "2015-01-01 00:00", "v": "1"})["body"])]}
+    arguments = (["0000001", "0000002"], "20150101", "20150102", "wind")
+    download = client(spark, script, strict=False).get_data(*arguments)
+    assert rows_of(download.missing_blocks, "station_id", "product", "status") == [("0000002", "wind", 404)]
+    assert rows_of(download.status, "station_id", "status") == [("0000001", "ok"), ("0000002", "failed")]
+    with pytest.raises(ServiceError, match="station 0000002 lacks"):
+        download.raise_for_status()
+
+
+def test_monthly_means_get_a_time_and_records_without_any_are_an_error(spark):
+    service = client(spark, {"": [reply(body=attempt(0, {"year": "2015", "month": "1", "v": "0.5"})["body"])]})
+    means = service.get_data(STATION, "20150101", "20150131", "monthly_mean", datum="MSL")
+    assert rows_of(means.wide_series, "t", "v") == [(datetime(2015, 1, 1), 0.5)]
+    with pytest.raises(ServiceError, match=f"1 untimed.*{STATION}"):
+        service.get_data(STATION, "20150101", "20150131", "wind")
+
+
 def test_a_strict_client_names_the_status_instead_of_failing_to_parse(spark):
     down = client(spark, {"": [reply(504, "<html>made-up gateway page</html>")]})
     with pytest.raises(ServiceError, match="504"):

@@ -57,7 +57,10 @@ class Client:
         units: str | None = "metric",
         time_zone: str | None = "gmt",
     ) -> Download:
-        """Ask the same of every station. The result's ``wide_series`` has a typed column per field."""
+        """Ask the same of every station. The result's ``wide_series`` has a typed column per field.
+
+        Its reports and errors name the station. A monthly mean's ``t`` is the start of its month.
+        """
         texts = {
             "begin_date": begin_date,
             "end_date": end_date,
@@ -73,7 +76,7 @@ class Client:
             F.lit(bin_num).cast("int").alias("bin_num"),
             *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
         )
-        download = Download(requests, standard_rules(self.spark), self.transport, self.strict)
+        download = Download(requests, standard_rules(self.spark), self.transport, self.strict, month_starts=True)
         if self.strict:
             download.raise_for_status()
         return download

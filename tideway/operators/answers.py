@@ -27,7 +27,7 @@ def by_record_key(predictions: Column, data: Column) -> Column:
 def with_product(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the ``product`` of each logged answer's request, null if the request is unknown."""
     products = Lookup(requests.select("request_id", "product"), "request_id")
-    return products.join(log, "left", spread_by=ATTEMPT, has_copies=True)
+    return products.join(log, "left", spread_by=ATTEMPT)
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:
@@ -36,19 +36,29 @@ def classify_answers(answers: DataFrame) -> DataFrame:
     The outcome is ``ok``, ``transport_error`` (no answer), ``http_error`` (status not 200),
     ``api_error`` (the body reports an error) or ``malformed`` (it holds no array of records).
     """
-    read = evaluate_once(
-        with_payload(answers),
-        _refused=F.array_contains(keys_at(""), "error"),
-        _length=by_record_key(length_at(".predictions"), length_at(".data")),
-        message=value_at(".error.message", "string"),
+    return _judge(_with_outline(answers))
+
+
+def _with_outline(answers: DataFrame) -> DataFrame:
+    """Add ``_outline``, the few facts about a body by which it is judged for any product."""
+    outline = F.struct(
+        F.array_contains(keys_at(""), "error").alias("refused"),
+        length_at(".predictions").alias("predictions"),
+        length_at(".data").alias("data"),
+        value_at(".error.message", "string").alias("message"),
     )
-    body_outcome = F.when(F.col("_refused"), "api_error").when(F.isnull("_length"), "malformed").otherwise("ok")
-    outcome = F.col("outcome")
+    return evaluate_once(with_payload(answers), _outline=outline).drop(PAYLOAD)
+
+
+def _judge(outlined: DataFrame) -> DataFrame:
+    outline, outcome = F.col("_outline"), F.col("outcome")
+    length = by_record_key(outline["predictions"], outline["data"])
+    body_outcome = F.when(outline["refused"], "api_error").when(length.isNull(), "malformed").otherwise("ok")
     return (
-        read.withColumn("outcome", call_outcome(body_outcome))
+        outlined.withColumns({"message": outline["message"], "outcome": call_outcome(body_outcome)})
         .withColumn("suggest_other_product", (outcome == "api_error") & F.col("product").eqNullSafe("water_level"))
-        .withColumn("n_records", F.when(outcome == "ok", F.col("_length")))
-        .drop(PAYLOAD, "_refused", "_length")
+        .withColumn("n_records", F.when(outcome == "ok", length))
+        .drop("_outline")
     )
 
 
@@ -57,7 +67,12 @@ def fetch_answers(valid: DataFrame, transport: Transport) -> DataFrame:
     return classify_answers(transport.series(split_ranges(valid)))
 
 
-def missing_blocks(answers: DataFrame) -> DataFrame:
+def fetch_outcomes(valid: DataFrame, transport: Transport) -> DataFrame:
+    """:func:`fetch_answers` for reports, which need no ``body``. Each is dropped where it is read."""
+    return _judge(transport.series(split_ranges(valid), lambda answers: _with_outline(answers).drop("body")))
+
+
+def missing_blocks(answers: DataFrame, *more_columns: str) -> DataFrame:
     """The gap report: one row per failed block, with its bounds and an explanation."""
     outcome = F.col("outcome")
     hint = F.when(F.col("suggest_other_product"), _OLDER_LEVELS_HINT)
@@ -69,6 +84,7 @@ def missing_blocks(answers: DataFrame) -> DataFrame:
     )
     return answers.where(~is_ok()).select(
         *BLOCK,
+        *more_columns,
         "n_blocks",
         iso_text("block_begin").alias("block_begin"),
         iso_text("block_end").alias("block_end"),
@@ -78,7 +94,7 @@ def missing_blocks(answers: DataFrame) -> DataFrame:
     )
 
 
-def request_status(checked: DataFrame, answers: DataFrame) -> DataFrame:
+def request_status(checked: DataFrame, answers: DataFrame, *more_columns: str) -> DataFrame:
     """One row per request: ``invalid``, ``failed``, ``empty``, ``partial`` or ``ok``, with its counts."""
     counts = answers.groupBy("request_id").agg(
         F.count("*").cast("int").alias("n_blocks"),
@@ -94,10 +110,11 @@ def request_status(checked: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        checked.select("request_id", "error_code")
+        checked.select("request_id", "error_code", *more_columns)
         .join(counts, "request_id", "left")
         .fillna(0, ["n_blocks", "n_failed", "n_records"])
-        .select("request_id", status.alias("status"), "error_code", "n_blocks", "n_failed", "n_records")
+        .withColumn("status", status)
+        .select("request_id", *more_columns, "status", "error_code", "n_blocks", "n_failed", "n_records")
     )
 
 

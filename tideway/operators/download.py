@@ -7,31 +7,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.errors import InvalidRequestError, ServiceError
-from tideway.operators.answers import fetch_answers, missing_blocks, request_status
-from tideway.operators.field_types import coerce_numeric, typed_fields
-from tideway.operators.records import ARRIVAL, all_records, decode_bodies, dedup_first, untimed_records
-from tideway.operators.requests import rejected_requests, validate_requests
+from tideway.operators.answers import classify_answers, missing_blocks, request_status
+from tideway.operators.field_types import coerce_by_product, typed_fields
+from tideway.operators.records import (
+    ARRIVAL,
+    decode_bodies,
+    dedup_first,
+    parse_observation_times,
+    untimed_records,
+    with_month_starts,
+)
+from tideway.operators.requests import rejected_requests, split_ranges, validate_requests
 from tideway.patterns.staging import checkpoint
+from tideway.sources.output import stage
 from tideway.sources.transport import BLOCK, Transport
 
+# What a request is about. Records and reports name it, so that nobody has to look up a request id.
+SUBJECT = ("station_id", "product")
+
+_VERDICT = ("n_blocks", "block_begin", "block_end", "outcome", "status", "reason", "message", "suggest_other_product")
+
+
+def fetch_records(blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
+    """Fetch and decode ``blocks`` once. Returns their classified answers, without bodies, and all their records.
+
+    Both are columns of one Parquet table, so a report on the answers does not read the records.
+    """
+    decoded = decode_bodies(classify_answers(transport.series(blocks)))
+    rows = parse_observation_times(decoded.select("*", F.posexplode_outer("records").alias("pos", "fields")))
+    answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_VERDICT, "n_records")).alias("answer")
+    unparsed = F.when(F.isnull("t"), F.col("t_text")).alias("t_text")
+    stored = stage(rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields"))
+    answers = stored.where(F.isnotnull("answer.outcome")).select(*BLOCK, *SUBJECT, "answer.*")
+    return answers, stored.where(F.isnotnull("pos")).drop("answer")
+
 
 class Download:
     """Validates requests, fetches every block of the valid ones once, and offers the results.
 
     A failed block costs only its own period. With ``strict``, an invalid request raises
-    :class:`InvalidRequestError` before anything is fetched, instead of being set aside.
+    :class:`InvalidRequestError` before anything is fetched, instead of being set aside. With
+    ``month_starts``, monthly means, which come without a time, get the start of their month.
+    ``records`` has every record that arrived.
     """
 
-    def __init__(self, requests: DataFrame, rules: DataFrame, transport: Transport, strict: bool = False):
+    def __init__(
+        self,
+        requests: DataFrame,
+        rules: DataFrame,
+        transport: Transport,
+        strict: bool = False,
+        month_starts: bool = False,
+    ):
         self.checked = checkpoint(validate_requests(requests, rules))
         if strict:
             self._refuse_invalid()
-        self.answers = checkpoint(decode_bodies(fetch_answers(self.checked.where("is_valid"), transport)))
-
-    @cached_property
-    def records(self) -> DataFrame:
-        """Every record that arrived, with the columns of its request."""
-        return all_records(self.answers)
+        self.answers, records = fetch_records(split_ranges(self.checked.where("is_valid")), transport)
+        self.records = with_month_starts(records) if month_starts else records
 
     @cached_property
     def series(self) -> DataFrame:
@@ -40,13 +72,13 @@ class Download:
 
     @cached_property
     def wide_series(self) -> DataFrame:
-        """One row per request and time, with a typed column per field. This form suits one product."""
-        return dedup_first(coerce_numeric(self.records.select("request_id", "station_id", "t", *ARRIVAL, "fields")))
+        """One row per request and time, with typed columns for the fields; see :func:`coerce_by_product`."""
+        return dedup_first(coerce_by_product(self.records.select("request_id", *SUBJECT, "t", *ARRIVAL, "fields")))
 
     @property
     def untimed_records(self) -> DataFrame:
         """The records that were set aside for lack of a valid time."""
-        return untimed_records(self.records)
+        return untimed_records(self.records, *SUBJECT)
 
     @property
     def rejected_requests(self) -> DataFrame:
@@ -55,28 +87,37 @@ class Download:
 
     @property
     def missing_blocks(self) -> DataFrame:
-        """The periods that could not be fetched."""
-        return missing_blocks(self.answers)
+        """The periods that could not be fetched, with their station and product."""
+        return missing_blocks(self.answers, *SUBJECT)
 
     @property
     def status(self) -> DataFrame:
-        """How each request fared."""
-        return request_status(self.checked, self.answers)
+        """How each request fared, with its station and product."""
+        return request_status(self.checked, self.answers, *SUBJECT)
 
     def raise_for_status(self) -> None:
-        """Raise :class:`ServiceError` if a request failed or came back empty, and warn if one has gaps."""
-        counts = dict(self.status.groupBy("status").count().collect())
-        if counts.keys() <= {"ok"}:
+        """Raise :class:`ServiceError` if a request gives no series at all, and warn if one has gaps.
+
+        A request whose records all lack a time counts as ``untimed``.
+        """
+        timed = self.records.where(F.isnotnull("t")).select("request_id", F.lit(True).alias("timed")).distinct()
+        status = F.when((F.col("n_records") > 0) & F.isnull("timed"), "untimed").otherwise(F.col("status"))
+        found = self.status.join(timed, "request_id", "left").groupBy(status).agg(F.count("*"), F.min("station_id"))
+        tally = {name: (count, station) for name, count, station in found.collect()}
+        troubles = [name for name in ("failed", "empty", "untimed", "partial") if name in tally]
+        if not troubles:
             return
-        problem = ", ".join(f"{counts[name]} {name}" for name in ("failed", "empty", "partial") if name in counts)
-        problem += " request(s)"
+        problem = ", ".join(f"{tally[name][0]} {name}" for name in troubles)
+        problem += f" request(s), such as that for station {tally[troubles[0]][1]}"
         if gap := self.missing_blocks.orderBy(*BLOCK).first():
-            problem += f"; request {gap.request_id} lacks {gap.block_begin} to {gap.block_end}: {gap.error}"
-        if "failed" in counts or "empty" in counts:
+            problem += f"; station {gap.station_id} lacks {gap.block_begin} to {gap.block_end}: {gap.error}"
+        if troubles != ["partial"]:
             raise ServiceError(problem)
         warnings.warn(problem, RuntimeWarning, stacklevel=3)
 
     def _refuse_invalid(self) -> None:
-        count, first = self.rejected_requests.agg(F.count("*"), F.min(F.struct("request_id", "error_code"))).first()
+        example = F.min(F.struct("request_id", "station_id", "error_code"))
+        count, first = self.rejected_requests.agg(F.count("*"), example).first()
         if count:
-            raise InvalidRequestError(f"{count} invalid request(s); request {first.request_id}: {first.error_code}")
+            culprit = f"request {first.request_id} for station {first.station_id}"
+            raise InvalidRequestError(f"{count} invalid request(s); {culprit}: {first.error_code}")

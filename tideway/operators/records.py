@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.text import non_empty, to_number
+from tideway.functions.text import is_integer, non_empty, to_number
 from tideway.functions.times import month_of, parse_minute
 from tideway.operators.answers import by_record_key
 from tideway.operators.responses import is_ok
@@ -47,6 +47,15 @@ def parse_observation_times(records: DataFrame) -> DataFrame:
     )
 
 
+def with_month_starts(records: DataFrame) -> DataFrame:
+    """Give monthly means, which have a ``year`` and a ``month`` instead of a time, the start of that month as ``t``."""
+    fields = (F.col("fields")[name] for name in ("year", "month"))
+    year, month = (F.when(is_integer(text), text.try_cast("int")) for text in fields)
+    is_dated = (F.col("product") == "monthly_mean") & year.between(1, 9999) & month.between(1, 12)
+    start = F.make_date(year, month, F.lit(1)).cast("timestamp_ntz")
+    return records.withColumn("t", F.when(is_dated, start).otherwise(F.col("t")))
+
+
 def all_records(answers: DataFrame) -> DataFrame:
     """Every record of the ok answers, with its time parsed."""
     return parse_observation_times(decode_observations(answers))

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tideway.patterns.staging import checkpoint
 from tideway.sources.endpoints import Endpoints
-from tideway.sources.transport import BACKOFF_SECONDS, MAX_ATTEMPTS, RETRY_STATUSES
+from tideway.sources.output import Output, in_waves
+from tideway.sources.transport import BACKOFF_SECONDS, MAX_ATTEMPTS, RETRY_STATUSES, Shrink
 
 _ANSWER = "attempt int, fetched_at timestamp_ntz, status int, reason string, body string, wait_seconds bigint"
 _SOAP_HEADERS = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": '""'}
 
-# Bodies reach megabytes, so a task hands them on in small batches.
+# Bodies reach megabytes, so a task hands them on in small batches, and stores them in files that many tasks can share.
 _ANSWERS_PER_BATCH = 16
+_ANSWERS_PER_FILE = 32
 
 
 def _new_session() -> Any:
@@ -36,8 +37,9 @@ def _new_session() -> Any:
 class HttpTransport:
     """Calls the service, with at most ``max_in_flight`` calls open across the whole cluster.
 
-    Each of that many tasks makes one call at a time over its own connection pool. Answers are
-    checkpointed as they come, so neither a second output nor a lost executor repeats finished tasks.
+    Calls go out in waves of about ``calls_per_wave``. In a wave, each of ``max_in_flight`` tasks makes
+    one call at a time over its own connection pool and writes the answers to Parquet in the shared
+    folder. So a lost executor repeats only its share of one wave, and the whole cluster decodes.
     """
 
     endpoints: Endpoints
@@ -45,11 +47,13 @@ class HttpTransport:
     connect_seconds: float = 5.0
     read_seconds: float = 30.0
     document_units: str = "metric"
+    calls_per_wave: int = 2048
     new_session: Callable[[], Any] = _new_session
     sleep: Callable[[float], None] = time.sleep
 
-    def series(self, blocks: DataFrame) -> DataFrame:
-        return self.fetch(blocks.withColumn("url", self.endpoints.series_url())).drop("url")
+    def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
+        answers = self.fetch(blocks.withColumn("url", self.endpoints.series_url())).drop("url")
+        return shrink(answers) if shrink else answers
 
     def catalog(self) -> DataFrame:
         call = SparkSession.active().range(1).toDF("area_id").withColumn("url", F.lit(self.endpoints.catalog))
@@ -77,8 +81,12 @@ class HttpTransport:
                         got = pa.RecordBatch.from_pylist(rows, answer_in_arrow)
                         yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
 
-        schema = StructType(calls.schema.fields + answer.fields)
-        return checkpoint(calls.repartition(self.max_in_flight).mapInArrow(answer_all, schema))
+        schema = StructType(calls.schema.fields + answer.fields).toNullable()
+        folder = Output(calls.sparkSession).path("answers")
+        for wave in in_waves(calls, self.calls_per_wave):
+            answers = wave.repartition(self.max_in_flight).mapInArrow(answer_all, schema)
+            answers.write.option("maxRecordsPerFile", _ANSWERS_PER_FILE).parquet(folder, "append")
+        return calls.sparkSession.read.schema(schema).parquet(folder)
 
     def call(self, session: Any, url: str, soap_message: str | None = None) -> dict[str, Any]:
         """Make one call under the retry policy and return its deciding answer."""

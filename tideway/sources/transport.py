@@ -1,5 +1,6 @@
 """How jobs reach the service: the interface, the retry policy, and a replay of logged calls."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,6 +19,8 @@ RETRY_STATUSES = (429, 500, 502, 503, 504)
 BACKOFF_SECONDS = (0, 1, 2)
 MAX_ATTEMPTS = len(BACKOFF_SECONDS) + 1
 
+Shrink = Callable[[DataFrame], DataFrame]
+
 
 class Transport(Protocol):
     """Answers tables of calls. A failed call is a row with an error status or none, never an exception.
@@ -26,8 +29,14 @@ class Transport(Protocol):
     of times without calling the service again.
     """
 
-    def series(self, blocks: DataFrame) -> DataFrame:
-        """Each block with its deciding answer, the ``attempt`` that gave it and ``wait_seconds``."""
+    # How many calls are worth making before their answers are stored. A stop loses no more than these.
+    calls_per_wave: int
+
+    def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
+        """Each block with its deciding answer, the ``attempt`` that gave it and ``wait_seconds``.
+
+        ``shrink`` replaces ``body`` by what the caller needs of it, before any body is shuffled.
+        """
 
     def catalog(self) -> DataFrame:
         """Answers holding the station list, with ``area_id`` and ``response_id`` (higher is newer)."""
@@ -51,10 +60,13 @@ class ReplayTransport:
     data_dir: str
     until: str | None = None
     selective: bool = False
+    calls_per_wave: int = 10_000_000
 
-    def series(self, blocks: DataFrame) -> DataFrame:
+    def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
         log = self._log("series_responses")
-        answers = deciding_answers(Lookup(blocks.select(*BLOCK), *BLOCK).prefilter(log) if self.selective else log)
+        if self.selective:
+            log = Lookup(blocks.select(*BLOCK), *BLOCK).prefilter(log)
+        answers = deciding_answers(shrink(log) if shrink else log)
         if self.until:
             answers = answers.where(F.col("fetched_at") < timestamp(self.until))
         # Bodies compress so well that their size on disk would pass for a safe broadcast.
@@ -85,7 +97,7 @@ def deciding_answers(log: DataFrame) -> DataFrame:
     """
     attempt, status, retry_after = F.col("attempt"), F.col("status"), F.col("retry_after")
     preference = F.when(~status.isin(*RETRY_STATUSES), attempt).otherwise(2 * MAX_ATTEMPTS + 1 - attempt)
-    deciding = F.min_by(F.struct("attempt", "fetched_at", "status", "reason", "body"), preference)
+    deciding = F.min_by(F.struct(*log.drop(*BLOCK, "retry_after", "elapsed_ms").columns), preference)
     waited = F.lit(0).cast("long")
     for number, backoff in enumerate(BACKOFF_SECONDS, start=1):
         wait = F.max(F.when(attempt != number, 0).when(retry_after > 0, retry_after).otherwise(backoff))
