@@ -1,17 +1,19 @@
 """Typing the open fields of records. A field is numeric only if every one of its values is."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tideway.functions.text import is_integer, is_number, non_empty
+from tideway.functions.text import is_integer, is_number, non_empty, to_number
 from tideway.operators.records import dedup_first, field_values
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import top_rows
 
-# Field names are collected to become column names. More than this is a broken feed, not a schema.
-MAX_COLUMNS = 10_000
+# How many of a product's fields get columns of their own, commonest first. Any others stay in a map.
+COLUMNS_PER_PRODUCT = 500
+OTHER_FIELDS = "other_fields"
 
 
 def _is_text() -> Column:
@@ -24,10 +26,11 @@ def typed_fields(records: DataFrame) -> DataFrame:
     A field fills ``num_value`` if all its values in that request are numbers, those of dropped and
     repeated records included, and ``text_value`` otherwise. Empty values fill neither.
     """
-    text_fields = field_values(records).where(_is_text()).select("request_id", "field_name").distinct()
+    values = field_values(records)
+    text_fields = values.where(_is_text()).select("request_id", "field_name").distinct()
     lookup = Lookup(text_fields.withColumn("is_text", F.lit(True)), "request_id", "field_name")
     value = non_empty("field_value")
-    return lookup.join(field_values(dedup_first(records)), "left", spread_by="t").select(
+    return lookup.join(field_values(dedup_first(records)), "left", spread_by="t", skewed_like=values).select(
         "request_id",
         "t",
         "field_name",
@@ -62,32 +65,92 @@ def infer_field_types(records: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def collect_schemas(field_types: DataFrame, key: Column) -> dict[str, dict[str, str]]:
-    """The result of :func:`infer_field_types` as one ``{field: type}`` for each value of ``key``."""
-    rows = field_types.select(key, "field_name", "field_type").take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The records hold over {MAX_COLUMNS} different fields; keep them in long form.")
-    schemas: dict[str, dict[str, str]] = defaultdict(dict)
-    for group, field_name, field_type in sorted(rows):
-        schemas[group][field_name] = field_type
-    return schemas
+def coerce_numeric(records: DataFrame, schema: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace ``fields`` by typed columns, for records of one product.
 
+    ``schema`` maps field names to types, and the fields that it does not name stay in the map
+    ``other_fields``. Without it, types are inferred in an extra pass. Column names ignore case in
+    Spark, so a field whose name is taken gets underscores appended.
+    """
+    if schema is not None:
+        return _with_schema(records, schema, has_others=True)
+    profiles, crowded = _collect(infer_field_types(records).withColumn("product", F.lit("")))
+    return _with_schema(records, _types(profiles[""]), has_others=bool(crowded))
+
+
+def typed_tables(
+    records: DataFrame, field_types: DataFrame, declared: Mapping[str, Mapping[str, str]]
+) -> dict[str, DataFrame]:
+    """:func:`coerce_numeric` for each product in ``field_types``, by its ``declared`` schema or else by those types."""
+    profiles, crowded = _collect(field_types)
+    return {
+        product: _with_schema(
+            records.where(F.col("product") == product),
+            declared.get(product, _types(fields)),
+            has_others=product in declared or product in crowded,
+        )
+        for product, fields in profiles.items()
+    }
 
-def coerce_numeric(records: DataFrame, schema: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace ``fields`` by one typed column per field.
 
-    ``schema`` maps field names to types; without it they are inferred in an extra pass. Column
-    names ignore case in Spark, so a field whose name is taken gets underscores appended.
+def coerce_by_product(records: DataFrame) -> DataFrame:
+    """Replace ``fields`` by typed columns, for records of any products. Types are decided per ``product``.
+
+    A field that holds both numbers and words gets two columns. That of its name has every number.
+    ``<name>_text`` has the values as sent, for just those products in which some value is no number.
     """
-    if schema is None:
-        schema = collect_schemas(infer_field_types(records), F.lit("all"))["all"]
-    kept = [name for name in records.columns if name != "fields"]
-    taken = {name.lower() for name in kept}
-    columns = []
-    for field_name, field_type in schema.items():
-        name = field_name or "_"
+    profiles, crowded = _collect(infer_field_types(records, "product"))
+    by_field: dict[str, list[Row]] = defaultdict(list)
+    for field in (field for fields in profiles.values() for field in fields):
+        by_field[field.field_name].append(field)
+
+    columns, texts = [], []
+    for name, uses in sorted(by_field.items()):
+        value, types = non_empty(F.col("fields")[name]), {use.field_type for use in uses}
+        if "string" not in types:
+            columns.append((name, value.try_cast("bigint" if types == {"bigint"} else "double")))
+        elif all(use.n_text + use.n_empty == use.n_values for use in uses):
+            columns.append((name, value))
+        else:
+            wordy = [use.product for use in uses if use.field_type == "string"]
+            columns.append((name, to_number(value)))
+            texts.append((f"{name}_text", F.when(F.col("product").isin(wordy), value)))
+    others = (F.when(F.col("product") == product, _fields_except(_types(profiles[product]))) for product in crowded)
+    return _replace_fields(records, [*columns, *texts], F.coalesce(*others) if crowded else None)
+
+
+def _collect(field_types: DataFrame) -> tuple[dict[str, list[Row]], set[str]]:
+    """Per product, the profiles of the fields that get columns; and the products that have further fields."""
+    commonest = top_rows(field_types, ["product"], [F.desc("n_values"), "field_name"], COLUMNS_PER_PRODUCT + 1)
+    profiles, crowded = defaultdict(list), set()
+    for field in commonest.collect():
+        if field.rank <= COLUMNS_PER_PRODUCT:
+            profiles[field.product].append(field)
+        else:
+            crowded.add(field.product)
+    return profiles, crowded
+
+
+def _types(fields: Iterable[Row]) -> dict[str, str]:
+    return dict(sorted((field.field_name, field.field_type) for field in fields))
+
+
+def _with_schema(records: DataFrame, schema: Mapping[str, str], has_others: bool) -> DataFrame:
+    columns = [(name, non_empty(F.col("fields")[name]).try_cast(field_type)) for name, field_type in schema.items()]
+    return _replace_fields(records, columns, _fields_except(schema) if has_others else None)
+
+
+def _fields_except(names: Iterable[str]) -> Column:
+    return F.map_filter("fields", lambda name, _: ~name.isin(list(names)))
+
+
+def _replace_fields(records: DataFrame, columns: list[tuple[str, Column]], others: Column | None) -> DataFrame:
+    selected: list[str | Column] = [name for name in records.columns if name != "fields"]
+    taken = {name.lower() for name in (*selected, OTHER_FIELDS)}
+    for name, column in columns:
+        name = name or "_"
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        columns.append(non_empty(F.col("fields")[field_name]).try_cast(field_type).alias(name))
-    return records.select(*kept, *columns)
+        selected.append(column.alias(name))
+    return records.select(*selected, *([] if others is None else [others.alias(OTHER_FIELDS)]))
