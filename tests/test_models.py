@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.builders import data_folder, datums, documents, frame, metadata, reading, rows_of
+from tests.builders import at, data_folder, datums, documents, frame, metadata, reading, rows_of
 from tests.compare import defined_result, run_sql
 from tideway.models import harmonics, regimes, surge_weather, suspects
 from tideway.operators.epoch_datums import epoch_tidal_datums
@@ -245,12 +245,14 @@ def test_every_regime_is_used_if_there_are_enough_distinct_gauges(spark, amplitu
     assert_good_clusters(regimes.cluster_regimes(gauges).toPandas(), n_clusters)
 
 
-def test_derived_datums_are_ordered_and_close_to_the_published_ones(spark, data_dir):
+def test_derived_datums_are_ordered_and_close_to_the_published_ones(spark, large_data_dir):
+    data_dir = large_data_dir
     derived = levels.epoch_tidal_datums(spark, data_dir).where("status = 'ok'").toPandas().set_index("station_id")
     assert derived.eval("mhhw >= mhw > mtl > mlw >= mllw").all()
     published = defined_result(data_dir, "datum_heights").to_pandas().pivot(index="station_id", columns="datum")
     for name in ("mhhw", "mhw", "msl", "mlw", "mllw"):
-        assert (derived[name] - published["height", name.upper()]).abs().median() < 0.1
+        errors = (derived[name] - published["height", name.upper()]).abs()
+        assert errors.median() < 0.03 and errors.quantile(0.95) < 0.1 and errors.max() < 0.4
 
 
 def test_comparison_with_a_control_removes_what_was_special_about_the_period(spark):
@@ -260,6 +262,8 @@ def test_comparison_with_a_control_removes_what_was_special_about_the_period(spa
         for gauge, mean, amplitude, days in (("control", 3, 1, 9), ("short", 5, 0.5, 4), ("brief", 5, 0.5, 0.5))
         for minute in range(0, int(days * 1440), 30)
     ]
+    # A spike where the tide passes its mean, so that leaving the hour out changes no datum.
+    next(row for row in rows if row["station_id"] == "short" and row["t"] == at(2160))["v"] += 2
     described = documents(
         spark,
         metadata("control", datums=datums(STND=0, MHHW=4, MHW=4, MSL=3, MLW=2, MLLW=2)),
@@ -270,7 +274,7 @@ def test_comparison_with_a_control_removes_what_was_special_about_the_period(spa
     )
     result = {row.station_id: row for row in epoch_tidal_datums(frame(spark, "readings", rows), described).collect()}
     short = result.pop("short")
-    assert (short.status, short.n_days) == ("ok", 4)
+    assert (short.status, short.n_days) == ("short_overlap", 4)
     assert (short.mhhw, short.mhw, short.msl, short.mlw, short.mn) == pytest.approx((5.5, 5.5, 5, 4.5, 1), abs=1e-6)
     assert {station: (row.status, row.msl) for station, row in result.items()} == {
         "brief": ("no_simultaneous_days", None),

@@ -8,21 +8,30 @@ their difference and ranges by their ratio (Marmer, "Tidal Datum Planes", 1951).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideway.functions.times import add_minutes
 from tideway.operators.levels import GAUGE_FIELDS, gauge_levels, gauge_lookup
 from tideway.operators.networks import control_stations
+from tideway.operators.quality import without_spikes
 from tideway.operators.tides import tidal_days, tidal_means
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import checkpoint
 
 # Below this mean range, as on lakes, highs and lows are noise and a ratio of ranges means nothing.
 MIN_RANGE_M = 0.03
+# One cycle of spring and neap tides. Fewer days may all fall on one or the other.
+MIN_DAYS = 15
 
 
-def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int = 22) -> DataFrame:
+def epoch_tidal_datums(
+    readings: DataFrame, documents: DataFrame, surveys: DataFrame | None = None, min_hours: int = 22
+) -> DataFrame:
     """One row per gauge that names a control, with its datums in metres above its own station zero.
 
-    A day is compared if both stations have a high, a low, and levels in at least ``min_hours`` of
-    its hours. ``status`` is ``ok``, or says why the datums are null: ``control_unknown``,
+    Levels are hourly, from ``surveys`` or else from the gauge's readings, and without spikes. A day is
+    compared if both stations have a high, a low, and levels in at least ``min_hours`` of its hours.
+    ``status`` is ``ok``, or ``short_overlap`` for datums that rest on fewer than ``MIN_DAYS`` days
+    and are only a first guess. Otherwise it says why the datums are null: ``control_unknown``,
     ``control_without_datums``, ``no_simultaneous_days`` or ``no_measurable_tide``. ``n_days`` and
     ``msl_std_error``, from the scatter of the daily differences, tell how far to trust a result.
     """
@@ -30,7 +39,8 @@ def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int
     gauges = gauge_lookup(documents, "datums.epoch")
     pairs = Lookup(control_stations(documents).where(F.isnotnull("control_id")), "station_id")
 
-    days = tidal_days(gauge_levels(readings, gauges).withColumnRenamed("level", "v"), ["station_id"])
+    hourly = _hourly_levels(gauge_levels(readings, gauges), surveys)
+    days = tidal_days(without_spikes(hourly, ["station_id"]), ["station_id"])
     whole_days = days.where((F.col("n_hours") >= min_hours) & (F.col("n_highs") > 0) & (F.col("n_lows") > 0))
     compared = _compare(checkpoint(whole_days.select("station_id", "day", F.struct("*").alias("own"))), pairs)
 
@@ -41,8 +51,10 @@ def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int
         .when(sum(_accepted().values()).isNull(), "control_without_datums")
         .when(F.isnull("n_days"), "no_simultaneous_days")
         .when(F.least("own.mn", "control.mn", _accepted()["mn"]) < MIN_RANGE_M, "no_measurable_tide")
+        .when(F.col("n_days") < MIN_DAYS, "short_overlap")
         .otherwise("ok")
     )
+    has_datums = F.col("status").isin("ok", "short_overlap")
     datums["msl_std_error"] = F.col("msl_std_error")
     return (
         controls.join(pairs.table, "left", spread_by="station_id")
@@ -51,21 +63,32 @@ def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, min_hours: int
         .select(
             *("station_id", "control_id", "epoch", "status"),
             F.coalesce("n_days", F.lit(0)).alias("n_days"),
-            *(F.when(F.col("status") == "ok", datum).alias(name) for name, datum in datums.items()),
+            *(F.when(has_datums, datum).alias(name) for name, datum in datums.items()),
         )
     )
 
 
+def _hourly_levels(levels: DataFrame, surveys: DataFrame | None) -> DataFrame:
+    """Each hour's first level. Otherwise a few densely recorded hours would outweigh the rest of their day."""
+    ranked = levels.selectExpr("station_id", "t", "level", "1 AS source", "reading_id AS arrival")
+    if surveys is not None:
+        ranked = ranked.union(surveys.selectExpr("station_id", "t", "level", "0", "level_id").dropna(subset="level"))
+    by_hour = ranked.withColumn("hour_start", add_minutes("t", -F.minute("t")))
+    first = first_row(by_hour, ["station_id", "hour_start"], ["source", "t", "arrival"])
+    return first.selectExpr("station_id", "t", "level AS v")
+
+
 def _compare(days: DataFrame, pairs: Lookup) -> DataFrame:
     """Per gauge, its ``own`` tidal means and those of its ``control`` over the days that both have."""
-    control_days = Lookup(days.toDF("control_id", "day", "control"), "control_id", "day")
+    control_days = days.toDF("control_id", "day", "control").hint("merge")
 
     def means(side: str) -> Column:
         return F.struct(*(mean.alias(name) for name, mean in tidal_means(f"{side}.").items())).alias(side)
 
     daily_difference = F.col("own.total") / F.col("own.n_values") - F.col("control.total") / F.col("control.n_values")
     return (
-        control_days.join(pairs.join(days, spread_by="day"), spread_by="station_id")
+        pairs.join(days, spread_by="day")
+        .join(control_days, ["control_id", "day"])
         .groupBy("station_id")
         .agg(
             F.count("*").alias("n_days"),

@@ -1,5 +1,8 @@
 """Finding and mending what is wrong with stored series: outages, repeats, spikes and stuck sensors."""
 
+from collections.abc import Sequence
+from math import prod
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +113,29 @@ def screen_levels(values: DataFrame, spike_m: float = 0.3, flat_length: int = 6,
     )
 
 
+def without_spikes(values: DataFrame, keys: Sequence[str], spike: float = 0.3, reach: int = 240) -> DataFrame:
+    """Drop the values that lie more than ``spike`` off the cubic through two neighbors on each side.
+
+    Unlike the mean of two neighbors, a cubic follows the tide even at hourly steps. A spike throws
+    its neighbors off too, so only the one that is furthest off goes. A value that lacks four
+    neighbors within ``reach`` minutes stays.
+    """
+    window, point = slice_window(keys), F.struct("minute", "v")
+    around = [F.lag(point, step).over(window) for step in (2, 1, -1, -2)]
+    times = [neighbor["minute"] - F.col("minute") for neighbor in around]
+    weights = (prod(other / (other - time) for other in times if other is not time) for time in times)
+    expected = sum(neighbor["v"] * weight for neighbor, weight in zip(around, weights))
+    off = F.when(F.greatest(-times[0], times[-1]) <= reach, F.abs(F.col("v") - expected))
+    is_spike = (F.col("off") > spike) & (F.col("off") >= F.max("off").over(window.rowsBetween(-2, 2)))
+    return (
+        with_margins(values, look_back=2 * reach, look_ahead=2 * reach)
+        .withColumn("off", F.coalesce(off, F.lit(0)))
+        .withColumn("is_spike", is_spike)
+        .where(is_own() & ~F.col("is_spike"))
+        .select(*values.columns)
+    )
+
+
 def quality_flag_report(readings: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per station, product and month: how many slots (series and time) there are, and what ails them."""
     first_row_is = {

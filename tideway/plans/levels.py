@@ -8,7 +8,8 @@ from tideway.operators import boxes, epoch_datums, floods, levels, series, surge
 from tideway.operators.series import OBSERVED_LEVELS, counted_values
 from tideway.plans.defaults import FIRST_LOAD_UNTIL
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output, in_few_files
+from tideway.sources.output import Output, exists, in_few_files
+from tideway.sources.tables import table_path
 from tideway.stores.readings import VerifiedLevels
 
 
@@ -73,10 +74,14 @@ def surge_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the levels that each series stays below 1, 10, 50, 90 and 99 percent of the time."""
-    return series.level_percentiles(counted_values(Inputs(spark, data_dir).readings, *OBSERVED_LEVELS))
+    return series.level_percentiles(counted_values(Inputs(spark, data_dir).first_readings, *OBSERVED_LEVELS))
 
 
 def epoch_tidal_datums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive 19-year tidal datums for short records from simultaneous tides at their control stations."""
+    """Derive 19-year tidal datums for short records from simultaneous tides at their control stations.
+
+    Beside the readings it uses ``survey_levels``, if the folder has that table.
+    """
     inputs = Inputs(spark, data_dir)
-    return epoch_datums.epoch_tidal_datums(inputs.readings, inputs.documents)
+    surveys = inputs.table("survey_levels") if exists(spark, table_path(data_dir, "survey_levels")) else None
+    return epoch_datums.epoch_tidal_datums(inputs.readings, inputs.documents, surveys)

@@ -9,6 +9,8 @@ SCHEMAS = {
     "readings": """reading_id bigint, station_id string, product string, bin_num int, datum string,
         units string, t timestamp_ntz, v double, s double, d double, g double, f string, q string,
         loaded_at timestamp_ntz""",
+    # Levels in metres above station zero, surveyed at gauges and their control stations over the same days.
+    "survey_levels": "level_id bigint, station_id string, t timestamp_ntz, level double",
     # What users asked for, as they typed it.
     "data_requests": """request_id bigint, station_id string, begin_date string, end_date string,
         product string, datum string, bin_num int, interval_code string, units string,
