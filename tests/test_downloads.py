@@ -1,10 +1,11 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, attempt, checked, data_folder, frame, request, rows_of
+from tests.builders import TAILS, at, attempt, checked, data_folder, frame, metadata, reading, request, rows_of
 from tests.compare import defined_result
 from tideway import InvalidRequestError, ReplayTransport, ServiceError
 from tideway.operators.answers import classify_answers, fetch_answers
@@ -25,7 +26,7 @@ OUTCOMES = {
     '{"data": [{"t": "x"}]': "malformed",
     '{"error": {"message": "cut': "malformed",
     '{"data": []} trailing': "malformed",
-    '{"data": []}}': "malformed",
+    **{'{"data": []}' + tail: "malformed" for tail in TAILS},
     "{'data': []}": "malformed",
     '{"data": [], "x": NaN}': "malformed",
     '[{"data": []}]': "malformed",
@@ -145,8 +146,65 @@ def test_the_wide_table_holds_the_same_values_as_the_long_one(spark, small_data_
     wide = {(row["request_id"], row["t"]): row for row in rows}
     assert len(rows) == len(wide) == defined_result(small_data_dir, "dedup_first").num_rows
     for field in defined_result(small_data_dir, "get_data").to_pylist():
-        value = wide[field["request_id"], field["t"]][field["field_name"]]
-        assert value == field["text_value"] if field["num_value"] is None else float(value) == field["num_value"]
+        row, name = wide[field["request_id"], field["t"]], field["field_name"]
+        assert row["product"] == field["product"]
+        if field["num_value"] is not None:
+            assert row[name] == field["num_value"]
+        else:
+            assert row.get(f"{name}_text", row[name]) == field["text_value"]
+
+
+def test_a_word_among_winds_leaves_water_levels_numeric(spark, tmp_path):
+    winds = attempt(0, {"t": JANUARY, "v": "calm", "dr": "N"}, {"t": BORDER, "v": "3"}, request_id=2)
+    log = [attempt(0, {"t": JANUARY, "v": "1.50"}), winds]
+    folder = data_folder(spark, tmp_path, data_requests=[request(1), request(2, product="wind")], series_responses=log)
+    assert rows_of(downloads.coerce_numeric(spark, folder), "product", "v", "v_text", "dr") == [
+        ("water_level", 1.5, None, None),
+        ("wind", None, "calm", "N"),
+        ("wind", 3.0, "3", None),
+    ]
+
+
+def test_a_feed_with_stray_keys_is_profiled_whole_and_loses_no_field(spark, tmp_path, output):
+    stray = {f"k{number}": "1" for number in range(10_001)}
+    log = [attempt(0, stray, {"v": "1.5"}, {"v": "2"}), attempt(0, {"s": "3", "dr": "N"}, request_id=2)]
+    folder = data_folder(spark, tmp_path, data_requests=[request(1), request(2, product="wind")], series_responses=log)
+    assert downloads.infer_field_types(spark, folder, output.folder, {"wind": {"s": "double"}}).count() == 10_004
+
+    levels, wind = (spark.read.parquet(output.path(f"typed/{product}")) for product in ("water_level", "wind"))
+    row = levels.where("pos = 0").first().asDict()
+    assert {name for name in row if name in stray} | row["other_fields"].keys() == stray.keys()
+    assert rows_of(levels, "v") == [(None,), (1.5,), (2.0,)]
+    assert rows_of(wind, "s", "other_fields") == [(3.0, {"dr": "N"})]
+
+
+def test_stored_and_fetched_rows_of_a_series_stack_up_with_their_fields(spark, tmp_path):
+    tables = {
+        "readings": [reading(0, 1.0, datum="mllw", s=0.1, q="v")],
+        "data_requests": [request(datum="Mllw")],
+        "series_responses": [attempt(0, {"t": JANUARY, "v": "2", "s": "0.2", "q": "p"})],
+    }
+    stacked = downloads.union_blocks(spark, data_folder(spark, tmp_path, **tables))
+    assert rows_of(stacked, "datum", "v", "s", "q") == [("MLLW", 1.0, 0.1, "v"), ("MLLW", 2.0, 0.2, "p")]
+
+
+def test_a_gap_is_only_what_no_request_fetched(spark, tmp_path):
+    requests = [
+        request(1),
+        request(2, begin_date="20150210", end_date="20150220", datum="mllw", units="metric"),
+        request(3, begin_date="20150401", end_date="20150410"),
+        request(4, begin_date="20150201", end_date="20150205", units="english"),
+        request(5, begin_date="20150601", end_date="20150601"),
+        request(6, station_id="unknown", end_date="20150102"),
+    ]
+    log = [attempt(0), attempt(0, request_id=2), attempt(0, request_id=4)]
+    tables = {"data_requests": requests, "series_responses": log, "metadata_responses": [metadata(name="Pier")]}
+    report = downloads.station_gap_report(spark, data_folder(spark, tmp_path, **tables))
+    assert rows_of(report, "name", "gap_begin", "gap_end", "n_requests", "first_request_id") == [
+        (None, time("2015-01-01"), time("2015-01-02"), 1, 6),
+        ("Pier", time(BORDER), time("2015-02-10"), 1, 1),
+        ("Pier", time("2015-02-20"), time("2015-04-10"), 2, 1),
+    ]
 
 
 def test_stacked_tables_line_up_by_name_and_keep_repeats(spark):
@@ -161,9 +219,9 @@ def test_a_resumed_download_fetches_only_what_is_unfinished(spark, tmp_path, out
 
     # The second log no longer knows the finished block, so fetching it again would lose it.
     later = ReplayTransport(spark, data_folder(spark, tmp_path / "later", series_responses=log[:1]))
-    for commits, counts in ((2, (1, 2, 1, 2)), (1, (2, 1, 1, 2))):
+    for calls_per_wave, counts in ((1, (1, 2, 1, 2)), (2, (2, 1, 1, 2))):
         download = ResumableDownload(output)
-        report = download.report(download.load(valid, later, commits))
+        report = download.report(download.load(valid, replace(later, calls_per_wave=calls_per_wave)))
         assert rows_of(report, "blocks_reused", "blocks_fetched", "blocks_missing", "n_rows") == [counts]
         assert rows_of(download.read(), "t", "fields.v") == [(time(BORDER), "late"), (time(MARCH), "b")]
         assert [spark.read.parquet(output.path(table)).count() for table in ("series", "answers")] == [3, 2]

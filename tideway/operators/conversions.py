@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideway.functions import ColumnOrName, as_column
 from tideway.functions.measures import DATUMS, datum_heights, from_metres
 from tideway.functions.times import add_minutes
 from tideway.operators.requests import UNIT_SYSTEMS
@@ -72,15 +73,34 @@ def station_clocks(documents: DataFrame, zones: DataFrame) -> DataFrame:
     return documents.join(F.broadcast(zones), "zone_code", "left")
 
 
-def local_standard_time() -> Column:
+def local_standard_time(t: ColumnOrName = "t") -> Column:
     """GMT ``t`` on a station's standard clock, given the columns of :func:`station_clocks`."""
-    return add_minutes("t", F.col("timezone_corr") * 60)
+    return add_minutes(t, F.col("timezone_corr") * 60)
 
 
-def local_daylight_time() -> Column:
+def local_daylight_time(t: ColumnOrName = "t") -> Column:
     """GMT ``t`` on a station's wall clock, which follows daylight saving where the station does."""
-    wall_clock = F.convert_timezone(F.lit("UTC"), F.col("iana_name"), "t")
-    return F.when(F.col("observe_dst"), wall_clock).otherwise(local_standard_time())
+    wall_clock = F.convert_timezone(F.lit("UTC"), F.col("iana_name"), t)
+    return F.when(F.col("observe_dst"), wall_clock).otherwise(local_standard_time(t))
+
+
+def requested_time(t: ColumnOrName = "t") -> Column:
+    """GMT ``t`` on the clock that ``time_zone`` names, or null if the station's document does not tell it."""
+    zone = F.col("time_zone")
+    local = F.when(zone == "lst", local_standard_time(t)).when(zone == "lst_ldt", local_daylight_time(t))
+    return local.otherwise(as_column(t))
+
+
+def follows_region() -> Column:
+    """Whether the requested clock is that of a region, whose offset changes, instead of a fixed one."""
+    return (F.col("time_zone") == "lst_ldt") & F.col("observe_dst").eqNullSafe(True)
+
+
+def clock_problem() -> Column:
+    """Why :func:`requested_time` is null, or null."""
+    lacks_offset = (F.col("time_zone") != "gmt") & F.isnull("timezone_corr")
+    unknown_zone = F.when(F.isnull("iana_name"), "unknown_zone")
+    return F.when(follows_region(), unknown_zone).when(lacks_offset, "no_offset")
 
 
 def convert_time_zone(series: DataFrame, documents: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Each gauge's observed levels as one series in metres above station zero, and analyses of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import LEVEL_DECIMALS, correlation, datum_heights, to_metres
-from tideway.functions.times import day_of
+from tideway.functions.times import day_of, month_of
 from tideway.operators.conversions import datum_problem
 from tideway.operators.series import OBSERVED_LEVELS, deliveries
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import checkpoint
 
 # The flood thresholds that analyses use, from lowest to highest.
@@ -32,23 +35,30 @@ def height_of(datum: Column | str) -> Column:
     return F.col("heights")[datum]
 
 
-def _observed(readings: DataFrame, gauges: Lookup, how: str) -> DataFrame:
-    observed = deliveries(readings, *OBSERVED_LEVELS).where(F.isnotnull("v"))
-    return gauges.join(observed, how, spread_by="reading_id", has_copies=True)
+def _with_values(readings: DataFrame, products: Sequence[str] = OBSERVED_LEVELS) -> DataFrame:
+    return deliveries(readings, *products).where(F.isnotnull("v"))
 
 
-def level_deliveries(readings: DataFrame, gauges: Lookup) -> DataFrame:
-    """Every delivered level that can be put above station zero, with ``level`` and its gauge's columns."""
+def _above_station_zero(joined: DataFrame) -> DataFrame:
     height = height_of(F.col("datum"))
     level = F.round(to_metres("v", "units") + height, LEVEL_DECIMALS)
-    return _observed(readings, gauges, "inner").where(height.isNotNull()).withColumn("level", level)
+    return joined.where(height.isNotNull()).withColumn("level", level)
+
+
+def level_deliveries(readings: DataFrame, gauges: Lookup, products: Sequence[str] = OBSERVED_LEVELS) -> DataFrame:
+    """Every delivered level that can be put above station zero, with ``level`` and its gauge's columns."""
+    return _above_station_zero(gauges.join(_with_values(readings, products), spread_by="reading_id"))
 
 
 def unconvertible_levels(readings: DataFrame, gauges: Lookup) -> DataFrame:
-    """The delivered levels that :func:`level_deliveries` leaves out, with the ``reason``."""
-    reason = datum_problem(height_of(F.col("datum")))
-    judged = _observed(readings, gauges, "left").select(*readings.columns, reason.alias("reason"))
-    return judged.where(F.isnotnull("reason"))
+    """The delivered levels that :func:`level_deliveries` leaves out, with the ``reason``.
+
+    Each station and datum is judged once, and the levels meet only the few that fail.
+    """
+    observed = _with_values(readings).withColumn("zero", F.struct("station_id", "datum"))
+    zeros = gauges.join(observed.select("station_id", "datum", "zero").distinct(), "left", spread_by=None)
+    problems = zeros.select("zero", datum_problem(height_of(F.col("datum"))).alias("reason")).dropna()
+    return Lookup(problems, "zero").join(observed, spread_by="reading_id").select(*readings.columns, "reason")
 
 
 def gauge_levels(readings: DataFrame, gauges: Lookup, *gauge_columns: Column | str) -> DataFrame:
@@ -57,8 +67,12 @@ def gauge_levels(readings: DataFrame, gauges: Lookup, *gauge_columns: Column | s
     ``gauge_columns`` are carried along from ``gauges``, which saves a second join.
     """
     verified_id = F.when(F.col("q") == "v", F.col("reading_id"))
+    candidates = observed = _with_values(readings)
+    if not gauges.is_small:
+        # This join shuffles, so only each datum's best delivery goes into it.
+        candidates = first_row(observed, ["station_id", "t", "datum"], [verified_id.asc_nulls_last(), "reading_id"])
     return (
-        level_deliveries(readings, gauges)
+        _above_station_zero(gauges.join(candidates, spread_by="t", skewed_like=observed))
         .groupBy("station_id", "t", *gauge_columns)
         .agg(
             F.coalesce(F.min(verified_id), F.min("reading_id")).alias("reading_id"),
@@ -71,20 +85,28 @@ def gauge_levels(readings: DataFrame, gauges: Lookup, *gauge_columns: Column | s
 def box_daily_levels(readings: DataFrame, gauges: Lookup, boxed_stations: DataFrame) -> DataFrame:
     """Per box and day of interest, the mean and highest level above mean sea level of its gauges.
 
-    Gauges are reduced to days before they meet boxes, so each weighs the same in the mean.
+    Gauges are reduced to days before they meet boxes, so each weighs the same in the mean. They meet
+    by month, and only in the months of interest for which the gauge has levels.
     """
     anomaly = F.col("level") - F.col("msl")
-    days = (
+    days = checkpoint(
         gauge_levels(readings, gauges, height_of("MSL").alias("msl"))
         .where(F.isnotnull("msl"))
         .groupBy("station_id", day_of("t").alias("obs_date"))
         .agg(F.avg(anomaly).alias("mean_anomaly"), F.max(anomaly).alias("max_anomaly"))
+        .withColumn("month", month_of("obs_date"))
     )
-    day = F.col("obs_date")
+
+    def of_interest(first: Column, last: Column) -> Column:
+        return (last >= F.coalesce("first_date", last)) & (first <= F.coalesce("last_date", first))
+
+    recorded = Lookup(days.groupBy("station_id").agg(F.collect_set("month").alias("months")), "station_id")
+    months = F.explode(F.filter("months", lambda month: of_interest(month, F.last_day(month)))).alias("month")
     return (
-        Lookup(boxed_stations.select("station_id", "box_id", "first_date", "last_date"), "station_id")
-        .join(days, spread_by="obs_date")
-        .where(day.between(F.coalesce("first_date", day), F.coalesce("last_date", day)))
+        recorded.join(boxed_stations, spread_by="box_id")
+        .select("station_id", "box_id", "first_date", "last_date", months)
+        .join(days, ["station_id", "month"])
+        .where(of_interest(F.col("obs_date"), F.col("obs_date")))
         .groupBy("box_id", "obs_date")
         .agg(
             F.count("*").alias("n_stations"),

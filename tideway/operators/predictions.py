@@ -3,17 +3,18 @@
 The level is mean sea level above the requested datum plus, for each constituent,
 ``node_factor * amplitude * cos(speed * hours + v0u - phase)``, with hours counted from the start of
 the year. Node factors and equilibrium arguments change from year to year and come from a table.
-All times are GMT.
+Times are GMT, except in the local predictions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.functions.measures import datum_heights, from_metres, to_metres
-from tideway.functions.times import MINUTES_PER_DAY, add_minutes, epoch_minutes, from_epoch_minutes
+from tideway.functions.times import MINUTES_PER_DAY, add_minutes, epoch_minutes, from_epoch_minutes, minutes_between
+from tideway.operators.conversions import CLOCK, follows_region, requested_time
 from tideway.operators.tides import RADIUS_MINUTES, with_turns
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.staging import checkpoint, fan_out
+from tideway.patterns.staging import checkpoint, evaluate_once, fan_out
 
 DEFAULT_STEP_MINUTES = 6
 
@@ -23,11 +24,11 @@ _PIECES_PER_TASK = 4096
 
 
 def prediction_years(
-    requests: DataFrame, documents: DataFrame, arguments: DataFrame, margin_minutes: int = 0
+    requests: DataFrame, documents: DataFrame, arguments: DataFrame, margin_minutes: int | Column = 0, *carried: str
 ) -> DataFrame:
     """One row per request and year, with the ``terms`` of its curve or the ``reason`` it has none.
 
-    Each period is widened by ``margin_minutes`` on both sides.
+    Each period is widened by ``margin_minutes`` on both sides. The ``carried`` columns of the requests stay.
     """
     stations = Lookup(_station_harmonics(documents), "station_id")
     by_name = F.map_from_entries(F.collect_set(F.struct("constituent", F.struct("node_factor", "v0u"))))
@@ -62,6 +63,7 @@ def prediction_years(
             epoch_minutes(last).alias("last_minute"),
             step.alias("step"),
             reason.alias("reason"),
+            *carried,
         )
     )
 
@@ -88,7 +90,7 @@ def unpredictable_requests(years: DataFrame) -> DataFrame:
     )
 
 
-def _curve(years: DataFrame) -> DataFrame:
+def _curve(years: DataFrame, *carried: str) -> DataFrame:
     """Add ``t`` and ``v``, with one row per step. Points are numbered from the start of the period."""
     origin, step = F.col("first_minute"), F.col("step")
 
@@ -119,6 +121,7 @@ def _curve(years: DataFrame) -> DataFrame:
             "end_ts",
             from_epoch_minutes("minute").alias("t"),
             from_metres(level, "units").alias("v"),
+            *carried,
         )
     )
 
@@ -140,3 +143,44 @@ def tide_tables(years: DataFrame) -> DataFrame:
         .where(F.isnotnull("turn") & F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
         .select("request_id", "t", "v", F.col("turn").alias("ty"))
     )
+
+
+def local_prediction_years(requests: DataFrame, documents: DataFrame, arguments: DataFrame) -> DataFrame:
+    """:func:`prediction_years` for requests whose bounds are on the clock given by ``time_zone`` and ``CLOCK``."""
+    fixed_offset = F.when(F.col("time_zone") == "gmt", 0).otherwise(F.coalesce(F.abs("timezone_corr") * 60, F.lit(0)))
+    reach = F.when(follows_region(), MINUTES_PER_DAY).otherwise(fixed_offset)
+    margin = reach + F.when(F.col("is_table"), RADIUS_MINUTES).otherwise(0)
+    marked = requests.withColumn("is_table", F.col("interval_code").eqNullSafe("hilo"))
+    return prediction_years(marked, documents, arguments, margin, "is_table", "time_zone", *CLOCK)
+
+
+def local_predictions(years: DataFrame) -> DataFrame:
+    """Curves and tide tables at the times that lie whole steps from each request's begin on its own clock.
+
+    Rows have ``t_gmt``, the local ``t``, and in tide tables ``ty``. An hour that the clock skips
+    gives no rows, and one that it repeats gives them twice.
+    """
+    step, first = F.col("step"), F.col("first_minute")
+
+    def offset_in_week(week: Column) -> Column:
+        new_year = F.make_date("tide_year", F.lit(1), F.lit(1)).cast("timestamp_ntz")
+        moment = add_minutes(new_year, week * 7 * MINUTES_PER_DAY)
+        return minutes_between(moment, requested_time(moment))
+
+    # The local grid is a GMT grid for each offset that the clock has in a year. Mostly they all coincide.
+    offsets = F.transform(F.sequence(F.lit(0), F.lit(53)), offset_in_week)
+    origins = F.transform(offsets, lambda offset: first + F.pmod(epoch_minutes("begin_ts") - offset - first, step))
+    usable = years.where(F.isnull("reason"))
+    grids = usable.withColumn("first_minute", F.explode(F.array_compact(F.array_distinct(origins))))
+
+    def points(is_table: bool) -> DataFrame:
+        return (
+            _curve(grids.where(F.col("is_table") == is_table), "step", "time_zone", *CLOCK)
+            .transform(evaluate_once, local=requested_time())
+            .where(minutes_between("begin_ts", "local") % step == 0)
+            .withColumn("in_period", F.col("local").between(F.col("begin_ts"), F.col("end_ts")))
+        )
+
+    turns = with_turns(points(True).withColumn("v", F.round("v", 3)), ["request_id"], "local", "in_period")
+    both = points(False).unionByName(turns.where(F.isnotnull("turn")), allowMissingColumns=True)
+    return both.where("in_period").selectExpr("request_id", "t AS t_gmt", "local AS t", "v", "turn AS ty")

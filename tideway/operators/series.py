@@ -15,6 +15,9 @@ SLOT = [*SERIES, "t"]
 
 OBSERVED_LEVELS = ("water_level", "hourly_height", "one_minute_water_level")
 
+# A column that marks a table as holding first deliveries only, so that they need not be picked out again.
+ALREADY_COUNTED = "already_counted"
+
 # The sketches that all tasks make of one busy product and year are first merged in this many groups.
 _MERGE_TASKS = 256
 
@@ -31,6 +34,8 @@ def counted_readings(readings: DataFrame, *products: str) -> DataFrame:
     Rows with equal ``reading_id`` are copies, so each column can pick its winner by itself. That
     keeps this a hash aggregation for numeric columns, and lets Catalyst drop the unused ones.
     """
+    if ALREADY_COUNTED in readings.columns:
+        return deliveries(readings, *products).drop(ALREADY_COUNTED)
     values = [name for name in readings.columns if name not in (*SLOT, "reading_id")]
     return (
         deliveries(readings, *products)
@@ -41,6 +46,8 @@ def counted_readings(readings: DataFrame, *products: str) -> DataFrame:
 
 def counted_rows(readings: DataFrame, *products: str) -> DataFrame:
     """The same rows as :func:`counted_readings`, found by sorting, which is faster if text columns are kept."""
+    if ALREADY_COUNTED in readings.columns:
+        return counted_readings(readings, *products)
     return first_row(deliveries(readings, *products), SLOT, ["reading_id"])
 
 
@@ -74,10 +81,11 @@ def select_series(readings: DataFrame, valid: DataFrame) -> DataFrame:
         "product",
         "slice",
     )
-    candidates = with_join_slice(counted_readings(in_wanted_slices(readings, wanted)))
+    counted = counted_readings(in_wanted_slices(readings, wanted))
     in_period = F.col("t").between(F.col("begin_ts"), F.col("end_ts"))
     in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))
-    return wanted.join(candidates, spread_by="t").where(in_period & in_bin).select("request_id", *readings.columns)
+    selected = wanted.join(with_join_slice(counted), spread_by=None).where(in_period & in_bin)
+    return selected.select("request_id", *readings.drop(ALREADY_COUNTED).columns)
 
 
 def on_grid(minutes: int | Column) -> Column:
@@ -130,4 +138,9 @@ def distinct_counts(readings: DataFrame) -> DataFrame:
         merged = F.hll_union_agg(name)
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
 
-    return yearly.rollup("product", "obs_year").agg(F.sum("n_rows").alias("n_rows"), *map(estimate, identities))
+    rolled = yearly.rollup("product", "obs_year").agg(F.sum("n_rows").alias("n_rows"), *map(estimate, identities))
+    # A rollup of no rows has no grand total, so one of zeros is added to it.
+    counts = ["n_rows", *identities]
+    zeros = readings.sparkSession.range(1, numPartitions=1).select(*(F.col("id").alias(name) for name in counts))
+    with_total = rolled.unionByName(zeros, allowMissingColumns=True)
+    return with_total.groupBy("product", "obs_year").agg(*(F.sum(name).alias(name) for name in counts))

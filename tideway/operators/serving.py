@@ -1,36 +1,35 @@
-"""Answering requests from stored readings, in the datum, units, interval and time zone of each."""
+"""Answering requests from stored data, in the datum, units, interval and time zone of each."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from functools import partial, reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.measures import from_metres
-from tideway.functions.times import MINUTES_PER_DAY, add_minutes
-from tideway.operators.conversions import CLOCK, convert_units, local_daylight_time, local_standard_time, station_clocks
-from tideway.operators.levels import gauge_levels, gauge_lookup, height_of
-from tideway.operators.requests import effective_arguments
-from tideway.operators.series import counted_readings, on_grid
-from tideway.operators.tides import RADIUS_MINUTES, high_low
+from tideway.functions.measures import from_metres, to_metres
+from tideway.functions.times import MINUTES_PER_DAY, add_minutes, day_of, month_of
+from tideway.operators import predictions
+from tideway.operators.conversions import CLOCK, clock_problem, convert_units, requested_time, station_clocks
+from tideway.operators.currents import max_slack
+from tideway.operators.levels import GAUGE_FIELDS, gauge_levels, gauge_lookup, height_of, level_deliveries
+from tideway.operators.records import union_blocks
+from tideway.operators.requests import effective_arguments, interval_minutes
+from tideway.operators.series import counted_rows, on_grid
+from tideway.operators.tides import RADIUS_MINUTES, tide_type, with_turns
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
 from tideway.patterns.slices import in_wanted_slices, slices_between, with_join_slice
-from tideway.patterns.staging import checkpoint
+from tideway.patterns.staging import checkpoint, concurrently
+from tideway.sources.output import stage
 
 
 class StoredRequests(ABC):
     """Valid requests with their station's clock, their ``step`` in minutes, and any ``reason`` to refuse them."""
 
     def __init__(self, valid: DataFrame, stations: Lookup, step: Column, obstacles: Mapping[str, Column], *own: Column):
-        zone = F.col("time_zone")
-        uses_region = (zone == "lst_ldt") & F.col("observe_dst").eqNullSafe(True)
-        obstacles = {
-            **obstacles,
-            "unknown_zone": uses_region & F.isnull("iana_name"),
-            "no_offset": ~uses_region & (zone != "gmt") & F.isnull("timezone_corr"),
-        }
         self.requests = checkpoint(
             stations.join(effective_arguments(valid), "left", spread_by="request_id").select(
                 *("request_id", "station_id", "product", "begin_ts", "end_ts", "time_zone", *CLOCK, *own),
@@ -46,33 +45,45 @@ class StoredRequests(ABC):
 
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
-        without_rows = self.requests.join(answers.select("request_id").distinct(), "request_id", "anti")
-        reason = F.coalesce("reason", F.lit("no_stored_data"))
-        return without_rows.select("request_id", "station_id", "product", reason.alias("reason"))
+        return _without_answers(self.explained(), answers)
 
-    def _wanted(self, *keys: str, margin: int = 0) -> Lookup:
+    def explained(self) -> DataFrame:
+        """Every request with the ``reason`` that it would have for getting no rows."""
+        reason = F.coalesce("reason", clock_problem(), F.lit("no_stored_data"))
+        return self.requests.select("request_id", "station_id", "product", reason.alias("reason"))
+
+    def _wanted(self, *keys: str, margin: int | Column = 0, only: Column | str = "true") -> Lookup:
         """The requests by ``keys`` and slice. Bounds are local, so slices reach as far as a clock can be off."""
         leeway = F.greatest(F.abs("timezone_corr") * 60, F.lit(MINUTES_PER_DAY)) + margin
         slices = slices_between(add_minutes("begin_ts", -leeway), add_minutes("end_ts", leeway))
-        return Lookup(self.requests.where(F.isnull("reason")).withColumn("slice", slices), *keys, "slice")
+        return Lookup(self.requests.where(F.isnull("reason")).where(only).withColumn("slice", slices), *keys, "slice")
 
     @staticmethod
-    def _match(wanted: Lookup, stored: DataFrame) -> DataFrame:
-        """Pair requests with the rows on their grid and in their period. ``t`` turns local, and GMT is ``t_gmt``."""
-        zone = F.col("time_zone")
-        local = F.when(zone == "lst", local_standard_time()).when(zone == "lst_ldt", local_daylight_time())
-        return (
-            wanted.join(with_join_slice(stored), spread_by="t")
-            .where(on_grid(F.col("step")))
-            .withColumns({"t_gmt": F.col("t"), "t": local.otherwise(F.col("t"))})
-            .where(F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
-        )
+    def _pair(wanted: Lookup, stored: DataFrame) -> DataFrame:
+        """Pair requests with the rows on their grid and near their period. ``t`` turns local, and GMT is ``t_gmt``.
+
+        ``stored`` has no repeats, so a slice holds a bounded number of its rows.
+        """
+        paired = wanted.join(with_join_slice(stored), spread_by=None).where(on_grid(F.col("step")))
+        return paired.withColumns({"t_gmt": F.col("t"), "t": requested_time()})
+
+
+def _in_period() -> Column:
+    return F.col("t").between(F.col("begin_ts"), F.col("end_ts"))
+
+
+def _without_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    return requests.join(answers.select("request_id").distinct(), "request_id", "anti")
+
+
+def _clocks(documents: DataFrame, zones: DataFrame, *more_columns: Column | str) -> Lookup:
+    return Lookup(station_clocks(documents, zones).select("station_id", *CLOCK, *more_columns), "station_id")
 
 
 class _GaugeRequests(StoredRequests):
     """Requests that are served from all of a gauge's level products, in any datum whose height it knows."""
 
-    # The products served, and the minutes between their values.
+    # The products served, and the minutes between the levels that they draw on.
     STEPS: ClassVar[dict[str, int]]
 
     def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
@@ -99,12 +110,18 @@ class LevelRequests(_GaugeRequests):
     def answers(self, readings: DataFrame) -> DataFrame:
         wanted = self._wanted("station_id")
         candidates = in_wanted_slices(readings.where(on_grid(min(self.STEPS.values()))), wanted)
-        matched = self._match(wanted, gauge_levels(candidates, self.gauges))
+        matched = self._pair(wanted, gauge_levels(candidates, self.gauges)).where(_in_period())
         return matched.select("request_id", "t_gmt", "t", self._as_asked("level"))
 
 
+class AllLevelRequests(LevelRequests):
+    """Serves one-minute levels too."""
+
+    STEPS = LevelRequests.STEPS | {"one_minute_water_level": 1}
+
+
 class HighLowRequests(_GaugeRequests):
-    """Serves observed high and low waters."""
+    """Serves observed high and low waters. ``HH`` and ``LL`` mark the extremes of each day on the request's clock."""
 
     STEPS = {"high_low": 1}
 
@@ -112,26 +129,161 @@ class HighLowRequests(_GaugeRequests):
         # Whether a tide is its day's highest depends on the whole day, and on the hours around that.
         wanted = self._wanted("station_id", margin=MINUTES_PER_DAY + RADIUS_MINUTES)
         levels = gauge_levels(in_wanted_slices(readings, wanted), self.gauges).withColumnRenamed("level", "v")
-        matched = self._match(wanted, high_low(levels, ["station_id"]))
-        return matched.select("request_id", "t_gmt", "t", self._as_asked("v"), "ty")
+        tides = self._pair(wanted, with_turns(levels, ["station_id"]).where(F.isnotnull("turn"))).dropna(subset="t")
+        ranked = tides.withColumn("ty", tide_type(["request_id"], "t_gmt"))
+        return ranked.where(_in_period()).select("request_id", "t_gmt", "t", self._as_asked("v"), "ty")
+
+
+class MeanRequests(_GaugeRequests):
+    """Serves daily and monthly means: the first one stored, or else that of the levels at whole hours."""
+
+    STEPS = {"daily_mean": 60, "monthly_mean": 60}
+
+    def answers(self, readings: DataFrame) -> DataFrame:
+        """One row per request and day or month that starts in its period, with the ``origin`` of the mean.
+
+        A stored mean keeps its date in every time zone. A computed one is over the request's own days.
+        """
+        is_monthly = F.col("product") == "monthly_mean"
+        start = F.when(is_monthly, month_of("t")).otherwise(day_of("t")).cast("timestamp_ntz")
+        wanted = self._wanted("station_id", margin=F.when(is_monthly, 31).otherwise(1) * MINUTES_PER_DAY)
+        nearby = in_wanted_slices(readings, wanted)
+
+        delivered = level_deliveries(nearby, self.gauges, tuple(self.STEPS)).withColumn("t", start)
+        means = first_row(delivered, ["station_id", "product", "t"], ["reading_id"])
+        means = with_join_slice(means.select("station_id", F.col("product").alias("stored_product"), "t", "level"))
+        stored = wanted.join(means, spread_by=None).where("product = stored_product")
+        hourly = self._pair(wanted, gauge_levels(nearby.where(on_grid(60)), self.gauges)).withColumn("t", start)
+
+        def candidates(rows: DataFrame, origin: str) -> DataFrame:
+            return rows.where(_in_period()).select("request_id", "t", self._as_asked("level").alias(origin))
+
+        is_stored = F.count("stored") > 0
+        return (
+            candidates(stored, "stored")
+            .unionByName(candidates(hourly, "computed"), allowMissingColumns=True)
+            .groupBy("request_id", "t")
+            .agg(
+                F.coalesce(F.max("stored"), F.avg("computed")).alias("v"),
+                F.when(is_stored, "stored").otherwise("computed").alias("origin"),
+                F.when(~is_stored, F.count("computed")).alias("n_values"),
+            )
+        )
+
+
+class PredictionRequests(StoredRequests):
+    """Serves tide curves and tide tables from harmonic constituents. It needs no readings."""
+
+    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame, arguments: DataFrame):
+        obstacles = {"product_not_served": F.col("product") != "predictions"}
+        step = interval_minutes(predictions.DEFAULT_STEP_MINUTES)
+        super().__init__(valid, _clocks(documents, zones), step, obstacles, "datum", "units", "interval_code")
+        self.years = predictions.local_prediction_years(self.requests.where(F.isnull("reason")), documents, arguments)
+
+    def answers(self, readings: DataFrame | None = None) -> DataFrame:
+        return predictions.local_predictions(self.years)
+
+    def explained(self) -> DataFrame:
+        lack = F.when(F.every(F.isnotnull("reason")), F.min("reason")).alias("lack")
+        requests = super().explained().join(self.years.groupBy("request_id").agg(lack), "request_id", "left")
+        return requests.withColumn("reason", F.coalesce("lack", "reason")).drop("lack")
+
+
+class DatumRequests(StoredRequests):
+    """Serves the datums in a station's document, whatever the period and zone. It needs no readings."""
+
+    # The entries that are intervals in hours instead of heights.
+    _IN_HOURS = ("HWI", "LWI")
+
+    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
+        def counts(entry: Column, place: Column) -> Column:
+            return (F.array_position("datums.datums.name", entry["name"]) == place + 1) & entry["value"].isNotNull()
+
+        listed = F.struct(F.filter("datums.datums", counts).alias("entries"), "datums.units").alias("listed")
+        obstacles = {
+            "product_not_served": F.col("product") != "datums",
+            "no_document": F.isnull("listed"),
+            "no_datums": F.get("listed.entries", 0).isNull(),
+        }
+        super().__init__(valid, _clocks(documents, zones, listed), F.lit(1), obstacles, "listed")
+
+    def answers(self, readings: DataFrame | None = None) -> DataFrame:
+        """One row per request and datum ``name``."""
+        value = F.col("value")
+        height = from_metres(to_metres(value, "listed.units"), "wanted_units")
+        v = F.when(F.col("name").isin(*self._IN_HOURS), value).otherwise(height)
+        entries = self.requests.where(F.isnull("reason")).select("*", F.inline("listed.entries"))
+        return entries.select("request_id", "name", v.alias("v"))
 
 
 class MeasurementRequests(StoredRequests):
-    """Serves the products that have no datum, such as weather and currents, by the first delivery in any units."""
+    """Serves the products that have no datum, such as weather and currents, by the first delivery in any units.
+
+    The interval ``max_slack`` gives the floods, ebbs and slacks of predicted currents, named in ``event``.
+    """
 
     def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame, factors: DataFrame):
         self.factors = factors
-        clocks = Lookup(station_clocks(documents, zones).select("station_id", *CLOCK), "station_id")
-        interval = F.col("interval_code")
-        step = F.when(interval.isNull(), 1).when(interval == "h", 60)
-        step = step.when(interval.rlike(r"\A[1-9]\d{0,3}\z"), interval.try_cast("int"))
+        wants_events = (F.col("product") == "currents_predictions") & F.col("interval_code").eqNullSafe("max_slack")
+        step = F.when(wants_events, 1).otherwise(interval_minutes(1))
         obstacles = {"product_not_served": F.col("needs_datum"), "interval_not_served": step.isNull()}
-        super().__init__(valid, clocks, step, obstacles, F.col("bin_num").alias("wanted_bin"))
+        own = F.col("bin_num").alias("wanted_bin"), wants_events.alias("wants_events")
+        super().__init__(valid, _clocks(documents, zones), step, obstacles, *own)
 
     def answers(self, readings: DataFrame) -> DataFrame:
-        wanted = self._wanted("station_id", "product")
-        candidates = counted_readings(in_wanted_slices(readings, wanted))
+        columns = ["request_id", "product", "wanted_units", "units", "t_gmt", "t", "v"]
+        values = self._values(readings).select(*columns, "s", "d", "g", "f")
+        both = values.unionByName(self._events(readings).select(*columns, "event"), allowMissingColumns=True)
+        converted = convert_units(both, self.factors, F.col("wanted_units"))
+        return converted.select("request_id", "t_gmt", "t", "v", "s", "d", "g", "f", "event")
+
+    def _values(self, readings: DataFrame) -> DataFrame:
+        wanted = self._wanted("station_id", "product", only="NOT wants_events")
+        paired = self._pair(wanted, counted_rows(in_wanted_slices(readings, wanted)))
         in_bin = F.isnull("wanted_bin") | (F.col("wanted_bin") == F.col("bin_num"))
-        chosen = first_row(self._match(wanted, candidates).where(in_bin), ["request_id", "t_gmt"], ["reading_id"])
-        converted = convert_units(chosen, self.factors, F.col("wanted_units"))
-        return converted.select("request_id", "t_gmt", "t", "v", "s", "d", "g")
+        return first_row(paired.where(_in_period() & in_bin), ["request_id", "t_gmt"], ["reading_id"])
+
+    def _events(self, readings: DataFrame) -> DataFrame:
+        """Events come from a bin's whole record, since a flood or ebb lasts across any gap."""
+        wanted = self._wanted("station_id", "product", only="wants_events")
+        asked = wanted.table.selectExpr("station_id", "wanted_bin AS bin_num").distinct()
+        bins = Lookup(asked, "station_id", "bin_num")
+        predicted = bins.restrict(readings.where("product = 'currents_predictions'"), spread_by="reading_id")
+        merged = first_row(predicted, ["station_id", "bin_num", "t"], ["reading_id"]).where(F.isnotnull("v"))
+        one_series = {"datum": F.lit(None).cast("string"), "units": F.lit("metric")}
+        events = max_slack(convert_units(merged, self.factors, "metric").withColumns(one_series))
+        return self._pair(wanted, events).where(_in_period() & (F.col("wanted_bin") == F.col("bin_num")))
+
+
+class AnyRequests:
+    """Serves every product, by handing each valid request to the one kind of :class:`StoredRequests` that fits it."""
+
+    COLUMNS = ("request_id", "t_gmt", "t", "label", "station_id", "product", "v", "s", "d", "g", "f", "n_values")
+
+    def __init__(
+        self, valid: DataFrame, documents: DataFrame, zones: DataFrame, factors: DataFrame, arguments: DataFrame
+    ):
+        self.spark, self.valid = valid.sparkSession, checkpoint(valid)
+        clock = ("zone_code", "timezone_corr", "observe_dst")
+        described = checkpoint(documents.select(*GAUGE_FIELDS, "tidal_constituents", *clock))
+        routes = [
+            *((kind, list(kind.STEPS)) for kind in (AllLevelRequests, HighLowRequests, MeanRequests)),
+            (partial(PredictionRequests, arguments=arguments), ["predictions"]),
+            (DatumRequests, ["datums"]),
+        ]
+        shares = [(kind, F.col("product").isin(products)) for kind, products in routes]
+        shares.append((partial(MeasurementRequests, factors=factors), ~reduce(or_, (share for _, share in shares))))
+        makers = (partial(kind, self.valid.where(share), described, zones) for kind, share in shares)
+        self.kinds: list[StoredRequests] = concurrently(self.spark, makers)
+
+    def answers(self, readings: DataFrame) -> DataFrame:
+        """The answers of all kinds. ``label`` is a tide's type, a current's event or a datum's name."""
+        parts = concurrently(self.spark, (partial(kind.answers, readings) for kind in self.kinds))
+        labelled = (part.withColumnsRenamed(dict.fromkeys(("ty", "event", "name"), "label")) for part in parts)
+        rows = union_blocks(*concurrently(self.spark, (partial(stage, part) for part in labelled)))
+        subjects = Lookup(self.valid.select("request_id", "station_id", "product"), "request_id")
+        return subjects.join(rows, spread_by="t").select(*self.COLUMNS)
+
+    def unanswered(self, answers: DataFrame) -> DataFrame:
+        """Once each, the requests that got no row in ``answers``, with the ``reason``."""
+        return _without_answers(union_blocks(*(kind.explained() for kind in self.kinds)), answers)

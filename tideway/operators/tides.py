@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tideway.functions.measures import from_metres
 from tideway.functions.times import add_minutes, day_of, from_epoch_minutes, month_of
-from tideway.operators.series import SERIES, counted_values
+from tideway.operators.series import SERIES, counted_values, deliveries
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.slices import is_own, with_margins
 from tideway.patterns.staging import evaluate_once
@@ -65,11 +65,16 @@ def _turn(v: Column, place: Column, radius: int) -> Column:
 
 def high_low(values: DataFrame, keys: Sequence[str] = tuple(SERIES), radius: int = RADIUS_MINUTES) -> DataFrame:
     """The high and low waters. ``ty`` is ``HH`` or ``LL`` for each GMT day's most extreme, else ``H`` or ``L``."""
+    turns = with_turns(values, keys, radius=radius).where(F.isnotnull("turn"))
+    return turns.select(*keys, "t", "v", tide_type([*keys, "slice"]).alias("ty"))
+
+
+def tide_type(keys: Sequence[str], tie_breaker: str = "t") -> Column:
+    """``turn``, doubled for the highest high and the lowest low of each date of ``t``."""
     turn = F.col("turn")
     most_extreme_first = F.when(turn == "H", -F.col("v")).otherwise(F.col("v"))
-    day = Window.partitionBy(*keys, "slice", day_of("t"), turn).orderBy(most_extreme_first, "t")
-    ty = F.when(F.row_number().over(day) == 1, F.concat(turn, turn)).otherwise(turn)
-    return with_turns(values, keys, radius=radius).where(turn.isNotNull()).select(*keys, "t", "v", ty.alias("ty"))
+    day = Window.partitionBy(*keys, day_of("t"), turn).orderBy(most_extreme_first, tie_breaker)
+    return F.when(F.row_number().over(day) == 1, F.concat(turn, turn)).otherwise(turn)
 
 
 def tidal_days(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,7 +140,7 @@ def subordinate_tide_tables(readings: DataFrame, offset_stations: DataFrame) ->
     offsets = ["offset_mode", "high_minutes", "low_minutes", "high_height", "low_height"]
     by_reference = offset_stations.select("reference_id", "station_id", *offsets)
     stations = Lookup(by_reference.toDF("station_id", "subordinate_id", *offsets), "station_id")
-    predicted = counted_values(stations.prefilter(readings), "predictions")
+    predicted = counted_values(stations.restrict(deliveries(readings, "predictions"), spread_by="reading_id"))
     turns = with_turns(predicted, SERIES, "reading_id").where(F.isnotnull("turn"))
 
     minutes, height = (

@@ -3,18 +3,18 @@
 Given a ``transport`` they call the service; by default they replay the calls logged in ``data_dir``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.times import timestamp
-from tideway.operators import answers, field_types, records
+from tideway.operators import answers, cached_download, field_types, open_gaps, records
 from tideway.operators.boxes import inside_box
 from tideway.operators.documents import latest_documents
-from tideway.operators.download import Download
-from tideway.operators.requests import effective_arguments, split_ranges
-from tideway.operators.series import SLOT
+from tideway.operators.download import SUBJECT, Download, fetch_records
+from tideway.operators.requests import effective_arguments, rejected_requests, split_ranges
+from tideway.operators.series import SLOT, deliveries
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import FIRST_LOAD_UNTIL, LAT_COORDS, LON_COORDS
@@ -51,6 +51,32 @@ def get_data(
     return written["series"]
 
 
+def cached_get_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport | None = None
+) -> DataFrame:
+    """Answer requests from stored data first, and fetch only the blocks that it does not cover without holes.
+
+    Requests for ``datums``, which are no series, are left out. Writes ``blocks_to_fetch`` before any
+    call, and then ``series``, ``missing_blocks``, ``request_status``, ``rejected_requests`` and
+    ``untimed_records``.
+    """
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
+    checked = checkpoint(inputs.checked_requests.where("NOT (is_valid AND product = 'datums')"))
+    valid = checked.where("is_valid")
+    stored = cached_download.in_blocks(inputs.stored_requests(valid).answers(inputs.readings), valid)
+    plan = checkpoint(cached_download.plan_blocks(valid, stored))
+    fetched, arrived = fetch_records(out.write("blocks_to_fetch", plan.where("NOT cached")), inputs.service)
+    arrived = records.with_month_starts(arrived)
+    written = out.write_all(
+        series=cached_download.merged_series(plan, stored, arrived),
+        missing_blocks=in_few_files(answers.missing_blocks(fetched, *SUBJECT)),
+        request_status=cached_download.cached_status(checked, plan, fetched),
+        rejected_requests=rejected_requests(checked),
+        untimed_records=in_few_files(records.untimed_records(arrived, *SUBJECT)),
+    )
+    return written["series"].select("request_id", "t", *SUBJECT, "origin", "v")
+
+
 def bbox_water_levels(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +125,7 @@ def missing_blocks(
     Writes ``missing_blocks``.
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("missing_blocks")
-    return out.write("missing_blocks", answers.missing_blocks(inputs.answers))
+    return out.write("missing_blocks", answers.missing_blocks(inputs.outcomes))
 
 
 def request_status(
@@ -107,24 +133,39 @@ def request_status(
 ) -> DataFrame:
     """Tell whether each request was invalid, failed, empty, partial or ok. Writes ``request_status``."""
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("request_status")
-    return out.write("request_status", answers.request_status(inputs.checked_requests, inputs.answers))
+    return out.write("request_status", answers.request_status(inputs.checked_requests, inputs.outcomes))
+
+
+def station_gap_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell for each station, by name, which periods failed and were fetched by no other request either.
+
+    Writes ``station_gaps``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return Output(spark, output).write("station_gaps", open_gaps.station_gap_report(inputs.outcomes, inputs.documents))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the gaps that are worth another try into new requests. Writes ``refetch_requests``."""
-    return Output(spark, output).write("refetch_requests", answers.refetch_plan(Inputs(spark, data_dir).answers))
+    return Output(spark, output).write("refetch_requests", answers.refetch_plan(Inputs(spark, data_dir).outcomes))
 
 
 def resume_get_data(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_at: str = FIRST_LOAD_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    stop_at: str = FIRST_LOAD_UNTIL,
 ) -> DataFrame:
-    """Replay a download up to ``stop_at``, resume it from storage, and report what the second run did.
+    """Start or resume the download in ``output``, and report per request what was reused and what was fetched.
 
-    Keeps ``answers`` and ``series``; see :class:`ResumableDownload`.
+    A replay first stores what had been logged by ``stop_at``, and then resumes from there. Keeps
+    ``answers`` and ``series``; see :class:`ResumableDownload`.
     """
-    inputs, out = Inputs(spark, data_dir), Output(spark, output)
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output)
     valid = checkpoint(inputs.valid_requests)
-    ResumableDownload(out).load(valid, ReplayTransport(spark, data_dir, until=stop_at))
+    if transport is None:
+        ResumableDownload(out).load(valid, ReplayTransport(spark, data_dir, until=stop_at))
     resumed = ResumableDownload(out)
     return resumed.report(resumed.load(valid, inputs.service))
 
@@ -147,21 +188,24 @@ def archive_series(
     return archive.read().select(*SLOT, "request_id", "v", "f", "q")
 
 
-def infer_field_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def infer_field_types(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schemas: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
     """Find the one type that fits all fetched values of each product and field.
 
     Writes ``records``, ``field_types``, and below ``typed`` a table per product with such columns.
+    ``schemas`` declares the columns of some products instead, like ``{"wind": {"s": "double"}}``.
+    Fields that get no column stay in the map ``other_fields``.
     """
     out = Output(spark, output)
     fetched = records.all_records(Inputs(spark, data_dir).answers)
     stored = out.write("records", fetched.select(*BLOCK, "pos", "t", "fields", "product"), "product")
     types = out.write("field_types", field_types.infer_field_types(stored, "product"))
-    out.write_all(
-        **{
-            f"typed/{product}": field_types.coerce_numeric(stored.where(F.col("product") == product), schema)
-            for product, schema in field_types.collect_schemas(types, F.col("product")).items()
-        }
-    )
+    typed = field_types.typed_tables(stored, types, schemas or {})
+    out.write_all(**{f"typed/{product}": table for product, table in typed.items()})
     return types
 
 
@@ -188,7 +232,11 @@ def parse_observation_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all fetched series as one table with a column per field, numeric where all its values are."""
+    """Give all fetched series as one table with their product and a typed column per field.
+
+    A field that holds words as well as numbers has the numbers in its own column, and in ``<field>_text``
+    the values as sent, for just the products in which words occur.
+    """
     inputs = Inputs(spark, data_dir)
     return Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service).wide_series
 
@@ -201,8 +249,10 @@ def union_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     in_gmt = effective_arguments(inputs.answers).where(F.col("time_zone") == "gmt")
     fetched = records.all_records(in_gmt).where(F.isnotnull("t"))
+    numbers, texts = ("v", "s", "d", "g"), ("f", "q")
     return records.union_blocks(
-        inputs.readings.select(*SLOT, "v", "reading_id"), fetched.select(*BLOCK, *SLOT, records.number_field("v"))
+        deliveries(inputs.readings).select(*SLOT, *numbers, *texts, "reading_id"),
+        fetched.select(*BLOCK, *SLOT, *map(records.number_field, numbers), *map(records.text_field, texts)),
     )
 
 

@@ -4,22 +4,36 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideway.operators.answers import fetch_answers
+from tideway.operators.answers import fetch_answers, fetch_outcomes
 from tideway.operators.catalog import current_listings, station_catalog
 from tideway.operators.documents import latest_documents
 from tideway.operators.requests import validate_requests
+from tideway.operators.series import ALREADY_COUNTED
+from tideway.operators.serving import AnyRequests
+from tideway.sources.output import Output, exists
 from tideway.sources.tables import read_table
 from tideway.sources.transport import ReplayTransport, Transport
+from tideway.stores.readings import ReadingArchive
+from tideway.stores.stations import DocumentStore
+
+STORES_SETTING = "spark.tideway.stores"
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy DataFrames over ``data_dir``. Calls go to ``transport``, or else are replayed from its logs."""
+    """Lazy DataFrames over ``data_dir``. Calls go to ``transport``, or else are replayed from its logs.
+
+    ``stores``, by default the setting ``spark.tideway.stores``, names an output folder that
+    ``station_documents`` and ``stream_archive_readings`` keep up to date. Whichever of their tables it
+    holds is read instead of parsing the metadata log, or picking first deliveries, again.
+    """
 
     spark: SparkSession
     data_dir: str
     transport: Transport | None = None
+    stores: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -32,6 +46,12 @@ class Inputs:
     def readings(self) -> DataFrame:
         return self.table("readings")
 
+    @cached_property
+    def first_readings(self) -> DataFrame:
+        """The readings for work in which only the first delivery of each series and time counts."""
+        stores = self._stores_with("archive")
+        return ReadingArchive(stores).read().withColumn(ALREADY_COUNTED, F.lit(True)) if stores else self.readings
+
     @cached_property
     def checked_requests(self) -> DataFrame:
         return validate_requests(self.table("data_requests"), self.table("product_rules"))
@@ -45,10 +65,25 @@ class Inputs:
         """The classified deciding answer to every block of the valid requests."""
         return fetch_answers(self.valid_requests, self.service)
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """The same as ``answers`` without their bodies, which is all that reports need."""
+        return fetch_outcomes(self.valid_requests, self.service)
+
     @cached_property
     def documents(self) -> DataFrame:
-        return latest_documents(self.table("metadata_responses"))
+        stores = self._stores_with("documents")
+        return DocumentStore(stores).read() if stores else latest_documents(self.table("metadata_responses"))
 
     @cached_property
     def catalog(self) -> DataFrame:
         return station_catalog(current_listings(self.service.catalog()))
+
+    def stored_requests(self, valid: DataFrame) -> AnyRequests:
+        """Valid requests for any products, ready to be answered from ``readings``."""
+        fixed = map(self.table, ("zone_names", "unit_factors", "tide_arguments"))
+        return AnyRequests(valid, self.documents, *fixed)
+
+    def _stores_with(self, table: str) -> Output | None:
+        folder = self.stores or self.spark.conf.get(STORES_SETTING, None)
+        return Output(self.spark, folder) if folder and exists(self.spark, f"{folder}/{table}") else None

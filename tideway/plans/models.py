@@ -11,18 +11,18 @@ from tideway.sources.output import Output
 
 def fit_constituents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn each gauge's six main tidal constituents from its hourly heights. Writes ``fitted_constituents``."""
-    fitted = harmonics.fit_constituents(counted_values(Inputs(spark, data_dir).readings, "hourly_height"))
+    fitted = harmonics.fit_constituents(counted_values(Inputs(spark, data_dir).first_readings, "hourly_height"))
     return Output(spark, output).write("fitted_constituents", fitted)
 
 
 def sea_level_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each gauge's long-term sea level trend from its monthly means, allowing for the seasons."""
-    return long_term.sea_level_trends(counted_values(Inputs(spark, data_dir).readings, "monthly_mean"))
+    return long_term.sea_level_trends(counted_values(Inputs(spark, data_dir).first_readings, "monthly_mean"))
 
 
 def flood_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each gauge's 10-year and 100-year water level from its annual maxima."""
-    return long_term.flood_return_levels(counted_readings(Inputs(spark, data_dir).readings, "monthly_mean"))
+    return long_term.flood_return_levels(counted_readings(Inputs(spark, data_dir).first_readings, "monthly_mean"))
 
 
 def surge_weather_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,12 +13,12 @@ from tideway.sources.output import Output
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outages of every series, measured against its own usual step."""
-    return quality.series_gaps(counted_values(Inputs(spark, data_dir).readings))
+    return quality.series_gaps(counted_values(Inputs(spark, data_dir).first_readings))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, max_gap: int = 30) -> DataFrame:
     """Complete six-minute water levels by interpolating short gaps, leaving long outages open."""
-    return quality.fill_short_gaps(counted_values(Inputs(spark, data_dir).readings, "water_level"), max_gap)
+    return quality.fill_short_gaps(counted_values(Inputs(spark, data_dir).first_readings, "water_level"), max_gap)
 
 
 def quality_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def sensor_faults(spark: SparkSession, data_dir: str, output: str | None = None)
 
     Writes ``levels`` in one pass as two tables: ``verdict=screened`` and ``verdict=quarantined``.
     """
-    counted = counted_rows(Inputs(spark, data_dir).readings, "water_level", "one_minute_water_level")
+    counted = counted_rows(Inputs(spark, data_dir).first_readings, "water_level", "one_minute_water_level")
     verdict = F.when(F.isnull("fault"), "screened").otherwise("quarantined")
     judged = quality.screen_levels(counted.where(F.isnotnull("v"))).withColumn("verdict", verdict)
     written = Output(spark, output).write("levels", judged, "verdict")

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tideway.operators import conversions, currents, predictions, series, stations, tides
 from tideway.operators.requests import rejected_requests
 from tideway.operators.series import OBSERVED_LEVELS, SLOT, counted_readings, counted_rows, counted_values
-from tideway.operators.serving import HighLowRequests, LevelRequests, MeasurementRequests, StoredRequests
+from tideway.operators.serving import (
+    AnyRequests,
+    HighLowRequests,
+    LevelRequests,
+    MeanRequests,
+    MeasurementRequests,
+    PredictionRequests,
+    StoredRequests,
+)
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
 
@@ -18,7 +26,7 @@ from tideway.sources.output import Output
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every valid request the stored readings of its station, product and period, unconverted."""
     inputs = Inputs(spark, data_dir)
-    selected = series.select_series(inputs.readings, inputs.valid_requests)
+    selected = series.select_series(inputs.first_readings, inputs.valid_requests)
     return selected.select("request_id", "reading_id", "datum", "units", "t", "v")
 
 
@@ -43,67 +51,104 @@ def serve_high_low(spark: SparkSession, data_dir: str, output: str | None = None
 def serve_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer weather and current requests from stored readings, each in its own units, interval and time zone.
 
-    Writes ``answers``, ``unanswered_requests`` and ``rejected_requests``.
+    The interval ``max_slack`` gives floods, ebbs and slacks. Writes ``answers``, ``unanswered_requests``
+    and ``rejected_requests``.
     """
     inputs = Inputs(spark, data_dir)
     zones, factors = inputs.table("zone_names"), inputs.table("unit_factors")
     return _serve(MeasurementRequests(inputs.valid_requests, inputs.documents, zones, factors), inputs, output)
 
 
-def _serve(requests: StoredRequests, inputs: Inputs, output: str | None) -> DataFrame:
+def serve_means(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer requests for daily and monthly mean levels from stored means, or else from stored hourly levels.
+
+    Writes ``answers``, ``unanswered_requests`` and ``rejected_requests``.
+    """
+    inputs = Inputs(spark, data_dir)
+    valid = inputs.valid_requests.where(F.col("product").isin(*MeanRequests.STEPS))
+    return _serve(MeanRequests(valid, inputs.documents, inputs.table("zone_names")), inputs, output)
+
+
+def serve_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compute the requested tide curves and tide tables on each request's own clock: GMT, standard or daylight time.
+
+    Writes ``answers``, ``unanswered_requests``, ``rejected_requests``, and ``unpredictable_years``,
+    which also shows the requests that are answered only in part.
+    """
+    inputs, out = Inputs(spark, data_dir), Output(spark, output)
+    valid = inputs.valid_requests.where("product = 'predictions'")
+    requests = PredictionRequests(valid, inputs.documents, inputs.table("zone_names"), inputs.table("tide_arguments"))
+    asked_years = requests.years.where("tide_year BETWEEN year(begin_ts) AND year(end_ts)")
+    out.write("unpredictable_years", predictions.unpredictable_requests(asked_years))
+    return _serve(requests, inputs, out.folder)
+
+
+def serve_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer requests for any product from stored data, and list those that must be fetched.
+
+    Writes ``answers``, ``rejected_requests``, and ``to_fetch``, which holds every valid request
+    without an answer exactly once, with the reason.
+    """
+    inputs = Inputs(spark, data_dir)
+    return _serve(inputs.stored_requests(inputs.valid_requests), inputs, output, "to_fetch")
+
+
+def _serve(
+    requests: StoredRequests | AnyRequests, inputs: Inputs, output: str | None, report: str = "unanswered_requests"
+) -> DataFrame:
     out = Output(inputs.spark, output)
     answers = out.write("answers", requests.answers(inputs.readings))
     rejected = rejected_requests(inputs.checked_requests)
-    out.write_all(unanswered_requests=requests.unanswered(answers), rejected_requests=rejected)
+    out.write_all(**{report: requests.unanswered(answers)}, rejected_requests=rejected)
     return answers
 
 
 def convert_datum(spark: SparkSession, data_dir: str, target: str = "MSL") -> DataFrame:
     """Express all stored levels against one datum, using each station's own datum heights."""
     inputs = Inputs(spark, data_dir)
-    converted = conversions.convert_datum(counted_readings(inputs.readings), inputs.documents, target)
+    converted = conversions.convert_datum(counted_readings(inputs.first_readings), inputs.documents, target)
     return converted.select("reading_id", "station_id", "datum", "units", "t", "v", "v_target", "error_code")
 
 
 def convert_units(spark: SparkSession, data_dir: str, target: str = "metric") -> DataFrame:
     """Bring the stored readings of all products into one unit system."""
     inputs = Inputs(spark, data_dir)
-    converted = conversions.convert_units(counted_readings(inputs.readings), inputs.table("unit_factors"), target)
+    converted = conversions.convert_units(counted_readings(inputs.first_readings), inputs.table("unit_factors"), target)
     return converted.select("reading_id", "station_id", "product", "t", "from_units", "v", "s", "g", "d")
 
 
 def convert_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored readings in their station's standard time and wall-clock time."""
     inputs = Inputs(spark, data_dir)
-    counted = counted_readings(inputs.readings)
+    counted = counted_readings(inputs.first_readings)
     local = conversions.convert_time_zone(counted, inputs.documents, inputs.table("zone_names"))
     return local.select("reading_id", "station_id", "t_gmt", "t_lst", "t_lst_ldt", "v", "error_code")
 
 
 def sample_interval(spark: SparkSession, data_dir: str, interval: str | int = "h") -> DataFrame:
     """Thin all series to a coarser interval, the way hourly heights are taken from six-minute levels."""
-    sampled = series.sample_interval(counted_rows(Inputs(spark, data_dir).readings), interval)
+    sampled = series.sample_interval(counted_rows(Inputs(spark, data_dir).first_readings), interval)
     return sampled.select(*SLOT, "reading_id", "v", "s", "f", "q")
 
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every series by day, with counts that expose gaps."""
-    return series.daily_mean(counted_readings(Inputs(spark, data_dir).readings))
+    return series.daily_mean(counted_readings(Inputs(spark, data_dir).first_readings))
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each gauge's monthly mean sea level, mean high and low waters and tidal ranges."""
-    return tides.monthly_mean(counted_values(Inputs(spark, data_dir).readings, *OBSERVED_LEVELS))
+    return tides.monthly_mean(counted_values(Inputs(spark, data_dir).first_readings, *OBSERVED_LEVELS))
 
 
 def high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the high and low waters of all observed and predicted levels, marking each day's most extreme."""
-    return tides.high_low(counted_values(Inputs(spark, data_dir).readings, *OBSERVED_LEVELS, "predictions"))
+    return tides.high_low(counted_values(Inputs(spark, data_dir).first_readings, *OBSERVED_LEVELS, "predictions"))
 
 
 def max_slack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the strongest floods, strongest ebbs and slack waters in the predicted currents."""
-    values = counted_values(Inputs(spark, data_dir).readings, "currents_predictions")
+    values = counted_values(Inputs(spark, data_dir).first_readings, "currents_predictions")
     return currents.max_slack(values).drop("reading_id")
 
 
@@ -143,10 +188,10 @@ def tide_tables(spark: SparkSession, data_dir: str, output: str | None = None) -
 def subordinate_tide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the high and low waters of offset stations from the stored predictions of their reference."""
     inputs = Inputs(spark, data_dir)
-    return tides.subordinate_tide_tables(inputs.readings, stations.tide_offset_stations(inputs.documents))
+    return tides.subordinate_tide_tables(inputs.first_readings, stations.tide_offset_stations(inputs.documents))
 
 
 def subordinate_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive flood, ebb and slack at predicted-current stations from the stored ones of their reference."""
     inputs = Inputs(spark, data_dir)
-    return currents.subordinate_current_tables(inputs.readings, stations.predicted_current_stations(inputs.documents))
+    return currents.subordinate_current_tables(inputs.first_readings, stations.predicted_current_stations(inputs.documents))

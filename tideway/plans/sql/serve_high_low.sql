@@ -8,12 +8,10 @@ WITH turns AS (
            later AS (PARTITION BY station_id ORDER BY t
                      RANGE BETWEEN INTERVAL 1 MINUTE FOLLOWING AND INTERVAL 180 MINUTE FOLLOWING)
     QUALIFY turn IS NOT NULL
-), tides AS (
-    SELECT *, if(row_number() OVER (PARTITION BY station_id, t::DATE, turn ORDER BY if(turn = 'H', -level, level), t) = 1,
-                 turn || turn, turn) AS ty
-    FROM turns
 )
-SELECT request_id, t AS t_gmt, local AS t, (level - height) / if(units = 'english', 0.3048, 1) AS v, ty
+SELECT request_id, t AS t_gmt, local AS t, (level - height) / if(units = 'english', 0.3048, 1) AS v,
+       if(row_number() OVER (PARTITION BY request_id, local::DATE, turn ORDER BY if(turn = 'H', -level, level), t_gmt) = 1,
+          turn || turn, turn) AS ty
 FROM (
     SELECT *, CASE WHEN time_zone = 'gmt' THEN t
                    WHEN time_zone = 'lst_ldt' AND observe_dst THEN timezone(iana_name, timezone('UTC', t))
@@ -21,7 +19,7 @@ FROM (
     FROM effective_requests
     JOIN datum_heights USING (station_id, datum)
     JOIN station_clocks USING (station_id)
-    JOIN tides USING (station_id)
+    JOIN turns USING (station_id)
     WHERE product = 'high_low'
 )
-WHERE local BETWEEN begin_ts AND end_ts
+QUALIFY local BETWEEN begin_ts AND end_ts

@@ -15,15 +15,15 @@ def levels_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize wind by day with vector means, since directions cannot be averaged as numbers."""
-    return weather.daily_wind(counted_readings(Inputs(spark, data_dir).readings, "wind"))
+    return weather.daily_wind(counted_readings(Inputs(spark, data_dir).first_readings, "wind"))
 
 
 def clipped_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute monthly means of weather and water properties that sensor spikes cannot distort."""
-    return weather.clipped_stats(counted_values(Inputs(spark, data_dir).readings, *weather.SCALAR_WEATHER))
+    return weather.clipped_stats(counted_values(Inputs(spark, data_dir).first_readings, *weather.SCALAR_WEATHER))
 
 
 def depth_averaged_currents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each current meter's depth bins into one velocity per time, tagged with its deployment."""
     inputs = Inputs(spark, data_dir)
-    return currents.depth_averaged_currents(counted_readings(inputs.readings, "currents"), inputs.documents)
+    return currents.depth_averaged_currents(counted_readings(inputs.first_readings, "currents"), inputs.documents)
