@@ -1,66 +1,13 @@
 """Run one job from the command line: ``python -m tideway JOB DATA_DIR [options]``."""
 
-import argparse
-import inspect
-import json
-from collections.abc import Callable, Sequence
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
-from tideway.errors import InvalidRequestError, ServiceError
+from tideway.command_line import run_jobs
 from tideway.jobs import all_jobs
-from tideway.session import local_session
-from tideway.sources.endpoints import Endpoints
-from tideway.sources.live import HttpTransport
-
-
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each optional argument of a job, with the type of its default."""
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if parameter.name == "transport":
-            parser.add_argument("--endpoints", type=Path, help="JSON file with the addresses of a live service")
-            parser.add_argument("--max-in-flight", type=int, default=HttpTransport.max_in_flight, help="calls at once")
-        elif parameter.name == "output":
-            parser.add_argument(option, help="folder for the tables that the job writes")
-        elif isinstance(default, bool):
-            parser.add_argument(option, action="store_true")
-        elif isinstance(default, tuple):
-            parser.add_argument(option, type=type(default[0]), nargs="+", default=default)
-        else:
-            parser.add_argument(option, type=type(default), default=default, help="default: %(default)s")
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tideway", description="Tide, current and coastal weather jobs on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
-        command.add_argument("--cores", help="run on this machine; leave out under spark-submit")
-        command.set_defaults(job=job)
-        _add_job_options(command, job)
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
-    job, result_path, cores = (arguments.pop(name) for name in ("job", "result", "cores"))
-    endpoints, max_in_flight = arguments.pop("endpoints", None), arguments.pop("max_in_flight", None)
-    if endpoints:
-        arguments["transport"] = HttpTransport(Endpoints(**json.loads(endpoints.read_text())), max_in_flight)
-
-    try:
-        result = job(local_session(cores) if cores else SparkSession.builder.getOrCreate(), **arguments)
-    except (InvalidRequestError, ServiceError, FileExistsError) as error:
-        raise SystemExit(f"tideway: {error}") from None
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=40)
+    run_jobs("tideway", "Tide, current and coastal weather jobs on Spark.", all_jobs(), argv)
 
 
 if __name__ == "__main__":
