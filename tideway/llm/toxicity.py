@@ -10,14 +10,12 @@ And the dictionaries are trained against each other, because a trainer that sees
 fills both with the same common words.
 """
 
-import zlib
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
-from math import log
+from itertools import chain, compress, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +33,9 @@ from tideway.sources.output import stage
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)
 
 _FOLDS = 4
-# Log-likelihood ratio from which a window counts as typical of toxic text; chance reaches it once in 2,000.
-_MIN_EVIDENCE = 6.0
+# Log-likelihood ratio from which a window counts as typical of toxic text: odds of about 8,000 to 1 against chance.
+_MIN_EVIDENCE = 9.0
+_STEM_BYTES = range(4, 9)
 _REMEMBERED_WINDOWS = 500_000
 # zstandard stores an input raw unless compressing saves several bytes. This run always saves that many.
 _PADDING = bytes(24)
@@ -136,9 +135,9 @@ class _Levels(dict):
         return level
 
     def count(self, examples: Iterable[Iterable[bytes]]) -> np.ndarray:
-        """Per text, the number of all its windows and of those at or above each threshold."""
+        """Per text, the number of its different windows, and of those at or above each threshold."""
         width = len(THRESHOLDS) + 1
-        levels = (np.fromiter(map(self.__getitem__, windows), int) for windows in examples)
+        levels = (np.fromiter(map(self.__getitem__, set(windows)), int) for windows in examples)
         counts = np.reshape([np.bincount(found, minlength=width) for found in levels], (-1, width))
         return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
 
@@ -148,46 +147,69 @@ def _features(counts: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(counts)), np.log1p(counts), np.log(np.maximum(counts[:, 1:], 1))])
 
 
-def _windows(texts: pa.Array) -> Iterable[set[bytes]]:
-    """The different windows of each text; repeating one adds no evidence."""
+def _windows(texts: pa.Array) -> Iterable[list[bytes]]:
+    """The windows of each text, in order."""
     folded, offsets = fold(texts)
-    return (set(folded[start:end].split()) for start, end in pairwise(offsets.tolist()))
+    return (folded[start:end].split() for start, end in pairwise(offsets.tolist()))
 
 
 def _fit(examples: Sequence[list[bytes]], labels: np.ndarray, weights: np.ndarray, size: int) -> ToxicityModel:
     """Calibrate on texts that their dictionaries have not seen, then train the dictionaries on all."""
+    lessons = _in_new_contexts(examples, labels)
     counts = np.zeros((len(labels), len(THRESHOLDS) + 1))
     calibrated = np.zeros(_features(counts).shape[1])
     if len(np.unique(labels)) < 2:
         calibrated[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     else:
-        # Going by its smallest window hash puts a text into the fold of its copies and of most near copies.
-        folds = np.array([min(map(zlib.crc32, windows), default=0) % _FOLDS for windows in examples])
+        folds = np.arange(len(labels)) % _FOLDS
         for number in range(_FOLDS):
             seen, unseen = np.flatnonzero(folds != number), np.flatnonzero(folds == number)
-            levels = _Levels(_train([examples[i] for i in seen], labels[seen], size))
+            levels = _Levels(_train([lessons[i] for i in seen], labels[seen], size))
             counts[unseen] = levels.count(examples[i] for i in unseen)
         calibrated = _logistic_weights(_features(counts), labels, weights)
-    return ToxicityModel(_train(examples, labels, size), calibrated)
+    return ToxicityModel(_train(lessons, labels, size), calibrated)
 
 
-def _train(examples: Sequence[list[bytes]], labels: np.ndarray, size: int) -> Dictionaries:
-    """Fill one dictionary with the windows typical of toxic texts, and one with the commonest of the others."""
-    ordinary, toxic = (
-        Counter(chain.from_iterable(windows for windows, label in zip(examples, labels) if label == value))
-        for value in (0, 1)
+def _in_new_contexts(examples: Sequence[list[bytes]], labels: np.ndarray) -> list[list[bytes]]:
+    """Per text, the different windows that no earlier text of its label has between the same neighbors.
+
+    Otherwise every rare word of a much copied toxic text would pass for toxic.
+    """
+    contexts = (
+        zip(repeat(label), [b"", *windows], windows, [*windows[1:], b""])
+        for windows, label in zip(examples, labels.tolist())
     )
-    expected = (toxic.total() + 1) / (toxic.total() + ordinary.total() + 2)
-    evidence = {}
-    for window, hits in toxic.items():
-        misses = ordinary[window]
-        share = hits / (hits + misses)
-        if share > (1 + expected) / 2:
-            ratio = hits * log(share / expected) + (misses and misses * log((1 - share) / (1 - expected)))
-            if ratio >= _MIN_EVIDENCE:
-                evidence[window] = ratio
-                del ordinary[window]
-    return Dictionaries(_content(evidence, size), _content(ordinary, size))
+    hashes = np.fromiter(map(hash, chain.from_iterable(contexts)), np.int64)
+    is_new = np.zeros(len(hashes), bool)
+    is_new[np.unique(hashes, return_index=True)[1]] = True
+    by_text = np.split(is_new, np.cumsum([len(windows) for windows in examples], dtype=int))
+    return [list(set(compress(windows, new.tolist()))) for windows, new in zip(examples, by_text)]
+
+
+def _train(examples: Sequence[list[bytes]], labels: np.ndarray, size: int) -> Dictionaries:
+    """Fill one dictionary with the windows typical of toxic texts, and one with the commonest of the others.
+
+    A window that is too rare to tell by itself can draw on all those that begin like it.
+    """
+    ordinary, toxic = (Counter(chain.from_iterable(compress(examples, labels == value))) for value in (0, 1))
+    windows = list(toxic.keys() | ordinary.keys())
+    misses, hits = (np.fromiter(map(counts.get, windows, repeat(0)), float) for counts in (ordinary, toxic))
+    expected = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
+    evidence, beginnings = _evidence(hits, misses, expected), np.array(windows, "S8").view(">u8")
+    for length in _STEM_BYTES:
+        _, stem = np.unique(beginnings >> (64 - 8 * length), return_inverse=True)
+        pooled = _evidence(np.bincount(stem, hits), np.bincount(stem, misses), expected)
+        evidence = np.maximum(evidence, pooled[stem] * (hits > misses))
+    typical = {windows[place]: evidence[place] for place in np.flatnonzero(evidence >= _MIN_EVIDENCE)}
+    others = {window: count for window, count in ordinary.items() if window not in typical}
+    return Dictionaries(_content(typical, size), _content(others, size))
+
+
+def _evidence(hits: np.ndarray, misses: np.ndarray, expected: float) -> np.ndarray:
+    """The log-likelihood ratio of each share of hits against the ``expected`` one, or 0 if it is nearer that than 1."""
+    share = (hits / (hits + misses)).clip(1e-9, 1 - 1e-9)
+    ratio = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
+    return ratio * (share > (1 + expected) / 2)
 
 
 def _content(worth: dict[bytes, float], size: int) -> bytes:
