@@ -69,9 +69,10 @@ def drop_near_duplicates(
     groups = _with_components(prints, max_distance, block_size)
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
     kept = groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("key").alias(key))
-    survivors = documents.withColumn(key, document_key()).join(stage(kept.select(key)), key, "semi")
+    # Repeats of a whole row are dropped on the map side, and the join then uses the same shuffle.
     first = F.row_number().over(Window.partitionBy(key).orderBy("text"))
-    return survivors.withColumn(rank, first).where(F.col(rank) == 1).drop(key, rank)
+    unique = documents.withColumn(key, document_key()).withColumn(rank, first).where(F.col(rank) == 1)
+    return unique.join(stage(kept.select(key)), key).drop(key, rank)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 256) -> DataFrame:
