@@ -161,7 +161,8 @@ def _fit(examples: Sequence[list[bytes]], labels: np.ndarray, weights: np.ndarra
     if len(np.unique(labels)) < 2:
         calibrated[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     else:
-        folds = np.arange(len(labels)) % _FOLDS
+        # Dealing the texts out label by label gives every fold its share of the toxic ones.
+        folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
         for number in range(_FOLDS):
             seen, unseen = np.flatnonzero(folds != number), np.flatnonzero(folds == number)
             levels = _Levels(_train([lessons[i] for i in seen], labels[seen], size))
