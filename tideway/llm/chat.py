@@ -3,7 +3,7 @@
 An event has ``conv_id, turn, message_id, seq, kind, role, text``. ``turn`` and ``message_id``
 together name its message and order the messages, nulls last; ``seq`` orders a message's events:
 
-- ``message`` starts a message with its role and any first text,
+- ``message`` starts a message with its role and any first text; without a ``message_id`` it is a whole one,
 - ``delta`` appends streamed text,
 - ``edit`` replaces the text,
 - ``regenerate`` discards the answer so far and starts another,
@@ -21,7 +21,7 @@ from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.batches import map_rows
@@ -90,8 +90,7 @@ def as_events(turns: DataFrame) -> DataFrame:
 
     Every row is a message, also a repeated one. Rows that share a turn are ordered by role and text.
     """
-    ties = Window.partitionBy("conv_id", "turn").orderBy(or_empty("role"), or_empty("text"))
-    added = {"message_id": F.row_number().over(ties), "seq": F.lit(0), "kind": F.lit("message")}
+    added = {"message_id": F.lit(None).cast("int"), "seq": F.lit(0), "kind": F.lit("message")}
     return turns.select("conv_id", "turn", "role", "text").withColumns(added)
 
 
@@ -106,9 +105,9 @@ def format_chats(
     ``part``, add up to the whole. No message is ever cut.
 
     A null role or text is empty, a null kind is ``message``, and unknown kinds are ignored. An event
-    delivered twice counts once. Events with equal ``seq`` apply in the order of ``KINDS``, then of
-    role and text, and those without one come last. Null ids form one conversation. One whose
-    messages are all deleted has no row. Other columns are ignored.
+    of a named message that is delivered twice counts once. Events with equal ``seq`` apply in the
+    order of ``KINDS``, then of role and text, and those without one come last. Null ids form one
+    conversation. One whose messages are all deleted has no row. Other columns are ignored.
     """
     kind = F.coalesce("kind", F.lit("message"))
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("stretch")
@@ -125,11 +124,17 @@ def format_chats(
 
 def _format(template: Template, chars_per_part: int, events: Iterator[tuple]) -> Iterator[tuple]:
     for (conv_id, stretch), together in groupby(events, itemgetter(0, 1)):
-        folded = (_fold(event[4:] for event in same) for _, same in groupby(together, itemgetter(2, 3)))
+        folded = (_fold(event[4:] for event in same) for _, same in groupby(together, _message_of))
         for piece, rendered in enumerate(_render(template, chars_per_part, filter(None, folded))):
             yield conv_id, (stretch, piece), *rendered
 
 
+def _message_of(event: tuple) -> object:
+    """What the events of one message have in common. A whole message shares it with no other event."""
+    _, _, turn, message_id, _, kind, _, _ = event
+    return object() if message_id is None and kind == "message" else (turn, message_id)
+
+
 def _fold(events: Iterable[tuple]) -> tuple[str, str] | None:
     """The final role and text of a message, from its ``seq, kind, role, text`` in order; None if it is deleted."""
     author, chunks, deleted = "", [], False
