@@ -11,7 +11,8 @@ from tideway.llm.chat import Template, as_events, format_chats, read_back
 
 EVENTS = "conv_id long, turn long, message_id int, seq long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*"\\<>[]/s\n", "</s>", "<s>", "[INST]", "[/INST]", "<</SYS>>", "<SYS>>", "[TEXT]"])).map("".join)
+FRAGMENTS = [*"\\<>[]/s\n", "</s>", "<s>", "[INST]", "[/INST]", "<</SYS>>", "<SYS>>", "[TEXT]"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -69,4 +70,5 @@ def test_nulls_ties_and_repeated_rows_are_all_turns(spark):
 def test_the_table_of_conversations_makes_the_round_trip(spark, data_dir):
     chats = tuples(queries.formatted_chats(spark, data_dir), "conv_id", "formatted")
     turns = tuples(queries.read(spark, data_dir, "conversations"), "conv_id", "turn", "role", "text")
-    assert [(conv_id, *turn) for conv_id, text in chats for turn in Template().parse(text)] == [(c, r, t) for c, _, r, t in turns]
+    parsed = [(conv_id, *turn) for conv_id, text in chats for turn in Template().parse(text)]
+    assert parsed == [(conv_id, role, text) for conv_id, _, role, text in turns]

@@ -48,7 +48,7 @@ def quality_model(spark):
 def test_insults_are_found_wherever_they_stand(spark, toxicity_model):
     long_text = prose("long", 200_000)
     texts = [prose("new"), abusive(999), long_text, f"{long_text} ZORKFACE, FRÄZZWIT “snerdly” quoxbrain!"]
-    scores = [score for _, score in tuples(toxicity.score_toxicity(documents(spark, texts), toxicity_model), "doc_id", "score")]
+    scores = dict(tuples(toxicity.score_toxicity(documents(spark, texts), toxicity_model), "doc_id", "score"))
     assert scores[0] < 0.3 < scores[1]
     assert scores[2] < 0.3 and scores[3] > 100 * scores[2]
 
@@ -67,7 +67,9 @@ def test_junk_is_rejected_and_the_callers_columns_stay(spark, quality_model):
     assert tuples(kept, "doc_id", "score") == [(1, "mine"), (1, "mine"), (None, "mine")]
 
 
-@pytest.mark.parametrize(("score", "model"), [(toxicity.score_toxicity, "toxicity_model"), (quality.score_quality, "quality_model")])
+@pytest.mark.parametrize(
+    ("score", "model"), [(toxicity.score_toxicity, "toxicity_model"), (quality.score_quality, "quality_model")]
+)
 def test_odd_rows_are_scored(spark, request, score, model):
     model = request.getfixturevalue(model)
     rows = [(0, None), (1, ""), (2, " \n "), (3, prose(3)), (3, prose(3)), (4, "x" * 3_000_000), (None, prose(3))]
@@ -78,7 +80,9 @@ def test_odd_rows_are_scored(spark, request, score, model):
     assert score(documents(spark, []), model).count() == 0
 
 
-@pytest.mark.parametrize(("fit", "score"), [(toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)])
+@pytest.mark.parametrize(
+    ("fit", "score"), [(toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)]
+)
 @pytest.mark.parametrize(("known", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_both_labels_all_texts_score_alike(spark, fit, score, known, expected):
     texts = with_clashes(documents(spark, ["one", None]), "label", "features")
@@ -88,7 +92,8 @@ def test_without_both_labels_all_texts_score_alike(spark, fit, score, known, exp
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     known = [(number, int(number < 10)) for number in range(40)] + [(0, 1), (1, 0), (40, None), (None, 1), (99, 1)]
-    sample = draw_sample(documents(spark, ["text"] * 41), spark.createDataFrame(known, "doc_id long, mark int"), "mark", 5)
+    marks = spark.createDataFrame(known, "doc_id long, mark int")
+    sample = draw_sample(documents(spark, ["text"] * 41), marks, "mark", 5)
     labels = np.array([row.label for row in sample.rows.collect()])
     assert np.bincount(labels).tolist() == [5, 5] and sample.class_sizes.tolist() == [30, 9]
     assert np.average(labels, weights=sample.weights(labels)) == pytest.approx(9 / 39)
@@ -118,10 +123,13 @@ def test_only_a_pair_table_learns_an_interaction():
     assert model.terms[-1].features == (1, 3) and accuracy > 0.95 and fitted(0)[1] < 0.6
 
 
-@pytest.mark.parametrize(("query", "label", "least"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.99)])
+@pytest.mark.parametrize(
+    ("query", "label", "least"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.99)]
+)
 def test_held_out_precision_and_recall(spark, large_data_dir, query, label, least):
-    judged = query(spark, large_data_dir).where("held_out").join(queries.read(spark, large_data_dir, "labels"), "doc_id")
-    hits, predicted, actual = judged.agg(F.sum(F.col("predicted") * F.col(label)), F.sum("predicted"), F.sum(label)).first()
+    labels = queries.read(spark, large_data_dir, "labels")
+    judged = query(spark, large_data_dir).where("held_out").join(labels, "doc_id")
+    hits, predicted, actual = judged.selectExpr(f"sum(predicted * {label})", "sum(predicted)", f"sum({label})").first()
     assert hits / predicted >= least and hits / actual >= least
 
 

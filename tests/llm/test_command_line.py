@@ -4,4 +4,5 @@ from tideway.llm.__main__ import main
 def test_a_query_writes_its_files_and_its_result(spark, small_data_dir, tmp_path):
     main(["archive_round_trip", small_data_dir, "--output", f"{tmp_path}/crawl", "--result", f"{tmp_path}/index"])
     assert list(tmp_path.glob("crawl/archives/*.warc.gz"))
-    assert spark.read.parquet(f"{tmp_path}/index").count() == spark.read.parquet(f"{small_data_dir}/pages.parquet").count()
+    index, pages = map(spark.read.parquet, (f"{tmp_path}/index", f"{small_data_dir}/pages.parquet"))
+    assert index.count() == pages.count()

@@ -35,7 +35,8 @@ def test_alignment_equals_the_textbook():
 
 
 def test_words_ignore_case_and_punctuation_and_end_with_their_text():
-    words = folded_words(pa.array(["“Écoute”—internationalisation!", "écoute internationalisation", "", "a漢字b", "internationalisatiom"]))
+    texts = ["“Écoute”—internationalisation!", "écoute internationalisation", "", "a漢字b", "internationalisatiom"]
+    words = folded_words(pa.array(texts))
     assert words.bounds.tolist() == [0, 2, 4, 4, 8, 9]
     assert words.hashes[:2].tolist() == words.hashes[2:4].tolist() and len(set(words.hashes.tolist())) == 7
 
@@ -64,16 +65,18 @@ def test_frequent_leaks_are_found_but_template_wording_is_none(spark, salted_joi
     template = prose("template", 14)
     items = [f"{template} {prose(('item', number), 30)}" for number in range(12)]
     texts = [f"{prose(0)} {template}", *[edited(items[3], 5)] * 700]
-    assert tuples(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id") == [(n, 3) for n in range(1, 701)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id") == [(number, 3) for number in range(1, 701)]
 
 
 ITEM = prose("item", 20)
-ODD_DOCUMENTS = [(1, None), (2, ""), (3, f"{ITEM} {ITEM}"), (3, f"{ITEM} {ITEM}"), (3, "too short"), (None, ITEM), (None, "x")]
+ODD_DOCUMENTS = [(1, None), (2, ""), *[(3, f"{ITEM} {ITEM}")] * 2, (3, "too short"), (None, ITEM), (None, "x")]
 ODD_ITEMS = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "too short")]
 
 
 def test_odd_rows_are_reported_once(spark):
-    leaks = find_leaks(with_clashes(documents(spark, ODD_DOCUMENTS), "item_id"), with_clashes(benchmark(spark, ODD_ITEMS), "parts"))
+    items = with_clashes(benchmark(spark, ODD_ITEMS), "parts")
+    leaks = find_leaks(with_clashes(documents(spark, ODD_DOCUMENTS), "item_id"), items)
     assert tuples(leaks, "doc_id", "item_id", "first_word") == [(3, 1, 0), (3, None, 0), (None, 1, 0), (None, None, 0)]
 
 
@@ -89,7 +92,8 @@ def test_an_empty_benchmark_finds_nothing(spark):
 
 
 def test_every_verbatim_item_in_the_tables_is_found(spark, data_dir):
-    texts, items = (tuples(queries.read(spark, data_dir, name), key, "text") for name, key in [("documents", "doc_id"), ("benchmark", "item_id")])
+    texts = tuples(queries.read(spark, data_dir, "documents"), "doc_id", "text")
+    items = tuples(queries.read(spark, data_dir, "benchmark"), "item_id", "text")
     verbatim = {(doc_id, item_id) for doc_id, text in texts for item_id, item in items if item in text}
     found = set(tuples(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_id"))
     assert verbatim and verbatim <= found and len(found) <= 1.5 * len(verbatim)

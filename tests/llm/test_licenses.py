@@ -23,7 +23,9 @@ def test_expressions(expression, restriction, families):
         assert evaluate(expression + tail) == (restriction, families, len(expression))
 
 
-@pytest.mark.parametrize("expression", ["", "or mit", "mit and", "(mit", "()", "mit or or isc", "(mit or isc) with x", "a with b with c"])
+@pytest.mark.parametrize(
+    "expression", ["", "or mit", "mit and", "(mit", "()", "mit or or isc", "(mit or isc) with x", "a with b with c"]
+)
 def test_malformed_expressions(expression):
     assert evaluate(expression) is None
 
@@ -37,7 +39,8 @@ def test_findings_have_their_words_and_spans(spark):
         (6, "SPDX-License-Identifier: (MIT OR GPL-2.0)", ["gpl", "mit"]),
         (16, "mit\n  LICENSE", ["mit"]),
     ]
-    assert (row.n_words, row.labels, row.restriction, row.score) == (18, ["cc-by", "cc-by-nc", "gpl", "mit"], "limited_use", 1)
+    assert row.labels == ["cc-by", "cc-by-nc", "gpl", "mit"]
+    assert (row.n_words, row.restriction, row.score) == (18, "limited_use", 1)
 
 
 def test_odd_rows(spark):

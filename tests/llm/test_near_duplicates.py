@@ -22,7 +22,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def close_pairs(prints: list[int], distance: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(len(prints)) for j in range(i) if ((prints[i] ^ prints[j]) % 2**64).bit_count() <= distance]
+    pairs = ((i, j) for i in range(len(prints)) for j in range(i))
+    return [(i, j) for i, j in pairs if ((prints[i] ^ prints[j]) % 2**64).bit_count() <= distance]
 
 
 def test_fingerprints_follow_their_definition(spark):
@@ -33,7 +34,8 @@ def test_fingerprints_follow_their_definition(spark):
 
 
 def test_the_report_equals_comparing_all_pairs(spark, small_data_dir):
-    prints = [plain_fingerprint(text) for _, text in tuples(queries.read(spark, small_data_dir, "documents"), "doc_id", "text")]
+    texts = tuples(queries.read(spark, small_data_dir, "documents"), "doc_id", "text")
+    prints = [plain_fingerprint(text) for _, text in texts]
     roots = smallest_reachable(len(prints), close_pairs(prints, 3))
     expected = [(number, f"{value:016x}", roots[number]) for number, value in enumerate(prints)]
     assert tuples(queries.simhash_groups(spark, small_data_dir)) == expected
@@ -48,7 +50,8 @@ def test_no_close_fingerprints_are_missed(spark, distance, block_size):
         prints.append(chance.choice(prints) ^ sum(1 << bit for bit in bits))
     prints = sorted({value - 2**64 * (value >= 2**63) for value in prints})
     nodes = spark.createDataFrame([(value,) for value in prints], "node long")
-    links = [(prints.index(high), prints.index(low)) for high, low in simhash.link_fingerprints(nodes, distance, block_size).collect()]
+    found = simhash.link_fingerprints(nodes, distance, block_size).collect()
+    links = [(prints.index(high), prints.index(low)) for high, low in found]
     assert smallest_reachable(len(prints), links) == smallest_reachable(len(prints), close_pairs(prints, distance))
 
 
@@ -74,17 +77,23 @@ def test_exactly_one_row_of_each_group_stays(spark):
     given = with_clashes(documents(spark, ODD_DOCUMENTS), "fingerprint", "root")
     kept = simhash.drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert tuples(kept.select("doc_id", F.lower("text"))) == [(1, None), *sorted([(3, prose(3)), (3, prose(4))]), (None, prose(6))]
+    expected = [(1, None), *sorted([(3, prose(3)), (3, prose(4))]), (None, prose(6))]
+    assert tuples(kept.select("doc_id", F.lower("text"))) == expected
 
 
 def test_empty_tables_give_no_groups(spark):
     assert simhash.group_near_duplicates(documents(spark, [])).count() == 0
-    assert group_similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+    nothing = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert group_similar_vectors(nothing).count() == 0
 
 
 @pytest.mark.parametrize(
     ("dims", "join"),
-    [(64, SubspaceJoin()), (24, SubspaceJoin(cell_rows=20, tile_rows=60)), (5, SubspaceJoin(0.99, blocks=4, cell_rows=10))],
+    [
+        (64, SubspaceJoin()),
+        (24, SubspaceJoin(cell_rows=20, tile_rows=60)),
+        (5, SubspaceJoin(0.99, blocks=4, cell_rows=10)),
+    ],
 )
 def test_vector_links_equal_comparing_all_pairs(spark, dims, join):
     chance = np.random.default_rng(dims)
@@ -98,7 +107,8 @@ def test_vector_links_equal_comparing_all_pairs(spark, dims, join):
     roots = smallest_reachable(700, np.argwhere(linked).tolist())
     assert 20 < len(set(roots)) < 600
 
-    rows = spark.createDataFrame(list(zip(range(700), vectors.tolist(), labels.tolist())), "vec_id long, embedding array<float>, label int")
+    listed = list(zip(range(700), vectors.tolist(), labels.tolist()))
+    rows = spark.createDataFrame(listed, "vec_id long, embedding array<float>, label int")
     expected = [(number, int(linked[number].sum()), root, root == number) for number, root in enumerate(roots)]
     assert tuples(group_similar_vectors(rows, join)) == expected
 
@@ -109,6 +119,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], "a"), (23, [1.0, 0.0], "b")]
     alone = [(number, 0, number, True) for number, _, _ in rows]
     rows += [(30, [1.0, 0.0], "a"), (30, [1.0, -0.0], "a"), (31, [1e300, 1e299], "a"), (None, [1e-300, 0.0], "a")]
-    given = with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"), "kept", "dims")
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    given = with_clashes(table, "kept", "dims")
     expected = [*alone, (30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
     assert tuples(group_similar_vectors(given)) == expected

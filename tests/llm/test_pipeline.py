@@ -30,7 +30,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == given.dtypes for stage in stages[:-1])
-    assert [[doc_id for (doc_id,) in tuples(stage.where("doc_id BETWEEN 5000 AND 5999"), "doc_id")] for stage in stages] == [
+    survivors = (tuples(stage.where("doc_id BETWEEN 5000 AND 5999"), "doc_id") for stage in stages)
+    assert [[doc_id for (doc_id,) in rows] for rows in survivors] == [
         [5000, 5000, 5002, 5003, 5004],
         [5000, 5000, 5002, 5003, 5004],
         [5000, 5002, 5004],

@@ -25,9 +25,11 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     nested, huge = record(1).decode(), "é" * 9_000_000
     rows = [(1, "http://a.example/x y\r\nWARC-Type: forged", nested), (2, None, None), (3, "", ""), (4, "u", huge)]
     rows += [(6, "u", "same"), (5, "u", "same"), (5, "u", "same"), (None, "u", "same"), (None, "u", "own")]
-    write_archives(with_clashes(spark.createDataFrame(rows, PAGES), "digest", "payload"), f"{tmp_path}/w", min_revisit_bytes=1)
+    pages = with_clashes(spark.createDataFrame(rows, PAGES), "digest", "payload")
+    write_archives(pages, f"{tmp_path}/w", min_revisit_bytes=1)
     entries = read_archives(spark, f"{tmp_path}/w")
-    assert tuples(entries, "page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload") == [
+    columns = ("page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload")
+    assert tuples(entries, *columns) == [
         (page_id, "revisit" if first else "response", first, url, len(full), sha1_base32(full), b"" if first else full)
         for page_id, first, url, full in [
             (1, None, "http://a.example/x%20y%0D%0AWARC-Type:%20forged", nested.encode()),
