@@ -43,7 +43,8 @@ def test_daily_mean(run):
 def test_monthly_mean(run):
     """Highs of 4 and 6 and lows of 1 and 0 on one day. The lone value in April is no tide."""
     rows = series({0: 2, 180: 4, 360: 1, 540: 6, 720: 0, 800: None, 900: 2, 40_000: 7})
-    assert run("monthly_mean", "month_start n_values msl lowest highest mhhw mhw mlw mllw mtl dtl gt mn", readings=rows) == [
+    columns = "month_start n_values msl lowest highest mhhw mhw mlw mllw mtl dtl gt mn"
+    assert run("monthly_mean", columns, readings=rows) == [
         (date(2024, 3, 1), 6, 2.5, 0, 6, 6, 5, 0.5, 0, 2.75, 3, 6, 4.5),
         (date(2024, 4, 1), 1, 7, 7, 7, *[None] * 8),
     ]
@@ -105,7 +106,7 @@ def test_forecast_skill(run):
 def test_neighbor_agreement(run):
     """Above station zero, a alternates between 0 and 1, and b between 3 and 2. c has 23 levels."""
     listed = {"stations": [{"id": name} for name in ("a", "a", "b", "c")]}
-    described = [metadata(name, datums=datums(MLLW=zero), nearby=listed) for name, zero in (("a", 0), ("b", 2), ("c", 0))]
+    described = [metadata(name, datums=datums(MLLW=zero), nearby=listed) for name, zero in zip("abc", (0, 2, 0))]
     rows = hourly(*[0, 1] * 12, station_id="a") + hourly(*[1, 0] * 13, station_id="b")
     rows += hourly(None, *[1] * 23, station_id="c")
     columns = "station_a station_b n_times mean_difference sd_difference correlation"
@@ -152,7 +153,8 @@ def test_flood_events(run):
 
 def test_flood_days_rollup(run):
     gauge = {"datums": datums("feet", MLLW=0), "floodlevels": {"nos_minor": 10}}
-    described = [metadata("a", state="VA", **gauge), metadata("b", state="", **gauge), metadata("c", datums=datums(MLLW=0))]
+    described = [metadata("a", state="VA", **gauge), metadata("b", state="", **gauge)]
+    described.append(metadata("c", datums=datums(MLLW=0)))
     rows = series({0: 3.048, 6: 4, 1440: 3.047}, station_id="a") + hourly(1, station_id="b") + hourly(9, station_id="c")
     columns = "scope state station_id obs_year n_stations observed_days flood_days"
     assert run("flood_days_rollup", columns, readings=rows, metadata_responses=described) == [
@@ -212,7 +214,7 @@ def test_quality_flag_report(run):
 def test_service_health(run):
     """Exactly 95% of twenty timed calls took at most 19 ms."""
     statuses = [200] * 15 + [429, 500, 599, 600, None]
-    log = [attempt(n, status=status, elapsed_ms=n + 1, body="é" if n < 3 else None) for n, status in enumerate(statuses)]
+    log = [attempt(n, status=code, elapsed_ms=n + 1, body="é" if n < 3 else None) for n, code in enumerate(statuses)]
     other = metadata() | {"fetched_at": at(1440), "body": None}
     columns = "endpoint call_date n_calls n_ok n_throttled n_server_error n_no_answer failure_rate body_bytes p95_ms"
     assert run("service_health", columns, series_responses=log + log[:2], metadata_responses=[other]) == [

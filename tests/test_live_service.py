@@ -161,13 +161,15 @@ def test_a_live_download_that_dies_halfway_repeats_one_wave_at_most(spark, tmp_p
     with pytest.raises(Exception, match="made-up crash"):
         resume_get_data(spark, folder, output.folder, recording_transport(calls, fail_after=45))
     report = resume_get_data(spark, folder, output.folder, recording_transport(calls)).first()
-    assert report.blocks_reused >= 39 and (report.blocks_reused + report.blocks_fetched, report.blocks_missing) == (59, 0)
+    assert report.blocks_reused >= 39
+    assert (report.blocks_reused + report.blocks_fetched, report.blocks_missing) == (59, 0)
     urls = [text.split()[0] for call in calls.iterdir() if (text := call.read_text())]
     assert len(set(urls)) == 59 and len(urls) <= 59 + 20
 
 
 def test_reports_and_errors_name_the_station(spark):
-    script = {"station=0000002": [reply(404)], "": [reply(body=attempt(0, {"t": "2015-01-01 00:00", "v": "1"})["body"])]}
+    body = attempt(0, {"t": "2015-01-01 00:00", "v": "1"})["body"]
+    script = {"station=0000002": [reply(404)], "": [reply(body=body)]}
     arguments = (["0000001", "0000002"], "20150101", "20150102", "wind")
     download = client(spark, script, strict=False).get_data(*arguments)
     assert rows_of(download.missing_blocks, "station_id", "product", "status") == [("0000002", "wind", 404)]

@@ -48,7 +48,8 @@ def test_a_large_lookup_spreads_a_hot_key_and_loses_nothing(spark, plan_of):
     lookup, facts = even_keys(spark), hot_facts(spark)
     joined = lookup.join(facts, spread_by="id")
     assert "SortMergeJoin Inner" in plan_of(joined)
-    assert set(re.findall(r"BroadcastExchange\nInput \[2\]: \[(\w+)#\w+, (\w+)#", plan_of(joined))) == {("_hot", "_salts")}
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan_of(joined))
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"_hot, _salts"}
     assert re.search(r"hashpartitioning\(key#\d+L, _salt", plan_of(joined))
     for how in ("inner", "left", "semi", "anti"):
         assert rows_of(lookup.join(facts, how, spread_by="id")) == rows_of(facts.join(lookup.table, "key", how))

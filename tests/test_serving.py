@@ -126,7 +126,7 @@ def test_one_call_serves_datums_minutes_and_current_events(spark, run, output):
         request(5, product="predictions"),
         request(6, product="datums", station_id="unknown"),
         document={},
-        readings=[reading(1, 0.5), reading(-99_999, 9.0, **current), reading(0, 1.0, **current), reading(6, -2.0, **current)],
+        readings=[reading(1, 0.5), *(reading(minute, v, **current) for minute, v in ((-99_999, 9), (0, 1), (6, -2)))],
     )
     assert rows_of(served, "request_id", "label", "t", "v") == [
         *((1, "HWI", None, 5.5), (1, "MLLW", None, approx(1 / 0.3048)), (1, "MSL", None, approx(2 / 0.3048))),

@@ -60,7 +60,7 @@ def ingested_series(output):
 @pytest.mark.parametrize(
     ("store", "batch"),
     [
-        *((store, levels_in) for store in (ReadingArchive, VerifiedLevels, HourlySummary, SurgeResiduals, flood_alerts)),
+        *((kind, levels_in) for kind in (ReadingArchive, VerifiedLevels, HourlySummary, SurgeResiduals, flood_alerts)),
         (ingested_series, answers_in),
         (SeriesArchive, records_in),
     ],
@@ -122,7 +122,8 @@ def test_loads_are_merged_level_by_level_and_a_stopped_merge_loses_nothing(spark
     for value in range(1, 5):
         upsert(value)
         levels.append([load.level for load in table.loads.current()[0]])
-        assert rows_of(table.read(), "key", "value") == [("often", value), *((f"once {n}", n) for n in range(value + 1))]
+        expected = [("often", value), *((f"once {number}", number) for number in range(value + 1))]
+        assert rows_of(table.read(), "key", "value") == expected
     assert levels == [[1], [1, 0], [2], [2, 0]]
 
     table.compact()

@@ -19,7 +19,7 @@ _XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 # root's first end tag outside comments and CDATA, and lets only space, comments and instructions follow.
 _ASIDE = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?])[^\s?].*?\?>)"
 _ONE_ENVELOPE = (
-    rf"(?s)\A﻿?(?:<\?xml\s.*?\?>)?+(?:{_ASIDE}|<!DOCTYPE[^>]*+>)*+<((?:[^\s:>]++:)?Envelope)[\s>]"
+    rf"(?s)\A\x{{FEFF}}?(?:<\?xml\s.*?\?>)?+(?:{_ASIDE}|<!DOCTYPE[^>]*+>)*+<((?:[^\s:>]++:)?Envelope)[\s>]"
     rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!/\1\s*>))*+</\1\s*>{_ASIDE}*+\z"
 )
 

@@ -33,7 +33,8 @@ def station_gap_report(answers: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("n_requests"), F.min("request_id").alias("first_request_id"))
     )
     names = Lookup(documents.select("station_id", "name"), "station_id")
-    named = names.join(counted.select("call.*", "*"), "left", spread_by="gap_begin", skewed_like=failed.select("call.*"))
+    stretches, by_station = counted.select("call.*", "*"), failed.select("call.station_id")
+    named = names.join(stretches, "left", spread_by="gap_begin", skewed_like=by_station)
     return named.select(*ARGUMENTS, "gap_begin", "gap_end", "name", "n_requests", "first_request_id")
 
 

@@ -74,7 +74,7 @@ def effective_arguments(valid: DataFrame) -> DataFrame:
 
 
 def interval_minutes(default: int) -> Column:
-    """The minutes of ``interval_code``: 60 for ``h``, ``default`` if there is none, null if it is no positive number."""
+    """The minutes of ``interval_code``: 60 for ``h``, ``default`` without one, null if it is no positive number."""
     interval = F.col("interval_code")
     # A number too long for the type is still longer than any period.
     number = F.coalesce(interval.try_cast("long"), F.lit(2**63 - 1))

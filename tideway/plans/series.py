@@ -194,4 +194,5 @@ def subordinate_tide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def subordinate_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive flood, ebb and slack at predicted-current stations from the stored ones of their reference."""
     inputs = Inputs(spark, data_dir)
-    return currents.subordinate_current_tables(inputs.first_readings, stations.predicted_current_stations(inputs.documents))
+    predicted_stations = stations.predicted_current_stations(inputs.documents)
+    return currents.subordinate_current_tables(inputs.first_readings, predicted_stations)

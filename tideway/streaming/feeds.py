@@ -18,7 +18,12 @@ Load = Callable[[DataFrame], None]
 
 
 def follow(
-    folder: str, table: str, load: Load, output: Output, bytes_per_batch: int = BYTES_PER_BATCH, every: str | None = None
+    folder: str,
+    table: str,
+    load: Load,
+    output: Output,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start feeding the files of ``folder``, which hold rows of the input table ``table``, to ``load``.
 
