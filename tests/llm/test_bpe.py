@@ -14,7 +14,8 @@ from tests.llm.corpus import CLASHING, documents, prose, sha256, tuples, with_cl
 from tideway.llm import bpe, queries
 from tideway.llm.suffix_automaton import SuffixAutomaton
 
-FRAGMENTS = [*" \n\t'sSdltrev1٣é漢🙂.\x00\x1c\x85\xa0\u3000\u0558", "  ", "'ll", "'re", " the", "<|endoftext|>", "<|end", "oftext|>"]
+FRAGMENTS = [*" \n\t'sSdltrev1٣é漢🙂.\x00\x1c\x85\xa0\u3000\u0558", "  ", "'ll", "'re", " the"]
+FRAGMENTS += ["<|endoftext|>", "<|end", "oftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,7 @@ def test_any_merge_list_gives_what_merging_pair_by_pair_does(seed):
 
     def pair_by_pair(text: str) -> list[int]:
         parts = [character.encode() for character in text]
-        while ranked := [(merges.index(pair), at) for at, pair in enumerate(itertools.pairwise(parts)) if pair in merges]:
+        while ranked := [(merges.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in merges]:
             _, at = min(ranked)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [vocabulary[part] for part in parts]
@@ -74,7 +75,7 @@ def test_the_automaton_finds_all_words_that_end_a_prefix(longer, text):
     words = sorted(longer | set("abc"), key=len, reverse=True)
     automaton = SuffixAutomaton({number: word.encode() for number, word in enumerate(words)})
     expected = [tuple(n for n, word in enumerate(words) if text[: end + 1].endswith(word)) for end in range(len(text))]
-    assert list(automaton.endings(text.encode())) == expected
+    assert list(automaton.endings(text.encode(), [])) == expected
 
 
 def test_odd_rows_make_the_round_trip(spark, codec, library):
@@ -82,7 +83,8 @@ def test_odd_rows_make_the_round_trip(spark, codec, library):
     result = bpe.decode(bpe.encode(with_clashes(documents(spark, rows), "ids", "decoded"), codec), codec)
     assert result.columns == ["doc_id", "text", *CLASHING, "ids", "decoded"]
     ids = expected_ids(library, [text for _, text in rows])
-    assert tuples(result, "doc_id", "decoded", "ids") == [(number, text or "", own) for (number, text), own in zip(rows, ids)]
+    expected = [(number, text or "", own) for (number, text), own in zip(rows, ids)]
+    assert tuples(result, "doc_id", "decoded", "ids") == expected
     assert bpe.decode(bpe.encode(documents(spark, []), codec), codec).count() == 0
 
 

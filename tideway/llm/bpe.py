@@ -7,8 +7,9 @@ linear time, however long a piece is, and the encoding is read off backwards.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from array import array
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import filterfalse, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -23,7 +24,7 @@ from tideway.llm.pieces import Cutter
 from tideway.llm.suffix_automaton import SuffixAutomaton
 
 _NEVER = 1 << 30
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 
 # Byte-level vocabularies write these bytes as the same code points, and the others, in order, from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,7 +44,8 @@ class BytePairCodec:
         spelt = {token: spelling for spelling, token in (*vocabulary.items(), *special.items())}
         self.spellings = [spelt.get(token, b"") for token in range(max(spelt) + 1)]
         self._sizes = [len(spelling) for spelling in self.spellings]
-        self._special, self._cutter = dict(special), Cutter(special)
+        self._special = {spelling: array("i", [token]).tobytes() for spelling, token in special.items()}
+        self._cutter = Cutter(special)
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         # Per token that BPE can produce: the rank of the merge that makes it, and its two halves.
         self._origins = {vocabulary[bytes([byte])]: (-1, -1, -1) for byte in range(256)}
@@ -57,7 +59,7 @@ class BytePairCodec:
                 self._origins[merged] = (rank, left, right)
         self._automaton = SuffixAutomaton({token: spelt[token] for token in self._origins})
         self._compatible: dict[int, bool] = {}
-        self._encoded: dict[bytes, tuple[int, ...]] = {}
+        self._encoded: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
@@ -90,34 +92,40 @@ class BytePairCodec:
             self._encoded.clear()
             self._compatible.clear()
         pieces, bounds = self._cutter.cut(texts)
-        pieces, known = pieces.dictionary_encode(), self._encoded.get
-        distinct = [known(piece) or self._encode_piece(piece) for piece in pieces.dictionary.to_numpy(False)]
-        ids = pa.array(distinct, pa.list_(pa.int32())).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
-
-    def _encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        if piece in self._special:
-            return (self._special[piece],)
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._encoded.update(self._special)
+        self._encoded.update(self._encode_pieces(filterfalse(self._encoded.__contains__, distinct)))
+        packed = pa.array(list(map(self._encoded.get, distinct)), pa.large_binary())
+        ids, offsets = end_to_end(packed.take(pieces.indices))
+        return pa.ListArray.from_arrays(offsets[bounds] // 4, ids.view(np.int32))
+
+    def _encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each piece with its packed ids. In sorted order, a piece finds most of its prefixes already solved."""
         sizes, compatible, width = self._sizes, self._compatible, len(self._sizes)
-        last = [-1]
-        for candidates in self._automaton.endings(piece):
-            for token in candidates:
-                before = last[-sizes[token]]
-                if before < 0:
-                    break
-                fits = compatible.get(pair := before * width + token)
-                if fits is None:
-                    fits = compatible[pair] = self._stay_apart(before, token, _NEVER)
-                if fits:
-                    break
-            last.append(token)
-
-        ids, end = [], len(piece)
-        while end:
-            ids.append(last[end])
-            end -= sizes[last[end]]
-        encoded = self._encoded[piece] = tuple(ids[::-1])
-        return encoded
+        last, trail, previous = [-1], [], b""
+        for piece in sorted(pieces):
+            solved = _shared_length(previous, piece)
+            del last[solved + 1 :], trail[solved:]
+            for candidates in self._automaton.endings(piece, trail):
+                for token in candidates:
+                    before = last[-sizes[token]]
+                    if before < 0:
+                        break
+                    fits = compatible.get(pair := before * width + token)
+                    if fits is None:
+                        fits = compatible[pair] = self._stay_apart(before, token, _NEVER)
+                    if fits:
+                        break
+                last.append(token)
+
+            ids, end = array("i"), len(piece)
+            while end:
+                ids.append(last[end])
+                end -= sizes[last[end]]
+            ids.reverse()
+            yield piece, ids.tobytes()
+            previous = piece
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge ranked before ``until`` would join bytes of the two tokens across their border.
@@ -138,6 +146,12 @@ class BytePairCodec:
         return False
 
 
+def _shared_length(left: bytes, right: bytes) -> int:
+    """The length of the common prefix."""
+    size = min(len(left), len(right))
+    return size - ((int.from_bytes(left[:size]) ^ int.from_bytes(right[:size])).bit_length() + 7) // 8
+
+
 def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, to every row. There is no shuffle.
 

@@ -26,16 +26,20 @@ class SuffixAutomaton:
             self._endings[state] = (word_at[state], *shorter) if state in word_at else shorter
         self._steps = {state << 8 | byte: to for state, out in enumerate(edges) for byte, to in out.items()}
 
-    def endings(self, text: bytes) -> Iterator[tuple[int, ...]]:
-        """For each non-empty prefix of ``text``, the ids of the words that end it, longest first."""
+    def endings(self, text: bytes, trail: list[tuple[int, int]]) -> Iterator[tuple[int, ...]]:
+        """For each non-empty prefix of ``text``, the ids of the words that end it, longest first.
+
+        ``trail`` gets an entry per prefix. Prefixes for which it already has one are skipped.
+        """
         step, link, length, endings = self._steps.get, self._link, self._length, self._endings
-        state = matched = 0
-        for byte in text:
+        state, matched = trail[-1] if trail else (0, 0)
+        for byte in text[len(trail) :]:
             while (following := step(state << 8 | byte)) is None:
                 state = link[state]
                 matched = length[state]
             state = following
             matched += 1
+            trail.append((state, matched))
             yield endings[state if matched == length[state] else link[state]]
 
     def _extend(self, edges: list[dict[int, int]], last: int, byte: int) -> int:
