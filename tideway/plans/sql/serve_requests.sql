@@ -5,7 +5,9 @@ WITH first_datums AS (
     QUALIFY pos = min(pos) OVER (PARTITION BY station_id, name) AND value IS NOT NULL
 ), answers AS (
     SELECT * FROM serve_from_archive
-    UNION ALL BY NAME SELECT request_id, t_gmt, local AS t, v FROM requested_levels WHERE product = 'one_minute_water_level'
+    UNION ALL BY NAME
+    SELECT request_id, t_gmt, local AS t, v FROM requested_levels
+    WHERE product = 'one_minute_water_level' AND local BETWEEN begin_ts AND end_ts
     UNION ALL BY NAME SELECT *, ty AS label FROM serve_high_low
     UNION ALL BY NAME SELECT *, ty AS label FROM serve_predictions
     UNION ALL BY NAME SELECT * FROM serve_means
