@@ -29,10 +29,11 @@ class KeyedTable:
     show. There may be one writer at a time.
 
     The table is divided by the key columns in ``partition_by``, which must have few values, and
-    then by the year of the key column ``time``, or without one into buckets of the first key. A load
-    reads only the partitions that it touches, and in those only the days and the range of first
-    keys that it touches. Whenever a partition has gathered ``LOADS_PER_MERGE`` loads of one level,
-    they are merged, which drops replaced rows. So a row is rewritten a logarithmic number of times.
+    then by the year of the key column ``time``, which must not be null, or without one into buckets
+    of the first key. A load reads only the partitions that it touches, and in those only the days and
+    the range of first keys that it touches. Whenever a partition has gathered ``LOADS_PER_MERGE``
+    loads of one level, they are merged, which drops replaced rows. So a row is rewritten a
+    logarithmic number of times.
     """
 
     def __init__(

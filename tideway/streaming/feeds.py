@@ -11,8 +11,10 @@ from tideway.sources.tables import SCHEMAS, read_table, table_path
 
 BYTES_PER_BATCH = 64 << 30
 
+# These are no parameters, because both passes over a file must agree on them, also across a restart.
 _PASSES = 2
 _SMALL_FILE_BYTES = 32 << 20
+_HUGE_FILE_BYTES = 16 << 30
 
 Load = Callable[[DataFrame], None]
 
@@ -40,7 +42,7 @@ def backfill(data_dir: str, table: str, load: Load, output: Output, bytes_per_ba
     """Stream the files of an input table that ``output`` has not seen yet to ``load``, and wait for the end.
 
     Two passes share the table, each with its own progress by file, so that even one file takes
-    several batches. A file's own name and size decide how it is shared: a small or oversized one
+    several batches. A file's own name and size decide how it is shared: a small or huge one
     by its rows, while any other goes whole to one pass and is not opened by the other.
     """
     # A stream would take a table that does not exist for an empty one.
@@ -48,7 +50,7 @@ def backfill(data_dir: str, table: str, load: Load, output: Output, bytes_per_ba
     # As a pattern, the path may name a single file as well as a folder.
     pattern = table_path(data_dir, f"{{{table}}}")
     file = F.col("_metadata")
-    is_whole = file["file_size"].between(_SMALL_FILE_BYTES, bytes_per_batch)
+    is_whole = file["file_size"].between(_SMALL_FILE_BYTES, _HUGE_FILE_BYTES)
     # Stretches that double in length keep neighbors together, whatever the number of rows.
     stretch = F.floor(F.log2(file["row_index"] + 1))
     for number in range(_PASSES):

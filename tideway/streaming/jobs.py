@@ -1,6 +1,7 @@
 """Jobs that stream an input table of ``data_dir`` into a store and return what it holds at the end.
 
-Run again with the same ``output``, a job resumes after the last batch that it finished.
+Run again with the same ``output``, a job resumes after the last batch that it finished, and
+takes up the files that have landed since. A batch has files of at most ``bytes_per_batch`` together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,54 +10,66 @@ from tideway.operators.records import number_field
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output
 from tideway.stores.readings import ReadingArchive
-from tideway.streaming.feeds import backfill
+from tideway.streaming.feeds import BYTES_PER_BATCH, backfill
 from tideway.streaming.ingest import IngestedSeries
 from tideway.streaming.monitors import FloodAlerts, HourlySummary, LatestConditions, SurgeResiduals
 
 
-def stream_ingest_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ingest_responses(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Decode logged answers into series as they land, with one row per request and time."""
     out = Output(spark, output)
     series = IngestedSeries(out, Inputs(spark, data_dir).valid_requests)
-    backfill(data_dir, "series_responses", series.load, out)
+    backfill(data_dir, "series_responses", series.load, out, bytes_per_batch)
     return series.read().select("request_id", "t", "block_no", "attempt", "pos", number_field("v"))
 
 
-def stream_archive_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_archive_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Feed readings into an archive, divided by product and year, with one row per series and time."""
     out = Output(spark, output)
     archive = ReadingArchive(out)
-    backfill(data_dir, "readings", archive.load, out)
+    backfill(data_dir, "readings", archive.load, out, bytes_per_batch)
     return archive.read().drop("year")
 
 
-def stream_hourly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Keep hourly counts, means and extremes of every series right, however late readings arrive."""
     out = Output(spark, output)
     summary = HourlySummary(out)
-    backfill(data_dir, "readings", summary.load, out)
+    backfill(data_dir, "readings", summary.load, out, bytes_per_batch)
     return summary.read()
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_conditions(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Keep a board with the latest value and trend of every measured series."""
     out = Output(spark, output)
     board = LatestConditions(out)
-    backfill(data_dir, "readings", board.load, out)
+    backfill(data_dir, "readings", board.load, out, bytes_per_batch)
     return board.read()
 
 
-def stream_flood_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_flood_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Raise one alert per gauge, day and flood threshold as levels arrive."""
     out = Output(spark, output)
     alerts = FloodAlerts(out, Inputs(spark, data_dir).documents)
-    backfill(data_dir, "readings", alerts.load, out)
+    backfill(data_dir, "readings", alerts.load, out, bytes_per_batch)
     return alerts.read()
 
 
-def stream_surge_residuals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_surge_residuals(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Publish observed minus predicted levels as soon as both have arrived, in either order."""
     out = Output(spark, output)
     residuals = SurgeResiduals(out)
-    backfill(data_dir, "readings", residuals.load, out)
+    backfill(data_dir, "readings", residuals.load, out, bytes_per_batch)
     return residuals.read()
