@@ -25,7 +25,7 @@ from tideway.sources.transport import BLOCK, Transport
 # What a request is about. Records and reports name it, so that nobody has to look up a request id.
 SUBJECT = ("station_id", "product")
 
-_VERDICT = ("n_blocks", "block_begin", "block_end", "outcome", "status", "reason", "message", "suggest_other_product")
+_ANSWER = ("n_blocks", "block_begin", "block_end", "outcome", "status", "reason", "message", "suggest_other_product")
 
 
 def fetch_records(blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,7 @@ def fetch_records(blocks: DataFrame, transport: Transport) -> tuple[DataFrame, D
     """
     decoded = decode_bodies(classify_answers(transport.series(blocks)))
     rows = parse_observation_times(decoded.select("*", F.posexplode_outer("records").alias("pos", "fields")))
-    answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_VERDICT, "n_records")).alias("answer")
+    answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_ANSWER, "n_records")).alias("answer")
     unparsed = F.when(F.isnull("t"), F.col("t_text")).alias("t_text")
     stored = stage(rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields"))
     answers = stored.where(F.isnotnull("answer.outcome")).select(*BLOCK, *SUBJECT, "answer.*")
