@@ -164,15 +164,24 @@ def _compare_cells(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
     gridded = stage(salted_join(nodes, depths, _GROUP, "left", spread_by=["node"], sizes=large).fillna(0, "depth"))
     placed = gridded.mapInArrow(join.place, f"{gridded.schema.toDDL()}, block long, cell long, home boolean")
 
-    crowded = stage(placed.groupBy(_CELL).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > join.tile_rows))
-    cuts = crowded.select(*_CELL, F.ceil(F.col("n_rows") / join.tile_rows).alias("tiles"))
+    # Visitors are never compared with each other, so they get tiles of their own, which meet only the hosts' tiles.
+    home, host_tiles, visitor_tiles = F.col("home"), F.col("host_tiles"), F.col("visitor_tiles")
+    cells = placed.groupBy(_CELL).agg(
+        F.count("*").alias("n_rows"),
+        F.ceil(F.count_if(home) / join.tile_rows).alias("host_tiles"),
+        F.ceil(F.count_if(~home) / join.tile_rows).alias("visitor_tiles"),
+    )
+    crowded = stage(cells.where(F.col("n_rows") > join.tile_rows))
+    lot, apart = F.xxhash64("node"), ~home & (visitor_tiles > 0)
+    partners = F.when(apart, host_tiles).otherwise(host_tiles + visitor_tiles)
     paired = (
-        salted_join(placed, cuts, _CELL, "left", spread_by=["node"], sizes=crowded)
-        .fillna(1, "tiles")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        salted_join(placed, crowded.drop("n_rows"), _CELL, "left", spread_by=["node"], sizes=crowded)
+        .fillna({"host_tiles": 1, "visitor_tiles": 0})
+        .where(host_tiles > 0)
+        .withColumn("tile", F.when(apart, host_tiles + F.pmod(lot, visitor_tiles)).otherwise(F.pmod(lot, host_tiles)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"first": F.least("tile", "partner"), "second": F.greatest("tile", "partner")})
-        .drop("depth", "tiles", "partner")
+        .drop("depth", "host_tiles", "visitor_tiles", "partner")
     )
     return paired.groupBy(*_CELL, "first", "second").applyInArrow(
         lambda tiles: join.compare(tiles), "node long, n_links long, low long"
