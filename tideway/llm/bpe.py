@@ -42,8 +42,9 @@ class BytePairCodec:
         self, vocabulary: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]], special: Mapping[bytes, int]
     ):
         spelt = {token: spelling for spelling, token in (*vocabulary.items(), *special.items())}
-        self.spellings = [spelt.get(token, b"") for token in range(max(spelt) + 1)]
-        self._sizes = [len(spelling) for spelling in self.spellings]
+        # The last entry is empty, and stands for all unknown ids.
+        spellings = [spelt.get(token, b"") for token in range(max(spelt) + 2)]
+        self.spellings, self._sizes = pa.array(spellings, pa.large_binary()), list(map(len, spellings))
         self._special = {spelling: array("i", [token]).tobytes() for spelling, token in special.items()}
         self._cutter = Cutter(special)
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
@@ -167,14 +168,23 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become
     U+FFFD. An existing ``decoded`` is replaced; other columns and repeated rows stay.
     """
-    spellings = pa.array([*codec.spellings, b""], pa.large_binary())
-    nothing = len(codec.spellings)
+    spellings = codec.spellings
+    return annotate(rows, F.coalesce("ids", F.array()), "decoded string", lambda ids: [_spell(spellings, ids)])
 
-    def spell(ids: pa.ListArray) -> list[list[str]]:
-        tokens = ids.flatten().fill_null(-1).to_numpy()
-        data, offsets = end_to_end(spellings.take(np.where((tokens < 0) | (tokens > nothing), nothing, tokens)))
-        bounds = ids.offsets.to_numpy()
-        ranges = pairwise(offsets[bounds - bounds[0]].tolist())
-        return [[data[start:end].tobytes().decode(errors="replace") for start, end in ranges]]
 
-    return annotate(rows, F.coalesce("ids", F.array()), "decoded string", spell)
+def round_trip(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = codec.encode(texts)
+        return [ids, _spell(codec.spellings, ids)]
+
+    return annotate(documents, utf8("text"), "ids array<int>, decoded string", there_and_back)
+
+
+def _spell(spellings: pa.Array, ids: pa.ListArray) -> list[str]:
+    tokens, unknown = ids.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
+    data, offsets = end_to_end(spellings.take(np.where((tokens < 0) | (tokens > unknown), unknown, tokens)))
+    bounds = ids.offsets.to_numpy()
+    ranges = pairwise(offsets[bounds - bounds[0]].tolist())
+    return [data[start:end].tobytes().decode(errors="replace") for start, end in ranges]

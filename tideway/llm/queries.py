@@ -63,8 +63,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
-    codec = load_codec(tokenizer)
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), codec), codec).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), load_codec(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
