@@ -72,7 +72,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_reading_goes_on_at_the_next_version_line(damaged, reason):
     plain = record(1) + damaged + record(3)
     assert outline(plain) == outline(gzip.compress(plain)) == [1, reason, 3]
-    assert list(salvage(plain))[1][:2] == (len(record(1)), len(record(1) + damaged))
+    assert list(salvage(plain))[1] == Gap(len(record(1)), len(record(1) + damaged), reason, damaged)
+    assert list(salvage(gzip.compress(plain)))[1].content == damaged
 
 
 @pytest.mark.parametrize("pack", [gzip.compress, bytes])

@@ -138,7 +138,7 @@ def _unpack(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
         for entry in salvage(content):
             place = (path, entry.start, entry.end)
             if isinstance(entry, Gap):
-                yield *place, entry.reason, *[None] * 7, content[entry.start : entry.end]
+                yield *place, entry.reason, *[None] * 7, entry.content
                 continue
             fields = entry.fields
             size, digest = len(entry.payload), sha1_base32(entry.payload)

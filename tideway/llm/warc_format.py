@@ -34,6 +34,7 @@ class Gap(NamedTuple):
     start: int
     end: int
     reason: str
+    content: bytes = b""
 
 
 class _Damage(Exception):
@@ -56,7 +57,7 @@ def salvage(archive: bytes, starts: re.Pattern = _MEMBER_OR_VERSION) -> Iterator
     """Every sound record of a plain or gzipped archive, and the gaps between them. No byte is in neither.
 
     After a failed check, reading goes on at the next gzip member or version line that passes.
-    Damage inside a member that inflates is reported with the member's range, beside its sound records.
+    Damage inside a member that inflates has the member's range and holds the inflated bytes concerned.
     """
     position, gap = 0, None
     while position < len(archive):
@@ -73,11 +74,11 @@ def salvage(archive: bytes, starts: re.Pattern = _MEMBER_OR_VERSION) -> Iterator
             position = following.start() if following else len(archive)
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield gap._replace(end=position, content=archive[gap.start : position])
         yield from found
         position, gap = end, None
     if gap:
-        yield gap
+        yield gap._replace(content=archive[gap.start :])
 
 
 def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
