@@ -45,6 +45,12 @@ def test_deltas_edits_and_regenerations_fold_in_sequence(spark):
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["Héllo"]
 
 
+def test_the_mask_can_include_the_end_of_an_answer(spark):
+    events = as_events(spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Bye")], TURNS))
+    chat = format_chats(events, Template(train_on_closing=True)).first()
+    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["Bye</s>"]
+
+
 def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark):
     turns = [(7, turn, ["user", "assistant"][turn % 2], f"[INST] {turn} 🙂") for turn in range(-5, 3000)]
     turns.append((7, 3000, "assistant", "long " * 500_000))

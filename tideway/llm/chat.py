@@ -50,6 +50,8 @@ class Template:
     )
     other: tuple[str, str, str] = ("[ROLE]", "[TEXT]", "[/ROLE]")
     trained_role: str = "assistant"
+    # Whether the loss mask also covers that role's closing marker, from which a model learns to stop.
+    train_on_closing: bool = False
 
     @cached_property
     def _marker(self) -> re.Pattern:
@@ -155,7 +157,8 @@ def _render(template: Template, chars_per_part: int, messages: Iterable[tuple[st
     for role, text in messages:
         opening, body, closing = template.render(role, text)
         if role == template.trained_role:
-            spans.append((size + len(opening), size + len(opening) + len(body)))
+            start = size + len(opening)
+            spans.append((start, start + len(body) + (len(closing) if template.train_on_closing else 0)))
         turns.append(opening + body + closing)
         size += len(turns[-1])
         if size >= chars_per_part:
