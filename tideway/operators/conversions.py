@@ -1,4 +1,8 @@
-"""Stored series in another datum, unit system or time zone. What cannot be converted gets a code."""
+"""Stored series in another datum, unit system or time zone. What cannot be converted gets a code.
+
+``skewed_like`` is for :meth:`Lookup.join`: the raw readings, so that finding hot stations does not repeat
+the work that made the series.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +29,16 @@ def datum_problem(height: Column) -> Column:
     )
 
 
-def convert_datum(series: DataFrame, documents: DataFrame, target: str) -> DataFrame:
+def convert_datum(
+    series: DataFrame, documents: DataFrame, target: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``v_target``, the level above the datum ``target``, and ``error_code`` to rows that have a datum."""
     if target.upper() not in DATUMS:
         raise ValueError(f"The target datum must be one of {', '.join(DATUMS)}, not {target!r}.")
     stations = Lookup(documents.select("station_id", datum_heights("datums").alias("heights")), "station_id")
     shift = F.col("heights")[F.col("datum")] - F.col("heights")[target.upper()]
     return (
-        stations.join(series.where(F.isnotnull("datum")), "left", spread_by="t")
+        stations.join(series.where(F.isnotnull("datum")), "left", spread_by="t", skewed_like=skewed_like)
         .withColumns({"v_target": F.col("v") + from_metres(shift, "units"), "error_code": datum_problem(shift)})
         .drop("heights")
     )
@@ -103,7 +109,9 @@ def clock_problem() -> Column:
     return F.when(follows_region(), unknown_zone).when(lacks_offset, "no_offset")
 
 
-def convert_time_zone(series: DataFrame, documents: DataFrame, zones: DataFrame) -> DataFrame:
+def convert_time_zone(
+    series: DataFrame, documents: DataFrame, zones: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add ``t_lst``, ``t_lst_ldt`` and ``error_code``. GMT stays as ``t_gmt``, since local time can repeat."""
     clocks = station_clocks(documents, zones).select("station_id", *CLOCK, F.lit(True).alias("documented"))
     error_code = (
@@ -113,7 +121,7 @@ def convert_time_zone(series: DataFrame, documents: DataFrame, zones: DataFrame)
     )
     return (
         Lookup(clocks, "station_id")
-        .join(series, "left", spread_by="t")
+        .join(series, "left", spread_by="t", skewed_like=skewed_like)
         .withColumns({"t_lst": local_standard_time(), "t_lst_ldt": local_daylight_time()})
         .withColumn("error_code", error_code)
         .withColumnRenamed("t", "t_gmt")

@@ -54,7 +54,7 @@ def subordinate_current_tables(readings: DataFrame, predicted_stations: DataFram
     minutes = by_event(F.col("flood_minutes"), F.col("ebb_minutes"), F.col("slack_minutes"))
     velocity = by_event(F.col("v") * F.col("flood_ratio"), F.col("v") * F.col("ebb_ratio"), F.lit(0.0))
     return (
-        stations.join(events, spread_by="t")
+        stations.join(events, spread_by="t", skewed_like=readings)
         .where(F.col("bin_num") == F.col("reference_bin"))
         .select(
             F.col("subordinate_id").alias("station_id"),
@@ -83,7 +83,9 @@ def _deployments_by_precedence() -> Column:
     return F.sort_array(F.transform("deployments", parsed), asc=False)
 
 
-def depth_averaged_currents(currents: DataFrame, documents: DataFrame) -> DataFrame:
+def depth_averaged_currents(
+    currents: DataFrame, documents: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """One velocity per meter and time, from the bins of known depth, with the deployment that measured it."""
     meters = Lookup(
         documents.where(F.array_size("bins") > 0).select(
@@ -96,7 +98,7 @@ def depth_averaged_currents(currents: DataFrame, documents: DataFrame) -> DataFr
     )
     east, north = east_north("v", "d")
     averaged = (
-        meters.join(currents.dropna(subset=["v", "d"]), spread_by="t")
+        meters.join(currents.dropna(subset=["v", "d"]), spread_by="t", skewed_like=skewed_like)
         .withColumn("depth", first_match(F.col("bin_nums"), F.col("depths"), F.col("bin_num")))
         .where(F.isnotnull("depth"))
         .groupBy("station_id", "units", "t")
@@ -109,4 +111,5 @@ def depth_averaged_currents(currents: DataFrame, documents: DataFrame) -> DataFr
     )
     t = F.col("t")
     active = F.filter("deployments", lambda it: (it["deployed"] <= t) & (it["is_open"] | (t < it["retrieved"])))
-    return meters.join(averaged, spread_by="t").select(*averaged.columns, F.get(active, 0)["id"].alias("deployment_id"))
+    with_deployments = meters.join(averaged, spread_by="t", skewed_like=skewed_like)
+    return with_deployments.select(*averaged.columns, F.get(active, 0)["id"].alias("deployment_id"))

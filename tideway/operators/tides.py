@@ -149,7 +149,7 @@ def subordinate_tide_tables(readings: DataFrame, offset_stations: DataFrame) ->
     )
     mode, v = F.col("offset_mode"), F.col("v")
     return (
-        stations.join(turns, spread_by="t")
+        stations.join(turns, spread_by="t", skewed_like=readings)
         .select(
             F.col("subordinate_id").alias("station_id"),
             "reading_id",

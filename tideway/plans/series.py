@@ -106,7 +106,8 @@ def _serve(
 def convert_datum(spark: SparkSession, data_dir: str, target: str = "MSL") -> DataFrame:
     """Express all stored levels against one datum, using each station's own datum heights."""
     inputs = Inputs(spark, data_dir)
-    converted = conversions.convert_datum(counted_readings(inputs.first_readings), inputs.documents, target)
+    readings = inputs.first_readings
+    converted = conversions.convert_datum(counted_readings(readings), inputs.documents, target, readings)
     return converted.select("reading_id", "station_id", "datum", "units", "t", "v", "v_target", "error_code")
 
 
@@ -121,7 +122,7 @@ def convert_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored readings in their station's standard time and wall-clock time."""
     inputs = Inputs(spark, data_dir)
     counted = counted_readings(inputs.first_readings)
-    local = conversions.convert_time_zone(counted, inputs.documents, inputs.table("zone_names"))
+    local = conversions.convert_time_zone(counted, inputs.documents, inputs.table("zone_names"), inputs.first_readings)
     return local.select("reading_id", "station_id", "t_gmt", "t_lst", "t_lst_ldt", "v", "error_code")
 
 

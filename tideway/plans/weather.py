@@ -26,4 +26,5 @@ def clipped_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_averaged_currents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each current meter's depth bins into one velocity per time, tagged with its deployment."""
     inputs = Inputs(spark, data_dir)
-    return currents.depth_averaged_currents(counted_readings(inputs.first_readings, "currents"), inputs.documents)
+    readings = inputs.first_readings.where("product = 'currents'")
+    return currents.depth_averaged_currents(counted_readings(readings), inputs.documents, readings)
