@@ -68,11 +68,11 @@ def drop_near_duplicates(
     prints = stage(with_fingerprints(keyed, shingle_words).drop("text"))
     groups = _with_components(prints, max_distance, block_size)
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
-    kept = groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("key").alias(key))
-    # Repeats of a whole row are dropped on the map side, and the join then uses the same shuffle.
+    kept = stage(groups.where("doc_id <=> component_id").groupBy("root").agg(F.min("key").alias(key)).select(key))
+    # Repeats of a whole row are dropped on the map side. With keys of the very same type, the join shares that shuffle.
+    rows = documents.withColumn(key, document_key().cast(kept.schema[key].dataType))
     first = F.row_number().over(Window.partitionBy(key).orderBy("text"))
-    unique = documents.withColumn(key, document_key()).withColumn(rank, first).where(F.col(rank) == 1)
-    return unique.join(stage(kept.select(key)), key).drop(key, rank)
+    return rows.withColumn(rank, first).where(F.col(rank) == 1).join(kept, key).drop(key, rank)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3, block_size: int = 256) -> DataFrame:
