@@ -1,7 +1,9 @@
 """Writing archives and salvaging damaged ones. The pages and all damage are made up for the test."""
 
 import gzip
+import io
 import random
+import tracemalloc
 
 import pytest
 
@@ -99,3 +101,60 @@ def test_gaps_are_logged_with_their_bytes(spark, tmp_path, output):
     records, gaps = salvage_archives(spark, f"{tmp_path}/crawl.warc.gz", output)
     assert tuples(records, "start", "page_id") == [(0, None), (len(first + broken), None)]
     assert tuples(gaps, "damage", "payload") == [("corrupt_member", broken), ("truncated_member", first[:40])]
+
+
+@pytest.mark.parametrize("stretch", [1, 13, 700])
+@pytest.mark.parametrize(("each", "whole"), [(bytes, bytes), (gzip.compress, bytes), (bytes, gzip.compress)])
+def test_streaming_finds_the_same_records_and_damage(each, whole, stretch):
+    def summary(entries: list) -> tuple:
+        lost = b"".join(entry.content for entry in entries if isinstance(entry, Gap))
+        return [entry for entry in entries if isinstance(entry, Record)], lost
+
+    chance = random.Random(stretch)
+    for _ in range(10):
+        archive = bytearray(b"".join(each(record(number)) for number in range(6)))
+        at = chance.randrange(len(archive))
+        archive[at : at + chance.choice([1, 300])] = chance.randbytes(chance.choice([0, 50]))
+        archive = whole(archive)
+        assert summary(list(salvage(io.BytesIO(archive), stretch))) == summary(list(salvage(archive)))
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_records_before_the_break_in_one_long_member_are_rescued_once(level):
+    packed = gzip.compress(b"".join(record(number) for number in range(100)), level)
+    *numbers, damage = outline(packed[: len(packed) // 2])
+    assert damage == "truncated_member" and numbers == list(range(len(numbers))) and len(numbers) > 35
+    for cut in range(20, len(packed), 211):
+        *found, last = outline(packed[:cut] + gzip.compress(record(100)))
+        numbers = [number for number in found if isinstance(number, int)]
+        assert last == 100 and numbers == list(range(len(numbers)))
+
+
+def test_records_without_a_digest_are_not_rescued_from_a_broken_member():
+    plain = b"".join(record(number) for number in range(100)).replace(b"WARC-Block-Digest", b"X-Remark")
+    assert outline(gzip.compress(plain)) == list(range(100))
+    assert outline(gzip.compress(plain)[:-20]) == ["truncated_member"]
+
+
+@pytest.mark.parametrize("pack", [gzip.compress, bytes])
+def test_memory_does_not_follow_the_size_of_a_file_member_gap_or_false_length(pack):
+    false_length = record(2).replace(b"Length: ", b"Length: 90000")
+    file = io.BytesIO(pack(record(1) + false_length + b"made-up filler " * 10_000_000 + record(3)))
+    tracemalloc.start()
+    records = sum(isinstance(entry, Record) for entry in salvage(file, 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records == 2 and peak < 60 << 20
+
+
+def test_streamed_files_give_the_same_rows(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(record(0))
+    (tmp_path / "large 100%é#.warc.gz").write_bytes(b"junk".join(gzip.compress(record(n)) for n in range(9)))
+    columns = ("archive", "start", "end", "damage", "payload")
+    streamed = read_archives(spark, str(tmp_path), whole_bytes=1000)
+    expected = tuples(read_archives(spark, str(tmp_path)), *columns)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    try:
+        assert tuples(streamed, *columns) == expected and len(expected) == 18
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")

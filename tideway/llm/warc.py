@@ -1,24 +1,28 @@
 """Writing web pages as WARC archives, and reading archives back even where they are damaged.
 
 Files go through Spark's own reader and writer, so they can lie on any file system that it reaches,
-and a lost task leaves no half-written archive behind.
+and a lost task leaves no half-written archive behind. Spark hands a file over in one piece, so large
+archives are streamed by the task itself.
 """
 
 import base64
 import re
 import uuid
+import warnings
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm.batches import map_rows
 from tideway.llm.columns import or_empty
-from tideway.llm.warc_format import Gap, build_record, salvage, sha1_base32
+from tideway.llm.warc_format import Gap, Record, build_record, salvage, sha1_base32
 from tideway.patterns.skew import salted_join
 from tideway.sources.output import Output, matching, rename, stage
 
@@ -67,7 +71,7 @@ def write_archives(
         rename(pages.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = 64 << 20) -> DataFrame:
     """One row per sound record, and per gap, of the plain or gzipped archives at ``path``.
 
     Every row has its ``archive`` and byte range from ``start`` to ``end``. A gap names the failed
@@ -77,10 +81,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     not hold it. ``page_id`` and ``refers_to`` are null in archives of other writers. Empty files give
     no rows.
 
-    A task holds one file at a time in memory, and Spark reads none beyond 2 GB.
+    Files of more than ``whole_bytes`` are streamed, so they may have any size; the rows are the same.
+    That needs a file system that pyarrow can open. On any other they come in one piece like the small
+    ones, with a warning, and Spark refuses those beyond 2 GB.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return map_rows(files.select("path", "content"), _unpack, _ENTRIES)
+    sources, is_large = files.select("path", "content"), F.col("length") > whole_bytes
+    large = files.where(is_large).select("path", F.lit(None).cast("binary"))
+    if (example := large.first()) and _can_stream(example.path):
+        sources = files.where(~is_large).select("path", "content").union(large)
+    return map_rows(sources, _unpack, _ENTRIES)
 
 
 def salvage_archives(spark: SparkSession, path: str, output: Output) -> tuple[DataFrame, DataFrame]:
@@ -133,9 +143,32 @@ def _page_record(
     return build_record(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
-def _unpack(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
+def _open(path: str) -> pa.NativeFile:
+    """Open a file by the name that Spark gives it, which is not percent-encoded."""
+    files, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    return files.open_input_file(name)
+
+
+def _can_stream(path: str) -> bool:
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException) as error:
+        warnings.warn(f"Large archives are read in one piece, as pyarrow cannot open {path}: {error}", stacklevel=3)
+        return False
+    return True
+
+
+def _entries(path: str, content: bytes | None) -> Iterator[Record | Gap]:
+    if content is not None:
+        yield from salvage(content)
+    else:
+        with _open(path) as file:
+            yield from salvage(file)
+
+
+def _unpack(files: Iterator[tuple[str, bytes | None]]) -> Iterator[tuple]:
     for path, content in files:
-        for entry in salvage(content):
+        for entry in _entries(path, content):
             place = (path, entry.start, entry.end)
             if isinstance(entry, Gap):
                 yield *place, entry.reason, *[None] * 7, entry.content

@@ -4,18 +4,27 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import pairwise, takewhile
+from typing import BinaryIO, NamedTuple
+
+from tideway.llm.byte_window import STRETCH, ByteWindow
 
 _MEMBER = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_OR_VERSION = re.compile(re.escape(_MEMBER) + b"|" + _VERSION.pattern)
+_VERSION_BYTES = len(b"WARC/1.1\r\n")
 _FIELD = re.compile(rb"([!#-'*+\-.0-9A-Z^-z|~]+):((?:[^\r\n]++|\r\n[ \t])*+)\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _INFLATE_STEP = 1 << 14
+# More than zlib reads beyond the last byte that it has inflated.
+_READ_AHEAD = 16
+# How far the end of a header is sought, in turn. What runs on beyond the last is no header.
+_HEADER_BYTES = (1 << 11, 1 << 16, 1 << 21, 1 << 26)
 
 
 class Record(NamedTuple):
@@ -37,6 +46,14 @@ class Gap(NamedTuple):
     content: bytes = b""
 
 
+class _Opened(NamedTuple):
+    """The entries that begin at one position, where they end, and the check that failed there, if any."""
+
+    entries: Iterable[Record | Gap]
+    end: int
+    damage: str | None = None
+
+
 class _Damage(Exception):
     """A check failed."""
 
@@ -53,70 +70,132 @@ def build_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([b"WARC/1.1\r\n", lines.encode(), b"\r\n", block, _BLANK_LINE])
 
 
-def salvage(archive: bytes, starts: re.Pattern = _MEMBER_OR_VERSION) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | BinaryIO, stretch: int = STRETCH) -> Iterator[Record | Gap]:
     """Every sound record of a plain or gzipped archive, and the gaps between them. No byte is in neither.
 
     After a failed check, reading goes on at the next gzip member or version line that passes.
     Damage inside a member that inflates has the member's range and holds the inflated bytes concerned.
+    From a member that breaks off or fails its checksum, the records before the last are rescued if
+    their own digests prove them sound; they share the range of its beginning, and the rest is a gap.
+
+    Memory holds the record at hand and a few times ``stretch`` bytes, however long a file or member
+    is. So a gap of more than ``stretch`` bytes comes in several pieces.
     """
-    position, gap = 0, None
-    while position < len(archive):
-        try:
-            if starts is _MEMBER_OR_VERSION and archive.startswith(_MEMBER, position):
-                content, end = _inflate(archive, position)
-                found = (entry._replace(start=position, end=end) for entry in salvage(content, _VERSION))
-            else:
-                found = [_parse(archive, position)]
-                end = found[0].end
-        except _Damage as damage:
-            gap = gap or Gap(position, len(archive), str(damage))
-            following = starts.search(archive, position + 1)
-            position = following.start() if following else len(archive)
-            continue
-        if gap:
-            yield gap._replace(end=position, content=archive[gap.start : position])
-        yield from found
-        position, gap = end, None
-    if gap:
-        yield gap._replace(content=archive[gap.start :])
-
-
-def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
-    """The content and end of the gzip member at ``position``, whose checksum and length must be right."""
-    inflater, chunks = zlib.decompressobj(wbits=31), []
+    return _salvage(ByteWindow.of(archive, stretch), _MEMBER_OR_VERSION)
+
+
+def _salvage(archive: ByteWindow, starts: re.Pattern) -> Iterator[Record | Gap]:
+    position = sound_until = 0
+    reason = None
+    while position < archive.size:
+        if starts is _MEMBER_OR_VERSION and archive.read(position, len(_MEMBER)) == _MEMBER:
+            found, end, damage = _open_member(archive, position)
+        else:
+            found, end, damage = _open_record(archive, position)
+        for entry in found:
+            yield from _gaps(archive, sound_until, position, reason)
+            sound_until, reason = end, None
+            yield entry
+        if damage:
+            position, reason = archive.find(starts, max(position + 1, end), _VERSION_BYTES), reason or damage
+        else:
+            yield from _gaps(archive, sound_until, position, reason)
+            position, sound_until, reason = end, end, None
+    yield from _gaps(archive, sound_until, position, reason)
+
+
+def _gaps(archive: ByteWindow, start: int, end: int, reason: str) -> Iterator[Gap]:
+    for first in range(start, end, archive.stretch):
+        content = archive.read(first, min(archive.stretch, end - first))
+        yield Gap(first, first + len(content), reason, content)
+
+
+def _open_record(archive: ByteWindow, start: int) -> _Opened:
+    try:
+        record = _parse(archive, start)
+    except _Damage as damage:
+        return _Opened((), start, str(damage))
+    return _Opened((record,), record.end)
+
+
+def _open_member(archive: ByteWindow, start: int) -> _Opened:
+    """Check a gzip member to its end first. If its content is too long to keep, it is inflated again."""
+    kept, size, end, damage = [], 0, start, None
+    try:
+        for chunk, end in _inflate(archive, start):
+            size += len(chunk)
+            if size <= archive.stretch:
+                kept.append(chunk)
+    except _Damage as failure:
+        end, damage = start, str(failure)
+    if size <= archive.stretch:
+        content = ByteWindow.of(b"".join(kept), archive.stretch)
+    else:
+        content = ByteWindow(size, partial(_inflate_from, archive, start), archive.stretch)
+    entries = _salvage(content, _VERSION)
+    if damage:
+        proven = max((entry.end for entry, _ in pairwise(entries) if _is_proven(entry)), default=0)
+        entries, end = _rescue(content, proven, damage), _packed_end(archive, start, proven)
+    return _Opened((entry._replace(start=start, end=end) for entry in entries), end, damage)
+
+
+def _rescue(content: ByteWindow, until: int, damage: str) -> Iterator[Record | Gap]:
+    """The first entries of a broken member. A record that no digest vouches for is quarantined."""
+    for entry in takewhile(lambda entry: entry.end <= until, _salvage(content, _VERSION)):
+        if isinstance(entry, Gap) or _is_proven(entry):
+            yield entry
+        else:
+            yield from _gaps(content, entry.start, entry.end, damage)
+
+
+def _packed_end(archive: ByteWindow, member: int, inflated_bytes: int) -> int:
+    """A position just short of where a member has given ``inflated_bytes``.
+
+    Searching on from there, no rescued record is found again in a block that gzip stored as it was.
+    """
+    inflater, position = zlib.decompressobj(wbits=31), member
+    while inflated_bytes:
+        step = archive.read(position, _INFLATE_STEP)
+        inflated_bytes -= len(inflater.decompress(step, inflated_bytes))
+        position += len(step) - len(inflater.unconsumed_tail)
+    return max(member, position - _READ_AHEAD)
+
+
+def _inflate(archive: ByteWindow, position: int) -> Iterator[tuple[bytes, int]]:
+    """A gzip member's content in chunks, each with the position reached. Its checksum and length must be right."""
+    inflater = zlib.decompressobj(wbits=31)
     while not inflater.eof:
-        step = archive[position : position + _INFLATE_STEP]
+        step = archive.read(position, _INFLATE_STEP)
         if not step:
             raise _Damage("truncated_member")
         try:
-            chunks.append(inflater.decompress(step))
+            chunk = inflater.decompress(step)
         except zlib.error:
             raise _Damage("corrupt_member") from None
-        position += len(step)
-    return b"".join(chunks), position - len(inflater.unused_data)
+        position += len(step) - len(inflater.unused_data)
+        yield chunk, position
 
 
-def _parse(data: bytes, start: int) -> Record:
-    line = _VERSION.match(data, start)
-    if not line:
-        raise _Damage("no_record")
-    fields, position = {}, line.end()
-    while line := _FIELD.match(data, position):
-        name = line[1].decode().lower()
-        # A header that breaks off runs into the next record, whose fields then come a second time.
-        if name in fields and name in _REQUIRED:
-            raise _Damage("bad_header")
-        fields[name] = _FOLD.sub(" ", line[2].decode(errors="replace")).strip(" \t")
-        position = line.end()
-    if not data.startswith(b"\r\n", position) or any(name not in fields for name in _REQUIRED):
-        raise _Damage("bad_header")
+def _inflate_from(archive: ByteWindow, member: int, skip: int) -> Iterator[bytes]:
+    for chunk, _ in _inflate(archive, member):
+        if len(chunk) > skip:
+            yield chunk[skip:]
+        skip = max(skip - len(chunk), 0)
+
+
+def _parse(data: ByteWindow, start: int) -> Record:
+    fields, header_bytes = _parse_header(data, start)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("bad_length")
-    end = position + 2 + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, end):
+    length = header_bytes + int(fields["content-length"])
+    # A damaged length may claim gigabytes, so a long record's end is looked at before it is read.
+    if length > data.stretch and data.read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("bad_length")
+    whole = data.read(start, length + len(_BLANK_LINE))
+    if not whole.startswith(_BLANK_LINE, length):
         raise _Damage("bad_length")
 
-    block = data[position + 2 : end]
+    block = whole[header_bytes:length]
     http_head, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
@@ -124,7 +203,34 @@ def _parse(data: bytes, start: int) -> Record:
         _check_digest(fields["warc-block-digest"], block)
     elif fields["warc-type"] != "revisit":
         _check_digest(fields.get("warc-payload-digest", ""), payload)
-    return Record(start, end + len(_BLANK_LINE), fields, http_head, payload)
+    return Record(start, start + len(whole), fields, http_head, payload)
+
+
+def _parse_header(data: ByteWindow, start: int) -> tuple[dict[str, str], int]:
+    """The fields of the record at ``start``, and the number of bytes before its block."""
+    for reach in _HEADER_BYTES:
+        header = data.read(start, reach)
+        if not _VERSION.match(header):
+            raise _Damage("no_record")
+        if _BLANK_LINE in header or b"\nWARC/" in header:
+            break
+    fields, position = {}, _VERSION_BYTES
+    while line := _FIELD.match(header, position):
+        name = line[1].decode().lower()
+        # A header that breaks off runs into the next record, whose fields then come a second time.
+        if name in fields and name in _REQUIRED:
+            raise _Damage("bad_header")
+        fields[name] = _FOLD.sub(" ", line[2].decode(errors="replace")).strip(" \t")
+        position = line.end()
+    if not header.startswith(b"\r\n", position) or any(name not in fields for name in _REQUIRED):
+        raise _Damage("bad_header")
+    return fields, position + 2
+
+
+def _is_proven(entry: Record | Gap) -> bool:
+    """Whether this is a record whose block had a digest to be checked."""
+    stated = entry.fields.get("warc-block-digest", "") if isinstance(entry, Record) else ""
+    return stated.lower().partition(":")[0] in _ALGORITHMS
 
 
 def _check_digest(stated: str, content: bytes) -> None:
