@@ -6,7 +6,7 @@ import pyarrow as pa
 from tests.llm.corpus import documents, prose, tuples, with_clashes
 from tideway.llm import queries
 from tideway.llm.alignment import GAP, MATCH, MISMATCH, align
-from tideway.llm.decontamination import drop_leaks, find_leaks
+from tideway.llm.decontamination import LeakRules, drop_leaks, find_leaks
 from tideway.llm.words import folded_words
 
 
@@ -69,6 +69,29 @@ def test_frequent_leaks_are_found_but_template_wording_is_none(spark, salted_joi
     assert tuples(leaks, "doc_id", "item_id") == [(number, 3) for number in range(1, 701)]
 
 
+def test_a_heavily_edited_leak_cannot_hide_behind_its_own_copies(spark):
+    item = prose("item", 40)
+    texts = [f"{prose(number, 5)} {edited(item, 4)} {prose(-number, 5)}" for number in range(500)]
+    assert find_leaks(documents(spark, texts), benchmark(spark, [item])).count() == 500
+
+
+def test_an_item_that_leaks_in_countless_versions_keeps_its_seeds(spark):
+    words = prose("item", 40).split()
+    texts = [
+        " ".join(f"new{number}x{at}" if (at + number) % 5 == 0 else word for at, word in enumerate(words))
+        for number in range(3000)
+    ]
+    assert find_leaks(documents(spark, texts), benchmark(spark, [" ".join(words)])).count() == 3000
+
+
+def test_a_stock_phrase_is_no_seed(spark):
+    item = f"{prose('start', 20)} one of the most {prose('end', 20)}"
+    texts = [" ".join(item.split()[:4]), *(f"a{number} one of the most b{number}" for number in range(1000))]
+    # With these rules, every passage that gets a seed of four words is reported.
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]), LeakRules(sure_words=4))
+    assert tuples(leaks, "doc_id") == [(0,)]
+
+
 ITEM = prose("item", 20)
 ODD_DOCUMENTS = [(1, None), (2, ""), *[(3, f"{ITEM} {ITEM}")] * 2, (3, "too short"), (None, ITEM), (None, "x")]
 ODD_ITEMS = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "too short")]

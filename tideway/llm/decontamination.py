@@ -3,9 +3,12 @@
 Rare n-grams of the items serve as seeds. Passages of the corpus are joined to items on these seeds,
 and each pair is scored by Smith-Waterman alignment of their words.
 
-The corpus is read twice: to count the items' n-grams in it, and to cut out the passages around
-seeds. Both passes sift n-grams through a Bloom filter of bounded size, so only likely hits are ever
-shuffled. Case and punctuation play no part.
+An n-gram is rare if the corpus has it in few contexts, that is, between few different pairs of words.
+A stock phrase has many. A leak has the same ones however often it is copied, so it cannot hide that way.
+
+The corpus is read twice: to count the contexts of the items' n-grams, and to cut out the passages
+around seeds. Both passes sift n-grams through a Bloom filter of bounded size, so only likely hits are
+ever shuffled. Case and punctuation play no part.
 """
 
 from collections import defaultdict
@@ -29,16 +32,19 @@ from tideway.patterns.skew import salted_join
 from tideway.sources.output import stage
 
 _PASSAGE_WORDS = 256
+# Contexts are counted with a HyperLogLog sketch of this relative error, which takes about 100 bytes per n-gram.
+_COUNT_ERROR = 0.1
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What makes a seed, and how much of an item a document must hold.
 
-    A run of ``seed_words`` is a seed if the corpus has it at most ``rare_count`` times, or at most
-    ``rare_share`` times per word. A run of one word more is a seed however often the corpus has it,
-    so that an item cannot hide by leaking very often. Runs in more than ``template_items`` different
-    items are template wording and no seeds, unless they make up half of the item.
+    A run of ``seed_words`` is a seed if the corpus has it in at most ``rare_count`` contexts, or at most
+    ``rare_share`` per word. A run of one word more may have ``stock_factor`` times as many, or that
+    multiple of what is usual in its item, so an item keeps its seeds even if it leaks in countless
+    versions. Runs in more than ``template_items`` different items are template wording and no seeds,
+    unless they make up half of the item.
 
     Alignments are measured in words: each equal word counts 1, and each changed, added or missing
     one takes off a half. A leak needs ``min_share`` of the item, but no less than ``least_words``
@@ -49,6 +55,7 @@ class LeakRules:
     seed_words: int = 3
     rare_count: int = 10
     rare_share: float = 1e-7
+    stock_factor: int = 30
     template_items: int = 10
     min_share: float = 0.5
     least_words: int = 8
@@ -110,17 +117,23 @@ def _rare_seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> Dat
     """``seed`` and ``part`` for the n-grams that are rare enough in the corpus and among the items."""
     lists = parts.unpivot("part", ["short", "long"], "kind", "seeds")
     grams = stage(lists.select("part", "kind", F.explode(F.array_distinct("seeds")).alias("seed")))
-    count = partial(_count_grams, rules.seed_words, BloomFilter.of(grams.where("kind = 'short'").select("seed")))
-    partial_counts = documents.select(utf8("text")).mapInArrow(count, "seed long, n long")
-    counts = stage(partial_counts.groupBy("seed").agg(F.sum("n").alias("n")))
-    corpus_words = counts.where("seed IS NULL").agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") > max(rules.rare_count, rules.rare_share * corpus_words))
-
-    spread = stage(grams.groupBy("seed").agg(F.count("*").alias("n_rows")).join(frequent, "seed", "left"))
-    usual = F.percentile("n_rows", 0.5).over(Window.partitionBy("part", "kind"))
-    graded = salted_join(grams, spread, ["seed"], spread_by=["part"]).withColumn("usual", usual)
-    is_template = F.col("n_rows") > F.greatest("usual", F.lit(rules.template_items))
-    return graded.where(F.col("n").isNull() & ~is_template).select("seed", "part")
+    find = partial(_find_contexts, rules.seed_words, BloomFilter.of(grams.select("seed")))
+    found = documents.select(utf8("text")).mapInArrow(find, "seed long, context long, n_words long")
+    n_contexts = F.approx_count_distinct("context", _COUNT_ERROR).alias("contexts")
+    counts = stage(found.groupBy("seed").agg(n_contexts, F.sum("n_words").alias("n_words")))
+    rare = max(rules.rare_count, rules.rare_share * (counts.agg(F.sum("n_words")).first()[0] or 0))
+
+    spread = grams.groupBy("seed").agg(F.count("*").alias("n_rows"))
+    spread = stage(spread.join(counts.drop("n_words"), "seed", "left").fillna(0, "contexts"))
+    alike = Window.partitionBy("part", "kind")
+    usual_rows, usual_contexts = (F.percentile(name, 0.5).over(alike) for name in ("n_rows", "contexts"))
+    stock = rules.stock_factor * F.greatest(usual_contexts, F.lit(rare))
+    limits = {
+        "most_rows": F.greatest(usual_rows, F.lit(rules.template_items)),
+        "most_contexts": F.when(F.col("kind") == "short", rare).otherwise(stock),
+    }
+    graded = salted_join(grams, spread, ["seed"], spread_by=["part"]).withColumns(limits)
+    return graded.where("contexts <= most_contexts AND n_rows <= most_rows").select("seed", "part")
 
 
 def _cut_items(rules: LeakRules, texts: pa.Array) -> list[list[list[tuple]]]:
@@ -139,14 +152,16 @@ def _cut_items(rules: LeakRules, texts: pa.Array) -> list[list[list[tuple]]]:
     return [items]
 
 
-def _count_grams(n: int, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the ``wanted`` n-grams, and of all words under a null seed."""
+def _find_contexts(seed_words: int, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``wanted`` n-grams of both lengths with their contexts, and under a null seed the number of all words."""
     for texts in (part for batch in batches for part in slices(batch.column(0))):
-        words = folded_words(texts)
-        grams = words.grams(n)
-        seeds, counts = np.unique(grams[words.fit(wanted.find(grams), n)].view(np.int64), return_counts=True)
-        keys = pa.array([None, *seeds.tolist()], pa.int64())
-        yield pa.record_batch({"seed": keys, "n": np.append(len(grams), counts)})
+        words, nothing = folded_words(texts), pa.nulls(1, pa.int64())
+        yield pa.record_batch({"seed": nothing, "context": nothing, "n_words": [len(words.hashes)]})
+        for n in (seed_words, seed_words + 1):
+            grams = words.grams(n)
+            at = words.fit(wanted.find(grams), n)
+            seeds, contexts = grams[at].view(np.int64), words.contexts(at, n).view(np.int64)
+            yield pa.record_batch({"seed": seeds, "context": contexts, "n_words": np.zeros_like(seeds)})
 
 
 def _cut_passages(rules: LeakRules, seeds: BloomFilter, margin: int, texts: pa.Array) -> list[list[list[tuple]]]:
