@@ -43,6 +43,20 @@ def test_findings_have_their_words_and_spans(spark):
     assert (row.n_words, row.restriction, row.score) == (18, "limited_use", 1)
 
 
+def test_conditions_count_in_any_spelling_and_in_addresses(spark):
+    expected = {
+        "Creative Commons Attribution 4.0": "permissive",
+        "Creative Commons Attribution-Share Alike 3.0": "copyleft",
+        "Creative Commons Attribution-Non-Commercial-Share Alike": "limited_use",
+        "CC Attribution-NoDerivs": "limited_use",
+        "creativecommons.org/licenses/by-nc-sa/4.0/": "limited_use",
+        "creativecommons.org/publicdomain/zero/1.0/": "public_domain",
+        "www.gnu.org/licenses/lgpl-3.0.html": "weak_copyleft",
+        "for non-commercial use, share alike": None,
+    }
+    assert dict(tuples(scan_licenses(documents(spark, list(expected))), "text", "restriction")) == expected
+
+
 def test_odd_rows(spark):
     rows = [
         (0, None),

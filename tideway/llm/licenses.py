@@ -28,8 +28,22 @@ BASE_NOTICES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Further names, and the opening words of licence texts.
-NOTICES = BASE_NOTICES | {
+# A Creative Commons licence is named by one of these beginnings and its conditions, of which the first is strictest.
+_COMMONS_NAMES = ("cc by", "cc attribution", "creative commons attribution", "creativecommons org licenses by")
+_COMMONS_CONDITIONS = {
+    "cc-by": ("",),
+    "cc-by-nc": ("nc", "noncommercial", "non commercial"),
+    "cc-by-nd": ("nd", "noderivatives", "noderivs", "no derivatives", "no derivative works", "no derivs"),
+    "cc-by-sa": ("sa", "sharealike", "share alike"),
+}
+_COMMONS_NOTICES = {
+    f"{name} {condition}".strip(): label
+    for name in _COMMONS_NAMES
+    for label, conditions in _COMMONS_CONDITIONS.items()
+    for condition in conditions
+}
+# Further names, the words of licence addresses, and the opening words of licence texts.
+NOTICES = BASE_NOTICES | _COMMONS_NOTICES | {
     "gnu general public licence": "gpl",
     "gnu affero general public license": "agpl",
     "gnu lesser general public license": "lgpl",
@@ -44,13 +58,13 @@ NOTICES = BASE_NOTICES | {
     "bsd license": "bsd",
     "isc license": "isc",
     "cc0": "cc0",
-    "cc by sa": "cc-by-sa",
-    "cc by nc": "cc-by-nc",
-    "cc by nd": "cc-by-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "creative commons attribution noderivatives": "cc-by-nd",
+    "creativecommons org publicdomain zero": "cc0",
+    "apache org licenses": "apache",
+    "gnu org licenses agpl": "agpl",
+    "gnu org licenses gpl": "gpl",
+    "gnu org licenses lgpl": "lgpl",
+    "mozilla org mpl": "mpl",
+    "opensource org licenses mit": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "free and unencumbered software released into the public domain": "unlicense",
