@@ -4,11 +4,13 @@ Each stage is a function of ``(spark, docs, sf_dir)`` and works on what the one
 ``sf_dir`` is the folder of the corpus tables, where labels and benchmark items come from.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import bpe, decontamination, line_dedup, quality, queries, simhash
-from tideway.sources.output import Output
+from tideway.sources.output import Output, exists
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written as a Parquet table of its name in ``output`` and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written as a Parquet table of its name in ``output`` and reread.
+
+    A used ``output`` is refused, unless ``resume`` says that it is from a stopped run over the same
+    tables. Finished stages are then reused. A half-written one is left where it lies, and written
+    anew as ``<name>_2``, ``<name>_3`` and so on.
+    """
     tables, docs = Output(spark, output), queries.read(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        docs = tables.write(name, apply_stage(spark, docs, sf_dir))
+        table, finished = _latest_attempt(tables, name) if resume else (name, False)
+        if finished:
+            docs = spark.read.parquet(tables.path(table))
+        else:
+            docs = tables.without(table).write(table, apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def _latest_attempt(tables: Output, name: str) -> tuple[str, bool]:
+    """The finished table of a stage, or else a free name for it, and which of the two it is."""
+    for attempt in count(1):
+        table = name if attempt == 1 else f"{name}_{attempt}"
+        finished = exists(tables.spark, tables.path(f"{table}/_SUCCESS"))
+        if finished or not exists(tables.spark, tables.path(table)):
+            return table, finished

@@ -2,8 +2,11 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.corpus import tuples, with_clashes
+from tests.llm.corpus import documents, tuples, with_clashes
 from tideway.llm import bpe, queries
 
 
@@ -46,3 +49,29 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
 def test_every_stage_takes_an_empty_table(spark, small_data_dir):
     nothing = queries.read(spark, small_data_dir, "documents").limit(0)
     assert [stage(spark, nothing, small_data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    applied = []
+
+    def appending(name: str, suffix):
+        def apply_stage(_spark, docs, _data_dir):
+            applied.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, apply_stage
+
+    documents(spark, ["x"]).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second, third = (appending(name, F.lit(name)) for name in "abc")
+    folders = (str(tmp_path), f"{tmp_path}/out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, appending("b", F.raise_error("made-up stop")), third])
+    with pytest.raises(Exception, match="made-up stop"):
+        corpus_pipeline.run(spark, *folders)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, second, third])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, *folders)
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, *folders, resume=True)) == [(0, "xabc")]
+    assert applied == ["a", "b", "b", "c"]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["a", "b", "b_2", "c"]
