@@ -158,3 +158,11 @@ def test_streamed_files_give_the_same_rows(spark, tmp_path):
         assert tuples(streamed, *columns) == expected and len(expected) == 18
     finally:
         spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+def test_a_large_file_that_only_spark_can_open_comes_in_one_piece(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(record(1) + record(2))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    with pytest.warns(UserWarning, match="in one piece"):
+        entries = read_archives(spark, "viewfs://archives/crawl", whole_bytes=10)
+    assert tuples(entries, "start", "damage") == [(0, None), (len(record(1)), None)]
