@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import CLASHING, documents, prose, sha256, tuples, with_clashes
-from tideway.llm import bpe, queries
+from tideway.llm import batches, bpe, queries
 from tideway.llm.suffix_automaton import SuffixAutomaton
 
 FRAGMENTS = [*" \n\t'sSdltrev1٣é漢🙂.\x00\x1c\x85\xa0\u3000\u0558", "  ", "'ll", "'re", " the"]
@@ -42,6 +43,19 @@ def test_ids_equal_the_librarys(codec, library, texts):
     assert encoded(codec, texts) == expected_ids(library, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=10).map("".join), max_size=3), st.integers(1, 9))
+def test_encoding_in_stretches_changes_no_id(codec, library, texts, slice_size):
+    with mock.patch.object(batches, "SLICE_SIZE", slice_size):
+        assert encoded(codec, texts) == expected_ids(library, texts)
+
+
+def test_a_special_string_with_a_space_is_never_parted():
+    codec = bpe.BytePairCodec({bytes([byte]): byte for byte in range(256)}, [], {b"<the end>": 256})
+    with mock.patch.object(batches, "SLICE_SIZE", 1):
+        assert encoded(codec, ["a <the end>"]) == [[*b"a ", 256]]
+
+
 def test_every_kind_of_character_is_cut_as_the_library_does(codec, library):
     points = [point for point in range(0, 0x110000, 23) if not 0xD800 <= point <= 0xDFFF]
     texts = ["".join(f"a{chr(point)}'s 1{chr(point)}  " for point in points)]

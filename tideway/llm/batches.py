@@ -1,5 +1,6 @@
 """Running Python code over columns or rows, in slices of bounded size."""
 
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -17,6 +18,8 @@ from tideway.llm.columns import unused_name
 # Temporary arrays are some tens of times their input, so this bounds the memory of a Python worker.
 SLICE_SIZE = 1 << 20
 _ROWS_AT_ONCE = 512
+# White space after a visible ASCII character. No word and no token reaches across such a place.
+_WORD_END = re.compile(rb"(?<=[!-~])\s")
 
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -38,6 +41,15 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     return (values[first:end] for first, end in spans(sizes.to_numpy() + 1, SLICE_SIZE))
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """Consecutive parts of a text, each of which ends with the first word that fills a slice."""
+    start = 0
+    while border := _WORD_END.search(text, start + SLICE_SIZE):
+        yield text[start : border.start()]
+        start = border.start()
+    yield text[start:]
+
+
 def end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in one array, and the offsets that delimit them."""
     texts = texts.cast(pa.large_binary())

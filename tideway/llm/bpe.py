@@ -9,7 +9,7 @@ linear time, however long a piece is, and the encoding is read off backwards.
 import json
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import filterfalse, pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideway.llm.batches import annotate, end_to_end
+from tideway.llm.batches import annotate, end_to_end, slices, stretches
 from tideway.llm.columns import utf8
 from tideway.llm.pieces import Cutter
 from tideway.llm.suffix_automaton import SuffixAutomaton
@@ -47,6 +47,7 @@ class BytePairCodec:
         self.spellings, self._sizes = pa.array(spellings, pa.large_binary()), list(map(len, spellings))
         self._special = {spelling: array("i", [token]).tobytes() for spelling, token in special.items()}
         self._cutter = Cutter(special)
+        self._has_spaced_special = any(spelling.split() != [spelling] for spelling in special)
         self._ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
         # Per token that BPE can produce: the rank of the merge that makes it, and its two halves.
         self._origins = {vocabulary[bytes([byte])]: (-1, -1, -1) for byte in range(256)}
@@ -88,7 +89,18 @@ class BytePairCodec:
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each UTF-8 text. A piece that recurs is encoded once."""
+        """The token ids of each UTF-8 text.
+
+        To save memory, a long text is encoded stretch by stretch, unless that could part a special string.
+        """
+        whole = texts.cast(pa.large_binary()).to_pylist()
+        parts = [[text] if self._has_spaced_special else list(stretches(text)) for text in whole]
+        encoded = map(self._encode_slice, slices(pa.array(chain.from_iterable(parts), pa.large_binary())))
+        ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, parts)])), ids.values)
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text. A piece that recurs is encoded once."""
         if max(len(self._encoded), len(self._compatible)) > _REMEMBERED:
             self._encoded.clear()
             self._compatible.clear()
