@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, prose, smallest_reachable, tuples, with_clashes
 from tideway.llm import queries, simhash
+from tideway.llm.batches import SLICE_SIZE
 from tideway.llm.components import with_component_ids
 from tideway.llm.embeddings import SubspaceJoin, group_similar_vectors
 
@@ -33,6 +34,13 @@ def test_fingerprints_follow_their_definition(spark):
     assert found[4][1] == spark.sql("SELECT xxhash64('one two')").first()[0]
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    shapes = [("ab", SLICE_SIZE), ("abc", SLICE_SIZE), ("abcde", SLICE_SIZE), ("abcdefghijk", SLICE_SIZE // 4)]
+    texts = [" \n".join(letter * size for letter in letters) + " " for letters, size in shapes]
+    found = tuples(simhash.with_fingerprints(documents(spark, texts)), "doc_id", "fingerprint")
+    assert [value % 2**64 for _, value in found] == [plain_fingerprint(text) for text in texts]
+
+
 def test_the_report_equals_comparing_all_pairs(spark, small_data_dir):
     texts = tuples(queries.read(spark, small_data_dir, "documents"), "doc_id", "text")
     prints = [plain_fingerprint(text) for _, text in texts]
@@ -91,6 +99,7 @@ def test_empty_tables_give_no_groups(spark):
     ("dims", "join"),
     [
         (64, SubspaceJoin()),
+        (32, SubspaceJoin(tile_rows=100)),
         (24, SubspaceJoin(cell_rows=20, tile_rows=60)),
         (5, SubspaceJoin(0.99, blocks=4, cell_rows=10)),
     ],

@@ -10,7 +10,7 @@ keys. The fingerprints of a crowded value are verified in blocks, and only a spa
 links leaves a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tideway.llm.batches import SLICE_SIZE, annotate, expand, spans
+from tideway.llm.batches import SLICE_SIZE, annotate, expand, spans, stretches
 from tideway.llm.columns import document_key, unused_name, utf8
 from tideway.llm.components import LINKS, spanning_links, with_component_ids
 from tideway.patterns.skew import salted_join
@@ -128,11 +128,23 @@ def _each_below(count: str) -> Column:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2), "little", signed=True)
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[tuple[bytes, ...]]]:
+    """The shingles that end in each stretch of a text, or else its few words as a single one."""
+    words, n_words = [], 0
+    for stretch in stretches(text):
+        added = stretch.lower().split()
+        words, n_words = words[max(len(words) - size + 1, 0) :] + added, n_words + len(added)
+        yield zip(*(islice(words, skip, None) for skip in range(size)))
+    if 0 < n_words < size:
+        yield [tuple(words)]
 
 
 def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
