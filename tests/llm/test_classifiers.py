@@ -1,6 +1,7 @@
 """Toxicity and quality: held-out accuracy, what they may learn from, and odd rows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,19 @@ def test_features_by_hand():
     assert {name: described[name] for name in expected} == pytest.approx(expected)
 
 
+def test_features_cover_a_text_of_several_slices():
+    text = f"{prose('first', 150_000)} {prose('second', 100_000).upper()} {prose('first', 150_000)}"
+    words = text.split()
+    phrases = list(zip(*(words[skip:] for skip in range(5))))
+    expected = {
+        "upper_case": sum(map(str.isupper, text)) / len(text),
+        "commonest_word": max(Counter(words).values()) / len(words),
+        "repeated_phrases": 1 - len(set(phrases)) / len(phrases),
+    }
+    described = dict(zip(quality.FEATURES, quality.describe(pa.array(["Before it", text, "after it"]))[1]))
+    assert {name: described[name] for name in expected} == pytest.approx(expected)
+
+
 def test_only_a_pair_table_learns_an_interaction():
     features = np.random.default_rng(1).normal(size=(4000, 5))
     labels = ((features[:, 1] > 0) ^ (features[:, 3] > 0)).astype(int)

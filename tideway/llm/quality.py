@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideway.llm.additive import AdditiveModel, Boosting, fit_additive
-from tideway.llm.batches import annotate, end_to_end
+from tideway.llm.batches import SLICE_SIZE, annotate, end_to_end
 from tideway.llm.columns import unused_name, utf8
 from tideway.llm.labelled import draw_sample
 from tideway.llm.words import Words, split
@@ -126,18 +126,23 @@ def _class_shares(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for column, values in enumerate(_BYTE_CLASSES.values()):
         members[list(values), column] = 1
     sizes = np.diff(offsets)
-    counts = np.bincount(np.repeat(np.arange(len(sizes)) << 8, sizes) + data, minlength=len(sizes) << 8)
+    counts = np.zeros(len(sizes) << 8, np.int64)
+    for start in range(0, len(data), SLICE_SIZE):
+        rows = np.repeat(np.arange(len(sizes)) << 8, np.diff(offsets.clip(start, start + SLICE_SIZE)))
+        counts += np.bincount(rows + data[start : start + SLICE_SIZE], minlength=len(counts))
     return counts.reshape(-1, 256) @ members / np.maximum(sizes, 1)[:, None]
 
 
 def _repetition(units: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Per text, the share of its ``n``-grams that are its commonest one, and that repeat an earlier one."""
     sizes = np.diff(units.bounds)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    whole = np.arange(len(owner)) + n <= units.bounds[1:][owner]
-    keys, counts = np.unique(((owner.view(np.uint64) << 43) | (units.grams(n) >> 21))[whole], return_counts=True)
+    n_grams = np.maximum(sizes - n + 1, 0)
+    whole = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([n_grams, sizes - n_grams]).ravel())
+    keys = units.grams(n)[whole] >> 21
+    keys |= np.repeat(np.arange(len(sizes), dtype=np.uint64) << 43, n_grams)
+    keys.sort()
+    keys, repeats = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
     texts = (keys >> 43).view(np.int64)
-    commonest = np.zeros(len(sizes), np.int64)
-    np.maximum.at(commonest, texts, counts)
-    grams = np.maximum(sizes - n + 1, 1)
-    return commonest / grams, np.bincount(texts, counts - 1, len(sizes)) / grams
+    commonest = np.minimum(n_grams, 1)
+    np.maximum.at(commonest, texts, repeats + 1)
+    return commonest / np.maximum(n_grams, 1), np.bincount(texts, repeats, len(sizes)) / np.maximum(n_grams, 1)

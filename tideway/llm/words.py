@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tideway.llm.batches import end_to_end, expand
+from tideway.llm.batches import SLICE_SIZE, end_to_end, expand, spans
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +58,11 @@ def split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, breaks: np.
         joined[breaks] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
-    return Words(_hash_ranges(data, starts, lengths), lengths, np.searchsorted(starts, offsets))
+    hashes = np.empty(len(starts), np.uint64)
+    for first, end in spans(lengths, SLICE_SIZE):
+        covered = data[starts[first] : starts[end - 1] + lengths[end - 1]]
+        hashes[first:end] = _hash_ranges(covered, starts[first:end] - starts[first], lengths[first:end])
+    return Words(hashes, lengths, np.searchsorted(starts, offsets))
 
 
 def fold(texts: pa.Array) -> tuple[bytes, np.ndarray]:
