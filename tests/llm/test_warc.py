@@ -8,7 +8,7 @@ import tracemalloc
 import pytest
 
 from tests.llm.corpus import prose, tuples, with_clashes
-from tideway.llm.warc import NO_URL, read_archives, salvage_archives, write_archives
+from tideway.llm.warc import NO_URL, read_archives, restore_revisits, salvage_archives, write_archives
 from tideway.llm.warc_format import Gap, Record, build_record, salvage, sha1_base32
 
 PAGES = "page_id long, url string, html string"
@@ -59,6 +59,17 @@ def test_files_are_plain_gzip_of_bounded_size(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), f"{tmp_path}/w")
     assert read_archives(spark, f"{tmp_path}/w").count() == 0
+    assert restore_revisits(read_archives(spark, f"{tmp_path}/w")).count() == 0
+
+
+def test_revisits_get_their_payload_back_unless_the_response_is_lost(spark, tmp_path, output, salted_joins):
+    htmls = [None, "", "lost", "lost", "own", *["common"] * 1500]
+    write_archives(spark.createDataFrame([(n, "u", html) for n, html in enumerate(htmls)], PAGES), f"{tmp_path}/w")
+    records = with_clashes(salvage_archives(spark, f"{tmp_path}/w", output)[0].where("page_id != 2"), "entry")
+    restored = restore_revisits(records)
+    assert restored.dtypes == records.dtypes
+    expected = [(0, b""), (1, b""), (3, None), (4, b"own"), *((n, b"common") for n in range(5, len(htmls)))]
+    assert tuples(restored, "page_id", "payload") == expected
 
 
 @pytest.mark.parametrize(

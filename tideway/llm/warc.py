@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tideway.llm.batches import map_rows
 from tideway.llm.columns import or_empty
 from tideway.llm.warc_format import Gap, Record, build_record, salvage, sha1_base32
+from tideway.patterns.lookup import Lookup
 from tideway.patterns.skew import salted_join
 from tideway.sources.output import Output, matching, rename, stage
 
@@ -101,6 +102,23 @@ def salvage_archives(spark: SparkSession, path: str, output: Output) -> tuple[Da
     return entries.where("quarantined = 0").drop("damage", "quarantined"), gaps
 
 
+def restore_revisits(entries: DataFrame) -> DataFrame:
+    """Fill in the ``payload`` of each revisit among ``entries`` from a response with the same digest.
+
+    The response may lie in any of the archives. If there is none, as when it was lost in a gap, the
+    payload is null. All rows and all other columns stay. ``entries`` is read several times, so it
+    should be a written table, such as the records of :func:`salvage_archives`.
+    """
+    is_revisit, place = F.col("record_type").eqNullSafe("revisit"), ["archive", "start"]
+    revisits = entries.where(is_revisit).select("payload_digest", *place, F.struct("*").alias("entry"))
+    wanted = Lookup(revisits.groupBy("payload_digest").agg(F.count("*").alias("n_rows")), "payload_digest")
+    responses = entries.where("record_type = 'response'").select("payload_digest", *place, "payload")
+    held = wanted.restrict(responses, spread_by=place).groupBy("payload_digest").agg(F.min("payload").alias("payload"))
+    filled = salted_join(revisits, held, wanted.on, "left", spread_by=place, sizes=wanted.table, never_broadcast=True)
+    restored = filled.select(F.col("entry").withField("payload", F.col("payload")).alias("entry"))
+    return entries.where(~is_revisit).union(restored.select("entry.*"))
+
+
 def _pack(date: str, level: int, row_bytes: int, pages: Iterator[tuple]) -> Iterator[tuple[bytes]]:
     members = bytearray()
     for page in pages:
