@@ -7,9 +7,11 @@ grid: a vector has its home cell and visits the later cells that its budget reac
 belongs to the first block that finds it, which forms their union without a shuffle of pairs, and
 is verified on the original vectors.
 
-Identical vectors are joined once. Crowded cells are cut into tiles, and a task returns only counts
-and a spanning forest. The links within a dense group are all counted, so its work grows with the
-square of its size, though it is spread over tasks of bounded size.
+Grids take at least one copy of a vector per block. A label that is too small to repay this has one
+cell for all blocks, whose tasks range-join block after block. Identical vectors are joined once.
+Crowded cells are cut into tiles, and a task returns only counts and a spanning forest. The links
+within a dense group are all counted, so its work grows with the square of its size, though it is
+spread over tasks of bounded size.
 """
 
 from collections.abc import Iterator
@@ -28,6 +30,7 @@ from tideway.sources.output import stage
 # Blocks hold whole numbers, so that all tasks agree to the last bit on which block finds a pair first.
 _SCALE = 1 << 14
 _STRIP = 256
+_EVERY_BLOCK = -1
 _GROUP = ["label", "dims"]
 _CELL = [*_GROUP, "block", "cell"]
 
@@ -36,8 +39,9 @@ _CELL = [*_GROUP, "block", "cell"]
 class SubspaceJoin:
     """Links vectors from a cosine of ``threshold`` on. The other settings only steer the work.
 
-    ``blocks`` is a power of two. The grid of a label is refined until ``cell_rows`` vectors are at
-    home in an average cell, and a task compares two tiles of about ``tile_rows`` vectors.
+    ``blocks`` is a power of two. A label of over ``blocks * cell_rows`` vectors gets grids, which are
+    refined until ``cell_rows`` are at home in an average cell. A task compares two tiles of about
+    ``tile_rows`` vectors.
     """
 
     threshold: float = 0.93
@@ -71,20 +75,21 @@ class SubspaceJoin:
     def compare(self, tiles: pa.Table) -> pa.Table:
         """The links in a pair of tiles: per ``node`` its ``n_links``, and a smaller node ``low`` of its group."""
         nodes, copies, home, tile = (tiles[name].to_numpy() for name in ("node", "n_rows", "home", "tile"))
-        block, dims, first, second = (tiles[name][0].as_py() for name in ("block", "dims", "first", "second"))
+        own_block, dims, first, second = (tiles[name][0].as_py() for name in ("block", "dims", "first", "second"))
         vectors = _matrix(tiles["embedding"].combine_chunks())
         squares = (vectors * vectors).sum(axis=1)
         subspaces, budget = self._subspaces(vectors), self._budget(dims)
         n_links, root = np.zeros(len(nodes), np.int64), nodes.copy()
         by_node = np.argsort(nodes)
 
-        for host_tile, guest_tile in {(first, second), (second, first)}:
-            hosts, guests = np.flatnonzero(home & (tile == host_tile)), np.flatnonzero(tile == guest_tile)
+        hosts, guests = np.flatnonzero(home & (tile == first)), np.flatnonzero(tile == second)
+        for block in range(self.blocks) if own_block == _EVERY_BLOCK else [own_block]:
             for rows, columns in _sweep(subspaces[block][:, -1], hosts, guests, budget**0.5):
                 found = _within(subspaces[block], rows, columns, budget)
-                found &= ~home[columns] | (nodes[rows, None] < nodes[columns])
                 busy_rows, busy_columns = found.any(axis=1), found.any(axis=0)
                 rows, columns, found = rows[busy_rows], columns[busy_columns], found[busy_rows][:, busy_columns]
+                if first == second:
+                    found &= ~home[columns] | (nodes[rows, None] < nodes[columns])
                 for earlier in subspaces[:block]:
                     found &= ~_within(earlier, rows, columns, budget)
                 cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
@@ -131,18 +136,20 @@ def group_similar_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJo
     those ids are. Other columns are ignored.
     """
     rows = embeddings.select("vec_id", "label", "embedding", _is_comparable().alias("comparable"))
-    comparable = rows.where("comparable")
-    identical = comparable.groupBy("label", "embedding")
+    # Rows find their node again by these 128 bits, so that their vectors are not shuffled once more.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))
+    comparable = rows.where("comparable").withColumn("digest", digest)
+    identical = comparable.groupBy("label", "embedding", "digest")
     copies = identical.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
     nodes = stage(copies.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")}))
 
-    found = stage(_compare_cells(nodes.drop("first_id"), join))
+    found = stage(_compare_cells(nodes.drop("first_id", "digest"), join))
     links = found.where("node != low").select(F.col("node").alias("high"), "low")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = with_component_ids(nodes.select("node", "first_id"), links).join(degrees, "node", "left")
-    described = stage(nodes.select("node", "label", "embedding", "n_rows").join(groups, "node"))
+    described = stage(nodes.select("node", "label", "digest", "n_rows").join(groups, "node"))
 
-    linked = salted_join(comparable, described, ["label", "embedding"], spread_by=["vec_id"])
+    linked = salted_join(comparable, described, ["label", "digest"], spread_by=["vec_id"])
     return (
         linked.selectExpr("vec_id", "coalesce(n_links, 0) + n_rows - 1 AS n_links", "component_id")
         .union(rows.where("NOT comparable").selectExpr("vec_id", "0L", "vec_id"))
@@ -159,10 +166,12 @@ def _is_comparable() -> Column:
 def _compare_cells(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
     """Place the vectors on their label's grids, cut crowded cells into tiles, and compare pairs of tiles."""
     groups = nodes.groupBy(_GROUP).agg(F.count("*").alias("n_rows"))
-    large = stage(groups.where(F.col("n_rows") > join.cell_rows))
+    large = stage(groups.where(F.col("n_rows") > join.blocks * join.cell_rows))
     depths = large.select(*_GROUP, F.ceil(F.log2(F.col("n_rows") / join.cell_rows)).alias("depth"))
     gridded = stage(salted_join(nodes, depths, _GROUP, "left", spread_by=["node"], sizes=large).fillna(0, "depth"))
-    placed = gridded.mapInArrow(join.place, f"{gridded.schema.toDDL()}, block long, cell long, home boolean")
+    shape = f"{gridded.schema.toDDL()}, block long, cell long, home boolean"
+    in_one_cell = gridded.where("depth = 0").select("*", F.lit(_EVERY_BLOCK), F.lit(0), F.lit(True))
+    placed = gridded.where("depth > 0").mapInArrow(join.place, shape).union(in_one_cell)
 
     # Visitors are never compared with each other, so they get tiles of their own, which meet only the hosts' tiles.
     home, host_tiles, visitor_tiles = F.col("home"), F.col("host_tiles"), F.col("visitor_tiles")
