@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import documents, prose, tuples, with_clashes
 from tideway.llm import queries
@@ -18,6 +19,11 @@ def edited(text: str, every: int) -> str:
     return " ".join("changed" if at % every == every - 1 else word for at, word in enumerate(text.split()))
 
 
+def version(words: list[str], number: int, places) -> str:
+    """A copy with words of its own in the given places. The edits are made up for the tests."""
+    return " ".join(f"new{number}x{at}" if at in places else word for at, word in enumerate(words))
+
+
 def textbook_points(query, target) -> int:
     table = np.zeros((len(query) + 1, len(target) + 1), int)
     for i, j in np.ndindex(len(query), len(target)):
@@ -84,6 +90,36 @@ def test_an_item_that_leaks_in_countless_versions_keeps_its_seeds(spark):
     assert find_leaks(documents(spark, texts), benchmark(spark, [" ".join(words)])).count() == 3000
 
 
+@pytest.mark.parametrize("every, measure", [(4, 25.5), (3, 21)], ids=["many runs", "one run"])
+def test_versions_that_keep_only_runs_of_three_words_do_not_hide_each_other(spark, every, measure):
+    item = prose("item", 40)
+    texts = [version(item.split(), number, range(3, 40, every)) for number in range(20)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]))
+    assert tuples(leaks) == [(number, 0, measure / 40, measure, 0, 38) for number in range(20)]
+
+
+def test_a_short_quote_in_countless_versions_is_dropped(spark, salted_joins):
+    item = prose("item", 100)
+    quotes = [version(item.split()[30:55], number, range(number % 5, 25, 5)) for number in range(3000)]
+    kept = drop_leaks(documents(spark, [prose(0), *quotes]), benchmark(spark, [item]))
+    assert tuples(kept, "doc_id") == [(0,)]
+
+
+def test_random_versions_are_found_as_if_each_were_aligned_alone(spark):
+    words, chance = prose("item", 30).split(), np.random.default_rng(0)
+    texts = [version(words, number, chance.choice(30, 11, replace=False)) for number in range(600)]
+    measures = [textbook_points(words, text.split()) / MATCH for text in texts]
+    expected = [(number, measure) for number, measure in enumerate(measures) if measure >= LeakRules().sure_words]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert tuples(leaks, "doc_id", "aligned_words") == expected
+
+
+def test_a_very_short_item_is_found_in_countless_contexts(spark):
+    item = prose("item", 3)
+    texts = [f"a{number} {item} b{number}" for number in range(50)]
+    assert find_leaks(documents(spark, texts), benchmark(spark, [item])).count() == 50
+
+
 def test_a_stock_phrase_is_no_seed(spark):
     item = f"{prose('start', 20)} one of the most {prose('end', 20)}"
     texts = [" ".join(item.split()[:4]), *(f"a{number} one of the most b{number}" for number in range(1000))]

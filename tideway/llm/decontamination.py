@@ -1,13 +1,15 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Rare n-grams of the items serve as seeds. Passages of the corpus are joined to items on these seeds,
+The n-grams of the items serve as seeds. Passages of the corpus are joined to items on these seeds,
 and each pair is scored by Smith-Waterman alignment of their words.
 
 An n-gram is rare if the corpus has it in few contexts, that is, between few different pairs of words.
-A stock phrase has many. A leak has the same ones however often it is copied, so it cannot hide that way.
+Every passage around a rare seed is aligned. A stock phrase has many contexts, but so has a leak with
+many differently edited copies. So a frequent seed is passed over only where the words around it rule
+out a leak, and copies cannot hide each other.
 
 The corpus is read twice: to count the contexts of the items' n-grams, and to cut out the passages
-around seeds. Both passes sift n-grams through a Bloom filter of bounded size, so only likely hits are
+around seeds. Both passes sift n-grams through Bloom filters of bounded size, so only likely hits are
 ever shuffled. Case and punctuation play no part.
 """
 
@@ -16,22 +18,24 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.llm.alignment import MATCH, align
-from tideway.llm.batches import annotate, slices
+from tideway.llm.alignment import GAP, MATCH, MISMATCH, align
+from tideway.llm.batches import annotate, slices, spans
 from tideway.llm.bloom import BloomFilter
 from tideway.llm.columns import document_key, unused_name, utf8
-from tideway.llm.words import folded_words
+from tideway.llm.words import Words, folded_words
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.skew import salted_join
 from tideway.sources.output import stage
 
 _PASSAGE_WORDS = 256
+_WORDS_AT_ONCE = 1 << 16
 # Contexts are counted with a HyperLogLog sketch of this relative error, which takes about 100 bytes per n-gram.
 _COUNT_ERROR = 0.1
 
@@ -40,10 +44,12 @@ _COUNT_ERROR = 0.1
 class LeakRules:
     """What makes a seed, and how much of an item a document must hold.
 
-    A run of ``seed_words`` is a seed if the corpus has it in at most ``rare_count`` contexts, or at most
-    ``rare_share`` per word. A run of one word more may have ``stock_factor`` times as many, or that
-    multiple of what is usual in its item, so an item keeps its seeds even if it leaks in countless
-    versions. Runs in more than ``template_items`` different items are template wording and no seeds,
+    A run of ``seed_words`` is a seed everywhere if the corpus has it in at most ``rare_count`` contexts, or
+    at most ``rare_share`` per word. A run of one word more may have ``stock_factor`` times as many, or that
+    multiple of what is usual in its item. A more frequent run is a seed wherever the words around it
+    could align with ``least_words`` of its item, or all of a shorter one. So these limits only save work,
+    as long as ``sure_words`` is no less than ``least_words``.
+    Runs in more than ``template_items`` different items are template wording and no seeds,
     unless they make up half of the item.
 
     Alignments are measured in words: each equal word counts 1, and each changed, added or missing
@@ -85,16 +91,50 @@ def drop_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     return documents.withColumn(key, document_key()).join(leaking, key, "anti").drop(key)
 
 
+@dataclass(frozen=True)
+class _Sieve:
+    """The seeds that count ``everywhere``, the ``frequent`` ones, and these paired with each word of their items."""
+
+    everywhere: BloomFilter
+    frequent: BloomFilter
+    paired: BloomFilter
+
+    @classmethod
+    def of(cls, seeds: DataFrame, parts: DataFrame) -> Self:
+        everywhere, frequent = seeds.where("everywhere"), seeds.where("NOT everywhere")
+        pairs = frequent.join(parts, "part").select("seed", F.explode("vocabulary").alias("word"))
+        paired = pairs.select(F.col("seed").bitwiseXOR(F.col("word")))
+        return cls(*map(BloomFilter.of, (everywhere.select("seed"), frequent.select("seed"), paired)))
+
+    def find(self, words: Words, grams: np.ndarray, margin: int, least_words: int) -> np.ndarray:
+        """The positions of likely seeds, but for frequent ones around which ``least_words`` cannot align."""
+        found = [self.everywhere.find(grams)]
+        doubtful = np.setdiff1d(self.frequent.find(grams), found[0], assume_unique=True)
+        for first, end in spans(np.full(len(doubtful), 2 * margin), _WORDS_AT_ONCE):
+            at = doubtful[first:end]
+            found.append(at[self._most_points(words, at, grams[at], margin) >= least_words * MATCH])
+        return np.concatenate(found)
+
+    def _most_points(self, words: Words, at: np.ndarray, seeds: np.ndarray, margin: int) -> np.ndarray:
+        """An upper bound for any alignment within ``margin`` of each seed: the item's words match in any order."""
+        near, owners = at[:, None] + np.arange(-margin, margin), words.text_of(at)[:, None]
+        shared = np.zeros(near.shape, bool)
+        shared.flat[self.paired.find((words.hashes.take(near, mode="clip") ^ seeds[:, None]).ravel())] = True
+        shared &= (near >= words.bounds[owners]) & (near < words.bounds[owners + 1])
+        totals = np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+        return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+
+
 def _leaking_passages(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    shape = "parts array<struct<item_words binary, short array<long>, long array<long>>>"
+    shape = "parts array<struct<item_words binary, vocabulary array<long>, short array<long>, long array<long>>>"
     items = annotate(benchmark.select("item_id", "text"), utf8("text"), shape, partial(_cut_items, rules))
     items = stage(items.select("item_id", F.inline("parts")).withColumn("part", F.xxhash64("item_words")))
     parts = items.drop("item_id").dropDuplicates(["part"])
-    seeds = Lookup(_rare_seeds(documents, parts, rules), "seed")
+    seeds = Lookup(_seeds(documents, parts, rules), "seed")
     longest = items.agg(F.max(F.length("item_words") / 4)).first()[0] or 0
 
     shape = "passages array<struct<start long, words binary, seeds array<long>>>"
-    cut = partial(_cut_passages, rules, BloomFilter.of(seeds.table.select("seed")), 2 * int(longest))
+    cut = partial(_cut_passages, rules, _Sieve.of(seeds.table, parts), 2 * int(longest))
     passages = annotate(documents.select(document_key().alias("key"), "text"), utf8("text"), shape, cut)
     passages = passages.select("key", F.inline("passages"))
     passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
@@ -113,10 +153,11 @@ def _leaking_passages(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
     return owners.join(stage(leaks.drop("item_words")), spread_by="key")
 
 
-def _rare_seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
-    """``seed`` and ``part`` for the n-grams that are rare enough in the corpus and among the items."""
-    lists = parts.unpivot("part", ["short", "long"], "kind", "seeds")
-    grams = stage(lists.select("part", "kind", F.explode(F.array_distinct("seeds")).alias("seed")))
+def _seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
+    """``seed`` and ``part`` for all n-grams but template wording, and whether each counts ``everywhere``."""
+    parts = parts.withColumn("tiny", F.length("item_words") / 4 < rules.least_words)
+    lists = parts.unpivot(["part", "tiny"], ["short", "long"], "kind", "seeds")
+    grams = stage(lists.withColumn("seed", F.explode(F.array_distinct("seeds"))).drop("seeds"))
     find = partial(_find_contexts, rules.seed_words, BloomFilter.of(grams.select("seed")))
     found = documents.select(utf8("text")).mapInArrow(find, "seed long, context long, n_words long")
     n_contexts = F.approx_count_distinct("context", _COUNT_ERROR).alias("contexts")
@@ -133,16 +174,18 @@ def _rare_seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> Dat
         "most_contexts": F.when(F.col("kind") == "short", rare).otherwise(stock),
     }
     graded = salted_join(grams, spread, ["seed"], spread_by=["part"]).withColumns(limits)
-    return graded.where("contexts <= most_contexts AND n_rows <= most_rows").select("seed", "part")
+    everywhere = F.expr("tiny OR contexts <= most_contexts").alias("everywhere")
+    return graded.where("n_rows <= most_rows").select("seed", "part", everywhere)
 
 
 def _cut_items(rules: LeakRules, texts: pa.Array) -> list[list[list[tuple]]]:
-    """Per item its parts, each with its words and its shorter and longer n-grams."""
+    """Per item its parts, each with its words, its distinct words, and its shorter and longer n-grams."""
     words, n = folded_words(texts), rules.seed_words
     short, long = words.grams(n).view(np.int64), words.grams(n + 1).view(np.int64)
 
     def part(start: int, end: int) -> tuple:
-        return _packed(words.hashes[start:end]), short[start : end - n + 1], long[start : end - n]
+        hashes = words.hashes[start:end]
+        return _packed(hashes), np.unique(hashes).view(np.int64), short[start : end - n + 1], long[start : end - n]
 
     items = []
     for first, end in pairwise(words.bounds.tolist()):
@@ -164,13 +207,13 @@ def _find_contexts(seed_words: int, wanted: BloomFilter, batches: Iterator[pa.Re
             yield pa.record_batch({"seed": seeds, "context": contexts, "n_words": np.zeros_like(seeds)})
 
 
-def _cut_passages(rules: LeakRules, seeds: BloomFilter, margin: int, texts: pa.Array) -> list[list[list[tuple]]]:
+def _cut_passages(rules: LeakRules, seeds: _Sieve, margin: int, texts: pa.Array) -> list[list[list[tuple]]]:
     """Per text its passages: the likely seeds of one stretch of words, with ``margin`` words around them."""
     words = folded_words(texts)
     stretches = defaultdict(list)
     for n in (rules.seed_words, rules.seed_words + 1):
         grams = words.grams(n)
-        at = words.fit(seeds.find(grams), n)
+        at = words.fit(seeds.find(words, grams, margin, rules.least_words), n)
         owners = words.text_of(at)
         hits = np.column_stack([owners, at - words.bounds[owners], grams[at].view(np.int64)])
         for text, place, seed in hits.tolist():
