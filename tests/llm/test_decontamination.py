@@ -75,6 +75,17 @@ def test_frequent_leaks_are_found_but_template_wording_is_none(spark, salted_joi
     assert tuples(leaks, "doc_id", "item_id") == [(number, 3) for number in range(1, 701)]
 
 
+def test_template_wording_takes_eleven_items_however_many_parts_they_have(spark):
+    passages = {n_items: prose(("shared", n_items), 20) for n_items in (10, 11)}
+    items = [
+        f"{prose(('start', n_items, number), 80)} {passage} {prose(('end', n_items, number), 92)}"
+        for n_items, passage in passages.items()
+        for number in range(n_items)
+    ]
+    leaks = find_leaks(documents(spark, list(passages.values())), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id") == [(0, number) for number in range(10)]
+
+
 def test_a_heavily_edited_leak_cannot_hide_behind_its_own_copies(spark):
     item = prose("item", 40)
     texts = [f"{prose(number, 5)} {edited(item, 4)} {prose(-number, 5)}" for number in range(500)]

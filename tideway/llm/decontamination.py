@@ -128,8 +128,10 @@ class _Sieve:
 def _leaking_passages(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     shape = "parts array<struct<item_words binary, vocabulary array<long>, short array<long>, long array<long>>>"
     items = annotate(benchmark.select("item_id", "text"), utf8("text"), shape, partial(_cut_items, rules))
-    items = stage(items.select("item_id", F.inline("parts")).withColumn("part", F.xxhash64("item_words")))
-    parts = items.drop("item_id").dropDuplicates(["part"])
+    items = items.select("item_id", F.xxhash64("parts.item_words").alias("item"), F.inline("parts"))
+    items = stage(items.withColumn("part", F.xxhash64("item_words")))
+    contents = (F.first(name).alias(name) for name in ("item_words", "vocabulary", "short", "long"))
+    parts = items.groupBy("part").agg(F.min("item").alias("item"), *contents)
     seeds = Lookup(_seeds(documents, parts, rules), "seed")
     longest = items.agg(F.max(F.length("item_words") / 4)).first()[0] or 0
 
@@ -156,7 +158,7 @@ def _leaking_passages(documents: DataFrame, benchmark: DataFrame, rules: LeakRul
 def _seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
     """``seed`` and ``part`` for all n-grams but template wording, and whether each counts ``everywhere``."""
     parts = parts.withColumn("tiny", F.length("item_words") / 4 < rules.least_words)
-    lists = parts.unpivot(["part", "tiny"], ["short", "long"], "kind", "seeds")
+    lists = parts.unpivot(["part", "item", "tiny"], ["short", "long"], "kind", "seeds")
     grams = stage(lists.withColumn("seed", F.explode(F.array_distinct("seeds"))).drop("seeds"))
     find = partial(_find_contexts, rules.seed_words, BloomFilter.of(grams.select("seed")))
     found = documents.select(utf8("text")).mapInArrow(find, "seed long, context long, n_words long")
@@ -164,18 +166,18 @@ def _seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFram
     counts = stage(found.groupBy("seed").agg(n_contexts, F.sum("n_words").alias("n_words")))
     rare = max(rules.rare_count, rules.rare_share * (counts.agg(F.sum("n_words")).first()[0] or 0))
 
-    spread = grams.groupBy("seed").agg(F.count("*").alias("n_rows"))
+    spread = grams.groupBy("seed").agg(F.count("*").alias("n_rows"), F.count_distinct("item").alias("n_items"))
     spread = stage(spread.join(counts.drop("n_words"), "seed", "left").fillna(0, "contexts"))
     alike = Window.partitionBy("part", "kind")
-    usual_rows, usual_contexts = (F.percentile(name, 0.5).over(alike) for name in ("n_rows", "contexts"))
+    usual_items, usual_contexts = (F.percentile(name, 0.5).over(alike) for name in ("n_items", "contexts"))
     stock = rules.stock_factor * F.greatest(usual_contexts, F.lit(rare))
     limits = {
-        "most_rows": F.greatest(usual_rows, F.lit(rules.template_items)),
+        "most_items": F.greatest(usual_items, F.lit(rules.template_items)),
         "most_contexts": F.when(F.col("kind") == "short", rare).otherwise(stock),
     }
     graded = salted_join(grams, spread, ["seed"], spread_by=["part"]).withColumns(limits)
     everywhere = F.expr("tiny OR contexts <= most_contexts").alias("everywhere")
-    return graded.where("n_rows <= most_rows").select("seed", "part", everywhere)
+    return graded.where("n_items <= most_items").select("seed", "part", everywhere)
 
 
 def _cut_items(rules: LeakRules, texts: pa.Array) -> list[list[list[tuple]]]:
