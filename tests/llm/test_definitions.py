@@ -11,16 +11,19 @@ from tideway.sources.tables import table_path
 
 
 @pytest.mark.parametrize(
-    ("query", "name", "table"),
+    ("query", "name", "tables"),
     [
         (queries.common_line_report, "common_line_report", "documents"),
         (queries.similar_vectors, "similar_vectors", "embeddings"),
         (queries.archive_round_trip, "archive_round_trip", "pages"),
         (queries.license_report, "base_license_notices", "documents"),
+        (queries.top_collocations, "top_collocations", "documents"),
+        (queries.filter_interactions, "filter_interactions", "documents labels"),
     ],
 )
-def test_query_equals_its_definition(spark, large_data_dir, query, name, table):
+def test_query_equals_its_definition(spark, large_data_dir, query, name, tables):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(large_data_dir, table)).create_view(table)
+        for table in tables.split():
+            connection.read_parquet(table_path(large_data_dir, table)).create_view(table)
         expected = pa.table(connection.sql(definition(name)))
     assert_same_rows(query(spark, large_data_dir).select(expected.column_names), expected)

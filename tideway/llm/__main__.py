@@ -14,6 +14,9 @@ QUERIES = (
     queries.simhash_groups,
     queries.license_report,
     queries.benchmark_leaks,
+    queries.top_collocations,
+    queries.filter_interactions,
+    queries.token_lengths,
 )
 
 

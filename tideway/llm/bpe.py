@@ -6,7 +6,6 @@ one is compatible with the last token of what precedes it. Storing that token fo
 linear time, however long a piece is, and the encoding is read off backwards.
 """
 
-import json
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, filterfalse, pairwise
@@ -22,14 +21,11 @@ from tideway.llm.batches import annotate, end_to_end, slices, stretches
 from tideway.llm.columns import utf8
 from tideway.llm.pieces import Cutter
 from tideway.llm.suffix_automaton import SuffixAutomaton
+from tideway.llm.vocabulary import read_vocabulary
 
 _NEVER = 1 << 30
 _REMEMBERED = 500_000
 
-# Byte-level vocabularies write these bytes as the same code points, and the others, in order, from U+0100 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF_POINT = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
-
 
 class BytePairCodec:
     """Encodes and decodes batches of texts.
@@ -66,27 +62,7 @@ class BytePairCodec:
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
         """Load a byte-level BPE file of the tokenizers library. Its truncation and padding are not used."""
-        described = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, cutting, added = described["model"], described["pre_tokenizer"] or {}, described["added_tokens"]
-        extras = [
-            described["normalizer"],
-            cutting.get("add_prefix_space"),
-            not cutting.get("use_regex", True),
-            *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-            *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
-        ]
-        if model.get("type", "BPE") != "BPE" or cutting.get("type") != "ByteLevel" or any(extras):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-
-        def as_bytes(token: str) -> bytes:
-            return token.translate(_BYTE_OF_POINT).encode("latin-1")
-
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        return cls(
-            {as_bytes(token): number for token, number in model["vocab"].items()},
-            [(as_bytes(left), as_bytes(right)) for left, right in pairs],
-            {token["content"].encode(): token["id"] for token in added},
-        )
+        return cls(*read_vocabulary(path))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each UTF-8 text.

@@ -17,10 +17,10 @@ from tokenizers.pre_tokenizers import Split
 
 from tideway.llm.batches import end_to_end
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\s+"}
+OTHER, LETTER, NUMBER, SPACE = range(4)
+_CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 # What the pattern keeps together with a preceding apostrophe.
-_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # No letter, number or space lies beyond the first four planes of Unicode.
 _CLASSIFIED = 0x40000
 
@@ -30,7 +30,7 @@ class Cutter:
 
     def __init__(self, special: Iterable[bytes]):
         self._special = re.compile(b"|".join(map(re.escape, sorted(special, key=len, reverse=True))) or b"(?!)")
-        self._classes = _character_classes()
+        self._classes = character_classes()
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all UTF-8 ``texts`` in order, and the indexes that delimit those of each text."""
@@ -53,11 +53,11 @@ class Cutter:
 
 def _pattern_cuts(points: np.ndarray, classes: np.ndarray, walls: np.ndarray) -> np.ndarray:
     """Whether the pattern cuts before each character. It never looks across a wall."""
-    cuts, space = walls.copy(), classes == _SPACE
+    cuts, space = walls.copy(), classes == SPACE
     cuts[1:-1] |= (classes[1:] != classes[:-1]) & (points[:-1] != ord(" "))
     cuts[:-2] |= space[:-1] & ~space[1:] & ~walls[1:-1]
     apostrophes = np.flatnonzero(cuts[:-1] & (points == ord("'")))
-    for ending in _CONTRACTIONS:
+    for ending in CONTRACTIONS:
         at = apostrophes[apostrophes + len(ending) < len(points)]
         for step, letter in enumerate(ending, 1):
             at = at[(points[at + step] == ord(letter)) & ~walls[at + step]]
@@ -65,10 +65,10 @@ def _pattern_cuts(points: np.ndarray, classes: np.ndarray, walls: np.ndarray) ->
     return cuts
 
 
-def _character_classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """The class of each code point as the tokenizers library sees it, whose Unicode version is not Python's."""
     characters = "".join("?" if 0xD800 <= point <= 0xDFFF else chr(point) for point in range(_CLASSIFIED))
-    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in _CLASS_PATTERNS.items():
         for _, (start, end) in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters):
             classes[start:end] = kind

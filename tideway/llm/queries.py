@@ -9,10 +9,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.llm import bpe, chat, decontamination, embeddings, licenses, line_dedup, quality, simhash, toxicity, warc
+from tideway.llm import (
+    bpe,
+    chat,
+    collocations,
+    decontamination,
+    embeddings,
+    filter_audit,
+    licenses,
+    line_dedup,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from tideway.llm.additive import AdditiveModel
 from tideway.llm.columns import or_empty
 from tideway.llm.labelled import is_held_out
+from tideway.llm.vocabulary import Vocabulary, read_vocabulary
 from tideway.sources.output import Output
 from tideway.sources.tables import table_path
 
@@ -36,11 +51,16 @@ def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     return quality.fit_quality(read(spark, data_dir, "documents"), training_labels(spark, data_dir))
 
 
-def load_codec(tokenizer: str | None = None) -> bpe.BytePairCodec:
+def load_vocabulary(tokenizer: str | None = None) -> Vocabulary:
     """The tokenizer in the file ``tokenizer``, or else ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``."""
     if tokenizer is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
-    return bpe.BytePairCodec.from_file(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def load_codec(tokenizer: str | None = None) -> bpe.BytePairCodec:
+    """The encoder and decoder for :func:`load_vocabulary`."""
+    return bpe.BytePairCodec(*load_vocabulary(tokenizer))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +138,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to four words."""
+    return collocations.find_collocations(read(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, step by step in each of their 120 orders."""
+    kinds = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    failures = filter_audit.standard_failures(read(spark, data_dir, "documents"))
+    labelled = filter_audit.with_labels(failures, read(spark, data_dir, "labels"), kinds)
+    return filter_audit.audit_filters(filter_audit.posting_lists(labelled))
+
+
+def token_lengths(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 1024) -> DataFrame:
+    """Every document's length in bytes and in tokens, and whether it has more tokens than ``limit``."""
+    counter = token_counts.TokenCounter(load_vocabulary(tokenizer))
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"), counter)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
