@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import bpe, decontamination, line_dedup, quality, queries, simhash
-from tideway.sources.output import Output, exists
+from tideway.sources.files import exists, literal
+from tideway.sources.output import Output
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
     for name, apply_stage in STAGES:
         table, finished = _latest_attempt(tables, name) if resume else (name, False)
         if finished:
-            docs = spark.read.parquet(tables.path(table))
+            docs = spark.read.parquet(literal(tables.path(table)))
         else:
             docs = tables.without(table).write(table, apply_stage(spark, docs, sf_dir))
     return docs

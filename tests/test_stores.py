@@ -2,16 +2,31 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import START, attempt, checked, datums, documents, frame, metadata, reading, request, rows_of
+from tests.builders import (
+    START,
+    attempt,
+    checked,
+    data_folder,
+    datums,
+    documents,
+    frame,
+    metadata,
+    reading,
+    request,
+    rows_of,
+)
 from tests.compare import assert_same_rows, defined_result
+from tideway import Output, StoreMismatchError
 from tideway.jobs import all_jobs
 from tideway.operators.answers import classify_answers
 from tideway.operators.records import all_records
 from tideway.patterns.staging import concurrently
 from tideway.plans.inputs import STORES_SETTING
 from tideway.sources import keyed_table, loads
+from tideway.sources.files import touch
 from tideway.sources.keyed_table import KeyedTable
 from tideway.stores.downloads import SeriesArchive
 from tideway.stores.readings import ReadingArchive, VerifiedLevels
@@ -24,12 +39,12 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def partitions_read(monkeypatch) -> set[str]:
-    """The names of the innermost partitions whose files any keyed table has put into a plan."""
+    """The buckets, each with the folder above it, whose files any keyed table has put into a plan."""
     seen, revisions = set(), KeyedTable._revisions
 
     def recorded(table, chosen):
         rows = revisions(table, chosen)
-        seen.update(Path(file).parents[1].name for file in rows.inputFiles())
+        seen.update("/".join(Path(file).parts[-4:-2]) for file in rows.inputFiles())
         return rows
 
     monkeypatch.setattr(KeyedTable, "_revisions", recorded)
@@ -69,7 +84,7 @@ def test_a_new_and_a_decades_late_row_read_only_their_years(spark, output, parti
     store = store(output)
     store.load(batch(spark, 1996, 2005, 2015, 2024))
     store.load(batch(spark, 1996, 2024))
-    assert partitions_read == {"year=1996", "year=2024"}
+    assert partitions_read == {"year=1996/bucket=1", "year=2024/bucket=1"}
 
 
 @pytest.mark.parametrize(
@@ -80,12 +95,16 @@ def test_a_new_and_a_decades_late_row_read_only_their_years(spark, output, parti
         (HistoryStore, "metadata_responses", metadata),
     ],
 )
-def test_one_stations_news_read_only_its_bucket(spark, output, partitions_read, store, table, row):
+def test_one_stations_news_read_only_its_bucket(spark, output, partitions_read, monkeypatch, store, table, row):
     store = store(output)
-    store.load(frame(spark, table, [row(str(station)) for station in range(40)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "BUCKET_BYTES", 1000)
+        store.load(frame(spark, table, [row(str(station)) for station in range(40)]))
+    tables = [path for path in Path(output.folder).iterdir() if list(path.glob("bucket=*"))]
+    assert all(len(list(path.glob("bucket=*"))) > 4 for path in tables)
     partitions_read.clear()
     store.load(frame(spark, table, [row("7")]))
-    assert len(partitions_read) == 1
+    assert sorted(bucket.split("/")[0] for bucket in partitions_read) == sorted(path.name for path in tables)
     assert store.read().count() == 40
 
 
@@ -102,18 +121,19 @@ def test_only_touched_keys_are_recomputed_however_many_they_are(spark, output):
     assert seen == rows_of(table.read().where("value = 1"), "key") == [("0",), ("99",)]
 
 
+def die_before_publishing_a_merge(session, path: str) -> None:
+    if not path.endswith("_0"):
+        raise RuntimeError("made-up crash")
+    touch(session, path)
+
+
 def test_loads_are_merged_level_by_level_and_a_stopped_merge_loses_nothing(spark, output, monkeypatch):
     monkeypatch.setattr(keyed_table, "LOADS_PER_MERGE", 2)
-    table, touch = KeyedTable(spark, output.path("table"), f"one int, {SCHEMA}", ["one", "key"]), loads.touch
+    table = KeyedTable(spark, output.path("table"), f"one int, {SCHEMA}", ["one", "key"])
 
     def upsert(value: int) -> None:
         table.upsert(spark.createDataFrame([(1, "often", value), (1, f"once {value}", value)], table.schema))
 
-    def die_before_publishing_a_merge(session, path: str) -> None:
-        if not path.endswith("_0"):
-            raise RuntimeError("made-up crash")
-        touch(session, path)
-
     upsert(0)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
         patch.setattr(loads, "touch", die_before_publishing_a_merge)
@@ -147,3 +167,75 @@ def test_jobs_give_the_same_rows_from_the_stores_alone(spark, small_data_dir, ou
 
     names = ("station_core", "station_bins_deployments", "convert_datum", "select_series", "high_low", "sensor_faults")
     concurrently(session, (lambda name=name: compare(name) for name in names))
+
+
+def stations_between(spark, first: int, end: int):
+    """Readings of one busy year, which hardly compress, and one of a quiet year."""
+    busy = spark.range(first, end).selectExpr("string(id) key", "timestamp_ntz'2024-01-01' t", "sha(string(id)) v")
+    return busy.union(spark.sql("SELECT '0', timestamp_ntz'1999-01-01', 'quiet'"))
+
+
+@pytest.fixture
+def yearly(spark, output, monkeypatch) -> KeyedTable:
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 40_000)
+    return KeyedTable(spark, output.path("table"), "key string, t timestamp_ntz, v string", ["key", "t"], time="t")
+
+
+def test_one_key_costs_a_bounded_read_while_the_table_grows_a_hundredfold(spark, yearly, partitions_read):
+    rows_read, size = [], 0
+    for grown in (300, 3000, 30_000):
+        yearly.insert(stations_between(spark, size, size := grown))
+        partitions_read.clear()
+        yearly.upsert(spark.sql(f"SELECT '7' AS key, timestamp_ntz'2024-01-01' AS t, 'at {size}' AS v"))
+        (bucket,) = partitions_read
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in Path(yearly.path, bucket).rglob("*.parquet")))
+    assert max(rows_read) < 1000
+    quiet, busy = sorted(map(len, yearly.loads.buckets().values()))
+    assert quiet == 1 and busy >= 64
+    assert yearly.read().count() == 30_001 and rows_of(yearly.read().where("key = '7'"), "v") == [("at 30000",)]
+
+
+def test_a_stop_while_buckets_are_added_loses_and_repeats_nothing(spark, yearly, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(loads, "touch", die_before_publishing_a_merge)
+        yearly.insert(stations_between(spark, 0, 2000))
+    assert yearly.read().count() == 2001 and max(map(len, yearly.loads.buckets().values())) == 1
+    yearly.insert(stations_between(spark, 1990, 2010))
+    assert yearly.read().count() == 2011 and max(map(len, yearly.loads.buckets().values())) > 1
+
+
+@pytest.mark.parametrize("name", ["run[1]", "a{b,c}", "what? *all* 100%", "back\\slash", "at 10:00"])
+def test_any_folder_name_works(spark, tmp_path, name):
+    output, rows = Output(spark, tmp_path / name), frame(spark, SCHEMA, [{"key": name, "value": 1}, {"value": 2}])
+    for lookalike in ("run1", "ab"):
+        (tmp_path / lookalike / "table").mkdir(parents=True)
+    table = KeyedTable(spark, output.path("table"), SCHEMA, ["key"], partition_by=["key"])
+    table.insert(rows)
+    table.insert(rows.selectExpr("key", "9 AS value"))
+    assert rows_of(table.read()) == rows_of(output.write("plain", rows)) == [(None, 2), (name, 1)]
+
+
+def test_a_store_of_another_kind_is_refused(spark, output):
+    SeriesArchive(output).load(records_in(spark, 2015))
+    with pytest.raises(StoreMismatchError, match="request_id.*not.*reading_id"):
+        ReadingArchive(output).read()
+    with pytest.raises(StoreMismatchError):
+        ReadingArchive(output).load(levels_in(spark, 2015))
+    assert SeriesArchive(output).read().count() == 1
+
+
+def test_stored_series_jobs_also_answer_from_what_was_fetched(spark, tmp_path, output):
+    fetched = attempt(0, {"t": "2024-03-10 00:00", "v": "7"}, {"t": "2024-03-10 00:06", "v": "8"})
+    folder = data_folder(
+        spark,
+        tmp_path,
+        data_requests=[request(begin_date="20240310", end_date="20240311")],
+        series_responses=[fetched],
+        readings=[reading(0, 1.0)],
+        metadata_responses=[metadata(datums=datums(MLLW=0))],
+    )
+    jobs, session = all_jobs(), spark.newSession()
+    jobs["archive_series"](spark, folder, output.folder)
+    session.conf.set(STORES_SETTING, output.folder)
+    assert rows_of(jobs["select_series"](session, folder).where("reading_id > 0"), "v") == [(1.0,), (8.0,)]
+    assert rows_of(jobs["serve_from_archive"](session, folder), "v") == [(1.0,), (8.0,)]

@@ -5,7 +5,7 @@ import sys
 from pyspark import cloudpickle
 
 from tideway.client import Client
-from tideway.errors import InvalidRequestError, ServiceError
+from tideway.errors import InvalidRequestError, ServiceError, StoreMismatchError
 from tideway.operators.download import Download
 from tideway.session import local_session
 from tideway.sources.endpoints import Endpoints
@@ -22,6 +22,7 @@ __all__ = [
     "Output",
     "ReplayTransport",
     "ServiceError",
+    "StoreMismatchError",
     "local_session",
 ]
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from tideway.errors import InvalidRequestError, ServiceError
+from tideway.errors import InvalidRequestError, ServiceError, StoreMismatchError
 from tideway.plans.inputs import STORES_SETTING
 from tideway.session import local_session
 from tideway.sources.endpoints import Endpoints
@@ -64,7 +64,7 @@ def run_jobs(program: str, purpose: str, jobs: Mapping[str, Callable], argv: Seq
         spark.conf.set(STORES_SETTING, stores)
     try:
         result = job(spark, **arguments)
-    except (InvalidRequestError, ServiceError, FileExistsError) as error:
+    except (InvalidRequestError, ServiceError, StoreMismatchError, FileExistsError) as error:
         raise SystemExit(f"{program}: {error}") from None
     if result_path:
         result.write.parquet(result_path)

@@ -1,4 +1,4 @@
-"""Errors of the strict entry points. Elsewhere a failure is a row, not an exception."""
+"""Errors of the strict entry points and of stores. Elsewhere a failure is a row, not an exception."""
 
 
 class InvalidRequestError(ValueError):
@@ -7,3 +7,7 @@ class InvalidRequestError(ValueError):
 
 class ServiceError(RuntimeError):
     """The service gave no usable answer."""
+
+
+class StoreMismatchError(ValueError):
+    """A folder holds something other than what a job would keep there. It was neither read nor changed."""

@@ -12,9 +12,11 @@ from tideway.operators.documents import latest_documents
 from tideway.operators.requests import validate_requests
 from tideway.operators.series import ALREADY_COUNTED
 from tideway.operators.serving import AnyRequests
-from tideway.sources.output import Output, exists
+from tideway.sources.files import exists
+from tideway.sources.output import Output
 from tideway.sources.tables import read_table
 from tideway.sources.transport import ReplayTransport, Transport
+from tideway.stores.downloads import SeriesArchive
 from tideway.stores.readings import ReadingArchive
 from tideway.stores.stations import DocumentStore
 
@@ -27,7 +29,8 @@ class Inputs:
 
     ``stores``, by default the setting ``spark.tideway.stores``, names an output folder that
     ``station_documents`` and ``stream_archive_readings`` keep up to date. Whichever of their tables it
-    holds is read instead of parsing the metadata log, or picking first deliveries, again.
+    holds is read instead of parsing the metadata log, or picking first deliveries, again. If its archive
+    is that of ``archive_series`` instead, the fetched series count as further ``readings``.
     """
 
     spark: SparkSession
@@ -44,12 +47,13 @@ class Inputs:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.table("readings")
+        delivered = self.table("readings")
+        return delivered.unionByName(self._fetched.as_readings()) if self._fetched else delivered
 
     @cached_property
     def first_readings(self) -> DataFrame:
         """The readings for work in which only the first delivery of each series and time counts."""
-        stores = self._stores_with("archive")
+        stores = None if self._fetched else self._stores_with("archive")
         return ReadingArchive(stores).read().withColumn(ALREADY_COUNTED, F.lit(True)) if stores else self.readings
 
     @cached_property
@@ -84,6 +88,11 @@ class Inputs:
         fixed = map(self.table, ("zone_names", "unit_factors", "tide_arguments"))
         return AnyRequests(valid, self.documents, *fixed)
 
+    @cached_property
+    def _fetched(self) -> SeriesArchive | None:
+        stores = self._stores_with("archive")
+        return store if stores and (store := SeriesArchive(stores)).archive.is_stored() else None
+
     def _stores_with(self, table: str) -> Output | None:
         folder = self.stores or self.spark.conf.get(STORES_SETTING, None)
         return Output(self.spark, folder) if folder and exists(self.spark, f"{folder}/{table}") else None

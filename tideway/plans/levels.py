@@ -8,7 +8,8 @@ from tideway.operators import boxes, epoch_datums, floods, levels, series, surge
 from tideway.operators.series import OBSERVED_LEVELS, counted_values
 from tideway.plans.defaults import FIRST_LOAD_UNTIL
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output, exists, in_few_files
+from tideway.sources.files import exists
+from tideway.sources.output import Output, in_few_files
 from tideway.sources.tables import table_path
 from tideway.stores.readings import VerifiedLevels
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tideway.functions.times import from_epoch_minutes
+from tideway.sources.files import literal
 
 # The body stays text, so that a broken one survives and no product's fields need declaring.
 _SCHEMA = "request_id bigint, block_no int, attempt int, product string, status int, reason string, body string"
@@ -17,7 +18,7 @@ def save_answers(answers: DataFrame, folder: str) -> None:
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of saved answers. A damaged line is an error, unlike a damaged body within one."""
-    return spark.read.json(folder, _SCHEMA, mode="FAILFAST")
+    return spark.read.json(literal(folder), _SCHEMA, mode="FAILFAST")
 
 
 def read_bodies(spark: SparkSession, folder: str, key: str = "station_id") -> DataFrame:
@@ -27,7 +28,7 @@ def read_bodies(spark: SparkSession, folder: str, key: str = "station_id") -> Da
     the one modified last is the newest answer.
     """
     modified = F.col("_metadata.file_modification_time")
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    return spark.read.text(literal(folder), wholetext=True, recursiveFileLookup=True).select(
         F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "").alias(key),
         F.unix_micros(modified).alias("response_id"),
         from_epoch_minutes(F.floor(F.unix_seconds(modified) / 60)).alias("fetched_at"),

@@ -1,24 +1,29 @@
 """Upserts on plain Parquet that are safe to repeat and safe to interrupt."""
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StructField, StructType
+from pyspark.sql.types import IntegerType, IntegralType, MapType, StringType, StructField, StructType
 
+from tideway.errors import StoreMismatchError
 from tideway.functions import ColumnOrName
 from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
-from tideway.sources.loads import Load, Loads
-from tideway.sources.output import exists
+from tideway.sources.files import exists, literal, read_note, write_note
+from tideway.sources.loads import BUCKET, Buckets, Load, Loads, n_buckets_with
 
 REVISION = "revision"
 
-BUCKETS = 16
+BUCKET_BYTES = 256 << 20
 LOADS_PER_MERGE = 8
+# Integer keys share a bucket in runs of 64, so that a range of them touches few buckets.
+_RUN_BITS = 6
 
 
 class KeyedTable:
@@ -26,14 +31,15 @@ class KeyedTable:
 
     A load appends only what changes the table: a new key gets ``revision`` 0, and a changed row
     the next revision of its key. A repeated load adds nothing, and one that dies halfway does not
-    show. There may be one writer at a time.
-
-    The table is divided by the key columns in ``partition_by``, which must have few values, and
-    then by the year of the key column ``time``, which must not be null, or without one into buckets
-    of the first key. A load reads only the partitions that it touches, and in those only the days and
-    the range of first keys that it touches. Whenever a partition has gathered ``LOADS_PER_MERGE``
-    loads of one level, they are merged, which drops replaced rows. So a row is rewritten a
-    logarithmic number of times.
+    show. There may be one writer at a time. The folder records its columns and keys, and one that
+    holds another table raises :class:`StoreMismatchError`.
+
+    The table is divided by the key columns in ``partition_by``, which must have few values, by the year
+    of the key column ``time``, which must not be null, and then into buckets of the first key. A partition
+    starts with one bucket and gets at least four times as many whenever they average over ``BUCKET_BYTES``.
+    A load reads only the buckets that it touches, and in those only the days and the range of keys that
+    it touches. Whenever a bucket has gathered ``LOADS_PER_MERGE`` loads of one level, they are merged,
+    which drops replaced rows. So a row is rewritten a logarithmic number of times.
     """
 
     def __init__(
@@ -50,10 +56,15 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.values = [name for name in self.schema.names if name not in self.keys]
-        self.time = time
-        bucket = F.pmod(F.hash(F.col(keys[0]).cast(self.schema[keys[0]].dataType)), F.lit(BUCKETS))
-        self._division = {"year": F.year(time)} if time else {"bucket": bucket}
-        self.loads = Loads(spark, path, [*partition_by, *self._division])
+        self.partition_by, self.time = list(partition_by), time
+        self._year = {"year": F.year(time)} if time else {}
+        self.loads = Loads(spark, path, [*partition_by, *self._year])
+        columns = {field.name: field.dataType.simpleString() for field in self.schema}
+        self._description = json.dumps({"keys": self.keys, "folders": self.loads.partition_by, "columns": columns})
+
+    def is_stored(self) -> bool:
+        """Whether the folder holds this table, and not nothing or another one."""
+        return read_note(self.spark, f"{self.path}/_table.json") == self._description
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows. While few were replaced since the last merge, this needs no shuffle.
@@ -63,9 +74,9 @@ class KeyedTable:
         """
         if near is not None:
             return self._newest(self._revisions_near(near)[0]).select(*self.schema.names)
-        partitions = self.loads.current()
-        rows = self._revisions(chain(*partitions))
-        if later := [load for loads in partitions for load in loads[1:]]:
+        buckets = self.loads.current() if self._check_folder() else []
+        rows = self._revisions(chain(*buckets))
+        if later := [load for loads in buckets for load in loads[1:]]:
             key, revision = F.struct(*self.keys).alias("_key"), F.col(REVISION)
             revised = self._revisions(later).where(revision > 0).groupBy(key).agg(F.max(revision).alias("_newest"))
             marked = Lookup(revised, "_key").join(rows.select("*", key), "left", spread_by=None)
@@ -86,9 +97,7 @@ class KeyedTable:
         ``combine`` aggregates a key's new and stored rows into a struct of the value columns.
         Like a minimum, it must not mind seeing a row twice or seeing its own earlier results.
         """
-        revisions, partitions = self._revisions_near(rows)
-        self._append_changes(revisions, rows, combine)
-        self._merge_full_levels(partitions)
+        self._append_changes(*self._revisions_near(rows), rows, combine)
 
     def recompute(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace rows by ``update(stored)``, for changes that are not a single aggregate.
@@ -96,18 +105,18 @@ class KeyedTable:
         ``stored`` holds the current rows near ``touched``, as in :meth:`read`, and ``update`` may
         return rows for the keys of either.
         """
-        revisions, partitions = self._revisions_near(touched)
+        revisions, buckets = self._revisions_near(touched)
         stored = self._newest(revisions).select(*self.schema.names)
         newest = F.struct(F.col(REVISION).isNull(), REVISION)
-        self._append_changes(revisions, update(stored), F.max_by(F.struct(*self.values), newest))
-        self._merge_full_levels(partitions)
+        self._append_changes(revisions, buckets, update(stored), F.max_by(F.struct(*self.values), newest))
 
     def upsert(self, rows: DataFrame) -> None:
         """Make ``rows``, which has one row per key, the current rows of their keys."""
         self.recompute(rows, lambda _: rows)
 
     def compact(self) -> None:
-        """Merge all loads of every partition now, after which :meth:`read` is a plain scan."""
+        """Merge all loads of every bucket now, after which :meth:`read` is a plain scan."""
+        self._check_folder()
         if loads := [load for loads in self.loads.current() if len(loads) > 1 for load in loads]:
             self._merge_loads(loads, max(load.level for load in loads) + 1)
 
@@ -115,39 +124,68 @@ class KeyedTable:
         """Copy only the current rows to a new folder, which plain readers can use or later loads continue."""
         if exists(self.spark, path):
             raise FileExistsError(f"{path} already exists; choose a new folder.")
-        copy = self._arranged(self.read().withColumn(REVISION, F.lit(0)))
-        Loads(self.spark, path, self.loads.partition_by).publish(*copy)
+        rows = self.read().withColumn(REVISION, F.lit(0))
+        copy = KeyedTable(self.spark, path, self.schema, self.keys, self.partition_by, self.time)
+        copy._publish(rows, {partition: len(buckets) for partition, buckets in self.loads.buckets().items()})
+
+    def _check_folder(self) -> bool:
+        """Whether the table has been made. Any other table in its place is an error."""
+        found = read_note(self.spark, f"{self.path}/_table.json")
+        if found != self._description and (found or self.loads.has_any()):
+            raise StoreMismatchError(f"{self.path} holds {found or 'an older layout'}, not {self._description}.")
+        return found is not None
 
     def _revisions(self, loads: Iterable[Load]) -> DataFrame:
-        added = [StructField(name, IntegerType()) for name in (REVISION, *self._division) if name not in self.keys]
-        schema = StructType([*self.schema.fields, *added])
-        if not (folders := [load.folder for load in loads]):
+        added = [name for name in (REVISION, *self._year, BUCKET) if name not in self.keys]
+        schema = StructType([*self.schema.fields, *(StructField(name, IntegerType()) for name in added)])
+        if not (folders := [literal(load.folder) for load in loads]):
             return self.spark.range(0).select().limit(0).to(schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("load")
 
     def _newest(self, revisions: DataFrame) -> DataFrame:
         return first_row(revisions, self.keys, [F.desc(REVISION)])
 
-    def _revisions_near(self, rows: DataFrame) -> tuple[DataFrame, list[tuple]]:
-        """The stored revisions near ``rows``, and the values of the partitions in which they can lie."""
-        if not exists(self.spark, self.path):
-            return self._revisions([]), []
+    def _revisions_near(self, rows: DataFrame) -> tuple[DataFrame, Buckets | None]:
+        """The stored revisions near ``rows``, and the buckets in which they can lie: None if there is no table yet."""
+        if not self._check_folder():
+            return self._revisions([]), None
         # Keys may be null, so they are matched in a struct, where nulls are equal.
-        scope = {"_scope": F.struct(*(key for key in self.keys if key != self.time and key in rows.columns))}
-        scope["_day"] = day_of(self.time) if self.time else F.lit(True)
-        partition_by, leading = self.loads.partition_by, F.col("_scope")[self.keys[0]]
-        touched = Lookup(rows.withColumns(scope | self._division).select(*partition_by, *scope).distinct(), *scope)
-        extremes = (F.min(leading), F.max(leading), F.min("_day"), F.max("_day"))
-        extents = touched.table.groupBy(F.struct(*partition_by)).agg(*extremes).collect()
-        partitions = [tuple(extent[0]) for extent in extents]
+        names = [key for key in self.keys if key != self.time and key in rows.columns]
+        scope = {"_scope": F.struct(*names), "_day": day_of(self.time) if self.time else F.lit(True)}
+        scopes = rows.withColumns(scope | self._year).select(*self.loads.partition_by, *scope)
+        touched = Lookup(scopes.distinct(), *scope)
+        plain = [name for name in names if isinstance(self.schema[name].dataType, StringType | IntegralType)]
+        ranged = {name: F.col("_scope")[name] for name in plain} | {"_day": F.col("_day")}
+        extremes = (F.array_compact(F.array(F.min(key), F.max(key))).alias(name) for name, key in ranged.items())
+        extents = touched.table.groupBy(self.loads.partition_name()).agg(*extremes).collect()
+        buckets = self._touched_buckets(touched.table, [extent[0] for extent in extents])
 
         # These filters repeat what the join does in a form by which Parquet skips row groups.
-        stored, first_key = self._revisions(chain(*self.loads.current(partitions))), F.col(self.keys[0])
-        if bounds := [bound for extent in extents for bound in extent[1:3] if bound is not None]:
-            stored = stored.where(first_key.isNull() | first_key.between(min(bounds), max(bounds)))
+        stored = self._revisions(chain(*self.loads.current(buckets)))
+        for name in plain:
+            if bounds := [bound for extent in extents for bound in extent[name]]:
+                stored = stored.where(F.isnull(name) | F.col(name).between(min(bounds), max(bounds)))
         if self.time and extents:
-            stored = stored.where(self._on_days([day for extent in extents for day in extent[3:]]))
-        return touched.join(stored.withColumns(scope), "semi", spread_by=None).select(*stored.columns), partitions
+            stored = stored.where(self._on_days([day for extent in extents for day in extent["_day"]]))
+        return touched.join(stored.withColumns(scope), "semi", spread_by=None).select(*stored.columns), buckets
+
+    def _touched_buckets(self, scopes: DataFrame, partitions: Collection[str]) -> Buckets:
+        buckets = self.loads.buckets(partitions)
+        if all(len(numbers) == 1 for numbers in buckets.values()):
+            return buckets
+        bucket = self._bucket(F.col("_scope")[self.keys[0]], {name: len(numbers) for name, numbers in buckets.items()})
+        return dict(scopes.groupBy(self.loads.partition_name()).agg(F.collect_set(bucket)).collect())
+
+    def _bucket(self, first_key: Column, counts: Mapping[str, int]) -> Column:
+        """A row's bucket, given the number of buckets of each partition that has more than one."""
+        kind = self.schema[self.keys[0]].dataType
+        key = F.shiftright(first_key.cast(kind), _RUN_BITS) if isinstance(kind, IntegralType) else first_key.cast(kind)
+        having = (
+            F.when(self.loads.partition_name().isin([name for name in counts if counts[name] == count]), count)
+            for count in sorted(set(counts.values()) - {1})
+        )
+        count = F.coalesce(*having, F.lit(1))
+        return count + F.pmod(F.hash(key), count)
 
     def _on_days(self, days: list[date]) -> Column:
         """Whether the time lies between the first and the last of those ``days`` that are in its year."""
@@ -156,7 +194,7 @@ class KeyedTable:
         spans = ((f"'{year[0]}'::{kind}", f"'{year[-1]} 23:59:59.999999'::{kind}") for year in years)
         return F.expr(" OR ".join(f"{self.time} >= {first} AND {self.time} <= {last}" for first, last in spans))
 
-    def _append_changes(self, revisions: DataFrame, rows: DataFrame, combine: Column) -> None:
+    def _append_changes(self, revisions: DataFrame, touched: Buckets | None, rows: DataFrame, combine: Column) -> None:
         combined = (
             rows.unionByName(revisions, allowMissingColumns=True)
             .groupBy(*self.keys)
@@ -167,29 +205,52 @@ class KeyedTable:
             )
         )
         changes = combined.where((F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old")))
-        self.loads.publish(*self._arranged(changes.select(*self.keys, "_new.*", REVISION)))
+        counts = {partition: n_buckets_with(min(buckets)) for partition, buckets in (touched or {}).items()}
+        self._publish(changes.select(*self.keys, "_new.*", REVISION), counts)
+        self._add_buckets(self._merge_full_levels(touched))
+
+    def _merge_full_levels(self, touched: Buckets | None) -> list[list[Load]]:
+        """Merge, lowest level first, wherever enough loads have gathered, and return the loads that remain.
 
-    def _merge_full_levels(self, partitions: Collection[tuple]) -> None:
-        """Merge, lowest level first, wherever enough loads have gathered. A stop only puts that off."""
+        A stop only puts that off.
+        """
         while True:
+            buckets = self.loads.current(touched)
             full = [
                 (older.level, loads)
-                for loads in self.loads.current(partitions)
+                for loads in buckets
                 for older, newer in zip(loads, loads[LOADS_PER_MERGE - 1 :])
                 if older.level == newer.level
             ]
             if not full:
-                return
+                return buckets
             lowest = min(level for level, _ in full)
             merged = {load for level, loads in full if level == lowest for load in loads if load.level <= lowest}
             self._merge_loads(merged, lowest + 1)
 
-    def _merge_loads(self, loads: Iterable[Load], level: int) -> None:
-        self.loads.publish(*self._arranged(self._newest(self._revisions(loads))), level)
+    def _add_buckets(self, touched: list[list[Load]]) -> None:
+        """Spread out the partitions that have outgrown their buckets. One hot key does not cause that by itself."""
+        crowded = {loads[0].partition for loads in touched if self.loads.size(loads) > BUCKET_BYTES}
+        by_partition = defaultdict(list)
+        for load in chain(*self.loads.current(self.loads.buckets(crowded))):
+            by_partition[load.partition].append(load)
+        counts = {
+            partition: 1 << (2 * size // BUCKET_BYTES).bit_length()
+            for partition, loads in by_partition.items()
+            if (size := self.loads.size(loads)) > loads[0].n_buckets * BUCKET_BYTES
+        }
+        if moved := [load for partition in counts for load in by_partition[partition]]:
+            self._publish(self._newest(self._revisions(moved)), counts, max(load.level for load in moved) + 1)
+
+    def _merge_loads(self, loads: Collection[Load], level: int) -> None:
+        self._publish(self._newest(self._revisions(loads)), {load.partition: load.n_buckets for load in loads}, level)
 
-    def _arranged(self, rows: DataFrame) -> tuple[DataFrame, list[ColumnOrName]]:
-        """The rows with their partition columns, and their order in a file, which lets both times and keys prune."""
-        return rows.withColumns(self._division), [F.month(self.time), *self.keys] if self.time else self.keys
+    def _publish(self, rows: DataFrame, counts: Mapping[str, int], level: int = 0) -> None:
+        """Write a load into ``counts`` buckets per partition, in an order that lets both times and keys prune."""
+        if not self._check_folder():
+            write_note(self.spark, f"{self.path}/_table.json", self._description)
+        placed = rows.withColumns(self._year).withColumn(BUCKET, self._bucket(F.col(self.keys[0]), counts))
+        self.loads.publish(placed, [F.month(self.time), *self.keys] if self.time else self.keys, level)
 
     def _comparable(self, struct: str) -> Column:
         """The values in a form that can be tested for equality, which maps cannot."""

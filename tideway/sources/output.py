@@ -1,7 +1,6 @@
 """The folder in which a job keeps the tables that it writes."""
 
 import math
-import uuid
 from collections.abc import Iterator
 from functools import partial
 from typing import Self
@@ -10,48 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.patterns.staging import checkpoint, concurrently, shared_folder
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+from tideway.sources.files import _locate, exists, literal, rename, temporary_folder
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, on any file system that Spark can read."""
+    """The files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    # As one text, the paths cross from the JVM in a single call.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0") if paths else ""
-    return joined.split("\0") if joined else []
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file that does not exist yet."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
-
-
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not taken yet."""
-    file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}.")
-
-
-def _scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one; it goes away when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tideway-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def in_few_files(report: DataFrame) -> DataFrame:
@@ -67,7 +31,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else _scratch_folder(spark)
+        self.folder = str(folder) if folder else temporary_folder(spark, shared_folder(spark))
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -82,7 +46,7 @@ class Output:
     def write(self, name: str, table: DataFrame, *partition_by: str) -> DataFrame:
         """Write a Parquet table and return it as read back, so its lineage ends at the files."""
         table.write.parquet(self.path(name), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
+        return self.spark.read.schema(table.schema).parquet(literal(self.path(name)))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """:meth:`write` several independent tables at the same time."""

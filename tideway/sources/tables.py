@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideway.sources.files import literal
+
 _CALL = "fetched_at timestamp_ntz, status int, reason string, body string"
 
 SCHEMAS = {
@@ -38,4 +40,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal(table_path(data_dir, name)))

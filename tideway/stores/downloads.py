@@ -7,6 +7,7 @@ from tideway.operators.answers import classify_answers
 from tideway.operators.records import ARRIVAL, all_records, number_field, text_field
 from tideway.operators.requests import effective_arguments, split_ranges
 from tideway.operators.responses import is_ok
+from tideway.operators.series import SLOT
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output, in_waves
@@ -78,7 +79,7 @@ class SeriesArchive:
     """
 
     def __init__(self, output: Output):
-        record = "request_id bigint, v double, f string, q string, fields map<string,string>"
+        record = "request_id bigint, fetched_at timestamp_ntz, v double, f string, q string, fields map<string,string>"
         self.archive = archive_table(output, record)
         schema = f"{SLOT_SCHEMA}, {record}, time_zone string"
         self.local = KeyedTable(output.spark, output.path("local_time_series"), schema, ["request_id", "t"], time="t")
@@ -99,3 +100,13 @@ class SeriesArchive:
     def read(self) -> DataFrame:
         """The archive. Filters on ``product`` and ``year`` skip whole folders."""
         return self.archive.read()
+
+    def as_readings(self) -> DataFrame:
+        """The archive in the form of the ``readings`` table, so that every job on stored series can use it.
+
+        Ids come from the keys and start at 2**62, so a delivered reading counts before a fetched one.
+        """
+        reading_id = F.shiftrightunsigned(F.xxhash64(*SLOT), 2) + (1 << 62)
+        values = "v", *map(number_field, ("s", "d", "g")), "f", "q"
+        loaded_at = F.col("fetched_at").alias("loaded_at")
+        return self.read().select(reading_id.alias("reading_id"), *SLOT, *values, loaded_at)
