@@ -12,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import STATION, attempt, data_folder, datums, frame, metadata, reading, request, rows_of
 from tests.compare import assert_same_rows, defined_result
+from tideway import Output, StoreMismatchError
 from tideway.jobs import all_jobs
 from tideway.operators.records import number_field
 from tideway.patterns.staging import concurrently
 from tideway.plans.inputs import Inputs
 from tideway.sources.tables import table_path
 from tideway.stores.readings import ReadingArchive, VerifiedLevels
-from tideway.streaming import feeds
 from tideway.streaming.feeds import backfill, follow
 from tideway.streaming.ingest import IngestedSeries
 from tideway.streaming.monitors import FloodAlerts, HourlySummary, LatestConditions, SurgeResiduals
@@ -124,17 +124,25 @@ def test_a_table_is_streamed_in_place_once_and_in_bounded_batches(
     readings, sizes = Inputs(spark, small_data_dir).readings, []
     readings.repartition(files).write.parquet(table_path(str(tmp_path), "readings"))
     for _ in range(2):
-        backfill(str(tmp_path), "readings", lambda batch: sizes.append(batch.count()), output, bytes_per_batch)
+        backfill(str(tmp_path), "readings", lambda batch: sizes.append(batch.count()), output, bytes_per_batch, 2)
     assert (len(sizes), sum(sizes)) == (batches, readings.count()) and min(sizes) > 0
     assert not list((tmp_path / "output").rglob("*.parquet"))
 
 
-def test_files_of_ordinary_size_go_whole_to_one_batch(spark, small_data_dir, output, tmp_path, monkeypatch):
-    monkeypatch.setattr(feeds, "_SMALL_FILE_BYTES", 1)
-    readings, seen = Inputs(spark, small_data_dir).readings, []
-    readings.coalesce(1).write.partitionBy("product").parquet(table_path(str(tmp_path), "readings"))
-    backfill(str(tmp_path), "readings", lambda batch: seen.extend(rows_of(batch.groupBy("product").count())), output)
-    assert sorted(seen) == rows_of(readings.groupBy("product").count())
+def test_one_pass_gives_each_file_whole_to_one_batch_in_any_folder(spark, small_data_dir, tmp_path):
+    readings, batches = Inputs(spark, small_data_dir).readings.where("product IN ('wind', 'water_level')"), []
+    folder, output = str(tmp_path / "data{1}"), Output(spark, tmp_path / "run[1]")
+    readings.coalesce(1).write.partitionBy("product").parquet(table_path(folder, "readings"))
+
+    def count(batch) -> None:
+        batches.append(rows_of(batch.groupBy("product").count()))
+
+    backfill(folder, "readings", count, output, bytes_per_batch=1)
+    follow(table_path(folder, "readings"), "readings", count, output).awaitTermination()
+    first, second = rows_of(readings.groupBy("product").count())
+    assert sorted(batches) == [[first], [first, second], [second]]
+    with pytest.raises(StoreMismatchError, match="1 pass"):
+        backfill(folder, "readings", count, output, passes=2)
 
 
 def test_every_stream_job_keeps_up_with_a_growing_table(spark, contested_dir, tmp_path):

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tideway.errors import StoreMismatchError
+from tideway.sources.files import literal, read_note, write_note
 from tideway.sources.output import Output
 from tideway.sources.tables import SCHEMAS, read_table, table_path
 
 BYTES_PER_BATCH = 64 << 30
 
-# These are no parameters, because both passes over a file must agree on them, also across a restart.
-_PASSES = 2
-_SMALL_FILE_BYTES = 32 << 20
-_HUGE_FILE_BYTES = 16 << 30
-
 Load = Callable[[DataFrame], None]
 
 
@@ -34,30 +31,36 @@ def follow(
     caught up. Progress is kept by file in ``output``, so a new query goes on where the last one
     stopped, repeating at most the batch that was under way.
     """
-    rows = _reader(table, output, bytes_per_batch).parquet(folder)
+    rows = _reader(table, output, bytes_per_batch).option("basePath", folder).parquet(literal(folder))
     return _start(rows, load, output.path(f"{table}_progress"), every)
 
 
-def backfill(data_dir: str, table: str, load: Load, output: Output, bytes_per_batch: int = BYTES_PER_BATCH) -> None:
+def backfill(
+    data_dir: str, table: str, load: Load, output: Output, bytes_per_batch: int = BYTES_PER_BATCH, passes: int = 1
+) -> None:
     """Stream the files of an input table that ``output`` has not seen yet to ``load``, and wait for the end.
 
-    Two passes share the table, each with its own progress by file, so that even one file takes
-    several batches. A file's own name and size decide how it is shared: a small or huge one
-    by its rows, while any other goes whole to one pass and is not opened by the other.
+    One pass takes whole files and opens each once. More ``passes`` each read every file and take a share of
+    its rows, which makes several batches even of a single file. Each keeps its own progress by file, so
+    their number is stored with that, and another number is refused.
     """
+    if passes < 1:
+        raise ValueError(f"A table needs at least one pass, not {passes}.")
     # A stream would take a table that does not exist for an empty one.
     read_table(output.spark, data_dir, table)
+    note = output.path(f"{table}_passes")
+    if (begun_with := read_note(output.spark, note)) is None:
+        write_note(output.spark, note, str(passes))
+    elif int(begun_with) != passes:
+        raise StoreMismatchError(f"{output.folder} has been fed {table} in {begun_with} pass(es), not {passes}.")
     # As a pattern, the path may name a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    file = F.col("_metadata")
-    is_whole = file["file_size"].between(_SMALL_FILE_BYTES, _HUGE_FILE_BYTES)
+    pattern = table_path(literal(data_dir), f"{{{table}}}")
     # Stretches that double in length keep neighbors together, whatever the number of rows.
-    stretch = F.floor(F.log2(file["row_index"] + 1))
-    for number in range(_PASSES):
+    stretch = F.floor(F.log2(F.col("_metadata.row_index") + 1))
+    for number in range(passes):
         rows = _reader(table, output, bytes_per_batch).option("basePath", data_dir).parquet(pattern)
-        own_files = rows.where(~is_whole | (F.pmod(F.xxhash64(file["file_path"]), F.lit(_PASSES)) == number))
-        own_rows = own_files.where(is_whole | (stretch % _PASSES == number))
-        _start(own_rows, load, output.path(f"{table}_progress_{number}")).awaitTermination()
+        share = rows.where(stretch % passes == number)
+        _start(share, load, output.path(f"{table}_progress_{number}_of_{passes}")).awaitTermination()
 
 
 def _reader(table: str, output: Output, bytes_per_batch: int) -> DataStreamReader:

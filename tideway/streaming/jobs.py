@@ -2,6 +2,7 @@
 
 Run again with the same ``output``, a job resumes after the last batch that it finished, and
 takes up the files that have landed since. A batch has files of at most ``bytes_per_batch`` together.
+``passes`` share the rows of every file. For a table of many files choose 1, which opens each file once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,62 +15,89 @@ from tideway.streaming.feeds import BYTES_PER_BATCH, backfill
 from tideway.streaming.ingest import IngestedSeries
 from tideway.streaming.monitors import FloodAlerts, HourlySummary, LatestConditions, SurgeResiduals
 
+# Two passes make several batches even of a table that is a single file.
+PASSES = 2
+
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Decode logged answers into series as they land, with one row per request and time."""
     out = Output(spark, output)
     series = IngestedSeries(out, Inputs(spark, data_dir).valid_requests)
-    backfill(data_dir, "series_responses", series.load, out, bytes_per_batch)
+    backfill(data_dir, "series_responses", series.load, out, bytes_per_batch, passes)
     return series.read().select("request_id", "t", "block_no", "attempt", "pos", number_field("v"))
 
 
 def stream_archive_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Feed readings into an archive, divided by product and year, with one row per series and time."""
     out = Output(spark, output)
     archive = ReadingArchive(out)
-    backfill(data_dir, "readings", archive.load, out, bytes_per_batch)
+    backfill(data_dir, "readings", archive.load, out, bytes_per_batch, passes)
     return archive.read().drop("year")
 
 
 def stream_hourly_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Keep hourly counts, means and extremes of every series right, however late readings arrive."""
     out = Output(spark, output)
     summary = HourlySummary(out)
-    backfill(data_dir, "readings", summary.load, out, bytes_per_batch)
+    backfill(data_dir, "readings", summary.load, out, bytes_per_batch, passes)
     return summary.read()
 
 
 def stream_latest_conditions(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Keep a board with the latest value and trend of every measured series."""
     out = Output(spark, output)
     board = LatestConditions(out)
-    backfill(data_dir, "readings", board.load, out, bytes_per_batch)
+    backfill(data_dir, "readings", board.load, out, bytes_per_batch, passes)
     return board.read()
 
 
 def stream_flood_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Raise one alert per gauge, day and flood threshold as levels arrive."""
     out = Output(spark, output)
     alerts = FloodAlerts(out, Inputs(spark, data_dir).documents)
-    backfill(data_dir, "readings", alerts.load, out, bytes_per_batch)
+    backfill(data_dir, "readings", alerts.load, out, bytes_per_batch, passes)
     return alerts.read()
 
 
 def stream_surge_residuals(
-    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Publish observed minus predicted levels as soon as both have arrived, in either order."""
     out = Output(spark, output)
     residuals = SurgeResiduals(out)
-    backfill(data_dir, "readings", residuals.load, out, bytes_per_batch)
+    backfill(data_dir, "readings", residuals.load, out, bytes_per_batch, passes)
     return residuals.read()
