@@ -1,29 +1,37 @@
 """The transport that calls a live service from the executors. It needs the ``requests`` package."""
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from email.utils import parsedate_to_datetime
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tideway.sources.endpoints import Endpoints
-from tideway.sources.output import Output, in_waves
-from tideway.sources.transport import BACKOFF_SECONDS, MAX_ATTEMPTS, RETRY_STATUSES, Shrink
+from tideway.sources.files import literal
+from tideway.sources.output import Output
+from tideway.sources.transport import BACKOFF_SECONDS, BLOCK, MAX_ATTEMPTS, RETRY_STATUSES, Shrink
+from tideway.sources.waves import NOT_BEFORE, RetryQueue, in_waves
 
-_ANSWER = "attempt int, fetched_at timestamp_ntz, status int, reason string, body string, wait_seconds bigint"
+_ANSWER = f"""attempt int, fetched_at timestamp_ntz, status int, reason string, body string, wait_seconds bigint,
+    {NOT_BEFORE} timestamp_ntz"""
 _SOAP_HEADERS = {"Content-Type": "text/xml; charset=utf-8", "SOAPAction": '""'}
 
 # Bodies reach megabytes, so a task hands them on in small batches, and stores them in files that many tasks can share.
 _ANSWERS_PER_BATCH = 16
 _ANSWERS_PER_FILE = 32
 
+# A wait of more than thirty days is taken for a fault of the service. The call fails, and any later run may repeat it.
+_LONGEST_WAIT_SECONDS = 30 * 24 * 3600
+
 
 def _new_session() -> Any:
     try:
@@ -37,9 +45,13 @@ def _new_session() -> Any:
 class HttpTransport:
     """Calls the service, with at most ``max_in_flight`` calls open across the whole cluster.
 
-    Calls go out in waves of about ``calls_per_wave``. In a wave, each of ``max_in_flight`` tasks makes
+    Calls go out in waves of ``calls_per_wave``. In a wave, each of ``max_in_flight`` tasks makes
     one call at a time over its own connection pool and writes the answers to Parquet in the shared
     folder. So a lost executor repeats only its share of one wave, and the whole cluster decodes.
+
+    A task sleeps through waits of up to ``sleep_seconds``. A call that is asked to wait longer goes into a
+    queue, and is repeated between later waves once its time has come. After the last wave, the job waits for
+    such calls for ``patience_seconds`` at most. The rest keep their failed answer, with the time in ``not_before``.
     """
 
     endpoints: Endpoints
@@ -48,13 +60,20 @@ class HttpTransport:
     read_seconds: float = 30.0
     document_units: str = "metric"
     calls_per_wave: int = 2048
+    sleep_seconds: float = 60.0
+    patience_seconds: float = 600.0
     new_session: Callable[[], Any] = _new_session
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.time
 
     def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
         answers = self.fetch(blocks.withColumn("url", self.endpoints.series_url())).drop("url")
         return shrink(answers) if shrink else answers
 
+    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        calls = blocks.withColumn("url", self.endpoints.series_url())
+        return (answers.drop("url") for answers in _Fetch(self, calls, BLOCK).waves())
+
     def catalog(self) -> DataFrame:
         call = SparkSession.active().range(1).toDF("area_id").withColumn("url", F.lit(self.endpoints.catalog))
         return self._fetch_numbered(call)
@@ -69,39 +88,26 @@ class HttpTransport:
 
     def fetch(self, calls: DataFrame) -> DataFrame:
         """Answer any manifest: GET each ``url``, or POST its ``soap_message`` if there is one."""
-        answer = StructType.fromDDL(_ANSWER)
-        answer_in_arrow = to_arrow_schema(answer)
-
-        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with self.new_session() as session:
-                for batch in batches:
-                    for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                        asked = batch.slice(start, _ANSWERS_PER_BATCH)
-                        rows = [self.call(session, row["url"], row.get("soap_message")) for row in asked.to_pylist()]
-                        got = pa.RecordBatch.from_pylist(rows, answer_in_arrow)
-                        yield pa.record_batch(asked.columns + got.columns, asked.schema.names + got.schema.names)
-
-        schema = StructType(calls.schema.fields + answer.fields).toNullable()
-        folder = Output(calls.sparkSession).path("answers")
-        for wave in in_waves(calls, self.calls_per_wave):
-            answers = wave.repartition(self.max_in_flight).mapInArrow(answer_all, schema)
-            answers.write.option("maxRecordsPerFile", _ANSWERS_PER_FILE).parquet(folder, "append")
-        return calls.sparkSession.read.schema(schema).parquet(folder)
-
-    def call(self, session: Any, url: str, soap_message: str | None = None) -> dict[str, Any]:
-        """Make one call under the retry policy and return its deciding answer."""
-        waited = 0
-        for attempt in range(1, MAX_ATTEMPTS + 1):
+        return _Fetch(self, calls, ["url"]).deciding_answers()
+
+    def call(
+        self, session: Any, url: str, soap_message: str | None = None, attempts_made: int = 0, waited: int = 0
+    ) -> dict[str, Any]:
+        """Make or go on with one call under the retry policy, until an answer decides it or puts it off."""
+        for attempt in range(attempts_made + 1, MAX_ATTEMPTS + 1):
             answer, asked_wait = self._attempt(session, url, soap_message)
-            if attempt == MAX_ATTEMPTS or answer["status"] not in (None, *RETRY_STATUSES):
+            may_pass = answer["status"] in (None, *RETRY_STATUSES)
+            if attempt == MAX_ATTEMPTS or not may_pass or asked_wait > min(self.sleep_seconds, _LONGEST_WAIT_SECONDS):
                 break
-            wait = asked_wait if asked_wait > 0 else BACKOFF_SECONDS[attempt - 1]
+            wait = math.ceil(asked_wait) if asked_wait > 0 else BACKOFF_SECONDS[attempt - 1]
             self.sleep(wait)
             waited += wait
-        now = datetime.now(UTC).replace(tzinfo=None)
-        return {**answer, "attempt": attempt, "fetched_at": now, "wait_seconds": waited}
+        now = datetime.fromtimestamp(self.clock(), UTC).replace(tzinfo=None)
+        is_put_off = may_pass and self.sleep_seconds < asked_wait <= _LONGEST_WAIT_SECONDS
+        not_before = now + timedelta(seconds=math.ceil(asked_wait)) if is_put_off else None
+        return {**answer, "attempt": attempt, "fetched_at": now, "wait_seconds": waited, NOT_BEFORE: not_before}
 
-    def _attempt(self, session: Any, url: str, soap_message: str | None) -> tuple[dict[str, Any], int]:
+    def _attempt(self, session: Any, url: str, soap_message: str | None) -> tuple[dict[str, Any], float]:
         timeout = (self.connect_seconds, self.read_seconds)
         try:
             if soap_message is None:
@@ -112,18 +118,90 @@ class HttpTransport:
             # Every exception of the requests package is an OSError.
             return {"status": None, "reason": f"{type(error).__name__}: {error}", "body": None}, 0
         answer = {"status": reply.status_code, "reason": reply.reason, "body": reply.content.decode(errors="replace")}
-        return answer, _seconds_to_wait(reply.headers.get("Retry-After", ""))
+        return answer, _seconds_to_wait(reply.headers.get("Retry-After", ""), self.clock())
 
     def _fetch_numbered(self, calls: DataFrame) -> DataFrame:
         """Fetch, and number answers by the time of the fetch, so that a later run outranks this one."""
         return self.fetch(calls).drop("url", "soap_message").withColumn("response_id", F.lit(time.time_ns()))
 
 
-def _seconds_to_wait(retry_after: str) -> int:
+class _Fetch:
+    """One manifest on its way through the waves. Calls that come with a ``not_before`` start in the queue."""
+
+    def __init__(self, transport: HttpTransport, calls: DataFrame, order: Sequence[str]):
+        self.transport, self.order, self.spark = transport, order, calls.sparkSession
+        self.answer = StructType.fromDDL(_ANSWER)
+        self.schema = StructType(calls.drop(NOT_BEFORE).schema.fields + self.answer.fields).toNullable()
+        self.folder, self.n_waves = Output(self.spark).path("answers"), 0
+        self.queue = RetryQueue(self.spark, self.schema)
+        if NOT_BEFORE in calls.columns:
+            self.queue.add(calls.to(self.schema))
+        self.calls = calls.to(self.schema).where(F.isnull(NOT_BEFORE))
+
+    def waves(self) -> Iterator[DataFrame]:
+        """The answers of each wave. The next goes out only when it is asked for."""
+        transport = self.transport
+        for wave in in_waves(self.calls, transport.calls_per_wave, *self.order):
+            yield self._send(wave)
+            yield from self._send_due(transport.clock())
+        deadline = transport.clock() + min(transport.patience_seconds, _LONGEST_WAIT_SECONDS)
+        while self.queue.next <= max(deadline, transport.clock()):
+            transport.sleep(max(self.queue.next - transport.clock(), 0))
+            yield from self._send_due(max(self.queue.next, transport.clock()))
+
+    def deciding_answers(self) -> DataFrame:
+        """Send all waves, and return the last answer of each call."""
+        if not sum(1 for _ in self.waves()):
+            return self.queue.waiting()
+        return self._read(self.folder).where(~_goes_on()).unionByName(self.queue.waiting())
+
+    def _send_due(self, now: float) -> Iterator[DataFrame]:
+        if self.queue.next <= now:
+            yield from map(self._send, in_waves(self.queue.take(now), self.transport.calls_per_wave, *self.order))
+
+    def _send(self, wave: DataFrame) -> DataFrame:
+        self.n_waves += 1
+        folder = f"{self.folder}/{self.n_waves}"
+        answer_all = partial(_answer_all, self.transport, to_arrow_schema(self.answer))
+        sent = wave.repartition(self.transport.max_in_flight).mapInArrow(answer_all, self.schema)
+        sent.write.option("maxRecordsPerFile", _ANSWERS_PER_FILE).parquet(folder)
+        answers = self._read(folder)
+        self.queue.add(answers.where(_goes_on()))
+        return answers
+
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(literal(folder), recursiveFileLookup=True)
+
+
+def _goes_on() -> Column:
+    """Whether an answer has put off a call that has attempts left."""
+    return F.isnotnull(NOT_BEFORE) & (F.col("attempt") < MAX_ATTEMPTS)
+
+
+def _answer_all(
+    transport: HttpTransport, answer: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the ``answer`` columns of each call, which are null unless it has been put off before."""
+
+    def make(call: dict[str, Any]) -> dict[str, Any]:
+        made = call["attempt"] or 0
+        waited = made and call["wait_seconds"] + round((call[NOT_BEFORE] - call["fetched_at"]).total_seconds())
+        return transport.call(session, call["url"], call.get("soap_message"), made, waited)
+
+    with transport.new_session() as session:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
+                calls = batch.slice(start, _ANSWERS_PER_BATCH)
+                got = pa.RecordBatch.from_pylist(list(map(make, calls.to_pylist())), answer)
+                asked = calls.drop_columns(answer.names)
+                yield pa.record_batch(asked.columns + got.columns, asked.schema.names + answer.names)
+
+
+def _seconds_to_wait(retry_after: str, now: float) -> float:
     """Read a Retry-After header, which holds seconds or a date. Anything else asks for no wait."""
     if retry_after.strip().isdecimal():
-        return int(retry_after)
+        return float(retry_after)
     try:
-        return round(parsedate_to_datetime(retry_after).timestamp() - time.time())
-    except ValueError:
+        return parsedate_to_datetime(retry_after).timestamp() - now
+    except (ValueError, OverflowError):
         return 0

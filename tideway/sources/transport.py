@@ -1,7 +1,7 @@
 """How jobs reach the service: the interface, the retry policy, and a replay of logged calls."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tideway.functions.times import timestamp
 from tideway.patterns.lookup import Lookup
 from tideway.sources.tables import read_table
+from tideway.sources.waves import NOT_BEFORE, in_waves
 
 BLOCK = ["request_id", "block_no"]
 
@@ -29,15 +30,19 @@ class Transport(Protocol):
     of times without calling the service again.
     """
 
-    # How many calls are worth making before their answers are stored. A stop loses no more than these.
-    calls_per_wave: int
-
     def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
         """Each block with its deciding answer, the ``attempt`` that gave it and ``wait_seconds``.
 
         ``shrink`` replaces ``body`` by what the caller needs of it, before any body is shuffled.
         """
 
+    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        """The same in waves that are worth storing before the next goes out, each a range of requests and blocks.
+
+        An answer that puts its block off names the time in ``not_before``, and a later wave may answer that
+        block again. A block that comes with such a time is not called before it.
+        """
+
     def catalog(self) -> DataFrame:
         """Answers holding the station list, with ``area_id`` and ``response_id`` (higher is newer)."""
 
@@ -72,6 +77,10 @@ class ReplayTransport:
         # Bodies compress so well that their size on disk would pass for a safe broadcast.
         return blocks.join(answers.hint("merge"), BLOCK, "left").fillna({"wait_seconds": 0})
 
+    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        at_once = blocks.withColumn(NOT_BEFORE, F.lit(None).cast("timestamp_ntz"))
+        return map(replace(self, selective=True).series, in_waves(at_once, self.calls_per_wave, *BLOCK))
+
     def catalog(self) -> DataFrame:
         return self._log("catalog_responses")
 

@@ -10,8 +10,9 @@ from tideway.operators.responses import is_ok
 from tideway.operators.series import SLOT
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
-from tideway.sources.output import Output, in_waves
+from tideway.sources.output import Output
 from tideway.sources.transport import BLOCK, Transport
+from tideway.sources.waves import NOT_BEFORE
 from tideway.stores.readings import SLOT_SCHEMA, archive_table, with_year
 
 
@@ -26,7 +27,8 @@ class ResumableDownload:
         self.answers = KeyedTable(
             output.spark,
             output.path("answers"),
-            "request_id bigint, block_no int, fetched_at timestamp_ntz, outcome string, status int, body string",
+            f"""request_id bigint, block_no int, fetched_at timestamp_ntz, outcome string, status int, body string,
+                {NOT_BEFORE} timestamp_ntz""",
             [*BLOCK, "fetched_at", "outcome"],
         )
         self.series = KeyedTable(
@@ -41,10 +43,12 @@ class ResumableDownload:
         """Fetch the failed and unstarted blocks, and return all blocks with a flag for the ``reused`` ones.
 
         Each of the transport's waves of calls is stored before the next goes out, so a stop loses one at most.
+        A wave is a range of requests, and of time within a long one, so it meets only its own part of the
+        store. A block that the service has put off waits for its time, also after a restart.
         """
         plan = checkpoint(self._flag_finished(split_ranges(valid), "reused"))
-        for wave in in_waves(plan.where(~F.col("reused")), transport.calls_per_wave):
-            answers = checkpoint(classify_answers(transport.series(wave).where(F.isnotnull("fetched_at"))))
+        for wave in transport.series_in_waves(plan.where(~F.col("reused"))):
+            answers = checkpoint(classify_answers(wave.where(F.isnotnull("fetched_at"))))
             self.series.keep_first(all_records(answers).where(F.isnotnull("t")), *ARRIVAL)
             self.answers.insert(answers)
         return plan
@@ -56,7 +60,7 @@ class ResumableDownload:
     def report(self, plan: DataFrame) -> DataFrame:
         """Per request of the load that returned ``plan``: what it reused and fetched, and what is stored now."""
         blocks = (
-            self._flag_finished(plan, "finished")
+            self._flag_finished(plan.drop(NOT_BEFORE), "finished")
             .groupBy("request_id")
             .agg(
                 F.count_if("reused").cast("int").alias("blocks_reused"),
@@ -68,8 +72,8 @@ class ResumableDownload:
         return blocks.join(self.read().groupBy("request_id").agg(*extent), "request_id", "left").fillna({"n_rows": 0})
 
     def _flag_finished(self, blocks: DataFrame, flag: str) -> DataFrame:
-        finished = self.answers.read().where(is_ok()).select(*BLOCK, F.lit(True).alias(flag))
-        return blocks.join(finished, BLOCK, "left").fillna({flag: False})
+        progress = F.bool_or(is_ok()).alias(flag), F.max_by(NOT_BEFORE, "fetched_at").alias(NOT_BEFORE)
+        return blocks.join(self.answers.read().groupBy(*BLOCK).agg(*progress), BLOCK, "left").fillna({flag: False})
 
 
 class SeriesArchive:
