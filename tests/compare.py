@@ -1,4 +1,4 @@
-"""Comparing a job's result with its definition in SQL."""
+"""Comparing a job's result with its definition in SQL, and measuring its plan."""
 
 import duckdb
 import numpy as np
@@ -40,3 +40,30 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1
             f"{field.name} differs in {len(wrong)} rows, first "
             f"{actual.slice(wrong[0], 1).to_pylist()} instead of {expected.slice(wrong[0], 1).to_pylist()}"
         )
+
+
+def _measured(rows: DataFrame, node_name: str, metric: str) -> int:
+    """Run ``rows``, and add up a metric over the nodes of its final plan whose names begin with ``node_name``."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    total, nodes = 0, [execution.executedPlan()]
+    for node in nodes:
+        name, children = node.nodeName(), node.children()
+        nodes += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name.startswith(node_name):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows go into shuffles when ``rows`` is computed."""
+    return _measured(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet scans cannot skip when ``rows`` is computed."""
+    return _measured(rows, "Scan parquet", "numOutputRows")

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import checked, frame, reading, request, rows_of
+from tests.compare import rows_shuffled
 from tideway.jobs import all_jobs
 from tideway.operators import answers
 from tideway.operators.series import select_series
+from tideway.patterns import bloom
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import find_runs, range_slices, with_preceding
 from tideway.patterns.staging import shared_folder
@@ -60,6 +62,27 @@ def test_a_large_lookup_still_restricts_rows_to_its_keys(spark):
     assert even_keys(spark).restrict(hot_facts(spark), spread_by="id").count() == 20_000
 
 
+@pytest.mark.parametrize(("max_words", "most_strangers"), [(bloom.MAX_WORDS, 200), (2000, 2000), (1, 20_000)])
+def test_a_bloom_filter_passes_all_its_keys_however_small_it_must_be(spark, monkeypatch, max_words, most_strangers):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    rows = spark.range(40_000).selectExpr("int(id) AS id", "nullif(string(id % 3), '0') AS name")
+    keys = rows.where("id % 2 = 0").withColumn("id", F.col("id").cast("long"))
+    passed = rows.where(bloom.might_contain(keys, ["id", "name"], 20_000))
+    own, strangers = passed.agg(F.count_if(F.col("id") % 2 == 0), F.count_if(F.col("id") % 2 == 1)).first()
+    assert own == 20_000 and strangers <= most_strangers
+
+
+@pytest.mark.usefixtures("salted_joins")
+def test_unwanted_readings_go_before_the_shuffle_even_without_a_broadcast(spark, plan_of):
+    stations = [f"{number:07d}" for number in range(200)]
+    levels = [reading(1440 * day, 1.0, station_id=station) for station in stations for day in range(0, 400, 8)]
+    periods = [("20240310", "20240312"), ("20250330", "20250410")]
+    asked = (request(n, station_id=stations[-n], begin_date=a, end_date=b) for n, (a, b) in enumerate(periods))
+    selected = select_series(frame(spark, "readings", levels), checked(spark, *asked))
+    assert rows_of(selected, "request_id") == [(0,), (1,)]
+    assert rows_shuffled(selected) < len(levels) / 50 and not re.search("Python|Broadcast", plan_of(selected))
+
+
 @pytest.mark.parametrize("report", [answers.missing_blocks, answers.refetch_plan])
 def test_reports_shuffle_no_bodies(spark, small_data_dir, plan_of, report):
     shuffled = re.findall(r"Exchange\nInput.*", plan_of(report(Inputs(spark, small_data_dir).outcomes)))

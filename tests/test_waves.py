@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.builders import attempt, checked, data_folder, request, rows_of
+from tests.compare import rows_scanned
 from tests.fake_service import ScriptedSession, reply
 from tideway import Endpoints, HttpTransport, ReplayTransport
 from tideway.operators.requests import split_ranges
@@ -19,15 +20,6 @@ from tideway.sources.waves import in_waves
 from tideway.stores.downloads import ResumableDownload
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    """Run ``rows``, and count what its Parquet scans could not skip."""
-    execution = rows._jdf.queryExecution()
-    execution.toRdd().count()
-    leaves = execution.executedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
 @pytest.mark.usefixtures("many_partitions")
 def test_waves_are_full_consecutive_ranges_even_within_a_hot_key(spark):
     rows = spark.range(50).selectExpr("greatest(49 - id, 30) AS key", "49 - id AS place")

@@ -1,11 +1,13 @@
 """Joining a huge, skewed table to a smaller one whose size is not known in advance."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from tideway.patterns.bloom import might_contain
 from tideway.patterns.skew import salted_join
 from tideway.patterns.staging import checkpoint
 
@@ -63,13 +65,22 @@ class Lookup:
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop rows without a partner ahead of costly work, as far as that needs no shuffle of its own.
 
-        The range of each key becomes a plain filter, with which a scan skips files and row groups.
+        The range of each key becomes a plain filter, with which a scan skips files and row groups. If the
+        table is too large to broadcast, a Bloom filter of its keys drops most of the remaining strangers.
         """
-        return self.restrict(rows, spread_by=None) if self.is_small else self._in_range(rows)
+        if self.is_small:
+            return self.join(self._in_range(rows), "semi", spread_by=None)
+        return self._in_range(rows).where(self._might_match)
 
     def restrict(self, rows: DataFrame, *, spread_by: str | Sequence[str] | None) -> DataFrame:
         """Drop all rows without a partner, by a shuffle if need be, for work that must not grow with the others."""
-        return self.join(self._in_range(rows), "semi", spread_by=spread_by)
+        likely = self.prefilter(rows)
+        return likely if self.is_small else self.join(likely, "semi", spread_by=spread_by)
+
+    @cached_property
+    def _might_match(self) -> Column:
+        n_keys = self.table.agg(F.approx_count_distinct(F.xxhash64(*self.on))).first()[0]
+        return might_contain(self.table, self.on, n_keys)
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         for key, (lowest, highest) in self.key_ranges.items():
