@@ -11,6 +11,9 @@ METRES_PER_NAUTICAL_MILE = 1852
 # The vertical datums in which the service gives levels.
 DATUMS = ("CRD", "IGLD", "LWD", "MHHW", "MHW", "MTL", "MSL", "MLW", "MLLW", "NAVD", "STND")
 
+# The entries among a station's datums that are intervals in hours instead of heights.
+HOURLY_DATUMS = ("HWI", "LWI")
+
 # Datums that station documents list under another name than requests use.
 _LISTED_AS = {"NAVD": "NAVD88"}
 

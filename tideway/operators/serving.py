@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.measures import from_metres, to_metres
+from tideway.functions.measures import HOURLY_DATUMS, from_metres, to_metres
 from tideway.functions.times import MINUTES_PER_DAY, add_minutes, day_of, month_of
 from tideway.operators import predictions
 from tideway.operators.conversions import CLOCK, clock_problem, convert_units, requested_time, station_clocks
@@ -80,14 +80,21 @@ def _clocks(documents: DataFrame, zones: DataFrame, *more_columns: Column | str)
     return Lookup(station_clocks(documents, zones).select("station_id", *CLOCK, *more_columns), "station_id")
 
 
+def _gauges(documents: DataFrame, zones: DataFrame) -> Lookup:
+    return gauge_lookup(station_clocks(documents, zones), *CLOCK)
+
+
 class _GaugeRequests(StoredRequests):
-    """Requests that are served from all of a gauge's level products, in any datum whose height it knows."""
+    """Requests that are served from all of a gauge's level products, in any datum whose height it knows.
+
+    ``answers`` also takes ``levels``: the merged gauge levels of at least the ``wanted`` slices, if they are at hand.
+    """
 
     # The products served, and the minutes between the levels that they draw on.
     STEPS: ClassVar[dict[str, int]]
 
-    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
-        self.gauges = gauge_lookup(station_clocks(documents, zones), *CLOCK)
+    def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame, gauges: Lookup | None = None):
+        self.gauges = gauges or _gauges(documents, zones)
         step = F.coalesce(*(F.when(F.col("product") == product, minutes) for product, minutes in self.STEPS.items()))
         height = height_of(F.col("datum"))
         obstacles = {
@@ -97,6 +104,20 @@ class _GaugeRequests(StoredRequests):
         }
         super().__init__(valid, self.gauges, step, obstacles, height.alias("height"))
 
+    @cached_property
+    def wanted(self) -> Lookup:
+        """The requests by station and slice."""
+        return self._wanted("station_id", margin=self._margin())
+
+    def _margin(self) -> int | Column:
+        """The minutes beyond a request's period on which its answer depends."""
+        return 0
+
+    def _levels(self, readings: DataFrame, levels: DataFrame | None) -> DataFrame:
+        rows = readings if levels is None else levels
+        needed = in_wanted_slices(rows.where(on_grid(min(self.STEPS.values()))), self.wanted)
+        return gauge_levels(needed, self.gauges) if levels is None else needed
+
     @staticmethod
     def _as_asked(level: str) -> Column:
         return from_metres(F.col(level) - F.col("height"), "wanted_units").alias("v")
@@ -107,10 +128,8 @@ class LevelRequests(_GaugeRequests):
 
     STEPS = {"water_level": 6, "hourly_height": 60}
 
-    def answers(self, readings: DataFrame) -> DataFrame:
-        wanted = self._wanted("station_id")
-        candidates = in_wanted_slices(readings.where(on_grid(min(self.STEPS.values()))), wanted)
-        matched = self._pair(wanted, gauge_levels(candidates, self.gauges)).where(_in_period())
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+        matched = self._pair(self.wanted, self._levels(readings, levels)).where(_in_period())
         return matched.select("request_id", "t_gmt", "t", self._as_asked("level"))
 
 
@@ -125,11 +144,13 @@ class HighLowRequests(_GaugeRequests):
 
     STEPS = {"high_low": 1}
 
-    def answers(self, readings: DataFrame) -> DataFrame:
+    def _margin(self) -> int:
         # Whether a tide is its day's highest depends on the whole day, and on the hours around that.
-        wanted = self._wanted("station_id", margin=MINUTES_PER_DAY + RADIUS_MINUTES)
-        levels = gauge_levels(in_wanted_slices(readings, wanted), self.gauges).withColumnRenamed("level", "v")
-        tides = self._pair(wanted, with_turns(levels, ["station_id"]).where(F.isnotnull("turn"))).dropna(subset="t")
+        return MINUTES_PER_DAY + RADIUS_MINUTES
+
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+        turns = with_turns(self._levels(readings, levels).withColumnRenamed("level", "v"), ["station_id"])
+        tides = self._pair(self.wanted, turns.where(F.isnotnull("turn"))).dropna(subset="t")
         ranked = tides.withColumn("ty", tide_type(["request_id"], "t_gmt"))
         return ranked.where(_in_period()).select("request_id", "t_gmt", "t", self._as_asked("v"), "ty")
 
@@ -139,21 +160,23 @@ class MeanRequests(_GaugeRequests):
 
     STEPS = {"daily_mean": 60, "monthly_mean": 60}
 
-    def answers(self, readings: DataFrame) -> DataFrame:
+    def _margin(self) -> Column:
+        return F.when(F.col("product") == "monthly_mean", 31).otherwise(1) * MINUTES_PER_DAY
+
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
         """One row per request and day or month that starts in its period, with the ``origin`` of the mean.
 
         A stored mean keeps its date in every time zone. A computed one is over the request's own days.
         """
         is_monthly = F.col("product") == "monthly_mean"
         start = F.when(is_monthly, month_of("t")).otherwise(day_of("t")).cast("timestamp_ntz")
-        wanted = self._wanted("station_id", margin=F.when(is_monthly, 31).otherwise(1) * MINUTES_PER_DAY)
-        nearby = in_wanted_slices(readings, wanted)
+        nearby = in_wanted_slices(readings, self.wanted)
 
         delivered = level_deliveries(nearby, self.gauges, tuple(self.STEPS)).withColumn("t", start)
         means = first_row(delivered, ["station_id", "product", "t"], ["reading_id"])
         means = with_join_slice(means.select("station_id", F.col("product").alias("stored_product"), "t", "level"))
-        stored = wanted.join(means, spread_by=None).where("product = stored_product")
-        hourly = self._pair(wanted, gauge_levels(nearby.where(on_grid(60)), self.gauges)).withColumn("t", start)
+        stored = self.wanted.join(means, spread_by=None).where("product = stored_product")
+        hourly = self._pair(self.wanted, self._levels(readings, levels)).withColumn("t", start)
 
         def candidates(rows: DataFrame, origin: str) -> DataFrame:
             return rows.where(_in_period()).select("request_id", "t", self._as_asked("level").alias(origin))
@@ -192,9 +215,6 @@ class PredictionRequests(StoredRequests):
 class DatumRequests(StoredRequests):
     """Serves the datums in a station's document, whatever the period and zone. It needs no readings."""
 
-    # The entries that are intervals in hours instead of heights.
-    _IN_HOURS = ("HWI", "LWI")
-
     def __init__(self, valid: DataFrame, documents: DataFrame, zones: DataFrame):
         def counts(entry: Column, place: Column) -> Column:
             return (F.array_position("datums.datums.name", entry["name"]) == place + 1) & entry["value"].isNotNull()
@@ -211,7 +231,7 @@ class DatumRequests(StoredRequests):
         """One row per request and datum ``name``."""
         value = F.col("value")
         height = from_metres(to_metres(value, "listed.units"), "wanted_units")
-        v = F.when(F.col("name").isin(*self._IN_HOURS), value).otherwise(height)
+        v = F.when(F.col("name").isin(*HOURLY_DATUMS), value).otherwise(height)
         entries = self.requests.where(F.isnull("reason")).select("*", F.inline("listed.entries"))
         return entries.select("request_id", "name", v.alias("v"))
 
@@ -266,8 +286,9 @@ class AnyRequests:
         self.spark, self.valid = valid.sparkSession, checkpoint(valid)
         clock = ("zone_code", "timezone_corr", "observe_dst")
         described = checkpoint(documents.select(*GAUGE_FIELDS, "tidal_constituents", *clock))
+        self.gauges, of_gauges = _gauges(described, zones), (AllLevelRequests, HighLowRequests, MeanRequests)
         routes = [
-            *((kind, list(kind.STEPS)) for kind in (AllLevelRequests, HighLowRequests, MeanRequests)),
+            *((partial(kind, gauges=self.gauges), list(kind.STEPS)) for kind in of_gauges),
             (partial(PredictionRequests, arguments=arguments), ["predictions"]),
             (DatumRequests, ["datums"]),
         ]
@@ -278,12 +299,23 @@ class AnyRequests:
 
     def answers(self, readings: DataFrame) -> DataFrame:
         """The answers of all kinds. ``label`` is a tide's type, a current's event or a datum's name."""
-        parts = concurrently(self.spark, (partial(kind.answers, readings) for kind in self.kinds))
-        labelled = (part.withColumnsRenamed(dict.fromkeys(("ty", "event", "name"), "label")) for part in parts)
-        rows = union_blocks(*concurrently(self.spark, (partial(stage, part) for part in labelled)))
+        levels = self._merged_levels(readings)
+
+        def serve(kind: StoredRequests) -> DataFrame:
+            part = kind.answers(readings, levels) if isinstance(kind, _GaugeRequests) else kind.answers(readings)
+            return stage(part.withColumnsRenamed(dict.fromkeys(("ty", "event", "name"), "label")))
+
+        rows = union_blocks(*concurrently(self.spark, (partial(serve, kind) for kind in self.kinds)))
         subjects = Lookup(self.valid.select("request_id", "station_id", "product"), "request_id")
         return subjects.join(rows, spread_by="t").select(*self.COLUMNS)
 
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """Once each, the requests that got no row in ``answers``, with the ``reason``."""
         return _without_answers(union_blocks(*(kind.explained() for kind in self.kinds)), answers)
+
+    def _merged_levels(self, readings: DataFrame) -> DataFrame:
+        """The gauge levels from which levels, tides and means are served, built once for all three."""
+        of_gauges = [kind for kind in self.kinds if isinstance(kind, _GaugeRequests)]
+        wanted = concurrently(self.spark, (lambda kind=kind: kind.wanted.table for kind in of_gauges))
+        slices = Lookup(union_blocks(*wanted).select("station_id", "slice").distinct(), "station_id", "slice")
+        return stage(gauge_levels(in_wanted_slices(readings, slices), self.gauges).select("station_id", "t", "level"))
