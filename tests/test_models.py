@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, data_folder, datums, documents, frame, metadata, reading, rows_of
 from tests.compare import defined_result, run_sql
 from tideway.models import harmonics, regimes, surge_weather, suspects
-from tideway.operators.epoch_datums import epoch_tidal_datums
+from tideway.operators.epoch_datums import epoch_tidal_datums, screened_tidal_datums
 from tideway.operators.series import OBSERVED_LEVELS, SERIES, distinct_counts
 from tideway.operators.weather import clipped_stats
 from tideway.patterns.staging import checkpoint
@@ -247,7 +247,7 @@ def test_every_regime_is_used_if_there_are_enough_distinct_gauges(spark, amplitu
 
 def test_derived_datums_are_ordered_and_close_to_the_published_ones(spark, large_data_dir):
     data_dir = large_data_dir
-    derived = levels.epoch_tidal_datums(spark, data_dir).where("status = 'ok'").toPandas().set_index("station_id")
+    derived = levels.screened_tidal_datums(spark, data_dir).where("status = 'ok'").toPandas().set_index("station_id")
     assert derived.eval("mhhw >= mhw > mtl > mlw >= mllw").all()
     published = defined_result(data_dir, "datum_heights").to_pandas().pivot(index="station_id", columns="datum")
     for name in ("mhhw", "mhw", "msl", "mlw", "mllw"):
@@ -272,7 +272,7 @@ def test_comparison_with_a_control_removes_what_was_special_about_the_period(spa
         metadata("lost", datums=datums(control="nobody")),
         metadata("second hand", datums=datums(control="short")),
     )
-    result = {row.station_id: row for row in epoch_tidal_datums(frame(spark, "readings", rows), described).collect()}
+    result = {row.station_id: row for row in screened_tidal_datums(frame(spark, "readings", rows), described).collect()}
     short = result.pop("short")
     assert (short.status, short.n_days) == ("short_overlap", 4)
     assert (short.mhhw, short.mhw, short.msl, short.mlw, short.mn) == pytest.approx((5.5, 5.5, 5, 4.5, 1), abs=1e-6)
@@ -281,3 +281,25 @@ def test_comparison_with_a_control_removes_what_was_special_about_the_period(spa
         "lost": ("control_unknown", None),
         "second hand": ("control_without_datums", None),
     }
+
+
+def test_the_standard_comparison_takes_whole_days_and_prefers_surveys(spark):
+    """The gauge's tide is half the control's and stands 2 m higher. Its third day lacks an hour."""
+    tide = {minute: math.sin(minute * math.pi / 360) for minute in range(0, 3 * 1440, 60)}
+    rows = [reading(m, 3.3 + 1.2 * v, station_id=name, datum="STND") for m, v in tide.items() for name in "cg"]
+    surveyed = [{"level_id": m, "station_id": "g", "t": at(m), "level": 5.3 + 0.6 * v} for m, v in tide.items()][:-1]
+    surveyed += [row | {"station_id": "h"} for row in surveyed] + [surveyed[3] | {"level_id": 9999, "level": 50.0}]
+    described = documents(
+        spark,
+        metadata("c", datums=datums("feet", STND=0, MSL=10, MTL=10, DTL=10, MN=5, GT=10)),
+        metadata("g", datums=datums(control="c", STND=0, MSL=5)),
+        metadata("h", datums=datums(control="g")),
+        metadata("lost", datums=datums(control="nobody")),
+    )
+    result = epoch_tidal_datums(frame(spark, "readings", rows[:-1]), described, frame(spark, "survey_levels", surveyed))
+    assert rows_of(result, "station_id", "status", "n_days", "msl", "mhw", "mllw") == [
+        ("c", "primary", 0, None, None, None),
+        pytest.approx(("g", "ok", 2, 5.048, 5.048 + 1.524 / 4, 5.048 - 3.048 / 4)),
+        pytest.approx(("h", "incomplete", 2, 5.0, None, None)),
+        ("lost", "no_overlap", 0, None, None, None),
+    ]

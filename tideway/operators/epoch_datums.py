@@ -8,6 +8,7 @@ their difference and ranges by their ratio (Marmer, "Tidal Datum Planes", 1951).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideway.functions.measures import LEVEL_DECIMALS, first_match, to_metres
 from tideway.functions.times import add_minutes
 from tideway.operators.levels import GAUGE_FIELDS, gauge_levels, gauge_lookup
 from tideway.operators.networks import control_stations
@@ -22,11 +23,55 @@ MIN_RANGE_M = 0.03
 # One cycle of spring and neap tides. Fewer days may all fall on one or the other.
 MIN_DAYS = 15
 
+_MEAN_LEVELS, _RANGES = ("msl", "mtl", "dtl"), ("mn", "gt")
+_LEAST_DIVISOR_M = 1e-6
 
-def epoch_tidal_datums(
+
+def epoch_tidal_datums(readings: DataFrame, documents: DataFrame, surveys: DataFrame | None = None) -> DataFrame:
+    """One row per gauge with its datums in metres above its own station zero, by the standard comparison.
+
+    A station's series is the hourly mean of its levels, those of ``surveys`` coming before its readings.
+    ``n_days`` counts the GMT dates on which gauge and control both have all 24 hours, and only those are
+    compared. ``status`` is ``primary`` (no control), ``no_overlap``, ``incomplete`` (a datum is null) or ``ok``.
+    """
+    documents = checkpoint(documents.select(*GAUGE_FIELDS, "kind"))
+    gauges = control_stations(documents)
+    days = tidal_days(_hourly_means(gauge_levels(readings, gauge_lookup(documents)), surveys), ["station_id"])
+    whole_days = checkpoint(days.where("n_hours = 24").select("station_id", "day", F.struct("*").alias("own")))
+    compared = _compare(whole_days, Lookup(gauges.where(F.isnotnull("control_id")), "station_id"))
+
+    def listed(name: str) -> Column:
+        value = first_match(F.col("datums.datums.name"), F.col("datums.datums.value"), name.upper())
+        return to_metres(value, "datums.units").alias(name)
+
+    published = documents.select("station_id", F.struct(*map(listed, (*_MEAN_LEVELS, *_RANGES))))
+    accepted, own, control = map(F.col, ("accepted", "own", "control"))
+    msl, mtl, dtl = (accepted[name] + own[name] - control[name] for name in _MEAN_LEVELS)
+    mn, gt = (F.when(control[name] >= _LEAST_DIVISOR_M, accepted[name] * own[name] / control[name]) for name in _RANGES)
+    datums = {"msl": msl, "mtl": mtl, "dtl": dtl, "mn": mn, "gt": gt}
+    datums |= {"mhw": mtl + mn / 2, "mlw": mtl - mn / 2, "mhhw": dtl + gt / 2, "mllw": dtl - gt / 2}
+    status = (
+        F.when(F.isnull("control_id"), "primary")
+        .when(F.isnull("n_days"), "no_overlap")
+        .when((msl + mtl + dtl + mn + gt).isNull(), "incomplete")
+        .otherwise("ok")
+    )
+    return (
+        Lookup(published.toDF("control_id", "accepted"), "control_id")
+        .join(gauges, "left", spread_by="station_id")
+        .join(compared, "station_id", "left")
+        .select(
+            *("station_id", "control_id", status.alias("status")),
+            F.coalesce("n_days", F.lit(0)).cast("int").alias("n_days"),
+            *(datum.alias(name) for name, datum in datums.items()),
+        )
+    )
+
+
+def screened_tidal_datums(
     readings: DataFrame, documents: DataFrame, surveys: DataFrame | None = None, min_hours: int = 22
 ) -> DataFrame:
-    """One row per gauge that names a control, with its datums in metres above its own station zero.
+    """The same for the gauges that name a control, guarded against spikes, short overlaps and tideless water.
 
     Levels are hourly, from ``surveys`` or else from the gauge's readings, and without spikes. A day is
     compared if both stations have a high, a low, and levels in at least ``min_hours`` of its hours.
@@ -68,12 +113,25 @@ def epoch_tidal_datums(
     )
 
 
+def _all_levels(levels: DataFrame, surveys: DataFrame | None) -> DataFrame:
+    """Surveyed and merged levels together. The lowest ``source``, and then ``arrival``, is the best."""
+    ranked = levels.selectExpr("station_id", "t", "level", "1 AS source", "reading_id AS arrival")
+    if surveys is None:
+        return ranked
+    return ranked.union(surveys.selectExpr("station_id", "t", "level", "0", "level_id").dropna(subset="level"))
+
+
+def _hourly_means(levels: DataFrame, surveys: DataFrame | None) -> DataFrame:
+    """The mean of each hour's best levels. Whole nanometres add up the same in any order, and so round the same."""
+    best = first_row(_all_levels(levels, surveys), ["station_id", "t"], ["source", "arrival"])
+    steps = F.sum(F.rint(F.col("level") * 1e9)) / (F.count("*") * 10 ** (9 - LEVEL_DECIMALS))
+    hours = best.groupBy("station_id", add_minutes("t", -F.minute("t")).alias("t"))
+    return hours.agg((F.round(steps) / 10**LEVEL_DECIMALS).alias("v"))
+
+
 def _hourly_levels(levels: DataFrame, surveys: DataFrame | None) -> DataFrame:
     """Each hour's first level. Otherwise a few densely recorded hours would outweigh the rest of their day."""
-    ranked = levels.selectExpr("station_id", "t", "level", "1 AS source", "reading_id AS arrival")
-    if surveys is not None:
-        ranked = ranked.union(surveys.selectExpr("station_id", "t", "level", "0", "level_id").dropna(subset="level"))
-    by_hour = ranked.withColumn("hour_start", add_minutes("t", -F.minute("t")))
+    by_hour = _all_levels(levels, surveys).withColumn("hour_start", add_minutes("t", -F.minute("t")))
     first = first_row(by_hour, ["station_id", "hour_start"], ["source", "t", "arrival"])
     return first.selectExpr("station_id", "t", "level AS v")
 

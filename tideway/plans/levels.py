@@ -78,11 +78,20 @@ def level_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.level_percentiles(counted_values(Inputs(spark, data_dir).first_readings, *OBSERVED_LEVELS))
 
 
-def epoch_tidal_datums(spark: SparkSession, data_dir: str) -> DataFrame:
+def epoch_tidal_datums(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive 19-year tidal datums for short records from simultaneous tides at their control stations.
 
-    Beside the readings it uses ``survey_levels``, if the folder has that table.
+    Beside the readings it uses ``survey_levels``, if the folder has that table. Writes ``tidal_datums``.
     """
+    return Output(spark, output).write("tidal_datums", epoch_datums.epoch_tidal_datums(*_datum_inputs(spark, data_dir)))
+
+
+def screened_tidal_datums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive such datums without spikes and from days with small holes too, and tell how far to trust each."""
+    return epoch_datums.screened_tidal_datums(*_datum_inputs(spark, data_dir))
+
+
+def _datum_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     inputs = Inputs(spark, data_dir)
     surveys = inputs.table("survey_levels") if exists(spark, table_path(data_dir, "survey_levels")) else None
-    return epoch_datums.epoch_tidal_datums(inputs.readings, inputs.documents, surveys)
+    return inputs.readings, inputs.documents, surveys
