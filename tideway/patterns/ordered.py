@@ -71,7 +71,7 @@ def find_runs(
     label: Column,
     *,
     order: str = "minute",
-    max_gap: int | None = None,
+    max_gap: int | Column | None = None,
     **measures: tuple[Fold, ColumnOrName],
 ) -> DataFrame:
     """One row per longest stretch of successive rows with an equal ``label``.

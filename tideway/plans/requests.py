@@ -1,11 +1,14 @@
 """Jobs that prepare requests before anything is fetched."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tideway.operators import requests
+from tideway.functions.times import timestamp
+from tideway.operators import requests, top_up
+from tideway.operators.series import SERIES
 from tideway.plans.inputs import Inputs
 from tideway.sources.endpoints import Endpoints
-from tideway.sources.output import Output
+from tideway.sources.output import Output, stage
 from tideway.sources.transport import BLOCK
 
 
@@ -49,6 +52,23 @@ def coalesce_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.coalesce_requests(Inputs(spark, data_dir).valid_requests)
 
 
+def top_up_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: str = "2025-01-01 00:00"
+) -> DataFrame:
+    """Plan the requests for what follows each series' last value, and for levels that still await verification.
+
+    Writes ``top_up_requests``, which has the columns of ``data_requests``, and ``unrequestable_series``.
+    """
+    inputs = Inputs(spark, data_dir)
+    planned = top_up.top_up_requests(inputs.readings, inputs.table("product_rules"), timestamp(as_of))
+    checked = stage(planned.withColumn("request_id", F.monotonically_increasing_id()))
+    written = Output(spark, output).write_all(
+        top_up_requests=checked.where("is_valid").select(*requests.AS_TYPED, "submitted_at", "reason", "n_blocks"),
+        unrequestable_series=checked.where("NOT is_valid").select(*SERIES, "error_code").distinct(),
+    )
+    return written["top_up_requests"].select(*SERIES, "reason", "begin_date", "end_date", "time_zone", "n_blocks")
+
+
 def most_requested_stations(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """Find the station and product pairs that are asked for most, and so are worth caching."""
     return requests.most_requested(Inputs(spark, data_dir).table("data_requests"), one_in)
