@@ -27,7 +27,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.name == "schemas":
             parser.add_argument(option, type=json.loads, help="JSON object of field types by product")
         elif default is None:
-            parser.add_argument(option)
+            parser.add_argument(option, type=int if parameter.annotation == int | None else str)
         elif isinstance(default, bool):
             parser.add_argument(option, action="store_true")
         elif isinstance(default, tuple):

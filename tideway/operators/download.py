@@ -1,6 +1,7 @@
 """The whole way from a table of requests to series, gap report and status."""
 
 import warnings
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from tideway.operators.answers import classify_answers, missing_blocks, request_
 from tideway.operators.field_types import coerce_by_product, typed_fields
 from tideway.operators.records import (
     ARRIVAL,
+    STANDING,
     decode_bodies,
     dedup_first,
-    parse_observation_times,
+    placed_records,
     untimed_records,
     with_month_starts,
 )
@@ -33,11 +35,10 @@ def fetch_records(blocks: DataFrame, transport: Transport) -> tuple[DataFrame, D
 
     Both are columns of one Parquet table, so a report on the answers does not read the records.
     """
-    decoded = decode_bodies(classify_answers(transport.series(blocks)))
-    rows = parse_observation_times(decoded.select("*", F.posexplode_outer("records").alias("pos", "fields")))
+    rows = placed_records(decode_bodies(classify_answers(transport.series(blocks))))
     answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_ANSWER, "n_records")).alias("answer")
     unparsed = F.when(F.isnull("t"), F.col("t_text")).alias("t_text")
-    stored = stage(rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields"))
+    stored = stage(rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields", STANDING))
     answers = stored.where(F.isnotnull("answer.outcome")).select(*BLOCK, *SUBJECT, "answer.*")
     return answers, stored.where(F.isnotnull("pos")).drop("answer")
 
@@ -48,7 +49,7 @@ class Download:
     A failed block costs only its own period. With ``strict``, an invalid request raises
     :class:`InvalidRequestError` before anything is fetched, instead of being set aside. With
     ``month_starts``, monthly means, which come without a time, get the start of their month.
-    ``records`` has every record that arrived.
+    ``records`` has every record that arrived. ``fetch`` may be the ``fetch_records`` of a ``DownloadCache``.
     """
 
     def __init__(
@@ -58,11 +59,12 @@ class Download:
         transport: Transport,
         strict: bool = False,
         month_starts: bool = False,
+        fetch: Callable[[DataFrame, Transport], tuple[DataFrame, DataFrame]] = fetch_records,
     ):
         self.checked = checkpoint(validate_requests(requests, rules))
         if strict:
             self._refuse_invalid()
-        self.answers, records = fetch_records(split_ranges(self.checked.where("is_valid")), transport)
+        self.answers, records = fetch(split_ranges(self.checked.where("is_valid")), transport)
         self.records = with_month_starts(records) if month_starts else records
 
     @cached_property
@@ -72,8 +74,13 @@ class Download:
 
     @cached_property
     def wide_series(self) -> DataFrame:
-        """One row per request and time, with typed columns for the fields; see :func:`coerce_by_product`."""
-        return dedup_first(coerce_by_product(self.records.select("request_id", *SUBJECT, "t", *ARRIVAL, "fields")))
+        """One row per request and time, with a typed column for every field; see :func:`coerce_by_product`."""
+        return self.limited_series(None)
+
+    def limited_series(self, max_columns: int | None) -> DataFrame:
+        """The same with columns for each product's commonest fields only, and the others in a variant."""
+        records = self.records.select("request_id", *SUBJECT, "t", *ARRIVAL, "fields", STANDING)
+        return coerce_by_product(dedup_first(records), max_columns, judged_by=records)
 
     @property
     def untimed_records(self) -> DataFrame:

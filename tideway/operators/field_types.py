@@ -10,10 +10,11 @@ from tideway.functions.text import is_integer, is_number, non_empty, to_number
 from tideway.operators.records import dedup_first, field_values
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import top_rows
+from tideway.patterns.staging import checkpoint, evaluate_once
 
-# How many of a product's fields get columns of their own, commonest first. Any others stay in a map.
-COLUMNS_PER_PRODUCT = 500
+# A variant with the typed values of all fields that the caller has left without a column.
 OTHER_FIELDS = "other_fields"
+_FIELD_TYPES = ("bigint", "double", "string")
 
 
 def _is_text() -> Column:
@@ -65,43 +66,52 @@ def infer_field_types(records: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def coerce_numeric(records: DataFrame, schema: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace ``fields`` by typed columns, for records of one product.
+def coerce_numeric(
+    records: DataFrame, schema: Mapping[str, str] | None = None, max_columns: int | None = None
+) -> DataFrame:
+    """Replace ``fields`` by a typed column each, for records of one product. Types take an extra pass.
 
-    ``schema`` maps field names to types, and the fields that it does not name stay in the map
-    ``other_fields``. Without it, types are inferred in an extra pass. Column names ignore case in
-    Spark, so a field whose name is taken gets underscores appended.
+    ``schema``, which maps field names to types, or else ``max_columns``, which keeps the commonest, limits
+    the columns. All other fields are then typed by the same rule and kept in the variant ``other_fields``.
+    Column names ignore case in Spark, so a field whose name is taken gets underscores appended.
     """
-    if schema is not None:
-        return _with_schema(records, schema, has_others=True)
-    profiles, crowded = _collect(infer_field_types(records).withColumn("product", F.lit("")))
-    return _with_schema(records, _types(profiles[""]), has_others=bool(crowded))
+    field_types = checkpoint(infer_field_types(records))
+    columns = schema if schema is not None else _types(_profiles(field_types, [], max_columns))
+    return _with_schema(records, columns, None if schema is None and max_columns is None else field_types)
 
 
 def typed_tables(
-    records: DataFrame, field_types: DataFrame, declared: Mapping[str, Mapping[str, str]]
+    records: DataFrame,
+    field_types: DataFrame,
+    declared: Mapping[str, Mapping[str, str]],
+    max_columns: int | None = None,
 ) -> dict[str, DataFrame]:
     """:func:`coerce_numeric` for each product in ``field_types``, by its ``declared`` schema or else by those types."""
-    profiles, crowded = _collect(field_types)
-    return {
-        product: _with_schema(
-            records.where(F.col("product") == product),
-            declared.get(product, _types(fields)),
-            has_others=product in declared or product in crowded,
-        )
-        for product, fields in profiles.items()
-    }
+    profiles, tables = _profiles(field_types.where(~F.col("product").isin(*declared)), ["product"], max_columns), {}
+    for (product,) in field_types.select("product").distinct().collect():
+        is_own, is_limited = F.col("product") == product, product in declared or max_columns is not None
+        schema = declared.get(product, _types(field for field in profiles if field.product == product))
+        tables[product] = _with_schema(records.where(is_own), schema, field_types.where(is_own) if is_limited else None)
+    return tables
 
 
-def coerce_by_product(records: DataFrame) -> DataFrame:
-    """Replace ``fields`` by typed columns, for records of any products. Types are decided per ``product``.
+def coerce_by_product(
+    records: DataFrame, max_columns: int | None = None, judged_by: DataFrame | None = None
+) -> DataFrame:
+    """:func:`coerce_numeric` for records of any products. Types and ``max_columns`` go by ``product``.
 
     A field that holds both numbers and words gets two columns. That of its name has every number.
     ``<name>_text`` has the values as sent, for just those products in which some value is no number.
+    Types can be ``judged_by`` more records than are converted, such as those before deduplication.
     """
-    profiles, crowded = _collect(infer_field_types(records, "product"))
+    field_types = checkpoint(infer_field_types(records if judged_by is None else judged_by, "product"))
+    profiles = _profiles(field_types, ["product"], max_columns)
+    if max_columns is not None:
+        chosen = F.col("field_name").isin([field.field_name for field in profiles])
+        profiles = field_types.where(chosen).collect()
+        records = _with_other_fields(records, field_types.where(~chosen), "product")
     by_field: dict[str, list[Row]] = defaultdict(list)
-    for field in (field for fields in profiles.values() for field in fields):
+    for field in profiles:
         by_field[field.field_name].append(field)
 
     columns, texts = [], []
@@ -115,42 +125,59 @@ def coerce_by_product(records: DataFrame) -> DataFrame:
             wordy = [use.product for use in uses if use.field_type == "string"]
             columns.append((name, to_number(value)))
             texts.append((f"{name}_text", F.when(F.col("product").isin(wordy), value)))
-    others = (F.when(F.col("product") == product, _fields_except(_types(profiles[product]))) for product in crowded)
-    return _replace_fields(records, [*columns, *texts], F.coalesce(*others) if crowded else None)
+    return replace_fields(records, [*columns, *texts])
 
 
-def _collect(field_types: DataFrame) -> tuple[dict[str, list[Row]], set[str]]:
-    """Per product, the profiles of the fields that get columns; and the products that have further fields."""
-    commonest = top_rows(field_types, ["product"], [F.desc("n_values"), "field_name"], COLUMNS_PER_PRODUCT + 1)
-    profiles, crowded = defaultdict(list), set()
-    for field in commonest.collect():
-        if field.rank <= COLUMNS_PER_PRODUCT:
-            profiles[field.product].append(field)
-        else:
-            crowded.add(field.product)
-    return profiles, crowded
+def replace_fields(records: DataFrame, columns: Iterable[tuple[str, Column]]) -> DataFrame:
+    """Put named ``columns`` in the place of ``fields``, appending underscores to any name that is taken."""
+    selected: list[str | Column] = [name for name in records.columns if name not in ("fields", OTHER_FIELDS)]
+    taken = {name.lower() for name in (*selected, OTHER_FIELDS)}
+    for name, column in columns:
+        name = name or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        selected.append(column.alias(name))
+    return records.select(*selected, *({OTHER_FIELDS} & set(records.columns)))
+
+
+def _profiles(field_types: DataFrame, keys: list[str], max_columns: int | None) -> list[Row]:
+    """The rows of the fields that get columns. They are the result's schema, and no more is collected."""
+    if max_columns is None:
+        return field_types.collect()
+    return top_rows(field_types, keys, [F.desc("n_values"), "field_name"], max_columns).collect()
 
 
 def _types(fields: Iterable[Row]) -> dict[str, str]:
     return dict(sorted((field.field_name, field.field_type) for field in fields))
 
 
-def _with_schema(records: DataFrame, schema: Mapping[str, str], has_others: bool) -> DataFrame:
-    columns = [(name, non_empty(F.col("fields")[name]).try_cast(field_type)) for name, field_type in schema.items()]
-    return _replace_fields(records, columns, _fields_except(schema) if has_others else None)
-
+def _with_schema(records: DataFrame, schema: Mapping[str, str], other_types: DataFrame | None) -> DataFrame:
+    if other_types is not None:
+        records = _with_other_fields(records, other_types.where(~F.col("field_name").isin(*schema)))
+    columns = ((name, non_empty(F.col("fields")[name]).try_cast(field_type)) for name, field_type in schema.items())
+    return replace_fields(records, columns)
 
-def _fields_except(names: Iterable[str]) -> Column:
-    return F.map_filter("fields", lambda name, _: ~name.isin(list(names)))
 
+def _with_other_fields(records: DataFrame, field_types: DataFrame, *keys: str) -> DataFrame:
+    """Add ``other_fields``, with the fields that are listed in ``field_types``.
 
-def _replace_fields(records: DataFrame, columns: list[tuple[str, Column]], others: Column | None) -> DataFrame:
-    selected: list[str | Column] = [name for name in records.columns if name != "fields"]
-    taken = {name.lower() for name in (*selected, OTHER_FIELDS)}
-    for name, column in columns:
-        name = name or "_"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        selected.append(column.alias(name))
-    return records.select(*selected, *([] if others is None else [others.alias(OTHER_FIELDS)]))
+    There may be any number of them, so their types are joined and not collected: once to each distinct
+    list of field names, and from there to the records, which are never taken apart.
+    """
+    names = F.map_keys("fields").alias("names")
+    shaped = records.withColumn("_shape", F.sha2(F.to_json(F.struct(*keys, names)), 256))
+    shapes = shaped.select("_shape", *keys, names).distinct()
+    listed = shapes.select("_shape", *keys, F.posexplode("names").alias("place", "field_name"))
+    typed = Lookup(field_types, *keys, "field_name").join(listed, spread_by="_shape")
+    plans = typed.groupBy("_shape").agg(F.collect_list(F.struct("field_name", "place", "field_type")).alias("_plan"))
+
+    def entry(field: Column) -> Column:
+        text, field_type = F.col("_values")[field["place"]], field["field_type"]
+        casts = (F.when(field_type == kind, text.try_cast(kind).cast("variant")) for kind in _FIELD_TYPES)
+        return F.struct(field["field_name"], F.when(text != "", F.coalesce(*casts)))
+
+    planned = Lookup(plans, "_shape").join(shaped, "left", spread_by=())
+    others = F.to_variant_object(F.map_from_entries(F.transform("_plan", entry)))
+    with_values = evaluate_once(planned, _values=F.map_values("fields"))
+    return with_values.withColumn(OTHER_FIELDS, others).drop("_shape", "_plan", "_values")

@@ -9,25 +9,45 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideway.functions.nested import flat_map
 from tideway.functions.text import is_integer, non_empty, to_number
 from tideway.functions.times import month_of, parse_minute
 from tideway.operators.answers import by_record_key
 from tideway.operators.responses import is_ok
+from tideway.patterns.bloom import might_contain
 from tideway.patterns.ordered import first_row, with_preceding
-from tideway.patterns.staging import checkpoint
+from tideway.patterns.staging import checkpoint, evaluate_once
 from tideway.sources.transport import BLOCK
 
 ARRIVAL = ["block_no", "pos"]
 
+# Where a record's time lies: inside its own block, on the border with the next or previous one, or beyond that.
+# A repeat has the time of an earlier record of the same answer.
+STANDING = "standing"
+INSIDE, BORDER, STRAY, REPEAT = range(4)
+# Strays are few among all records, so their filter is made this many times as large as usual.
+_SPARE_BITS = 16
+
 
 def decode_bodies(answers: DataFrame) -> DataFrame:
-    """Replace the ``body`` of classified answers by ``records``, an array that is null unless they are ok."""
+    """Replace the ``body`` of classified answers by ``records``, an array that is null unless they are ok.
+
+    Objects inside a record are flattened into fields with dotted names, like ``wind.speed``.
+    """
+    # Both ways give the same for flat records. Only a body with an object as a value after a bracket can hold others.
+    may_be_nested = F.col("body").rlike(r"\A[^\[]*+(?:[^:]*+:(?!\s*+\{))*+[^:]*+:")
+    flattened = F.transform(record_array("string"), flat_map)
+    records = F.when(may_be_nested, flattened).otherwise(record_array("map<string,string>"))
+    return answers.withColumn("records", records).drop("body")
+
+
+def record_array(element: str) -> Column:
+    """The records of a classified answer as an array of the type ``element``; null unless the answer is ok."""
 
     def under(key: str) -> Column:
-        return F.from_json("body", f"{key} array<map<string,string>>")[key]
+        return F.from_json("body", f"{key} array<{element}>")[key]
 
-    records = F.when(is_ok(), by_record_key(under("predictions"), under("data")))
-    return answers.withColumn("records", records).drop("body")
+    return F.when(is_ok(), by_record_key(under("predictions"), under("data")))
 
 
 def decode_observations(answers: DataFrame) -> DataFrame:
@@ -53,7 +73,8 @@ def with_month_starts(records: DataFrame) -> DataFrame:
     year, month = (F.when(is_integer(text), text.try_cast("int")) for text in fields)
     is_dated = (F.col("product") == "monthly_mean") & year.between(1, 9999) & month.between(1, 12)
     start = F.make_date(year, month, F.lit(1)).cast("timestamp_ntz")
-    return records.withColumn("t", F.when(is_dated, start).otherwise(F.col("t")))
+    moved = {"t": start} | ({STANDING: F.lit(STRAY)} if STANDING in records.columns else {})
+    return records.withColumns({name: F.when(is_dated, new).otherwise(F.col(name)) for name, new in moved.items()})
 
 
 def all_records(answers: DataFrame) -> DataFrame:
@@ -61,6 +82,42 @@ def all_records(answers: DataFrame) -> DataFrame:
     return parse_observation_times(decode_observations(answers))
 
 
+def placed_records(decoded: DataFrame) -> DataFrame:
+    """The records of one decoded answer per block, with their time parsed and their ``standing``.
+
+    An answer without records leaves one row, whose ``pos`` is null.
+    """
+    timed = evaluate_once(decoded, _times=F.transform("records", lambda record: record["t"]))
+    marked = F.arrays_zip("records", _repeats(F.col("_times")).alias("is_repeat"))
+    rows = timed.select("*", F.posexplode_outer(marked).alias("pos", "_record")).drop("records", "_times")
+    rows = parse_observation_times(rows.withColumn("fields", F.col("_record.records")))
+    return rows.withColumn(STANDING, F.when(F.col("_record.is_repeat"), REPEAT).otherwise(standing())).drop("_record")
+
+
+def standing() -> Column:
+    """Where ``t`` lies in relation to its block. A request's first and last block reach outward without end."""
+    t = F.col("t")
+    begin = F.when(F.col("block_no") > 0, F.col("block_begin"))
+    end = F.when(F.col("block_no") < F.col("n_blocks") - 1, F.col("block_end"))
+    return F.when((t < begin) | (t > end), STRAY).when(t.isin(begin, end), BORDER).otherwise(INSIDE).alias(STANDING)
+
+
+def _repeats(values: Column) -> Column:
+    """For each element of an array whether an earlier one equals it, or else an empty array if none does."""
+
+    def with_places(array: Column) -> Column:
+        return F.sort_array(F.transform(array, lambda value, at: F.struct(value.alias("value"), at.alias("at"))))
+
+    def flags(ordered: Column) -> Column:
+        def flag(entry: Column, rank: Column) -> Column:
+            return F.struct(entry["at"], (entry["value"] == F.get(ordered, rank - 1)["value"]).alias("is_repeat"))
+
+        return F.sort_array(F.transform(ordered, flag))["is_repeat"]
+
+    has_repeats = F.size(F.array_distinct(values)) < F.size(values)
+    return F.when(has_repeats, F.transform(F.array(with_places(values)), flags)[0]).otherwise(F.array())
+
+
 def untimed_records(records: DataFrame, *extra: str) -> DataFrame:
     """The records that cannot join a series, such as monthly means, kept whole for a closer look."""
     return records.where(F.isnull("t")).select(*BLOCK, *extra, "pos", "t_text", "fields")
@@ -70,8 +127,17 @@ def dedup_first(records: DataFrame) -> DataFrame:
     """One record per request and valid time: the first to arrive, whole, even if its values are empty.
 
     This removes the endpoint that adjacent blocks share, and the second pass of a repeated local hour.
+
+    Of stored :func:`placed_records`, only the contested ones are shuffled: those on a border, strays, and
+    those at whose time a Bloom filter suspects a stray. All others are known to win or lose where they lie.
     """
-    return first_row(records.where(F.isnotnull("t")), ["request_id", "t"], ARRIVAL)
+    key, timed, place = ["request_id", "t"], records.where(F.isnotnull("t")), F.col(STANDING)
+    if STANDING not in records.columns:
+        return first_row(timed, key, ARRIVAL)
+    strays = timed.where(place == STRAY)
+    has_rival = might_contain(strays, key, _SPARE_BITS * strays.count())
+    contested = timed.where(place.isin(BORDER, STRAY) | ((place == INSIDE) & has_rival))
+    return timed.where((place == INSIDE) & ~has_rival).union(first_row(contested, key, ARRIVAL)).drop(STANDING)
 
 
 def field_values(records: DataFrame) -> DataFrame:
