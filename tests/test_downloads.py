@@ -1,15 +1,17 @@
+import json
+import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import TAILS, at, attempt, checked, data_folder, frame, metadata, reading, request, rows_of
-from tests.compare import defined_result
+from tests.compare import defined_result, rows_shuffled
 from tideway import InvalidRequestError, ReplayTransport, ServiceError
 from tideway.operators.answers import classify_answers, fetch_answers
-from tideway.operators.field_types import coerce_numeric
+from tideway.operators.field_types import coerce_by_product, coerce_numeric
 from tideway.operators.records import all_records, union_blocks
 from tideway.plans import downloads
 from tideway.sources.transport import deciding_answers
@@ -169,13 +171,55 @@ def test_a_feed_with_stray_keys_is_profiled_whole_and_loses_no_field(spark, tmp_
     stray = {f"k{number}": "1" for number in range(10_001)}
     log = [attempt(0, stray, {"v": "1.5"}, {"v": "2"}), attempt(0, {"s": "3", "dr": "N"}, request_id=2)]
     folder = data_folder(spark, tmp_path, data_requests=[request(1), request(2, product="wind")], series_responses=log)
-    assert downloads.infer_field_types(spark, folder, output.folder, {"wind": {"s": "double"}}).count() == 10_004
+    types = downloads.infer_field_types(spark, folder, output.folder, {"wind": {"s": "double"}}, max_columns=50)
+    assert types.count() == 10_004
 
     levels, wind = (spark.read.parquet(output.path(f"typed/{product}")) for product in ("water_level", "wind"))
     row = levels.where("pos = 0").first().asDict()
-    assert {name for name in row if name in stray} | row["other_fields"].keys() == stray.keys()
+    in_columns = {name: row[name] for name in stray if name in row}
+    assert in_columns | row["other_fields"].toPython() == dict.fromkeys(stray, 1)
     assert rows_of(levels, "v") == [(None,), (1.5,), (2.0,)]
-    assert rows_of(wind, "s", "other_fields") == [(3.0, {"dr": "N"})]
+    assert rows_of(wind.selectExpr("s", "to_json(other_fields)")) == [(3.0, '{"dr":"N"}')]
+
+
+@pytest.mark.parametrize(("max_columns", "n_columns"), [(None, 600), (10, 10)])
+def test_600_numeric_fields_all_come_back_typed(spark, max_columns, n_columns):
+    numbers = {f"k{number}": number + (number % 2 and 0.5) for number in range(600)}
+    records = frame(spark, "fields map<string,string>", [{"fields": {name: str(n) for name, n in numbers.items()}}])
+    row = coerce_numeric(records, max_columns=max_columns).first().asDict()
+    others = row.pop("other_fields").toPython() if max_columns else {}
+    assert len(row) == n_columns and json.dumps(row | others, sort_keys=True) == json.dumps(numbers, sort_keys=True)
+
+
+@pytest.mark.usefixtures("salted_joins")
+def test_fields_without_a_column_are_typed_as_whole_columns_of_their_product(spark):
+    rows = [
+        {"product": "wind", "fields": {"v": "1", "a": "1", "b": "2", "c": "3"}},
+        {"product": "wind", "fields": {"c": "", "b": "calm", "a": "1.5", "v": "2"}},
+        {"product": "wind", "fields": {"v": "3"}},
+        *({"product": "humidity", "fields": fields} for fields in ({"v": "4", "b": "2"}, {"v": "5"})),
+    ]
+    typed = coerce_by_product(frame(spark, "product string, fields map<string,string>", rows), max_columns=1)
+    assert rows_of(typed.selectExpr("v", "to_json(other_fields)")) == [
+        *[(1, '{"a":1.0,"b":"2","c":3}'), (2, '{"a":1.5,"b":"calm","c":null}')],
+        *[(3, None), (4, '{"b":2}'), (5, None)],
+    ]
+
+
+def test_only_contested_records_are_shuffled_and_the_first_still_wins(spark, tmp_path):
+    chance, answers, first = random.Random(2), [], {}
+    for block in range(3):
+        hours = [*range(block * 744, min(block * 744 + 744, 2160) + 1), *chance.choices(range(-99, 2300), k=12), 744]
+        hours += chance.choices(hours, k=200 * (block != 1))
+        chance.shuffle(hours)
+        times = [datetime(2015, 1, 1) + timedelta(hours=hour) for hour in hours]
+        answers.append(attempt(block, *({"t": f"{t:%Y-%m-%d %H:%M}"} for t in times), {}, {}, {"t": "never"}))
+        for pos, t in enumerate(times):
+            first.setdefault(t, (t, block, pos))
+    folder = data_folder(spark, tmp_path, data_requests=[request()], series_responses=answers)
+    winners = downloads.dedup_first(spark, folder)
+    assert rows_of(winners, "t", "block_no", "pos") == sorted(first.values())
+    assert 0 < rows_shuffled(winners) < 60 < 2000 < len(first)
 
 
 def test_stored_and_fetched_rows_of_a_series_stack_up_with_their_fields(spark, tmp_path):

@@ -54,10 +54,11 @@ def merged_series(plan: DataFrame, stored: DataFrame, records: DataFrame) -> Dat
         *map(number_field, ("v", "s", "d", "g")),
         text_field("f"),
         text_field("ty").alias("label"),
-        F.lit("fetched").alias("origin"),
+        "origin" if "origin" in records.columns else F.lit("fetched").alias("origin"),
     )
     both = cached.withColumn("origin", F.lit("stored")).unionByName(fetched, allowMissingColumns=True)
-    return first_row(both, ["request_id", "t"], [F.desc("origin"), "t_gmt", *ARRIVAL, "label"]).drop(*ARRIVAL)
+    order = [F.desc("origin"), F.asc_nulls_last("t_gmt"), *ARRIVAL, "label"]
+    return first_row(both, ["request_id", "t"], order).drop(*ARRIVAL)
 
 
 def cached_status(checked: DataFrame, plan: DataFrame, answers: DataFrame) -> DataFrame:

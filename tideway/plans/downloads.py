@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.functions.times import timestamp
-from tideway.operators import answers, cached_download, field_types, open_gaps, records
+from tideway.operators import answers, cached_download, field_types, flattening, open_gaps, records
 from tideway.operators.boxes import inside_box
 from tideway.operators.documents import latest_documents
 from tideway.operators.download import SUBJECT, Download, fetch_records
@@ -19,8 +19,9 @@ from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import FIRST_LOAD_UNTIL, LAT_COORDS, LON_COORDS
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output, in_few_files
+from tideway.sources.output import Output, in_few_files, stage
 from tideway.sources.transport import BLOCK, ReplayTransport, Transport
+from tideway.stores.cache import DownloadCache
 from tideway.stores.downloads import ResumableDownload, SeriesArchive
 
 
@@ -39,33 +40,76 @@ def get_data(
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
     download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, strict)
+    series = _write_download(out, download, download.series)
+    if strict:
+        download.raise_for_status()
+    return series
+
+
+def reuse_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    cache: str | None = None,
+    first_run_until: str = FIRST_LOAD_UNTIL,
+) -> DataFrame:
+    """Answer requests from earlier downloads, and fetch and keep only the blocks that those do not cover.
+
+    Keeps ``fetched_records`` and ``fetched_periods`` in the folder ``cache``, by default ``output``, and writes
+    the tables of ``get_data``. A replay first runs the requests submitted before ``first_run_until``.
+    """
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
+
+    def run(requests: DataFrame) -> Download:
+        kept = DownloadCache(Output(spark, cache or out.folder))
+        return Download(requests, inputs.table("product_rules"), inputs.service, fetch=kept.fetch_records)
+
+    if transport is None:
+        run(inputs.table("data_requests").where(F.col("submitted_at") < timestamp(first_run_until)))
+    download = run(inputs.table("data_requests"))
+    columns = ["request_id", "t", "origin", "source_request_id"]
+    series = _write_download(out, download, records.dedup_first(download.records).select(*columns, *SUBJECT, "fields"))
+    return series.select(*columns, records.number_field("v"), *map(records.text_field, ("f", "q")))
+
+
+def _write_download(out: Output, download: Download, series: DataFrame) -> DataFrame:
     written = out.write_all(
-        series=download.series,
+        series=series,
         missing_blocks=in_few_files(download.missing_blocks),
         request_status=download.status,
         rejected_requests=download.rejected_requests,
         untimed_records=in_few_files(download.untimed_records),
     )
-    if strict:
-        download.raise_for_status()
     return written["series"]
 
 
 def cached_get_data(
-    spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    cache: str | None = None,
 ) -> DataFrame:
     """Answer requests from stored data first, and fetch only the blocks that it does not cover without holes.
 
     Requests for ``datums``, which are no series, are left out. Writes ``blocks_to_fetch`` before any
     call, and then ``series``, ``missing_blocks``, ``request_status``, ``rejected_requests`` and
-    ``untimed_records``.
+    ``untimed_records``. With ``cache``, a folder as in ``reuse_downloads``, what is fetched counts as stored
+    in later runs, so that those call only for the blocks that failed.
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
     checked = checkpoint(inputs.checked_requests.where("NOT (is_valid AND product = 'datums')"))
     valid = checked.where("is_valid")
-    stored = cached_download.in_blocks(inputs.stored_requests(valid).answers(inputs.readings), valid)
+    stored = stage(cached_download.in_blocks(inputs.stored_requests(valid).answers(inputs.readings), valid))
     plan = checkpoint(cached_download.plan_blocks(valid, stored))
-    fetched, arrived = fetch_records(out.write("blocks_to_fetch", plan.where("NOT cached")), inputs.service)
+    if cache:
+        kept = DownloadCache(Output(spark, cache))
+        uncached = kept.plan(plan.where("NOT cached"))
+        out.write("blocks_to_fetch", uncached.where("NOT covered"))
+        fetched, arrived = kept.fetch_records(uncached, inputs.service)
+    else:
+        fetched, arrived = fetch_records(out.write("blocks_to_fetch", plan.where("NOT cached")), inputs.service)
     arrived = records.with_month_starts(arrived)
     written = out.write_all(
         series=cached_download.merged_series(plan, stored, arrived),
@@ -193,18 +237,20 @@ def infer_field_types(
     data_dir: str,
     output: str | None = None,
     schemas: Mapping[str, Mapping[str, str]] | None = None,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Find the one type that fits all fetched values of each product and field.
 
     Writes ``records``, ``field_types``, and below ``typed`` a table per product with such columns.
     ``schemas`` declares the columns of some products instead, like ``{"wind": {"s": "double"}}``.
-    Fields that get no column stay in the map ``other_fields``.
+    ``max_columns`` gives columns to a product's commonest fields only. The fields that either leaves out
+    are typed all the same, in the variant ``other_fields``.
     """
     out = Output(spark, output)
     fetched = records.all_records(Inputs(spark, data_dir).answers)
     stored = out.write("records", fetched.select(*BLOCK, "pos", "t", "fields", "product"), "product")
     types = out.write("field_types", field_types.infer_field_types(stored, "product"))
-    typed = field_types.typed_tables(stored, types, schemas or {})
+    typed = field_types.typed_tables(stored, types, schemas or {}, max_columns)
     out.write_all(**{f"typed/{product}": table for product, table in typed.items()})
     return types
 
@@ -222,8 +268,16 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which record stands for each request and time: the first to arrive, with its value as sent."""
-    fetched = records.all_records(Inputs(spark, data_dir).answers)
-    return records.dedup_first(fetched.select("request_id", "t", *records.ARRIVAL, F.col("fields.v").alias("v_text")))
+    placed = records.placed_records(records.decode_bodies(Inputs(spark, data_dir).answers))
+    value = F.col("fields.v").alias("v_text")
+    return records.dedup_first(stage(placed.select("request_id", "t", *records.ARRIVAL, value, records.STANDING)))
+
+
+def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every field of every fetched record by its dotted name and JSON type, however deeply it is nested."""
+    texts = F.posexplode_outer(records.record_array("string")).alias("pos", "json")
+    sent = Inputs(spark, data_dir).answers.select(*BLOCK, texts).where(F.isnotnull("pos"))
+    return flattening.field_rows(flattening.flatten_records(sent, "json"))
 
 
 def parse_observation_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,14 +285,16 @@ def parse_observation_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.all_records(Inputs(spark, data_dir).answers).select(*BLOCK, "pos", "t_text", "t")
 
 
-def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_numeric(spark: SparkSession, data_dir: str, max_columns: int | None = None) -> DataFrame:
     """Give all fetched series as one table with their product and a typed column per field.
 
     A field that holds words as well as numbers has the numbers in its own column, and in ``<field>_text``
-    the values as sent, for just the products in which words occur.
+    the values as sent, for just the products in which words occur. With ``max_columns``, only each product's
+    commonest fields get columns, and the others are typed in the variant ``other_fields``.
     """
     inputs = Inputs(spark, data_dir)
-    return Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service).wide_series
+    download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service)
+    return download.limited_series(max_columns)
 
 
 def union_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
