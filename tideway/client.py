@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideway.errors import ServiceError
 from tideway.operators.boxes import inside_box
-from tideway.operators.catalog import current_listings, station_catalog
-from tideway.operators.download import Download
-from tideway.operators.responses import failed_answers
+from tideway.operators.download import Download, fetch_records
+from tideway.operators.search import FAILURE_SCHEMA, Search, announce, read_catalog, search_boxes, station_failures
 from tideway.operators.stations import open_stations
-from tideway.patterns.staging import checkpoint
+from tideway.sources.output import Output
 from tideway.sources.products import standard_rules
 from tideway.sources.transport import Transport
+from tideway.stores.cache import DownloadCache
 
 # One id, several, or a DataFrame with a station_id column, such as the result of a search.
 Stations = str | int | Sequence[str | int] | DataFrame
@@ -22,27 +21,43 @@ Stations = str | int | Sequence[str | int] | DataFrame
 class Client:
     """Finds stations, opens them and downloads their series through ``transport``.
 
-    It is ``strict`` by default: whatever it cannot deliver raises an error. For thousands of
-    stations, of which some always fail, turn that off and read the reports instead.
+    It is ``strict`` by default: whatever it cannot deliver raises an error. For thousands of stations, of
+    which some always fail, turn that off. It then warns, ``failures`` reports on the latest search or
+    opening, and a download has its own reports. With ``cache``, a folder, no period is fetched twice.
     """
 
-    def __init__(self, spark: SparkSession, transport: Transport, strict: bool = True):
+    def __init__(self, spark: SparkSession, transport: Transport, strict: bool = True, cache: str | None = None):
         self.spark = spark
         self.transport = transport
         self.strict = strict
+        self.failures = spark.createDataFrame([], FAILURE_SCHEMA)
+        self._fetch = DownloadCache(Output(spark, cache)).fetch_records if cache else fetch_records
 
     def stations_in_bbox(self, lat_coords: Sequence[float], lon_coords: Sequence[float]) -> DataFrame:
         """The catalog entries strictly between two latitudes and two longitudes."""
         inside = inside_box(lat_coords, lon_coords)
-        listings = checkpoint(current_listings(self.transport.catalog()))
-        self._refuse(failed_answers(listings, "area_id"), "the station list of area")
-        return station_catalog(listings).where(inside)
+        catalog, self.failures = read_catalog(self.transport)
+        announce(self.failures, self.strict)
+        return catalog.where(inside)
 
-    def open_stations(self, stations: Stations) -> DataFrame:
-        """One profile per station: its description, the fields of its kind and, if available, its inventory."""
-        opened = open_stations(self._ids(stations), self.transport)
-        self._refuse(opened.without_document, "the description of station")
-        return opened.profiles
+    def search(self, boxes: DataFrame, units: str = "metric") -> Search:
+        """Find and open the stations of a table of boxes, with ``box_id``, ``lat_coords`` and ``lon_coords``."""
+        found = search_boxes(boxes, self.transport, units)
+        self.failures = found.failures
+        announce(self.failures, self.strict)
+        return found
+
+    def open_stations(self, stations: Stations, units: str = "metric") -> DataFrame:
+        """One profile per station: its description, the fields of its kind and, if available, its inventory.
+
+        ``lengths`` lists its heights and depths in ``units``, or in those of its own row if a table has that column.
+        """
+        opened = open_stations(self._table(stations), self.transport, units)
+        self.failures = station_failures(opened)
+        announce(self.failures, self.strict)
+        entry = F.struct("section", "pos", "field_name", "name", "units", "value")
+        lengths = opened.lengths.groupBy("station_id").agg(F.sort_array(F.collect_list(entry)).alias("lengths"))
+        return opened.profiles.join(lengths, "station_id", "left")
 
     def get_data(
         self,
@@ -70,24 +85,22 @@ class Client:
             "units": units,
             "time_zone": time_zone,
         }
-        requests = self._ids(stations).select(
+        ids = self._table(stations).select("station_id").distinct()
+        requests = ids.select(
             F.monotonically_increasing_id().alias("request_id"),
             "station_id",
             F.lit(bin_num).cast("int").alias("bin_num"),
             *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
         )
-        download = Download(requests, standard_rules(self.spark), self.transport, self.strict, month_starts=True)
+        rules = standard_rules(self.spark)
+        download = Download(requests, rules, self.transport, self.strict, month_starts=True, fetch=self._fetch)
         if self.strict:
             download.raise_for_status()
         return download
 
-    def _ids(self, stations: Stations) -> DataFrame:
+    def _table(self, stations: Stations) -> DataFrame:
         if isinstance(stations, str | int):
             stations = [stations]
         if not isinstance(stations, DataFrame):
             stations = self.spark.createDataFrame([(str(station),) for station in stations], "station_id string")
-        return stations.select("station_id").dropna().distinct()
-
-    def _refuse(self, failures: DataFrame, subject: str) -> None:
-        if self.strict and (failure := failures.first()):
-            raise ServiceError(f"Could not get {subject} {failure[0]}: {failure.outcome}, status {failure.status}")
+        return stations.where(F.isnotnull("station_id"))

@@ -91,7 +91,7 @@ DOCUMENT_FIELDS = (
     ("retrieved", "retrieved", "string"),
     ("timezone_offset", "timezone_offset", "string"),
     ("chart", "chart", "string"),
-    ("bins", "bins", "array<struct<num int, depth double, size double>>"),
+    ("bins", "bins", "array<struct<num int, name string, depth double, size double>>"),
     (
         "deployments",
         "deployments",
@@ -113,7 +113,7 @@ DOCUMENT_FIELDS = (
 TRACKED = ["name", "lat", "lon", "state"]
 
 
-def parse_documents(responses: DataFrame) -> DataFrame:
+def parse_documents(responses: DataFrame, *carried: str) -> DataFrame:
     """Each metadata answer with its ``outcome``, and its document's ``keys``, ``kind`` and fields.
 
     A field that is absent or has another shape is null. A body is parsed once, and Catalyst prunes
@@ -122,7 +122,7 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     parsed = evaluate_once(with_payload(responses), keys=keys_at(".stations[0]"))
     fields = (f"{value_sql(f'.stations[0].{key}', kind)} AS {name}" for name, key, kind in DOCUMENT_FIELDS)
     kinds = (F.when(F.array_contains("keys", key), kind) for key, kind in KIND_MARKERS.items())
-    return parsed.selectExpr("station_id", *RESPONSE, "keys", *fields).withColumns(
+    return parsed.selectExpr("station_id", *carried, *RESPONSE, "keys", *fields).withColumns(
         {
             "outcome": call_outcome(F.when(F.isnull("keys"), "malformed").otherwise("ok")),
             "kind": F.coalesce(*kinds, F.lit("unknown")),

@@ -24,6 +24,18 @@ def best_answers(parsed: DataFrame, key: str) -> DataFrame:
     return first_row(parsed, [key], [is_ok().desc(), F.desc("response_id")])
 
 
+def newest_of_each_outcome(parsed: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` the newest usable answer and the newest failure, as far as there are any."""
+    return first_row(parsed.withColumn("_ok", is_ok()), [key, "_ok"], [F.desc("response_id")]).drop("_ok")
+
+
+def newest_failures(newest: DataFrame, key: str) -> DataFrame:
+    """The failures in :func:`newest_of_each_outcome` that nothing has followed, and whether ``used_older`` answers."""
+    usable = newest.where(is_ok()).select(key, F.col("response_id").alias("usable_id"))
+    compared = failed_answers(newest, key).join(usable, key, "left").withColumn("used_older", F.isnotnull("usable_id"))
+    return compared.where("NOT used_older OR usable_id < response_id").drop("usable_id")
+
+
 def failed_answers(parsed: DataFrame, key: str, *details: str) -> DataFrame:
     """The unusable answers, with their reason and body, for quarantine."""
     return parsed.where(~is_ok()).select(key, *RESPONSE, "outcome", *details)

@@ -1,13 +1,17 @@
 """Tables with one row per station, made from its document."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideway.errors import InvalidRequestError
 from tideway.operators import inventory
 from tideway.operators.documents import parse_documents
-from tideway.operators.responses import best_answers, failed_answers, is_ok, with_unanswered
+from tideway.operators.requests import UNIT_SYSTEMS
+from tideway.operators.responses import is_ok, newest_failures, newest_of_each_outcome, with_unanswered
+from tideway.operators.station_units import station_lengths
+from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.sources.transport import Transport
 
@@ -129,23 +133,57 @@ def station_profile(documents: DataFrame, inventories: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class OpenedStations:
-    """What :func:`open_stations` found, and what it did not."""
-
-    profiles: DataFrame
-    without_document: DataFrame
-    inventory_failures: DataFrame
-
-
-def open_stations(stations: DataFrame, transport: Transport) -> OpenedStations:
-    """Fetch the document of every ``station_id``, then the inventory of the documented ones that can have one."""
-    answers = checkpoint(best_answers(parse_documents(transport.metadata(stations)), "station_id"))
-    eligible = inventory.inventory_eligible(answers.where(is_ok()))
-    inventories = checkpoint(inventory.latest_inventories(transport.inventory(eligible)))
-    failed_inventories = inventory.inventory_failures(inventories)
-    return OpenedStations(
-        profiles=station_profile(answers.where(is_ok()), inventories),
-        without_document=with_unanswered(failed_answers(answers, "station_id"), stations, answers, "station_id"),
-        inventory_failures=with_unanswered(failed_inventories, eligible, inventories, "station_id"),
-    )
+    """What :func:`open_stations` found, and what it did not. Inventories are fetched when first needed."""
+
+    def __init__(self, asked: DataFrame, transport: Transport):
+        self._asked, self._transport = asked, transport
+        parsed = parse_documents(transport.metadata(asked), "units")
+        self._answers = checkpoint(newest_of_each_outcome(parsed, "station_id"))
+        self._documents = self._answers.where(is_ok())
+
+    @property
+    def profiles(self) -> DataFrame:
+        """See :func:`station_profile`. Its sections are as sent, each with its own units."""
+        return station_profile(self._documents, self._inventories)
+
+    @property
+    def lengths(self) -> DataFrame:
+        """The heights and depths of every documented station in its units; see :func:`station_lengths`."""
+        wanted = Lookup(self._asked.toDF("station_id", "wanted"), "station_id").join(self._documents, spread_by=None)
+        return station_lengths(wanted.withColumn("units", F.coalesce("wanted", "units")))
+
+    @property
+    def metadata_failures(self) -> DataFrame:
+        """The stations whose newest call failed or is missing. Those that ``used_older`` still have a document."""
+        failed = newest_failures(self._answers, "station_id")
+        return with_unanswered(failed, self._asked, self._answers, "station_id").fillna({"used_older": False})
+
+    @property
+    def without_document(self) -> DataFrame:
+        """The stations that could not be opened, with the status and outcome of their newest call."""
+        return self.metadata_failures.where("NOT used_older").drop("used_older")
+
+    @property
+    def inventory_failures(self) -> DataFrame:
+        """The opened stations that could have an inventory but have none."""
+        failed = inventory.inventory_failures(self._inventories)
+        return with_unanswered(failed, inventory.inventory_eligible(self._documents), self._inventories, "station_id")
+
+    @cached_property
+    def _inventories(self) -> DataFrame:
+        answers = self._transport.inventory(inventory.inventory_eligible(self._documents))
+        return checkpoint(inventory.latest_inventories(answers))
+
+
+def open_stations(stations: DataFrame, transport: Transport, units: str | None = "metric") -> OpenedStations:
+    """Fetch the document of every ``station_id``, then the inventory of the documented ones that can have one.
+
+    A station is opened in the system of its own column ``units``, if it has one, and else in ``units``.
+    With None, it keeps the system that the transport asked for. Of a station listed in both, english counts.
+    """
+    if units not in (None, *UNIT_SYSTEMS):
+        raise InvalidRequestError(f"Units must be one of {UNIT_SYSTEMS}, not {units!r}.")
+    own = F.when(F.col("units").isin(*UNIT_SYSTEMS), F.col("units")) if "units" in stations.columns else F.lit(None)
+    wanted = F.coalesce(F.min(own), F.lit(units)).cast("string").alias("units")
+    return OpenedStations(stations.groupBy("station_id").agg(wanted), transport)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideway.operators import boxes, catalog, nearest
+from tideway.operators import boxes, catalog, nearest, search
 from tideway.operators.responses import failed_answers
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
@@ -54,6 +54,26 @@ def stations_in_boxes(spark: SparkSession, data_dir: str, output: str | None = N
     return described.join(hits, "left", spread_by="box_id").select(*hits.columns, "name", "kind")
 
 
+def search_failures(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Run all map searches, open the stations found, and report every failure by its stage.
+
+    Writes ``failures``, ``hits`` and ``profiles``. After that, ``strict`` stops the job at an invalid box or a
+    missing station list or document, and warns of a missing inventory.
+    """
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("failures")
+    found = search.search_boxes(inputs.table("search_boxes"), inputs.service)
+    failures = out.write_all(failures=found.failures, hits=found.hits, profiles=found.opened.profiles)["failures"]
+    if strict:
+        search.announce(failures, strict)
+    return failures
+
+
 def nearest_gauges(spark: SparkSession, data_dir: str, k: int = 3, radius_m: int = 100_000) -> DataFrame:
     """Find the nearest water-level gauges for every station that is not one."""
     return nearest.nearest_gauges(Inputs(spark, data_dir).documents, k, radius_m)

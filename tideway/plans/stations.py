@@ -4,11 +4,12 @@ A station's document is that of its newest good answer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tideway.operators import networks, sections, stations
+from tideway.operators import flattening, networks, sections, stations
 from tideway.plans.inputs import Inputs
-from tideway.sources.output import Output
+from tideway.sources.output import Output, stage
 from tideway.sources.transport import Transport
 from tideway.stores.stations import DocumentStore, HistoryStore
 
@@ -48,6 +49,36 @@ def station_profile(
     return written["profiles"].select(*summary)
 
 
+def open_stations_in_units(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    units: str | None = None,
+) -> DataFrame:
+    """Give every station's datums, flood thresholds, amplitudes, elevations and depths in metres or feet.
+
+    Each keeps the unit system that its document was asked for in, unless ``units`` names one for all.
+    Writes ``station_lengths`` and ``stations_without_document``.
+    """
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("station_lengths")
+    opened = stations.open_stations(inputs.table("metadata_responses").select("station_id"), inputs.service, units)
+    written = out.write_all(station_lengths=opened.lengths, stations_without_document=opened.without_document)
+    return written["station_lengths"]
+
+
+def flatten_nested_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """List every field of every document by its dotted name and JSON type, without assuming a schema.
+
+    Writes ``flat_documents``, with a row per station and a typed column per field.
+    """
+    document = F.from_json("body", "stations array<string>")["stations"][0].alias("json")
+    documents = Inputs(spark, data_dir).documents.select("station_id", document)
+    flattened = stage(flattening.flatten_records(documents, "json"))
+    Output(spark, output).write("flat_documents", flattening.field_columns(flattened))
+    return flattening.field_rows(flattened)
+
+
 def station_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the kind of every station from the keys that its document holds."""
     return stations.station_kind(Inputs(spark, data_dir).documents)

@@ -46,10 +46,10 @@ class Endpoints:
         pairs = (F.concat(F.lit(f"{name}="), form_encode(value)) for name, value in parameters.items())
         return F.concat(F.lit(self.series.rstrip("?") + "?"), F.concat_ws("&", *pairs))
 
-    def metadata_url(self, units: str) -> Column:
+    def metadata_url(self, units: str | Column) -> Column:
         """The address of the full document of ``station_id``."""
-        query = f".json?expand={DOCUMENT_SECTIONS}&units={units}"
-        return F.concat(F.lit(self.stations.rstrip("/") + "/"), form_encode("station_id"), F.lit(query))
+        query = F.lit(f".json?expand={DOCUMENT_SECTIONS}&units="), form_encode(F.lit(units))
+        return F.concat(F.lit(self.stations.rstrip("/") + "/"), form_encode("station_id"), *query)
 
     def inventory_message(self) -> Column:
         """The SOAP message that asks for the inventory of ``station_id``."""

@@ -79,8 +79,9 @@ class HttpTransport:
         return self._fetch_numbered(call)
 
     def metadata(self, stations: DataFrame) -> DataFrame:
-        url = self.endpoints.metadata_url(self.document_units)
-        return self._fetch_numbered(stations.select("station_id").distinct().withColumn("url", url))
+        own = F.col("units") if "units" in stations.columns else F.lit(None)
+        asked = stations.groupBy("station_id").agg(F.coalesce(F.min(own), F.lit(self.document_units)).alias("units"))
+        return self._fetch_numbered(asked.withColumn("url", self.endpoints.metadata_url(F.col("units"))))
 
     def inventory(self, stations: DataFrame) -> DataFrame:
         call = {"url": F.lit(self.endpoints.inventory), "soap_message": self.endpoints.inventory_message()}

@@ -47,7 +47,7 @@ class Transport(Protocol):
         """Answers holding the station list, with ``area_id`` and ``response_id`` (higher is newer)."""
 
     def metadata(self, stations: DataFrame) -> DataFrame:
-        """Answers describing each distinct ``station_id``, with ``response_id``."""
+        """Answers describing each distinct ``station_id``, with ``response_id`` and the ``units`` asked for."""
 
     def inventory(self, stations: DataFrame) -> DataFrame:
         """Answers listing the data periods of each distinct ``station_id``, with ``response_id``."""
