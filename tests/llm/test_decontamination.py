@@ -1,5 +1,8 @@
 """Benchmark leaks, and the alignment against its textbook form."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,6 +13,8 @@ from tideway.llm.alignment import GAP, MATCH, MISMATCH, align
 from tideway.llm.decontamination import LeakRules, drop_leaks, find_leaks
 from tideway.llm.words import folded_words
 
+PLACED = ("doc_id", "item_id", "score", "aligned_words", "first_word", "last_word")
+
 
 def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
@@ -59,7 +64,7 @@ def test_verbatim_and_edited_copies_are_found_and_clean_texts_are_not(spark):
         " ".join(reversed(words)),
         *(prose(seed) for seed in range(10, 60)),
     ]
-    assert tuples(find_leaks(documents(spark, texts), benchmark(spark, [item, long_item]))) == [
+    assert tuples(find_leaks(documents(spark, texts), benchmark(spark, [item, long_item])), *PLACED) == [
         (0, 0, 1.0, 40, 300_000, 300_039),
         (1, 0, 25.5 / 40, 30 - 4.5, 250, 288),
         (2, 0, 34.5 / 40, 37 - 2.5, 0, 38),
@@ -67,23 +72,29 @@ def test_verbatim_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     ]
 
 
-def test_frequent_leaks_are_found_but_template_wording_is_none(spark, salted_joins):
+def test_template_wording_is_told_from_the_leak_of_one_item(spark, salted_joins):
     template = prose("template", 14)
-    items = [f"{template} {prose(('item', number), 30)}" for number in range(12)]
-    texts = [f"{prose(0)} {template}", *[edited(items[3], 5)] * 700]
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
-    assert tuples(leaks, "doc_id", "item_id") == [(number, 3) for number in range(1, 701)]
+    items = benchmark(spark, [f"{template} {prose(('item', number), 30)}" for number in range(12)])
+    leaked = f"{template} {prose(('item', 3), 30)}"
+    texts = documents(spark, [f"{prose(0)} {template}", leaked, *[edited(leaked, 5)] * 700])
+    leaks = tuples(find_leaks(texts, items), "doc_id", "item_id", "is_template", "n_items")
+    assert leaks == [(0, 0, True, 12), *((number, 3, False, 1) for number in range(1, 702))]
+    assert tuples(drop_leaks(texts, items, keep_templates=True), "doc_id") == [(0,)]
 
 
-def test_template_wording_takes_eleven_items_however_many_parts_they_have(spark):
-    passages = {n_items: prose(("shared", n_items), 20) for n_items in (10, 11)}
+def test_a_passage_is_reported_however_many_items_share_it(spark):
+    passages = {n_items: prose(("shared", n_items), 30) for n_items in (10, 11, 1000)}
     items = [
-        f"{prose(('start', n_items, number), 80)} {passage} {prose(('end', n_items, number), 92)}"
+        " ".join([*(f"a{n_items}x{number}x{at}" for at in range(70)), passage, f"b{n_items}x{number} " * 20])
         for n_items, passage in passages.items()
         for number in range(n_items)
     ]
-    leaks = find_leaks(documents(spark, list(passages.values())), benchmark(spark, items))
-    assert tuples(leaks, "doc_id", "item_id") == [(0, number) for number in range(10)]
+    texts = [*passages.values(), edited(passages[1000], 3)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id", "n_items") == [
+        *((0, number, 1) for number in range(10)),
+        *[(1, 10, 11), (2, 21, 1000), (3, 21, 1000)],
+    ]
 
 
 def test_a_heavily_edited_leak_cannot_hide_behind_its_own_copies(spark):
@@ -106,7 +117,7 @@ def test_versions_that_keep_only_runs_of_three_words_do_not_hide_each_other(spar
     item = prose("item", 40)
     texts = [version(item.split(), number, range(3, 40, every)) for number in range(20)]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, [item]))
-    assert tuples(leaks) == [(number, 0, measure / 40, measure, 0, 38) for number in range(20)]
+    assert tuples(leaks, *PLACED) == [(number, 0, measure / 40, measure, 0, 38) for number in range(20)]
 
 
 def test_a_short_quote_in_countless_versions_is_dropped(spark, salted_joins):
@@ -125,10 +136,40 @@ def test_random_versions_are_found_as_if_each_were_aligned_alone(spark):
     assert tuples(leaks, "doc_id", "aligned_words") == expected
 
 
-def test_a_very_short_item_is_found_in_countless_contexts(spark):
-    item = prose("item", 3)
-    texts = [f"a{number} {item} b{number}" for number in range(50)]
-    assert find_leaks(documents(spark, texts), benchmark(spark, [item])).count() == 50
+def test_very_short_items_are_found_in_countless_contexts(spark):
+    items = ["alone", "two words", prose("item", 3), prose("longer", 5)]
+    texts = [f"a{number} {items[number % 4]} b{number} two" for number in range(200)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id") == [(number, number % 4) for number in range(200)]
+
+
+def test_recall_against_aligning_all_documents_with_all_items(spark, large_data_dir):
+    chance = random.Random(0)
+    edits = {
+        "every second changed": lambda at, word: [word if at % 2 else "x"],
+        "every third changed": lambda at, word: [word if at % 3 else "x"],
+        "pairs changed": lambda at, word: [word if at % 4 < 2 else "x"],
+        "every third left out": lambda at, word: [word] * (at % 3 > 0),
+        "one added after each": lambda at, word: [word, "x"],
+        "45% changed": lambda at, word: ["x" if chance.random() < 0.45 else word],
+        "mixed": lambda at, word: chance.choice([[word]] * 5 + [[], ["x"], ["x", word], ["x", "y", word]]),
+        "short quote": lambda at, word: [word] * (4 <= at < 18),
+    }
+    items = [text for _, text in tuples(queries.read(spark, large_data_dir, "benchmark"), "item_id", "text")[:40]]
+    made = [(kind, item.split()) for kind in edits for item in items]
+    texts = [" ".join(new for at, word in enumerate(words) for new in edits[kind](at, word)) for kind, words in made]
+
+    def coded(some: list[str]) -> list[np.ndarray]:
+        words = folded_words(pa.array(some))
+        return np.split(words.hashes.astype("u4"), words.bounds[1:-1])
+
+    pairs = list(np.ndindex(len(texts), len(items)))
+    copies, originals = coded(texts), coded(items)
+    points = align([originals[item] for _, item in pairs], [copies[text] for text, _ in pairs])[0]
+    true = {pair for pair, best in zip(pairs, points) if best / MATCH >= LeakRules().needed(len(originals[pair[1]]))}
+    found = set(tuples(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id"))
+    expected, recalled = (Counter(made[text][0] for text, _ in leaks) for leaks in (true, found))
+    assert found <= true and all(recalled[kind] >= 0.95 * expected[kind] > 0 for kind in edits)
 
 
 def test_a_stock_phrase_is_no_seed(spark):
@@ -140,8 +181,8 @@ def test_a_stock_phrase_is_no_seed(spark):
 
 
 ITEM = prose("item", 20)
-ODD_DOCUMENTS = [(1, None), (2, ""), *[(3, f"{ITEM} {ITEM}")] * 2, (3, "too short"), (None, ITEM), (None, "x")]
-ODD_ITEMS = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "too short")]
+ODD_DOCUMENTS = [(1, None), (2, ""), *[(3, f"{ITEM} {ITEM}")] * 2, (3, "clean twin"), (None, ITEM), (None, "x")]
+ODD_ITEMS = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, " ?! ")]
 
 
 def test_odd_rows_are_reported_once(spark):
@@ -154,11 +195,12 @@ def test_only_leaking_rows_are_dropped(spark):
     given = with_clashes(documents(spark, ODD_DOCUMENTS), "score")
     kept = drop_leaks(given, benchmark(spark, ODD_ITEMS))
     assert kept.columns == given.columns
-    assert tuples(kept, "doc_id", "text") == [(1, None), (2, ""), (3, "too short"), (None, "x")]
+    assert tuples(kept, "doc_id", "text") == [(1, None), (2, ""), (3, "clean twin"), (None, "x")]
 
 
-def test_an_empty_benchmark_finds_nothing(spark):
-    assert find_leaks(documents(spark, [ITEM]), benchmark(spark, [])).count() == 0
+@pytest.mark.parametrize(("texts", "items"), [([ITEM], []), ([], [ITEM])])
+def test_nothing_is_found_with_an_empty_table(spark, texts, items):
+    assert find_leaks(documents(spark, texts), benchmark(spark, items)).count() == 0
 
 
 def test_every_verbatim_item_in_the_tables_is_found(spark, data_dir):

@@ -1,72 +1,32 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-The n-grams of the items serve as seeds. Passages of the corpus are joined to items on these seeds,
-and each pair is scored by Smith-Waterman alignment of their words.
+Rare n-grams of the items serve as seeds; see :mod:`tideway.llm.leak_seeds`. Passages of the corpus are
+joined to items on these seeds, and each pair is scored by Smith-Waterman alignment of their words.
 
-An n-gram is rare if the corpus has it in few contexts, that is, between few different pairs of words.
-Every passage around a rare seed is aligned. A stock phrase has many contexts, but so has a leak with
-many differently edited copies. So a frequent seed is passed over only where the words around it rule
-out a leak, and copies cannot hide each other.
-
-The corpus is read twice: to count the contexts of the items' n-grams, and to cut out the passages
-around seeds. Both passes sift n-grams through Bloom filters of bounded size, so only likely hits are
-ever shuffled. Case and punctuation play no part.
+The corpus is read twice: to count the items' words, and to cut out the passages around seeds. Both
+passes sift through Bloom filters of bounded size, so only likely hits are ever shuffled. Case and
+punctuation play no part.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from typing import Self
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.llm.alignment import GAP, MATCH, MISMATCH, align
-from tideway.llm.batches import annotate, slices, spans
+from tideway.llm.alignment import MATCH, align
+from tideway.llm.batches import annotate
 from tideway.llm.bloom import BloomFilter
 from tideway.llm.columns import document_key, unused_name, utf8
-from tideway.llm.words import Words, folded_words
+from tideway.llm.leak_seeds import LeakRules, packed, prepare_targets, seed_hashes
+from tideway.llm.words import folded_words
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.skew import salted_join
 from tideway.sources.output import stage
 
 _PASSAGE_WORDS = 256
-_WORDS_AT_ONCE = 1 << 16
-# Contexts are counted with a HyperLogLog sketch of this relative error, which takes about 100 bytes per n-gram.
-_COUNT_ERROR = 0.1
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """What makes a seed, and how much of an item a document must hold.
-
-    A run of ``seed_words`` is a seed everywhere if the corpus has it in at most ``rare_count`` contexts, or
-    at most ``rare_share`` per word. A run of one word more may have ``stock_factor`` times as many, or that
-    multiple of what is usual in its item. A more frequent run is a seed wherever the words around it
-    could align with ``least_words`` of its item, or all of a shorter one. So these limits only save work,
-    as long as ``sure_words`` is no less than ``least_words``.
-    Runs in more than ``template_items`` different items are template wording and no seeds,
-    unless they make up half of the item.
-
-    Alignments are measured in words: each equal word counts 1, and each changed, added or missing
-    one takes off a half. A leak needs ``min_share`` of the item, but no less than ``least_words``
-    (or all of a shorter item) and no more than ``sure_words``. Items of over ``part_words`` words are
-    sought in overlapping parts, each like an item of its own.
-    """
-
-    seed_words: int = 3
-    rare_count: int = 10
-    rare_share: float = 1e-7
-    stock_factor: int = 30
-    template_items: int = 10
-    min_share: float = 0.5
-    least_words: int = 8
-    sure_words: int = 13
-    part_words: int = 128
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -74,151 +34,78 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     ``score`` is the best alignment's share of the item, 1 for a whole verbatim copy, and
     ``aligned_words`` its measure in words. ``first_word`` and ``last_word`` place it in the document,
-    from 0; of equally good ones the first counts. Clean documents have no row. Null and empty texts,
-    and items shorter than a seed, match nothing. Null ids are reported as null, repeated rows once,
+    from 0; of equally good ones the first counts. A quote of wording that many items share ``is_template``.
+    It has one row for all those ``n_items``, under their smallest id, unless it is part of one item's leak.
+
+    Clean documents have no row, and so an empty table on either side gives an empty one. Null and empty
+    texts match nothing, and long ones are read whole. Null ids are reported as null, repeated rows once,
     and other columns are ignored.
     """
-    aligned = _leaking_passages(documents, benchmark, rules)
-    best = F.min(F.struct(-F.col("score"), "first_word", "last_word", "score", "aligned_words")).alias("best")
-    leaks = aligned.groupBy("key.doc_id", "item_id").agg(best)
-    return leaks.select("doc_id", "item_id", "best.score", "best.aligned_words", "best.first_word", "best.last_word")
+    details = ["score", "aligned_words", "first_word", "last_word", "is_template", "n_items"]
+    order = F.struct(-F.col("score"), "first_word", "last_word", "is_template", "n_items")
+    leaks = _leaking_passages(documents, benchmark, rules).groupBy("key.doc_id", "item_id")
+    return leaks.agg(F.min_by(F.struct(*details), order).alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows in whose text :func:`find_leaks` finds nothing, with their columns unchanged."""
-    key = unused_name(documents, "key")
-    leaking = stage(_leaking_passages(documents, benchmark, rules).select(F.col("key").alias(key)).distinct())
-    return documents.withColumn(key, document_key()).join(leaking, key, "anti").drop(key)
-
+def drop_leaks(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), keep_templates: bool = False
+) -> DataFrame:
+    """The rows in whose text :func:`find_leaks` finds nothing, with their columns unchanged.
 
-@dataclass(frozen=True)
-class _Sieve:
-    """The seeds that count ``everywhere``, the ``frequent`` ones, and these paired with each word of their items."""
-
-    everywhere: BloomFilter
-    frequent: BloomFilter
-    paired: BloomFilter
-
-    @classmethod
-    def of(cls, seeds: DataFrame, parts: DataFrame) -> Self:
-        everywhere, frequent = seeds.where("everywhere"), seeds.where("NOT everywhere")
-        pairs = frequent.join(parts, "part").select("seed", F.explode("vocabulary").alias("word"))
-        paired = pairs.select(F.col("seed").bitwiseXOR(F.col("word")))
-        return cls(*map(BloomFilter.of, (everywhere.select("seed"), frequent.select("seed"), paired)))
-
-    def find(self, words: Words, grams: np.ndarray, margin: int, least_words: int) -> np.ndarray:
-        """The positions of likely seeds, but for frequent ones around which ``least_words`` cannot align."""
-        found = [self.everywhere.find(grams)]
-        doubtful = np.setdiff1d(self.frequent.find(grams), found[0], assume_unique=True)
-        for first, end in spans(np.full(len(doubtful), 2 * margin), _WORDS_AT_ONCE):
-            at = doubtful[first:end]
-            found.append(at[self._most_points(words, at, grams[at], margin) >= least_words * MATCH])
-        return np.concatenate(found)
-
-    def _most_points(self, words: Words, at: np.ndarray, seeds: np.ndarray, margin: int) -> np.ndarray:
-        """An upper bound for any alignment within ``margin`` of each seed: the item's words match in any order."""
-        near, owners = at[:, None] + np.arange(-margin, margin), words.text_of(at)[:, None]
-        shared = np.zeros(near.shape, bool)
-        shared.flat[self.paired.find((words.hashes.take(near, mode="clip") ^ seeds[:, None]).ravel())] = True
-        shared &= (near >= words.bounds[owners]) & (near < words.bounds[owners + 1])
-        totals = np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
-        return (totals - np.minimum.accumulate(np.minimum(totals, 0), axis=1)).max(axis=1)
+    With ``keep_templates``, those that quote nothing but template wording stay too.
+    """
+    key, leaks = unused_name(documents, "key"), _leaking_passages(documents, benchmark, rules)
+    leaks = leaks.where("NOT is_template") if keep_templates else leaks
+    leaking = stage(leaks.select(F.col("key").alias(key)).distinct())
+    return documents.withColumn(key, document_key()).join(leaking, key, "anti").drop(key)
 
 
 def _leaking_passages(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    shape = "parts array<struct<item_words binary, vocabulary array<long>, short array<long>, long array<long>>>"
-    items = annotate(benchmark.select("item_id", "text"), utf8("text"), shape, partial(_cut_items, rules))
-    items = items.select("item_id", F.xxhash64("parts.item_words").alias("item"), F.inline("parts"))
-    items = stage(items.withColumn("part", F.xxhash64("item_words")))
-    contents = (F.first(name).alias(name) for name in ("item_words", "vocabulary", "short", "long"))
-    parts = items.groupBy("part").agg(F.min("item").alias("item"), *contents)
-    seeds = Lookup(_seeds(documents, parts, rules), "seed")
-    longest = items.agg(F.max(F.length("item_words") / 4)).first()[0] or 0
+    targets = prepare_targets(documents, benchmark, rules)
+    seeds = Lookup(targets.table.select("target", F.explode("seeds").alias("seed")), "seed")
+    likely = BloomFilter.of(seeds.table.select("seed"))
 
     shape = "passages array<struct<start long, words binary, seeds array<long>>>"
-    cut = partial(_cut_passages, rules, _Sieve.of(seeds.table, parts), 2 * int(longest))
+    cut = partial(_cut_passages, targets.vocabulary, likely, targets.shapes, 2 * targets.longest)
     passages = annotate(documents.select(document_key().alias("key"), "text"), utf8("text"), shape, cut)
     passages = passages.select("key", F.inline("passages"))
     passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
 
     hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    pairs = stage(seeds.join(hits, spread_by="passage").select("passage", "part").distinct())
-    pairs = Lookup(parts.select("part", "item_words"), "part").join(pairs, spread_by="passage")
-    pairs = pairs.join(passages, "passage").select("key", "part", "start", "item_words", "words")
-    shape = f"{pairs.drop('words').schema.toDDL()}, points long, first_word long, last_word long"
-    aligned = pairs.mapInArrow(_align_pairs, shape)
-
-    size, measure = F.length("item_words") / 4, F.col("points") / MATCH
-    needed = F.least(size, F.lit(rules.sure_words), F.greatest(size * rules.min_share, F.lit(rules.least_words)))
-    leaks = aligned.where(measure >= needed).withColumns({"score": measure / size, "aligned_words": measure})
-    owners = Lookup(items.select("part", "item_id").distinct(), "part")
-    return owners.join(stage(leaks.drop("item_words")), spread_by="key")
-
-
-def _seeds(documents: DataFrame, parts: DataFrame, rules: LeakRules) -> DataFrame:
-    """``seed`` and ``part`` for all n-grams but template wording, and whether each counts ``everywhere``."""
-    parts = parts.withColumn("tiny", F.length("item_words") / 4 < rules.least_words)
-    lists = parts.unpivot(["part", "item", "tiny"], ["short", "long"], "kind", "seeds")
-    grams = stage(lists.withColumn("seed", F.explode(F.array_distinct("seeds"))).drop("seeds"))
-    find = partial(_find_contexts, rules.seed_words, BloomFilter.of(grams.select("seed")))
-    found = documents.select(utf8("text")).mapInArrow(find, "seed long, context long, n_words long")
-    n_contexts = F.approx_count_distinct("context", _COUNT_ERROR).alias("contexts")
-    counts = stage(found.groupBy("seed").agg(n_contexts, F.sum("n_words").alias("n_words")))
-    rare = max(rules.rare_count, rules.rare_share * (counts.agg(F.sum("n_words")).first()[0] or 0))
-
-    spread = grams.groupBy("seed").agg(F.count("*").alias("n_rows"), F.count_distinct("item").alias("n_items"))
-    spread = stage(spread.join(counts.drop("n_words"), "seed", "left").fillna(0, "contexts"))
-    alike = Window.partitionBy("part", "kind")
-    usual_items, usual_contexts = (F.percentile(name, 0.5).over(alike) for name in ("n_items", "contexts"))
-    stock = rules.stock_factor * F.greatest(usual_contexts, F.lit(rare))
-    limits = {
-        "most_items": F.greatest(usual_items, F.lit(rules.template_items)),
-        "most_contexts": F.when(F.col("kind") == "short", rare).otherwise(stock),
-    }
-    graded = salted_join(grams, spread, ["seed"], spread_by=["part"]).withColumns(limits)
-    everywhere = F.expr("tiny OR contexts <= most_contexts").alias("everywhere")
-    return graded.where("n_items <= most_items").select("seed", "part", everywhere)
-
-
-def _cut_items(rules: LeakRules, texts: pa.Array) -> list[list[list[tuple]]]:
-    """Per item its parts, each with its words, its distinct words, and its shorter and longer n-grams."""
-    words, n = folded_words(texts), rules.seed_words
-    short, long = words.grams(n).view(np.int64), words.grams(n + 1).view(np.int64)
-
-    def part(start: int, end: int) -> tuple:
-        hashes = words.hashes[start:end]
-        return _packed(hashes), np.unique(hashes).view(np.int64), short[start : end - n + 1], long[start : end - n]
-
-    items = []
-    for first, end in pairwise(words.bounds.tolist()):
-        size = min(end - first, rules.part_words)
-        starts = [*range(first, end - size, rules.part_words // 2), end - size] if size >= n else []
-        items.append([part(start, start + size) for start in starts])
-    return [items]
-
-
-def _find_contexts(seed_words: int, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``wanted`` n-grams of both lengths with their contexts, and under a null seed the number of all words."""
-    for texts in (part for batch in batches for part in slices(batch.column(0))):
-        words, nothing = folded_words(texts), pa.nulls(1, pa.int64())
-        yield pa.record_batch({"seed": nothing, "context": nothing, "n_words": [len(words.hashes)]})
-        for n in (seed_words, seed_words + 1):
-            grams = words.grams(n)
-            at = words.fit(wanted.find(grams), n)
-            seeds, contexts = grams[at].view(np.int64), words.contexts(at, n).view(np.int64)
-            yield pa.record_batch({"seed": seeds, "context": contexts, "n_words": np.zeros_like(seeds)})
-
-
-def _cut_passages(rules: LeakRules, seeds: _Sieve, margin: int, texts: pa.Array) -> list[list[list[tuple]]]:
+    pairs = stage(seeds.join(hits, spread_by="passage").select("passage", "target").distinct())
+    pairs = Lookup(targets.table.drop("seeds"), "target").join(pairs, spread_by="passage")
+    pairs = pairs.join(passages.drop("seeds"), "passage")
+    shape = f"{pairs.drop('words', 'item_words').schema.toDDL()}, points long, first_word long, last_word long"
+    measure = F.col("points") / MATCH
+    leaks = pairs.mapInArrow(_align_pairs, shape).where(measure >= F.col("needed"))
+    leaks = leaks.withColumns({"score": measure / F.col("size"), "aligned_words": measure})
+    return Lookup(targets.owners, "target").join(stage(_without_explained_templates(leaks)), spread_by="key")
+
+
+def _without_explained_templates(leaks: DataFrame) -> DataFrame:
+    """Leave out template wording that lies within the leak of a particular item."""
+
+    def encloses(span: Column) -> Column:
+        return (span["first_word"] <= F.col("first_word")) & (F.col("last_word") <= span["last_word"])
+
+    own_span = F.when(~F.col("is_template"), F.struct("first_word", "last_word"))
+    placed = leaks.withColumn("own_spans", F.collect_set(own_span).over(Window.partitionBy("passage")))
+    return placed.where(~(F.col("is_template") & F.exists("own_spans", encloses))).drop("own_spans")
+
+
+def _cut_passages(
+    vocabulary: BloomFilter, likely: BloomFilter, shapes: Sequence[Sequence[int]], margin: int, texts: pa.Array
+) -> list[list[list[tuple]]]:
     """Per text its passages: the likely seeds of one stretch of words, with ``margin`` words around them."""
-    words = folded_words(texts)
-    stretches = defaultdict(list)
-    for n in (rules.seed_words, rules.seed_words + 1):
-        grams = words.grams(n)
-        at = words.fit(seeds.find(words, grams, margin, rules.least_words), n)
-        owners = words.text_of(at)
-        hits = np.column_stack([owners, at - words.bounds[owners], grams[at].view(np.int64)])
-        for text, place, seed in hits.tolist():
+    words, stretches = folded_words(texts), defaultdict(list)
+    size = len(words.hashes)
+    known = np.zeros(size + max(map(max, shapes)), bool)
+    known[vocabulary.find(words.hashes)] = True
+    for shape in shapes:
+        at = np.flatnonzero(reduce(np.logical_and, (known[offset : offset + size] for offset in shape)))
+        at = words.fit(at[likely.find(seed_hashes(words.hashes, at, shape))], shape[-1] + 1)
+        owners, seeds = words.text_of(at), seed_hashes(words.hashes, at, shape).view(np.int64)
+        for text, place, seed in np.column_stack([owners, at - words.bounds[owners], seeds]).tolist():
             stretches[text, place // _PASSAGE_WORDS].append((place, seed))
 
     passages = [[] for _ in range(len(texts))]
@@ -226,7 +113,7 @@ def _cut_passages(rules: LeakRules, seeds: _Sieve, margin: int, texts: pa.Array)
         places, found = zip(*hits)
         start = max(min(places) - margin, 0)
         around = words.hashes[words.bounds[text] : words.bounds[text + 1]][start : max(places) + margin]
-        passages[text].append((start, _packed(around), sorted(set(found))))
+        passages[text].append((start, packed(around), sorted(set(found))))
     return [passages]
 
 
@@ -235,17 +122,12 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points, first, last = align(_unpacked(batch["item_words"]), _unpacked(batch["words"]))
         start = batch["start"].to_numpy()
         yield (
-            batch.drop_columns("words")
+            batch.drop_columns(["words", "item_words"])
             .append_column("points", pa.array(points))
             .append_column("first_word", pa.array(start + first))
             .append_column("last_word", pa.array(start + last))
         )
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """Four bytes per word, which is plenty to tell apart the words of two short passages."""
-    return hashes.astype("<u4").tobytes()
-
-
 def _unpacked(passages: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(packed, "<u4") for packed in passages.to_pylist()]
+    return [np.frombuffer(words, "<u4") for words in passages.to_pylist()]

@@ -33,13 +33,6 @@ class Words:
             grams[:-step] += self.hashes[step:]
         return grams
 
-    def contexts(self, positions: np.ndarray, n: int) -> np.ndarray:
-        """A hash of the two words around the ``n`` from each position. The edge of a text counts as a word."""
-        owners = self.text_of(positions)
-        before = self.hashes[positions - 1] * (positions > self.bounds[owners])
-        after = self.hashes.take(positions + n, mode="clip") * (positions + n < self.bounds[owners + 1])
-        return before * _ODD + after
-
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text to which each word position belongs."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
