@@ -1,9 +1,12 @@
 """Licence notices, tags and expressions. The notices here are made up and license nothing."""
 
+import random
+import time
+
 import pytest
 
 from tests.llm.corpus import CLASHING, documents, prose, tuples, with_clashes
-from tideway.llm.license_expressions import Restriction, evaluate
+from tideway.llm.license_expressions import FAMILIES, Restriction, evaluate
 from tideway.llm.licenses import scan_licenses
 
 
@@ -57,6 +60,39 @@ def test_conditions_count_in_any_spelling_and_in_addresses(spark):
     assert dict(tuples(scan_licenses(documents(spark, list(expected))), "text", "restriction")) == expected
 
 
+def test_expressions_equal_the_trees_that_they_were_written_from():
+    chance = random.Random(0)
+
+    def tree(depth: int, inside: str) -> tuple[str, Restriction]:
+        if not depth or chance.random() < 0.2:
+            return f"{(family := chance.choice(list(FAMILIES)))}-1.0", FAMILIES[family]
+        operator, pick = chance.choice([("or", min), ("and", max)])
+        (left, one), (right, other) = tree(depth - 1, operator), tree(depth - 1, operator)
+        text = f"{left} {operator} {right}"
+        return f"({text})" if (inside, operator) == ("and", "or") or chance.random() < 0.2 else text, pick(one, other)
+
+    for text, restriction in (tree(4, "or") for _ in range(500)):
+        assert evaluate(text)[0] == restriction
+
+
+def test_copyleft_is_not_lost_to_loose_words_quotes_or_a_cut(spark):
+    expected = {
+        "SPDX-License-Identifier: GPL-3.0 with no warranty": (["gpl"], "copyleft"),
+        "SPDX-License-Identifier: AGPL-3.0 with modifications": (["agpl"], "copyleft"),
+        '{"SPDX-License-Identifier": "GPL-3.0"}': (["gpl"], "copyleft"),
+        "SPDX-License-Identifier: (GPL-3.0 OR": (["gpl", "other"], "unknown"),
+    }
+    scanned = scan_licenses(documents(spark, list(expected))).collect()
+    assert {row.text: (row.labels, row.restriction) for row in scanned} == expected
+
+
+def test_a_megabyte_of_chained_tags_takes_seconds(spark):
+    start = time.monotonic()
+    scanned = scan_licenses(documents(spark, ["SPDX-License-Identifier:MIT OR " * 35_000]))
+    assert tuples(scanned.selectExpr("size(findings)", "labels")) == [(35_000, ["mit", "other"])]
+    assert time.monotonic() - start < 60
+
+
 def test_odd_rows(spark):
     rows = [
         (0, None),
@@ -74,7 +110,7 @@ def test_odd_rows(spark):
         (1, 0, [], None, 0),
         *[(2, 3, ["all-rights-reserved"], "reserved", 0.8)] * 2,
         (3, 400_005, ["all-rights-reserved", "apache"], "permissive", pytest.approx(0.96)),
-        (4, 5, ["other"], "unknown", 0.8),
+        (4, 5, ["mit", "other"], "unknown", 0.8),
         (None, 4, [], None, 0),
     ]
     assert scan_licenses(documents(spark, [])).count() == 0

@@ -30,6 +30,17 @@ FAMILIES = {
 }
 OTHER = "other"
 
+# How the SPDX identifiers begin of the exceptions that allow linking without passing copyleft on.
+LINKING_EXCEPTIONS = (
+    "classpath-exception",
+    "ecos-exception",
+    "fltk-exception",
+    "gcc-exception",
+    "gnat-exception",
+    "ocaml-lgpl-linking-exception",
+    "wxwindows-exception",
+)
+
 _FAMILY = re.compile(f"(?:{'|'.join(sorted(FAMILIES, key=len, reverse=True))})(?![a-z0-9])")
 _TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?)")
 _PRECEDENCE = {"(": 0, "or": 1, "and": 2, "with": 3}
@@ -39,20 +50,18 @@ def evaluate(text: str, start: int = 0) -> tuple[Restriction, set[str], int] | N
     """The restriction, licence families and end of the expression at ``start`` of a lower-case ``text``.
 
     ``or`` is a choice and takes the lighter side, ``and`` takes the heavier, and ``with`` names an
-    exception, which makes copyleft weak. They bind ever more tightly in that order. The expression
-    ends where no operator follows. A malformed one gives None.
+    exception, which makes copyleft weak if it is a linking exception. They bind ever more tightly in
+    that order. The expression ends where no operator follows. A malformed one gives None.
     """
-    parsed = _to_postfix(text, start)
-    if parsed is None:
+    postfix, end = _to_postfix(text, start)
+    if end is None:
         return None
-    postfix, end = parsed
     families: set[str] = set()
 
     def restriction(operand: str | Restriction) -> Restriction:
         if isinstance(operand, Restriction):
             return operand
-        family = known[0] if (known := _FAMILY.match(operand)) else OTHER
-        families.add(family)
+        families.add(family := _family(operand))
         return FAMILIES.get(family, Restriction.UNKNOWN)
 
     operands: list[str | Restriction] = []
@@ -65,14 +74,24 @@ def evaluate(text: str, start: int = 0) -> tuple[Restriction, set[str], int] | N
             operands.append((min if token == "or" else max)(restriction(left), restriction(right)))
         elif isinstance(left, str) and isinstance(right, str):
             base = restriction(left)
-            operands.append(Restriction.WEAK_COPYLEFT if base == Restriction.COPYLEFT else base)
+            is_lifted = base == Restriction.COPYLEFT and right.startswith(LINKING_EXCEPTIONS)
+            operands.append(Restriction.WEAK_COPYLEFT if is_lifted else base)
         else:
             return None
     return restriction(operands[0]), families, end
 
 
-def _to_postfix(text: str, position: int) -> tuple[list[str], int] | None:
-    """Dijkstra's shunting yard. It needs no recursion, so any depth of brackets is safe."""
+def families_read(text: str, start: int = 0) -> set[str]:
+    """The families that an expression names before it ends or breaks off."""
+    return {_family(token) for token in _to_postfix(text, start)[0] if token not in _PRECEDENCE}
+
+
+def _family(identifier: str) -> str:
+    return known[0] if (known := _FAMILY.match(identifier)) else OTHER
+
+
+def _to_postfix(text: str, position: int) -> tuple[list[str], int | None]:
+    """Dijkstra's shunting yard, safe for any depth of brackets. An expression that breaks off has no end."""
     output, waiting = [], []
     depth, wants_operand = 0, True
     while found := _TOKEN.match(text, position):
@@ -95,4 +114,4 @@ def _to_postfix(text: str, position: int) -> tuple[list[str], int] | None:
         else:
             break
         position = found.end()
-    return None if wants_operand or depth else (output + waiting[::-1], position)
+    return output + waiting[::-1], None if wants_operand or depth else position

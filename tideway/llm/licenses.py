@@ -6,6 +6,7 @@ legal advice.
 """
 
 import math
+import re
 import string
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tideway.llm.batches import annotate
 from tideway.llm.columns import utf8
-from tideway.llm.license_expressions import FAMILIES, OTHER, Restriction, evaluate
+from tideway.llm.license_expressions import FAMILIES, OTHER, Restriction, evaluate, families_read
 
 RESERVED = "all-rights-reserved"
 
@@ -71,6 +72,8 @@ NOTICES = BASE_NOTICES | _COMMONS_NOTICES | {
     "all rights reserved": RESERVED,
 }
 TAG = "spdx license identifier"
+# What stands between a tag and its expression in comments, in JSON and in settings files.
+_AFTER_TAG = re.compile(r"""["']?[ \t]*+[:=]?[ \t]*+["']?""")
 
 # How likely it is that a well-formed tag, or any other finding, really states the terms of its text.
 _TAG_CONFIDENCE, _NOTICE_CONFIDENCE = 1.0, 0.8
@@ -87,12 +90,14 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     Words are runs of ASCII letters and digits and of any other characters beyond ASCII, with A to Z
     in lower case; ``n_words`` counts them. ``findings`` lists every place, overlapping or not, where
     the words of one of ``notices`` or of a tag stand in a row: its phrase, its first word from 0, its
-    span in code points, and its labels and restriction. A malformed expression is labelled ``other``.
+    span in code points, and its labels and restriction. An expression ends at the next tag at the latest.
+    A malformed one is labelled ``other``, beside the licences that it does name.
 
     ``labels`` gathers their labels in order. ``restriction`` is the heaviest one found, though "all
     rights reserved" counts only where nothing grants any. ``score`` is the confidence that the text
     states its terms. A text without findings, such as a null or empty one, has no labels, a null
     restriction and the score 0. Columns of these names are replaced; others and repeated rows stay.
+    Long texts take linear time, and an empty table gives an empty one.
     """
     return annotate(documents, utf8("text"), _SCHEMA, partial(_scan_all, dict(notices)))
 
@@ -117,13 +122,20 @@ def _scan(automaton: ahocorasick.Automaton, notices: dict[str, str], text: bytes
     edges = np.searchsorted(np.flatnonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80), edges)
     characters = text.decode()
     findings, restrictions, confidence = [], set(), {}
+    tags = [first for first, _, phrase in places if phrase == TAG]
+    next_tag = dict(zip(tags, (int(edges[2 * first]) for first in tags[1:])))
     for first, last, phrase in places:
         start, end = int(edges[2 * first]), int(edges[2 * last + 1])
         label = notices.get(phrase, OTHER)
         labels, sure = {label}, _NOTICE_CONFIDENCE
         restriction = Restriction.RESERVED if label == RESERVED else FAMILIES.get(label, Restriction.UNKNOWN)
-        if phrase == TAG and (stated := evaluate(characters, end + characters.startswith(":", end))):
-            (restriction, labels, end), sure = stated, _TAG_CONFIDENCE
+        if phrase == TAG:
+            stretch = characters[end : next_tag.get(first)]
+            opening = _AFTER_TAG.match(stretch).end()
+            if stated := evaluate(stretch, opening):
+                restriction, labels, end, sure = *stated[:2], end + stated[2], _TAG_CONFIDENCE
+            else:
+                labels |= families_read(stretch, opening)
         findings.append((phrase, first, start, end, sorted(labels), restriction.name.lower()))
         restrictions.add(restriction)
         confidence[phrase] = max(sure, confidence.get(phrase, 0))
