@@ -8,8 +8,10 @@ import tracemalloc
 import pytest
 
 from tests.llm.corpus import prose, tuples, with_clashes
+from tideway.llm import warc
 from tideway.llm.warc import NO_URL, read_archives, restore_revisits, salvage_archives, write_archives
 from tideway.llm.warc_format import Gap, Record, build_record, salvage, sha1_base32
+from tideway.sources.files import touch
 
 PAGES = "page_id long, url string, html string"
 
@@ -56,6 +58,19 @@ def test_files_are_plain_gzip_of_bounded_size(spark, tmp_path):
     assert sum(gzip.decompress(content).count(b"WARC/1.1\r\nWARC-Type: response\r\n") for content in files) == 200
 
 
+@pytest.mark.parametrize("name", ["run[1]", "a{b}"])
+def test_tasks_name_the_archives_in_any_folder_before_it_is_marked_finished(spark, tmp_path, monkeypatch, name):
+    def mark(session, path: str) -> None:
+        assert not [*(tmp_path / name).glob("_SUCCESS"), *(tmp_path / name).glob("*.txt")]
+        touch(session, path)
+
+    monkeypatch.setattr(warc, "touch", mark)
+    monkeypatch.delattr(warc, "rename")
+    write_archives(spark.createDataFrame([(1, "u", "a"), (2, "u", "b")], PAGES).coalesce(1), f"{tmp_path}/{name}")
+    assert tuples(read_archives(spark, f"{tmp_path}/{name}"), "payload") == [(b"a",), (b"b",)]
+    assert (tmp_path / name / "_SUCCESS").exists()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), f"{tmp_path}/w")
     assert read_archives(spark, f"{tmp_path}/w").count() == 0

@@ -25,7 +25,9 @@ from tideway.llm.columns import or_empty
 from tideway.llm.warc_format import Gap, Record, build_record, salvage, sha1_base32
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.skew import salted_join
-from tideway.sources.output import Output, matching, rename, stage
+from tideway.patterns.staging import concurrently
+from tideway.sources.files import literal, rename, touch
+from tideway.sources.output import Output, stage
 
 NO_URL = "about:invalid"
 
@@ -34,6 +36,7 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _ROW_BYTES = 1 << 18
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ENTRIES = """archive string, start long, end long, damage string, record_type string, page_id long, url string,
     refers_to long, payload_bytes long, payload_digest string, fields map<string, string>, payload binary"""
 
@@ -52,7 +55,8 @@ def write_archives(
     at least ``min_revisit_bytes``, the smallest ``page_id`` is a ``response`` and the others are
     ``revisit`` records that refer to it; null ids come last. Rows that repeat both id and payload
     give the same record again. A null html is empty, a null or empty url is ``NO_URL``, and spaces
-    and control characters in urls are percent-encoded. Other columns are ignored.
+    and control characters in urls are percent-encoded. Other columns are ignored, and no pages give no
+    records. The folder gets its ``_SUCCESS`` file once all archives have their names.
     """
     payloads = pages.select(
         F.col("page_id").cast("long"),
@@ -66,10 +70,10 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pack = partial(_pack, date, compression_level, min(archive_bytes, _ROW_BYTES))
     rows = map_rows(marked.select("page_id", "url", "payload", "digest", "first_id"), pack, "members binary")
-    writer = rows.select(F.col("members").cast("string")).write
+    writer = rows.select(F.col("members").cast("string")).write.option(_MARK_SUCCESS, False)
     writer.option("maxRecordsPerFile", max(archive_bytes // _ROW_BYTES, 1)).text(folder, "none", lineSep="\0")
-    for path in matching(pages.sparkSession, f"{folder}/part-*.txt"):
-        rename(pages.sparkSession, path, path.removesuffix(".txt") + ".warc.gz")
+    _name_archives(pages.sparkSession, folder)
+    touch(pages.sparkSession, f"{folder}/_SUCCESS")
 
 
 def read_archives(spark: SparkSession, path: str, whole_bytes: int = 64 << 20) -> DataFrame:
@@ -86,7 +90,7 @@ def read_archives(spark: SparkSession, path: str, whole_bytes: int = 64 << 20) -
     That needs a file system that pyarrow can open. On any other they come in one piece like the small
     ones, with a warning, and Spark refuses those beyond 2 GB.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal(path))
     sources, is_large = files.select("path", "content"), F.col("length") > whole_bytes
     large = files.where(is_large).select("path", F.lit(None).cast("binary"))
     if (example := large.first()) and _can_stream(example.path):
@@ -161,9 +165,40 @@ def _page_record(
     return build_record(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Spark's writer calls its files ``.txt``. Tasks rename them, unless only Spark can reach their file system."""
+    written = stage(spark.read.format("binaryFile").load(literal(folder)).select("path"))
+    if not (example := written.first()):
+        return
+    try:
+        _open(example.path).close()
+    except (OSError, pa.ArrowException):
+        concurrently(spark, (partial(rename, spark, path, _final(path)) for (path,) in written.toLocalIterator()))
+    else:
+        map_rows(written, _rename, "path string").count()
+
+
+def _rename(paths: Iterator[tuple[str]]) -> Iterator[tuple[str]]:
+    """A task that is run again finds some of its files renamed already."""
+    for (path,) in paths:
+        files, name = _locate(path)
+        old, new = files.get_file_info([name, _final(name)])
+        if old.is_file or not new.is_file:
+            files.move(name, _final(name))
+        yield (_final(path),)
+
+
+def _final(path: str) -> str:
+    return path.removesuffix(".txt") + ".warc.gz"
+
+
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Find a file by the name that Spark gives it, which is not percent-encoded."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
 def _open(path: str) -> pa.NativeFile:
-    """Open a file by the name that Spark gives it, which is not percent-encoded."""
-    files, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    files, name = _locate(path)
     return files.open_input_file(name)
 
 
