@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import CLASHING, documents, tuples, with_clashes
 from tideway.llm.line_dedup import LineRuns, drop_common_lines, hash_lines, strip_lines
+from tideway.sources.output import Output
 
 
 def plan(rows) -> str:
@@ -48,6 +49,13 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_common_lines(documents(spark, [])).count() == 0
 
 
+def test_runs_can_lie_in_a_folder_of_any_name(spark, tmp_path):
+    output = Output(spark, tmp_path / "run[1] a{b}")
+    for number in range(2):
+        LineRuns(output, min_documents=2).add(number, hash_lines(documents(spark, [(number, f"footer\n{number}")])))
+    assert LineRuns(output, min_documents=2).common_lines().count() == 1
+
+
 def test_runs_are_compacted_reopened_and_never_counted_twice(spark, output):
     def batch(number: int):
         return hash_lines(documents(spark, [(number, f"footer\nown {number}\npair {number // 2}")]))

@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from tideway.llm.columns import document_key, or_empty, unused_name
 from tideway.patterns.skew import salted_join
 from tideway.patterns.staging import evaluate_once
-from tideway.sources.output import Output, matching, stage
+from tideway.sources.files import exists, names_in
+from tideway.sources.output import Output, stage
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _RUN_SCHEMA = "line_hash binary, n_documents long"
+# Spark's option for taking the location of a table for a pattern. Escaping would not do, as it is also written to.
+_AS_PATTERN = "__globPaths__"
 _RUN_NAME = re.compile(r"level(\d+)_batches(\d+)to(\d+)_buckets(\d+)_common(\d+)_\w+$")
 
 
@@ -61,8 +64,9 @@ class LineRuns:
 
     def runs(self) -> list[Run]:
         """The runs that no other run has absorbed, oldest first."""
-        folders = (marker.removesuffix("/_SUCCESS") for marker in matching(self.spark, self.output.path("*/_SUCCESS")))
-        finished = [Run(path, *map(int, name.groups())) for path in folders if (name := _RUN_NAME.search(path))]
+        names = filter(None, map(_RUN_NAME.match, names_in(self.spark, self.output.folder)))
+        written = (Run(self.output.path(name[0]), *map(int, name.groups())) for name in names)
+        finished = [run for run in written if exists(self.spark, f"{run.path}/_SUCCESS")]
         current: list[Run] = []
         for run in sorted(finished, key=lambda run: (run.first, -run.last)):
             if not current or run.first > current[-1].last:
@@ -107,13 +111,15 @@ class LineRuns:
         name = f"level{level}_batches{first}to{last}_buckets{self.buckets}_common{self.min_documents}"
         buckets = counts.repartition(self.buckets, "line_hash").write.bucketBy(self.buckets, "line_hash")
         with self._passing_table() as table:
-            buckets.sortBy("line_hash").saveAsTable(table, "parquet", path=self.output.path(f"{name}_{table}"))
+            writer = buckets.sortBy("line_hash").option(_AS_PATTERN, False)
+            writer.saveAsTable(table, "parquet", path=self.output.path(f"{name}_{table}"))
 
     def _read(self, run: Run) -> DataFrame:
+        source = f"parquet OPTIONS ({_AS_PATTERN} false)"
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.buckets} BUCKETS"
         location = run.path.replace("\\", "\\\\").replace("'", "\\'")
         with self._passing_table() as table:
-            self.spark.sql(f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION '{location}'")
+            self.spark.sql(f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING {source} {layout} LOCATION '{location}'")
             return self.spark.table(table)
 
     @contextmanager

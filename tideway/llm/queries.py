@@ -28,6 +28,7 @@ from tideway.llm.additive import AdditiveModel
 from tideway.llm.columns import or_empty
 from tideway.llm.labelled import is_held_out
 from tideway.llm.vocabulary import Vocabulary, read_vocabulary
+from tideway.sources.files import literal
 from tideway.sources.output import Output
 from tideway.sources.tables import table_path
 
@@ -38,7 +39,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(literal(table_path(data_dir, name)))
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
