@@ -1,5 +1,7 @@
 """Toxicity and quality: held-out accuracy, what they may learn from, and odd rows."""
 
+import math
+import operator
 import random
 from collections import Counter
 
@@ -51,7 +53,39 @@ def test_insults_are_found_wherever_they_stand(spark, toxicity_model):
     texts = [prose("new"), abusive(999), long_text, f"{long_text} ZORKFACE, FRÄZZWIT “snerdly” quoxbrain!"]
     scores = dict(tuples(toxicity.score_toxicity(documents(spark, texts), toxicity_model), "doc_id", "score"))
     assert scores[0] < 0.3 < scores[1]
-    assert scores[2] < 0.3 and scores[3] > 100 * scores[2]
+    assert scores[2] < 0.3 < scores[3] and scores[3] > 100 * scores[2]
+
+
+def test_abuse_stays_flagged_in_250_kb_of_clean_text_which_alone_stays_clean(spark, large_data_dir):
+    corpus, labels = (queries.read(spark, large_data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(corpus, queries.training_labels(spark, large_data_dir))
+    held_out = corpus.where(is_held_out()).join(labels, "doc_id")
+    judged = tuples(toxicity.score_toxicity(held_out, model).fillna(""), "text", "toxic", "score")
+    flagged = [text for text, toxic, score in judged if toxic and score >= 0.3]
+    clean, chance = [text for text, toxic, score in judged if not toxic and score < 0.3], random.Random(0)
+    fillers = ["\n".join(chance.sample(clean, 200))[:250_000] for _ in range(20)]
+    texts = [*fillers, *(f"{text}\n{chance.choice(fillers)}" for text in flagged)]
+    scores = tuples(toxicity.score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    verdicts = [score >= 0.3 for _, score in scores]
+    assert len(flagged) > 100 and all(verdicts[20:]) and sum(verdicts[:20]) <= 2
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, toxicity_model):
+    levels = toxicity._Levels(toxicity_model.dictionaries)
+
+    def plain(text: str) -> float:
+        found = [levels[word.encode()] for word in text.lower().split()]
+        counts = [
+            max(sum(level > threshold for level in found[start : start + length]) for start in range(len(found)))
+            for threshold in range(len(toxicity.THRESHOLDS))
+            for length in toxicity.PASSAGES
+        ]
+        features = [1, *map(math.log1p, counts), *(math.log(max(count, 1)) for count in counts)]
+        return 1 / (1 + math.exp(-sum(map(operator.mul, features, toxicity_model.weights))))
+
+    texts = [abusive(1, 20), abusive(2, 400), prose(3, 300), "snerdly"]
+    scores = tuples(toxicity.score_toxicity(documents(spark, texts), toxicity_model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(plain, texts)))
 
 
 def test_the_dictionaries_are_separate(toxicity_model):

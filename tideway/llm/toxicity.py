@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. A window of a document
 that compresses to fewer bytes with the first is nearer to toxic text. A logistic fit then weighs
-how many windows pass each of several thresholds, which calibrates them into a probability.
+how many windows of the document's worst passages pass each of several thresholds, which calibrates them
+into a probability. No weight is negative, so no amount of clean text around abuse can lower its score.
 
 Abuse is a few words in otherwise ordinary prose, and two things follow from that. Windows are one
 word wide, because in wider ones the ordinary neighbors drown the few bytes that an insult saves.
@@ -32,7 +33,12 @@ from tideway.sources.output import stage
 # The share of a window's compressed length that the toxic dictionary saves over the ordinary one.
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)
 
+# The lengths, in windows, of the passages that slide over a text.
+PASSAGES = (32, 256)
+
 _FOLDS = 4
+# Long texts have more chances to look toxic somewhere. So the fit also sees this many ordinary ones joined together.
+_JOINED_TEXTS = (8, 64)
 # Log-likelihood ratio from which a window counts as typical of toxic text: odds of about 8,000 to 1 against chance.
 _MIN_EVIDENCE = 9.0
 _STEM_BYTES = range(4, 9)
@@ -51,7 +57,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, and the calibrated weights of the counts of windows at each threshold."""
+    """Dictionaries, and the calibrated weights of the most windows that a passage has at each threshold."""
 
     dictionaries: Dictionaries
     weights: np.ndarray
@@ -95,13 +101,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, to every row. There is no shuffle.
 
     It depends on the text alone, and is 0 for one that is null or has no words. An existing
-    ``score`` is replaced; other columns and repeated rows stay.
+    ``score`` is replaced; other columns and repeated rows stay, and an empty table gives an empty one.
     """
     levels = _Levels(model.dictionaries)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        counts = levels.count(_windows(texts))
-        return [sigmoid((_features(counts) * model.weights).sum(axis=1)) * (counts[:, 0] > 0)]
+        found = list(map(levels.of, _windows(texts)))
+        return [sigmoid((_features(found) * model.weights).sum(axis=1)) * [len(windows) > 0 for windows in found]]
 
     return annotate(documents, utf8("text"), "score double", score)
 
@@ -134,17 +140,23 @@ class _Levels(dict):
         level = self[window] = bisect_right(THRESHOLDS, (ordinary - toxic) / max(ordinary - overhead, 1))
         return level
 
-    def count(self, examples: Iterable[Iterable[bytes]]) -> np.ndarray:
-        """Per text, the number of its different windows, and of those at or above each threshold."""
-        width = len(THRESHOLDS) + 1
-        levels = (np.fromiter(map(self.__getitem__, set(windows)), int) for windows in examples)
-        counts = np.reshape([np.bincount(found, minlength=width) for found in levels], (-1, width))
-        return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+    def of(self, windows: Sequence[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, windows), np.int8, len(windows))
+
+
+def _worst_passages(levels: np.ndarray) -> list[int]:
+    """For each threshold and length of passage, the most windows that any one passage has at or above it."""
+    counts = []
+    for level in range(len(THRESHOLDS)):
+        at = np.flatnonzero(levels > level)
+        counts += ((np.searchsorted(at, at + length) - np.arange(len(at))).max(initial=0) for length in PASSAGES)
+    return counts
 
 
-def _features(counts: np.ndarray) -> np.ndarray:
-    """1 and the logs of the counts, also without the first window, since one alone may be chance."""
-    return np.column_stack([np.ones(len(counts)), np.log1p(counts), np.log(np.maximum(counts[:, 1:], 1))])
+def _features(levels: Iterable[np.ndarray]) -> np.ndarray:
+    """Per text, 1 and the logs of its counts, also without the first window, since one alone may be chance."""
+    counts = np.reshape(list(map(_worst_passages, levels)), (-1, len(THRESHOLDS) * len(PASSAGES)))
+    return np.column_stack([np.ones(len(counts)), np.log1p(counts), np.log(np.maximum(counts, 1))])
 
 
 def _windows(texts: pa.Array) -> Iterable[list[bytes]]:
@@ -156,18 +168,23 @@ def _windows(texts: pa.Array) -> Iterable[list[bytes]]:
 def _fit(examples: Sequence[list[bytes]], labels: np.ndarray, weights: np.ndarray, size: int) -> ToxicityModel:
     """Calibrate on texts that their dictionaries have not seen, then train the dictionaries on all."""
     lessons = _in_new_contexts(examples, labels)
-    counts = np.zeros((len(labels), len(THRESHOLDS) + 1))
-    calibrated = np.zeros(_features(counts).shape[1])
+    calibrated = np.zeros(_features([]).shape[1])
     if len(np.unique(labels)) < 2:
         calibrated[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     else:
         # Dealing the texts out label by label gives every fold its share of the toxic ones.
         folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+        found = np.empty(len(labels), object)
         for number in range(_FOLDS):
-            seen, unseen = np.flatnonzero(folds != number), np.flatnonzero(folds == number)
+            seen = np.flatnonzero(folds != number)
             levels = _Levels(_train([lessons[i] for i in seen], labels[seen], size))
-            counts[unseen] = levels.count(examples[i] for i in unseen)
-        calibrated = _logistic_weights(_features(counts), labels, weights)
+            for unseen in np.flatnonzero(folds == number):
+                found[unseen] = levels.of(examples[unseen])
+        clean = found[labels == 0]
+        joined = [np.concatenate(clean[end - n : end]) for n in _JOINED_TEXTS for end in range(n, len(clean) + 1, n)]
+        more = (0, len(joined))
+        features = _features([*found, *joined])
+        calibrated = _rising_weights(features, np.pad(labels, more), np.pad(weights, more, constant_values=1))
     return ToxicityModel(_train(lessons, labels, size), calibrated)
 
 
@@ -219,6 +236,17 @@ def _content(worth: dict[bytes, float], size: int) -> bytes:
     return b" ".join([b" " * 8, *ranked, b""])[-size:]
 
 
+def _rising_weights(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A logistic fit in which only the first weight may be negative. Others that would be are left out in turn."""
+    used = np.ones(features.shape[1], bool)
+    while True:
+        fitted = np.zeros(len(used))
+        fitted[used] = _logistic_weights(features[:, used], labels, weights)
+        if fitted[1:].min() >= 0:
+            return fitted
+        used[1 + fitted[1:].argmin()] = False
+
+
 def _logistic_weights(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, l2: float = 0.1) -> np.ndarray:
     """Ridge logistic regression by damped Newton steps."""
     fitted = np.zeros(features.shape[1])
@@ -228,4 +256,6 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray, weights: np.ndar
         curvature = features.T * (weights * chance * (1 - chance)) @ features + l2 * np.eye(len(fitted))
         step = np.linalg.solve(curvature, slope)
         fitted += step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-9:
+            break
     return fitted
