@@ -122,6 +122,14 @@ def test_vector_links_equal_comparing_all_pairs(spark, dims, join):
     assert tuples(group_similar_vectors(rows, join)) == expected
 
 
+def test_the_blocks_leave_few_pairs_to_verify_and_each_once():
+    vectors = np.random.default_rng(0).normal(size=(2000, 64))
+    vectors[1000:1100] = vectors[:100] + 0.01
+    pairs = np.hstack(list(SubspaceJoin().candidates(vectors, np.arange(2000), np.arange(2000)))).T.tolist()
+    assert len(pairs) == len(set(map(tuple, pairs))) < 0.003 * 2000 * 1999 / 2
+    assert all([number, 1000 + number] in pairs for number in range(100))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(number, vector, "a") for number, vector in enumerate(unusable * 2)]

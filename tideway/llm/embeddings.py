@@ -3,20 +3,17 @@
 Unit vectors with a cosine of at least ``t`` lie within a squared distance of ``2 - 2t``. A rotation
 spreads that distance over all coordinates, which are split into equal blocks; in at least one block
 such a pair then stays within that block's share of the distance. Each block is range-joined on a
-grid: a vector has its home cell and visits the later cells that its budget reaches. A candidate
-belongs to the first block that finds it, which forms their union without a shuffle of pairs, and
-is verified on the original vectors.
-
-Grids take at least one copy of a vector per block. A label that is too small to repay this has one
-cell for all blocks, whose tasks range-join block after block. Identical vectors are joined once.
-Crowded cells are cut into tiles, and a task returns only counts and a spanning forest. The links
-within a dense group are all counted, so its work grows with the square of its size, though it is
-spread over tasks of bounded size.
+grid, in which a vector meets only the cells that its budget reaches. A candidate belongs to the first
+block that finds it, which forms their union, and only candidates are verified on the original vectors.
+
+A label of any size is cut into tiles, and a task joins one pair of tiles. Shuffling vectors to the cells
+instead would take more copies of each, since at usual thresholds a budget reaches a good part of all cells.
+Identical vectors are joined once, and a task returns only counts and a spanning forest, never pairs.
+The work grows with the square of a label's size, in tasks of bounded size.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -29,79 +26,59 @@ from tideway.sources.output import stage
 
 # Blocks hold whole numbers, so that all tasks agree to the last bit on which block finds a pair first.
 _SCALE = 1 << 14
-_STRIP = 256
-_EVERY_BLOCK = -1
+_PAIRS_AT_ONCE = 1 << 14
+_LINKS_AT_ONCE = 1 << 20
 _GROUP = ["label", "dims"]
-_CELL = [*_GROUP, "block", "cell"]
 
 
 @dataclass(frozen=True)
 class SubspaceJoin:
     """Links vectors from a cosine of ``threshold`` on. The other settings only steer the work.
 
-    ``blocks`` is a power of two. A label of over ``blocks * cell_rows`` vectors gets grids, which are
-    refined until ``cell_rows`` are at home in an average cell. A task compares two tiles of about
-    ``tile_rows`` vectors.
+    ``blocks`` is a power of two. A task joins two tiles of about ``tile_rows`` vectors, on grids that are
+    refined until at most ``cell_rows`` are at home in a cell.
     """
 
     threshold: float = 0.93
     blocks: int = 8
-    cell_rows: int = 2048
-    tile_rows: int = 4096
+    cell_rows: int = 64
+    tile_rows: int = 8192
     seed: int = 0
 
     def __post_init__(self):
         if self.blocks.bit_count() != 1 or not -1 <= self.threshold <= 1:
             raise ValueError("blocks must be a power of two, and threshold a cosine.")
 
-    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeat each vector for every block and cell in which it is at home or a visitor."""
-        for batch in batches:
-            shapes = np.column_stack([batch["dims"], batch["depth"]])
-            for dims, depth in np.unique(shapes, axis=0).tolist():
-                alike = batch.filter((shapes == (dims, depth)).all(axis=1))
-                step = max(1, (1 << 11) >> depth)
-                for start in range(0, len(alike), step):
-                    rows = alike.slice(start, step)
-                    for block, points in enumerate(self._subspaces(_matrix(rows["embedding"]))):
-                        owner, cell, home = _reached_cells(points, depth, self._budget(dims))
-                        yield (
-                            rows.take(owner)
-                            .append_column("block", pa.array(np.full(len(owner), block)))
-                            .append_column("cell", pa.array(cell))
-                            .append_column("home", pa.array(home))
-                        )
-
     def compare(self, tiles: pa.Table) -> pa.Table:
         """The links in a pair of tiles: per ``node`` its ``n_links``, and a smaller node ``low`` of its group."""
-        nodes, copies, home, tile = (tiles[name].to_numpy() for name in ("node", "n_rows", "home", "tile"))
-        own_block, dims, first, second = (tiles[name][0].as_py() for name in ("block", "dims", "first", "second"))
+        tiles = tiles.sort_by("node")
+        nodes, copies, tile = (tiles[name].to_numpy() for name in ("node", "n_rows", "tile"))
+        hosts, guests = (np.flatnonzero(tile == tiles[name][0].as_py()) for name in ("first", "second"))
         vectors = _matrix(tiles["embedding"].combine_chunks())
         squares = (vectors * vectors).sum(axis=1)
-        subspaces, budget = self._subspaces(vectors), self._budget(dims)
-        n_links, root = np.zeros(len(nodes), np.int64), nodes.copy()
-        by_node = np.argsort(nodes)
-
-        hosts, guests = np.flatnonzero(home & (tile == first)), np.flatnonzero(tile == second)
-        for block in range(self.blocks) if own_block == _EVERY_BLOCK else [own_block]:
-            for rows, columns in _sweep(subspaces[block][:, -1], hosts, guests, budget**0.5):
-                found = _within(subspaces[block], rows, columns, budget)
-                busy_rows, busy_columns = found.any(axis=1), found.any(axis=0)
-                rows, columns, found = rows[busy_rows], columns[busy_columns], found[busy_rows][:, busy_columns]
-                if first == second:
-                    found &= ~home[columns] | (nodes[rows, None] < nodes[columns])
-                for earlier in subspaces[:block]:
-                    found &= ~_within(earlier, rows, columns, budget)
-                cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
-                found &= cosines >= self.threshold
-                n_links[rows] += found @ copies[columns]
-                n_links[columns] += copies[rows] @ found
-                left, right = np.nonzero(found)
-                if len(left):
-                    forest = spanning_links(np.append(nodes, root[rows[left]]), np.append(root, root[columns[right]]))
-                    root[by_node[np.searchsorted(nodes, forest["high"], sorter=by_node)]] = forest["low"]
+        n_links, links, n_held = np.zeros(len(nodes), np.int64), [np.zeros((2, 0), np.int64)], 0
+        for pairs in self.candidates(vectors, hosts, guests):
+            cosines = np.einsum("ij,ij->i", *vectors[pairs]) / np.sqrt(squares[pairs].prod(axis=0))
+            links.append(linked := pairs[:, cosines >= self.threshold])
+            np.add.at(n_links, linked.ravel(), copies[linked[::-1].ravel()])
+            if (n_held := n_held + linked.shape[1]) > _LINKS_AT_ONCE:
+                links, n_held = [_forest(links)], 0
+        root, (high, low) = nodes.copy(), _forest(links)
+        root[high] = nodes[low]
         return pa.table({"node": nodes, "n_links": n_links, "low": root}).filter(n_links > 0)
 
+    def candidates(self, vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray) -> Iterator[np.ndarray]:
+        """Each pair of a host and a guest that some block finds, once, in batches of two rows of indexes."""
+        subspaces, budget = self._subspaces(vectors), np.floor(self._budget(vectors.shape[1]))
+        is_self_join = np.array_equal(hosts, guests)
+        for block, points in enumerate(subspaces):
+            for found in _range_join(points, hosts, guests, self.cell_rows, budget):
+                found = found[:, found[0] < found[1]] if is_self_join else found
+                for start in range(0, found.shape[1], _PAIRS_AT_ONCE):
+                    pairs = found[:, start : start + _PAIRS_AT_ONCE]
+                    apart = subspaces[:block, pairs[0]] - subspaces[:block, pairs[1]]
+                    yield pairs[:, (np.einsum("bij,bij->bi", apart, apart) > budget).all(axis=0)]
+
     def _width(self, dims: int) -> int:
         return max(self.blocks, 1 << (dims - 1).bit_length())
 
@@ -133,7 +110,7 @@ def group_similar_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJo
     empty or zero, or has a null or non-finite component, links with nothing. ``n_links`` counts the
     other rows linked directly, so a repeated row links with its copies. ``component_id`` is the
     smallest id that links reach, and the rows that bear it are ``kept``; it is null only if all
-    those ids are. Other columns are ignored.
+    those ids are. Other columns are ignored, and an empty table gives an empty one.
     """
     rows = embeddings.select("vec_id", "label", "embedding", _is_comparable().alias("comparable"))
     # Rows find their node again by these 128 bits, so that their vectors are not shuffled once more.
@@ -143,7 +120,7 @@ def group_similar_vectors(embeddings: DataFrame, join: SubspaceJoin = SubspaceJo
     copies = identical.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
     nodes = stage(copies.withColumns({"node": F.monotonically_increasing_id(), "dims": F.size("embedding")}))
 
-    found = stage(_compare_cells(nodes.drop("first_id", "digest"), join))
+    found = stage(_compare_tiles(nodes.drop("first_id", "digest"), join))
     links = found.where("node != low").select(F.col("node").alias("high"), "low")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = with_component_ids(nodes.select("node", "first_id"), links).join(degrees, "node", "left")
@@ -163,75 +140,58 @@ def _is_comparable() -> Column:
     return F.col("label").isNotNull() & F.coalesce(finite & non_zero, F.lit(False))
 
 
-def _compare_cells(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Place the vectors on their label's grids, cut crowded cells into tiles, and compare pairs of tiles."""
-    groups = nodes.groupBy(_GROUP).agg(F.count("*").alias("n_rows"))
-    large = stage(groups.where(F.col("n_rows") > join.blocks * join.cell_rows))
-    depths = large.select(*_GROUP, F.ceil(F.log2(F.col("n_rows") / join.cell_rows)).alias("depth"))
-    gridded = stage(salted_join(nodes, depths, _GROUP, "left", spread_by=["node"], sizes=large).fillna(0, "depth"))
-    shape = f"{gridded.schema.toDDL()}, block long, cell long, home boolean"
-    in_one_cell = gridded.where("depth = 0").select("*", F.lit(_EVERY_BLOCK), F.lit(0), F.lit(True))
-    placed = gridded.where("depth > 0").mapInArrow(join.place, shape).union(in_one_cell)
-
-    # Visitors are never compared with each other, so they get tiles of their own, which meet only the hosts' tiles.
-    home, host_tiles, visitor_tiles = F.col("home"), F.col("host_tiles"), F.col("visitor_tiles")
-    cells = placed.groupBy(_CELL).agg(
-        F.count("*").alias("n_rows"),
-        F.ceil(F.count_if(home) / join.tile_rows).alias("host_tiles"),
-        F.ceil(F.count_if(~home) / join.tile_rows).alias("visitor_tiles"),
-    )
-    crowded = stage(cells.where(F.col("n_rows") > join.tile_rows))
-    lot, apart = F.xxhash64("node"), ~home & (visitor_tiles > 0)
-    partners = F.when(apart, host_tiles).otherwise(host_tiles + visitor_tiles)
+def _compare_tiles(nodes: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Cut each label into tiles, and compare every pair of them in a group of its own."""
+    groups = stage(nodes.groupBy(_GROUP).agg(F.count("*").alias("n_rows")))
+    tiling = groups.select(*_GROUP, F.ceil(F.col("n_rows") / join.tile_rows).alias("tiles"))
     paired = (
-        salted_join(placed, crowded.drop("n_rows"), _CELL, "left", spread_by=["node"], sizes=crowded)
-        .fillna({"host_tiles": 1, "visitor_tiles": 0})
-        .where(host_tiles > 0)
-        .withColumn("tile", F.when(apart, host_tiles + F.pmod(lot, visitor_tiles)).otherwise(F.pmod(lot, host_tiles)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        salted_join(nodes, tiling, _GROUP, spread_by=["node"], sizes=groups)
+        .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"first": F.least("tile", "partner"), "second": F.greatest("tile", "partner")})
-        .drop("depth", "host_tiles", "visitor_tiles", "partner")
+        .drop("tiles", "partner")
     )
-    return paired.groupBy(*_CELL, "first", "second").applyInArrow(
+    return paired.groupBy(*_GROUP, "first", "second").applyInArrow(
         lambda tiles: join.compare(tiles), "node long, n_links long, low long"
     )
 
 
+def _forest(links: list[np.ndarray]) -> np.ndarray:
+    """Two rows: every linked index but the smallest of its group, and that smallest one."""
+    forest = spanning_links(*np.hstack(links))
+    return np.array([forest["high"], forest["low"]], np.int64)
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Equally long vectors as rows, each scaled by a power of two so that its square cannot overflow."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
 
 
-def _reached_cells(points: np.ndarray, depth: int, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Point, cell and whether it is the point's home, for the cells from home on that lie within ``budget``.
+def _range_join(
+    points: np.ndarray, hosts: np.ndarray, guests: np.ndarray, cell_rows: int, budget: float
+) -> Iterator[np.ndarray]:
+    """The pairs within a squared distance of ``budget``. Each cell's hosts meet only the guests that reach it.
 
-    The grid has ``2 ** depth`` cells, with borders at the quantiles that rotated coordinates follow.
+    The cells come from halving the hosts along one axis after the other. A guest carries its ``gaps`` to
+    the cell along each axis, and is dropped once their squares have ``spent`` the budget.
     """
-    count, axes = points.shape
-    owner, spent = np.arange(count), np.zeros(count)
-    cell, home = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    for axis in range(min(axes, depth)):
-        levels = 1 << (depth - axis + axes - 1) // axes
-        borders = np.rint([NormalDist(0, _SCALE).inv_cdf(level / levels) for level in range(1, levels)])
-        home = home * levels + np.searchsorted(borders, points[:, axis])
-        at = points[owner, axis, None]
-        costs = spent[:, None] + (at - np.clip(at, np.append(-np.inf, borders), np.append(borders, np.inf))) ** 2
-        kept, level = np.nonzero(costs <= budget)
-        owner, cell, spent = owner[kept], cell[kept] * levels + level, costs[kept, level]
-    onward = cell >= home[owner]
-    return owner[onward], cell[onward], (cell == home[owner])[onward]
-
-
-def _sweep(axis: np.ndarray, hosts: np.ndarray, guests: np.ndarray, radius: float) -> Iterator[tuple]:
-    """Strips of hosts in their order along one axis, each with the guests within ``radius`` on that axis."""
-    hosts, guests = hosts[np.argsort(axis[hosts])], guests[np.argsort(axis[guests])]
-    for start in range(0, len(hosts), _STRIP):
-        strip = hosts[start : start + _STRIP]
-        low, high = np.searchsorted(axis[guests], [axis[strip[0]] - radius - 1, axis[strip[-1]] + radius + 1])
-        yield strip, guests[low:high]
-
-
-def _within(points: np.ndarray, rows: np.ndarray, columns: np.ndarray, budget: float) -> np.ndarray:
-    left, right = points[rows], points[columns]
-    return 2 * left @ right.T - (right * right).sum(axis=1) >= ((left * left).sum(axis=1) - np.floor(budget))[:, None]
+    open_cells = [(hosts, guests, np.zeros((len(guests), points.shape[1])), np.zeros(len(guests)), 0)]
+    while open_cells:
+        inside, near, gaps, spent, level = open_cells.pop()
+        if len(inside) <= max(cell_rows, 1):
+            left, right = points[inside], points[near]
+            slack = 2 * left @ right.T - (right * right).sum(axis=1)
+            rows, columns = np.divmod(np.flatnonzero(slack >= (left * left).sum(axis=1)[:, None] - budget), len(near))
+            yield np.array([inside[rows], near[columns]])
+            continue
+        axis, middle = level % points.shape[1], len(inside) // 2
+        inside = inside[np.argpartition(points[inside, axis], middle)]
+        beyond = points[near, axis] - points[inside[middle], axis]
+        for half, outside in ((inside[:middle], beyond), (inside[middle:], -beyond)):
+            gap = np.maximum(outside, gaps[:, axis])
+            total = spent + gap * gap - gaps[:, axis] ** 2
+            reaches = np.flatnonzero(total <= budget)
+            kept = gaps[reaches]
+            kept[:, axis] = gap[reaches]
+            open_cells.append((half, near[reaches], kept, total[reaches], level + 1))
