@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on what the one before it kept.
-``sf_dir`` is the folder of the corpus tables, where labels and benchmark items come from.
+``sf_dir`` is the folder of the corpus tables, where labels and benchmark items come from. Every stage
+reads whole texts of any length, turns an empty table into an empty one, and hands on further columns
+unchanged, even if they are named like its working columns.
 """
 
 from itertools import count
@@ -10,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideway.llm import bpe, decontamination, line_dedup, quality, queries, simhash
-from tideway.sources.files import exists, literal
+from tideway.sources.files import exists, literal, releasing_temporary_folders
 from tideway.sources.output import Output
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them all null and blank ones."""
+    """Drop the documents that the quality classifier rejects, among them all null and blank ones.
+
+    Repeated rows all go or all stay, and a score at the threshold stays.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir), queries.GOOD_FROM)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share. Every row stays, and ``n_chars`` follows its text."""
+    """Take out the lines that ten or more documents share. Every row stays, and ``n_chars`` follows its text.
+
+    Repeated rows count as one document. Null and empty texts stay as they are.
+    """
     cleaned = line_dedup.drop_common_lines(docs, with_counts=False)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -28,17 +36,23 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Null and empty texts form one group."""
+    """Keep the row with the smallest id of each SimHash group. Null and empty texts form one group.
+
+    Of repeated rows, and of rows that tie for the smallest id, exactly one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, verbatim or edited. Null and empty texts hold none.
+
+    Wording that many items share counts too. Repeated rows all go or all stay.
+    """
     return decontamination.drop_leaks(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """Add or replace ``ids`` and ``n_tokens``. A null or empty text has no tokens, and repeated rows stay."""
     return bpe.encode(docs, queries.load_codec()).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
@@ -56,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
 
     A used ``output`` is refused, unless ``resume`` says that it is from a stopped run over the same
     tables. Finished stages are then reused. A half-written one is left where it lies, and written
-    anew as ``<name>_2``, ``<name>_3`` and so on.
+    anew as ``<name>_2``, ``<name>_3`` and so on. A stage's scratch tables go once it is written.
     """
     tables, docs = Output(spark, output), queries.read(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
@@ -64,7 +78,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
         if finished:
             docs = spark.read.parquet(literal(tables.path(table)))
         else:
-            docs = tables.without(table).write(table, apply_stage(spark, docs, sf_dir))
+            with releasing_temporary_folders():
+                docs = tables.without(table).write(table, apply_stage(spark, docs, sf_dir))
     return docs
 
 

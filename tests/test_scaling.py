@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import accumulate, groupby
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -19,7 +20,9 @@ from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import find_runs, range_slices, with_preceding
 from tideway.patterns.staging import shared_folder
 from tideway.plans.inputs import Inputs
+from tideway.sources.files import releasing_temporary_folders
 from tideway.sources.keyed_table import KeyedTable
+from tideway.sources.output import stage
 from tideway.sources.tables import read_table
 from tideway.stores.readings import ReadingArchive
 
@@ -189,6 +192,15 @@ def test_a_compacted_table_holds_only_current_rows(spark, output):
     assert rows_of(spark.read.parquet(output.path("compacted")), "key", "value", "revision") == [("a", 2, 0)]
 
 
+def test_only_the_scratch_tables_of_a_block_are_released(spark, output):
+    before = stage(spark.range(1))
+    with releasing_temporary_folders():
+        inside = stage(before)
+        written = output.write("result", inside)
+    files = (Path(table.inputFiles()[0].removeprefix("file://")) for table in (before, inside, written))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

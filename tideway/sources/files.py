@@ -2,11 +2,16 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from operator import attrgetter
 
 from pyspark.sql import SparkSession
 
+_made_in_block: ContextVar[list] = ContextVar("made_in_block")
+
 
 def literal(path: str) -> str:
     """The pattern that matches just ``path``. Spark's readers would take ``run[1]`` to mean ``run1``."""
@@ -79,9 +84,23 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_block.get([]).append((file_system, location))
     return folder
 
 
+@contextmanager
+def releasing_temporary_folders() -> Iterator[None]:
+    """At the end of the block, remove every :func:`temporary_folder` that this thread made inside it."""
+    token = _made_in_block.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, location in made:
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 @cache
 def _java(jvm, name: str):
     return attrgetter(name)(jvm)

@@ -6,13 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tideway.patterns.staging import concurrently, shared_folder
-from tideway.sources.files import _locate, exists, literal, rename, temporary_folder
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+from tideway.sources.files import exists, literal, temporary_folder
 
 
 def in_few_files(report: DataFrame) -> DataFrame:
