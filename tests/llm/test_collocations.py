@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, tuples, with_clashes
-from tideway.llm import collocations
+from tideway.llm import collocations, phrase_counts
 from tideway.llm.collocations import CollocationRules, find_collocations
+from tideway.llm.phrase_counts import PhraseCounter
 
 SCHEMA = "lang string, text string"
 
@@ -77,18 +78,32 @@ def test_bounds_spare_the_counting_of_most_long_phrases(spark, monkeypatch):
     chance, grown = random.Random(0), set()
     noise = " ".join(chance.choices("abcdefghij", k=30_000))
     rows = [("en", noise), *(("en", f"new{n} york{n}. " * 9) for n in range(6))]
-    count_extensions = collocations.count_extensions
+    extensions = PhraseCounter.extensions
 
-    def recorded(texts, phrases, *arguments):
+    def recorded(counter, phrases, sizes):
         grown.update(row.phrase for row in phrases.collect())
-        return count_extensions(texts, phrases, *arguments)
+        return extensions(counter, phrases, sizes)
 
-    monkeypatch.setattr(collocations, "count_extensions", recorded)
+    monkeypatch.setattr(PhraseCounter, "extensions", recorded)
     rules = CollocationRules(top=5, min_count=3, widening=2)
     assert tuples(find_collocations(spark.createDataFrame(rows, SCHEMA), rules)) == exhaustive(rows, rules)
     assert len(grown) < 15 and sum(a >= 3 for a in all_counts(rows, 3)["en"].values()) > 1000
 
 
+def test_counts_are_exact_over_many_shares_that_arrive_in_small_batches(spark, monkeypatch):
+    session, rows = spark.newSession(), [(lang or "und", text) for lang, text in chatter(1)]
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr(phrase_counts, "TEXT_BYTES_PER_SHARE", 10_000)
+    expected = [
+        (lang, b" ".join(phrase).decode(), a, len(phrase))
+        for lang, counts in all_counts(rows, 2).items()
+        for phrase, a in counts.items()
+        if a >= 2
+    ]
+    counted = PhraseCounter(session.createDataFrame(rows, SCHEMA), min_count=2).words_and_pairs()
+    assert tuples(counted.where("size > 0")) == sorted(expected)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**63 - 3
     counts = spark.createDataFrame([(a, left, right)], "a long, l long, r long")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideway.functions import ColumnOrName, as_column
-from tideway.llm.phrase_counts import count_extensions, count_words_and_pairs
+from tideway.llm.phrase_counts import PhraseCounter
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import top_rows
 from tideway.patterns.skew import salted_join
@@ -58,7 +58,8 @@ def find_collocations(documents: DataFrame, rules: CollocationRules = Collocatio
     without a frequent phrase has no row, and so an empty table gives an empty one.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    short = stage(count_words_and_pairs(texts, rules.min_count))
+    counter = PhraseCounter(texts, rules.min_count)
+    short = stage(counter.words_and_pairs())
     frontier = stage(_with_bounds(_with_count(short.where("size = 2"), _words(1), short, "first", rules)))
     leaders = _scored(frontier.limit(0), short, rules)
     width = rules.top
@@ -66,7 +67,7 @@ def find_collocations(documents: DataFrame, rules: CollocationRules = Collocatio
         width *= rules.widening
         marked = _marked(frontier, "bound", _place_value(frontier, "bound", width))
         chosen = stage(marked.where("reaches").drop("reaches"))
-        survivors, children = _grow(texts, chosen, short, rules)
+        survivors, children = _grow(counter, chosen, short, rules)
         leaders = stage(_ranked(leaders.unionByName(survivors), rules.top).drop("rank"))
         still_open = marked.where("NOT reaches").drop("reaches").unionByName(children)
         frontier = _marked(still_open, "bound", _place_value(leaders, "score", rules.top))
@@ -77,13 +78,13 @@ def find_collocations(documents: DataFrame, rules: CollocationRules = Collocatio
 
 
 def _grow(
-    texts: DataFrame, chosen: DataFrame, short: DataFrame, rules: CollocationRules
+    counter: PhraseCounter, chosen: DataFrame, short: DataFrame, rules: CollocationRules
 ) -> tuple[DataFrame, DataFrame]:
     """One pass: the scored phrases that are now known to survive, and the children that join the frontier."""
     # The parts of the chosen phrases grow too, since the cuts of their children need those counts.
     parts = chosen.select(F.explode(F.sequence(F.lit(2), "size")).alias("k"), "phrase")
     parts = parts.select(F.explode(F.array(_words(F.col("k")), _words(-F.col("k")))).alias("phrase"))
-    longer = stage(count_extensions(texts, parts, range(2, max(rules.max_words, 3)), rules.min_count))
+    longer = stage(counter.extensions(parts, range(2, max(rules.max_words, 3))))
     longer = longer.where(F.col("size") <= rules.max_words)
 
     ends = F.array(_words(F.col("size") - 1), _words(1 - F.col("size")))

@@ -2,6 +2,10 @@
 
 Texts are lower-cased from A to Z and cut into pieces at ``.,;:!?`` and line ends. Spaces and tabs
 part the words of a piece, and no phrase reaches across two pieces.
+
+Most phrases occur once, so a row for each would fill Spark's hash tables without ever being combined.
+Instead the phrases are dealt into shares by their hash, and each slice of the corpus sends one row per
+language and share. There are enough shares for the distinct phrases of any one to fit in memory.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,8 +24,9 @@ from tideway.llm.words import split
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _NORMAL = bytes(range(256)).lower().translate(bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + b"\n" * len(_PIECE_ENDS)))
-# Larger slices repeat more of their phrases, so that fewer rows leave Python.
+# Larger slices repeat more of their phrases, so that fewer of them leave Python.
 _SLICE_SIZE = 2 * SLICE_SIZE
+TEXT_BYTES_PER_SHARE = 4 << 20
 
 
 class _Slice:
@@ -38,14 +43,27 @@ class _Slice:
         self.room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
         self.words_per_text = np.diff(bounds[np.searchsorted(pieces, offsets)])
 
-    def tally(self, starts: np.ndarray, size: int) -> pa.Table:
-        """How often each language has each of the phrases of ``size`` words that begin at ``starts``."""
+    def tally(self, starts: np.ndarray, size: int, n_shares: int) -> pa.RecordBatch:
+        """Per language and share, the phrases of ``size`` words from ``starts``, one to a line, and their counts."""
         langs, words = self._coded
-        keys = {"lang": langs.indices.take(starts)} | {str(at): words.indices.take(starts + at) for at in range(size)}
+        shares = (self.words.grams(size)[starts] % n_shares).view(np.int64) if size else 0
+        keys = {str(at): words.indices.take(starts + at) for at in range(size)}
+        keys["row"] = langs.indices.to_numpy()[starts].astype(np.int64) * n_shares + shares
         counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
+        counted = counted.take(np.argsort(counted["row"].to_numpy())).combine_chunks().to_batches()[0]
+
         spelt = (words.dictionary.take(counted[str(at)]) for at in range(size))
-        phrases = pc.binary_join_element_wise(*spelt, " ")
-        return pa.table({"lang": langs.dictionary.take(counted["lang"]), "phrase": phrases, "a": counted["count_all"]})
+        phrases = pc.binary_join_element_wise(*spelt, " ") if size else pa.repeat("", len(counted))
+        rows, firsts = np.unique(counted["row"].to_numpy(), return_index=True)
+        by_row = partial(pa.ListArray.from_arrays, np.append(firsts, len(counted)))
+        return pa.record_batch(
+            {
+                "lang": langs.dictionary.take(rows // n_shares),
+                "share": rows % n_shares,
+                "phrases": pc.binary_join(by_row(phrases), "\n"),
+                "counts": by_row(counted["count_all"].cast(pa.int32())),
+            }
+        )
 
     @cached_property
     def _coded(self) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
@@ -56,47 +74,80 @@ class _Slice:
         return self.langs.dictionary_encode().take(owners), spelt.dictionary_encode()
 
 
-def count_words_and_pairs(texts: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``phrase``, its ``size`` in words and its count ``a``, for all frequent phrases of up to two words.
+# Tells where in a slice the phrases to be counted begin, and how many words they have.
+_Finder = Callable[[_Slice], Iterator[tuple[np.ndarray, int]]]
+
 
-    ``texts`` has ``lang`` and ``text``. The empty phrase has the number of all words of its language.
+class PhraseCounter:
+    """Finds the phrases that occur at least ``min_count`` times in a language of ``texts`` (``lang`` and ``text``).
+
+    Results have ``lang``, ``phrase``, its count ``a`` and its ``size`` in words.
     """
-    return _count(texts, _words_and_pairs, min_count)
 
+    def __init__(self, texts: DataFrame, min_count: int):
+        self._texts, self._min_count = texts.select("lang", utf8("text")), min_count
+        self._n_shares = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARE + 1
 
-def count_extensions(texts: DataFrame, phrases: DataFrame, sizes: range, min_count: int) -> DataFrame:
-    """The same for all phrases that add a word at either end of one of ``phrases``, whose lengths are in ``sizes``.
+    def words_and_pairs(self) -> DataFrame:
+        """All phrases of up to two words. The empty one has the number of all words of its language."""
+        return self._count(_words_and_pairs)
+
+    def extensions(self, phrases: DataFrame, sizes: range) -> DataFrame:
+        """All phrases that add a word at either end of one of ``phrases``, whose lengths are in ``sizes``.
+
+        The ``phrases`` reach the tasks as a Bloom filter of bounded size. A phrase that passes it by
+        chance passes everywhere, so some further phrases may come back, but all counts are exact.
+        """
+        hashed = annotate(phrases.select("phrase"), utf8("phrase"), "hash long", partial(_hash_phrases, sizes))
+        return self._count(partial(_extensions, BloomFilter.of(hashed.select("hash")), sizes))
+
+    def _count(self, find: _Finder) -> DataFrame:
+        tallies = self._texts.mapInArrow(
+            partial(_tally_slices, find, self._n_shares), "lang string, share long, phrases string, counts array<int>"
+        )
+        min_count = self._min_count
+
+        def frequent(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = _add_up(batches)
+            totals = totals.filter(pc.greater_equal(totals["a"], min_count))
+            yield from totals.add_column(0, "lang", pa.repeat(key[0], len(totals))).to_batches()
+
+        counts = tallies.groupBy("lang", "share").applyInArrow(frequent, "lang string, phrase string, a long")
+        return counts.withColumn("size", F.size(F.array_remove(F.split("phrase", " "), "")))
+
+
+def _tally_slices(find: _Finder, n_shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for langs, texts in (batch.columns for batch in batches):
+        for first, end in spans(pc.binary_length(texts).to_numpy() + 1, _SLICE_SIZE):
+            part = _Slice(texts[first:end], langs[first:end])
+            yield from (part.tally(starts, size, n_shares) for starts, size in find(part) if len(starts))
 
-    The ``phrases`` reach the tasks as a Bloom filter of bounded size. A phrase that passes it by
-    chance passes everywhere, so some further phrases may come back, but all counts are exact.
-    """
-    hashed = annotate(phrases.select("phrase"), utf8("phrase"), "hash long", partial(_hash_phrases, sizes))
-    return _count(texts, partial(_extensions, BloomFilter.of(hashed.select("hash")), sizes), min_count)
 
+def _add_up(tallies: Iterator[pa.RecordBatch]) -> pa.Table:
+    """Sum one share as it streams past. A common phrase comes from every slice, but is held only a few times."""
 
-def _count(texts: DataFrame, tallies: Callable[[_Slice], Iterator[pa.Table]], min_count: int) -> DataFrame:
-    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, texts in (batch.columns for batch in batches):
-            for first, end in spans(pc.binary_length(texts).to_numpy() + 1, _SLICE_SIZE):
-                for counts in tallies(_Slice(texts[first:end], langs[first:end])):
-                    yield from counts.to_batches()
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("a", "sum")])
+        return pa.table({"phrase": sums["phrase"], "a": sums["a_sum"]})
 
-    partial_counts = texts.select("lang", utf8("text")).mapInArrow(by_slice, "lang string, phrase string, a long")
-    counts = partial_counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
-    return counts.withColumn("size", F.size(F.array_remove(F.split("phrase", " "), "")))
+    held: list[pa.Table] = []
+    for batch in tallies:
+        if held and sum(map(len, held)) > 2 * len(held[0]):
+            held = [summed(held)]
+        phrases, counts = pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten()
+        held.append(pa.table({"phrase": phrases, "a": counts.cast(pa.int64())}))
+    return summed(held)
 
 
-def _words_and_pairs(part: _Slice) -> Iterator[pa.Table]:
-    yield pa.table({"lang": part.langs, "phrase": pa.repeat("", len(part.langs)), "a": part.words_per_text})
-    for size in (1, 2):
-        yield part.tally(np.flatnonzero(part.room >= size), size)
+def _words_and_pairs(part: _Slice) -> Iterator[tuple[np.ndarray, int]]:
+    return ((np.flatnonzero(part.room >= size), size) for size in range(3))
 
 
-def _extensions(wanted: BloomFilter, sizes: range, part: _Slice) -> Iterator[pa.Table]:
+def _extensions(wanted: BloomFilter, sizes: range, part: _Slice) -> Iterator[tuple[np.ndarray, int]]:
     for size in sizes:
         found = np.zeros(len(part.room) + 1, bool)
         found[wanted.find(part.words.grams(size))] = True
-        yield part.tally(np.flatnonzero((found[:-1] | found[1:]) & (part.room > size)), size + 1)
+        yield np.flatnonzero((found[:-1] | found[1:]) & (part.room > size)), size + 1
 
 
 def _hash_phrases(sizes: range, phrases: pa.Array) -> list[np.ndarray]:
