@@ -78,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: boo
         if finished:
             docs = spark.read.parquet(literal(tables.path(table)))
         else:
-            with releasing_temporary_folders():
+            with releasing_temporary_folders(spark):
                 docs = tables.without(table).write(table, apply_stage(spark, docs, sf_dir))
     return docs
 

@@ -194,7 +194,7 @@ def test_a_compacted_table_holds_only_current_rows(spark, output):
 
 def test_only_the_scratch_tables_of_a_block_are_released(spark, output):
     before = stage(spark.range(1))
-    with releasing_temporary_folders():
+    with releasing_temporary_folders(spark):
         inside = stage(before)
         written = output.write("result", inside)
     files = (Path(table.inputFiles()[0].removeprefix("file://")) for table in (before, inside, written))

@@ -4,13 +4,15 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 from functools import cache
 from operator import attrgetter
 
 from pyspark.sql import SparkSession
 
-_made_in_block: ContextVar[list] = ContextVar("made_in_block")
+from tideway.patterns.staging import shared_folder
+
+# Spark's local properties belong to a thread. Unlike a Python global, they do not travel with pickled code.
+_BLOCK_FOLDER = "tideway.blockFolder"
 
 
 def literal(path: str) -> str:
@@ -79,26 +81,30 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder inside ``parent``; it goes away when the application ends."""
+    """Make a new folder inside ``parent``; it goes away when the application ends.
+
+    Within :func:`releasing_temporary_folders`, it lies in the folder of that block instead.
+    """
+    parent = spark.sparkContext.getLocalProperty(_BLOCK_FOLDER) or parent
     folder = f"{parent.rstrip('/')}/tideway-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _made_in_block.get([]).append((file_system, location))
     return folder
 
 
 @contextmanager
-def releasing_temporary_folders() -> Iterator[None]:
+def releasing_temporary_folders(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove every :func:`temporary_folder` that this thread made inside it."""
-    token = _made_in_block.set(made := [])
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_BLOCK_FOLDER), temporary_folder(spark, shared_folder(spark))
+    context.setLocalProperty(_BLOCK_FOLDER, own)
     try:
         yield
     finally:
-        _made_in_block.reset(token)
-        for file_system, location in made:
-            file_system.cancelDeleteOnExit(location)
-            file_system.delete(location, True)
+        context.setLocalProperty(_BLOCK_FOLDER, outer)
+        file_system, location = _locate(spark, own)
+        file_system.delete(location, True)
 
 
 @cache
