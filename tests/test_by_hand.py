@@ -235,3 +235,142 @@ def test_response_field_drift(run):
         ("V", date(2024, 5, 1), date(2024, 3, 1), "appeared", 2, 1),
         ("v", date(2024, 5, 1), date(2024, 3, 1), "vanished", 1, 0.25),
     ]
+
+
+def test_tide_offset_stations(run):
+    offsets = {"mode": "ratio", "high_minutes": -12, "low_minutes": 30, "high_height": 0.9}
+    answers = [
+        metadata("a", tidepredoffsets=offsets, reference_id=STATION, timemeridian=-75),
+        metadata("b", tidepredoffsets=None),
+        metadata("gauge", tidepredoffsets=offsets, datums=None),
+    ]
+    columns = "station_id reference_id time_meridian offset_mode high_minutes low_minutes high_height low_height"
+    assert run("tide_offset_stations", columns, metadata_responses=answers) == [
+        ("a", STATION, -75, "ratio", -12, 30, 0.9, None),
+        ("b", *[None] * 7),
+    ]
+
+
+def test_current_stations(run):
+    answers = [
+        metadata("a", bins=[{"num": 1}], project="replaced"),
+        metadata("a", bins=[{"num": 1}, {"num": 1}], deployments=[{"id": "x"}], project="Sound", observedst=False),
+        metadata("b", bins=None, currbin=3),
+        metadata("c", deployments=[{"id": "x"}]),
+    ]
+    found = run("current_stations", "station_id project observe_dst n_bins n_deployments", metadata_responses=answers)
+    assert found == [("a", "Sound", False, 2, 1), ("b", None, None, 0, 0)]
+
+
+def test_predicted_current_stations(run):
+    offsets = {"reference_id": "ref", "reference_bin": 0, "ebb_minutes": -5, "flood_ratio": 1.25}
+    answers = [
+        metadata("a", currbin=0, depth=4.5, depthType="S", currentpredictionoffsets=offsets),
+        metadata("b", currbin=None, currentpredictionoffsets=[]),
+        metadata("meter", currbin=1, bins=[]),
+    ]
+    columns = "station_id curr_bin depth depth_type reference_id reference_bin ebb_minutes flood_ratio ebb_ratio"
+    assert run("predicted_current_stations", columns, metadata_responses=answers) == [
+        ("a", 0, 4.5, "S", "ref", 0, -5, 1.25, None),
+        ("b", *[None] * 8),
+    ]
+
+
+def test_station_datums(run):
+    entries = [{"name": "MSL", "value": 2.5}, {"name": "GT"}, {"name": "MSL", "value": 2.6}]
+    answers = [metadata("a", datums={"units": "feet", "epoch": "1983-2001", "datums": entries}), metadata(datums=[])]
+    assert run("station_datums", "station_id pos name value units epoch", metadata_responses=answers) == [
+        ("a", 0, "MSL", 2.5, "feet", "1983-2001"),
+        ("a", 1, "GT", None, "feet", "1983-2001"),
+        ("a", 2, "MSL", 2.6, "feet", "1983-2001"),
+    ]
+
+
+def test_station_neighbors(run):
+    listed = [{"id": "a", "distance": 0.0}, {"id": "b", "distance": 15.3, "lng": -70.0}, {"name": "no id"}]
+    answers = [metadata("a", nearby={"stations": listed}), metadata("b", nearby={"stations": []})]
+    assert run("station_neighbors", "station_id pos neighbor_id distance lon is_self", metadata_responses=answers) == [
+        ("a", 0, "a", 0.0, None, True),
+        ("a", 1, "b", 15.3, -70.0, False),
+        ("a", 2, None, None, None, False),
+    ]
+
+
+def test_station_flood_levels(run):
+    answers = [
+        metadata("a", datums=datums("feet"), floodlevels={"nos_minor": 10.0, "nws_major": None, "action": 0.0}),
+        metadata("b", datums=datums("meters"), floodlevels={"nos_major": 4.0}),
+        metadata("c", floodlevels={"nws_minor": 2.0}),
+    ]
+    assert run("station_flood_levels", "station_id threshold value units value_m", metadata_responses=answers) == [
+        ("a", "action", 0.0, "feet", 0.0),
+        ("a", "nos_minor", 10.0, "feet", 3.048),
+        ("b", "nos_major", 4.0, "meters", 4.0),
+        ("c", "nws_minor", 2.0, None, None),
+    ]
+
+
+def test_station_publications(run):
+    answer = metadata(
+        products={"products": [{"name": "Tides", "value": "link"}, {"name": "Tides"}]},
+        notices={"notices": [{"name": "Closed", "text": " for repair "}]},
+        disclaimers=[],
+    )
+    assert run("station_publications", "section pos name content", metadata_responses=[answer]) == [
+        ("notices", 0, "Closed", " for repair "),
+        ("products", 0, "Tides", "link"),
+        ("products", 1, "Tides", None),
+    ]
+
+
+def test_inventory_eligible(run):
+    ids = ["0123456", "0123456", "123456", "12345678", "PUG1515", "1234567\n", " 234567", "１２３４５６７", None]
+    answers = [listing({"id": "7654321"}), listing(*({"id": station} for station in ids))]
+    assert run("inventory_eligible", "station_id", catalog_responses=answers) == [("0123456",)]
+
+
+def test_parse_observation_times(run):
+    times = ["2024-03-10 02:30", "2015-02-29 00:00", "2015-01-01 24:00", "2015-01-01", "2015-01-01 00:00:00", "", None]
+    log = [attempt(0, *({"t": t} for t in times))]
+    found = run("parse_observation_times", "pos t_text t", data_requests=[request()], series_responses=log)
+    assert found == [(pos, text, None if pos else datetime(2024, 3, 10, 2, 30)) for pos, text in enumerate(times)]
+
+
+def disordered_download() -> dict[str, list[dict]]:
+    """Times run backward, one comes twice in an answer, one on a border, and one strays from its block."""
+
+    def record(day: str, v: str, **more: str) -> dict:
+        return {"t": f"2015-{day} 00:00", "v": v} | more
+
+    log = [
+        attempt(1, record("02-01", "b"), record("01-05", "a", q="v"), record("02-10", "e")),
+        attempt(0, record("01-20", ""), record("01-05", "a"), {"v": "c"}, record("01-20", "d"), record("02-01", "b")),
+    ]
+    return {"data_requests": [request()], "series_responses": log}
+
+
+def test_order_series(run):
+    found = run("order_series", "row_no block_no pos v_text", **disordered_download())
+    assert found == [(1, 0, 0, ""), (2, 0, 1, "a"), (3, 0, 4, "b"), (4, 1, 2, "e")]
+
+
+def test_series_head(run):
+    log = [attempt(n, *({"t": f"2015-0{n + 1}-{day} 00:00"} for day in (20, 10, 20, 15))) for n in (2, 1, 0)]
+    found = run("series_head", "row_no block_no pos n_rows", data_requests=[request()], series_responses=log)
+    assert found == [(1, 0, 0, 9), (2, 0, 1, 9), (3, 0, 3, 9), (4, 1, 0, 9), (5, 1, 1, 9)]
+
+
+def test_dropped_records(run):
+    columns = "block_no pos kept_block_no kept_pos v_text kept_v_text differing_fields"
+    assert run("dropped_records", columns, **disordered_download()) == [
+        (0, 3, 0, 0, "d", "", "v"),
+        (1, 0, 0, 4, "b", "b", ""),
+        (1, 1, 0, 1, "a", "a", "q"),
+    ]
+
+
+def test_most_requested_stations(run):
+    pairs = [("a", "wind")] * 397 + [("a", "unknown")] * 2 + [("b", "wind"), (None, "wind"), ("b", None)]
+    requests = [request(n, station_id=station, product=product) for n, (station, product) in enumerate(pairs)]
+    found = run("most_requested_stations", "station_id product n_requests n_total", data_requests=requests)
+    assert found == [("a", "unknown", 2, 400), ("a", "wind", 397, 400)]

@@ -15,6 +15,7 @@ from tideway.operators.records import (
     STANDING,
     decode_bodies,
     dedup_first,
+    dropped_records,
     placed_records,
     untimed_records,
     with_month_starts,
@@ -31,14 +32,20 @@ _ANSWER = ("n_blocks", "block_begin", "block_end", "outcome", "status", "reason"
 
 
 def fetch_records(blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
-    """Fetch and decode ``blocks`` once. Returns their classified answers, without bodies, and all their records.
+    """Fetch and decode ``blocks`` once. Returns their classified answers, without bodies, and all their records."""
+    return answers_and_records(stage(decoded_rows(transport.series(blocks))))
 
-    Both are columns of one Parquet table, so a report on the answers does not read the records.
-    """
-    rows = placed_records(decode_bodies(classify_answers(transport.series(blocks))))
-    answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_ANSWER, "n_records")).alias("answer")
+
+def decoded_rows(answers: DataFrame, *carried: str) -> DataFrame:
+    """Answers and their records as columns of one table, so that a report on the answers reads no records."""
+    rows = placed_records(decode_bodies(classify_answers(answers)))
+    answer = F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct(*_ANSWER, "n_records", *carried)).alias("answer")
     unparsed = F.when(F.isnull("t"), F.col("t_text")).alias("t_text")
-    stored = stage(rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields", STANDING))
+    return rows.select(*BLOCK, *SUBJECT, answer, "pos", unparsed, "t", "fields", STANDING)
+
+
+def answers_and_records(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of stored :func:`decoded_rows`."""
     answers = stored.where(F.isnotnull("answer.outcome")).select(*BLOCK, *SUBJECT, "answer.*")
     return answers, stored.where(F.isnotnull("pos")).drop("answer")
 
@@ -87,6 +94,11 @@ class Download:
         """The records that were set aside for lack of a valid time."""
         return untimed_records(self.records, *SUBJECT)
 
+    @property
+    def dropped_records(self) -> DataFrame:
+        """The records that gave way to an earlier one of the same time, and in what they differ from it."""
+        return dropped_records(self.records, *SUBJECT)
+
     @property
     def rejected_requests(self) -> DataFrame:
         """The invalid requests with their ``error_code``."""

@@ -15,6 +15,7 @@ from tideway.functions.times import month_of, parse_minute
 from tideway.operators.answers import by_record_key
 from tideway.operators.responses import is_ok
 from tideway.patterns.bloom import might_contain
+from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row, with_preceding
 from tideway.patterns.staging import checkpoint, evaluate_once
 from tideway.sources.transport import BLOCK
@@ -140,6 +141,31 @@ def dedup_first(records: DataFrame) -> DataFrame:
     return timed.where((place == INSIDE) & ~has_rival).union(first_row(contested, key, ARRIVAL)).drop(STANDING)
 
 
+def dropped_records(records: DataFrame, *extra: str) -> DataFrame:
+    """Those of stored :func:`placed_records` that :func:`dedup_first` drops, each beside the one that it keeps.
+
+    ``differing_fields`` names the fields in which the two disagree, an absent one being null. It is empty for a
+    plain copy. Of any two records of one time at least one is marked, so only those times are shuffled.
+    """
+    key, timed = ["request_id", "t"], records.where(F.isnotnull("t"))
+    marked = timed.where(F.col(STANDING) != INSIDE)
+    rivals = checkpoint(timed.where(might_contain(marked, key, _SPARE_BITS * marked.count())))
+    winners = first_row(rivals, key, ARRIVAL).select(*key, F.struct(*ARRIVAL, "fields").alias("kept"))
+    own, kept = F.col("fields"), F.col("kept.fields")
+    names = F.array_sort(F.array_union(F.map_keys(own), F.map_keys(kept)))
+    differing = F.filter(names, lambda name: ~own[name].eqNullSafe(kept[name]))
+    paired = Lookup(winners, *key).join(rivals, spread_by=ARRIVAL)
+    return paired.where("block_no != kept.block_no OR pos != kept.pos").select(
+        *key,
+        *extra,
+        *ARRIVAL,
+        *(F.col("kept")[name].alias(f"kept_{name}") for name in ARRIVAL),
+        own["v"].alias("v_text"),
+        kept["v"].alias("kept_v_text"),
+        F.array_join(differing, ",").alias("differing_fields"),
+    )
+
+
 def field_values(records: DataFrame) -> DataFrame:
     """One row per record and field, with ``field_name`` and ``field_value``."""
     return records.select("*", F.explode("fields").alias("field_name", "field_value")).drop("fields")
