@@ -1,9 +1,11 @@
 """Reusing downloads: which periods count as covered, and which blocks are called again."""
 
+import json
 import random
 import re
 import uuid
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,7 @@ from tests.fake_service import ScriptedSession, reply
 from tideway import Client, Endpoints, HttpTransport
 from tideway.operators.requests import split_ranges
 from tideway.plans import downloads
-from tideway.stores.cache import PeriodIndex
+from tideway.stores.cache import DownloadCache, PeriodIndex
 
 
 class Service:
@@ -30,6 +32,11 @@ class Service:
         self.folder, self.seen = folder, set()
         self.transport = HttpTransport(Endpoints(), 1, new_session=lambda: Session(script))
 
+    def at(self, *time: int, **settings) -> HttpTransport:
+        """The transport with its clock stopped at a time in GMT."""
+        seconds = datetime(*time, tzinfo=UTC).timestamp()
+        return replace(self.transport, clock=lambda: seconds, **settings)
+
     def new_calls(self) -> list[str]:
         files = set(self.folder.iterdir()) - self.seen
         self.seen |= files
@@ -122,3 +129,69 @@ def test_a_client_keeps_monthly_means_and_a_stop_leaves_no_period_covered_in_vai
         means()
     assert means() == means() == [(datetime(2015, 1, 1), 0.5)]
     assert service.new_calls() == ["20150110"] * 2
+
+
+def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path, output, monkeypatch):
+    january, february = (records({"t": f"2015-{month}-15 00:00", "v": month}) for month in ("01", "02"))
+    service = Service(tmp_path / "calls", on_20150101=january, on_20150201=february)
+    transport, keep = service.at(2020, 1, 1, calls_per_wave=1), DownloadCache._keep
+    blocks = split_ranges(checked(spark, request(end_date="20150301")))
+
+    def die_in_the_second_wave(cache, *wave) -> None:
+        if cache.records.is_stored():
+            raise RuntimeError("made-up crash")
+        keep(cache, *wave)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(DownloadCache, "_keep", die_in_the_second_wave)
+        DownloadCache(output).load(blocks, transport)
+    assert service.new_calls() == ["20150101", "20150201"]
+    _, found = DownloadCache(output).fetch_records(blocks, transport)
+    assert rows_of(found, "fields.v", "origin") == [("01", "stored"), ("02", "fetched")]
+    assert service.new_calls() == ["20150201"]
+
+
+def test_a_call_that_was_put_off_waits_in_later_runs_for_any_request_and_is_reported(spark, tmp_path, output):
+    service = Service(tmp_path / "calls", on_20150101=reply(429, Retry_After="86400"))
+
+    def run(request_id: int, *time: int) -> list[tuple]:
+        blocks = split_ranges(checked(spark, request(request_id, end_date="20150102", datum="mllw")))
+        answers, _ = DownloadCache(output).load(blocks, service.at(*time))
+        return rows_of(answers, "request_id", "status", "reason")
+
+    assert (run(1, 2020, 1, 1), service.new_calls()) == ([(1, 429, "scripted")], ["20150101"])
+    assert (run(2, 2020, 1, 1, 12), service.new_calls()) == ([(2, None, "put off until 2020-01-02 00:00:00")], [])
+    assert (run(3, 2020, 1, 3), service.new_calls()) == ([(3, 429, "scripted")], ["20150101"])
+
+    folder = data_folder(spark, tmp_path, data_requests=[request(4, end_date="20150102"), request(5)])
+    pending = downloads.pending_calls(spark, folder, output.folder, calls_per_wave=2)
+    assert rows_of(pending, "request_id", "block_no", "wave", "not_before") == [
+        (4, 0, None, datetime(2020, 1, 4)),
+        (5, 0, 0, None),
+        (5, 1, 0, None),
+        (5, 2, 1, None),
+    ]
+
+
+def test_only_settled_days_are_kept_and_periods_reach_across_new_year(spark, tmp_path, output):
+    times = ("2014-12-31 23:54", "2015-01-01 00:00", "2015-01-08 23:59", "2015-01-09 00:00")
+    sent = [*({"t": t} for t in times), {"year": "2014", "month": "12"}, {"year": "2015", "month": "1"}]
+    body = json.dumps({"data": sent, "predictions": sent})
+    service = Service(tmp_path / "calls", on_20141201=reply(body=body), on_20150101=reply(body=body), on_2=records())
+    period = {"begin_date": "20141201", "end_date": "20150120"}
+    requests = [
+        *(request(n, product=name, **period) for n, name in enumerate(["water_level", "monthly_mean", "predictions"])),
+        request(3, begin_date="20100301", end_date="20100302"),
+        request(4, begin_date="20150301", end_date="20150302"),
+    ]
+    cache, blocks = DownloadCache(output, settle_days=1), split_ranges(checked(spark, *requests))
+    cache.load(blocks, service.at(2015, 1, 10, 12))
+    assert rows_of(cache.contents(), "product", "first_t", "last_t", "n_records") == [
+        ("monthly_mean", datetime(2014, 12, 1), datetime(2014, 12, 31, 23, 59), 2),
+        ("predictions", datetime(2014, 12, 1), datetime(2015, 1, 20), 4),
+        ("water_level", datetime(2010, 3, 1), datetime(2010, 3, 2), 0),
+        ("water_level", datetime(2014, 12, 1), datetime(2015, 1, 8, 23, 59), 3),
+    ]
+    assert cache.records.read().count() == 9
+    still_open = cache.plan(blocks).where("NOT covered")
+    assert rows_of(still_open, "request_id", "block_no") == [(0, 1), (1, 0), (1, 1), (4, 0)]

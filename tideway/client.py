@@ -23,15 +23,23 @@ class Client:
 
     It is ``strict`` by default: whatever it cannot deliver raises an error. For thousands of stations, of
     which some always fail, turn that off. It then warns, ``failures`` reports on the latest search or
-    opening, and a download has its own reports. With ``cache``, a folder, no period is fetched twice.
+    opening, and a download has its own reports. With ``cache``, a folder, no period is fetched twice,
+    unless it was less than ``settle_days`` old at the time; see :class:`DownloadCache`.
     """
 
-    def __init__(self, spark: SparkSession, transport: Transport, strict: bool = True, cache: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        transport: Transport,
+        strict: bool = True,
+        cache: str | None = None,
+        settle_days: int | None = 1,
+    ):
         self.spark = spark
         self.transport = transport
         self.strict = strict
         self.failures = spark.createDataFrame([], FAILURE_SCHEMA)
-        self._fetch = DownloadCache(Output(spark, cache)).fetch_records if cache else fetch_records
+        self._fetch = DownloadCache(Output(spark, cache), settle_days).fetch_records if cache else fetch_records
 
     def stations_in_bbox(self, lat_coords: Sequence[float], lon_coords: Sequence[float]) -> DataFrame:
         """The catalog entries strictly between two latitudes and two longitudes."""

@@ -19,6 +19,7 @@ from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import FIRST_LOAD_UNTIL, LAT_COORDS, LON_COORDS
 from tideway.plans.inputs import Inputs
+from tideway.sources.live import HttpTransport
 from tideway.sources.output import Output, in_few_files, stage
 from tideway.sources.transport import BLOCK, ReplayTransport, Transport
 from tideway.stores.cache import DownloadCache
@@ -53,26 +54,59 @@ def reuse_downloads(
     transport: Transport | None = None,
     cache: str | None = None,
     first_run_until: str = FIRST_LOAD_UNTIL,
+    settle_days: int | None = None,
 ) -> DataFrame:
     """Answer requests from earlier downloads, and fetch and keep only the blocks that those do not cover.
 
-    Keeps ``fetched_records`` and ``fetched_periods`` in the folder ``cache``, by default ``output``, and writes
-    the tables of ``get_data``. A replay first runs the requests submitted before ``first_run_until``.
+    Keeps ``fetched_records``, ``fetched_periods`` and ``put_off_calls`` in the folder ``cache``, by default
+    ``output``, and writes the tables of ``get_data``. A replay first runs the requests submitted before
+    ``first_run_until``. With ``settle_days``, the days just before a call and all after it are not kept.
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
-
-    def run(requests: DataFrame) -> Download:
-        kept = DownloadCache(Output(spark, cache or out.folder))
-        return Download(requests, inputs.table("product_rules"), inputs.service, fetch=kept.fetch_records)
-
+    folder = Output(spark, cache or out.folder)
     if transport is None:
-        run(inputs.table("data_requests").where(F.col("submitted_at") < timestamp(first_run_until)))
-    download = run(inputs.table("data_requests"))
+        DownloadCache(folder, settle_days).load(_blocks_until(inputs, first_run_until), inputs.service)
+    fetch = DownloadCache(folder, settle_days).fetch_records
+    download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, fetch=fetch)
     columns = ["request_id", "t", "origin", "source_request_id"]
     series = _write_download(out, download, records.dedup_first(download.records).select(*columns, *SUBJECT, "fields"))
     return series.select(*columns, records.number_field("v"), *map(records.text_field, ("f", "q")))
 
 
+def fetched_periods(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """List the unbroken periods that a cache of downloads can answer, and how many records each holds.
+
+    A period without records is one for which the service has no data. ``cache`` is a folder as in
+    ``reuse_downloads``, which is only read. Without it, all requests are first replayed into a new one.
+    """
+    inputs, kept = Inputs(spark, data_dir), DownloadCache(Output(spark, cache))
+    if cache is None:
+        kept.load(split_ranges(inputs.valid_requests), inputs.service)
+    return kept.contents()
+
+
+def pending_calls(
+    spark: SparkSession,
+    data_dir: str,
+    cache: str | None = None,
+    calls_per_wave: int = HttpTransport.calls_per_wave,
+    first_run_until: str = FIRST_LOAD_UNTIL,
+) -> DataFrame:
+    """Show the calls that the next ``reuse_downloads`` would make, without making any.
+
+    Each has its ``wave``, or else the time before which the service does not want it. ``cache`` is only
+    read. Without it, the requests submitted before ``first_run_until`` are first replayed into a new one.
+    """
+    inputs, kept = Inputs(spark, data_dir), DownloadCache(Output(spark, cache))
+    if cache is None:
+        kept.load(_blocks_until(inputs, first_run_until), inputs.service)
+    return kept.pending(split_ranges(inputs.valid_requests), calls_per_wave)
+
+
+def _blocks_until(inputs: Inputs, until: str) -> DataFrame:
+    return split_ranges(inputs.valid_requests.where(F.col("submitted_at") < timestamp(until)))
+
+
 def _write_download(out: Output, download: Download, series: DataFrame) -> DataFrame:
     written = out.write_all(
         series=series,
@@ -90,13 +124,14 @@ def cached_get_data(
     output: str | None = None,
     transport: Transport | None = None,
     cache: str | None = None,
+    settle_days: int | None = None,
 ) -> DataFrame:
     """Answer requests from stored data first, and fetch only the blocks that it does not cover without holes.
 
     Requests for ``datums``, which are no series, are left out. Writes ``blocks_to_fetch`` before any
     call, and then ``series``, ``missing_blocks``, ``request_status``, ``rejected_requests`` and
-    ``untimed_records``. With ``cache``, a folder as in ``reuse_downloads``, what is fetched counts as stored
-    in later runs, so that those call only for the blocks that failed.
+    ``untimed_records``. With ``cache`` and ``settle_days`` as in ``reuse_downloads``, what is fetched counts
+    as stored in later runs, so that those call only for the blocks that failed.
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
     checked = checkpoint(inputs.checked_requests.where("NOT (is_valid AND product = 'datums')"))
@@ -104,7 +139,7 @@ def cached_get_data(
     stored = stage(cached_download.in_blocks(inputs.stored_requests(valid).answers(inputs.readings), valid))
     plan = checkpoint(cached_download.plan_blocks(valid, stored))
     if cache:
-        kept = DownloadCache(Output(spark, cache))
+        kept = DownloadCache(Output(spark, cache), settle_days)
         uncached = kept.plan(plan.where("NOT cached"))
         out.write("blocks_to_fetch", uncached.where("NOT covered"))
         fetched, arrived = kept.fetch_records(uncached, inputs.service)
@@ -273,6 +308,16 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.dedup_first(stage(placed.select("request_id", "t", *records.ARRIVAL, value, records.STANDING)))
 
 
+def dropped_records(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
+    """List the records that gave way to an earlier one of the same time, and the fields in which they differ.
+
+    Most are plain copies from where two blocks meet. The others are values that no series shows, such as
+    those of the repeated autumn hour in local time.
+    """
+    inputs = Inputs(spark, data_dir, transport)
+    return Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service).dropped_records
+
+
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every field of every fetched record by its dotted name and JSON type, however deeply it is nested."""
     texts = F.posexplode_outer(records.record_array("string")).alias("pos", "json")

@@ -1,28 +1,14 @@
--- uses: effective_requests, block_answers, fetched_records
-WITH blocks AS (
-    SELECT request_id, block_no, block_begin, block_end, outcome, submitted_at < '2024-11-10' AS is_early,
-           row(station_id, r.product, datum, bin_num, interval_code, units, time_zone)::JSON::VARCHAR AS call
-    FROM block_answers JOIN effective_requests AS r USING (request_id)
-), periods AS (
-    SELECT * FROM blocks WHERE is_early AND outcome = 'ok'
-), kept AS (
-    SELECT * FROM fetched_records JOIN periods USING (request_id, block_no)
-    WHERE t IS NOT NULL
+-- uses: keyed_blocks, covered_blocks, fetched_records
+WITH kept AS (
+    SELECT call, r.* FROM fetched_records AS r JOIN keyed_blocks USING (request_id, block_no)
+    WHERE is_early AND t IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY call, t ORDER BY request_id, block_no, pos) = 1
-), dead_ends AS (
-    SELECT call, block_end AS t FROM periods AS e
-    WHERE NOT EXISTS (
-        FROM periods AS p WHERE p.call = e.call AND p.block_begin <= e.block_end AND e.block_end < p.block_end)
-), covered AS (
-    SELECT * FROM blocks AS b
-    WHERE EXISTS (FROM periods AS p WHERE p.call = b.call AND b.block_begin BETWEEN p.block_begin AND p.block_end)
-      AND NOT EXISTS (FROM dead_ends AS e WHERE e.call = b.call AND b.block_begin <= e.t AND e.t < b.block_end)
 ), offered AS (
     SELECT b.request_id, t, 'stored' AS origin, k.request_id AS source_request_id, -1 AS block_no, pos, fields, numbers
-    FROM covered AS b JOIN kept AS k ON k.call = b.call AND t BETWEEN b.block_begin AND b.block_end
+    FROM covered_blocks AS b JOIN kept AS k ON k.call = b.call AND t BETWEEN b.block_begin AND b.block_end
     UNION ALL
     SELECT request_id, t, 'fetched', request_id, block_no, pos, fields, numbers
-    FROM fetched_records ANTI JOIN covered USING (request_id, block_no)
+    FROM fetched_records ANTI JOIN covered_blocks USING (request_id, block_no)
     WHERE t IS NOT NULL
 )
 SELECT request_id, t, origin, source_request_id,

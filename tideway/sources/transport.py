@@ -30,6 +30,9 @@ class Transport(Protocol):
     of times without calling the service again.
     """
 
+    # How many answers are worth storing before more calls go out.
+    calls_per_wave: int
+
     def series(self, blocks: DataFrame, shrink: Shrink | None = None) -> DataFrame:
         """Each block with its deciding answer, the ``attempt`` that gave it and ``wait_seconds``.
 
@@ -78,8 +81,9 @@ class ReplayTransport:
         return blocks.join(answers.hint("merge"), BLOCK, "left").fillna({"wait_seconds": 0})
 
     def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
-        at_once = blocks.withColumn(NOT_BEFORE, F.lit(None).cast("timestamp_ntz"))
-        return map(replace(self, selective=True).series, in_waves(at_once, self.calls_per_wave, *BLOCK))
+        """A replay names the times that the service asked for, but has no clock and never waits for them."""
+        waves = in_waves(blocks.drop(NOT_BEFORE), self.calls_per_wave, *BLOCK)
+        return (replace(self, selective=True).series(wave, _with_not_before) for wave in waves)
 
     def catalog(self) -> DataFrame:
         return self._log("catalog_responses")
@@ -98,6 +102,11 @@ class ReplayTransport:
         return wanted.join(self._log(name), "semi", spread_by="response_id")
 
 
+def _with_not_before(log: DataFrame) -> DataFrame:
+    is_put_off = F.col("status").isin(*RETRY_STATUSES) & (F.col("retry_after") > 0)
+    return log.withColumn(NOT_BEFORE, F.when(is_put_off, F.expr("fetched_at + INTERVAL 1 SECOND * retry_after")))
+
+
 def deciding_answers(log: DataFrame) -> DataFrame:
     """Apply the retry policy to logged attempts, giving one answer per block.
 

@@ -16,8 +16,15 @@ from tideway.sources.output import Output
 NOT_BEFORE = "not_before"
 
 
+def with_waves(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    """Add ``wave``, from 0: consecutive ranges of ``order``, of ``size`` rows but for the last."""
+    ranges = range_slices(rows.withColumn("_order", F.struct(*order)), "_order")
+    counted = with_preceding(ranges, "_before", F.sum, F.lit(1), keys=[], order="_order")
+    return counted.select(*rows.columns, F.floor(F.coalesce("_before", F.lit(0)) / size).alias("wave"))
+
+
 def in_waves(rows: DataFrame, size: int, *order: str) -> Iterator[DataFrame]:
-    """Cut ``rows`` once into consecutive ranges of ``order``, of ``size`` rows but for the last.
+    """Cut ``rows`` once as :func:`with_waves` does, and give one wave after the other.
 
     If that is also the order of a store's keys, each wave reads and writes only its own part of the store.
     """
@@ -26,11 +33,8 @@ def in_waves(rows: DataFrame, size: int, *order: str) -> Iterator[DataFrame]:
     if waves <= 1:
         yield from [rows] * waves
         return
-    ranges = range_slices(rows.withColumn("_order", F.struct(*order)), "_order")
-    counted = with_preceding(ranges, "_before", F.sum, F.lit(1), keys=[], order="_order")
-    wave = F.floor(F.coalesce("_before", F.lit(0)) / size).alias("wave")
     folder = Output(rows.sparkSession).path("waves")
-    counted.select(*rows.columns, wave).write.parquet(folder, partitionBy="wave")
+    with_waves(rows, size, *order).write.parquet(folder, partitionBy="wave")
     for number in range(waves):
         yield rows.sparkSession.read.schema(rows.schema).parquet(literal(f"{folder}/wave={number}"))
 

@@ -3,19 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.times import day_of, month_of
-from tideway.operators.download import SUBJECT, fetch_records
+from tideway.functions.times import add_minutes, day_of, month_of
+from tideway.operators.download import SUBJECT, answers_and_records, decoded_rows
 from tideway.operators.records import ARRIVAL, standing, with_month_starts
 from tideway.operators.requests import ARGUMENTS, effective_arguments
 from tideway.operators.responses import is_ok
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import checkpoint
+from tideway.sources.files import literal
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output, stage
 from tideway.sources.transport import BLOCK, Transport
+from tideway.sources.waves import NOT_BEFORE, with_waves
 
 _CALL_SCHEMA = """station_id string, product string, datum string, bin_num int, interval_code string, units string,
     time_zone string"""
+# What the cache needs to know of an answer, beyond what every download does.
+_CARRIED = (*ARGUMENTS[len(SUBJECT) :], "needs_datum", "needs_bin", "attempt", "fetched_at", NOT_BEFORE)
+# These products are computed ahead, so their answers are final even for days that are yet to come.
+_PREDICTED = ("predictions", "currents_predictions")
 
 
 def _call() -> Column:
@@ -56,6 +63,29 @@ class PeriodIndex:
         """One row per group and period, from ``first`` to ``last``. Periods are cut at each New Year."""
         return self._unpacked(self.table.read()).drop("new_year")
 
+    def with_counts(self, records: DataFrame) -> DataFrame:
+        """The whole periods, from ``first_t`` to ``last_t``, with the number of ``records`` inside each.
+
+        Only the pieces at a New Year, two per year at most, meet the rest of their group.
+        """
+        first, last, t = F.col("first"), F.col("last"), F.col("t")
+        pieces = checkpoint(self.read().select(_call(), first, last))
+        months = F.explode(F.sequence(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH")))
+        by_month = Lookup(pieces.withColumn("month", months).where(F.year("month") == F.year(first)), "call", "month")
+        placed = by_month.join(records.select(_call(), month_of(t).alias("month"), t), spread_by=None)
+        inside = placed.where(t.between(first, last)).select(*pieces.columns, F.lit(1).alias("n"))
+        counted = inside.union(pieces.withColumn("n", F.lit(0))).groupBy(pieces.columns).agg(F.sum("n").alias("n"))
+
+        at_new_year = F.exists(F.array(first, last), lambda end: end == F.trunc(day_of(end), "year"))
+        in_order = Window.partitionBy("call", F.when(~at_new_year, first)).orderBy(first)
+        return (
+            counted.withColumn("opening", F.when(~first.eqNullSafe(F.lag(last).over(in_order)), first))
+            .withColumn("first_t", F.max("opening").over(in_order))
+            .groupBy("call", "first_t")
+            .agg(F.max(last).alias("last_t"), F.sum("n").alias("n_records"))
+            .select("call.*", "first_t", "last_t", "n_records")
+        )
+
     @staticmethod
     def _by_year(blocks: DataFrame, *carried: str) -> DataFrame:
         def new_year(year: Column) -> Column:
@@ -87,15 +117,43 @@ class PeriodIndex:
         )
 
 
+class PutOffCalls:
+    """For each call that the service has put off, the latest time that it named. It holds for any request."""
+
+    def __init__(self, output: Output):
+        schema = f"{_CALL_SCHEMA}, block_begin timestamp_ntz, block_end timestamp_ntz, {NOT_BEFORE} timestamp_ntz"
+        keys = [*ARGUMENTS, "block_begin", "block_end"]
+        self.table = KeyedTable(output.spark, output.path("put_off_calls"), schema, keys)
+
+    def add(self, answers: DataFrame) -> None:
+        """Record the times of those ``answers`` that name one."""
+        put_off = effective_arguments(answers.where(F.isnotnull(NOT_BEFORE))).select(*self.table.schema.names)
+        if not put_off.isEmpty():
+            self.table.merge(put_off, F.struct(F.max(NOT_BEFORE).alias(NOT_BEFORE)))
+
+    def with_times(self, blocks: DataFrame) -> DataFrame:
+        """Add ``not_before``, which is null for a block whose call was never put off."""
+        if not self.table.is_stored():
+            return blocks.withColumn(NOT_BEFORE, F.lit(None).cast("timestamp_ntz"))
+        key = F.struct(*self.table.keys).alias("_key")
+        calls = effective_arguments(blocks.withColumn("_as_typed", F.struct(*blocks.columns)))
+        times = Lookup(self.table.read(near=calls.select(*ARGUMENTS)).select(key, NOT_BEFORE), "_key")
+        return times.join(calls.select("_as_typed.*", key), "left", spread_by="request_id").drop("_key")
+
+
 class DownloadCache:
     """Answers blocks from earlier downloads with equal effective arguments, and fetches and keeps the others.
 
-    Every good answer covers its period, even an empty one, so only failed blocks are ever called again.
-    A stored record is never replaced: use a new folder to see values that the service has revised since.
+    Every good answer covers its period, even an empty one, so only failed blocks are ever called again, and
+    not before the service allows. Each wave of calls is kept before the next goes out, so a stop loses one at most.
+
+    A stored record is never replaced, though the service still adds and revises recent ones. So with
+    ``settle_days``, an answer is kept only up to that many whole days before the day of its call, or up to
+    the month before that for monthly means. A block that reaches further is called again. Predictions are kept whole.
     """
 
-    def __init__(self, output: Output):
-        self.periods = PeriodIndex(output)
+    def __init__(self, output: Output, settle_days: int | None = None):
+        self.periods, self.put_off, self.settle_days = PeriodIndex(output), PutOffCalls(output), settle_days
         record = "t timestamp_ntz, is_month boolean, request_id bigint, fields map<string,string>"
         keys = [*ARGUMENTS, "t", "is_month"]
         self.records = KeyedTable(
@@ -103,8 +161,31 @@ class DownloadCache:
         )
 
     def plan(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with ``covered``, which says that no call will be made for them."""
-        return blocks if "covered" in blocks.columns else checkpoint(self.periods.flag_covered(blocks))
+        """The blocks with ``covered``, which says that no call will be made for them, and ``not_before``."""
+        if "covered" in blocks.columns:
+            return blocks
+        return checkpoint(self.periods.flag_covered(self.put_off.with_times(blocks)))
+
+    def pending(self, blocks: DataFrame, calls_per_wave: int) -> DataFrame:
+        """The blocks that still need a call, each with its ``wave`` or else with the time that it waits for."""
+        wanted = self.plan(blocks).where("NOT covered").select(*BLOCK, *SUBJECT, "block_begin", "block_end", NOT_BEFORE)
+        at_once = with_waves(wanted.where(F.isnull(NOT_BEFORE)), calls_per_wave, *BLOCK)
+        return at_once.unionByName(wanted.where(F.isnotnull(NOT_BEFORE)), allowMissingColumns=True)
+
+    def contents(self) -> DataFrame:
+        """What can be answered without a call; see :meth:`PeriodIndex.with_counts`."""
+        return self.periods.with_counts(self.records.read())
+
+    def load(self, blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
+        """Fetch and keep the blocks that are not covered. Returns the last answer of each, and their records."""
+        wanted, scratch = self.plan(blocks).where("NOT covered"), Output(blocks.sparkSession)
+        for number, wave in enumerate(transport.series_in_waves(wanted)):
+            self._keep(*answers_and_records(scratch.write(str(number), decoded_rows(wave, *_CARRIED))))
+        waiting = decoded_rows(_as_unanswered(wanted.where(F.isnotnull(NOT_BEFORE))), *_CARRIED)
+        arrived = scratch.spark.read.schema(waiting.schema).parquet(literal(scratch.folder), recursiveFileLookup=True)
+        answers, records = answers_and_records(arrived)
+        last = first_row(answers.union(answers_and_records(waiting)[0]), BLOCK, [F.desc_nulls_last("attempt")])
+        return last.drop(*_CARRIED), records
 
     def fetch_records(self, blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
         """As :func:`tideway.operators.download.fetch_records`. A covered block counts as a good answer.
@@ -113,10 +194,9 @@ class DownloadCache:
         downloaded them. Stored ones have the block number -1, since they arrived before any other.
         """
         plan = self.plan(blocks)
-        covered, wanted = plan.where("covered"), plan.where("NOT covered")
+        covered = plan.where("covered")
         stored = stage(self._stored_records(covered))
-        answers, fetched = fetch_records(wanted, transport)
-        self._keep(wanted, answers, fetched)
+        answers, fetched = self.load(plan, transport)
 
         sizes = stored.groupBy(*BLOCK).agg(F.count("*").cast("int").alias("n_records"))
         served = covered.select(*BLOCK, *SUBJECT, "n_blocks", "block_begin", "block_end", F.lit("ok").alias("outcome"))
@@ -125,14 +205,22 @@ class DownloadCache:
         fresh = fetched.withColumns({"origin": F.lit("fetched"), "source_request_id": F.col("request_id")})
         return answers.unionByName(served, True), fresh.unionByName(earlier, True)
 
-    def _keep(self, blocks: DataFrame, answers: DataFrame, records: DataFrame) -> None:
-        """Records go first, so that a stop never leaves a period covered without them."""
-        calls = Lookup(effective_arguments(blocks).select("request_id", *ARGUMENTS).distinct(), "request_id")
+    def _keep(self, answers: DataFrame, records: DataFrame) -> None:
+        """Records go before periods, so that a stop never leaves a period covered without them."""
+        self.put_off.add(answers)
+        good, until = answers.where(is_ok()).withColumn("until", self._settled_until()), F.col("until")
+        calls = Lookup(effective_arguments(good).select(*BLOCK, *ARGUMENTS, until), *BLOCK)
         month_start = with_month_starts(records.where(F.isnull("t")))
         dated = records.withColumn("is_month", F.lit(False)).union(month_start.withColumn("is_month", F.lit(True)))
-        rows = calls.join(dated.where(F.isnotnull("t")).drop(*SUBJECT), spread_by=ARRIVAL)
-        self.records.insert(rows, "request_id", *ARRIVAL)
-        self.periods.add(blocks.join(answers.where(is_ok()), BLOCK, "semi"))
+        rows = calls.join(dated.where(F.isnotnull("t")).drop(*SUBJECT), spread_by=None)
+        self.records.insert(rows.where(until.isNull() | (F.col("t") <= until)), "request_id", *ARRIVAL)
+        self.periods.add(good.withColumn("block_end", F.least("block_end", until)).where("block_begin <= block_end"))
+
+    def _settled_until(self) -> Column:
+        """The last minute for which an answer is final, or null if all of it is."""
+        product, day = F.col("product"), F.date_sub(day_of("fetched_at"), F.lit(self.settle_days).cast("int"))
+        first_open = F.when(product == "monthly_mean", month_of(day)).when(~product.isin(*_PREDICTED), day)
+        return add_minutes(first_open.cast("timestamp_ntz"), -1)
 
     def _stored_records(self, blocks: DataFrame) -> DataFrame:
         """The records inside each block. Monthly means count for their whole month, and come without a time."""
@@ -148,3 +236,10 @@ class DownloadCache:
             .withColumn("t", F.when(~is_month, t))
             .select(*BLOCK, *SUBJECT, "t", "fields", standing(), "source_request_id")
         )
+
+
+def _as_unanswered(blocks: DataFrame) -> DataFrame:
+    """Blocks that were put off as failed calls, which stand for them unless their time comes during the run."""
+    absent = {"attempt": "int", "fetched_at": "timestamp_ntz", "status": "int", "body": "string"}
+    reason = F.concat(F.lit("put off until "), F.col(NOT_BEFORE).cast("string"))
+    return blocks.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()} | {"reason": reason})
