@@ -3,15 +3,19 @@
 A station's document is that of its newest good answer.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tideway.functions.times import MINUTES_PER_DAY, add_minutes, timestamp
 from tideway.operators import flattening, networks, sections, stations
+from tideway.plans.defaults import FIRST_LOAD_UNTIL
 from tideway.plans.inputs import Inputs
 from tideway.sources.output import Output, stage
 from tideway.sources.transport import Transport
-from tideway.stores.stations import DocumentStore, HistoryStore
+from tideway.stores.stations import DocumentStore, HistoryStore, StationRefresh
 
 
 def station_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -24,6 +28,26 @@ def station_documents(spark: SparkSession, data_dir: str, output: str | None = N
     return store.report()
 
 
+def refresh_stations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    max_age_days: int = 365,
+    first_load_until: str = FIRST_LOAD_UNTIL,
+) -> DataFrame:
+    """Fetch the documents of only those listed stations that are new, failed, changed or older than ``max_age_days``.
+
+    Keeps ``catalog`` and ``documents`` with their quarantines, and ``entries_seen``; see :class:`StationRefresh`.
+    A replay first stores the documents logged before ``first_load_until``, and counts ages from that time.
+    """
+    inputs, refresh = Inputs(spark, data_dir, transport), StationRefresh(Output(spark, output))
+    now = timestamp(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}" if transport else first_load_until)
+    if transport is None:
+        refresh.documents.load(inputs.table("metadata_responses").where(F.col("fetched_at") < now))
+    return refresh.load(inputs.service, add_minutes(now, -max_age_days * MINUTES_PER_DAY))
+
+
 def station_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the versions of every station's name and position. Keeps ``history`` and ``sightings``."""
     store = HistoryStore(Output(spark, output))

@@ -1,13 +1,16 @@
 """What is known about stations, kept across refreshes that may fail or arrive out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideway.operators import catalog, documents
 from tideway.operators.responses import failed_answers, is_ok
+from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output
+from tideway.sources.transport import Transport
+from tideway.sources.waves import in_waves
 
 _ANSWER = "response_id bigint, fetched_at timestamp_ntz, status int, outcome string"
 
@@ -43,9 +46,9 @@ class DocumentStore:
     def load(self, responses: DataFrame) -> None:
         self.answers.load(documents.parse_documents(responses))
 
-    def read(self) -> DataFrame:
-        """The documents, in the form that all station operators take."""
-        return self.answers.good.read()
+    def read(self, stations: DataFrame | None = None) -> DataFrame:
+        """The documents, in the form that all station operators take. For some ``stations``, only theirs are read."""
+        return self.answers.good.read(None if stations is None else stations.select("station_id"))
 
     def report(self) -> DataFrame:
         """One row per station ever loaded, including those without a document."""
@@ -65,6 +68,62 @@ class CatalogStore:
         return catalog.station_catalog(self.answers.good.read())
 
 
+class StationRefresh:
+    """Keeps the documents of all listed stations up to date with as few calls as possible.
+
+    The catalog takes one call per area and a document one per station. So a station is called only for a
+    ``reason``, the first that applies: it is ``new``, its last call ``failed``, its name or position in the
+    catalog has ``changed``, or its document has ``expired``.
+    """
+
+    _LISTED = ("name", "lat", "lon")
+
+    def __init__(self, output: Output):
+        self.catalog, self.documents = CatalogStore(output), DocumentStore(output)
+        # A station whose entry and document disagree for good would otherwise be called in every run.
+        schema = "station_id string, listed struct<name string, lat double, lon double>"
+        self.entries_seen = KeyedTable(output.spark, output.path("entries_seen"), schema, ["station_id"])
+
+    def plan(self, fresh_since: Column) -> DataFrame:
+        """Each station of the stored catalog with its ``reason``, if any. Its newest and first entry counts."""
+        entries = self.catalog.read().where(F.isnotnull("station_id"))
+        described = F.struct(*self._LISTED)
+        listed = first_row(entries, ["station_id"], [F.desc("response_id"), "pos"])
+        listed = checkpoint(listed.select("station_id", described.alias("listed")))
+        previous = F.col("response_id").alias("previous_response_id")
+        stored = self.documents.read().select("station_id", previous, "fetched_at", described.alias("described"))
+        failed = self.documents.answers.failed.read().groupBy("station_id").agg(F.max("response_id").alias("failed_id"))
+        seen = self.entries_seen.read().withColumnRenamed("listed", "seen")
+        reason = (
+            F.when(F.isnull("previous_response_id"), F.when(F.isnull("failed_id"), "new").otherwise("failed"))
+            .when(F.col("failed_id") > F.col("previous_response_id"), "failed")
+            .when(F.col("listed") != F.coalesce("seen", "described"), "changed")
+            .when(F.col("fetched_at") < fresh_since, "expired")
+        )
+        for known in (stored, failed, seen):
+            listed = listed.join(known, "station_id", "left")
+        return listed.select("station_id", reason.alias("reason"), "previous_response_id", "listed")
+
+    def load(self, transport: Transport, fresh_since: Column) -> DataFrame:
+        """Fetch the catalog, and then the documents that are due. Each wave is stored before the next goes out.
+
+        Returns the :meth:`plan` with the ``response_id`` of each station's document, and whether it
+        ``is_refreshed``. An area whose call fails keeps its last list, and a station its last document.
+        """
+        self.catalog.load(transport.catalog())
+        plan = checkpoint(self.plan(fresh_since))
+        for wave in in_waves(plan.where(F.isnotnull("reason")), transport.calls_per_wave, "station_id"):
+            self.documents.load(transport.metadata(wave.select("station_id")))
+            refreshed = self._compared(wave, self.documents.read(wave)).where("is_refreshed")
+            self.entries_seen.upsert(checkpoint(refreshed.select("station_id", "listed")))
+        return self._compared(plan, self.documents.read()).drop("listed")
+
+    @staticmethod
+    def _compared(plan: DataFrame, stored: DataFrame) -> DataFrame:
+        joined = plan.join(stored.select("station_id", "response_id"), "station_id", "left")
+        return joined.withColumn("is_refreshed", ~F.col("response_id").eqNullSafe(F.col("previous_response_id")))
+
+
 class HistoryStore:
     """Versions of each station's name, position and state.
 
