@@ -13,6 +13,7 @@ from tideway.sources.tables import table_path
 @pytest.mark.parametrize(
     ("query", "name", "tables"),
     [
+        (queries.chat_digests, "chat_digests", "conversations"),
         (queries.common_line_report, "common_line_report", "documents"),
         (queries.similar_vectors, "similar_vectors", "embeddings"),
         (queries.archive_round_trip, "archive_round_trip", "pages"),

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, tuples, with_clashes
+from tests.llm.corpus import documents, prose, tuples, with_clashes
 from tideway.llm import bpe, queries
+from tideway.sources.output import stage
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
@@ -46,6 +47,17 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     assert decoded.where("decoded != text OR n_chars != length(text) OR text ILIKE '%planted footer%'").count() == 0
 
 
+def test_the_later_stages_read_very_long_texts_to_their_end(spark, small_data_dir):
+    item = queries.read(spark, small_data_dir, "benchmark").first().text.replace("\n", " ")
+    clean, leaking = prose("clean", 250_000), f"{prose('leaking', 250_000)} {item}"
+    texts = [clean, leaking, clean.upper(), *map(prose, range(7))]
+    docs = documents(spark, [f"{text}\nfooter" for text in texts])
+    for _, apply_stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(apply_stage(spark, docs, small_data_dir))
+    decoded = tuples(bpe.decode(docs, queries.load_codec()), "doc_id", "decoded")
+    assert decoded == [(0, clean), *enumerate(texts[3:], 3)]
+
+
 def test_every_stage_takes_an_empty_table(spark, small_data_dir):
     nothing = queries.read(spark, small_data_dir, "documents").limit(0)
     assert [stage(spark, nothing, small_data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

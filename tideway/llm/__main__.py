@@ -6,6 +6,7 @@ from tideway.llm import queries
 QUERIES = (
     queries.toxicity_scores,
     queries.formatted_chats,
+    queries.chat_digests,
     queries.quality_scores,
     queries.token_round_trip,
     queries.similar_vectors,

@@ -145,7 +145,7 @@ def encode(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``, to every row. There is no shuffle.
 
     A null or empty text has no tokens. An existing ``ids`` is replaced; other columns and repeated
-    rows stay.
+    rows stay, and an empty table gives an empty one.
     """
     return annotate(documents, utf8("text"), "ids array<int>", lambda texts: [codec.encode(texts)])
 
@@ -154,7 +154,8 @@ def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` spell, special tokens included.
 
     A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become
-    U+FFFD. An existing ``decoded`` is replaced; other columns and repeated rows stay.
+    U+FFFD. An existing ``decoded`` is replaced; other columns and repeated rows stay, and an empty
+    table gives an empty one.
     """
     spellings = codec.spellings
     return annotate(rows, F.coalesce("ids", F.array()), "decoded string", lambda ids: [_spell(spellings, ids)])

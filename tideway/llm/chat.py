@@ -109,7 +109,8 @@ def format_chats(
     A null role or text is empty, a null kind is ``message``, and unknown kinds are ignored. An event
     of a named message that is delivered twice counts once. Events with equal ``seq`` apply in the
     order of ``KINDS``, then of role and text, and those without one come last. Null ids form one
-    conversation. One whose messages are all deleted has no row. Other columns are ignored.
+    conversation. One whose messages are all deleted has no row. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     kind = F.coalesce("kind", F.lit("message"))
     stretch = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("stretch")

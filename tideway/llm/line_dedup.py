@@ -172,7 +172,7 @@ def drop_common_lines(
     result. Rows that share a ``doc_id`` count as one document, and rows without one count once per
     different text. Every row stays, if need be with an empty text. A null or empty text is one empty
     line and stays as it is. ``with_counts`` adds ``n_lines`` (before dropping) and ``n_dropped``,
-    replacing columns of those names; all other columns are unchanged.
+    replacing columns of those names; all other columns are unchanged. An empty table gives an empty one.
     """
     hashed = hash_lines(documents, min_key_chars)
     document = F.coalesce(F.col("key.doc_id").cast("string"), F.col("key.text_hash").cast("string"))

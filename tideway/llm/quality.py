@@ -70,7 +70,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, to every row.
 
     It depends on the text alone, and is 0 for a null, empty or blank one. An existing ``score`` is
-    replaced; other columns and repeated rows stay.
+    replaced; other columns and repeated rows stay, and an empty table gives an empty one.
     """
     return _with_score(documents, model, "score")
 

@@ -82,6 +82,17 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_chats(chat.as_events(read(spark, data_dir, "conversations")))
 
 
+def chat_digests(spark: SparkSession, data_dir: str, extra_turns: str | None = None) -> DataFrame:
+    """Digests of every conversation's turns and masked text, read back from its rendered form.
+
+    ``extra_turns`` names a Parquet table of further turns, such as hostile ones that must survive the template.
+    """
+    events = chat.as_events(read(spark, data_dir, "conversations"))
+    if extra_turns:
+        events = events.union(chat.as_events(spark.read.parquet(literal(extra_turns))))
+    return chat.read_back(chat.format_chats(events))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
     return bpe.round_trip(read(spark, data_dir, "documents"), load_codec(tokenizer)).select(

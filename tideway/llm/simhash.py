@@ -51,7 +51,8 @@ def group_near_duplicates(
 
     Documents link if their fingerprints differ in at most ``max_distance`` bits, and no link is
     missed. ``component_id`` is the smallest id that links reach, the document's own included; it is
-    null only if all of them are. Repeated rows stay. ``block_size`` only steers the work.
+    null only if all of them are. Repeated rows stay, and an empty table gives an empty one.
+    ``block_size`` only steers the work.
     """
     prints = stage(with_fingerprints(documents, shingle_words).select("doc_id", "fingerprint"))
     return _with_components(prints, max_distance, block_size).select("doc_id", "fingerprint", "component_id")
@@ -62,7 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of :func:`group_near_duplicates`, with its columns unchanged.
 
-    It is a row with the group's smallest id, or with a null id if the group has no other.
+    It is a row with the group's smallest id, or with a null id if the group has no other. An empty
+    table gives an empty one.
     """
     keyed = documents.select("doc_id", "text", document_key().alias("key"))
     prints = stage(with_fingerprints(keyed, shingle_words).drop("text"))
