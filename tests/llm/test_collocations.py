@@ -90,10 +90,10 @@ def test_bounds_spare_the_counting_of_most_long_phrases(spark, monkeypatch):
     assert len(grown) < 15 and sum(a >= 3 for a in all_counts(rows, 3)["en"].values()) > 1000
 
 
-def test_counts_are_exact_over_many_shares_that_arrive_in_small_batches(spark, monkeypatch):
+def test_counts_are_exact_over_many_slices_and_partitions(spark, monkeypatch):
     session, rows = spark.newSession(), [(lang or "und", text) for lang, text in chatter(1)]
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    monkeypatch.setattr(phrase_counts, "TEXT_BYTES_PER_SHARE", 10_000)
+    monkeypatch.setattr(phrase_counts, "TEXT_BYTES_PER_PARTITION", 4000)
     expected = [
         (lang, b" ".join(phrase).decode(), a, len(phrase))
         for lang, counts in all_counts(rows, 2).items()

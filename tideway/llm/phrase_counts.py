@@ -3,9 +3,9 @@
 Texts are lower-cased from A to Z and cut into pieces at ``.,;:!?`` and line ends. Spaces and tabs
 part the words of a piece, and no phrase reaches across two pieces.
 
-Most phrases occur once, so a row for each would fill Spark's hash tables without ever being combined.
-Instead the phrases are dealt into shares by their hash, and each slice of the corpus sends one row per
-language and share. There are enough shares for the distinct phrases of any one to fit in memory.
+Each slice of the corpus is counted by itself, so even the commonest phrase leaves it as one row. Most
+other rows are phrases seen once, which would fill Spark's map-side hash tables for little gain. So
+they are shuffled first, into as many partitions as the size of the corpus calls for, and added up there.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +26,9 @@ _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _NORMAL = bytes(range(256)).lower().translate(bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + b"\n" * len(_PIECE_ENDS)))
 # Larger slices repeat more of their phrases, so that fewer of them leave Python.
 _SLICE_SIZE = 2 * SLICE_SIZE
-TEXT_BYTES_PER_SHARE = 4 << 20
+TEXT_BYTES_PER_PARTITION = 4 << 20
+# Beyond this many, partitions grow instead, and Spark spills what does not fit.
+_MOST_PARTITIONS = 200_000
 
 
 class _Slice:
@@ -43,27 +45,14 @@ class _Slice:
         self.room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1])
         self.words_per_text = np.diff(bounds[np.searchsorted(pieces, offsets)])
 
-    def tally(self, starts: np.ndarray, size: int, n_shares: int) -> pa.RecordBatch:
-        """Per language and share, the phrases of ``size`` words from ``starts``, one to a line, and their counts."""
+    def tally(self, starts: np.ndarray, size: int) -> pa.Table:
+        """How often each language has each of the phrases of ``size`` words that begin at ``starts``."""
         langs, words = self._coded
-        shares = (self.words.grams(size)[starts] % n_shares).view(np.int64) if size else 0
-        keys = {str(at): words.indices.take(starts + at) for at in range(size)}
-        keys["row"] = langs.indices.to_numpy()[starts].astype(np.int64) * n_shares + shares
+        keys = {"lang": langs.indices.take(starts)} | {str(at): words.indices.take(starts + at) for at in range(size)}
         counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-        counted = counted.take(np.argsort(counted["row"].to_numpy())).combine_chunks().to_batches()[0]
-
         spelt = (words.dictionary.take(counted[str(at)]) for at in range(size))
         phrases = pc.binary_join_element_wise(*spelt, " ") if size else pa.repeat("", len(counted))
-        rows, firsts = np.unique(counted["row"].to_numpy(), return_index=True)
-        by_row = partial(pa.ListArray.from_arrays, np.append(firsts, len(counted)))
-        return pa.record_batch(
-            {
-                "lang": langs.dictionary.take(rows // n_shares),
-                "share": rows % n_shares,
-                "phrases": pc.binary_join(by_row(phrases), "\n"),
-                "counts": by_row(counted["count_all"].cast(pa.int32())),
-            }
-        )
+        return pa.table({"lang": langs.dictionary.take(counted["lang"]), "phrase": phrases, "a": counted["count_all"]})
 
     @cached_property
     def _coded(self) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
@@ -86,7 +75,9 @@ class PhraseCounter:
 
     def __init__(self, texts: DataFrame, min_count: int):
         self._texts, self._min_count = texts.select("lang", utf8("text")), min_count
-        self._n_shares = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_SHARE + 1
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        self._n_partitions = min(max(n_bytes // TEXT_BYTES_PER_PARTITION, cores), _MOST_PARTITIONS)
 
     def words_and_pairs(self) -> DataFrame:
         """All phrases of up to two words. The empty one has the number of all words of its language."""
@@ -102,41 +93,22 @@ class PhraseCounter:
         return self._count(partial(_extensions, BloomFilter.of(hashed.select("hash")), sizes))
 
     def _count(self, find: _Finder) -> DataFrame:
-        tallies = self._texts.mapInArrow(
-            partial(_tally_slices, find, self._n_shares), "lang string, share long, phrases string, counts array<int>"
+        tallies = self._texts.mapInArrow(partial(_tally_slices, find), "lang string, phrase string, a long")
+        return (
+            tallies.repartition(self._n_partitions, "lang", "phrase")
+            .groupBy("lang", "phrase")
+            .agg(F.sum("a").alias("a"))
+            .where(F.col("a") >= self._min_count)
+            .withColumn("size", F.size(F.array_remove(F.split("phrase", " "), "")))
         )
-        min_count = self._min_count
-
-        def frequent(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = _add_up(batches)
-            totals = totals.filter(pc.greater_equal(totals["a"], min_count))
-            yield from totals.add_column(0, "lang", pa.repeat(key[0], len(totals))).to_batches()
-
-        counts = tallies.groupBy("lang", "share").applyInArrow(frequent, "lang string, phrase string, a long")
-        return counts.withColumn("size", F.size(F.array_remove(F.split("phrase", " "), "")))
 
 
-def _tally_slices(find: _Finder, n_shares: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_slices(find: _Finder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for langs, texts in (batch.columns for batch in batches):
         for first, end in spans(pc.binary_length(texts).to_numpy() + 1, _SLICE_SIZE):
             part = _Slice(texts[first:end], langs[first:end])
-            yield from (part.tally(starts, size, n_shares) for starts, size in find(part) if len(starts))
-
-
-def _add_up(tallies: Iterator[pa.RecordBatch]) -> pa.Table:
-    """Sum one share as it streams past. A common phrase comes from every slice, but is held only a few times."""
-
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("a", "sum")])
-        return pa.table({"phrase": sums["phrase"], "a": sums["a_sum"]})
-
-    held: list[pa.Table] = []
-    for batch in tallies:
-        if held and sum(map(len, held)) > 2 * len(held[0]):
-            held = [summed(held)]
-        phrases, counts = pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten()
-        held.append(pa.table({"phrase": phrases, "a": counts.cast(pa.int64())}))
-    return summed(held)
+            for starts, size in find(part):
+                yield from part.tally(starts, size).to_batches()
 
 
 def _words_and_pairs(part: _Slice) -> Iterator[tuple[np.ndarray, int]]:
