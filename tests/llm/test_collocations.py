@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import rows_shuffled
 from tests.llm.corpus import prose, tuples, with_clashes
 from tideway.llm import collocations, phrase_counts
 from tideway.llm.collocations import CollocationRules, find_collocations
@@ -90,10 +91,11 @@ def test_bounds_spare_the_counting_of_most_long_phrases(spark, monkeypatch):
     assert len(grown) < 15 and sum(a >= 3 for a in all_counts(rows, 3)["en"].values()) > 1000
 
 
-def test_counts_are_exact_over_many_slices_and_partitions(spark, monkeypatch):
+def test_counts_are_exact_over_many_slices_buffers_and_partitions(spark, monkeypatch):
     session, rows = spark.newSession(), [(lang or "und", text) for lang, text in chatter(1)]
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     monkeypatch.setattr(phrase_counts, "TEXT_BYTES_PER_PARTITION", 4000)
+    monkeypatch.setattr(phrase_counts, "PHRASES_PER_BUFFER", 500)
     expected = [
         (lang, b" ".join(phrase).decode(), a, len(phrase))
         for lang, counts in all_counts(rows, 2).items()
@@ -104,6 +106,13 @@ def test_counts_are_exact_over_many_slices_and_partitions(spark, monkeypatch):
     assert tuples(counted.where("size > 0")) == sorted(expected)
 
 
+def test_rare_phrases_share_the_rows_of_the_shuffle(spark):
+    text = " ".join(f"w{number}" for number in range(100_000)) + ". w1 w2"
+    counted = PhraseCounter(spark.createDataFrame([("en", text)], SCHEMA), min_count=2).words_and_pairs()
+    assert rows_shuffled(counted) <= phrase_counts.SHARES
+    assert tuples(counted.select("phrase", "a")) == [("", 100_002), ("w1", 2), ("w1 w2", 2), ("w2", 2)]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**63 - 3
     counts = spark.createDataFrame([(a, left, right)], "a long, l long, r long")

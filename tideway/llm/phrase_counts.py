@@ -3,9 +3,10 @@
 Texts are lower-cased from A to Z and cut into pieces at ``.,;:!?`` and line ends. Spaces and tabs
 part the words of a piece, and no phrase reaches across two pieces.
 
-Each slice of the corpus is counted by itself, so even the commonest phrase leaves it as one row. Most
-other rows are phrases seen once, which would fill Spark's map-side hash tables for little gain. So
-they are shuffled first, into as many partitions as the size of the corpus calls for, and added up there.
+A task adds up its phrases in a buffer of bounded size, so even the commonest leaves each buffer once.
+Most others were seen once, and a Spark row for each would be several times their size. So they are
+dealt into a fixed number of shares by their hash, and travel as one row per language and share. After
+the shuffle, Spark unpacks them and adds them up, spilling what does not fit.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,11 +25,13 @@ from tideway.llm.words import split
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _NORMAL = bytes(range(256)).lower().translate(bytes.maketrans(b"\t" + _PIECE_ENDS, b" " + b"\n" * len(_PIECE_ENDS)))
-# Larger slices repeat more of their phrases, so that fewer of them leave Python.
-_SLICE_SIZE = 2 * SLICE_SIZE
+PHRASES_PER_BUFFER = 1 << 19
 TEXT_BYTES_PER_PARTITION = 4 << 20
-# Beyond this many, partitions grow instead, and Spark spills what does not fit.
-_MOST_PARTITIONS = 200_000
+# As many tasks as this can add up the phrases of one language.
+SHARES = 1 << 12
+_ROWS_PER_BATCH = 4096
+_TALLY = ["lang", "share", "phrase"]
+_PACKED = "lang string, share int, phrases string, counts array<int>"
 
 
 class _Slice:
@@ -48,11 +51,14 @@ class _Slice:
     def tally(self, starts: np.ndarray, size: int) -> pa.Table:
         """How often each language has each of the phrases of ``size`` words that begin at ``starts``."""
         langs, words = self._coded
-        keys = {"lang": langs.indices.take(starts)} | {str(at): words.indices.take(starts + at) for at in range(size)}
+        shares = (self.words.grams(size)[starts] >> 32) % SHARES if size else np.zeros(len(starts))
+        keys = {"lang": langs.indices.take(starts), "share": shares.astype(np.int32)}
+        keys |= {str(at): words.indices.take(starts + at) for at in range(size)}
         counted = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
         spelt = (words.dictionary.take(counted[str(at)]) for at in range(size))
         phrases = pc.binary_join_element_wise(*spelt, " ") if size else pa.repeat("", len(counted))
-        return pa.table({"lang": langs.dictionary.take(counted["lang"]), "phrase": phrases, "a": counted["count_all"]})
+        columns = langs.dictionary.take(counted["lang"]), counted["share"], phrases, counted["count_all"]
+        return pa.table(list(columns), [*_TALLY, "a"])
 
     @cached_property
     def _coded(self) -> tuple[pa.DictionaryArray, pa.DictionaryArray]:
@@ -77,7 +83,7 @@ class PhraseCounter:
         self._texts, self._min_count = texts.select("lang", utf8("text")), min_count
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        self._n_partitions = min(max(n_bytes // TEXT_BYTES_PER_PARTITION, cores), _MOST_PARTITIONS)
+        self._n_partitions = min(max(n_bytes // TEXT_BYTES_PER_PARTITION, cores), 4 * SHARES)
 
     def words_and_pairs(self) -> DataFrame:
         """All phrases of up to two words. The empty one has the number of all words of its language."""
@@ -93,22 +99,49 @@ class PhraseCounter:
         return self._count(partial(_extensions, BloomFilter.of(hashed.select("hash")), sizes))
 
     def _count(self, find: _Finder) -> DataFrame:
-        tallies = self._texts.mapInArrow(partial(_tally_slices, find), "lang string, phrase string, a long")
         return (
-            tallies.repartition(self._n_partitions, "lang", "phrase")
-            .groupBy("lang", "phrase")
-            .agg(F.sum("a").alias("a"))
+            self._texts.mapInArrow(partial(_packed_tallies, find, PHRASES_PER_BUFFER), _PACKED)
+            .repartition(self._n_partitions, "lang", "share")
+            .select("lang", "share", "counts", F.posexplode(F.split("phrases", "\n")).alias("pos", "phrase"))
+            .groupBy(*_TALLY)
+            .agg(F.sum(F.get("counts", "pos")).alias("a"))
             .where(F.col("a") >= self._min_count)
-            .withColumn("size", F.size(F.array_remove(F.split("phrase", " "), "")))
+            .select("lang", "phrase", "a", F.size(F.array_remove(F.split("phrase", " "), "")).alias("size"))
         )
 
 
-def _tally_slices(find: _Finder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_tallies(find: _Finder, buffer_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A buffer is full with ``buffer_size`` phrases, or sooner if they average over 64 bytes."""
+    held, n_phrases, n_bytes = [], 0, 0
+    for tally in _tally_slices(find, batches):
+        held.append(tally)
+        n_phrases, n_bytes = n_phrases + len(tally), n_bytes + tally.nbytes
+        if max(n_phrases, n_bytes // 64) >= buffer_size:
+            yield from _pack(held)
+            held, n_phrases, n_bytes = [], 0, 0
+    if held:
+        yield from _pack(held)
+
+
+def _tally_slices(find: _Finder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for langs, texts in (batch.columns for batch in batches):
-        for first, end in spans(pc.binary_length(texts).to_numpy() + 1, _SLICE_SIZE):
+        for first, end in spans(pc.binary_length(texts).to_numpy() + 1, SLICE_SIZE):
             part = _Slice(texts[first:end], langs[first:end])
-            for starts, size in find(part):
-                yield from part.tally(starts, size).to_batches()
+            yield from (part.tally(starts, size) for starts, size in find(part) if len(starts))
+
+
+def _pack(tallies: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up ``tallies`` into a row per language and share: its phrases, one to a line, and their counts."""
+    sums = pa.concat_tables(tallies).group_by(_TALLY, use_threads=False).aggregate([("a", "sum")])
+    (sums,) = sums.combine_chunks().to_batches()
+    rows = sums["lang"].dictionary_encode().indices.to_numpy().astype(np.int64) * SHARES + sums["share"].to_numpy()
+    order = np.argsort(rows)
+    firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    by_row = partial(pa.ListArray.from_arrays, np.append(firsts, len(sums)))
+    packed = pa.table(sums.select(["lang", "share"]).take(order[firsts]))
+    packed = packed.append_column("phrases", pc.binary_join(by_row(sums["phrase"].take(order)), "\n"))
+    packed = packed.append_column("counts", by_row(sums["a_sum"].cast(pa.int32()).take(order)))
+    yield from packed.to_batches(_ROWS_PER_BATCH)
 
 
 def _words_and_pairs(part: _Slice) -> Iterator[tuple[np.ndarray, int]]:
