@@ -19,5 +19,6 @@ SELECT station_id,
             WHEN fetched_at < TIMESTAMP '2024-11-10' - INTERVAL 365 DAYS THEN 'expired' END AS reason,
        previous_response_id,
        if(reason IS NULL, previous_response_id, newest_id) AS response_id,
-       response_id IS DISTINCT FROM previous_response_id AS is_refreshed
+       response_id IS DISTINCT FROM previous_response_id AS is_refreshed,
+       NULL::TIMESTAMP AS not_before
 FROM listed LEFT JOIN held USING (station_id) LEFT JOIN called USING (station_id) LEFT JOIN newest USING (station_id)

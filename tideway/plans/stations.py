@@ -38,8 +38,9 @@ def refresh_stations(
 ) -> DataFrame:
     """Fetch the documents of only those listed stations that are new, failed, changed or older than ``max_age_days``.
 
-    Keeps ``catalog`` and ``documents`` with their quarantines, and ``entries_seen``; see :class:`StationRefresh`.
-    A replay first stores the documents logged before ``first_load_until``, and counts ages from that time.
+    Keeps ``catalog`` and ``documents`` with their quarantines, ``entries_seen`` and ``put_off_stations``; see
+    :class:`StationRefresh`. A replay first stores the documents logged before ``first_load_until``, and counts
+    ages from that time.
     """
     inputs, refresh = Inputs(spark, data_dir, transport), StationRefresh(Output(spark, output))
     now = timestamp(f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}" if transport else first_load_until)

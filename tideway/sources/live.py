@@ -70,22 +70,27 @@ class HttpTransport:
         answers = self.fetch(blocks.withColumn("url", self.endpoints.series_url())).drop("url")
         return shrink(answers) if shrink else answers
 
-    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
+    def series_in_waves(self, blocks: DataFrame, order: Sequence[str] = BLOCK) -> Iterator[DataFrame]:
         calls = blocks.withColumn("url", self.endpoints.series_url())
-        return (answers.drop("url") for answers in _Fetch(self, calls, BLOCK).waves())
+        return (answers.drop("url") for answers in _Fetch(self, calls, order).waves())
 
     def catalog(self) -> DataFrame:
         call = SparkSession.active().range(1).toDF("area_id").withColumn("url", F.lit(self.endpoints.catalog))
-        return self._fetch_numbered(call)
+        return _numbered(self.fetch(call))
 
     def metadata(self, stations: DataFrame) -> DataFrame:
         own = F.col("units") if "units" in stations.columns else F.lit(None)
         asked = stations.groupBy("station_id").agg(F.coalesce(F.min(own), F.lit(self.document_units)).alias("units"))
-        return self._fetch_numbered(asked.withColumn("url", self.endpoints.metadata_url(F.col("units"))))
+        return _numbered(self.fetch(asked.withColumn("url", self.endpoints.metadata_url(F.col("units")))))
+
+    def metadata_in_waves(self, stations: DataFrame) -> Iterator[DataFrame]:
+        units = F.coalesce(F.col("units") if "units" in stations.columns else F.lit(None), F.lit(self.document_units))
+        calls = stations.withColumns({"units": units, "url": self.endpoints.metadata_url(units)})
+        return map(_numbered, _Fetch(self, calls, ["station_id"]).waves())
 
     def inventory(self, stations: DataFrame) -> DataFrame:
         call = {"url": F.lit(self.endpoints.inventory), "soap_message": self.endpoints.inventory_message()}
-        return self._fetch_numbered(stations.select("station_id").distinct().withColumns(call))
+        return _numbered(self.fetch(stations.select("station_id").distinct().withColumns(call)))
 
     def fetch(self, calls: DataFrame) -> DataFrame:
         """Answer any manifest: GET each ``url``, or POST its ``soap_message`` if there is one."""
@@ -121,9 +126,10 @@ class HttpTransport:
         answer = {"status": reply.status_code, "reason": reply.reason, "body": reply.content.decode(errors="replace")}
         return answer, _seconds_to_wait(reply.headers.get("Retry-After", ""), self.clock())
 
-    def _fetch_numbered(self, calls: DataFrame) -> DataFrame:
-        """Fetch, and number answers by the time of the fetch, so that a later run outranks this one."""
-        return self.fetch(calls).drop("url", "soap_message").withColumn("response_id", F.lit(time.time_ns()))
+
+def _numbered(answers: DataFrame) -> DataFrame:
+    """Number answers by the time of their fetch, so that a later wave or run outranks them."""
+    return answers.drop("url", "soap_message").withColumn("response_id", F.lit(time.time_ns()))
 
 
 class _Fetch:

@@ -1,6 +1,6 @@
 """How jobs reach the service: the interface, the retry policy, and a replay of logged calls."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -39,8 +39,8 @@ class Transport(Protocol):
         ``shrink`` replaces ``body`` by what the caller needs of it, before any body is shuffled.
         """
 
-    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
-        """The same in waves that are worth storing before the next goes out, each a range of requests and blocks.
+    def series_in_waves(self, blocks: DataFrame, order: Sequence[str] = BLOCK) -> Iterator[DataFrame]:
+        """The same in waves that are worth storing before the next goes out, each a range of the blocks in ``order``.
 
         An answer that puts its block off names the time in ``not_before``, and a later wave may answer that
         block again. A block that comes with such a time is not called before it.
@@ -52,6 +52,12 @@ class Transport(Protocol):
     def metadata(self, stations: DataFrame) -> DataFrame:
         """Answers describing each distinct ``station_id``, with ``response_id`` and the ``units`` asked for."""
 
+    def metadata_in_waves(self, stations: DataFrame) -> Iterator[DataFrame]:
+        """The same for one row per station, whose other columns are kept, in waves that are ranges of ``station_id``.
+
+        ``stations`` and answers have ``not_before``, as in :meth:`series_in_waves`.
+        """
+
     def inventory(self, stations: DataFrame) -> DataFrame:
         """Answers listing the data periods of each distinct ``station_id``, with ``response_id``."""
 
@@ -80,9 +86,9 @@ class ReplayTransport:
         # Bodies compress so well that their size on disk would pass for a safe broadcast.
         return blocks.join(answers.hint("merge"), BLOCK, "left").fillna({"wait_seconds": 0})
 
-    def series_in_waves(self, blocks: DataFrame) -> Iterator[DataFrame]:
+    def series_in_waves(self, blocks: DataFrame, order: Sequence[str] = BLOCK) -> Iterator[DataFrame]:
         """A replay names the times that the service asked for, but has no clock and never waits for them."""
-        waves = in_waves(blocks.drop(NOT_BEFORE), self.calls_per_wave, *BLOCK)
+        waves = in_waves(blocks.drop(NOT_BEFORE), self.calls_per_wave, *order)
         return (replace(self, selective=True).series(wave, _with_not_before) for wave in waves)
 
     def catalog(self) -> DataFrame:
@@ -91,6 +97,11 @@ class ReplayTransport:
     def metadata(self, stations: DataFrame) -> DataFrame:
         return self._log_of(stations, "metadata_responses")
 
+    def metadata_in_waves(self, stations: DataFrame) -> Iterator[DataFrame]:
+        log = self._log("metadata_responses").withColumn(NOT_BEFORE, F.lit(None).cast("timestamp_ntz"))
+        waves = in_waves(stations.drop(NOT_BEFORE, "units"), self.calls_per_wave, "station_id")
+        return (Lookup(wave, "station_id").join(log, spread_by="response_id") for wave in waves)
+
     def inventory(self, stations: DataFrame) -> DataFrame:
         return self._log_of(stations, "inventory_responses")
 

@@ -10,7 +10,7 @@ from tideway.patterns.staging import checkpoint, concurrently
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.output import Output
 from tideway.sources.transport import Transport
-from tideway.sources.waves import in_waves
+from tideway.sources.waves import NOT_BEFORE
 
 _ANSWER = "response_id bigint, fetched_at timestamp_ntz, status int, outcome string"
 
@@ -73,7 +73,8 @@ class StationRefresh:
 
     The catalog takes one call per area and a document one per station. So a station is called only for a
     ``reason``, the first that applies: it is ``new``, its last call ``failed``, its name or position in the
-    catalog has ``changed``, or its document has ``expired``.
+    catalog has ``changed``, or its document has ``expired``. One whose call the service has put off
+    waits for its time, also in later runs, while the waves of the others go on.
     """
 
     _LISTED = ("name", "lat", "lon")
@@ -83,6 +84,8 @@ class StationRefresh:
         # A station whose entry and document disagree for good would otherwise be called in every run.
         schema = "station_id string, listed struct<name string, lat double, lon double>"
         self.entries_seen = KeyedTable(output.spark, output.path("entries_seen"), schema, ["station_id"])
+        times = f"station_id string, {NOT_BEFORE} timestamp_ntz"
+        self.put_off = KeyedTable(output.spark, output.path("put_off_stations"), times, ["station_id"])
 
     def plan(self, fresh_since: Column) -> DataFrame:
         """Each station of the stored catalog with its ``reason``, if any. Its newest and first entry counts."""
@@ -100,23 +103,34 @@ class StationRefresh:
             .when(F.col("listed") != F.coalesce("seen", "described"), "changed")
             .when(F.col("fetched_at") < fresh_since, "expired")
         )
-        for known in (stored, failed, seen):
+        for known in (stored, failed, seen, self.put_off.read()):
             listed = listed.join(known, "station_id", "left")
-        return listed.select("station_id", reason.alias("reason"), "previous_response_id", "listed")
+        return listed.select("station_id", reason.alias("reason"), "previous_response_id", "listed", NOT_BEFORE)
 
     def load(self, transport: Transport, fresh_since: Column) -> DataFrame:
         """Fetch the catalog, and then the documents that are due. Each wave is stored before the next goes out.
 
-        Returns the :meth:`plan` with the ``response_id`` of each station's document, and whether it
-        ``is_refreshed``. An area whose call fails keeps its last list, and a station its last document.
+        Returns the :meth:`plan` with the ``response_id`` of each station's document, whether it ``is_refreshed``,
+        and for one that is still due the latest ``not_before`` that the service named. An area whose call fails
+        keeps its last list, and a station its last document.
         """
         self.catalog.load(transport.catalog())
-        plan = checkpoint(self.plan(fresh_since))
-        for wave in in_waves(plan.where(F.isnotnull("reason")), transport.calls_per_wave, "station_id"):
-            self.documents.load(transport.metadata(wave.select("station_id")))
-            refreshed = self._compared(wave, self.documents.read(wave)).where("is_refreshed")
-            self.entries_seen.upsert(checkpoint(refreshed.select("station_id", "listed")))
-        return self._compared(plan, self.documents.read()).drop("listed")
+        plan, is_due = checkpoint(self.plan(fresh_since)), F.isnotnull("reason")
+        for answers in transport.metadata_in_waves(plan.where(is_due).drop("reason")):
+            self._keep(answers)
+        report = self._compared(plan.drop("listed", NOT_BEFORE), self.documents.read())
+        waits_until = F.when(is_due & ~F.col("is_refreshed"), F.col(NOT_BEFORE))
+        return report.join(self.put_off.read(), "station_id", "left").withColumn(NOT_BEFORE, waits_until)
+
+    def _keep(self, answers: DataFrame) -> None:
+        """Entries count as seen only after their documents are stored, so that a stop hides no change."""
+        put_off = answers.where(F.isnotnull(NOT_BEFORE)).select(*self.put_off.schema.names)
+        if not put_off.isEmpty():
+            self.put_off.merge(put_off, F.struct(F.max(NOT_BEFORE).alias(NOT_BEFORE)))
+        self.documents.load(answers)
+        called = checkpoint(answers.select("station_id", "previous_response_id", "listed").distinct())
+        refreshed = self._compared(called, self.documents.read(called)).where("is_refreshed")
+        self.entries_seen.upsert(checkpoint(refreshed.select("station_id", "listed")))
 
     @staticmethod
     def _compared(plan: DataFrame, stored: DataFrame) -> DataFrame:
