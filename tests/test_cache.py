@@ -6,13 +6,14 @@ import re
 import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 
 from tests.builders import STATION, attempt, checked, data_folder, request, rows_of
 from tests.fake_service import ScriptedSession, reply
-from tideway import Client, Endpoints, HttpTransport
+from tideway import Client, Endpoints, HttpTransport, ReplayTransport
 from tideway.operators.requests import split_ranges
 from tideway.plans import downloads
 from tideway.stores.cache import DownloadCache, PeriodIndex
@@ -65,12 +66,21 @@ def test_a_block_is_covered_if_recorded_periods_hold_every_instant_of_it(spark,
         return {(units or "metric", half) for half in range(2 * first, 2 * last + 1)}
 
     index, fetched, asked = PeriodIndex(output), periods(24), periods(300)
+    asked += [(None, -40, 40), ("english", -40, 40), ("english", -40, 0)]
     for load in (fetched[:12], fetched[10:]):
         index.add(blocks(load))
     known = set().union(*(half_minutes(*period) for period in fetched))
-    expected = [(number, half_minutes(*period) <= known) for number, period in enumerate(asked)]
-    assert rows_of(index.flag_covered(blocks(asked)), "request_id", "covered") == expected
-    assert 30 < sum(covered for _, covered in expected) < 270 and index.read().count() < len(fetched)
+
+    def gaps(units: str | None, first: int, last: int) -> list[tuple]:
+        runs = groupby(range(first, last), lambda minute: (units or "metric", 2 * minute + 1) in known)
+        found = [(run[0], run[-1] + 1) for run in (list(run) for is_known, run in runs if not is_known)]
+        found += [(first, last)] * (first == last and not half_minutes(units, first, last) <= known)
+        return [tuple(new_year + timedelta(minutes=end) for end in gap) for gap in found]
+
+    expected = [(number, half_minutes(*period) <= known, gaps(*period)) for number, period in enumerate(asked)]
+    assert rows_of(index.flag_covered(blocks(asked)), "request_id", "covered", "gaps") == expected
+    assert 30 < sum(covered for _, covered, _ in expected) < 270 and index.read().count() < len(fetched)
+    assert max(len(left_open) for *_, left_open in expected) > 2
 
 
 @pytest.mark.parametrize("job", [downloads.reuse_downloads, downloads.cached_get_data])
@@ -195,3 +205,35 @@ def test_only_settled_days_are_kept_and_periods_reach_across_new_year(spark, tmp
     assert cache.records.read().count() == 9
     still_open = cache.plan(blocks).where("NOT covered")
     assert rows_of(still_open, "request_id", "block_no") == [(0, 1), (1, 0), (1, 1), (4, 0)]
+
+
+def test_a_trimmed_call_asks_only_for_the_gap_and_its_failure_costs_only_that(spark, tmp_path):
+    def days(v: str, *numbers: int):
+        return records(*({"t": f"2015-01-{day:02d} 00:00", "v": v} for day in numbers))
+
+    replies = {"on_20150101": days("1", 1, 5, 10), "on_20150110": days("2", 5, 10, 15), "on_20150120": reply(404)}
+    service = Service(tmp_path / "calls", **replies)
+    client = Client(spark, service.transport, strict=False, cache=str(tmp_path / "cache"))
+    series = [(datetime(2015, 1, day), v) for day, v in ((1, 1), (5, 1), (10, 1), (15, 2))]
+
+    def until(end_date: str):
+        return client.get_data(STATION, "20150101", end_date, "water_level", datum="MLLW")
+
+    until("20150110")
+    assert rows_of(until("20150120").wide_series, "t", "v") == series
+    assert service.new_calls() == ["20150101", "20150110"]
+    failed = until("20150130")
+    assert rows_of(failed.wide_series, "t", "v") == series and service.new_calls() == ["20150120"]
+    assert rows_of(failed.answers, "block_begin", "block_end", "outcome", "n_records") == [
+        (datetime(2015, 1, 20), datetime(2015, 1, 30), "http_error", 4)
+    ]
+
+
+def test_the_lowest_request_of_a_run_wins_even_in_a_later_wave(spark, tmp_path, output):
+    log = [attempt(0, {"t": "2015-01-15 00:00"}, request_id=number) for number in range(4)]
+    transport = ReplayTransport(spark, data_folder(spark, tmp_path, series_responses=log), calls_per_wave=1)
+    cache = DownloadCache(output)
+    for begins in ({3: "20150102", 2: "20150103"}, {1: "20150101"}):
+        requests = (request(number, begin_date=begin, end_date="20150120") for number, begin in begins.items())
+        cache.load(split_ranges(checked(spark, *requests)), transport)
+    assert rows_of(cache.records.read(), "request_id") == [(2,)]

@@ -1,5 +1,6 @@
 """Downloads in waves: what each wave reads, and calls that the service puts off."""
 
+import random
 import re
 import time
 import uuid
@@ -8,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import attempt, checked, data_folder, request, rows_of
 from tests.compare import rows_scanned
@@ -17,6 +18,7 @@ from tideway import Endpoints, HttpTransport, ReplayTransport
 from tideway.operators.requests import split_ranges
 from tideway.sources.keyed_table import KeyedTable
 from tideway.sources.waves import in_waves
+from tideway.stores.cache import DownloadCache, PeriodIndex
 from tideway.stores.downloads import ResumableDownload
 
 
@@ -28,22 +30,34 @@ def test_waves_are_full_consecutive_ranges_even_within_a_hot_key(spark):
     assert list(in_waves(rows.limit(0), 20, "key")) == []
 
 
-def test_rows_scanned_stay_level_over_twenty_waves(spark, tmp_path, output, monkeypatch):
-    days = (("01", range(1, 29)), ("02", range(2, 29)), ("03", range(5, 29)))
-    blocks = [[{"t": f"2015-{month}-{day:02d} 00:00", "v": "1"} for day in of_month] for month, of_month in days]
-    log = [attempt(number, *records, request_id=id_) for id_ in range(33) for number, records in enumerate(blocks)]
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "1")
-    output.spark, scanned, revisions_near = session, [], KeyedTable._revisions_near
-    download = ResumableDownload(output)
+@pytest.fixture
+def session(spark, output) -> SparkSession:
+    """A session for ``output`` in which each of many tiny steps is a single job."""
+    output.spark = spark.newSession()
+    output.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    output.spark.conf.set("spark.sql.shuffle.partitions", "1")
+    return output.spark
+
+
+def scans_of(watched: KeyedTable, monkeypatch) -> list[int]:
+    """A list that gets the number of stored rows which each load of a table scans."""
+    scanned, revisions_near = [], KeyedTable._revisions_near
 
     def measured(table, rows):
         revisions, buckets = revisions_near(table, rows)
-        scanned.extend([rows_scanned(revisions)] if table is download.series else [])
+        scanned.extend([rows_scanned(revisions)] if table is watched else [])
         return revisions, buckets
 
     monkeypatch.setattr(KeyedTable, "_revisions_near", measured)
+    return scanned
+
+
+def test_rows_scanned_stay_level_over_twenty_waves(spark, session, tmp_path, output, monkeypatch):
+    days = (("01", range(1, 29)), ("02", range(2, 29)), ("03", range(5, 29)))
+    blocks = [[{"t": f"2015-{month}-{day:02d} 00:00", "v": "1"} for day in of_month] for month, of_month in days]
+    log = [attempt(number, *records, request_id=id_) for id_ in range(33) for number, records in enumerate(blocks)]
+    download = ResumableDownload(output)
+    scanned = scans_of(download.series, monkeypatch)
     transport = ReplayTransport(session, data_folder(spark, tmp_path, series_responses=log), calls_per_wave=5)
     download.load(checked(session, *map(request, range(33))), transport)
     per_wave, total = 5 * 28, 33 * sum(map(len, blocks))
@@ -53,6 +67,24 @@ def test_rows_scanned_stay_level_over_twenty_waves(spark, tmp_path, output, monk
     assert written < 2 * total
 
 
+def test_twenty_waves_into_a_cache_scan_little_of_it_however_requests_are_numbered(
+    spark, session, tmp_path, output, monkeypatch
+):
+    wanted = [("hot", month) for month in range(1, 13)] + [(f"s{n:02d}", month) for n in range(14) for month in (2, 9)]
+    random.Random(0).shuffle(wanted)
+    requests, log = [], []
+    for id_, (station, month) in enumerate(wanted):
+        requests.append(request(id_, station_id=station, begin_date=f"{month}/1/2015", end_date=f"{month}/28/2015"))
+        log.append(attempt(0, *({"t": f"2015-{month:02d}-{day:02d} 00:00"} for day in range(1, 29)), request_id=id_))
+    cache = DownloadCache(output)
+    scanned = scans_of(cache.records, monkeypatch)
+    monkeypatch.setattr(PeriodIndex, "add", lambda *_: None)
+    transport = ReplayTransport(session, data_folder(spark, tmp_path, series_responses=log), calls_per_wave=2)
+    cache.load(split_ranges(checked(session, *requests)), transport)
+    assert len(scanned) == 20 and cache.records.read().count() == 40 * 28
+    assert max(scanned) <= 2 * 28
+
+
 def throttled(folder: Path, waits: dict[str, list[str]], **settings) -> HttpTransport:
     """A service that first answers the stations in ``waits`` with those Retry-After headers.
 

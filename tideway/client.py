@@ -39,7 +39,8 @@ class Client:
         self.transport = transport
         self.strict = strict
         self.failures = spark.createDataFrame([], FAILURE_SCHEMA)
-        self._fetch = DownloadCache(Output(spark, cache), settle_days).fetch_records if cache else fetch_records
+        kept = cache and DownloadCache(Output(spark, cache), settle_days, trim=True)
+        self._fetch = kept.fetch_records if kept else fetch_records
 
     def stations_in_bbox(self, lat_coords: Sequence[float], lon_coords: Sequence[float]) -> DataFrame:
         """The catalog entries strictly between two latitudes and two longitudes."""

@@ -55,18 +55,20 @@ def reuse_downloads(
     cache: str | None = None,
     first_run_until: str = FIRST_LOAD_UNTIL,
     settle_days: int | None = None,
+    trim: bool = False,
 ) -> DataFrame:
     """Answer requests from earlier downloads, and fetch and keep only the blocks that those do not cover.
 
     Keeps ``fetched_records``, ``fetched_periods`` and ``put_off_calls`` in the folder ``cache``, by default
     ``output``, and writes the tables of ``get_data``. A replay first runs the requests submitted before
     ``first_run_until``. With ``settle_days``, the days just before a call and all after it are not kept.
+    With ``trim``, the call for a block leaves out what is covered at its begin and its end.
     """
     inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
     folder = Output(spark, cache or out.folder)
     if transport is None:
         DownloadCache(folder, settle_days).load(_blocks_until(inputs, first_run_until), inputs.service)
-    fetch = DownloadCache(folder, settle_days).fetch_records
+    fetch = DownloadCache(folder, settle_days, trim).fetch_records
     download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, fetch=fetch)
     columns = ["request_id", "t", "origin", "source_request_id"]
     series = _write_download(out, download, records.dedup_first(download.records).select(*columns, *SUBJECT, "fields"))
@@ -85,24 +87,43 @@ def fetched_periods(spark: SparkSession, data_dir: str, cache: str | None = None
     return kept.contents()
 
 
+def uncovered_periods(
+    spark: SparkSession, data_dir: str, cache: str | None = None, first_run_until: str = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """List the exact periods of each requested block that a cache of downloads cannot answer yet.
+
+    A gap shares its ends with the fetched periods beside it. ``cache`` is only read. Without it, the
+    requests submitted before ``first_run_until`` are first replayed into a new one.
+    """
+    inputs = Inputs(spark, data_dir)
+    return _filled_cache(inputs, cache, first_run_until).gaps(split_ranges(inputs.valid_requests))
+
+
 def pending_calls(
     spark: SparkSession,
     data_dir: str,
     cache: str | None = None,
     calls_per_wave: int = HttpTransport.calls_per_wave,
     first_run_until: str = FIRST_LOAD_UNTIL,
+    trim: bool = False,
 ) -> DataFrame:
     """Show the calls that the next ``reuse_downloads`` would make, without making any.
 
     Each has its ``wave``, or else the time before which the service does not want it. ``cache`` is only
     read. Without it, the requests submitted before ``first_run_until`` are first replayed into a new one.
     """
-    inputs, kept = Inputs(spark, data_dir), DownloadCache(Output(spark, cache))
-    if cache is None:
-        kept.load(_blocks_until(inputs, first_run_until), inputs.service)
+    inputs = Inputs(spark, data_dir)
+    kept = _filled_cache(inputs, cache, first_run_until, trim)
     return kept.pending(split_ranges(inputs.valid_requests), calls_per_wave)
 
 
+def _filled_cache(inputs: Inputs, cache: str | None, until: str, trim: bool = False) -> DownloadCache:
+    kept = DownloadCache(Output(inputs.spark, cache), trim=trim)
+    if cache is None:
+        kept.load(_blocks_until(inputs, until), inputs.service)
+    return kept
+
+
 def _blocks_until(inputs: Inputs, until: str) -> DataFrame:
     return split_ranges(inputs.valid_requests.where(F.col("submitted_at") < timestamp(until)))
 

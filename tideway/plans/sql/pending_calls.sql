@@ -6,8 +6,8 @@ WITH put_off AS (
     GROUP BY ALL
 )
 SELECT request_id, block_no, station_id, product, block_begin, block_end, not_before,
-       CASE WHEN not_before IS NULL
-            THEN (row_number() OVER (PARTITION BY not_before ORDER BY request_id, block_no) - 1) // 2048 END AS wave
+       CASE WHEN not_before IS NULL THEN (row_number() OVER in_order - 1) // 2048 END AS wave
 FROM keyed_blocks
 ANTI JOIN covered_blocks USING (request_id, block_no)
 LEFT JOIN put_off USING (call, block_begin, block_end)
+WINDOW in_order AS (PARTITION BY not_before ORDER BY station_id NULLS FIRST, product, block_begin, request_id, block_no)

@@ -1,11 +1,13 @@
 """Keeping what was downloaded and which periods it covers, so that no period is fetched twice."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideway.functions.times import add_minutes, day_of, month_of
+from tideway.functions.times import add_minutes, day_of, minutes_between, month_of
 from tideway.operators.download import SUBJECT, answers_and_records, decoded_rows
-from tideway.operators.records import ARRIVAL, standing, with_month_starts
+from tideway.operators.records import ARRIVAL, STANDING, STRAY, standing, with_month_starts
 from tideway.operators.requests import ARGUMENTS, effective_arguments
 from tideway.operators.responses import is_ok
 from tideway.patterns.lookup import Lookup
@@ -23,6 +25,8 @@ _CALL_SCHEMA = """station_id string, product string, datum string, bin_num int,
 _CARRIED = (*ARGUMENTS[len(SUBJECT) :], "needs_datum", "needs_bin", "attempt", "fetched_at", NOT_BEFORE)
 # These products are computed ahead, so their answers are final even for days that are yet to come.
 _PREDICTED = ("predictions", "currents_predictions")
+# The cache is keyed by station and time, so a wave in this order meets only its own part of it.
+_WAVE_ORDER = (*SUBJECT, "block_begin", *BLOCK)
 
 
 def _call() -> Column:
@@ -30,6 +34,25 @@ def _call() -> Column:
     return F.struct(*ARGUMENTS).alias("call")
 
 
+def _stretches(firsts: Column, lasts: Column) -> Column:
+    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
+def _left_open(first: Column, last: Column, periods: Column) -> Column:
+    """What sorted, disjoint ``periods`` leave of the time from ``first`` to ``last``."""
+    met = F.filter(periods, lambda period: (period["first"] <= last) & (first <= period["last"]))
+    between = _stretches(F.concat(F.array(first), met["last"]), F.concat(met["first"], F.array(last)))
+    rest = F.filter(between, lambda gap: gap["first"] < gap["last"])
+    return F.when(F.array_size(met) > 0, rest).otherwise(_stretches(F.array(first), F.array(last)))
+
+
+def _unbroken(gaps: Column) -> Column:
+    """Sorted ``gaps`` with those that touch joined into one."""
+    opening = F.filter(gaps, lambda gap, at: ~gap["first"].eqNullSafe(F.get(gaps, at - 1)["last"]))
+    closing = F.filter(gaps, lambda gap, at: ~gap["last"].eqNullSafe(F.get(gaps, at + 1)["first"]))
+    return _stretches(opening["first"], closing["last"])
+
+
 class PeriodIndex:
     """For each group of equal effective arguments, the periods that have been fetched, both ends included.
 
@@ -48,14 +71,18 @@ class PeriodIndex:
         self.table.recompute(pieces, lambda stored: self._joined(pieces.unionByName(self._unpacked(stored))))
 
     def flag_covered(self, blocks: DataFrame) -> DataFrame:
-        """Add ``covered``: whether the recorded periods together hold every instant of a block."""
+        """Add the ``gaps`` that the recorded periods leave in each block, and ``covered``: whether there is none.
+
+        Gaps are in order, and share their ends ``first`` and ``last`` with the periods beside them.
+        """
         pieces = self._by_year(blocks, *BLOCK)
         index = Lookup(self.table.read(near=pieces).select(_call(), "new_year", "periods"), "call", "new_year")
-        holds_piece = F.exists("periods", lambda p: (p["first"] <= F.col("first")) & (F.col("last") <= p["last"]))
+        of_year = _left_open(F.col("first"), F.col("last"), F.col("periods"))
         verdicts = (
             index.join(pieces.select("*", _call()), "left", spread_by="request_id")
             .groupBy(*BLOCK)
-            .agg(F.bool_and(F.coalesce(holds_piece, F.lit(False))).alias("covered"))
+            .agg(F.sort_array(F.flatten(F.collect_list(of_year))).alias("gaps"))
+            .select(*BLOCK, (F.size("gaps") == 0).alias("covered"), _unbroken(F.col("gaps")).alias("gaps"))
         )
         return blocks.join(verdicts, BLOCK)
 
@@ -147,29 +174,37 @@ class DownloadCache:
     Every good answer covers its period, even an empty one, so only failed blocks are ever called again, and
     not before the service allows. Each wave of calls is kept before the next goes out, so a stop loses one at most.
 
-    A stored record is never replaced, though the service still adds and revises recent ones. So with
+    A later run never replaces a record, though the service still adds and revises recent ones. So with
     ``settle_days``, an answer is kept only up to that many whole days before the day of its call, or up to
     the month before that for monthly means. A block that reaches further is called again. Predictions are kept whole.
+
+    With ``trim``, a block that is covered in part is called only from its first gap to its last, and the cache
+    gives the rest, even if that call fails. Monthly means, of which a block has one or two, are always called whole.
     """
 
-    def __init__(self, output: Output, settle_days: int | None = None):
-        self.periods, self.put_off, self.settle_days = PeriodIndex(output), PutOffCalls(output), settle_days
-        record = "t timestamp_ntz, is_month boolean, request_id bigint, fields map<string,string>"
+    def __init__(self, output: Output, settle_days: int | None = None, trim: bool = False):
+        self.periods, self.put_off = PeriodIndex(output), PutOffCalls(output)
+        self.settle_days, self.trim = settle_days, trim
+        record = "t timestamp_ntz, is_month boolean, run bigint, request_id bigint, fields map<string,string>"
         keys = [*ARGUMENTS, "t", "is_month"]
         self.records = KeyedTable(
             output.spark, output.path("fetched_records"), f"{_CALL_SCHEMA}, {record}", keys, time="t"
         )
 
     def plan(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with ``covered``, which says that no call will be made for them, and ``not_before``."""
-        if "covered" in blocks.columns:
-            return blocks
-        return checkpoint(self.periods.flag_covered(self.put_off.with_times(blocks)))
+        """The blocks with their ``gaps``, and ``covered``, which says that no call will be made for them."""
+        return blocks if "covered" in blocks.columns else checkpoint(self.periods.flag_covered(blocks))
+
+    def gaps(self, blocks: DataFrame) -> DataFrame:
+        """One row per unbroken period of a block that the cache cannot answer, with the lengths of both."""
+        unpacked = self.plan(blocks).select("*", F.inline("gaps").alias("gap_begin", "gap_end"))
+        lengths = (minutes_between(f"{of}_begin", f"{of}_end").alias(f"{of}_minutes") for of in ("gap", "block"))
+        return unpacked.select(*BLOCK, *SUBJECT, "gap_begin", "gap_end", *lengths)
 
     def pending(self, blocks: DataFrame, calls_per_wave: int) -> DataFrame:
-        """The blocks that still need a call, each with its ``wave`` or else with the time that it waits for."""
-        wanted = self.plan(blocks).where("NOT covered").select(*BLOCK, *SUBJECT, "block_begin", "block_end", NOT_BEFORE)
-        at_once = with_waves(wanted.where(F.isnull(NOT_BEFORE)), calls_per_wave, *BLOCK)
+        """The calls that are still needed, each with its ``wave`` or else with the time that it waits for."""
+        wanted = self._calls(blocks).select(*BLOCK, *SUBJECT, "block_begin", "block_end", NOT_BEFORE)
+        at_once = with_waves(wanted.where(F.isnull(NOT_BEFORE)), calls_per_wave, *_WAVE_ORDER)
         return at_once.unionByName(wanted.where(F.isnotnull(NOT_BEFORE)), allowMissingColumns=True)
 
     def contents(self) -> DataFrame:
@@ -178,9 +213,9 @@ class DownloadCache:
 
     def load(self, blocks: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
         """Fetch and keep the blocks that are not covered. Returns the last answer of each, and their records."""
-        wanted, scratch = self.plan(blocks).where("NOT covered"), Output(blocks.sparkSession)
-        for number, wave in enumerate(transport.series_in_waves(wanted)):
-            self._keep(*answers_and_records(scratch.write(str(number), decoded_rows(wave, *_CARRIED))))
+        wanted, scratch, run = self._calls(blocks), Output(blocks.sparkSession), time.time_ns()
+        for number, wave in enumerate(transport.series_in_waves(wanted, _WAVE_ORDER)):
+            self._keep(*answers_and_records(scratch.write(str(number), decoded_rows(wave, *_CARRIED))), run)
         waiting = decoded_rows(_as_unanswered(wanted.where(F.isnotnull(NOT_BEFORE))), *_CARRIED)
         arrived = scratch.spark.read.schema(waiting.schema).parquet(literal(scratch.folder), recursiveFileLookup=True)
         answers, records = answers_and_records(arrived)
@@ -195,25 +230,40 @@ class DownloadCache:
         """
         plan = self.plan(blocks)
         covered = plan.where("covered")
-        stored = stage(self._stored_records(covered))
+        stored = stage(self._stored_records(plan.where(F.col("covered") | self._is_trimmed())))
         answers, fetched = self.load(plan, transport)
 
-        sizes = stored.groupBy(*BLOCK).agg(F.count("*").cast("int").alias("n_records"))
+        sizes = stored.groupBy(*BLOCK).agg(F.count("*").cast("int").alias("n_stored"))
         served = covered.select(*BLOCK, *SUBJECT, "n_blocks", "block_begin", "block_end", F.lit("ok").alias("outcome"))
-        served = served.join(sizes, BLOCK, "left").fillna(0, "n_records")
+        sized = answers.unionByName(served.withColumn("n_records", F.lit(0)), True).join(sizes, BLOCK, "left")
+        n_records = F.coalesce(F.col("n_records") + F.col("n_stored"), "n_records", "n_stored")
         earlier = stored.withColumns({"block_no": F.lit(-1), "pos": F.lit(0), "origin": F.lit("stored")})
         fresh = fetched.withColumns({"origin": F.lit("fetched"), "source_request_id": F.col("request_id")})
-        return answers.unionByName(served, True), fresh.unionByName(earlier, True)
+        return sized.withColumn("n_records", n_records).drop("n_stored"), fresh.unionByName(earlier, True)
+
+    def _calls(self, blocks: DataFrame) -> DataFrame:
+        """The blocks that are not covered, with the bounds to ask for and their ``not_before``."""
+        bounds = {name: F.when(self._is_trimmed(), end).otherwise(F.col(name)) for name, end in _open_ends().items()}
+        calls = self.plan(blocks).where("NOT covered").withColumns(bounds).drop("gaps")
+        return checkpoint(self.put_off.with_times(calls))
+
+    def _is_trimmed(self) -> Column:
+        ends = _open_ends()
+        return F.lit(self.trim) & (F.col("product") != "monthly_mean") & (F.array(*ends) != F.array(*ends.values()))
 
-    def _keep(self, answers: DataFrame, records: DataFrame) -> None:
-        """Records go before periods, so that a stop never leaves a period covered without them."""
+    def _keep(self, answers: DataFrame, records: DataFrame, run: int) -> None:
+        """Records go before periods, so that a stop never leaves a period covered without them.
+
+        Within a ``run`` the lowest request wins in whichever wave it comes, so the size of waves changes nothing.
+        """
         self.put_off.add(answers)
         good, until = answers.where(is_ok()).withColumn("until", self._settled_until()), F.col("until")
         calls = Lookup(effective_arguments(good).select(*BLOCK, *ARGUMENTS, until), *BLOCK)
         month_start = with_month_starts(records.where(F.isnull("t")))
         dated = records.withColumn("is_month", F.lit(False)).union(month_start.withColumn("is_month", F.lit(True)))
         rows = calls.join(dated.where(F.isnotnull("t")).drop(*SUBJECT), spread_by=None)
-        self.records.insert(rows.where(until.isNull() | (F.col("t") <= until)), "request_id", *ARRIVAL)
+        settled = rows.where(until.isNull() | (F.col("t") <= until)).withColumn("run", F.lit(run))
+        self.records.keep_first(settled, F.col("run") == run, "request_id", *ARRIVAL)
         self.periods.add(good.withColumn("block_end", F.least("block_end", until)).where("block_begin <= block_end"))
 
     def _settled_until(self) -> Column:
@@ -223,21 +273,31 @@ class DownloadCache:
         return add_minutes(first_open.cast("timestamp_ntz"), -1)
 
     def _stored_records(self, blocks: DataFrame) -> DataFrame:
-        """The records inside each block. Monthly means count for their whole month, and come without a time."""
+        """The records inside each block. Monthly means count for their whole month, and come without a time.
+
+        Those of a trimmed block count as strays, so that deduplication holds them against the fetched ones.
+        """
         t, is_month = F.col("t"), F.col("is_month")
         first_day = F.when(F.col("product") == "monthly_mean", month_of("block_begin")).otherwise(day_of("block_begin"))
         days = effective_arguments(blocks).withColumn("day", F.explode(F.sequence(first_day, day_of("block_end"))))
-        wanted = Lookup(days.select(_call(), "day", *BLOCK, "n_blocks", "block_begin", "block_end"), "call", "day")
+        days = days.select(_call(), "day", *BLOCK, "n_blocks", "block_begin", "block_end", "covered")
+        wanted = Lookup(days, "call", "day")
         nearby = self.records.read(near=wanted.table.select("call.*", F.col("day").cast("timestamp_ntz").alias("t")))
         keyed = nearby.select("*", _call(), day_of(t).alias("day")).withColumnRenamed("request_id", "source_request_id")
         return (
             wanted.join(keyed, spread_by=None)
             .where(is_month | t.between(F.col("block_begin"), F.col("block_end")))
             .withColumn("t", F.when(~is_month, t))
-            .select(*BLOCK, *SUBJECT, "t", "fields", standing(), "source_request_id")
+            .withColumn(STANDING, F.when(F.col("covered"), standing()).otherwise(STRAY))
+            .select(*BLOCK, *SUBJECT, "t", "fields", STANDING, "source_request_id")
         )
 
 
+def _open_ends() -> dict[str, Column]:
+    """The narrowest bounds that hold all ``gaps`` of a block."""
+    return {"block_begin": F.array_min("gaps.first"), "block_end": F.array_max("gaps.last")}
+
+
 def _as_unanswered(blocks: DataFrame) -> DataFrame:
     """Blocks that were put off as failed calls, which stand for them unless their time comes during the run."""
     absent = {"attempt": "int", "fetched_at": "timestamp_ntz", "status": "int", "body": "string"}
