@@ -67,6 +67,23 @@ def test_rows_scanned_stay_level_over_twenty_waves(spark, session, tmp_path, out
     assert written < 2 * total
 
 
+def test_a_read_skips_the_other_days_of_its_key_but_no_row_that_was_stored_without_its_day(session, output):
+    def row(day: str) -> DataFrame:
+        return session.sql(f"SELECT 'hot' AS station_id, '2015-{day} 12:00'::timestamp_ntz AS t, '{day}' AS v")
+
+    def opened() -> KeyedTable:
+        schema = "station_id string, t timestamp_ntz, v string"
+        return KeyedTable(session, output.path("levels"), schema, ["station_id", "t"], time="t")
+
+    table, without_days = opened(), opened()
+    for day in ("01-05", "02-05", "03-05"):
+        table.insert(row(day))
+    assert rows_scanned(table.read(near=row("02-05"))) == 1
+    without_days._day = {}
+    without_days._publish(row("04-05").selectExpr("*", "0 AS revision"), {})
+    assert rows_of(table.read(near=row("04-05")), "v") == [("04-05",)]
+
+
 def test_twenty_waves_into_a_cache_scan_little_of_it_however_requests_are_numbered(
     spark, session, tmp_path, output, monkeypatch
 ):

@@ -8,7 +8,7 @@ from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, IntegralType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, IntegralType, MapType, StringType, StructField, StructType
 
 from tideway.errors import StoreMismatchError
 from tideway.functions import ColumnOrName
@@ -19,6 +19,8 @@ from tideway.sources.files import exists, literal, read_note, write_note
 from tideway.sources.loads import BUCKET, Buckets, Load, Loads, n_buckets_with
 
 REVISION = "revision"
+# Spark skips Parquet row groups and pages by a date, but not by a timestamp without zone. So rows also hold their day.
+_KEY_DAY = "key_day"
 
 BUCKET_BYTES = 256 << 20
 LOADS_PER_MERGE = 8
@@ -58,6 +60,7 @@ class KeyedTable:
         self.values = [name for name in self.schema.names if name not in self.keys]
         self.partition_by, self.time = list(partition_by), time
         self._year = {"year": F.year(time)} if time else {}
+        self._day = {_KEY_DAY: day_of(time)} if time else {}
         self.loads = Loads(spark, path, [*partition_by, *self._year])
         columns = {field.name: field.dataType.simpleString() for field in self.schema}
         self._description = json.dumps({"keys": self.keys, "folders": self.loads.partition_by, "columns": columns})
@@ -137,7 +140,8 @@ class KeyedTable:
 
     def _revisions(self, loads: Iterable[Load]) -> DataFrame:
         added = [name for name in (REVISION, *self._year, BUCKET) if name not in self.keys]
-        schema = StructType([*self.schema.fields, *(StructField(name, IntegerType()) for name in added)])
+        kinds = dict.fromkeys(self._day, DateType()) | dict.fromkeys(added, IntegerType())
+        schema = StructType([*self.schema.fields, *map(StructField, kinds, kinds.values())])
         if not (folders := [literal(load.folder) for load in loads]):
             return self.spark.range(0).select().limit(0).to(schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("load")
@@ -188,11 +192,10 @@ class KeyedTable:
         return count + F.pmod(F.hash(key), count)
 
     def _on_days(self, days: list[date]) -> Column:
-        """Whether the time lies between the first and the last of those ``days`` that are in its year."""
-        kind = self.schema[self.time].dataType.simpleString()
+        """Whether a row's day, if it was stored with one, lies within the span of the ``days`` of its year."""
         years = (list(of_year) for _, of_year in groupby(sorted(days), lambda day: day.year))
-        spans = ((f"'{year[0]}'::{kind}", f"'{year[-1]} 23:59:59.999999'::{kind}") for year in years)
-        return F.expr(" OR ".join(f"{self.time} >= {first} AND {self.time} <= {last}" for first, last in spans))
+        spans = (f"{_KEY_DAY} >= '{year[0]}'::date AND {_KEY_DAY} <= '{year[-1]}'::date" for year in years)
+        return F.isnull(_KEY_DAY) | F.expr(" OR ".join(spans))
 
     def _append_changes(self, revisions: DataFrame, touched: Buckets | None, rows: DataFrame, combine: Column) -> None:
         combined = (
@@ -249,7 +252,7 @@ class KeyedTable:
         """Write a load into ``counts`` buckets per partition, in an order that lets both times and keys prune."""
         if not self._check_folder():
             write_note(self.spark, f"{self.path}/_table.json", self._description)
-        placed = rows.withColumns(self._year).withColumn(BUCKET, self._bucket(F.col(self.keys[0]), counts))
+        placed = rows.withColumns(self._year | self._day | {BUCKET: self._bucket(F.col(self.keys[0]), counts)})
         self.loads.publish(placed, [F.month(self.time), *self.keys] if self.time else self.keys, level)
 
     def _comparable(self, struct: str) -> Column:
