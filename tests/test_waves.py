@@ -1,23 +1,25 @@
 """Downloads in waves: what each wave reads, and calls that the service puts off."""
 
+import math
 import random
 import re
 import time
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tests.builders import attempt, checked, data_folder, request, rows_of
+from tests.builders import attempt, checked, data_folder, frame, request, rows_of
 from tests.compare import rows_scanned
 from tests.fake_service import ScriptedSession, reply
 from tideway import Endpoints, HttpTransport, ReplayTransport
 from tideway.operators.requests import split_ranges
 from tideway.sources.keyed_table import KeyedTable
-from tideway.sources.waves import in_waves
+from tideway.sources.waves import RetryQueue, in_waves
 from tideway.stores.cache import DownloadCache, PeriodIndex
 from tideway.stores.downloads import ResumableDownload
 
@@ -102,6 +104,26 @@ def test_twenty_waves_into_a_cache_scan_little_of_it_however_requests_are_number
     assert max(scanned) <= 2 * 28
 
 
+def test_the_queue_gives_each_call_once_and_on_time_and_opens_only_batches_that_are_due(session):
+    schema, chance = "due int, not_before timestamp_ntz", random.Random(5)
+    queue, waiting, opened = RetryQueue(session, StructType.fromDDL(schema)), {}, []
+    for wave in range(20):
+        now = 100 * (wave + 1)
+        waits = chance.randint(1, 100), chance.randint(101, 200), 86_400
+        added = {3 * wave + place: now + wait for place, wait in enumerate(waits)}
+        rows = [{"due": call, "not_before": datetime(1970, 1, 1) + timedelta(seconds=at)} for call, at in added.items()]
+        queue.add(frame(session, schema, [*rows, {"due": -1}]).coalesce(1))
+        waiting |= added
+        taken = queue.take(now + 100.5)
+        assert rows_of(taken, "due") == [(call,) for call, at in waiting.items() if at <= now + 100]
+        waiting = {call: at for call, at in waiting.items() if at > now + 100}
+        assert queue.next == min(waiting.values())
+        opened.append(len(taken.inputFiles()))
+    assert max(opened) == 2
+    assert rows_of(queue.waiting(), "due") == rows_of(queue.take(10**6), "due") == [(call,) for call in waiting]
+    assert (queue.next, queue.waiting().count(), queue.take(10**7).count()) == (math.inf, 0, 0)
+
+
 def throttled(folder: Path, waits: dict[str, list[str]], **settings) -> HttpTransport:
     """A service that first answers the stations in ``waits`` with those Retry-After headers.
 

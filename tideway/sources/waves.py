@@ -1,7 +1,7 @@
 """Making many calls wave by wave, with a queue for those that the service has put off."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tideway.sources.files import literal
 from tideway.sources.output import Output
 
 NOT_BEFORE = "not_before"
+_DUE, _BATCH = "_due", "_batch"
 
 
 def with_waves(rows: DataFrame, size: int, *order: str) -> DataFrame:
@@ -42,40 +43,47 @@ def in_waves(rows: DataFrame, size: int, *order: str) -> Iterator[DataFrame]:
 class RetryQueue:
     """Calls that wait for the time in their column ``not_before``.
 
-    They lie in the shared folder, and only two times are kept in memory, in seconds since 1970:
-    up to when calls have been taken out, and when the ``next`` is due.
+    Each addition is a batch in the shared folder. Memory holds one time per unfinished batch: when its next call
+    is due, in seconds since 1970. So only batches with a due call are opened, however many came before them.
     """
 
     def __init__(self, spark: SparkSession, schema: StructType):
         self._spark, self._schema, self._folder = spark, schema, Output(spark).path("queue")
-        self._taken_until = 0
-        self.next: float = math.inf
+        self._taken_until = self._n_batches = 0
+        self._next_by_batch: dict[int, int] = {}
+
+    @property
+    def next(self) -> float:
+        """When the next call is due; infinite for an empty queue."""
+        return min(self._next_by_batch.values(), default=math.inf)
 
     def add(self, calls: DataFrame) -> None:
         """Queue those of ``calls`` that have a time."""
-        due = F.greatest(_seconds(NOT_BEFORE), F.lit(self._taken_until + 1))
-        timed = calls.where(F.isnotnull(NOT_BEFORE)).select(*self._schema.names, due.alias("due"))
-        if (earliest := _earliest(timed)) < math.inf:
-            timed.write.parquet(self._folder, "append")
-            self.next = min(self.next, earliest)
+        due, batch = F.greatest(_seconds(NOT_BEFORE), F.lit(self._taken_until + 1)), F.lit(self._n_batches)
+        timed = calls.where(F.isnotnull(NOT_BEFORE)).select(*self._schema.names, due.alias(_DUE), batch.alias(_BATCH))
+        if earliest := _earliest_by_batch(timed):
+            timed.write.parquet(f"{self._folder}/{self._n_batches}")
+            self._next_by_batch |= earliest
+            self._n_batches += 1
 
     def take(self, now: float) -> DataFrame:
         """Take out the calls that are due by ``now``."""
         until = max(math.floor(now), self._taken_until)
-        taken = self._pending().where(F.col("due") <= until).drop("due")
-        self._taken_until = until
-        self.next = _earliest(self._pending())
-        return taken
+        later = {batch: due for batch, due in self._next_by_batch.items() if due > until}
+        opened, is_due = self._pending(self._next_by_batch.keys() - later.keys()), F.col(_DUE) <= until
+        self._taken_until, self._next_by_batch = until, later | _earliest_by_batch(opened.where(~is_due))
+        return opened.where(is_due).drop(_DUE, _BATCH)
 
     def waiting(self) -> DataFrame:
         """The calls that have not been taken out."""
-        return self._pending().drop("due")
+        return self._pending(self._next_by_batch).drop(_DUE, _BATCH)
 
-    def _pending(self) -> DataFrame:
-        schema = StructType(list(self._schema)).add("due", "long")
-        if self.next == math.inf:
+    def _pending(self, batches: Collection[int]) -> DataFrame:
+        schema = StructType(list(self._schema)).add(_DUE, "long").add(_BATCH, "integer")
+        if not batches:
             return self._spark.range(0).select().to(schema)
-        return self._spark.read.schema(schema).parquet(literal(self._folder)).where(F.col("due") > self._taken_until)
+        folders = (literal(f"{self._folder}/{batch}") for batch in batches)
+        return self._spark.read.schema(schema).parquet(*folders).where(F.col(_DUE) > self._taken_until)
 
 
 def _seconds(time: str) -> Column:
@@ -83,5 +91,5 @@ def _seconds(time: str) -> Column:
     return F.ceil((F.col(time) - timestamp("1970-01-01")).cast("decimal(18,6)")).cast("long")
 
 
-def _earliest(calls: DataFrame) -> float:
-    return calls.agg(F.min("due")).first()[0] or math.inf
+def _earliest_by_batch(calls: DataFrame) -> dict[int, int]:
+    return dict(calls.groupBy(_BATCH).agg(F.min(_DUE)).collect())
