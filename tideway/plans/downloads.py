@@ -15,6 +15,7 @@ from tideway.operators.documents import latest_documents
 from tideway.operators.download import SUBJECT, Download, fetch_records
 from tideway.operators.requests import effective_arguments, rejected_requests, split_ranges
 from tideway.operators.series import SLOT, deliveries
+from tideway.operators.sharing import LEADER, with_leaders
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.staging import checkpoint
 from tideway.plans.defaults import FIRST_LOAD_UNTIL, LAT_COORDS, LON_COORDS
@@ -68,11 +69,37 @@ def reuse_downloads(
     folder = Output(spark, cache or out.folder)
     if transport is None:
         DownloadCache(folder, settle_days).load(_blocks_until(inputs, first_run_until), inputs.service)
-    fetch = DownloadCache(folder, settle_days, trim).fetch_records
-    download = Download(inputs.table("data_requests"), inputs.table("product_rules"), inputs.service, fetch=fetch)
-    columns = ["request_id", "t", "origin", "source_request_id"]
-    series = _write_download(out, download, records.dedup_first(download.records).select(*columns, *SUBJECT, "fields"))
-    return series.select(*columns, records.number_field("v"), *map(records.text_field, ("f", "q")))
+    return _download_through(DownloadCache(folder, settle_days, trim), inputs, out)
+
+
+def shared_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport | None = None,
+    cache: str | None = None,
+    settle_days: int | None = None,
+    trim: bool = False,
+) -> DataFrame:
+    """Download all requests, with one call for all blocks that repeat it or lie within it.
+
+    The leaders of ``shared_calls`` go out first. Their followers are then answered from the cache, as ``stored``,
+    or called themselves where that still has a gap. Options and tables are those of ``reuse_downloads``.
+    """
+    inputs, out = Inputs(spark, data_dir, transport), Output(spark, output).without("series")
+    kept = DownloadCache(Output(spark, cache or out.folder), settle_days, trim, share=True)
+    return _download_through(kept, inputs, out)
+
+
+def shared_calls(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Show for every requested block whose call can answer it, without making any.
+
+    A block that ``is_leader`` needs its own. With ``cache``, which is only read, covered blocks are left out.
+    """
+    blocks = split_ranges(checkpoint(Inputs(spark, data_dir).valid_requests))
+    if cache:
+        blocks = DownloadCache(Output(spark, cache)).plan(blocks).where("NOT covered")
+    return with_leaders(blocks).select(*BLOCK, *SUBJECT, "block_begin", "block_end", *LEADER, "is_leader")
 
 
 def fetched_periods(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
@@ -117,6 +144,14 @@ def pending_calls(
     return kept.pending(split_ranges(inputs.valid_requests), calls_per_wave)
 
 
+def _download_through(kept: DownloadCache, inputs: Inputs, out: Output) -> DataFrame:
+    requests, rules = inputs.table("data_requests"), inputs.table("product_rules")
+    download = Download(requests, rules, inputs.service, fetch=kept.fetch_records)
+    columns = ["request_id", "t", "origin", "source_request_id"]
+    series = _write_download(out, download, records.dedup_first(download.records).select(*columns, *SUBJECT, "fields"))
+    return series.select(*columns, records.number_field("v"), *map(records.text_field, ("f", "q")))
+
+
 def _filled_cache(inputs: Inputs, cache: str | None, until: str, trim: bool = False) -> DownloadCache:
     kept = DownloadCache(Output(inputs.spark, cache), trim=trim)
     if cache is None:

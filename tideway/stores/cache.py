@@ -10,6 +10,7 @@ from tideway.operators.download import SUBJECT, answers_and_records, decoded_row
 from tideway.operators.records import ARRIVAL, STANDING, STRAY, standing, with_month_starts
 from tideway.operators.requests import ARGUMENTS, effective_arguments
 from tideway.operators.responses import is_ok
+from tideway.operators.sharing import with_leaders
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
 from tideway.patterns.staging import checkpoint
@@ -180,11 +181,14 @@ class DownloadCache:
 
     With ``trim``, a block that is covered in part is called only from its first gap to its last, and the cache
     gives the rest, even if that call fails. Monthly means, of which a block has one or two, are always called whole.
+
+    With ``share``, a block that lies within another of the same run waits until that one is kept. It is called
+    only if the cache then still lacks a part of it, so one request's failed call costs no other its data.
     """
 
-    def __init__(self, output: Output, settle_days: int | None = None, trim: bool = False):
+    def __init__(self, output: Output, settle_days: int | None = None, trim: bool = False, share: bool = False):
         self.periods, self.put_off = PeriodIndex(output), PutOffCalls(output)
-        self.settle_days, self.trim = settle_days, trim
+        self.settle_days, self.trim, self.share = settle_days, trim, share
         record = "t timestamp_ntz, is_month boolean, run bigint, request_id bigint, fields map<string,string>"
         keys = [*ARGUMENTS, "t", "is_month"]
         self.records = KeyedTable(
@@ -229,6 +233,18 @@ class DownloadCache:
         downloaded them. Stored ones have the block number -1, since they arrived before any other.
         """
         plan = self.plan(blocks)
+        if not self.share:
+            return self._answer(plan, transport)
+        wanted = checkpoint(with_leaders(plan.where("NOT covered")))
+        leaders, followers = (wanted.where(F.col("is_leader") == leads).select(plan.columns) for leads in (True, False))
+        answers, records = self._answer(plan.where("covered").union(leaders), transport)
+        if followers.isEmpty():
+            return answers, records
+        later_answers, later_records = self._answer(self.plan(followers.drop("covered", "gaps")), transport)
+        return answers.unionByName(later_answers), records.unionByName(later_records)
+
+    def _answer(self, plan: DataFrame, transport: Transport) -> tuple[DataFrame, DataFrame]:
+        """Read what the cache holds of the planned blocks, and then fetch the rest."""
         covered = plan.where("covered")
         stored = stage(self._stored_records(plan.where(F.col("covered") | self._is_trimmed())))
         answers, fetched = self.load(plan, transport)
