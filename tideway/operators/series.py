@@ -24,24 +24,31 @@ _MERGE_TASKS = 256
 
 def deliveries(readings: DataFrame, *products: str) -> DataFrame:
     """The rows of some products (default: all), with the datum in upper case so that series compare."""
-    chosen = readings.where(F.col("product").isin(*products)) if products else readings
-    return chosen.withColumn("datum", F.upper("datum"))
+    return _of_products(readings, products).withColumn("datum", F.upper("datum"))
 
 
-def counted_readings(readings: DataFrame, *products: str) -> DataFrame:
+def _of_products(readings: DataFrame, products: Sequence[str]) -> DataFrame:
+    return readings.where(F.col("product").isin(*products)) if products else readings
+
+
+def counted_readings(
+    readings: DataFrame, *products: str, gathered_by: Sequence[str] = (), **tallies: Column
+) -> DataFrame:
     """One reading per series and time: the first delivered, even if its value is null.
 
     Rows with equal ``reading_id`` are copies, so each column can pick its winner by itself. That
     keeps this a hash aggregation for numeric columns, and lets Catalyst drop the unused ones.
+
+    ``gathered_by`` is for :func:`deliveries` that are partitioned already, by columns that follow from series and time.
+    ``tallies`` are further aggregates over all deliveries of a series and time.
     """
     if ALREADY_COUNTED in readings.columns:
         return deliveries(readings, *products).drop(ALREADY_COUNTED)
-    values = [name for name in readings.columns if name not in (*SLOT, "reading_id")]
-    return (
-        deliveries(readings, *products)
-        .groupBy(*SLOT)
-        .agg(F.min("reading_id").alias("reading_id"), *(F.min_by(name, "reading_id").alias(name) for name in values))
-    )
+    rows = _of_products(readings, products) if gathered_by else deliveries(readings, *products)
+    keys = list(dict.fromkeys([*SLOT, *gathered_by]))
+    values = {name: F.min_by(name, "reading_id") for name in rows.columns if name not in (*keys, "reading_id")}
+    picks = [pick.alias(name) for name, pick in ({"reading_id": F.min("reading_id")} | values | tallies).items()]
+    return rows.groupBy(*keys).agg(*picks)
 
 
 def counted_rows(readings: DataFrame, *products: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tideway.functions import ColumnOrName
 from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
+from tideway.patterns.sizing import tasks_for
+from tideway.patterns.staging import evaluate_once
 from tideway.sources.files import exists, literal, read_note, write_note
 from tideway.sources.loads import BUCKET, Buckets, Load, Loads, n_buckets_with
 
@@ -102,6 +104,25 @@ class KeyedTable:
         """
         self._append_changes(*self._revisions_near(rows), rows, combine)
 
+    def fold(
+        self,
+        rows: DataFrame,
+        changes: Callable[[DataFrame, list[str]], DataFrame],
+        unpack: Callable[[DataFrame], DataFrame] = lambda revisions: revisions,
+    ) -> None:
+        """Fold many narrow ``rows`` into the table with one shuffle. They are read several times.
+
+        ``changes`` gets them together with the stored revisions of at least their keys, as ``unpack`` gives those,
+        and the columns by which to group a key. It returns just the changed rows, each with its next ``revision``.
+        Tasks hold even ranges of the table's order, so neither grouping nor writing moves a row again.
+        """
+        revisions, touched = self._revisions_near(rows, exact=False)
+        place = self._year | {BUCKET: self._bucket(F.col(self.keys[0]), _bucket_counts(touched))}
+        place |= {"_month": F.month(self.time)} if self.time else {}
+        order = list(dict.fromkeys([*self.partition_by, *place, *self.keys]))
+        both = rows.unionByName(unpack(revisions), allowMissingColumns=True).withColumns(place)
+        self._append(changes(both.repartitionByRange(tasks_for(both), *order), order), touched, arranged=True)
+
     def recompute(self, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace rows by ``update(stored)``, for changes that are not a single aggregate.
 
@@ -149,8 +170,11 @@ class KeyedTable:
     def _newest(self, revisions: DataFrame) -> DataFrame:
         return first_row(revisions, self.keys, [F.desc(REVISION)])
 
-    def _revisions_near(self, rows: DataFrame) -> tuple[DataFrame, Buckets | None]:
-        """The stored revisions near ``rows``, and the buckets in which they can lie: None if there is no table yet."""
+    def _revisions_near(self, rows: DataFrame, exact: bool = True) -> tuple[DataFrame, Buckets | None]:
+        """The stored revisions near ``rows``, and the buckets in which they can lie: None if there is no table yet.
+
+        Unless ``exact``, some other keys may come along where it would take a shuffle to drop them.
+        """
         if not self._check_folder():
             return self._revisions([]), None
         # Keys may be null, so they are matched in a struct, where nulls are equal.
@@ -171,7 +195,12 @@ class KeyedTable:
                 stored = stored.where(F.isnull(name) | F.col(name).between(min(bounds), max(bounds)))
         if self.time and extents:
             stored = stored.where(self._on_days([day for extent in extents for day in extent["_day"]]))
-        return touched.join(stored.withColumns(scope), "semi", spread_by=None).select(*stored.columns), buckets
+        scoped = stored.withColumns(scope)
+        if exact:
+            return touched.join(scoped, "semi", spread_by=None).select(*stored.columns), buckets
+        mark = F.xxhash64(*(F.col("_scope")[name].cast(self.schema[name].dataType) for name in names), "_day")
+        marks = Lookup(touched.table.select(mark.alias("_mark")), "_mark")
+        return marks.prefilter(evaluate_once(scoped, _mark=mark)).select(*stored.columns), buckets
 
     def _touched_buckets(self, scopes: DataFrame, partitions: Collection[str]) -> Buckets:
         buckets = self.loads.buckets(partitions)
@@ -208,8 +237,10 @@ class KeyedTable:
             )
         )
         changes = combined.where((F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old")))
-        counts = {partition: n_buckets_with(min(buckets)) for partition, buckets in (touched or {}).items()}
-        self._publish(changes.select(*self.keys, "_new.*", REVISION), counts)
+        self._append(changes.select(*self.keys, "_new.*", REVISION), touched)
+
+    def _append(self, changes: DataFrame, touched: Buckets | None, arranged: bool = False) -> None:
+        self._publish(changes.select(*self.keys, *self.values, REVISION), _bucket_counts(touched), arranged=arranged)
         self._add_buckets(self._merge_full_levels(touched))
 
     def _merge_full_levels(self, touched: Buckets | None) -> list[list[Load]]:
@@ -248,12 +279,12 @@ class KeyedTable:
     def _merge_loads(self, loads: Collection[Load], level: int) -> None:
         self._publish(self._newest(self._revisions(loads)), {load.partition: load.n_buckets for load in loads}, level)
 
-    def _publish(self, rows: DataFrame, counts: Mapping[str, int], level: int = 0) -> None:
+    def _publish(self, rows: DataFrame, counts: Mapping[str, int], level: int = 0, arranged: bool = False) -> None:
         """Write a load into ``counts`` buckets per partition, in an order that lets both times and keys prune."""
         if not self._check_folder():
             write_note(self.spark, f"{self.path}/_table.json", self._description)
         placed = rows.withColumns(self._year | self._day | {BUCKET: self._bucket(F.col(self.keys[0]), counts)})
-        self.loads.publish(placed, [F.month(self.time), *self.keys] if self.time else self.keys, level)
+        self.loads.publish(placed, [F.month(self.time), *self.keys] if self.time else self.keys, level, arranged)
 
     def _comparable(self, struct: str) -> Column:
         """The values in a form that can be tested for equality, which maps cannot."""
@@ -264,3 +295,7 @@ class KeyedTable:
             for name in self.values
         )
         return F.expr(f"struct({', '.join(fields)})")
+
+
+def _bucket_counts(touched: Buckets | None) -> dict[str, int]:
+    return {partition: n_buckets_with(min(buckets)) for partition, buckets in (touched or {}).items()}

@@ -8,7 +8,7 @@ from tideway.operators.levels import FLOOD_THRESHOLDS, gauge_lookup, level_deliv
 from tideway.operators.series import SERIES, SLOT, counted_readings, deliveries
 from tideway.operators.surges import PAIRED_SERIES
 from tideway.patterns.ordered import top_rows
-from tideway.sources.keyed_table import KeyedTable
+from tideway.sources.keyed_table import REVISION, KeyedTable
 from tideway.sources.output import Output
 from tideway.stores.readings import SERIES_SCHEMA, SLOT_SCHEMA
 
@@ -32,26 +32,32 @@ class HourlySummary:
         self.table = KeyedTable(output.spark, output.path("hourly_summary"), schema, keys, time="hour_start")
 
     def load(self, readings: DataFrame) -> None:
-        fresh = deliveries(readings).select(*_READING)
-        hour_start = add_minutes("t", -F.minute("t")).alias("hour_start")
+        fresh = deliveries(readings).select(*_READING, add_minutes("t", -F.minute("t")).alias("hour_start"))
+        tallies = {REVISION: F.max(REVISION), "stored_id": F.min(F.when(F.isnotnull(REVISION), F.col("reading_id")))}
 
-        def summarize(stored: DataFrame) -> DataFrame:
+        def unpack(revisions: DataFrame) -> DataFrame:
+            return revisions.select(*self.table.keys, REVISION, F.inline("readings"))
+
+        def summarize(known: DataFrame, hour: list[str]) -> DataFrame:
             return (
-                counted_readings(fresh.unionByName(stored.select(*SERIES, F.inline("readings"))))
-                .groupBy(*SERIES, hour_start)
+                counted_readings(known, gathered_by=hour, **tallies)
+                .groupBy(*dict.fromkeys([*self.table.keys, *hour]))
                 .agg(
                     F.count("*").alias("n_readings"),
                     F.count("v").alias("n_values"),
                     F.min("v").alias("min_v"),
                     F.max("v").alias("max_v"),
                     F.sort_array(F.collect_list(F.struct("t", "reading_id", "v"))).alias("readings"),
+                    F.every(F.col("reading_id").eqNullSafe(F.col("stored_id"))).alias("as_stored"),
+                    F.coalesce(F.max(REVISION) + 1, F.lit(0)).alias(REVISION),
                 )
-                # Summing in time order gives the same bits every time, so a replay is seen to change nothing.
+                .where((F.col(REVISION) == 0) | ~F.col("as_stored"))
+                # Summing in time order gives the same bits however the readings were batched.
                 .withColumn("total", F.aggregate(F.array_compact("readings.v"), F.lit(0.0), lambda a, b: a + b))
                 .withColumn("mean_v", F.try_divide("total", "n_values"))
             )
 
-        self.table.recompute(fresh.select(*SERIES, hour_start), summarize)
+        self.table.fold(fresh, summarize, unpack)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("readings")
