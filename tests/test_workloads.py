@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tests.builders import frame, rows_of
 from tideway.patterns import sizing
+from tideway.stores.readings import ReadingArchive
 from tideway.streaming.monitors import HourlySummary
 
 
@@ -47,3 +48,11 @@ def test_an_hourly_summary_moves_each_new_and_each_stored_reading_once(spark, ou
     summary.load(levels(spark, 4800, first_id=10_000))
     assert rows_moved(spark, lambda: summary.load(levels(spark, 4800, v=2.0))) < 1.1 * 9600
     assert rows_of(summary.read().groupBy("n_readings", "mean_v").count()) == [(2, 2.0, 2400)]
+
+
+@pytest.mark.usefixtures("salted_joins", "small_tasks")
+def test_an_archive_moves_each_new_and_each_stored_reading_once(spark, output):
+    archive = ReadingArchive(output)
+    archive.load(levels(spark, 4800, first_id=10_000))
+    assert rows_moved(spark, lambda: archive.load(levels(spark, 4800, v=2.0))) < 1.1 * 9600
+    assert rows_of(archive.read(), "reading_id", "v") == [(number, 2.0) for number in range(4800)]

@@ -92,17 +92,21 @@ class KeyedTable:
         """Add the keys that are not stored yet, each with its first row by ``order``."""
         self.keep_first(rows, F.col(REVISION).isNull(), -F.col(REVISION), *order)
 
-    def keep_first(self, rows: DataFrame, *order: ColumnOrName) -> None:
+    def keep_first(self, rows: DataFrame, *order: ColumnOrName, bulk: bool = False) -> None:
         """Keep for each key the first row by ``order``, whether it is stored or in ``rows``."""
-        self.merge(rows, F.min_by(F.struct(*self.values), F.struct(*order)))
+        self.merge(rows, F.min_by(F.struct(*self.values), F.struct(*order)), bulk)
 
-    def merge(self, rows: DataFrame, combine: Column) -> None:
+    def merge(self, rows: DataFrame, combine: Column, bulk: bool = False) -> None:
         """Fold ``rows`` into the table.
 
         ``combine`` aggregates a key's new and stored rows into a struct of the value columns.
         Like a minimum, it must not mind seeing a row twice or seeing its own earlier results.
+        ``bulk`` is for narrow rows that are cheap to read again, and shuffles them only once; see :meth:`fold`.
         """
-        self._append_changes(*self._revisions_near(rows), rows, combine)
+        if bulk:
+            self.fold(rows, lambda both, keys: self._changes(both, keys, combine))
+        else:
+            self._append_changes(*self._revisions_near(rows), rows, combine)
 
     def fold(
         self,
@@ -227,17 +231,18 @@ class KeyedTable:
         return F.isnull(_KEY_DAY) | F.expr(" OR ".join(spans))
 
     def _append_changes(self, revisions: DataFrame, touched: Buckets | None, rows: DataFrame, combine: Column) -> None:
-        combined = (
-            rows.unionByName(revisions, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                combine.alias("_new"),
-                F.max_by(F.struct(*self.values), REVISION).alias("_old"),
-                F.coalesce(F.max(REVISION) + 1, F.lit(0)).alias(REVISION),
-            )
+        self._append(self._changes(rows.unionByName(revisions, allowMissingColumns=True), self.keys, combine), touched)
+
+    def _changes(self, both: DataFrame, keys: Sequence[str], combine: Column) -> DataFrame:
+        """The next revision of each key that its new rows change."""
+        combined = both.groupBy(*keys).agg(
+            combine.alias("_new"),
+            F.max_by(F.struct(*self.values), REVISION).alias("_old"),
+            F.bool_or(F.isnull(REVISION)).alias("_touched"),
+            F.coalesce(F.max(REVISION) + 1, F.lit(0)).alias(REVISION),
         )
-        changes = combined.where((F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old")))
-        self._append(changes.select(*self.keys, "_new.*", REVISION), touched)
+        differs = (F.col(REVISION) == 0) | (self._comparable("_new") != self._comparable("_old"))
+        return combined.where(F.col("_touched") & differs).select(*self.keys, "_new.*", REVISION)
 
     def _append(self, changes: DataFrame, touched: Buckets | None, arranged: bool = False) -> None:
         self._publish(changes.select(*self.keys, *self.values, REVISION), _bucket_counts(touched), arranged=arranged)

@@ -30,7 +30,7 @@ class ReadingArchive:
         self.table = archive_table(output, f"reading_id bigint, {values}, loaded_at timestamp_ntz")
 
     def load(self, readings: DataFrame) -> None:
-        self.table.keep_first(with_year(deliveries(readings)), "reading_id")
+        self.table.keep_first(with_year(deliveries(readings)), "reading_id", bulk=True)
 
     def read(self) -> DataFrame:
         return self.table.read()
