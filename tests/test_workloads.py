@@ -1,12 +1,15 @@
 """How many rows the jobs move, and how many of them one task holds."""
 
+import re
 import uuid
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.builders import frame, rows_of
+from tests.builders import data_folder, frame, rows_of
+from tests.compare import assert_same_rows, defined_result
+from tideway.jobs import all_jobs
 from tideway.patterns import sizing
 from tideway.stores.readings import ReadingArchive
 from tideway.streaming.monitors import HourlySummary
@@ -56,3 +59,28 @@ def test_an_archive_moves_each_new_and_each_stored_reading_once(spark, output):
     archive.load(levels(spark, 4800, first_id=10_000))
     assert rows_moved(spark, lambda: archive.load(levels(spark, 4800, v=2.0))) < 1.1 * 9600
     assert rows_of(archive.read(), "reading_id", "v") == [(number, 2.0) for number in range(4800)]
+
+
+@pytest.fixture
+def levels_dir(spark, tmp_path, small_tasks) -> str:
+    """Tables with enough readings for 24 small tasks, a fifth of them later deliveries."""
+    rows = levels(spark, 9600).union(levels(spark, 2400, first_id=10_000, v=2.0))
+    return data_folder(spark, tmp_path, readings=[row.asDict() for row in rows.collect()])
+
+
+def assert_gathered_first(result: DataFrame) -> None:
+    """Readings go from their scan into 24 tasks before any operator holds them."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: re.search(r"FileScan parquet \[reading_id", plan).start()]
+    last_steps = above_scan.rpartition("Exchange")[2]
+    assert re.match(r" hashpartitioning\(.*, 24\)", last_steps) and not re.search("Aggregate|Sort", last_steps)
+
+
+def assert_right_in_small_tasks(spark, folder: str, name: str) -> None:
+    result = all_jobs()[name](spark, folder)
+    assert_gathered_first(result)
+    assert_same_rows(result, defined_result(folder, name))
+
+
+def test_units_are_converted_in_tasks_of_a_bounded_size(spark, levels_dir):
+    assert_right_in_small_tasks(spark, levels_dir, "convert_units")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tideway.functions.times import day_of
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
-from tideway.patterns.slices import in_wanted_slices, slices_between, with_join_slice
+from tideway.patterns.slices import gather_slices, in_wanted_slices, slice_of, slices_between, with_join_slice
 
 SERIES = ["station_id", "product", "bin_num", "datum", "units"]
 SLOT = [*SERIES, "t"]
@@ -31,6 +31,14 @@ def _of_products(readings: DataFrame, products: Sequence[str]) -> DataFrame:
     return readings.where(F.col("product").isin(*products)) if products else readings
 
 
+def gathered(delivered: DataFrame) -> DataFrame:
+    """:func:`deliveries` with their ``slice``, partitioned by series and slice.
+
+    Few deliveries are repeats, so picking among them before the shuffle would fill memory and save little.
+    """
+    return gather_slices(delivered.withColumn("slice", slice_of("t")), SERIES)
+
+
 def counted_readings(
     readings: DataFrame, *products: str, gathered_by: Sequence[str] = (), **tallies: Column
 ) -> DataFrame:
@@ -48,7 +56,9 @@ def counted_readings(
     keys = list(dict.fromkeys([*SLOT, *gathered_by]))
     values = {name: F.min_by(name, "reading_id") for name in rows.columns if name not in (*keys, "reading_id")}
     picks = [pick.alias(name) for name, pick in ({"reading_id": F.min("reading_id")} | values | tallies).items()]
-    return rows.groupBy(*keys).agg(*picks)
+    if gathered_by:
+        return rows.groupBy(*keys).agg(*picks)
+    return gathered(rows).groupBy(*keys, "slice").agg(*picks).drop("slice")
 
 
 def counted_rows(readings: DataFrame, *products: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tideway.functions import ColumnOrName, as_column
 from tideway.functions.times import MINUTES_PER_DAY, day_of, epoch_minutes, from_epoch_minutes
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.sizing import tasks_for
 
 # Whole days, so that a calendar day never straddles two slices.
 SLICE_MINUTES = 8 * MINUTES_PER_DAY
@@ -82,6 +83,16 @@ def with_margins(rows: DataFrame, *, look_back: int = 0, look_ahead: int = 0) ->
     return rows.withColumn("minute", epoch_minutes("t")).withColumn("slice", F.explode(borrowers))
 
 
+def gather_slices(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
+    """Bring each ``slice`` of a key into one task, with as many tasks as keep each of them small.
+
+    Groups and windows within a slice then need no shuffle, and no task sorts or hashes a whole file split
+    ahead of one. The size is that of ``rows``, or of ``sized_like``, a table that is cheaper to count.
+    """
+    tasks = tasks_for(rows if sized_like is None else sized_like)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys, "slice")
+
+
 def is_own() -> Column:
     """Whether a row is in its own slice, and not a copy lent to it."""
     return F.col("slice") == _slice_at("minute")
