@@ -1,15 +1,20 @@
 """How many rows the jobs move, and how many of them one task holds."""
 
+import random
 import re
 import uuid
 from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.builders import data_folder, frame, rows_of
+from tests.builders import at, data_folder, frame, rows_of
 from tests.compare import assert_same_rows, defined_result
+from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
+from tideway.operators import predictions
+from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
 from tideway.stores.readings import ReadingArchive
 from tideway.streaming.monitors import HourlySummary
@@ -84,3 +89,28 @@ def assert_right_in_small_tasks(spark, folder: str, name: str) -> None:
 
 def test_units_are_converted_in_tasks_of_a_bounded_size(spark, levels_dir):
     assert_right_in_small_tasks(spark, levels_dir, "convert_units")
+
+
+def test_tide_tables_judge_few_points_and_find_the_turns_of_the_whole_curve(spark, monkeypatch):
+    # Made-up tides over several pieces: from plateaus to steep ones, with ripples and double high waters.
+    rng, judged, years = random.Random(3), [], []
+    for number in range(40):
+        height, ripple = rng.choice([0.01, 0.3, 1.0, 3.0]), rng.choice([0.0, 0.02, 0.1])
+        waves = [(height, 0.00843), (height * rng.random(), 0.00437), (height * rng.random() / 2, 0.01686)]
+        terms = [(*wave, rng.uniform(0, 6)) for wave in [*waves, (height * ripple, 0.06)]]
+        years.append({"request_id": number, "begin_ts": at(0), "end_ts": at(6 * (4094 + number)), "terms": terms})
+    schema = """request_id bigint, begin_ts timestamp_ntz, end_ts timestamp_ntz, units string, reason string,
+        terms array<struct<amplitude double, speed double, phase double>>"""
+    fixed = {"tide_year": F.lit(2024), "mean_level": F.lit(0.0005), "step": F.lit(6)}
+    bounds = {"first_minute": epoch_minutes("begin_ts"), "last_minute": epoch_minutes("end_ts")}
+    years = frame(spark, schema, years).withColumns(fixed | bounds)
+
+    def counting(values, *arguments):
+        judged.append(values.count())
+        return with_turns(values, *arguments)
+
+    monkeypatch.setattr(predictions, "with_turns", counting)
+    curve = predictions.predict_tides(years).withColumn("v", F.round("v", 3))
+    expected = rows_of(with_turns(curve, ["request_id"]).dropna(), "request_id", "t", "v", "turn")
+    assert len(expected) > 2000 and rows_of(predictions.tide_tables(years)) == expected
+    assert 0 < sum(judged) < 0.6 * curve.count()

@@ -6,10 +6,14 @@ the year. Node factors and equilibrium arguments change from year to year and co
 Times are GMT, except in the local predictions.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideway.functions.measures import datum_heights, from_metres, to_metres
+from tideway.functions.measures import datum_heights, metres_per_unit, to_metres
 from tideway.functions.times import MINUTES_PER_DAY, add_minutes, epoch_minutes, from_epoch_minutes, minutes_between
 from tideway.operators.conversions import CLOCK, follows_region, requested_time
 from tideway.operators.tides import RADIUS_MINUTES, with_turns
@@ -21,6 +25,9 @@ DEFAULT_STEP_MINUTES = 6
 # A long request is cut into pieces of this many points, which are spread over the cluster.
 _POINTS_PER_PIECE = 2048
 _PIECES_PER_TASK = 4096
+_PIECES_PER_BATCH = 128
+
+_TABLE_DECIMALS = 3
 
 
 def prediction_years(
@@ -90,8 +97,11 @@ def unpredictable_requests(years: DataFrame) -> DataFrame:
     )
 
 
-def _curve(years: DataFrame, *carried: str) -> DataFrame:
-    """Add ``t`` and ``v``, with one row per step. Points are numbered from the start of the period."""
+def _curve(years: DataFrame, *carried: str, for_turns: bool | Column = False) -> DataFrame:
+    """Add ``t`` and ``v``, with one row per step. Points are numbered from the start of the period.
+
+    ``for_turns`` leaves out the points that have no bearing on :func:`_turns`.
+    """
     origin, step = F.col("first_minute"), F.col("step")
 
     def new_year(year: Column) -> Column:
@@ -107,25 +117,70 @@ def _curve(years: DataFrame, *carried: str) -> DataFrame:
         .where(first_point <= last_point)
         .withColumn("piece", F.explode(F.sequence(first_point, last_point, F.lit(_POINTS_PER_PIECE))))
     )
-    elapsed = F.col("minute") - year_start
-    level = F.aggregate(
-        "terms", "mean_level", lambda total, it: total + it["amplitude"] * F.cos(it["speed"] * elapsed + it["phase"])
+    recipe = F.struct(
+        *("terms", "mean_level", "year_start", "step"),
+        (origin + piece * step).alias("start"),
+        F.least(F.lit(_POINTS_PER_PIECE), last_point - piece + 1).alias("n_points"),
+        metres_per_unit("units").alias("unit"),
+        F.lit(for_turns).alias("for_turns"),
     )
+    request = ["request_id", "begin_ts", "end_ts"]
     return (
-        fan_out(pieces, _PIECES_PER_TASK)
-        .withColumn("point", F.explode(F.sequence(piece, F.least(piece + _POINTS_PER_PIECE - 1, last_point))))
-        .withColumn("minute", origin + F.col("point") * step)
-        .select(
-            "request_id",
-            "begin_ts",
-            "end_ts",
-            from_epoch_minutes("minute").alias("t"),
-            from_metres(level, "units").alias("v"),
-            *carried,
-        )
+        _with_points(fan_out(pieces.select(*request, *carried, recipe.alias("piece")), _PIECES_PER_TASK))
+        .select(*request, *carried, F.inline("points"))
+        .select(*request, from_epoch_minutes("minute").alias("t"), "v", "may_turn", *carried)
     )
 
 
+def _with_points(pieces: DataFrame) -> DataFrame:
+    """Replace each ``piece`` by its ``points``. Spark would interpret the sum term by term, so numpy takes it."""
+
+    def deciding(v: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which points may be turns, and which are needed to judge these and those of the adjoining pieces.
+
+        A point on a slope is no turn. The extremes within ``reach`` of a point lie beside it, at the very
+        end of that reach, or off the slopes. A slope counts only if it survives rounding either way.
+        """
+        scaled = v * 10**_TABLE_DECIMALS
+        slack = 1e-9 * (1 + np.abs(scaled))
+        low, high = np.rint(scaled - slack), np.rint(scaled + slack)
+        rises, falls = low[1:] > high[:-1], high[1:] < low[:-1]
+        may_turn, needed = np.ones(len(v), bool), np.zeros(len(v), bool)
+        may_turn[1:-1] = ~(rises[:-1] & rises[1:] | falls[:-1] & falls[1:])
+        needed[np.add.outer(np.flatnonzero(may_turn), [-reach, -1, 0, 1, reach]).clip(0, len(v) - 1)] = True
+        needed[: reach + 1] = needed[-reach - 1 :] = True
+        return may_turn, needed
+
+    def points(piece: dict) -> tuple[np.ndarray, ...]:
+        minutes = piece["start"] + piece["step"] * np.arange(piece["n_points"], dtype=np.int64)
+        elapsed, level = (minutes - piece["year_start"]).astype(float), np.full(len(minutes), piece["mean_level"])
+        for term in piece["terms"]:
+            level += term["amplitude"] * np.cos(term["speed"] * elapsed + term["phase"])
+        v = level / piece["unit"]
+        if not piece["for_turns"]:
+            return minutes, v, np.ones(len(v), bool)
+        may_turn, needed = deciding(v, RADIUS_MINUTES // piece["step"])
+        return minutes[needed], v[needed], may_turn[needed]
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _PIECES_PER_BATCH):
+                part = batch.slice(first, _PIECES_PER_BATCH)
+                fields = list(zip(*map(points, part["piece"].to_pylist())))
+                values = pa.StructArray.from_arrays(list(map(np.concatenate, fields)), ["minute", "v", "may_turn"])
+                ends = pa.array(np.cumsum([0, *map(len, fields[0])]), pa.int32())
+                yield part.drop_columns("piece").append_column("points", pa.ListArray.from_arrays(ends, values))
+
+    blank = F.lit(None).cast("array<struct<minute bigint, v double, may_turn boolean>>")
+    return pieces.mapInArrow(evaluate, pieces.drop("piece").withColumn("points", blank).schema)
+
+
+def _turns(curve: DataFrame, keys: list[str], *carried: str) -> DataFrame:
+    """The high and low waters of a :func:`_curve`, judged by its rounded heights."""
+    judged = with_turns(curve.withColumn("v", F.round("v", _TABLE_DECIMALS)), keys, "may_turn", *carried)
+    return judged.where(F.col("may_turn") & F.isnotnull("turn"))
+
+
 def predict_tides(years: DataFrame) -> DataFrame:
     """The predicted level at every step of every request, in the request's datum and units."""
     return _curve(years).select("request_id", "t", "v")
@@ -139,8 +194,8 @@ def tide_table_years(requests: DataFrame, documents: DataFrame, arguments: DataF
 def tide_tables(years: DataFrame) -> DataFrame:
     """The high and low waters on the six-minute curves of :func:`tide_table_years`, to three decimals."""
     return (
-        with_turns(_curve(years).withColumn("v", F.round("v", 3)), ["request_id", "begin_ts", "end_ts"])
-        .where(F.isnotnull("turn") & F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
+        _turns(_curve(years, for_turns=True), ["request_id", "begin_ts", "end_ts"])
+        .where(F.col("t").between(F.col("begin_ts"), F.col("end_ts")))
         .select("request_id", "t", "v", F.col("turn").alias("ty"))
     )
 
@@ -170,17 +225,19 @@ def local_predictions(years: DataFrame) -> DataFrame:
     # The local grid is a GMT grid for each offset that the clock has in a year. Mostly they all coincide.
     offsets = F.transform(F.sequence(F.lit(0), F.lit(53)), offset_in_week)
     origins = F.transform(offsets, lambda offset: first + F.pmod(epoch_minutes("begin_ts") - offset - first, step))
-    usable = years.where(F.isnull("reason"))
-    grids = usable.withColumn("first_minute", F.explode(F.array_compact(F.array_distinct(origins))))
+    usable = evaluate_once(years.where(F.isnull("reason")), origins=F.array_compact(F.array_distinct(origins)))
+    grids = usable.withColumn("first_minute", F.explode("origins"))
 
     def points(is_table: bool) -> DataFrame:
+        # Of several grids each holds for only a part of the year, so there a point's neighbors are not known yet.
+        for_turns = F.col("is_table") & (F.size("origins") == 1)
         return (
-            _curve(grids.where(F.col("is_table") == is_table), "step", "time_zone", *CLOCK)
+            _curve(grids.where(F.col("is_table") == is_table), "step", "time_zone", *CLOCK, for_turns=for_turns)
             .transform(evaluate_once, local=requested_time())
             .where(minutes_between("begin_ts", "local") % step == 0)
             .withColumn("in_period", F.col("local").between(F.col("begin_ts"), F.col("end_ts")))
         )
 
-    turns = with_turns(points(True).withColumn("v", F.round("v", 3)), ["request_id"], "local", "in_period")
-    both = points(False).unionByName(turns.where(F.isnotnull("turn")), allowMissingColumns=True)
+    turns = _turns(points(True), ["request_id"], "local", "in_period")
+    both = points(False).unionByName(turns, allowMissingColumns=True)
     return both.where("in_period").selectExpr("request_id", "t AS t_gmt", "local AS t", "v", "turn AS ty")

@@ -12,6 +12,7 @@ from tideway.operators.documents import latest_documents
 from tideway.operators.requests import validate_requests
 from tideway.operators.series import ALREADY_COUNTED
 from tideway.operators.serving import AnyRequests
+from tideway.patterns.lookup import Lookup
 from tideway.sources.files import exists
 from tideway.sources.output import Output
 from tideway.sources.tables import read_table
@@ -79,6 +80,13 @@ class Inputs:
         stores = self._stores_with("documents")
         return DocumentStore(stores).read() if stores else latest_documents(self.table("metadata_responses"))
 
+    def documents_for(self, requests: DataFrame) -> DataFrame:
+        """The ``documents`` of at least the stations that ``requests`` name, without parsing all the others."""
+        if self._stores_with("documents"):
+            return self.documents
+        wanted = Lookup(requests.select("station_id").distinct(), "station_id")
+        return latest_documents(wanted.prefilter(self.table("metadata_responses")))
+
     @cached_property
     def catalog(self) -> DataFrame:
         return station_catalog(current_listings(self.service.catalog()))

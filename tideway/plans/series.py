@@ -77,7 +77,8 @@ def serve_predictions(spark: SparkSession, data_dir: str, output: str | None = N
     """
     inputs, out = Inputs(spark, data_dir), Output(spark, output)
     valid = inputs.valid_requests.where("product = 'predictions'")
-    requests = PredictionRequests(valid, inputs.documents, inputs.table("zone_names"), inputs.table("tide_arguments"))
+    documents = inputs.documents_for(valid)
+    requests = PredictionRequests(valid, documents, inputs.table("zone_names"), inputs.table("tide_arguments"))
     asked_years = requests.years.where("tide_year BETWEEN year(begin_ts) AND year(end_ts)")
     out.write("unpredictable_years", predictions.unpredictable_requests(asked_years))
     return _serve(requests, inputs, out.folder)
