@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, data_folder, frame, rows_of
+from tests.builders import at, checked, data_folder, datums, documents, frame, metadata, reading, request, rows_of
 from tests.compare import assert_same_rows, defined_result
 from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
 from tideway.operators import predictions
+from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
 from tideway.stores.readings import ReadingArchive
@@ -114,3 +115,13 @@ def test_tide_tables_judge_few_points_and_find_the_turns_of_the_whole_curve(spar
     expected = rows_of(with_turns(curve, ["request_id"]).dropna(), "request_id", "t", "v", "turn")
     assert len(expected) > 2000 and rows_of(predictions.tide_tables(years)) == expected
     assert 0 < sum(judged) < 0.6 * curve.count()
+
+
+def test_a_served_level_has_its_local_time_worked_out_once(spark):
+    gauge = documents(spark, metadata(datums=datums(MLLW=0), timezone="EST", timezonecorr=-5, observedst=True))
+    zones = frame(spark, "zone_names", [{"zone_code": "EST", "iana_name": "America/New_York"}])
+    asked = checked(spark, request(begin_date="20240310", end_date="20240311", time_zone="lst_ldt"))
+    stored = frame(spark, "readings", [reading(minute, 1.0) for minute in (0, 300, 301, 420, 9000)])
+    answers = LevelRequests(asked, gauge, zones).answers(stored)
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone(") == 1
+    assert rows_of(answers, "t_gmt", "t") == [(at(300), at(0)), (at(420), at(180))]

@@ -105,9 +105,14 @@ def select_series(readings: DataFrame, valid: DataFrame) -> DataFrame:
     return selected.select("request_id", *readings.drop(ALREADY_COUNTED).columns)
 
 
+def minute_of_day() -> Column:
+    """The whole minutes from midnight to ``t``."""
+    return F.hour("t") * 60 + F.minute("t")
+
+
 def on_grid(minutes: int | Column) -> Column:
     """Whether ``t`` lies a whole multiple of ``minutes`` after midnight."""
-    return (F.hour("t") * 60 + F.minute("t")) % minutes == 0
+    return minute_of_day() % minutes == 0
 
 
 def sample_interval(series: DataFrame, interval: str | int) -> DataFrame:

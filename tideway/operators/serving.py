@@ -17,12 +17,12 @@ from tideway.operators.currents import max_slack
 from tideway.operators.levels import GAUGE_FIELDS, gauge_levels, gauge_lookup, height_of, level_deliveries
 from tideway.operators.records import union_blocks
 from tideway.operators.requests import effective_arguments, interval_minutes
-from tideway.operators.series import counted_rows, on_grid
+from tideway.operators.series import counted_rows, minute_of_day, on_grid
 from tideway.operators.tides import RADIUS_MINUTES, tide_type, with_turns
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
 from tideway.patterns.slices import in_wanted_slices, slices_between, with_join_slice
-from tideway.patterns.staging import checkpoint, concurrently
+from tideway.patterns.staging import checkpoint, concurrently, evaluate_once
 from tideway.sources.output import stage
 
 
@@ -53,10 +53,14 @@ class StoredRequests(ABC):
         return self.requests.select("request_id", "station_id", "product", reason.alias("reason"))
 
     def _wanted(self, *keys: str, margin: int | Column = 0, only: Column | str = "true") -> Lookup:
-        """The requests by ``keys`` and slice. Bounds are local, so slices reach as far as a clock can be off."""
+        """The requests by ``keys`` and slice, with the ``earliest`` and ``latest`` GMT that can matter to them.
+
+        Bounds are local, so these reach as far as a clock can be off.
+        """
         leeway = F.greatest(F.abs("timezone_corr") * 60, F.lit(MINUTES_PER_DAY)) + margin
-        slices = slices_between(add_minutes("begin_ts", -leeway), add_minutes("end_ts", leeway))
-        return Lookup(self.requests.where(F.isnull("reason")).where(only).withColumn("slice", slices), *keys, "slice")
+        reach = {"earliest": add_minutes("begin_ts", -leeway), "latest": add_minutes("end_ts", leeway)}
+        requests = self.requests.where(F.isnull("reason")).where(only).withColumns(reach)
+        return Lookup(requests.withColumn("slice", slices_between(*reach)), *keys, "slice")
 
     @staticmethod
     def _pair(wanted: Lookup, stored: DataFrame) -> DataFrame:
@@ -64,8 +68,11 @@ class StoredRequests(ABC):
 
         ``stored`` has no repeats, so a slice holds a bounded number of its rows.
         """
-        paired = wanted.join(with_join_slice(stored), spread_by=None).where(on_grid(F.col("step")))
-        return paired.withColumns({"t_gmt": F.col("t"), "t": requested_time()})
+        # A row can meet many requests. Its time of day is worked out once, and a pair's local time once.
+        timed = evaluate_once(with_join_slice(stored), _minute=minute_of_day())
+        fits = F.col("t").between(F.col("earliest"), F.col("latest")) & (F.col("_minute") % F.col("step") == 0)
+        paired = evaluate_once(wanted.join(timed, spread_by=None).where(fits), _local=requested_time())
+        return paired.withColumns({"t_gmt": F.col("t"), "t": F.col("_local")}).drop("_minute", "_local")
 
 
 def _in_period() -> Column:
