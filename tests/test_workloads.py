@@ -9,14 +9,29 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, checked, data_folder, datums, documents, frame, metadata, reading, request, rows_of
+from tests.builders import (
+    at,
+    attempt,
+    checked,
+    data_folder,
+    datums,
+    documents,
+    frame,
+    metadata,
+    reading,
+    request,
+    rows_of,
+)
 from tests.compare import assert_same_rows, defined_result
 from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
 from tideway.operators import predictions
+from tideway.operators.requests import split_ranges
 from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
+from tideway.sources.transport import ReplayTransport
+from tideway.stores.cache import DownloadCache
 from tideway.stores.readings import ReadingArchive
 from tideway.streaming.monitors import HourlySummary
 
@@ -125,3 +140,14 @@ def test_a_served_level_has_its_local_time_worked_out_once(spark):
     answers = LevelRequests(asked, gauge, zones).answers(stored)
     assert answers._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone(") == 1
     assert rows_of(answers, "t_gmt", "t") == [(at(300), at(0)), (at(420), at(180))]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_cache_moves_each_record_once_and_shares_a_busy_year_among_tasks(spark, output, tmp_path):
+    records = ({"t": f"{at(6 * step):%Y-%m-%d %H:%M}", "v": "1"} for step in range(4000))
+    service = ReplayTransport(spark, data_folder(spark, tmp_path, series_responses=[attempt(0, *records)]))
+    blocks = split_ranges(checked(spark, request(begin_date="20240310", end_date="20240331")))
+    cache = DownloadCache(output)
+    assert rows_moved(spark, lambda: cache.load(blocks, service)) < 1.1 * 4000
+    assert cache.records.read().count() == 4000 and len(cache.records.read().inputFiles()) == 8
+    assert cache.pending(blocks, 10).isEmpty()

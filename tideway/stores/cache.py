@@ -279,7 +279,7 @@ class DownloadCache:
         dated = records.withColumn("is_month", F.lit(False)).union(month_start.withColumn("is_month", F.lit(True)))
         rows = calls.join(dated.where(F.isnotnull("t")).drop(*SUBJECT), spread_by=None)
         settled = rows.where(until.isNull() | (F.col("t") <= until)).withColumn("run", F.lit(run))
-        self.records.keep_first(settled, F.col("run") == run, "request_id", *ARRIVAL)
+        self.records.keep_first(settled, F.col("run") == run, "request_id", *ARRIVAL, bulk=True)
         self.periods.add(good.withColumn("block_end", F.least("block_end", until)).where("block_begin <= block_end"))
 
     def _settled_until(self) -> Column:
