@@ -25,7 +25,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, defined_result
 from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
-from tideway.operators import predictions
+from tideway.operators import predictions, quality
 from tideway.operators.requests import split_ranges
 from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
@@ -151,3 +151,11 @@ def test_a_cache_moves_each_record_once_and_shares_a_busy_year_among_tasks(spark
     assert rows_moved(spark, lambda: cache.load(blocks, service)) < 1.1 * 4000
     assert cache.records.read().count() == 4000 and len(cache.records.read().inputFiles()) == 8
     assert cache.pending(blocks, 10).isEmpty()
+
+
+def test_gaps_are_found_in_tasks_of_a_bounded_size(spark, levels_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(quality, "checkpoint", lambda rows: kept.append(rows) or rows)
+    gaps = all_jobs()["series_gaps"](spark, levels_dir)
+    assert_gathered_first(*kept)
+    assert_same_rows(gaps, defined_result(levels_dir, "series_gaps"))
