@@ -159,3 +159,7 @@ def test_gaps_are_found_in_tasks_of_a_bounded_size(spark, levels_dir, monkeypatc
     gaps = all_jobs()["series_gaps"](spark, levels_dir)
     assert_gathered_first(*kept)
     assert_same_rows(gaps, defined_result(levels_dir, "series_gaps"))
+
+
+def test_days_are_averaged_in_tasks_of_a_bounded_size(spark, levels_dir):
+    assert_right_in_small_tasks(spark, levels_dir, "daily_mean")
