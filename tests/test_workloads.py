@@ -163,3 +163,7 @@ def test_gaps_are_found_in_tasks_of_a_bounded_size(spark, levels_dir, monkeypatc
 
 def test_days_are_averaged_in_tasks_of_a_bounded_size(spark, levels_dir):
     assert_right_in_small_tasks(spark, levels_dir, "daily_mean")
+
+
+def test_time_zones_are_converted_in_tasks_of_a_bounded_size(spark, levels_dir):
+    assert_right_in_small_tasks(spark, levels_dir, "convert_time_zone")
