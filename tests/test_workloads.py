@@ -167,3 +167,7 @@ def test_days_are_averaged_in_tasks_of_a_bounded_size(spark, levels_dir):
 
 def test_time_zones_are_converted_in_tasks_of_a_bounded_size(spark, levels_dir):
     assert_right_in_small_tasks(spark, levels_dir, "convert_time_zone")
+
+
+def test_flags_are_reported_from_tasks_of_a_bounded_size(spark, levels_dir):
+    assert_right_in_small_tasks(spark, levels_dir, "quality_flag_report")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tideway.functions.measures import to_metres
 from tideway.functions.text import is_flagged
 from tideway.functions.times import add_minutes, from_epoch_minutes, month_of
-from tideway.operators.series import SERIES, SLOT, deliveries
+from tideway.operators.series import SERIES, SLOT, deliveries, gathered
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.slices import is_own, slice_window, with_margins, with_slice
 from tideway.patterns.staging import checkpoint
@@ -143,13 +143,13 @@ def quality_flag_report(readings: DataFrame, late_hours: int = 48) -> DataFrame:
         "flagged": is_flagged("f"),
         "late": F.col("loaded_at") > add_minutes("t", late_hours * 60),
     }
-    findings = {name: F.min_by(finding, "reading_id") for name, finding in first_row_is.items()} | {
-        "verified": F.bool_or(F.col("q") == "v"),
+    findings = {name: F.min_by(name, "reading_id") for name in first_row_is} | {
+        "verified": F.bool_or("verified"),
         "conflicting": F.min("v") < F.max("v"),
     }
     return (
-        deliveries(readings)
-        .groupBy(*SLOT)
+        gathered(deliveries(readings).withColumns(first_row_is | {"verified": F.col("q") == "v"}))
+        .groupBy(*SLOT, "slice")
         .agg(F.count("*").alias("n_rows"), *(finding.alias(name) for name, finding in findings.items()))
         .groupBy("station_id", "product", month_of("t").alias("month_start"))
         .agg(
