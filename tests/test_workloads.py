@@ -30,6 +30,7 @@ from tideway.operators.requests import split_ranges
 from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
+from tideway.sources.output import Output
 from tideway.sources.transport import ReplayTransport
 from tideway.stores.cache import DownloadCache
 from tideway.stores.readings import ReadingArchive
@@ -171,3 +172,12 @@ def test_time_zones_are_converted_in_tasks_of_a_bounded_size(spark, levels_dir):
 
 def test_flags_are_reported_from_tasks_of_a_bounded_size(spark, levels_dir):
     assert_right_in_small_tasks(spark, levels_dir, "quality_flag_report")
+
+
+def test_levels_are_screened_in_tasks_of_a_bounded_size(spark, levels_dir, monkeypatch):
+    monkeypatch.setattr(Output, "write", lambda _, name, table, *partition_by: table)
+    faults = all_jobs()["sensor_faults"](spark, levels_dir)
+    assert_gathered_first(faults)
+    plan = faults._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["24", "24"]
+    assert_same_rows(faults, defined_result(levels_dir, "sensor_faults"))

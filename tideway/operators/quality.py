@@ -11,7 +11,7 @@ from tideway.functions.text import is_flagged
 from tideway.functions.times import add_minutes, from_epoch_minutes, month_of
 from tideway.operators.series import SERIES, SLOT, deliveries, gathered
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.slices import is_own, slice_window, with_margins, with_slice
+from tideway.patterns.slices import gather_slices, is_own, slice_window, with_margins, with_slice
 from tideway.patterns.staging import checkpoint
 
 
@@ -89,11 +89,18 @@ def fill_short_gaps(values: DataFrame, max_gap: int = 30, grid: int = 6) -> Data
     )
 
 
-def screen_levels(values: DataFrame, spike_m: float = 0.3, flat_length: int = 6, max_step: int = 12) -> DataFrame:
+def screen_levels(
+    values: DataFrame,
+    spike_m: float = 0.3,
+    flat_length: int = 6,
+    max_step: int = 12,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
     """Add ``fault``, which is null for a sound reading. Readings up to ``max_step`` minutes apart are adjacent.
 
     It is ``flat`` throughout a chain of ``flat_length`` or more adjacent equal values, and else
     ``spike`` more than ``spike_m`` metres off the mean of the adjacent values on both sides.
+    ``sized_like`` is for :func:`gather_slices`: the raw readings, so that counting does not repeat any work.
     """
     window, minute, v = slice_window(SERIES), F.col("minute"), F.col("v")
     before = F.when(minute - F.lag(minute).over(window) <= max_step, F.lag(v).over(window))
@@ -103,8 +110,9 @@ def screen_levels(values: DataFrame, spike_m: float = 0.3, flat_length: int = 6,
     links = flat_length - 1
     completes_chain = F.count_if(v == F.col("before")).over(window.rowsBetween(1 - links, 0)) == links
     in_chain = F.bool_or("completes_chain").over(window.rowsBetween(0, links))
+    lent = with_margins(values, look_back=links * max_step, look_ahead=links * max_step)
     return (
-        with_margins(values, look_back=links * max_step, look_ahead=links * max_step)
+        gather_slices(lent, SERIES, sized_like)
         .withColumns({"before": before, "after": after})
         .withColumn("completes_chain", completes_chain)
         .withColumn("fault", F.when(in_chain, "flat").when(deviation > spike_m, "spike"))

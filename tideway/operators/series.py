@@ -65,7 +65,7 @@ def counted_rows(readings: DataFrame, *products: str) -> DataFrame:
     """The same rows as :func:`counted_readings`, found by sorting, which is faster if text columns are kept."""
     if ALREADY_COUNTED in readings.columns:
         return counted_readings(readings, *products)
-    return first_row(deliveries(readings, *products), SLOT, ["reading_id"])
+    return first_row(gathered(deliveries(readings, *products)), [*SLOT, "slice"], ["reading_id"]).drop("slice")
 
 
 def counted_values(readings: DataFrame, *products: str) -> DataFrame:
