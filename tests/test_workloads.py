@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import (
+    STATION,
     at,
     attempt,
     checked,
@@ -181,3 +182,23 @@ def test_levels_are_screened_in_tasks_of_a_bounded_size(spark, levels_dir, monke
     plan = faults._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["24", "24"]
     assert_same_rows(faults, defined_result(levels_dir, "sensor_faults"))
+
+
+def test_answers_to_any_requests_are_written_once(spark, tmp_path, monkeypatch):
+    folder = data_folder(
+        spark,
+        tmp_path,
+        data_requests=[request(begin_date="20240310", end_date="20240311")],
+        readings=[reading(0, 1.0)],
+        metadata_responses=[metadata(datums=datums(MLLW=0))],
+    )
+    with_answers, write = [], Output.write
+
+    def recorded(output, name, table, *partition_by):
+        with_answers.extend([name] if {"request_id", "v"} <= set(table.columns) else [])
+        return write(output, name, table, *partition_by)
+
+    monkeypatch.setattr(Output, "write", recorded)
+    answers = all_jobs()["serve_requests"](spark, folder)
+    assert rows_of(answers, "station_id", "product", "t", "v") == [(STATION, "water_level", at(0), 1.0)]
+    assert with_answers == ["answers"]

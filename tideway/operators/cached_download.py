@@ -20,7 +20,8 @@ def in_blocks(stored: DataFrame, valid: DataFrame) -> DataFrame:
     place = minutes_between("begin_ts", "t") / (F.col("block_days") * MINUTES_PER_DAY)
     ends = (F.least(F.greatest(end, F.lit(0)), F.col("n_blocks") - 1) for end in (F.ceil(place) - 1, F.floor(place)))
     block_no = F.explode(F.sequence(*ends).cast("array<int>")).alias("block_no")
-    return plans.join(stored, spread_by="t").select(*stored.columns, block_no)
+    # Finding the long requests beforehand would compute all answers twice. Adaptive execution splits them instead.
+    return plans.join(stored, spread_by=None).select(*stored.columns, block_no)
 
 
 def plan_blocks(valid: DataFrame, stored: DataFrame) -> DataFrame:

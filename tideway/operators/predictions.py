@@ -209,11 +209,11 @@ def local_prediction_years(requests: DataFrame, documents: DataFrame, arguments:
     return prediction_years(marked, documents, arguments, margin, "is_table", "time_zone", *CLOCK)
 
 
-def local_predictions(years: DataFrame) -> DataFrame:
+def local_predictions(years: DataFrame, *carried: str) -> DataFrame:
     """Curves and tide tables at the times that lie whole steps from each request's begin on its own clock.
 
     Rows have ``t_gmt``, the local ``t``, and in tide tables ``ty``. An hour that the clock skips
-    gives no rows, and one that it repeats gives them twice.
+    gives no rows, and one that it repeats gives them twice. The ``carried`` columns of the requests stay.
     """
     step, first = F.col("step"), F.col("first_minute")
 
@@ -231,13 +231,14 @@ def local_predictions(years: DataFrame) -> DataFrame:
     def points(is_table: bool) -> DataFrame:
         # Of several grids each holds for only a part of the year, so there a point's neighbors are not known yet.
         for_turns = F.col("is_table") & (F.size("origins") == 1)
+        chosen = grids.where(F.col("is_table") == is_table)
         return (
-            _curve(grids.where(F.col("is_table") == is_table), "step", "time_zone", *CLOCK, for_turns=for_turns)
+            _curve(chosen, *carried, "step", "time_zone", *CLOCK, for_turns=for_turns)
             .transform(evaluate_once, local=requested_time())
             .where(minutes_between("begin_ts", "local") % step == 0)
             .withColumn("in_period", F.col("local").between(F.col("begin_ts"), F.col("end_ts")))
         )
 
-    turns = _turns(points(True), ["request_id"], "local", "in_period")
+    turns = _turns(points(True), ["request_id", *carried], "local", "in_period")
     both = points(False).unionByName(turns, allowMissingColumns=True)
-    return both.where("in_period").selectExpr("request_id", "t AS t_gmt", "local AS t", "v", "turn AS ty")
+    return both.where("in_period").selectExpr("request_id", *carried, "t AS t_gmt", "local AS t", "v", "turn AS ty")

@@ -1,7 +1,7 @@
 """Answering requests from stored data, in the datum, units, interval and time zone of each."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial, reduce
 from operator import or_
 from typing import ClassVar
@@ -40,8 +40,11 @@ class StoredRequests(ABC):
         )
 
     @abstractmethod
-    def answers(self, readings: DataFrame) -> DataFrame:
-        """One row per request and value, at ``t_gmt`` and at ``t`` in the request's time zone."""
+    def answers(self, readings: DataFrame, *, named: Sequence[str] = ()) -> DataFrame:
+        """One row per request and value, at ``t_gmt`` and at ``t`` in the request's time zone.
+
+        Rows also get the request's ``station_id`` and ``product``, as far as these are ``named``.
+        """
 
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """The requests that got no row in ``answers``, with the ``reason``. They must go to the service."""
@@ -135,9 +138,9 @@ class LevelRequests(_GaugeRequests):
 
     STEPS = {"water_level": 6, "hourly_height": 60}
 
-    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None, *, named: Sequence[str] = ()) -> DataFrame:
         matched = self._pair(self.wanted, self._levels(readings, levels)).where(_in_period())
-        return matched.select("request_id", "t_gmt", "t", self._as_asked("level"))
+        return matched.select("request_id", *named, "t_gmt", "t", self._as_asked("level"))
 
 
 class AllLevelRequests(LevelRequests):
@@ -155,11 +158,11 @@ class HighLowRequests(_GaugeRequests):
         # Whether a tide is its day's highest depends on the whole day, and on the hours around that.
         return MINUTES_PER_DAY + RADIUS_MINUTES
 
-    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None, *, named: Sequence[str] = ()) -> DataFrame:
         turns = with_turns(self._levels(readings, levels).withColumnRenamed("level", "v"), ["station_id"])
         tides = self._pair(self.wanted, turns.where(F.isnotnull("turn"))).dropna(subset="t")
         ranked = tides.withColumn("ty", tide_type(["request_id"], "t_gmt"))
-        return ranked.where(_in_period()).select("request_id", "t_gmt", "t", self._as_asked("v"), "ty")
+        return ranked.where(_in_period()).select("request_id", *named, "t_gmt", "t", self._as_asked("v"), "ty")
 
 
 class MeanRequests(_GaugeRequests):
@@ -170,7 +173,7 @@ class MeanRequests(_GaugeRequests):
     def _margin(self) -> Column:
         return F.when(F.col("product") == "monthly_mean", 31).otherwise(1) * MINUTES_PER_DAY
 
-    def answers(self, readings: DataFrame, levels: DataFrame | None = None) -> DataFrame:
+    def answers(self, readings: DataFrame, levels: DataFrame | None = None, *, named: Sequence[str] = ()) -> DataFrame:
         """One row per request and day or month that starts in its period, with the ``origin`` of the mean.
 
         A stored mean keeps its date in every time zone. A computed one is over the request's own days.
@@ -186,13 +189,13 @@ class MeanRequests(_GaugeRequests):
         hourly = self._pair(self.wanted, self._levels(readings, levels)).withColumn("t", start)
 
         def candidates(rows: DataFrame, origin: str) -> DataFrame:
-            return rows.where(_in_period()).select("request_id", "t", self._as_asked("level").alias(origin))
+            return rows.where(_in_period()).select("request_id", *named, "t", self._as_asked("level").alias(origin))
 
         is_stored = F.count("stored") > 0
         return (
             candidates(stored, "stored")
             .unionByName(candidates(hourly, "computed"), allowMissingColumns=True)
-            .groupBy("request_id", "t")
+            .groupBy("request_id", *named, "t")
             .agg(
                 F.coalesce(F.max("stored"), F.avg("computed")).alias("v"),
                 F.when(is_stored, "stored").otherwise("computed").alias("origin"),
@@ -210,8 +213,8 @@ class PredictionRequests(StoredRequests):
         super().__init__(valid, _clocks(documents, zones), step, obstacles, "datum", "units", "interval_code")
         self.years = predictions.local_prediction_years(self.requests.where(F.isnull("reason")), documents, arguments)
 
-    def answers(self, readings: DataFrame | None = None) -> DataFrame:
-        return predictions.local_predictions(self.years)
+    def answers(self, readings: DataFrame | None = None, *, named: Sequence[str] = ()) -> DataFrame:
+        return predictions.local_predictions(self.years.withColumn("product", F.lit("predictions")), *named)
 
     def explained(self) -> DataFrame:
         lack = F.when(F.every(F.isnotnull("reason")), F.min("reason")).alias("lack")
@@ -234,13 +237,13 @@ class DatumRequests(StoredRequests):
         }
         super().__init__(valid, _clocks(documents, zones, listed), F.lit(1), obstacles, "listed")
 
-    def answers(self, readings: DataFrame | None = None) -> DataFrame:
+    def answers(self, readings: DataFrame | None = None, *, named: Sequence[str] = ()) -> DataFrame:
         """One row per request and datum ``name``."""
         value = F.col("value")
         height = from_metres(to_metres(value, "listed.units"), "wanted_units")
         v = F.when(F.col("name").isin(*HOURLY_DATUMS), value).otherwise(height)
         entries = self.requests.where(F.isnull("reason")).select("*", F.inline("listed.entries"))
-        return entries.select("request_id", "name", v.alias("v"))
+        return entries.select("request_id", *named, "name", v.alias("v"))
 
 
 class MeasurementRequests(StoredRequests):
@@ -257,12 +260,12 @@ class MeasurementRequests(StoredRequests):
         own = F.col("bin_num").alias("wanted_bin"), wants_events.alias("wants_events")
         super().__init__(valid, _clocks(documents, zones), step, obstacles, *own)
 
-    def answers(self, readings: DataFrame) -> DataFrame:
-        columns = ["request_id", "product", "wanted_units", "units", "t_gmt", "t", "v"]
+    def answers(self, readings: DataFrame, *, named: Sequence[str] = ()) -> DataFrame:
+        columns = ["request_id", "station_id", "product", "wanted_units", "units", "t_gmt", "t", "v"]
         values = self._values(readings).select(*columns, "s", "d", "g", "f")
         both = values.unionByName(self._events(readings).select(*columns, "event"), allowMissingColumns=True)
         converted = convert_units(both, self.factors, F.col("wanted_units"))
-        return converted.select("request_id", "t_gmt", "t", "v", "s", "d", "g", "f", "event")
+        return converted.select("request_id", *named, "t_gmt", "t", "v", "s", "d", "g", "f", "event")
 
     def _values(self, readings: DataFrame) -> DataFrame:
         wanted = self._wanted("station_id", "product", only="NOT wants_events")
@@ -305,16 +308,19 @@ class AnyRequests:
         self.kinds: list[StoredRequests] = concurrently(self.spark, makers)
 
     def answers(self, readings: DataFrame) -> DataFrame:
-        """The answers of all kinds. ``label`` is a tide's type, a current's event or a datum's name."""
+        """The answers of all kinds. ``label`` is a tide's type, a current's event or a datum's name.
+
+        Each reading of the result computes it, so write or stage it to use it more than once.
+        """
         levels = self._merged_levels(readings)
 
         def serve(kind: StoredRequests) -> DataFrame:
-            part = kind.answers(readings, levels) if isinstance(kind, _GaugeRequests) else kind.answers(readings)
-            return stage(part.withColumnsRenamed(dict.fromkeys(("ty", "event", "name"), "label")))
+            sources = (readings, levels) if isinstance(kind, _GaugeRequests) else (readings,)
+            part = kind.answers(*sources, named=("station_id", "product"))
+            return part.withColumnsRenamed(dict.fromkeys(("ty", "event", "name"), "label"))
 
         rows = union_blocks(*concurrently(self.spark, (partial(serve, kind) for kind in self.kinds)))
-        subjects = Lookup(self.valid.select("request_id", "station_id", "product"), "request_id")
-        return subjects.join(rows, spread_by="t").select(*self.COLUMNS)
+        return rows.select(*self.COLUMNS)
 
     def unanswered(self, answers: DataFrame) -> DataFrame:
         """Once each, the requests that got no row in ``answers``, with the ``reason``."""
