@@ -202,3 +202,12 @@ def test_answers_to_any_requests_are_written_once(spark, tmp_path, monkeypatch):
     answers = all_jobs()["serve_requests"](spark, folder)
     assert rows_of(answers, "station_id", "product", "t", "v") == [(STATION, "water_level", at(0), 1.0)]
     assert with_answers == ["answers"]
+
+
+@pytest.mark.usefixtures("salted_joins")
+def test_reading_an_archive_moves_only_its_revised_rows(spark, output):
+    archive, found = ReadingArchive(output), []
+    archive.load(levels(spark, 4800, first_id=10_000))
+    archive.load(levels(spark, 100, v=2.0))
+    assert rows_moved(spark, lambda: found.extend(rows_of(archive.read(), "v"))) < 1000
+    assert found == [(1.0,)] * 4700 + [(2.0,)] * 100

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, IntegerType, IntegralType, MapType, Stri
 from tideway.errors import StoreMismatchError
 from tideway.functions import ColumnOrName
 from tideway.functions.times import day_of
+from tideway.patterns.bloom import might_contain
 from tideway.patterns.lookup import Lookup
 from tideway.patterns.ordered import first_row
 from tideway.patterns.sizing import tasks_for
@@ -84,7 +85,7 @@ class KeyedTable:
         if later := [load for loads in buckets for load in loads[1:]]:
             key, revision = F.struct(*self.keys).alias("_key"), F.col(REVISION)
             revised = self._revisions(later).where(revision > 0).groupBy(key).agg(F.max(revision).alias("_newest"))
-            marked = Lookup(revised, "_key").join(rows.select("*", key), "left", spread_by=None)
+            marked = _join_few(Lookup(revised, "_key"), rows.select("*", key))
             rows = marked.where(revision >= F.coalesce("_newest", F.lit(0)))
         return rows.select(*self.schema.names)
 
@@ -304,3 +305,14 @@ class KeyedTable:
 
 def _bucket_counts(touched: Buckets | None) -> dict[str, int]:
     return {partition: n_buckets_with(min(buckets)) for partition, buckets in (touched or {}).items()}
+
+
+def _join_few(lookup: Lookup, rows: DataFrame) -> DataFrame:
+    """A left join in which only the rows that may have a partner are ever shuffled."""
+    if lookup.is_small:
+        return lookup.join(rows, "left", spread_by=None)
+    mark = F.xxhash64(*lookup.on)
+    likely = might_contain(lookup.table.select(mark.alias("_mark")), ["_mark"], lookup.table.count())
+    marked = evaluate_once(rows, _mark=mark)
+    joined = lookup.join(marked.where(likely), "left", spread_by=None)
+    return joined.unionByName(marked.where(~likely), allowMissingColumns=True).drop("_mark")
