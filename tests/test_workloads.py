@@ -28,10 +28,12 @@ from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
 from tideway.operators import predictions, quality
 from tideway.operators.requests import split_ranges
+from tideway.operators.series import ALREADY_COUNTED, counted_readings, counted_values
 from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
 from tideway.sources.output import Output
+from tideway.sources.tables import read_table
 from tideway.sources.transport import ReplayTransport
 from tideway.stores.cache import DownloadCache
 from tideway.stores.readings import ReadingArchive
@@ -211,3 +213,39 @@ def test_reading_an_archive_moves_only_its_revised_rows(spark, output):
     archive.load(levels(spark, 100, v=2.0))
     assert rows_moved(spark, lambda: found.extend(rows_of(archive.read(), "v"))) < 1000
     assert found == [(1.0,)] * 4700 + [(2.0,)] * 100
+
+
+@pytest.fixture
+def ragged_dir(spark, tmp_path) -> str:
+    """Made-up series over many slices, with outages, empty values, copies and later deliveries."""
+    rng, rows = random.Random(5), []
+    for station, step in enumerate((60, 360, 7 * 1440, 30 * 1440)):
+        for number in rng.choices(range(500), k=900):
+            v = rng.choice([None, *map(float, range(9))])
+            rows.append(reading(number * step, v, station_id=str(station)) | {"reading_id": len(rows)})
+    return data_folder(spark, tmp_path, readings=rows[::-1] + rows[::7])
+
+
+def holding_steps(result: DataFrame) -> list[str]:
+    """The steps of a plan that shuffle rows or keep all those of a task, from the scan upwards."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"\b(Exchange|Sort|\w*Aggregate)\b", plan)[::-1]
+
+
+def test_first_deliveries_are_held_once_and_equal_those_of_an_aggregation(spark, ragged_dir):
+    readings = read_table(spark, ragged_dir, "readings")
+    counted, tallied = counted_readings(readings), counted_readings(readings, n_rows=F.count("*")).drop("n_rows")
+    assert holding_steps(counted) == ["Exchange", "Sort"]
+    assert counted.dtypes == tallied.dtypes and rows_of(counted) == rows_of(tallied)
+
+
+def test_gaps_are_found_with_one_shuffle_and_one_sort_of_the_readings(spark, ragged_dir, monkeypatch):
+    steps, checkpoint = [], quality.checkpoint
+    monkeypatch.setattr(quality, "checkpoint", lambda rows: steps.extend(holding_steps(rows)) or checkpoint(rows))
+    gaps = all_jobs()["series_gaps"](spark, ragged_dir)
+    assert steps == ["Exchange", "Sort"]
+    assert_same_rows(gaps, defined_result(ragged_dir, "series_gaps"))
+
+    stored = counted_readings(read_table(spark, ragged_dir, "readings")).withColumn(ALREADY_COUNTED, F.lit(True))
+    for sliced in (False, True):
+        assert rows_of(quality.series_gaps(counted_values(stored, sliced=sliced), sliced)) == rows_of(gaps)

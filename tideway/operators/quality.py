@@ -8,43 +8,48 @@ from pyspark.sql import functions as F
 
 from tideway.functions.measures import to_metres
 from tideway.functions.text import is_flagged
-from tideway.functions.times import add_minutes, from_epoch_minutes, month_of
+from tideway.functions.times import add_minutes, epoch_minutes, from_epoch_minutes, month_of
 from tideway.operators.series import SERIES, SLOT, deliveries, gathered
 from tideway.patterns.lookup import Lookup
+from tideway.patterns.sizing import gather
 from tideway.patterns.slices import gather_slices, is_own, slice_window, with_margins, with_slice
 from tideway.patterns.staging import checkpoint
 
 
-def _regular_stretches(values: DataFrame) -> DataFrame:
-    """Each series as stretches from minute ``begin`` to minute ``end`` in equal steps of ``gap_minutes``.
+def _corners(values: DataFrame) -> DataFrame:
+    """The minutes (``end``) at which a ``slice`` opens, changes its pace or closes, and the one before (``begin``).
 
     A healthy slice shrinks to its two ends, so the result is small and can be read repeatedly.
     """
-    minutes = F.col("minutes")
-
-    def corner(minute: Column, place: Column) -> Column:
-        step = minute - F.get(minutes, place - 1)
-        keeps_pace = (F.get(minutes, place + 1) - minute == step).eqNullSafe(True)
-        return F.when(~keeps_pace, F.struct(minute.alias("end"), step.alias("gap_minutes")))
-
-    slices = checkpoint(
-        with_slice(values)
-        .groupBy(*SERIES, "slice")
-        .agg(F.sort_array(F.collect_list("minute")).alias("minutes"))
-        .select(F.struct(*SERIES).alias("series"), F.array_compact(F.transform(minutes, corner)).alias("corners"))
+    in_slice, end, gap = Window.partitionBy(*SERIES, "slice").orderBy("t"), F.col("end"), F.col("gap_minutes")
+    return checkpoint(
+        values.select(*SLOT, "slice", epoch_minutes("t").alias("end"))
+        .withColumns({"gap_minutes": end - F.lag(end).over(in_slice), "next_gap": F.lead(end).over(in_slice) - end})
+        .withColumn("on_border", gap.isNull() | F.isnull("next_gap"))
+        .where(F.col("on_border") | (gap != F.col("next_gap")))
+        .select(F.struct(*SERIES).alias("series"), F.lag(end).over(in_slice).alias("begin"), end, gap, "on_border")
     )
-    within = slices.select("*", F.posexplode("corners").alias("place", "corner")).select(
-        "series", F.get("corners", F.col("place") - 1)["end"].alias("begin"), "corner.*"
+
+
+def _regular_stretches(corners: DataFrame) -> DataFrame:
+    """Each series as stretches from minute ``begin`` to minute ``end`` in equal steps of ``gap_minutes``."""
+    end, before = F.col("end"), F.col("before")
+    between = (
+        gather(corners.where("on_border"), ["series"])
+        .withColumn("before", F.lag(end).over(Window.partitionBy("series").orderBy(end)))
+        .where(F.isnull("begin"))
+        .select("series", before.alias("begin"), end, (end - before).alias("gap_minutes"))
     )
-    first, last = F.array_min("corners.end"), F.array_max("corners.end")
-    between = slices.select("series", F.lag(last).over(Window.partitionBy("series").orderBy(first)), first)
-    between = between.toDF("series", "begin", "end").withColumn("gap_minutes", F.col("end") - F.col("begin"))
-    return within.unionByName(between).where(F.isnotnull("begin"))
+    return corners.drop("on_border").unionByName(between).where(F.isnotnull("begin"))
 
 
-def series_gaps(values: DataFrame) -> DataFrame:
-    """Every pair of successive values that lie further apart than their series' most frequent step."""
-    stretches, gap = _regular_stretches(values), F.col("gap_minutes")
+def series_gaps(values: DataFrame, sliced: bool = False) -> DataFrame:
+    """Every pair of successive values that lie further apart than their series' most frequent step.
+
+    ``sliced`` says that the values still have the ``slice`` by which they were counted.
+    """
+    corners = _corners(values if sliced else with_slice(values))
+    stretches, gap = _regular_stretches(corners), F.col("gap_minutes")
     usual_steps = (
         stretches.groupBy("series", gap)
         .agg(F.sum((F.col("end") - F.col("begin")) / gap).alias("frequency"))
@@ -53,7 +58,7 @@ def series_gaps(values: DataFrame) -> DataFrame:
     )
     return (
         Lookup(usual_steps, "series")
-        .join(stretches, spread_by="begin")
+        .join(stretches, spread_by="begin", skewed_like=corners)
         .where(gap > F.col("step_minutes"))
         .withColumn("minute", F.explode(F.sequence("begin", F.col("end") - gap, gap)))
         .select(

@@ -40,37 +40,50 @@ def gathered(delivered: DataFrame) -> DataFrame:
 
 
 def counted_readings(
-    readings: DataFrame, *products: str, gathered_by: Sequence[str] = (), **tallies: Column
+    readings: DataFrame, *products: str, gathered_by: Sequence[str] = (), sliced: bool = False, **tallies: Column
 ) -> DataFrame:
     """One reading per series and time: the first delivered, even if its value is null.
 
-    Rows with equal ``reading_id`` are copies, so each column can pick its winner by itself. That
-    keeps this a hash aggregation for numeric columns, and lets Catalyst drop the unused ones.
+    It is found by sorting, which holds each row once. An aggregation would hold it in two hash tables.
+    ``sliced`` keeps the ``slice`` of :func:`gathered`, so that work within slices needs no further shuffle or sort.
 
     ``gathered_by`` is for :func:`deliveries` that are partitioned already, by columns that follow from series and time.
-    ``tallies`` are further aggregates over all deliveries of a series and time.
+    ``tallies`` are further aggregates over all deliveries of a series and time. Either makes this an aggregation.
     """
     if ALREADY_COUNTED in readings.columns:
-        return deliveries(readings, *products).drop(ALREADY_COUNTED)
-    rows = _of_products(readings, products) if gathered_by else deliveries(readings, *products)
+        counted = deliveries(readings, *products).drop(ALREADY_COUNTED)
+    elif gathered_by:
+        counted = _tallied(_of_products(readings, products), gathered_by, tallies)
+    else:
+        rows = gathered(deliveries(readings, *products))
+        counted = _tallied(rows, ["slice"], tallies) if tallies else _sorted_out(rows)
+        return counted if sliced else counted.drop("slice")
+    return counted.withColumn("slice", slice_of("t")) if sliced else counted
+
+
+def _sorted_out(rows: DataFrame) -> DataFrame:
+    first = first_row(rows, [*SERIES, "slice", "t"], [F.asc_nulls_last("reading_id")])
+    return first.select(*dict.fromkeys([*SLOT, "reading_id", *rows.columns]))
+
+
+def _tallied(rows: DataFrame, gathered_by: Sequence[str], tallies: dict[str, Column]) -> DataFrame:
+    # Rows with equal reading_id are copies, so each column can pick its winner by itself.
     keys = list(dict.fromkeys([*SLOT, *gathered_by]))
     values = {name: F.min_by(name, "reading_id") for name in rows.columns if name not in (*keys, "reading_id")}
-    picks = [pick.alias(name) for name, pick in ({"reading_id": F.min("reading_id")} | values | tallies).items()]
-    if gathered_by:
-        return rows.groupBy(*keys).agg(*picks)
-    return gathered(rows).groupBy(*keys, "slice").agg(*picks).drop("slice")
+    picks = {"reading_id": F.min("reading_id")} | values | tallies
+    return rows.groupBy(*keys).agg(*(pick.alias(name) for name, pick in picks.items()))
 
 
 def counted_rows(readings: DataFrame, *products: str) -> DataFrame:
-    """The same rows as :func:`counted_readings`, found by sorting, which is faster if text columns are kept."""
+    """The same rows as :func:`counted_readings`, with the columns in the order of ``readings``."""
     if ALREADY_COUNTED in readings.columns:
         return counted_readings(readings, *products)
     return first_row(gathered(deliveries(readings, *products)), [*SLOT, "slice"], ["reading_id"]).drop("slice")
 
 
-def counted_values(readings: DataFrame, *products: str) -> DataFrame:
+def counted_values(readings: DataFrame, *products: str, sliced: bool = False) -> DataFrame:
     """The :func:`counted_readings` that have a value. A later delivery does not fill an empty one."""
-    return counted_readings(readings, *products).where(F.isnotnull("v"))
+    return counted_readings(readings, *products, sliced=sliced).where(F.isnotnull("v"))
 
 
 def first_delivery(product: str, value: str = "v") -> Column:

@@ -4,6 +4,7 @@ Readings take some twenty times more room in memory than on disk. Going by bytes
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,3 +22,9 @@ def tasks_for(rows: DataFrame) -> int:
     if n_rows <= unbuffered * _MOST_ROWS_PER_TASK:
         tasks = min(tasks, unbuffered)
     return max(tasks, min(context.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK), 1)
+
+
+def gather(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None) -> DataFrame:
+    """Partition ``rows`` by ``keys`` into :func:`tasks_for` them or ``sized_like``, and at least one task per core."""
+    tasks = tasks_for(rows if sized_like is None else sized_like)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tideway.functions import ColumnOrName, as_column
 from tideway.functions.times import MINUTES_PER_DAY, day_of, epoch_minutes, from_epoch_minutes
 from tideway.patterns.lookup import Lookup
-from tideway.patterns.sizing import tasks_for
+from tideway.patterns.sizing import gather
 
 # Whole days, so that a calendar day never straddles two slices.
 SLICE_MINUTES = 8 * MINUTES_PER_DAY
@@ -89,8 +89,7 @@ def gather_slices(rows: DataFrame, keys: Sequence[str], sized_like: DataFrame |
     Groups and windows within a slice then need no shuffle, and no task sorts or hashes a whole file split
     ahead of one. The size is that of ``rows``, or of ``sized_like``, a table that is cheaper to count.
     """
-    tasks = tasks_for(rows if sized_like is None else sized_like)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys, "slice")
+    return gather(rows, [*keys, "slice"], sized_like)
 
 
 def is_own() -> Column:

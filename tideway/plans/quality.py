@@ -13,7 +13,7 @@ from tideway.sources.output import Output
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outages of every series, measured against its own usual step."""
-    return quality.series_gaps(counted_values(Inputs(spark, data_dir).first_readings))
+    return quality.series_gaps(counted_values(Inputs(spark, data_dir).first_readings, sliced=True), sliced=True)
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, max_gap: int = 30) -> DataFrame:
