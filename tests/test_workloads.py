@@ -28,7 +28,7 @@ from tideway.functions.times import epoch_minutes
 from tideway.jobs import all_jobs
 from tideway.operators import predictions, quality
 from tideway.operators.requests import split_ranges
-from tideway.operators.series import ALREADY_COUNTED, counted_readings, counted_values
+from tideway.operators.series import ALREADY_COUNTED, counted_readings, counted_values, daily_mean
 from tideway.operators.serving import LevelRequests
 from tideway.operators.tides import with_turns
 from tideway.patterns import sizing
@@ -249,3 +249,10 @@ def test_gaps_are_found_with_one_shuffle_and_one_sort_of_the_readings(spark, rag
     stored = counted_readings(read_table(spark, ragged_dir, "readings")).withColumn(ALREADY_COUNTED, F.lit(True))
     for sliced in (False, True):
         assert rows_of(quality.series_gaps(counted_values(stored, sliced=sliced), sliced)) == rows_of(gaps)
+
+
+def test_days_are_averaged_in_the_tasks_that_counted_their_readings(spark, ragged_dir):
+    means, expected = all_jobs()["daily_mean"](spark, ragged_dir), defined_result(ragged_dir, "daily_mean")
+    assert holding_steps(means) == ["Exchange", "Sort", "HashAggregate", "HashAggregate"]
+    assert_same_rows(means, expected)
+    assert_same_rows(daily_mean(counted_readings(read_table(spark, ragged_dir, "readings"))), expected)

@@ -136,11 +136,15 @@ def sample_interval(series: DataFrame, interval: str | int) -> DataFrame:
     return series.where(on_grid(int(text)))
 
 
-def daily_mean(series: DataFrame) -> DataFrame:
-    """The mean of each series and GMT day, with counts that show how complete the day is."""
-    return series.groupBy(*SERIES, day_of("t").alias("obs_date")).agg(
-        F.count("*").alias("n_readings"), F.count("v").alias("n_values"), F.avg("v").alias("mean_v")
-    )
+def daily_mean(series: DataFrame, sliced: bool = False) -> DataFrame:
+    """The mean of each series and GMT day, with counts that show how complete the day is.
+
+    ``sliced`` says that the readings still have the ``slice`` by which they were counted. A day lies
+    within one slice, so it is then averaged in the task that holds it.
+    """
+    days = series.groupBy(*SERIES, *(["slice"] if sliced else []), day_of("t").alias("obs_date"))
+    means = days.agg(F.count("*").alias("n_readings"), F.count("v").alias("n_values"), F.avg("v").alias("mean_v"))
+    return means.drop("slice")
 
 
 def level_percentiles(values: DataFrame, percents: Sequence[int] = (1, 10, 50, 90, 99)) -> DataFrame:

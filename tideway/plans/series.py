@@ -135,7 +135,7 @@ def sample_interval(spark: SparkSession, data_dir: str, interval: str | int = "h
 
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every series by day, with counts that expose gaps."""
-    return series.daily_mean(counted_readings(Inputs(spark, data_dir).first_readings))
+    return series.daily_mean(counted_readings(Inputs(spark, data_dir).first_readings, sliced=True), sliced=True)
 
 
 def monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
