@@ -3,6 +3,7 @@
 import random
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -256,3 +257,16 @@ def test_days_are_averaged_in_the_tasks_that_counted_their_readings(spark, ragge
     assert holding_steps(means) == ["Exchange", "Sort", "HashAggregate", "HashAggregate"]
     assert_same_rows(means, expected)
     assert_same_rows(daily_mean(counted_readings(read_table(spark, ragged_dir, "readings"))), expected)
+
+
+@pytest.mark.usefixtures("salted_joins", "small_tasks")
+def test_clocks_too_many_to_broadcast_meet_their_readings_in_tasks_of_a_bounded_size(spark, tmp_path):
+    # Made-up levels, a fifth of them of one station. Every third station has no document.
+    rows = [row.asDict() for row in levels(spark, 9600).collect()]
+    rows += [reading(6 * number, 1.0) | {"reading_id": 10_000 + number} for number in range(2400)]
+    described = [metadata(str(number), timezonecorr=number % 12) for number in range(100) if number % 3]
+    folder = data_folder(spark, tmp_path, readings=rows, metadata_responses=[*described, metadata(timezonecorr=-5)])
+    local = all_jobs()["convert_time_zone"](spark, folder)
+    per_task = Counter(task for task, _ in local.select(F.spark_partition_id(), "t_lst").collect())
+    assert len(per_task) > 16 and max(per_task.values()) < 2400
+    assert_same_rows(local, defined_result(folder, "convert_time_zone"))

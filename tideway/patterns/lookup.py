@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from tideway.patterns.bloom import might_contain
+from tideway.patterns.sizing import tasks_for_count
 from tideway.patterns.skew import salted_join
 from tideway.patterns.staging import checkpoint
 
@@ -52,15 +53,22 @@ class Lookup:
 
         ``spread_by`` names columns of ``rows`` that vary within a key and so provide the salt, or is
         None if no key can be hot. Finding the hot keys takes a pass over the key columns of ``rows``,
-        or of ``skewed_like``, a table that is cheaper to read.
+        or of ``skewed_like``, a table that is cheaper to read. That one is read now, and its number of rows
+        also sets the number of tasks of a shuffled join.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         if spread_by is None:
             return rows.join(self.table.hint("merge"), self.on, how)
         sizes = (rows if skewed_like is None else skewed_like).groupBy(*self.on).agg(F.count("*").alias("n_rows"))
+        tasks = 1
+        if skewed_like is not None:
+            sizes = checkpoint(sizes)
+            tasks = tasks_for_count(rows.sparkSession, sizes.agg(F.sum("n_rows")).first()[0] or 0)
         varying = [spread_by] if isinstance(spread_by, str) else spread_by
-        return salted_join(rows, self.table, self.on, how, spread_by=varying, sizes=sizes, never_broadcast=True)
+        return salted_join(
+            rows, self.table, self.on, how, spread_by=varying, sizes=sizes, never_broadcast=True, min_tasks=tasks
+        )
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop rows without a partner ahead of costly work, as far as that needs no shuffle of its own.

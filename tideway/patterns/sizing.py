@@ -6,7 +6,7 @@ Readings take some twenty times more room in memory than on disk. Going by bytes
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
 _FEWEST_ROWS_PER_TASK = 20_000
@@ -15,7 +15,12 @@ _MOST_ROWS_PER_TASK = 4_000_000
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should share narrow ``rows``. They are counted now, so they should be cheap to read."""
-    context, n_rows = rows.sparkSession.sparkContext, rows.count()
+    return tasks_for_count(rows.sparkSession, rows.count())
+
+
+def tasks_for_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share ``n_rows`` narrow rows."""
+    context = spark.sparkContext
     tasks = math.ceil(n_rows / ROWS_PER_TASK)
     # Beyond this many partitions, a task that writes a shuffle holds its rows in memory. Fuller tasks cost less.
     unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))

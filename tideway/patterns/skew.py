@@ -19,6 +19,7 @@ def salted_join(
     spread_by: Sequence[str | Column],
     sizes: DataFrame | None = None,
     never_broadcast: bool = False,
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
@@ -27,9 +28,11 @@ def salted_join(
     A hot key gets salts in proportion to its size, and only its rows of ``table`` are copied. Rows
     take their salt from ``spread_by`` and from their partition, which parts identical copies and is
     the same when a task is rerun. ``never_broadcast`` is for a table whose size Spark may underrate.
+    The join gets ``min_tasks`` tasks if the session has fewer shuffle partitions.
     """
     on = list(on)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    session_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(session_partitions, min_tasks)
     key = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
     hot = F.broadcast(
         (table if sizes is None else sizes)
@@ -48,4 +51,6 @@ def salted_join(
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if partitions > session_partitions:
+        spread, copied = (side.repartition(partitions, *on, "_salt") for side in (spread, copied))
     return spread.join(copied.hint("merge") if never_broadcast else copied, [*on, "_salt"], how).drop("_salt")
