@@ -45,8 +45,8 @@ def scans_of(watched: KeyedTable, monkeypatch) -> list[int]:
     """A list that gets the number of stored rows which each load of a table scans."""
     scanned, revisions_near = [], KeyedTable._revisions_near
 
-    def measured(table, rows):
-        revisions, buckets = revisions_near(table, rows)
+    def measured(table, rows, **options):
+        revisions, buckets = revisions_near(table, rows, **options)
         scanned.extend([rows_scanned(revisions)] if table is watched else [])
         return revisions, buckets
 
